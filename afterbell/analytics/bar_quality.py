@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterbell.functions.dates import count_dates
 from afterbell.operators import returns
 from afterbell.operators.instruments import with_country
 from afterbell.schemas import BAR_KEY, PRICES
@@ -14,9 +15,7 @@ SMALLEST_DIVIDEND_YIELD = 0.002
 
 def audit_keys(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per ticker and fault in the keys of the two tables. Both may hold repeats."""
-    stored = bars.groupBy("ticker").agg(
-        F.count("*").alias("bar_rows"), F.size(F.collect_set("trade_date")).cast("long").alias("dates")
-    )
+    stored = bars.groupBy("ticker").agg(F.count("*").alias("bar_rows"), count_dates().alias("dates"))
     listed = instruments.groupBy("ticker").agg(F.count("*").alias("listings"))
     dates, listings = F.col("dates"), F.col("listings")
     row_counts = {

@@ -7,6 +7,7 @@ aggregate that tasks can do in part before the shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterbell.functions.dates import count_dates
 from afterbell.functions.text import blank_to_null
 from afterbell.operators.instruments import latest_details, with_fallback
 from afterbell.operators.ordered import in_sequence
@@ -72,11 +73,7 @@ def restated_closes(quotes: DataFrame) -> DataFrame:
 def request_coverage(requests: DataFrame, quotes: DataFrame, records: DataFrame) -> DataFrame:
     """For runs that delivered anything: each ticker asked for or delivered, and what landed for it."""
     key = ["run_id", "ticker"]
-    # The sets hold dates, so the calendar bounds them, and copies collapse before the shuffle.
-    landed = quotes.groupBy(*key).agg(
-        F.size(F.collect_set("trade_date")).cast("long").alias("date_count"),
-        F.size(F.collect_set(F.when(is_complete(), F.col("trade_date")))).cast("long").alias("complete_count"),
-    )
+    landed = quotes.groupBy(*key).agg(count_dates().alias("date_count"), count_dates(is_complete()).alias("complete_count"))
     served = requests.join(quotes.select("run_id").distinct(), "run_id", "left_semi")
     asked = tickers_per_run(served).select(*key, F.lit(True).alias("asked"))
     described = records.select(*key, F.lit(True).alias("has_record")).distinct()

@@ -18,15 +18,19 @@ def first_of_month(month: ColumnOrName) -> Column:
     return F.when(month.rlike(rf"\A{_MONTH}\z"), F.concat(month, F.lit("-01")).try_cast("date"))
 
 
-def hour_start(timestamp: ColumnOrName) -> Column:
-    """Cut a zoneless timestamp to its hour. `date_trunc` would shift it around a clock change."""
-    midnight = as_column(timestamp).cast("date").cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", F.hour(timestamp), midnight)
+def epoch_micros(timestamp: ColumnOrName) -> Column:
+    """Microseconds from 1970 to a zoneless timestamp. `timestamp_diff` would pass it through the session's zone."""
+    seconds = (as_column(timestamp) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")
 
 
-def epoch_micros(timestamp: ColumnOrName) -> Column:
-    """Microseconds from 1970 to a zoneless timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), timestamp)
+def count_dates(where: Column | None = None) -> Column:
+    """Aggregate: the distinct trade dates of a group, or of its rows that meet a condition.
+
+    The calendar bounds the set. Unlike `count_distinct` it needs no extra shuffle and works on streams.
+    """
+    dates = F.col("trade_date") if where is None else F.when(where, F.col("trade_date"))
+    return F.size(F.collect_set(dates)).cast("long")
 
 
 def parse_month(month: str) -> date:

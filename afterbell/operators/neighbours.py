@@ -45,7 +45,7 @@ def _keep_best(pairs: DataFrame, count: int) -> DataFrame:
 
 def _cell_centres(points: DataFrame, size: int) -> np.ndarray:
     cells = min(MAX_CELLS, max(2, math.isqrt(size)))
-    model = KMeans(k=cells, initMode="random", maxIter=3, seed=1).fit(
+    model = KMeans(k=cells, initMode="random", maxIter=3, seed=1, solver="row").fit(
         points.select(array_to_vector(F.col("vector")).alias("features"))
     )
     centres = np.array(model.clusterCenters())

@@ -122,7 +122,7 @@ def refresh(
     for spec, build in stages.items():
         table = warehouse.table(spec)
         if files.read_text(_receipt(table)) == label:
-            table.register()
+            table.open()
         else:
             for outdated in (table, warehouse.table(RETURNS)):
                 if outdated.exists():

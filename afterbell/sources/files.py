@@ -29,6 +29,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
+    def data_names(self, folder: str) -> list[str]:
+        """The entries that Spark does not take for hidden."""
+        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
+
     def make_folder(self, folder: str) -> None:
         system, resolved = self._resolve(folder)
         system.mkdirs(resolved)

@@ -19,9 +19,9 @@ GRAINS = ("year", "month", "day")
 class TableSpec:
     """The name and columns of a table, and the columns that it is organised by.
 
-    A table is partitioned by the periods of `date_column` and by hash shards of the first
-    `cluster_by` column. Within a partition each file holds one sorted range of `cluster_by`,
-    so a filter on it skips most files, and a large partition has many writers.
+    A table is partitioned by the periods of `date_column` and, if the layout asks for it, by hash
+    shards of the first `cluster_by` column. Within a partition each file holds one sorted range of
+    `cluster_by`, so a filter on it skips most files, and a large partition has many writers.
     """
 
     name: str
@@ -56,7 +56,7 @@ class Layout:
         values = {}
         if spec.date_column:
             values[self.period_column] = self.period_of(F.col(spec.date_column))
-        if spec.cluster_by and (self.shards > 1 or not values):
+        if spec.cluster_by and self.shards > 1:
             values[f"shard_of_{self.shards}"] = F.pmod(F.hash(spec.cluster_by[0]), F.lit(self.shards))
         return values
 
@@ -65,61 +65,65 @@ class Table:
     """A catalog table over a folder of its own.
 
     The folder is the truth: a session whose catalog does not know the table registers it on
-    first use. One job at a time may write to a table.
+    first use. One job at a time may use a table that is being written to.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, spec: TableSpec, layout: Layout):
         self.spark = spark
         self.name = name
         self.path = path
-        self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
+        self._spec = spec
         self._layout = layout
         self._partitions = layout.partitions(spec)
         self._files = Files(spark)
-        self._journal = f"{path}/_journal"
+        self._journal = f"{path}.journal"
 
     def exists(self) -> bool:
         return self._files.exists(self.path)
 
-    def register(self) -> None:
-        """Make the table known to the catalog, as an empty one if it has no files yet."""
-        self._open()
-        if self.spark.catalog.tableExists(self.name):
-            return
-        self._files.make_folder(self.path)
-        partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self._stored_schema().toDDL()}) USING parquet {partitioning} LOCATION :path",
-            args={"path": self.path},
-        )
-        self._refresh()
+    def open(self) -> None:
+        """Finish any merge that was cut short, and register the table, as an empty one if it has no files."""
+        self._check_layout()
+        if not self.spark.catalog.tableExists(self.name):
+            self._files.make_folder(self.path)
+            columns = self._no_rows().withColumns(self._partitions).schema.toDDL()
+            partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning} LOCATION :path", {"path": self.path}
+            )
+            self._refresh()
+        for entry in self._unsettled_entries():
+            self._apply(entry)
+            self._files.write_text(f"{entry}/settled", "")
 
     def read(self, months: MonthRange | None = None) -> DataFrame:
         """All rows, or those of a month range, for which only the overlapping partitions are opened."""
-        self.register()
+        self.open()
         rows = self.spark.table(self.name)
         if months:
             period = F.col(self._layout.period_column)
             overlaps = (period >= self._layout.period_of(F.lit(months.start))) & (period < months.end)
-            rows = rows.where(overlaps & months.contains(self.spec.date_column))
+            rows = rows.where(overlaps & months.contains(self._spec.date_column))
         return rows.select(*self.schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
-        self._open()
+        self.open()
         return self._read_folders(self._stored(self._folders_of(rows)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and read it back."""
-        writer = self._writer(self._clustered(rows)).mode("overwrite")
+        for entry in self._unsettled_entries():
+            self._files.write_text(f"{entry}/settled", "")
+        writer = self._writer(self._distributed(rows)).mode("overwrite")
         writer.options(path=self.path, partitionOverwriteMode="static").saveAsTable(self.name)
         return self.spark.table(self.name).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the stored ones untouched."""
-        self._open()
-        self._writer(self._clustered(rows)).mode("append").save(self.path)
+        self.open()
+        self._writer(self._distributed(rows)).mode("append").save(self.path)
         self._refresh()
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
@@ -138,85 +142,83 @@ class Table:
         first, so a stop while partitions are being swapped loses nothing: the next use of
         the table finishes the swap.
         """
-        self._open()
+        self.open()
         touched = self._folders_of(touching)
         if not touched:
             return
         stored = self._stored(touched)
-        revised = self._clustered(revise(self._read_folders(stored)))
+        revised = self._distributed(revise(self._read_folders(stored)))
         if not stored:
             self._swap_in(revised)
-        else:
-            entry = f"{self._journal}/{uuid.uuid4().hex}"
-            self._writer(revised).save(f"{entry}/rows")
-            self._files.write_text(f"{entry}/draft", json.dumps(stored))
-            self._files.move(f"{entry}/draft", f"{entry}/ready")
-            self._apply(entry)
-            self._files.remove(f"{entry}/ready")
-            self._files.remove(entry)
+            self._refresh()
+            return
+        entry = f"{self._journal}/{uuid.uuid4().hex}"
+        self._writer(revised).save(f"{entry}/rows")
+        self._files.write_text(f"{entry}/draft", json.dumps(stored))
+        self._files.move(f"{entry}/draft", f"{entry}/ready")
+        self._apply(entry)
+        self._files.remove(f"{entry}/ready")
+        self._files.remove(entry)
+
+    def _unsettled_entries(self) -> list[str]:
+        """The journal entries that were written completely but may not have reached the table."""
+        entries = (f"{self._journal}/{name}" for name in self._files.names(self._journal))
+        return [e for e in entries if self._files.exists(f"{e}/ready") and not self._files.exists(f"{e}/settled")]
+
+    def _apply(self, entry: str) -> None:
+        """Copy a journal entry into the table. Doing so twice is harmless."""
+        self._swap_in(self.spark.read.schema(self.schema).parquet(f"{entry}/rows").withColumns(self._partitions))
+        for folder in json.loads(self._files.read_text(f"{entry}/ready")):
+            if not self._files.exists(f"{entry}/rows/{folder}"):
+                self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
         self._refresh()
 
-    def _open(self) -> None:
-        """Refuse a folder laid out differently, and finish any merge that was cut short."""
+    def _swap_in(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _check_layout(self) -> None:
         folder = self.path
         for expected in [*self._partitions, None]:
-            names = [name for name in self._files.names(folder) if not name.startswith(("_", "."))]
+            names = self._files.data_names(folder)
             if not names:
-                break
+                return
             if (names[0].partition("=")[0] if "=" in names[0] else None) != expected:
                 raise ValueError(f"{self.name} is not partitioned by {list(self._partitions)}; replace it first")
             folder = f"{folder}/{names[0]}"
-        for name in self._files.names(self._journal):
-            entry = f"{self._journal}/{name}"
-            if self._files.exists(f"{entry}/ready") and not self._files.exists(f"{entry}/replayed"):
-                self._apply(entry)
-                self._files.write_text(f"{entry}/replayed", "")
-                self._refresh()
-
-    def _apply(self, entry: str) -> None:
-        """Copy a complete journal entry into the table. Doing so twice is harmless."""
-        self._swap_in(self.spark.read.schema(self._stored_schema()).parquet(f"{entry}/rows"))
-        for folder in json.loads(self._files.read_text(f"{entry}/ready")):
-            if not self._files.exists(f"{entry}/rows/{folder}"):
-                self._read_folders([]).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-
-    def _swap_in(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders that rows belong in. The calendar and the shard count bound their number."""
         if not self._partitions:
-            raise ValueError(f"{self.name} has no partitions to merge into; give it a date or cluster column")
+            return [] if rows.isEmpty() else [""]
         found = rows.select(*(value.alias(name) for name, value in self._partitions.items())).distinct()
         parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partitions)
         return sorted(row[0] for row in found.select(F.concat_ws("/", *parts)).collect())
 
     def _stored(self, folders: Sequence[str]) -> list[str]:
-        return [folder for folder in folders if self._files.exists(f"{self.path}/{folder}")]
+        return [folder for folder in folders if self._files.data_names(f"{self.path}/{folder}")]
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition columns, spread over tasks as they are to be spread over files."""
         rows = rows.withColumns(self._partitions)
-        if self.spec.cluster_by:
-            rows = rows.repartitionByRange(*self._partitions, *self.spec.cluster_by)
-        return rows
+        if self._spec.cluster_by:
+            return rows.repartitionByRange(*self._partitions, *self._spec.cluster_by)
+        return rows.hint("rebalance", *self._partitions) if self._partitions else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.spec.cluster_by:
-            rows = rows.sortWithinPartitions(*self._partitions, *self.spec.cluster_by)
+        if self._spec.cluster_by:
+            rows = rows.sortWithinPartitions(*self._partitions, *self._spec.cluster_by)
         writer = rows.select(*self.schema.names, *self._partitions).write.format("parquet")
         return writer.partitionBy(*self._partitions) if self._partitions else writer
 
-    def _stored_schema(self) -> StructType:
-        return self._read_folders([]).withColumns(self._partitions).schema
-
     def _refresh(self) -> None:
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name):
-            if self._partitions:
-                catalog.recoverPartitions(self.name)
-            catalog.refreshTable(self.name)
+        if self._partitions:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)

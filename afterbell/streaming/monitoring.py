@@ -4,27 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.functions.dates import epoch_micros, hour_start
+from afterbell.functions.dates import count_dates, epoch_micros
 from afterbell.operators.quotes import is_complete
-from afterbell.schemas import BAR_KEY
 from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
 from afterbell.streaming.runner import start_job
 
 ON_TIME_SECONDS = 1800
 
-DELIVERIES = TableSpec(
-    "feed_deliveries",
-    "window_start timestamp_ntz, run_id bigint, ticker string, trade_date date, incomplete boolean, copies bigint, "
-    "batch_id bigint",
-    ("window_start", "run_id", "ticker"),
-    "window_start",
-)
+DELIVERY = ("window_start", "run_id", "ticker")
+COUNTS = ("landed_rows", "distinct_rows", "incomplete_rows")
+_COUNT_TYPES = ", ".join(f"{name} bigint" for name in COUNTS)
+
+DELIVERIES = TableSpec("feed_deliveries", f"window_start timestamp_ntz, run_id bigint, ticker string, {_COUNT_TYPES}")
 FEED_HEALTH = TableSpec(
-    "feed_health",
-    "window_start timestamp_ntz, landed_rows bigint, distinct_rows bigint, incomplete_rows bigint, run_count bigint",
-    ("window_start",),
-    "window_start",
+    "feed_health", f"window_start timestamp_ntz, {_COUNT_TYPES}, run_count bigint", date_column="window_start"
 )
 RUN_DELAYS = TableSpec(
     "run_delays",
@@ -34,43 +28,40 @@ RUN_DELAYS = TableSpec(
 )
 
 
-def hourly_health(deliveries: DataFrame) -> DataFrame:
-    """Sum up logged deliveries per hour. A batch that was logged twice counts once."""
-    quote = ("window_start", "run_id", *BAR_KEY, "incomplete")
-    quotes = deliveries.distinct().groupBy(*quote).agg(F.sum("copies").alias("copies"))
-    return quotes.groupBy("window_start").agg(
-        F.sum("copies").alias("landed_rows"),
-        F.count("*").alias("distinct_rows"),
-        F.count_if("incomplete").alias("incomplete_rows"),
-        F.count_distinct("run_id").alias("run_count"),
+def count_deliveries(quotes: DataFrame) -> DataFrame:
+    """Rows, distinct dates and incomplete dates per hour, run and ticker. Works on streams and on tables.
+
+    The dates seen are kept as streaming state, so a copy is recognised however much later it comes.
+    """
+    counted = quotes.groupBy(F.window("fetched_at", "1 hour"), "run_id", "ticker").agg(
+        F.count("*").alias("landed_rows"),
+        count_dates().alias("distinct_rows"),
+        count_dates(~is_complete()).alias("incomplete_rows"),
     )
+    return counted.select(F.col("window.start").alias("window_start"), "run_id", "ticker", *COUNTS)
 
 
-def start_feed_health(warehouse: Warehouse, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep hourly counts of landed, distinct and incomplete quotes.
+def hourly_health(logged: DataFrame) -> DataFrame:
+    """Sum up deliveries per hour. Counts only grow, so of several entries for one delivery the largest holds."""
+    deliveries = logged.groupBy(*DELIVERY).agg(*(F.max(name).alias(name) for name in COUNTS))
+    return deliveries.groupBy("window_start").agg(
+        *(F.sum(name).alias(name) for name in COUNTS), F.count_distinct("run_id").alias("run_count")
+    )
 
-    A repeat may come any time later, so what has been seen is logged in a table and not held as
-    state. Copies share their download time, so a batch recounts only the hours that it touches.
-    """
+
+def start_feed_health(warehouse: Warehouse, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep hourly counts of landed, distinct and incomplete quotes, recounting only the hours that a batch touches."""
     log, health = warehouse.table(DELIVERIES), warehouse.table(FEED_HEALTH)
-    landed = quotes.select(
-        hour_start("fetched_at").alias("window_start"), "run_id", *BAR_KEY, (~is_complete()).alias("incomplete")
-    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        log.append(counted.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        hours = batch.select("window_start").distinct()
-        # The log is sorted by hour, so literal bounds let the scan skip the files of other times.
-        span = hours.agg(F.min("window_start").cast("string"), F.max("window_start").cast("string")).first()
+    def apply(changed: DataFrame, _: int) -> None:
+        log.append(changed)
+        # A batch covers a short span of time, so literal bounds let the scan skip most of the log's files.
+        span = changed.agg(F.min("window_start").cast("string"), F.max("window_start").cast("string")).first()
         nearby = log.read().where(F.col("window_start").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))
-        recounted = hourly_health(nearby.join(hours, "window_start", "left_semi")).persist()
-        try:
-            health.upsert(recounted, ["window_start"])
-        finally:
-            recounted.unpersist()
+        touched = nearby.join(changed.select("window_start").distinct(), "window_start", "left_semi")
+        health.upsert(hourly_health(touched), ["window_start"], replacing=changed)
 
-    return start_job(warehouse, FEED_HEALTH, landed, apply, interval)
+    return start_job(warehouse, FEED_HEALTH, count_deliveries(quotes), apply, interval, stateful=True)
 
 
 def run_delays(requests: DataFrame, quotes: DataFrame) -> DataFrame:
