@@ -14,6 +14,7 @@ from afterbell.operators.ordered import in_sequence
 from afterbell.operators.quotes import complete_quotes, is_complete, is_missing
 from afterbell.operators.requests import tickers_per_run
 from afterbell.schemas import BAR_KEY, DOWNLOAD_ORDER
+from afterbell.sources.scratch import broadcast_if_small
 
 # 2 ** 14 entries give a standard error of 0.8 percent, and exact counts below that many.
 SKETCH_BITS = 14
@@ -55,8 +56,10 @@ def restated_closes(quotes: DataFrame) -> DataFrame:
     Only those bars are put in download order, in blocks, as one may have been fetched by most runs.
     """
     closes = quotes.where(~is_missing("close_price")).select(*BAR_KEY, *DOWNLOAD_ORDER, "close_price")
-    restated = closes.groupBy(*BAR_KEY).agg((F.min("close_price") < F.max("close_price")).alias("differs")).where("differs")
-    deliveries = closes.join(restated, list(BAR_KEY), "left_semi").distinct()
+    differs = F.min("close_price") < F.max("close_price")
+    restated = closes.groupBy(*BAR_KEY).agg(differs.alias("differs")).where("differs").drop("differs")
+    # Spark moves a broadcast join ahead of `distinct`. Any other join comes after it and sees no copies.
+    deliveries = closes.distinct().join(broadcast_if_small(restated), list(BAR_KEY), "left_semi")
     return (
         in_sequence(deliveries, BAR_KEY, DOWNLOAD_ORDER, carry=["close_price"])
         .groupBy(*BAR_KEY)

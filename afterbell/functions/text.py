@@ -11,7 +11,7 @@ from afterbell.functions import ColumnOrName, as_column
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'{_QUOTED_FIELD}|(?!")[^,]*+'
 _FIELD_WITHOUT_STRAY_QUOTES = rf'{_QUOTED_FIELD}|[^,"]*+'
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -34,11 +34,9 @@ def csv_fields(line: ColumnOrName, allow_stray_quotes: bool = False) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(rf"\A(?:(?:{field}),)++\z"), quoted)
 
 
-def finite_decimal(text: ColumnOrName) -> Column:
-    """A plain decimal number, with optional sign and exponent, that fits a double."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+def are_decimals(texts: Sequence[Column]) -> Column:
+    """Whether all texts are plain decimal numbers, with optional sign and exponent. A cast accepts more."""
+    return F.concat_ws(",", *texts, F.lit("")).rlike(rf"\A(?:{_DECIMAL},){{{len(texts)}}}\z")
 
 
 def iso_date(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from afterbell.operators.components import connected_components
 from afterbell.operators.neighbours import nearest_neighbours
-from afterbell.sources.scratch import checkpoint, snapshot
+from afterbell.sources.scratch import broadcast_if_small, checkpoint, snapshot
 
 MIN_DAYS = 60
 # Two tickers are one instrument if they have this many bars in common.
@@ -43,68 +43,81 @@ def _shared_bars(bars: DataFrame) -> DataFrame:
 
     A bar without a range is left out: halted instruments repeat round prices by chance.
     """
-    ranged = bars.where(F.col("high_price") > F.col("low_price"))
+    ranged = bars.where(F.col("high_price") > F.col("low_price")).select("ticker", *SAME_BAR)
     repeated = ranged.groupBy(*SAME_BAR).count().where(F.col("count") > 1)
-    numbered = checkpoint(repeated.select(*SAME_BAR, F.monotonically_increasing_id().alias("bar")))
-    holdings = checkpoint(ranged.join(numbered, list(SAME_BAR)).select("ticker", "bar").distinct())
+    numbered = broadcast_if_small(repeated.select(*SAME_BAR, F.monotonically_increasing_id().alias("bar")))
+    holdings = checkpoint(ranged.distinct().join(numbered, list(SAME_BAR)).select("ticker", "bar"))
     holders = holdings.groupBy("bar").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     return holdings.join(holders, "bar")
 
 
+def _histories(bars: DataFrame, min_shared: int) -> DataFrame:
+    """The tickers with enough shared bars, each with the list of those `bars`, the rarest first.
+
+    A ticker has at most one bar per date, so the calendar bounds its list.
+    """
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "bar")))["bar"]
+    histories = _shared_bars(bars).groupBy("ticker").agg(rarest_first.alias("bars"))
+    return snapshot(histories.where(F.size("bars") >= min_shared))
+
+
 def _unsettled(holdings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The holdings of bars whose holders are not yet all in one group, with the size of each holder's `share`."""
-    grouped = holdings.join(groups, holdings["ticker"] == groups["node"], "left").select(
+    """The holdings of bars whose holders are not yet all in one `group`, with that group's `share` of the holders."""
+    grouped = holdings.join(groups.withColumnRenamed("node", "ticker"), "ticker", "left").select(
         "bar", "ticker", F.coalesce("root", "ticker").alias("group")
     )
     shares = grouped.groupBy("bar", "group").agg(F.count("*").alias("share"))
     mixed = shares.groupBy("bar").count().where(F.col("count") > 1)
-    return grouped.join(shares.join(mixed, "bar", "left_semi"), ["bar", "group"])
+    return grouped.join(shares.hint("merge"), ["bar", "group"]).join(mixed.hint("merge"), "bar", "left_semi")
 
 
 def _links(holdings: DataFrame, leaders: DataFrame, histories: DataFrame, min_shared: int) -> DataFrame:
-    """Compare each leader with the other groups' holders of its bar, on their whole sets of shared bars."""
-    met = holdings.join(leaders.select("bar", F.col("ticker").alias("leader"), F.col("group").alias("led")), "bar")
+    """Compare each leader with the other groups' holders of its bar, on their whole lists of shared bars."""
+    leading = leaders.select("bar", F.col("ticker").alias("leader"), F.col("group").alias("leader_group"))
     return (
-        met.where(F.col("group") != F.col("led"))
+        holdings.join(leading.hint("merge"), "bar")
+        .where(F.col("group") != F.col("leader_group"))
         .select("ticker", "leader")
         .distinct()
-        .join(histories, "ticker")
-        .join(histories.toDF("leader", "leader_bars"), "leader")
+        .join(histories.hint("merge"), "ticker")
+        .join(histories.toDF("leader", "leader_bars").hint("merge"), "leader")
         .where(F.size(F.array_intersect("bars", "leader_bars")) >= min_shared)
         .select("ticker", "leader")
     )
 
 
-def ticker_groups(bars: DataFrame, min_shared: int = MIN_SHARED_BARS) -> DataFrame:
-    """Group tickers that share identical bars, directly or through a chain. Bars may hold repeats.
+def _linked(histories: DataFrame, min_shared: int) -> DataFrame:
+    """The connected components of the links between tickers.
 
-    The result is exact, yet the holders of a bar are never all paired up. Only a bar's leaders are
-    compared with its other holders; then they step back, and the bar is done as soon as the remaining
-    holders are in one group. A crowd of copies is thus settled by its first leader. Bars that stay
-    unsettled get four times as many leaders in each further pass, taken from their smallest groups.
+    Copied histories compress so well that Spark would take them for small, hence the merge hints.
     """
-    # A ticker has at most one bar per date, so its list is bounded by the calendar.
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "bar")))["bar"]
-    histories = _shared_bars(bars).groupBy("ticker").agg(rarest_first.alias("bars"))
-    histories = snapshot(histories.where(F.size("bars") >= min_shared))
-    # Two linked tickers must meet outside their most common bars, so mass coincidences lead to no comparison.
-    holdings = histories.select("ticker", F.explode(F.slice("bars", 1, F.size("bars") - min_shared + 1)).alias("bar"))
-
-    groups = bars.sparkSession.range(0).select(*(F.lit(None).cast("string").alias(name) for name in ("node", "root")))
+    # Two linked tickers must also meet outside their most common bars, so mass coincidences cost no comparison.
+    rare_bars = F.slice("bars", 1, F.size("bars") - min_shared + 1)
+    holdings = histories.select("ticker", F.explode(rare_bars).alias("bar"))
+    groups = histories.select(F.col("ticker").alias("node"), F.col("ticker").alias("root")).limit(0)
     leaders_per_bar = 1
     while not (holdings := checkpoint(_unsettled(holdings, groups))).isEmpty():
         turn = F.row_number().over(Window.partitionBy("bar").orderBy("share", "ticker"))
         leaders = holdings.withColumn("turn", turn).where(F.col("turn") <= leaders_per_bar)
         groups = connected_components(_links(holdings, leaders, histories, min_shared).union(groups))
-        holdings = holdings.join(leaders, ["bar", "ticker"], "left_anti")
+        holdings = holdings.join(leaders.hint("merge"), ["bar", "ticker"], "left_anti")
         leaders_per_bar *= 4
+    return groups
+
+
+def ticker_groups(bars: DataFrame, min_shared: int = MIN_SHARED_BARS) -> DataFrame:
+    """Group tickers that share identical bars, directly or through a chain. Bars may hold repeats.
 
-    sizes = groups.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
-    members = groups.join(sizes, F.col("root") == F.col("group_ticker")).select(F.col("node").alias("ticker"), *sizes.columns)
-    linked = members.unionByName(sizes.withColumn("ticker", F.col("group_ticker")))
+    The result is exact, yet the holders of a bar are not all paired up. Only a bar's leaders are
+    compared with its other holders; then they step back, and the bar is done as soon as the remaining
+    holders are in one group. A crowd of copies is thus settled by its first leader. Bars that stay
+    unsettled get four times as many leaders in each further pass, taken from their smallest groups.
+    """
+    linked = _linked(_histories(bars, min_shared), min_shared).toDF("ticker", "root")
+    tickers = bars.select("ticker").distinct().join(linked, "ticker", "left")
+    followers = linked.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("followers"))
     return (
-        bars.select("ticker")
-        .distinct()
-        .join(linked, "ticker", "left")
-        .select("ticker", F.coalesce("group_ticker", "ticker").alias("group_ticker"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        tickers.withColumn("group_ticker", F.coalesce("root", "ticker"))
+        .join(followers, "group_ticker", "left")
+        .select("ticker", "group_ticker", (F.zeroifnull("followers") + 1).alias("group_size"))
     )

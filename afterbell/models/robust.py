@@ -10,7 +10,7 @@ from afterbell.functions.stats import clip
 from afterbell.operators import returns
 from afterbell.operators.instruments import with_region
 from afterbell.operators.selection import exact_medians
-from afterbell.sources.scratch import measured
+from afterbell.sources.scratch import broadcast_if_small, iteration_state
 
 MIN_OBSERVATIONS = 20
 # Deviations are limited to this many median absolute deviations.
@@ -26,23 +26,17 @@ def _huber_step(pools: DataFrame, state: DataFrame) -> DataFrame:
     The sum is piecewise linear, so a few steps reach its root exactly. A step that would leave
     the interval known to hold the root halves that interval instead.
     """
-    centre, limit, pull = F.col("centre"), F.col("limit"), F.col("pull")
+    centre, limit, pull, low, high = map(F.col, ("centre", "limit", "pull", "low", "high"))
     deviation = F.col("value") - centre
-    newton = centre + F.try_divide(pull, F.col("unlimited"))
-    is_inside = (newton > F.col("low")) & (newton < F.col("high"))
-    is_settled = F.abs(newton - centre) <= HUBER_TOLERANCE
-    stepped = F.when(pull == 0, centre).when(is_inside | is_settled, newton).otherwise((F.col("low") + F.col("high")) / 2)
+    newton = centre + F.try_divide(pull, F.col("slope"))
+    is_safe = ((newton > low) & (newton < high)) | (F.abs(newton - centre) <= HUBER_TOLERANCE)
+    stepped = F.when(pull == 0, centre).when(is_safe, newton).otherwise((low + high) / 2)
     return (
         pools.join(state, list(COUNTRY_POOL))
         .groupBy(*state.columns)
-        .agg(F.sum(clip(deviation, -limit, limit)).alias("pull"), F.count_if(F.abs(deviation) < limit).alias("unlimited"))
-        .withColumns(
-            {
-                "low": F.when(pull > 0, centre).otherwise(F.col("low")),
-                "high": F.when(pull < 0, centre).otherwise(F.col("high")),
-            }
-        )
-        .withColumns({"centre": stepped, "moving": F.abs(stepped - centre) > HUBER_TOLERANCE})
+        .agg(F.sum(clip(deviation, -limit, limit)).alias("pull"), F.count_if(F.abs(deviation) < limit).alias("slope"))
+        .withColumns({"low": F.when(pull > 0, centre).otherwise(low), "high": F.when(pull < 0, centre).otherwise(high)})
+        .withColumns({"centre": stepped, "moved": F.abs(stepped - centre)})
         .select(*state.columns)
     )
 
@@ -52,24 +46,18 @@ def robust_ratios(days: DataFrame, instruments: DataFrame) -> DataFrame:
 
     Every pass is an aggregate over the stored pools, so the size of a country does not matter.
     """
-    keys = list(COUNTRY_POOL)
+    keys, centre = list(COUNTRY_POOL), F.col("centre")
     pools = country_pools(days, instruments, "log_")
-    medians = exact_medians(pools, keys).where(F.col("size") >= MIN_OBSERVATIONS).withColumnRenamed("median", "centre")
-    medians, _ = measured(medians.withColumn("moving", F.lit(True)), "moving")
-    distances = pools.join(medians, keys).select(*keys, "centre", F.abs(F.col("value") - F.col("centre")).alias("value"))
-    centre, limit = F.col("centre"), HUBER_LIMIT * F.col("median")
-    state = exact_medians(distances, [*keys, "centre"]).select(
-        *keys,
-        "size",
-        centre,
-        limit.alias("limit"),
-        (centre - limit).alias("low"),
-        (centre + limit).alias("high"),
-        (limit > 0).alias("moving"),
+    medians = exact_medians(pools, keys).where(F.col("size") >= MIN_OBSERVATIONS)
+    medians = broadcast_if_small(medians.select(*keys, F.col("median").alias("centre")))
+    distances = pools.join(medians, keys).withColumn("value", F.abs(F.col("value") - centre))
+    limit = HUBER_LIMIT * F.col("median")
+    state = exact_medians(distances, [*keys, "centre"]).withColumns(
+        {"limit": limit, "low": centre - limit, "high": centre + limit, "moved": limit}
     )
     while True:
-        state, moving = measured(state, "moving")
-        if not moving:
+        state, is_moving = iteration_state(state, F.col("moved") > HUBER_TOLERANCE)
+        if not is_moving:
             return state.select(*keys, F.col("size").alias("day_count"), F.exp(centre).alias("robust_ratio"))
         state = _huber_step(pools, state)
 

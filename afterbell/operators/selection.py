@@ -9,11 +9,41 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.sources.scratch import measured
+from afterbell.sources.scratch import iteration_state
 
 BINS = 8192
 
 
+def _narrow(values: DataFrame, keys: Sequence[str], search: DataFrame, bins: int) -> DataFrame:
+    """One pass. Of the values from `low` to `high`, of which there are `inside`, keep the bin with the wanted rank."""
+    value, low, high, below = F.col("value"), F.col("low"), F.col("high"), F.col("below")
+    # Few values each get a bin of their own. So does the highest, which makes every pass a gain.
+    bin_of_value = (
+        F.when(F.col("inside") <= bins, value)
+        .when(value == high, float(bins + 1))
+        .otherwise(F.floor((value - low) / (high - low) * bins).cast("double"))
+    )
+    earlier_bins = Window.partitionBy(*keys, "label").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        values.join(search, list(keys))
+        .where(value.between(low, high))
+        .groupBy(*keys, "label", "size", "rank", "below", "sum_below", bin_of_value.alias("bin"))
+        .agg(
+            F.count("*").alias("inside"),
+            F.sum(value).alias("sum_inside"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+        .withColumns(
+            {
+                "below": below + F.zeroifnull(F.sum("inside").over(earlier_bins)),
+                "sum_below": F.col("sum_below") + F.zeroifnull(F.sum("sum_inside").over(earlier_bins)),
+            }
+        )
+        .where(F.col("rank").between(below + 1, below + F.col("inside")))
+    )
+
+
 def order_statistics(
     values: DataFrame, keys: Sequence[str], ranks: Mapping[int, Callable[[Column], Column]], bins: int = BINS
 ) -> DataFrame:
@@ -23,47 +53,17 @@ def order_statistics(
     has those four columns, and `bottom_sum`, the sum of the `rank` smallest values. `values`
     is read once per pass, so it should be a stored table. Keys and values must not be null.
     """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    wanted = F.array(
-        *(F.struct(F.lit(label).alias("label"), rank(F.col("size")).alias("rank")) for label, rank in ranks.items())
-    )
+    wanted = (F.struct(F.lit(label).alias("label"), rank(F.col("size")).alias("rank")) for label, rank in ranks.items())
     search = (
         values.groupBy(*keys)
-        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
-        .select("*", F.inline(wanted))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .select("*", F.inline(F.array(*wanted)))
         .withColumns({"inside": F.col("size"), "below": F.lit(0).cast("long"), "sum_below": F.lit(0.0)})
     )
-
-    target = [*keys, "label", "size", "rank", "below", "sum_below"]
-    earlier_bins = Window.partitionBy(*keys, "label").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    # Few values each get a bin of their own. So does the highest, which makes every pass a gain.
-    bin_of_value = (
-        F.when(F.col("inside") <= bins, value)
-        .when(value == high, float(bins + 1))
-        .otherwise(F.floor((value - low) / (high - low) * bins).cast("double"))
-    )
-    while True:
-        search, undecided = measured(search.withColumn("undecided", low < high), "undecided")
-        if not undecided:
-            break
-        search = (
-            values.join(search, list(keys))
-            .where(value.between(low, high))
-            .groupBy(*target, bin_of_value.alias("bin"))
-            .agg(
-                F.count("*").alias("inside"),
-                F.sum(value).alias("sum_inside"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
-            .withColumns(
-                {
-                    "below": F.col("below") + F.zeroifnull(F.sum("inside").over(earlier_bins)),
-                    "sum_below": F.col("sum_below") + F.zeroifnull(F.sum("sum_inside").over(earlier_bins)),
-                }
-            )
-            .where((F.col("below") < F.col("rank")) & (F.col("rank") <= F.col("below") + F.col("inside")))
-        )
+    low, is_wide = F.col("low"), True
+    while is_wide:
+        search, is_wide = iteration_state(search, (low < F.col("high")) & (F.col("inside") > bins))
+        search = _narrow(values, keys, search, bins)
     bottom_sum = F.col("sum_below") + (F.col("rank") - F.col("below")) * low
     return search.select(*keys, "label", "size", "rank", low.alias("value"), bottom_sum.alias("bottom_sum"))
 

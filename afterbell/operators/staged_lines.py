@@ -2,7 +2,7 @@
 
 Every line except an accepted header comes out exactly once: with its typed fields and a null
 `reason`, or with the reason why it is set aside. Lines are judged one by one, so the size of a
-file does not matter; adaptive execution splits the join of a huge file with its header.
+file does not matter.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.text import blank_to_null, csv_fields, finite_decimal, iso_date
+from afterbell.functions.text import are_decimals, blank_to_null, csv_fields, iso_date
 from afterbell.schemas import BAR_VALUES, PUBLISHED_INSTRUMENT
+from afterbell.sources.scratch import broadcast_if_small
 
 # The name that a bar file's header gives to each column.
 BAR_HEADER = {
@@ -34,7 +35,8 @@ def _body_lines(lines: DataFrame, slots: Column, allow_stray_quotes: bool) -> Da
     `slots` is evaluated on a header line and is null if the header is not acceptable.
     """
     headers = lines.where(F.col("line_no") == 1).select("run_id", slots.alias("slots")).dropna()
-    body = lines.join(headers, "run_id", "left").where((F.col("line_no") != 1) | F.col("slots").isNull())
+    placed = lines.join(broadcast_if_small(headers), "run_id", "left")
+    body = placed.where((F.col("line_no") != 1) | F.col("slots").isNull())
     # Behind a generator, the optimizer cannot copy the splitting into every use of a field.
     return body.withColumn("fields", F.explode(F.array(csv_fields("line_text", allow_stray_quotes))))
 
@@ -60,12 +62,17 @@ def judge_bar_lines(lines: DataFrame) -> DataFrame:
     positions = F.transform(F.lit(names), lambda name: (F.array_position(header, name) - 1).cast("int"))
     slots = F.when(F.sort_array(header) == F.lit(sorted(names)), positions)
 
-    readers = {"ticker": blank_to_null, "trade_date": iso_date}
-    typed = {name: readers.get(name, finite_decimal)(_field(index)) for index, name in enumerate(BAR_HEADER)}
+    texts = {name: _field(index) for index, name in enumerate(BAR_HEADER)}
+    typed = {
+        "ticker": blank_to_null(texts["ticker"]),
+        "trade_date": iso_date(texts["trade_date"]),
+        **{name: texts[name].try_cast("double") for name in BAR_VALUES},
+    }
+    are_finite = F.greatest(*(F.abs(name) for name in BAR_VALUES)) < float("inf")
     reason = (
         _shape_fault(names)
         .when(F.col("trade_date").isNull(), "bad_date")
-        .when(F.array_size(F.array_compact(F.array(*BAR_VALUES))) < len(BAR_VALUES), "bad_number")
+        .when(~(are_decimals([texts[name] for name in BAR_VALUES]) & are_finite), "bad_number")
     )
     judged = _body_lines(lines, slots, allow_stray_quotes=True).withColumns(typed)
     return judged.select(*LINE, *BAR_HEADER, reason.alias("reason"))

@@ -21,6 +21,12 @@ def read_bars(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> D
     return returns.distinct_bars(read_input(spark, data_dir, "daily_bars"), (*returns.RETURN_PRICES, *also))
 
 
+def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Staged lines, on all cores. They compress so well that a file can hold too much parsing for its few tasks."""
+    lines, cores = read_input(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def read_return_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_rows(read_bars(spark, data_dir))
 

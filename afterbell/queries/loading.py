@@ -92,7 +92,7 @@ FROM ({inputs.UNPIVOTED_FRAMES}) WHERE {inputs.IS_COMPLETE}"""
 
 def load_staged_bar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed lines of staged bar files into a typed table; the rest go to a table of rejects."""
-    return staged_loads.load_bar_files(Warehouse.temporary(spark), read_input(spark, data_dir, "bar_csv_lines"))
+    return staged_loads.load_bar_files(Warehouse.temporary(spark), inputs.read_lines(spark, data_dir, "bar_csv_lines"))
 
 
 def _fields_sql(table: str, bare_field: str) -> str:

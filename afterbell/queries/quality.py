@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.analytics import bar_quality, feed_quality
+from afterbell.operators.returns import distinct_bars
 from afterbell.plans.publishing import quarantine_bars
 from afterbell.queries import inputs
 from afterbell.queries.inputs import HISTORY, IS_COMPLETE, WITH_STORED
@@ -41,7 +42,8 @@ FROM daily_bars"""
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in an instrument's history while its market was open. Each makes several days pass for one night."""
-    return bar_quality.trading_gaps(inputs.read_bars(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    dates = distinct_bars(read_input(spark, data_dir, "daily_bars"), values=())
+    return bar_quality.trading_gaps(dates, inputs.read_instruments(spark, data_dir))
 
 
 MISSING_TRADING_DAYS_SQL = f"""{WITH_STORED},

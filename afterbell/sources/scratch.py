@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.sources.files import Files
@@ -49,12 +49,21 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, flag: str) -> tuple[DataFrame, bool]:
-    """Checkpoint the state of an iteration, and tell whether any row has the flag set.
-
-    The state is marked for broadcast only if it measures small. Otherwise its next
-    join is a shuffle join, in which adaptive execution splits hot keys.
-    """
+def _measure(rows: DataFrame, flag: Column) -> tuple[DataFrame, bool]:
     rows = checkpoint(rows)
     size, flagged = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.bool_or(flag)).first()
-    return (F.broadcast(rows) if (size or 0) <= BROADCAST_LIMIT_BYTES else rows), bool(flagged)
+    return rows.hint("broadcast" if (size or 0) <= BROADCAST_LIMIT_BYTES else "merge"), bool(flagged)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint one side of a join, and mark it for broadcast only if it measures small.
+
+    Knowing this before the join is planned spares the other side its shuffle. A side that
+    is too large gets a shuffle join, in which adaptive execution splits hot keys.
+    """
+    return _measure(rows, F.lit(False))[0]
+
+
+def iteration_state(rows: DataFrame, unfinished: Column) -> tuple[DataFrame, bool]:
+    """`broadcast_if_small` for the state of a loop. The same pass tells whether any row is unfinished."""
+    return _measure(rows, unfinished)

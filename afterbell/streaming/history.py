@@ -24,52 +24,63 @@ _OUTPUT = (
     "ticker string, day int, open_price double, close_price double, previous_day double, previous_close double, "
     "weight int"
 )
-_THINNING_ROWS = 500_000
+_CHUNK_ROWS = 500_000
 
+type Report = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop superseded quotes before the shuffle, so that a hot ticker arrives as one row per date and chunk."""
 
-    def latest(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        quotes = pa.Table.from_batches(chunk).sort_by([("fetched", "ascending"), ("run_id", "ascending")])
-        numbered = quotes.select(["ticker", "day"]).append_column("row", pa.array(np.arange(len(quotes))))
-        return quotes.take(numbered.group_by(["ticker", "day"]).aggregate([("row", "max")])["row_max"]).to_batches()
+def _latest(bars: np.ndarray) -> np.ndarray:
+    """The latest download of each date, in date order."""
+    bars = bars[np.lexsort((bars["run_id"], bars["fetched"], bars["day"]))]
+    return bars[np.append(bars["day"][1:] != bars["day"][:-1], True)]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each chunk of quotes to one row per ticker before the shuffle, so that no ticker is hot after it."""
+
+    def per_ticker(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        quotes = pa.concat_batches(chunk)
+        tickers = quotes["ticker"].dictionary_encode()
+        codes = tickers.indices.to_numpy()
+        bars = np.empty(len(quotes), _BAR)
+        for name in _BAR.names:
+            bars[name] = quotes[name].to_numpy()
+        groups = np.split(bars[np.argsort(codes)], np.bincount(codes).cumsum()[:-1])
+        return pa.record_batch({"ticker": tickers.dictionary, "bars": [_latest(group).tobytes() for group in groups]})
 
     chunk = []
     for batch in batches:
         chunk.append(batch)
-        if sum(map(len, chunk)) >= _THINNING_ROWS:
-            yield from latest(chunk)
+        if sum(map(len, chunk)) >= _CHUNK_ROWS:
+            yield per_ticker(chunk)
             chunk = []
     if chunk:
-        yield from latest(chunk)
-
-
-def _with_quotes(bars: np.ndarray, quotes: pd.DataFrame) -> np.ndarray:
-    """The latest download of each date, in date order."""
-    both = np.concatenate([bars, np.rec.fromarrays([quotes[name] for name in _BAR.names], dtype=_BAR)])
-    both = both[np.lexsort((both["run_id"], both["fetched"], both["day"]))]
-    return both[np.append(both["day"][1:] != both["day"][:-1], True)]
+        yield per_ticker(chunk)
 
 
 def _steps(bars: np.ndarray) -> np.ndarray:
     """Each bar with the date and close of the one before."""
-    before = (np.append(np.nan, bars[name])[:-1] for name in ("day", "close_price"))
-    return np.rec.fromarrays([bars["day"], bars["open_price"], bars["close_price"], *before], dtype=_STEP)
+    steps = np.empty(len(bars), _STEP)
+    for name in ("day", "open_price", "close_price"):
+        steps[name] = bars[name]
+    steps["previous_day"], steps["previous_close"] = (np.append(np.nan, bars[n])[:-1] for n in ("day", "close_price"))
+    return steps
 
 
-def _without(steps: np.ndarray, others: np.ndarray) -> np.ndarray:
-    as_bytes = f"V{_STEP.itemsize}"
-    return steps[~np.isin(np.asarray(steps).view(as_bytes), np.asarray(others).view(as_bytes))]
+def _differences(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps that only one side has. No date is ever lost, so each old step has a counterpart."""
+    counterparts, as_bytes = np.searchsorted(after["day"], before["day"]), f"V{_STEP.itemsize}"
+    is_kept = before.view(as_bytes) == after.view(as_bytes)[counterparts]
+    return before[~is_kept], np.delete(after, counterparts[is_kept])
 
 
-def _track(quotes: DataFrame, report: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _track(quotes: DataFrame, report: Report) -> DataFrame:
     """Keep the histories. `report` maps a ticker's steps before and after a batch to those to retract and to add."""
 
     def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = after = np.frombuffer(state.get[0] if state.exists else b"", _BAR)
         for batch in batches:
-            after = _with_quotes(after, batch)
+            after = _latest(np.frombuffer(b"".join([after.tobytes(), *batch["bars"]]), _BAR))
         if after.tobytes() != before.tobytes():
             state.update((after.tobytes(),))
             retracted, added = report(_steps(before), _steps(after))
@@ -86,7 +97,7 @@ def _track(quotes: DataFrame, report: Callable[[np.ndarray, np.ndarray], tuple[n
         "close_price",
     )
     tracked = (
-        numeric.mapInArrow(_thin, numeric.schema)
+        numeric.mapInArrow(_pack, "ticker string, bars binary")
         .groupBy("ticker")
         .applyInPandasWithState(update, _OUTPUT, "bars binary", "update", GroupStateTimeout.NoTimeout)
     )
@@ -106,7 +117,7 @@ def bar_revisions(quotes: DataFrame) -> DataFrame:
 
     A row that a batch makes obsolete comes once more with `weight` -1; new rows have +1.
     """
-    return _track(quotes, lambda before, after: (_without(before, after), _without(after, before)))
+    return _track(quotes, _differences)
 
 
 def revised_histories(quotes: DataFrame) -> DataFrame:
