@@ -10,7 +10,6 @@ from afterbell.schemas import BAR_KEY, PRICES
 
 MIN_DAYS = 20
 OUTLIER_SCORE = 10
-SMALLEST_DIVIDEND_YIELD = 0.002
 
 
 def audit_keys(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -115,15 +114,3 @@ def overnight_outliers(days: DataFrame) -> DataFrame:
         .where((F.col("day_count") >= MIN_DAYS) & (spread > 0) & (F.abs(deviation) > OUTLIER_SCORE * spread))
         .select(*BAR_KEY, "overnight", (deviation / spread).alias("score"))
     )
-
-
-def ex_dividend_days(bars: DataFrame) -> DataFrame:
-    """Days on which the adjustment factor steps up by more than price rounding explains. Bars need `adj_close`."""
-    factor = F.when(F.least("adj_close", "close_price") > 0, F.col("adj_close") / F.col("close_price"))
-    implied = F.col("implied_yield")
-    return (
-        returns.daily_ratios(bars)
-        .withColumn("implied_yield", 1 - F.try_divide(F.lag(factor).over(returns.in_date_order()), factor))
-        .where((implied > 0) & (F.round(implied, 9) >= SMALLEST_DIVIDEND_YIELD))
-        .select(*BAR_KEY, implied, (implied * F.col("previous_close")).alias("implied_dividend"), "overnight")
-    )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from afterbell.functions.ratios import compound, gain_flag
 from afterbell.functions.stats import exceeds, zero_if_below
 from afterbell.operators import returns
-from afterbell.operators.instruments import with_instrument, with_region
-from afterbell.schemas import COMPONENTS
+from afterbell.operators.instruments import with_country, with_instrument, with_region
+from afterbell.schemas import COMPONENTS, TRADING_DAYS_PER_YEAR
 
 CUMULS = tuple(f"{part}_cumul" for part in COMPONENTS)
 COSTS_BP = (0, 1, 2, 5)
@@ -89,22 +89,24 @@ def reconcile(bars: DataFrame) -> DataFrame:
     )
 
 
-def dividend_effect(bars: DataFrame) -> DataFrame:
-    """Overnight growth on raw and on dividend-adjusted prices. Bars need `adj_close`."""
-    previous_adjusted = F.lag("adj_close").over(returns.in_date_order())
-    adjusted_open = F.col("open_price") * F.col("adj_close") / F.col("close_price")
+def premium_shares(days: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per country: the annual log return of its days and nights, and the night's share of return and of variance.
+
+    A share of the return is given only where there was a gain to share.
+    """
+    by_day, by_night = (F.col(f"{part}_premium") for part in COMPONENTS)
+    day_variance, night_variance = (F.var_pop(f"log_{part}") for part in COMPONENTS)
     return (
-        returns.daily_ratios(bars)
-        .withColumn("previous_adjusted", previous_adjusted)
-        .where(F.col("previous_close") > 0)
-        .where(F.least("open_price", "close_price", "adj_close", "previous_adjusted") > 0)
-        .groupBy("ticker")
+        with_country(days, instruments)
+        .groupBy("country")
         .agg(
             F.count("*").alias("day_count"),
-            compound("overnight").alias("raw_overnight_cumul"),
-            compound(adjusted_open / F.col("previous_adjusted")).alias("adjusted_overnight_cumul"),
+            *((TRADING_DAYS_PER_YEAR * F.avg(f"log_{part}")).alias(f"{part}_premium") for part in COMPONENTS),
+            F.when(day_variance + night_variance > 1e-18, night_variance / (day_variance + night_variance)).alias(
+                "night_share_of_variance"
+            ),
         )
-        .withColumn("dividend_factor", F.try_divide("adjusted_overnight_cumul", "raw_overnight_cumul"))
+        .withColumn("night_share_of_premium", F.when(by_day + by_night > 1e-9, by_night / (by_day + by_night)))
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from afterbell.plans import refresh, updates
 from afterbell.plans.specs import BARS, INSTRUMENTS
-from afterbell.queries import catalog, inputs
+from afterbell.queries import catalog
+from afterbell.queries.inputs import Inputs
 from afterbell.schemas import from_published
 from afterbell.session import build_session
 from afterbell.sources.tables import GRAINS, Layout
@@ -20,11 +21,13 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    data = Inputs(spark, options.data_dir)
     built = refresh.refresh(
         _warehouse(spark, options),
-        inputs.read_quotes(spark, options.data_dir),
-        *inputs.read_metadata(spark, options.data_dir),
-        options.tickers or inputs.read_tickers(spark, options.data_dir),
+        data.quotes(),
+        data.records(),
+        data.fallback(),
+        options.tickers or data.tickers(),
         options.start_month,
         options.end_month,
         options.refresh_id,
@@ -33,9 +36,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = _warehouse(spark, options)
-    updates.merge_quotes(warehouse, inputs.read_quotes(spark, options.data_dir))
-    updates.merge_records(warehouse, *inputs.read_metadata(spark, options.data_dir))
+    data, warehouse = Inputs(spark, options.data_dir), _warehouse(spark, options)
+    updates.merge_quotes(warehouse, data.quotes())
+    updates.merge_records(warehouse, data.records(), data.fallback())
     bars, instruments = (from_published(warehouse.table(spec).read()) for spec in (BARS, INSTRUMENTS))
     added = updates.append_returns(warehouse, bars, instruments, options.since_month)
     print(f"the return table has {added.count()} rows from {options.since_month} on")

@@ -64,9 +64,9 @@ def unpivot_frames(frames: DataFrame) -> DataFrame:
 
     A lost or short list gives nulls. Repeated frames count once.
     """
-    slots = frames.select("*", F.posexplode("tickers").alias("slot", "ticker"))
-    values = (F.get(values, F.col("slot")).alias(name) for name, values in VALUE_LISTS.items())
-    return slots.select("run_id", *BAR_KEY, *values).dropDuplicates(["run_id", *BAR_KEY])
+    slots = frames.dropDuplicates(["run_id", "trade_date"]).select("*", F.posexplode("tickers").alias("slot", "ticker"))
+    values = (F.get(listed, F.col("slot")).alias(name) for name, listed in VALUE_LISTS.items())
+    return slots.select("run_id", *BAR_KEY, *values)
 
 
 def unpivot_columns(

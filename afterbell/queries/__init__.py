@@ -18,6 +18,7 @@ TOPICS = (
     "risk",
     "relations",
     "quality",
+    "adjustments",
     "modelling",
     "streams",
     "cleaning_steps",

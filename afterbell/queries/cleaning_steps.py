@@ -6,26 +6,26 @@ from pyspark.sql import functions as F
 from afterbell.functions.dates import MonthRange
 from afterbell.operators import instruments, quotes
 from afterbell.operators.requests import with_date_bounds
-from afterbell.queries import inputs
-from afterbell.queries.inputs import END_MONTH, IN_MONTHS, IS_COMPLETE, REQUESTED_TICKERS, START_MONTH, VALUES
-from afterbell.sources.landed import read_input
+from afterbell.queries.inputs import END_MONTH, START_MONTH, Inputs
+from afterbell.queries.shared_sql import ANSWERS, DESCRIBED_TICKERS, FILLED_STACKS, IN_MONTHS, IS_COMPLETE, LATEST_ANSWERS, LATEST_FIRST, REQUESTED_BARS, REQUESTED_TICKERS, UNPIVOTED_FRAMES, VALUES, month_sql
 
 
 def month_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's two months as the dates that bound its quotes."""
-    bounded = with_date_bounds(read_input(spark, data_dir, "run_requests"))
+    bounded = with_date_bounds(Inputs(spark, data_dir).requests())
     return bounded.select("run_id", "start_month", "start_date", "end_month", "end_date")
 
 
 MONTH_START_SQL = f"""
-SELECT run_id, start_month, {inputs.month_sql("start_month")} AS start_date, end_month,
-       {inputs.month_sql("end_month")} AS end_date
+SELECT run_id, start_month, {month_sql("start_month")} AS start_date, end_month,
+       {month_sql("end_month")} AS end_date
 FROM run_requests"""
 
 
 def filter_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed quotes of tickers that some run asked for."""
-    return quotes.for_tickers(inputs.read_quotes(spark, data_dir), inputs.read_tickers(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return quotes.for_tickers(data.quotes(), data.tickers())
 
 
 FILTER_TICKERS_SQL = f"SELECT * FROM quote_feed WHERE ticker IN ({REQUESTED_TICKERS})"
@@ -35,7 +35,7 @@ def filter_month_range(
     spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH
 ) -> DataFrame:
     """The landed quotes from the start month up to, but without, the end month."""
-    return quotes.in_months(inputs.read_quotes(spark, data_dir), MonthRange.parse(start_month, end_month))
+    return quotes.in_months(Inputs(spark, data_dir).quotes(), MonthRange.parse(start_month, end_month))
 
 
 FILTER_MONTH_RANGE_SQL = f"SELECT * FROM quote_feed WHERE {IN_MONTHS}"
@@ -43,7 +43,7 @@ FILTER_MONTH_RANGE_SQL = f"SELECT * FROM quote_feed WHERE {IN_MONTHS}"
 
 def scan_quotes(spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH) -> DataFrame:
     """The raw quotes that a refresh starts from: requested tickers within the months."""
-    return quotes.for_tickers(filter_month_range(spark, data_dir, start_month, end_month), inputs.read_tickers(spark, data_dir))
+    return quotes.for_tickers(filter_month_range(spark, data_dir, start_month, end_month), Inputs(spark, data_dir).tickers())
 
 
 SCAN_QUOTES_SQL = f"{FILTER_TICKERS_SQL} AND {IN_MONTHS}"
@@ -51,7 +51,7 @@ SCAN_QUOTES_SQL = f"{FILTER_TICKERS_SQL} AND {IN_MONTHS}"
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed quotes that have all six values."""
-    return quotes.complete_quotes(inputs.read_quotes(spark, data_dir))
+    return quotes.complete_quotes(Inputs(spark, data_dir).quotes())
 
 
 DROP_INCOMPLETE_SQL = f"SELECT * FROM quote_feed WHERE {IS_COMPLETE}"
@@ -59,71 +59,74 @@ DROP_INCOMPLETE_SQL = f"SELECT * FROM quote_feed WHERE {IS_COMPLETE}"
 
 def clean_bars(spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH) -> DataFrame:
     """The bars that a refresh would store, without storing them."""
+    data = Inputs(spark, data_dir)
     months = MonthRange.parse(start_month, end_month)
-    return quotes.requested_bars(inputs.read_quotes(spark, data_dir), inputs.read_tickers(spark, data_dir), months)
+    return quotes.requested_bars(data.quotes(), data.tickers(), months)
 
 
-CLEAN_BARS_SQL = f"SELECT ticker, trade_date, {VALUES} FROM ({inputs.REQUESTED_BARS})"
+CLEAN_BARS_SQL = f"SELECT ticker, trade_date, {VALUES} FROM ({REQUESTED_BARS})"
 
 
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide downloads with one row per ticker, gaps included."""
-    return quotes.unpivot_frames(read_input(spark, data_dir, "quote_frames"))
+    return quotes.unpivot_frames(Inputs(spark, data_dir).table("quote_frames"))
 
 
-WIDE_TO_LONG_SQL = inputs.UNPIVOTED_FRAMES
+WIDE_TO_LONG_SQL = UNPIVOTED_FRAMES
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked downloads with all their columns, each row dated by the date row above it."""
-    return quotes.fill_stacked_dates(read_input(spark, data_dir, "stacked_quotes")).drop("was_filled")
+    return quotes.fill_stacked_dates(Inputs(spark, data_dir).table("stacked_quotes")).drop("was_filled")
 
 
-FORWARD_FILL_SQL = f"SELECT * EXCLUDE (own_date) FROM ({inputs.FILLED_STACKS})"
+FORWARD_FILL_SQL = f"SELECT * EXCLUDE (own_date) FROM ({FILLED_STACKS})"
 
 
 def forward_fill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date that each stacked row ends up with, and whether it was inherited."""
-    filled = quotes.fill_stacked_dates(read_input(spark, data_dir, "stacked_quotes"))
+    filled = quotes.fill_stacked_dates(Inputs(spark, data_dir).table("stacked_quotes"))
     return filled.select("run_id", "row_no", "ticker", "trade_date", "was_filled")
 
 
 FORWARD_FILL_DATES_SQL = f"""
 SELECT run_id, row_no, ticker, trade_date, own_date IS NULL AND trade_date IS NOT NULL AS was_filled
-FROM ({inputs.FILLED_STACKS})"""
+FROM ({FILLED_STACKS})"""
 
 
 def drop_helper_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked downloads as plain complete bars, with nothing left of the stacking."""
-    return quotes.unstack(read_input(spark, data_dir, "stacked_quotes"))
+    return quotes.unstack(Inputs(spark, data_dir).table("stacked_quotes"))
 
 
 DROP_HELPER_COLUMNS_SQL = f"""
-SELECT run_id, ticker, trade_date, {VALUES} FROM ({inputs.FILLED_STACKS}) WHERE trade_date IS NOT NULL AND {IS_COMPLETE}"""
+SELECT run_id, ticker, trade_date, {VALUES} FROM ({FILLED_STACKS}) WHERE trade_date IS NOT NULL AND {IS_COMPLETE}"""
 
 
 def extract_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and country in each distinct provider answer, and whether it could be read at all."""
-    return instruments.read_records(read_input(spark, data_dir, "instrument_records")).distinct()
+    return instruments.read_records(Inputs(spark, data_dir).records()).distinct()
 
 
-EXTRACT_METADATA_SQL = inputs.ANSWERS
+EXTRACT_METADATA_SQL = ANSWERS
 
 
 def lookup_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested ticker with the provider's latest raw answer, if there is one."""
-    latest = quotes.latest_download(read_input(spark, data_dir, "instrument_records"), ["ticker"], ["info_json"])
-    return inputs.read_tickers(spark, data_dir).join(latest, "ticker", "left")
+    data = Inputs(spark, data_dir)
+    latest = quotes.latest_download(data.records(), ["ticker"], ["info_json"])
+    return data.tickers().join(latest, "ticker", "left")
 
 
 LOOKUP_INSTRUMENTS_SQL = f"""
 SELECT ticker, fetched_at, run_id, info_json FROM ({REQUESTED_TICKERS}) LEFT JOIN instrument_records USING (ticker)
-QUALIFY row_number() OVER (PARTITION BY ticker {inputs.LATEST_FIRST}) = 1"""
+QUALIFY row_number() OVER (PARTITION BY ticker {LATEST_FIRST}) = 1"""
 
 
 def lookup_default_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested ticker with its entry in the hand-kept country map, if there is one."""
-    return instruments.with_fallback(inputs.read_tickers(spark, data_dir), read_input(spark, data_dir, "fallback_countries"))
+    data = Inputs(spark, data_dir)
+    return instruments.with_fallback(data.tickers(), data.fallback())
 
 
 LOOKUP_DEFAULT_COUNTRY_SQL = f"""
@@ -132,19 +135,21 @@ SELECT ticker, country AS fallback_country FROM ({REQUESTED_TICKERS}) LEFT JOIN
 
 def fill_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered ticker's country as the provider gave it, and after the hand-kept map has filled the gaps."""
-    records, fallback = inputs.read_metadata(spark, data_dir)
-    answers = instruments.latest_details(records).select("ticker", F.col("country").alias("provider_country"), "country")
-    return instruments.fill_countries(answers, fallback)
+    data = Inputs(spark, data_dir)
+    answers = instruments.latest_details(data.records())
+    both = answers.select("ticker", F.col("country").alias("provider_country"), "country")
+    return instruments.fill_countries(both, data.fallback())
 
 
 FILL_COUNTRY_SQL = f"""
 SELECT ticker, answer.country AS provider_country, coalesce(answer.country, kept.country) AS country
-FROM ({inputs.LATEST_ANSWERS}) answer LEFT JOIN fallback_countries kept USING (ticker)"""
+FROM ({LATEST_ANSWERS}) answer LEFT JOIN fallback_countries kept USING (ticker)"""
 
 
 def instrument_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments that a refresh would store, without storing them."""
-    return instruments.describe_tickers(inputs.read_tickers(spark, data_dir), *inputs.read_metadata(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return instruments.describe_tickers(data.tickers(), data.records(), data.fallback())
 
 
-INSTRUMENT_DIMENSION_SQL = inputs.DESCRIBED_TICKERS
+INSTRUMENT_DIMENSION_SQL = DESCRIBED_TICKERS

@@ -1,4 +1,4 @@
-"""The inputs and default parameters that the queries share, as DataFrames and as SQL."""
+"""The inputs and default parameters that the queries share."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.operators import returns
 from afterbell.operators.instruments import ticker_regions
 from afterbell.operators.requests import requested_tickers
-from afterbell.schemas import BAR_VALUES
 from afterbell.sources.landed import read_input
 
 START_MONTH = "2020-01"
@@ -16,142 +15,49 @@ BENCHMARK = "^ZQ100"
 TEST_FROM_YEAR = 2024
 
 
-def read_bars(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
-    """The stored bars without repeats: open, close and the columns `also`."""
-    return returns.distinct_bars(read_input(spark, data_dir, "daily_bars"), (*returns.RETURN_PRICES, *also))
+class Inputs:
+    """The tables of a data folder, and the forms of them that queries start from. Nothing is computed here."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
 
-def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Staged lines, on all cores. They compress so well that a file can hold too much parsing for its few tasks."""
-    lines, cores = read_input(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+    def table(self, name: str) -> DataFrame:
+        return read_input(self._spark, self._data_dir, name)
 
+    def lines(self, name: str) -> DataFrame:
+        """Staged lines, on all cores. They compress so well that a file can hold too much parsing for its tasks."""
+        lines, cores = self.table(name), self._spark.sparkContext.defaultParallelism
+        return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
 
-def read_return_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_rows(read_bars(spark, data_dir))
+    def bars(self, also: Sequence[str] = ()) -> DataFrame:
+        """The stored bars without repeats: open, close and the columns `also`."""
+        return returns.distinct_bars(self.table("daily_bars"), (*returns.RETURN_PRICES, *also))
 
+    def return_rows(self) -> DataFrame:
+        return returns.return_rows(self.bars())
 
-def read_usable_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.usable_days(read_bars(spark, data_dir))
+    def usable_days(self) -> DataFrame:
+        return returns.usable_days(self.bars())
 
+    def instruments(self) -> DataFrame:
+        return self.table("instruments")
 
-def read_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "instruments")
+    def places(self) -> DataFrame:
+        return ticker_regions(self.instruments(), self.table("market_regions"))
 
+    def quotes(self) -> DataFrame:
+        return self.table("quote_feed")
 
-def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticker_regions(read_instruments(spark, data_dir), read_input(spark, data_dir, "market_regions"))
+    def records(self) -> DataFrame:
+        return self.table("instrument_records")
 
+    def fallback(self) -> DataFrame:
+        return self.table("fallback_countries")
 
-def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "quote_feed")
+    def requests(self) -> DataFrame:
+        return self.table("run_requests")
 
-
-def read_metadata(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The provider's records and the fallback map."""
-    return read_input(spark, data_dir, "instrument_records"), read_input(spark, data_dir, "fallback_countries")
-
-
-def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ticker that any run asked for."""
-    return requested_tickers(read_input(spark, data_dir, "run_requests"))
-
-
-VALUES = ", ".join(BAR_VALUES)
-IS_COMPLETE = "(" + " AND ".join(f"coalesce(NOT isnan({name}), false)" for name in BAR_VALUES) + ")"
-IN_MONTHS = f"trade_date >= DATE '{START_MONTH}-01' AND trade_date < DATE '{END_MONTH}-01'"
-HISTORY = "PARTITION BY ticker ORDER BY trade_date"
-LATEST_FIRST = "ORDER BY fetched_at DESC, run_id DESC"
-PUBLISHED_VALUES = (
-    'adj_close AS Adj_Close, close_price AS "Close", high_price AS High, low_price AS Low, open_price AS "Open", '
-    "volume AS Volume"
-)
-
-
-def returns_sql(bars: str, series: str = "ticker") -> str:
-    """The named tables `ratios`, `return_rows`, `compounded`, `finals` and `days` over a query for bars."""
-    return f"""
-bars AS ({bars}),
-ratios AS (
-    SELECT *, lag(trade_date) OVER w AS previous_date, lag(close_price) OVER w AS previous_close,
-           close_price / nullif(open_price, 0) AS intraday,
-           open_price / nullif(lag(close_price) OVER w, 0) AS overnight
-    FROM bars WINDOW w AS (PARTITION BY {series} ORDER BY trade_date)),
-return_rows AS (SELECT * FROM ratios WHERE previous_close <> 0),
-compounded AS (
-    SELECT *, product(intraday) FILTER (intraday > 0) OVER w AS intraday_cumul,
-           product(overnight) FILTER (overnight > 0) OVER w AS overnight_cumul
-    FROM return_rows WINDOW w AS (PARTITION BY {series} ORDER BY trade_date)),
-finals AS (
-    SELECT ticker, count(*) AS day_count, min(trade_date) AS first_date, max(trade_date) AS last_date,
-           product(intraday) FILTER (intraday > 0) AS intraday_cumul,
-           product(overnight) FILTER (overnight > 0) AS overnight_cumul
-    FROM return_rows GROUP BY ticker),
-days AS (SELECT * FROM ratios WHERE intraday > 0 AND overnight > 0)"""
-
-
-WITH_STORED = f"""
-WITH {returns_sql("SELECT DISTINCT * FROM daily_bars")},
-parts AS (
-    SELECT ticker, trade_date, 'intraday' AS component, intraday AS ratio FROM days
-    UNION ALL SELECT ticker, trade_date, 'overnight', overnight FROM days),
-return_parts AS (
-    SELECT ticker, trade_date, 'intraday' AS component, intraday AS ratio FROM return_rows
-    UNION ALL SELECT ticker, trade_date, 'overnight', overnight FROM return_rows),
-names AS (SELECT DISTINCT * FROM instruments),
-countries AS (SELECT ticker, country FROM names WHERE country IS NOT NULL),
-places AS (SELECT ticker, region_name, market_class FROM names JOIN market_regions USING (country))"""
-
-RETURN_TABLE = """
-SELECT ticker AS Ticker, short_name AS Name, country AS Country, trade_date AS "Date",
-       intraday AS IntradReturn, overnight AS OvernigtReturn,
-       intraday_cumul AS IntradReturnCumul, overnight_cumul AS OvernigtReturnCumul,
-       if(intraday >= 1, 1, 0) AS IntradReturnPositive, if(overnight >= 1, 1, 0) AS OvernigtReturnPositive
-FROM compounded LEFT JOIN names USING (ticker)"""
-
-CURRENT_BARS = f"""
-SELECT * FROM quote_feed WHERE {IS_COMPLETE}
-QUALIFY row_number() OVER (PARTITION BY ticker, trade_date {LATEST_FIRST}) = 1"""
-
-REQUESTED_TICKERS = "SELECT DISTINCT ticker FROM (SELECT unnest(tickers) AS ticker FROM run_requests) WHERE ticker <> ''"
-
-REQUESTED_BARS = f"SELECT * FROM ({CURRENT_BARS}) WHERE ticker IN ({REQUESTED_TICKERS}) AND {IN_MONTHS}"
-
-ANSWERS = """
-SELECT ticker, fetched_at, run_id, info ->> 'shortName' AS short_name, info ->> 'country' AS country,
-       info IS NOT NULL AS readable
-FROM (SELECT DISTINCT *, CASE WHEN json_valid(info_json) AND regexp_matches(info_json, '^\\s*\\{') THEN info_json END AS info
-      FROM instrument_records)"""
-
-LATEST_ANSWERS = f"SELECT * FROM ({ANSWERS}) QUALIFY row_number() OVER (PARTITION BY ticker {LATEST_FIRST}) = 1"
-
-DESCRIBED_TICKERS = f"""
-SELECT ticker, nullif(short_name, '') AS short_name, nullif(coalesce(answer.country, kept.country), '') AS country
-FROM ({REQUESTED_TICKERS}) LEFT JOIN ({LATEST_ANSWERS}) answer USING (ticker)
-LEFT JOIN fallback_countries kept USING (ticker)"""
-
-UNPIVOTED_FRAMES = """
-SELECT DISTINCT run_id, tickers[slot] AS ticker, trade_date, open_prices[slot] AS open_price,
-       high_prices[slot] AS high_price, low_prices[slot] AS low_price, close_prices[slot] AS close_price,
-       adj_closes[slot] AS adj_close, volumes[slot] AS volume
-FROM (SELECT *, generate_subscripts(tickers, 1) AS slot FROM quote_frames)"""
-
-FILLED_STACKS = """
-SELECT * REPLACE (last_value(trade_date IGNORE NULLS) OVER (PARTITION BY run_id ORDER BY row_no) AS trade_date),
-       trade_date AS own_date
-FROM stacked_quotes"""
-
-
-def month_sql(text: str) -> str:
-    """The first day of a month written exactly as YYYY-MM, else null."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-(0[1-9]|1[0-2])') THEN CAST({text} || '-01' AS DATE) END"
-
-
-def snapped_sql(value: str, size: float) -> str:
-    """A value, or 0 if it is smaller than `size`."""
-    return f"if(abs({value}) < {size}, 0, {value})"
-
-
-def correlation_sql(x: str, y: str) -> str:
-    """Pearson correlation, null for a constant series."""
-    return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
+    def tickers(self) -> DataFrame:
+        """Every ticker that any run asked for."""
+        return requested_tickers(self.requests())

@@ -1,41 +1,48 @@
 """Filling the warehouse from landed quotes, provider records and staged files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.operators.consolidation import consolidate
 from afterbell.operators.quotes import complete_quotes, unpivot_frames
 from afterbell.operators.requests import check_requests
 from afterbell.plans import refresh, specs, staged_loads, updates
-from afterbell.queries import inputs
-from afterbell.queries.inputs import END_MONTH, START_MONTH
+from afterbell.queries.inputs import END_MONTH, START_MONTH, Inputs
+from afterbell.queries.shared_sql import DESCRIBED_TICKERS, FILLED_STACKS, IS_COMPLETE, LATEST_FIRST, PUBLISHED_VALUES, REQUESTED_BARS, RETURN_TABLE, UNPIVOTED_FRAMES, VALUES, WITH_STORED, month_sql, returns_sql
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
-from afterbell.sources.landed import input_path, read_input
+from afterbell.sources.landed import input_path
 from afterbell.sources.staging import read_csv
 from afterbell.sources.warehouse import Warehouse
 
 
-def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    """The quotes, records, fallback map and tickers of a refresh."""
-    return inputs.read_quotes(spark, data_dir), *inputs.read_metadata(spark, data_dir), inputs.read_tickers(spark, data_dir)
-
-
-def full_refresh(spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH) -> DataFrame:
-    """Rebuild bars, instruments and returns for every requested ticker, and read the return table."""
-    warehouse = Warehouse.temporary(spark)
-    refresh.refresh(warehouse, *_landed(spark, data_dir), start_month, end_month)
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] | None = None,
+    start_month: str = START_MONTH,
+    end_month: str = END_MONTH,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Rebuild bars, instruments and returns, by default of every requested ticker, and read the return table."""
+    data, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    wanted = data.tickers() if tickers is None else tickers
+    refresh.refresh(warehouse, data.quotes(), data.records(), data.fallback(), wanted, start_month, end_month)
     return warehouse.table(specs.RETURNS).read()
 
 
-_WITH_REFRESH = f"WITH {inputs.returns_sql(inputs.REQUESTED_BARS)}, names AS ({inputs.DESCRIBED_TICKERS})"
-FULL_REFRESH_SQL = f"{_WITH_REFRESH} {inputs.RETURN_TABLE}"
+_WITH_REFRESH = f"WITH {returns_sql(REQUESTED_BARS)}, names AS ({DESCRIBED_TICKERS})"
+FULL_REFRESH_SQL = f"{_WITH_REFRESH} {RETURN_TABLE}"
 
 
 def resume_stopped_refresh(
     spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH
 ) -> DataFrame:
     """Refresh in two attempts, the first ending after the bar table, and count what each instrument got."""
-    warehouse = Warehouse.temporary(spark)
-    for stop_after in (specs.BARS.name, None):
-        refresh.refresh(warehouse, *_landed(spark, data_dir), start_month, end_month, "resumed", stop_after)
+    data, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    arguments = (warehouse, data.quotes(), data.records(), data.fallback(), data.tickers(), start_month, end_month)
+    refresh.refresh(*arguments, refresh_id="resumed", stop_after=specs.BARS.name)
+    refresh.refresh(*arguments, refresh_id="resumed")
     return refresh.refresh_report(warehouse)
 
 
@@ -46,53 +53,60 @@ FROM names LEFT JOIN ratios USING (ticker) GROUP BY ticker"""
 
 
 def ingest_price_history(
-    spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] | None = None,
+    start_month: str = START_MONTH,
+    end_month: str = END_MONTH,
 ) -> DataFrame:
     """Load the latest complete quote of each requested ticker and date into the bar table, by way of CSV."""
-    quotes, tickers = inputs.read_quotes(spark, data_dir), inputs.read_tickers(spark, data_dir)
-    return refresh.ingest_prices(Warehouse.temporary(spark), quotes, tickers, start_month, end_month)
+    data = Inputs(spark, data_dir)
+    wanted = data.tickers() if tickers is None else tickers
+    return refresh.ingest_prices(Warehouse.temporary(spark), data.quotes(), wanted, start_month, end_month)
 
 
 INGEST_PRICE_HISTORY_SQL = f"""
-SELECT ticker AS Ticker, trade_date AS "Date", {inputs.PUBLISHED_VALUES} FROM ({inputs.REQUESTED_BARS})"""
+SELECT ticker AS Ticker, trade_date AS "Date", {PUBLISHED_VALUES} FROM ({REQUESTED_BARS})"""
 
 
 def ingest_instrument_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the name and country of each requested ticker into the instrument table, by way of CSV."""
-    records, fallback = inputs.read_metadata(spark, data_dir)
-    return refresh.ingest_instruments(Warehouse.temporary(spark), records, fallback, inputs.read_tickers(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return refresh.ingest_instruments(Warehouse.temporary(spark), data.records(), data.fallback(), data.tickers())
 
 
 INGEST_INSTRUMENT_DIMENSION_SQL = f"""
-SELECT ticker AS Ticker, short_name AS Name, country AS Country FROM ({inputs.DESCRIBED_TICKERS})"""
+SELECT ticker AS Ticker, short_name AS Name, country AS Country FROM ({DESCRIBED_TICKERS})"""
 
 
-def stock_returns(spark: SparkSession, data_dir: str, output_table: str = specs.RETURNS.name) -> DataFrame:
-    """Write the return table: each stored bar's intraday and overnight ratio, both compounded, with name and country."""
-    warehouse = Warehouse.temporary(spark)
+def stock_returns(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, output_table: str = specs.RETURNS.name
+) -> DataFrame:
+    """Write the return table: each stored bar's two ratios, both compounded, with name and country."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     for table in ("daily_bars", "instruments"):
-        warehouse.attach(table, input_path(data_dir, table), INPUT_TABLES[table])
-    return refresh.build_returns(warehouse, output_table, "daily_bars", "instruments")
+        warehouse.attach(f"input_{table}", input_path(data_dir, table), INPUT_TABLES[table])
+    return refresh.build_returns(warehouse, output_table, "input_daily_bars", "input_instruments")
 
 
-STOCK_RETURNS_SQL = f"{inputs.WITH_STORED} {inputs.RETURN_TABLE}"
+STOCK_RETURNS_SQL = f"{WITH_STORED} {RETURN_TABLE}"
 
 
 def clean_wide_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage wide downloads as CSV with one complete bar per run, ticker and date, and read the files back."""
-    quotes = complete_quotes(unpivot_frames(read_input(spark, data_dir, "quote_frames")))
+    quotes = complete_quotes(unpivot_frames(Inputs(spark, data_dir).table("quote_frames")))
     bars = to_published(quotes.select("run_id", *PUBLISHED_BAR))
     return read_csv(spark, Warehouse.temporary(spark).stage("wide_bars", bars), bars.schema)
 
 
 CLEAN_WIDE_QUOTES_SQL = f"""
-SELECT run_id, ticker AS Ticker, trade_date AS "Date", {inputs.PUBLISHED_VALUES}
-FROM ({inputs.UNPIVOTED_FRAMES}) WHERE {inputs.IS_COMPLETE}"""
+SELECT run_id, ticker AS Ticker, trade_date AS "Date", {PUBLISHED_VALUES}
+FROM ({UNPIVOTED_FRAMES}) WHERE {IS_COMPLETE}"""
 
 
 def load_staged_bar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed lines of staged bar files into a typed table; the rest go to a table of rejects."""
-    return staged_loads.load_bar_files(Warehouse.temporary(spark), inputs.read_lines(spark, data_dir, "bar_csv_lines"))
+    return staged_loads.load_bar_files(Warehouse.temporary(spark), Inputs(spark, data_dir).lines("bar_csv_lines"))
 
 
 def _fields_sql(table: str, bare_field: str) -> str:
@@ -123,9 +137,30 @@ SELECT run_id, ticker AS Ticker, trade_date AS "Date", numbers[1] AS Adj_Close,
 FROM typed WHERE year(trade_date) > 0 AND list_bool_and([coalesce(isfinite(number), false) FOR number IN numbers])"""
 
 
+def consolidate_landed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest complete quote of each bar, whether it landed as feed rows, wide, stacked or as CSV."""
+    data = Inputs(spark, data_dir)
+    forms = (data.quotes(), data.table("quote_frames"), data.table("stacked_quotes"), data.lines("bar_csv_lines"))
+    return consolidate(*forms, data.requests())
+
+
+CONSOLIDATE_LANDED_QUOTES_SQL = f"""
+WITH untimed AS (
+    SELECT run_id, ticker, trade_date, {VALUES}, 'wide' AS landed_as FROM ({UNPIVOTED_FRAMES})
+    UNION ALL SELECT run_id, ticker, trade_date, {VALUES}, 'stacked' FROM ({FILLED_STACKS})
+    UNION ALL SELECT run_id, Ticker, "Date", "Open", High, Low, "Close", Adj_Close, Volume, 'csv'
+    FROM ({LOAD_STAGED_BAR_CSV_SQL})),
+landed AS (
+    SELECT *, 'feed' AS landed_as FROM quote_feed
+    UNION ALL BY NAME SELECT untimed.*, requested_at AS fetched_at FROM untimed LEFT JOIN run_requests USING (run_id))
+SELECT ticker, trade_date, {VALUES}, run_id, fetched_at, landed_as
+FROM landed WHERE trade_date IS NOT NULL AND {IS_COMPLETE}
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date {LATEST_FIRST}, (landed_as, {VALUES}) DESC) = 1"""
+
+
 def load_staged_instrument_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed lines of staged instrument files, text unchanged; the rest go to a table of rejects."""
-    lines = read_input(spark, data_dir, "instrument_csv_lines")
+    lines = Inputs(spark, data_dir).table("instrument_csv_lines")
     return staged_loads.load_instrument_files(Warehouse.temporary(spark), lines)
 
 
@@ -139,13 +174,13 @@ WHERE line_no <> 1 AND len(fields) = 3 AND fields[1] <> ''
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each trigger whether its tickers and months make sense, before a refresh acts on them."""
-    return check_requests(read_input(spark, data_dir, "run_requests"))
+    return check_requests(Inputs(spark, data_dir).requests())
 
 
 VALIDATE_RUN_REQUESTS_SQL = f"""
 WITH bounded AS (
-    SELECT *, CASE WHEN start_month >= '1900' THEN {inputs.month_sql("start_month")} END AS start_date,
-           CASE WHEN end_month >= '1900' THEN {inputs.month_sql("end_month")} END AS end_date,
+    SELECT *, CASE WHEN start_month >= '1900' THEN {month_sql("start_month")} END AS start_date,
+           CASE WHEN end_month >= '1900' THEN {month_sql("end_month")} END AS end_date,
            [ticker FOR ticker IN tickers IF ticker <> ''] AS named
     FROM run_requests)
 SELECT run_id, start_date, end_date, CAST(coalesce(list_unique(named), 0) AS INT) AS ticker_count,
@@ -159,16 +194,17 @@ FROM bounded"""
 
 def returns_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all triggers in one job: each run's returns come from its own download, tickers and months."""
-    requests = read_input(spark, data_dir, "run_requests")
-    return updates.serve_runs(Warehouse.temporary(spark), requests, inputs.read_quotes(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    requests = data.requests()
+    return updates.serve_runs(Warehouse.temporary(spark), requests, data.quotes())
 
 
 _RUN_BARS = f"""
 SELECT DISTINCT quote_feed.* FROM quote_feed JOIN run_requests USING (run_id)
-WHERE {inputs.IS_COMPLETE} AND list_contains(tickers, ticker)
-  AND trade_date >= {inputs.month_sql("start_month")} AND trade_date < {inputs.month_sql("end_month")}"""
+WHERE {IS_COMPLETE} AND list_contains(tickers, ticker)
+  AND trade_date >= {month_sql("start_month")} AND trade_date < {month_sql("end_month")}"""
 RETURNS_PER_RUN_SQL = f"""
-WITH {inputs.returns_sql(_RUN_BARS, "run_id, ticker")}
+WITH {returns_sql(_RUN_BARS, "run_id, ticker")}
 SELECT run_id, ticker AS Ticker, trade_date AS "Date", intraday AS IntradReturn, overnight AS OvernigtReturn,
        intraday_cumul AS IntradReturnCumul, overnight_cumul AS OvernigtReturnCumul
 FROM compounded"""

@@ -3,60 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.models import clusters, factors, lookalikes, prediction, regimes, robust, variance
-from afterbell.queries import inputs
-from afterbell.queries.inputs import HISTORY, TEST_FROM_YEAR, WITH_STORED
-from afterbell.sources.landed import read_input
+from afterbell.queries.inputs import TEST_FROM_YEAR, Inputs
+from afterbell.queries.shared_sql import HISTORY, WITH_STORED
 
 
 def bootstrap_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's mean overnight advantage with a 95 percent bootstrap interval."""
-    return robust.bootstrap_intervals(inputs.read_usable_days(spark, data_dir), inputs.read_places(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return robust.bootstrap_intervals(data.usable_days(), data.places())
 
 
 def robust_mean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's typical intraday and overnight ratio, with the pull of extreme days limited."""
-    return robust.robust_ratios(inputs.read_usable_days(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return robust.robust_ratios(data.usable_days(), data.instruments())
 
 
 def similar_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's five closest peers by monthly overnight returns, from an approximate search."""
-    return lookalikes.similar_tickers(inputs.read_usable_days(spark, data_dir))
-
-
-def link_renamed_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's group of aliases, found from identical bars, so that an instrument can be counted once."""
-    return lookalikes.ticker_groups(read_input(spark, data_dir, "daily_bars"))
-
-
-LINK_RENAMED_TICKERS_SQL = """
-WITH RECURSIVE bars AS (SELECT DISTINCT * FROM daily_bars WHERE high_price > low_price),
-links AS (
-    SELECT a.ticker, b.ticker AS other FROM bars a JOIN bars b USING (trade_date, open_price, high_price, low_price, close_price)
-    GROUP BY ALL HAVING count(*) >= 10),
-reached AS (
-    SELECT ticker, ticker AS member FROM daily_bars
-    UNION SELECT reached.ticker, other FROM reached JOIN links ON links.ticker = member)
-SELECT ticker, min(member) AS group_ticker, count(*) AS group_size FROM reached GROUP BY ticker"""
+    return lookalikes.similar_tickers(Inputs(spark, data_dir).usable_days())
 
 
 def ticker_and_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overnight advantage split into a part per instrument and a part per date, to compare unequal lifetimes."""
-    return factors.two_way_effects(inputs.read_usable_days(spark, data_dir))
+    return factors.two_way_effects(Inputs(spark, data_dir).usable_days())
 
 
 def common_overnight_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each instrument takes part in the one move that explains most of all overnight movement."""
-    return factors.overnight_loadings(inputs.read_usable_days(spark, data_dir))
+    return factors.overnight_loadings(Inputs(spark, data_dir).usable_days())
 
 
 def predict_overnight_direction(spark: SparkSession, data_dir: str, test_from_year: int = TEST_FROM_YEAR) -> DataFrame:
     """Out-of-sample probabilities that an instrument opens flat or higher, from a logistic regression."""
-    return prediction.predict_direction(inputs.read_usable_days(spark, data_dir), test_from_year)
+    return prediction.predict_direction(Inputs(spark, data_dir).usable_days(), test_from_year)
 
 
 def intraday_regression(spark: SparkSession, data_dir: str, test_from_year: int = TEST_FROM_YEAR) -> DataFrame:
     """Per region, how the open and the day before predict the session, and how well that holds out of sample."""
-    days, places = inputs.read_usable_days(spark, data_dir), inputs.read_places(spark, data_dir)
+    data = Inputs(spark, data_dir)
+    days, places = data.usable_days(), data.places()
     return prediction.intraday_regressions(days, places, test_from_year)
 
 
@@ -79,16 +65,17 @@ FROM fits LEFT JOIN examples ON is_test AND examples.region_name IS NOT DISTINCT
 
 def cluster_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments sorted into four types by the mean and the spread of their intraday and overnight returns."""
-    return clusters.cluster_tickers(inputs.read_usable_days(spark, data_dir))
+    return clusters.cluster_tickers(Inputs(spark, data_dir).usable_days())
 
 
 def forecast_overnight_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's GARCH parameters and the variance that they expect for its next night."""
-    return variance.forecast_variance(inputs.read_usable_days(spark, data_dir))
+    return variance.forecast_variance(Inputs(spark, data_dir).usable_days())
 
 
 def _daily_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regimes.daily_regimes(inputs.read_usable_days(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return regimes.daily_regimes(data.usable_days(), data.instruments())
 
 
 def learn_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.analytics import conditions, periods
-from afterbell.queries import inputs
-from afterbell.queries.inputs import BENCHMARK, HISTORY, WITH_STORED
+from afterbell.queries.inputs import BENCHMARK, Inputs
+from afterbell.queries.shared_sql import HISTORY, WITH_STORED
 
 _MEANS = "avg(intraday) AS mean_intraday, avg(overnight) AS mean_overnight"
 _WITH_MONTHS = f"""{WITH_STORED},
@@ -17,7 +17,7 @@ months AS (
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's intraday and overnight growth per month and for the year to date."""
-    return periods.monthly_returns(inputs.read_usable_days(spark, data_dir))
+    return periods.monthly_returns(Inputs(spark, data_dir).usable_days())
 
 
 MONTHLY_RETURNS_SQL = f"""{_WITH_MONTHS}
@@ -27,7 +27,7 @@ FROM months WINDOW w AS (PARTITION BY ticker, year(month_start) ORDER BY month_s
 
 def overnight_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether last month's overnight winners keep winning: next month's growth by fifth."""
-    return periods.momentum_quintiles(inputs.read_usable_days(spark, data_dir))
+    return periods.momentum_quintiles(Inputs(spark, data_dir).usable_days())
 
 
 OVERNIGHT_MOMENTUM_SQL = f"""{_WITH_MONTHS},
@@ -43,7 +43,8 @@ FROM ranked GROUP BY ALL"""
 
 def yearly_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the instruments whose nights won one year also win the next, per region."""
-    return periods.yearly_persistence(inputs.read_usable_days(spark, data_dir), inputs.read_places(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return periods.yearly_persistence(data.usable_days(), data.places())
 
 
 YEARLY_PERSISTENCE_SQL = f"""{WITH_STORED},
@@ -60,7 +61,8 @@ GROUP BY ALL"""
 
 def country_cumulative_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily intraday and overnight curve per country, with all its instruments weighted equally."""
-    return periods.country_curves(inputs.read_usable_days(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return periods.country_curves(data.usable_days(), data.instruments())
 
 
 COUNTRY_CUMULATIVE_CURVES_SQL = f"""{WITH_STORED}
@@ -71,7 +73,8 @@ WINDOW w AS (PARTITION BY country ORDER BY trade_date)"""
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ratios with all subtotals over region, market class and year, so that the dashboard can drill down."""
-    return periods.market_cube(inputs.read_usable_days(spark, data_dir), inputs.read_places(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return periods.market_cube(data.usable_days(), data.places())
 
 
 MARKET_ROLLUP_SQL = f"""{WITH_STORED}
@@ -83,7 +86,7 @@ GROUP BY CUBE (region_name, market_class, trade_year) HAVING count(*) > 0"""
 
 def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weekends and holidays earn more than single nights, by weekday."""
-    return conditions.calendar_effects(inputs.read_usable_days(spark, data_dir))
+    return conditions.calendar_effects(Inputs(spark, data_dir).usable_days())
 
 
 CALENDAR_EFFECTS_SQL = f"""{WITH_STORED}
@@ -94,8 +97,9 @@ FROM days GROUP BY ALL"""
 
 def market_condition_returns(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Each region's mean ratios while the benchmark is above and below its quarterly average."""
-    benchmark_bars = inputs.read_bars(spark, data_dir).where(F.col("ticker") == benchmark)
-    days, places = inputs.read_usable_days(spark, data_dir), inputs.read_places(spark, data_dir)
+    data = Inputs(spark, data_dir)
+    benchmark_bars = data.bars().where(F.col("ticker") == benchmark)
+    days, places = data.usable_days(), data.places()
     return conditions.returns_by_trend(days, benchmark_bars, places)
 
 
@@ -110,7 +114,8 @@ FROM days ASOF JOIN trend ON trade_date > known_on LEFT JOIN places USING (ticke
 
 def volume_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's mean ratios after a day of unusually heavy, usual or unusually light trading."""
-    return conditions.returns_by_volume(inputs.read_bars(spark, data_dir, also=["volume"]), inputs.read_places(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return conditions.returns_by_volume(data.bars(also=["volume"]), data.places())
 
 
 VOLUME_EFFECT_SQL = f"""{WITH_STORED},

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.analytics import bar_quality, feed_quality
 from afterbell.operators.returns import distinct_bars
 from afterbell.plans.publishing import quarantine_bars
-from afterbell.queries import inputs
-from afterbell.queries.inputs import HISTORY, IS_COMPLETE, WITH_STORED
-from afterbell.sources.landed import read_input
+from afterbell.queries.inputs import Inputs
+from afterbell.queries.shared_sql import IS_COMPLETE, LATEST_ANSWERS, WITH_STORED
 from afterbell.sources.warehouse import Warehouse
 
 
 def audit_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers with repeated rows, or that are in only one of the two stored tables. Sound tables give no row."""
-    return bar_quality.audit_keys(read_input(spark, data_dir, "daily_bars"), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return bar_quality.audit_keys(data.table("daily_bars"), data.instruments())
 
 
 AUDIT_WAREHOUSE_KEYS_SQL = """
@@ -27,7 +27,7 @@ UNION ALL SELECT ticker, 'single_bar', 1 FROM stored WHERE dates = 1"""
 
 def bar_sanity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine bars with impossible prices or volumes, and list the rules that each breaks."""
-    return quarantine_bars(Warehouse.temporary(spark), read_input(spark, data_dir, "daily_bars"))
+    return quarantine_bars(Warehouse.temporary(spark), Inputs(spark, data_dir).table("daily_bars"))
 
 
 BAR_SANITY_VIOLATIONS_SQL = """
@@ -42,8 +42,9 @@ FROM daily_bars"""
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in an instrument's history while its market was open. Each makes several days pass for one night."""
-    dates = distinct_bars(read_input(spark, data_dir, "daily_bars"), values=())
-    return bar_quality.trading_gaps(dates, inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    dates = distinct_bars(data.table("daily_bars"), values=())
+    return bar_quality.trading_gaps(dates, data.instruments())
 
 
 MISSING_TRADING_DAYS_SQL = f"""{WITH_STORED},
@@ -59,7 +60,7 @@ FROM located JOIN open_days USING (country) WHERE open_on > previous_date AND op
 
 def stale_open_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years in which an instrument's opens look copied from its closes, so that its nights seem flat."""
-    return bar_quality.stale_opens(inputs.read_bars(spark, data_dir))
+    return bar_quality.stale_opens(Inputs(spark, data_dir).bars())
 
 
 STALE_OPEN_REPORT_SQL = f"""{WITH_STORED}
@@ -71,7 +72,7 @@ FROM ratios WHERE previous_date IS NOT NULL GROUP BY ticker, trade_year"""
 
 def overnight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights far outside an instrument's usual range, which are often splits that nobody adjusted for."""
-    return bar_quality.overnight_outliers(inputs.read_usable_days(spark, data_dir))
+    return bar_quality.overnight_outliers(Inputs(spark, data_dir).usable_days())
 
 
 OVERNIGHT_OUTLIERS_SQL = f"""{WITH_STORED},
@@ -82,21 +83,9 @@ SELECT ticker, trade_date, overnight, (ln(overnight) - centre) / spread AS score
 FROM days JOIN usual USING (ticker) WHERE abs(ln(overnight) - centre) > 10 * spread"""
 
 
-def ex_dividend_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dividends that the adjusted close reveals, next to the overnight ratio that they depress."""
-    return bar_quality.ex_dividend_days(inputs.read_bars(spark, data_dir, also=["adj_close"]))
-
-
-EX_DIVIDEND_DAYS_SQL = f"""{WITH_STORED}
-SELECT ticker, trade_date, 1 - lag(factor) OVER ({HISTORY}) / factor AS implied_yield,
-       implied_yield * previous_close AS implied_dividend, overnight
-FROM (SELECT *, CASE WHEN adj_close > 0 AND close_price > 0 THEN adj_close / close_price END AS factor FROM ratios)
-QUALIFY round(implied_yield, 9) >= 0.002"""
-
-
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ticker's feed is repeated or incomplete, and how many dates cleaning will cost it."""
-    return feed_quality.completeness(inputs.read_quotes(spark, data_dir))
+    return feed_quality.completeness(Inputs(spark, data_dir).quotes())
 
 
 FEED_COMPLETENESS_SQL = f"""
@@ -111,7 +100,7 @@ FROM (SELECT *, count(*) AS copies FROM quote_feed GROUP BY ALL) GROUP BY ticker
 
 def quote_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars for which the provider gave different closes in different downloads."""
-    return feed_quality.restated_closes(inputs.read_quotes(spark, data_dir))
+    return feed_quality.restated_closes(Inputs(spark, data_dir).quotes())
 
 
 QUOTE_RESTATEMENTS_SQL = """
@@ -127,8 +116,8 @@ FROM ordered GROUP BY ticker, trade_date HAVING distinct_closes > 1"""
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run that delivered quotes: which tickers came as asked, came unasked, or did not come."""
-    tables = ("run_requests", "quote_feed", "instrument_records")
-    return feed_quality.request_coverage(*(read_input(spark, data_dir, table) for table in tables))
+    data = Inputs(spark, data_dir)
+    return feed_quality.request_coverage(data.requests(), data.quotes(), data.records())
 
 
 REQUEST_COVERAGE_SQL = f"""
@@ -146,7 +135,8 @@ FROM landed FULL JOIN asked USING (run_id, ticker) LEFT JOIN described USING (ru
 
 def country_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the hand-kept country map is needed, is redundant, or contradicts the provider."""
-    return feed_quality.country_sources(*inputs.read_metadata(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return feed_quality.country_sources(data.records(), data.fallback())
 
 
 COUNTRY_SOURCE_AUDIT_SQL = f"""
@@ -154,9 +144,9 @@ SELECT ticker, nullif(answer.country, '') AS provider_country, kept.country AS f
        CASE WHEN provider_country IS NULL THEN if(fallback_country IS NULL, 'unknown', 'fallback_only')
             WHEN fallback_country IS NULL THEN 'provider_only'
             ELSE if(provider_country = fallback_country, 'agree', 'conflict') END AS outcome
-FROM ({inputs.LATEST_ANSWERS}) answer FULL JOIN fallback_countries kept USING (ticker)"""
+FROM ({LATEST_ANSWERS}) answer FULL JOIN fallback_countries kept USING (ticker)"""
 
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's reach per month, estimated with sketches so that no distinct values are shuffled."""
-    return feed_quality.monthly_coverage(inputs.read_quotes(spark, data_dir))
+    return feed_quality.monthly_coverage(Inputs(spark, data_dir).quotes())

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.analytics import relations
-from afterbell.queries import inputs
-from afterbell.queries.inputs import BENCHMARK, HISTORY, WITH_STORED, correlation_sql, snapped_sql
+from afterbell.queries.inputs import BENCHMARK, Inputs
+from afterbell.queries.shared_sql import HISTORY, WITH_STORED, correlation_sql, snapped_sql
 
 _WITH_ADVANTAGES = f"{WITH_STORED}, advantages AS (SELECT ticker, trade_date, ln(overnight) - ln(intraday) AS d FROM days)"
 
 
 def divergence_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each instrument, whether its nights or its days did significantly better, at the 5 percent level."""
-    return relations.significance(inputs.read_usable_days(spark, data_dir))
+    return relations.significance(Inputs(spark, data_dir).usable_days())
 
 
 DIVERGENCE_SIGNIFICANCE_SQL = f"""{_WITH_ADVANTAGES}
@@ -24,7 +24,7 @@ FROM advantages GROUP BY ticker HAVING count(*) >= 20"""
 
 def divergence_break_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each instrument's overnight advantage changed the most, with its mean before and after."""
-    return relations.break_dates(inputs.read_usable_days(spark, data_dir))
+    return relations.break_dates(Inputs(spark, data_dir).usable_days())
 
 
 DIVERGENCE_BREAK_DATE_SQL = f"""{_WITH_ADVANTAGES},
@@ -43,7 +43,7 @@ FROM strongest QUALIFY row_number() OVER ({HISTORY}) = 1"""
 
 def benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Each instrument's beta and annual alpha against the benchmark, by day and by night."""
-    return relations.benchmark_betas(inputs.read_usable_days(spark, data_dir), benchmark)
+    return relations.benchmark_betas(Inputs(spark, data_dir).usable_days(), benchmark)
 
 
 BENCHMARK_BETA_SQL = f"""{WITH_STORED},
@@ -57,7 +57,8 @@ GROUP BY ticker, component HAVING count(*) >= 20"""
 
 def overnight_spillover(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """How much of the benchmark's previous session shows up in each country's next open."""
-    return relations.spillover(inputs.read_usable_days(spark, data_dir), inputs.read_instruments(spark, data_dir), benchmark)
+    data = Inputs(spark, data_dir)
+    return relations.spillover(data.usable_days(), data.instruments(), benchmark)
 
 
 OVERNIGHT_SPILLOVER_SQL = f"""{WITH_STORED},
@@ -70,7 +71,7 @@ WHERE ticker <> '{BENCHMARK}' AND trade_date - known_on <= 7 GROUP BY country HA
 
 def return_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each instrument's days undo its nights and its nights undo its days."""
-    return relations.reversals(inputs.read_bars(spark, data_dir))
+    return relations.reversals(Inputs(spark, data_dir).bars())
 
 
 RETURN_REVERSAL_SQL = f"""{WITH_STORED},
@@ -85,7 +86,8 @@ FROM pairs GROUP BY ticker HAVING count(*) >= 20"""
 
 def country_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each two countries move together, by day and by night."""
-    return relations.country_correlations(inputs.read_usable_days(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return relations.country_correlations(data.usable_days(), data.instruments())
 
 
 COUNTRY_CORRELATIONS_SQL = f"""{WITH_STORED},

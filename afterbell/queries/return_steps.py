@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from afterbell.functions.ratios import intraday_ratio
 from afterbell.operators import returns
 from afterbell.operators.instruments import with_instrument
-from afterbell.queries import inputs
-from afterbell.queries.inputs import WITH_STORED
+from afterbell.queries.inputs import Inputs
+from afterbell.queries.shared_sql import WITH_STORED
 from afterbell.schemas import BAR_KEY, COMPONENTS, to_published
 
 
 def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with its instrument's name and country; bars of unknown tickers stay."""
-    return with_instrument(inputs.read_bars(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return with_instrument(data.bars(), data.instruments())
 
 
 ENRICH_LEFT_JOIN_SQL = f"""{WITH_STORED}
@@ -22,7 +23,7 @@ SELECT ticker, trade_date, open_price, close_price, short_name, country FROM bar
 
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with the date and close of its ticker's bar before."""
-    return returns.with_previous_bar(inputs.read_bars(spark, data_dir)).drop("open_price")
+    return returns.with_previous_bar(Inputs(spark, data_dir).bars()).drop("open_price")
 
 
 PREVIOUS_CLOSE_SQL = f"{WITH_STORED} SELECT ticker, trade_date, close_price, previous_date, previous_close FROM ratios"
@@ -30,7 +31,7 @@ PREVIOUS_CLOSE_SQL = f"{WITH_STORED} SELECT ticker, trade_date, close_price, pre
 
 def intraday_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's close over its open."""
-    return inputs.read_bars(spark, data_dir).withColumn("intraday", intraday_ratio())
+    return Inputs(spark, data_dir).bars().withColumn("intraday", intraday_ratio())
 
 
 INTRADAY_RETURN_SQL = f"{WITH_STORED} SELECT ticker, trade_date, open_price, close_price, intraday FROM ratios"
@@ -38,7 +39,7 @@ INTRADAY_RETURN_SQL = f"{WITH_STORED} SELECT ticker, trade_date, open_price, clo
 
 def overnight_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's open over the close before it."""
-    return returns.daily_ratios(inputs.read_bars(spark, data_dir)).select(*BAR_KEY, "previous_close", "open_price", "overnight")
+    return returns.daily_ratios(Inputs(spark, data_dir).bars()).select(*BAR_KEY, "previous_close", "open_price", "overnight")
 
 
 OVERNIGHT_RETURN_SQL = f"{WITH_STORED} SELECT ticker, trade_date, previous_close, open_price, overnight FROM ratios"
@@ -46,7 +47,8 @@ OVERNIGHT_RETURN_SQL = f"{WITH_STORED} SELECT ticker, trade_date, previous_close
 
 def project_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ratios of every bar with name and country, under their published names, before any row is dropped."""
-    named = with_instrument(returns.daily_ratios(inputs.read_bars(spark, data_dir)), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    named = with_instrument(returns.daily_ratios(data.bars()), data.instruments())
     return to_published(named.select("ticker", "short_name", "country", "trade_date", *COMPONENTS))
 
 
@@ -58,7 +60,7 @@ FROM ratios LEFT JOIN names USING (ticker)"""
 
 def filter_null_overnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that get compounded: those that have an overnight ratio."""
-    return inputs.read_return_rows(spark, data_dir).select(*BAR_KEY, *COMPONENTS)
+    return Inputs(spark, data_dir).return_rows().select(*BAR_KEY, *COMPONENTS)
 
 
 FILTER_NULL_OVERNIGHT_SQL = f"{WITH_STORED} SELECT ticker, trade_date, intraday, overnight FROM return_rows"
@@ -68,7 +70,7 @@ def log_exp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logarithms that compounding adds up, and the factor that each row thereby contributes."""
     logs = [F.ln(part).alias(f"log_{part}") for part in COMPONENTS]
     factor = F.exp(F.zeroifnull("log_intraday") + F.zeroifnull("log_overnight"))
-    return inputs.read_return_rows(spark, data_dir).select(*BAR_KEY, *logs).withColumn("factor", factor)
+    return Inputs(spark, data_dir).return_rows().select(*BAR_KEY, *logs).withColumn("factor", factor)
 
 
 LOG_EXP_SQL = f"""{WITH_STORED}
@@ -80,7 +82,7 @@ FROM return_rows"""
 
 def cumulative_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's daily curve of holding from open to close only."""
-    return returns.with_cumulatives(inputs.read_return_rows(spark, data_dir)).select(*BAR_KEY, "intraday", "intraday_cumul")
+    return returns.with_cumulatives(Inputs(spark, data_dir).return_rows()).select(*BAR_KEY, "intraday", "intraday_cumul")
 
 
 CUMULATIVE_INTRADAY_SQL = f"{WITH_STORED} SELECT ticker, trade_date, intraday, intraday_cumul FROM compounded"
@@ -88,7 +90,7 @@ CUMULATIVE_INTRADAY_SQL = f"{WITH_STORED} SELECT ticker, trade_date, intraday, i
 
 def cumulative_overnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's daily curve of holding from close to open only."""
-    return returns.with_cumulatives(inputs.read_return_rows(spark, data_dir)).select(*BAR_KEY, "overnight", "overnight_cumul")
+    return returns.with_cumulatives(Inputs(spark, data_dir).return_rows()).select(*BAR_KEY, "overnight", "overnight_cumul")
 
 
 CUMULATIVE_OVERNIGHT_SQL = f"{WITH_STORED} SELECT ticker, trade_date, overnight, overnight_cumul FROM compounded"

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.analytics import distributions, risk
-from afterbell.queries import inputs
-from afterbell.queries.inputs import HISTORY, WITH_STORED, snapped_sql
+from afterbell.queries.inputs import Inputs
+from afterbell.queries.shared_sql import HISTORY, WITH_STORED, snapped_sql
 
 _CURVE = "PARTITION BY ticker, component ORDER BY trade_date"
 
 
 def rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth and volatility of both components over each instrument's trailing 63 trading days."""
-    return risk.rolling_returns(inputs.read_usable_days(spark, data_dir))
+    return risk.rolling_returns(Inputs(spark, data_dir).usable_days())
 
 
 ROLLING_RETURNS_SQL = f"""{WITH_STORED}
@@ -23,7 +23,7 @@ FROM days WINDOW w AS ({HISTORY} ROWS 62 PRECEDING) QUALIFY count(*) OVER w = 63
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volatility of both components, with each older day weighing six percent less."""
-    return risk.ewma_volatility(inputs.read_usable_days(spark, data_dir))
+    return risk.ewma_volatility(Inputs(spark, data_dir).usable_days())
 
 
 EWMA_VOLATILITY_SQL = f"""{WITH_STORED.replace("WITH", "WITH RECURSIVE", 1)},
@@ -40,7 +40,7 @@ SELECT ticker, trade_date, sqrt(252 * by_day) AS intraday_vol, sqrt(252 * by_nig
 
 def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual return, volatility and reward per unit of risk of each instrument's days, nights and total."""
-    return risk.risk_profile(inputs.read_usable_days(spark, data_dir))
+    return risk.risk_profile(Inputs(spark, data_dir).usable_days())
 
 
 RISK_PROFILE_SQL = f"""{WITH_STORED}
@@ -53,7 +53,7 @@ GROUP BY ticker, component HAVING count(*) >= 20"""
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each instrument's intraday and overnight curve fell below its peak, when, and where it ended."""
-    return risk.drawdowns(inputs.read_usable_days(spark, data_dir))
+    return risk.drawdowns(Inputs(spark, data_dir).usable_days())
 
 
 MAX_DRAWDOWN_SQL = f"""{WITH_STORED},
@@ -66,7 +66,7 @@ FROM (SELECT *, min(depth) OVER (PARTITION BY ticker, component) AS worst_depth
 
 def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of winning and losing streaks of each instrument and component, and the longest of each."""
-    return risk.streaks(inputs.read_return_rows(spark, data_dir))
+    return risk.streaks(Inputs(spark, data_dir).return_rows())
 
 
 WINNING_STREAKS_SQL = f"""{WITH_STORED},
@@ -84,7 +84,8 @@ QUALIFY row_number() OVER (PARTITION BY ticker, component, direction ORDER BY lo
 
 def tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact value at risk and expected shortfall for the worst 1 and 5 percent of each country's days and nights."""
-    return distributions.tail_risk(inputs.read_usable_days(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return distributions.tail_risk(data.usable_days(), data.instruments())
 
 
 TAIL_RISK_SQL = f"""{WITH_STORED},
@@ -98,7 +99,8 @@ FROM ranked WHERE place <= (day_count * tail_percent + 99) // 100 GROUP BY ALL""
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each region's intraday and overnight returns, as counts and cumulative shares per bin."""
-    return distributions.histogram(inputs.read_usable_days(spark, data_dir), inputs.read_places(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return distributions.histogram(data.usable_days(), data.places())
 
 
 RETURN_HISTOGRAM_SQL = f"""{WITH_STORED},
@@ -113,4 +115,4 @@ FROM bins"""
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven quantiles of all instruments' ratios per year and component, right to 0.02 percent in rank."""
-    return distributions.yearly_quantiles(inputs.read_usable_days(spark, data_dir))
+    return distributions.yearly_quantiles(Inputs(spark, data_dir).usable_days())

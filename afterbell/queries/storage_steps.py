@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.operators import returns
 from afterbell.plans import refresh, specs, updates
-from afterbell.queries import inputs
-from afterbell.queries.inputs import WITH_STORED
+from afterbell.queries.inputs import Inputs
+from afterbell.queries.shared_sql import PUBLISHED_VALUES, RETURN_TABLE, WITH_STORED
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
 from afterbell.sources import staging
-from afterbell.sources.landed import input_path, read_input
+from afterbell.sources.landed import input_path
 from afterbell.sources.warehouse import Warehouse
 
-_BARS = f'SELECT ticker AS Ticker, trade_date AS "Date", {inputs.PUBLISHED_VALUES} FROM daily_bars'
+_BARS = f'SELECT ticker AS Ticker, trade_date AS "Date", {PUBLISHED_VALUES} FROM daily_bars'
 _INSTRUMENTS = "SELECT ticker AS Ticker, nullif(short_name, '') AS Name, nullif(country, '') AS Country FROM instruments"
 
 
 def _published_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_published(read_input(spark, data_dir, "daily_bars").select(*PUBLISHED_BAR))
+    return to_published(Inputs(spark, data_dir).table("daily_bars").select(*PUBLISHED_BAR))
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ CSV_EXTERNAL_INFERRED_SQL = _BARS
 
 def csv_external_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged instruments through an external table with declared columns and a required ticker."""
-    staged = refresh.stage_as_external(Warehouse.temporary(spark), specs.INSTRUMENTS, inputs.read_instruments(spark, data_dir))
+    staged = refresh.stage_as_external(Warehouse.temporary(spark), specs.INSTRUMENTS, Inputs(spark, data_dir).instruments())
     refresh.require_tickers(staged)
     return staged
 
@@ -51,7 +51,7 @@ CSV_EXTERNAL_DECLARED_SQL = _INSTRUMENTS
 def drop_table_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged instruments after their external table was dropped and registered anew; the files outlive it."""
     warehouse = Warehouse.temporary(spark)
-    schema = refresh.stage_as_external(warehouse, specs.INSTRUMENTS, inputs.read_instruments(spark, data_dir)).schema
+    schema = refresh.stage_as_external(warehouse, specs.INSTRUMENTS, Inputs(spark, data_dir).instruments()).schema
     return warehouse.expose(specs.INSTRUMENTS.name, warehouse.folder("staging", specs.INSTRUMENTS.name), schema)
 
 
@@ -60,7 +60,7 @@ DROP_TABLE_IF_EXISTS_SQL = _INSTRUMENTS
 
 def ctas_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored bars from a table that is partitioned by date and clustered by ticker."""
-    return updates.store_bars(Warehouse.temporary(spark), read_input(spark, data_dir, "daily_bars"))
+    return updates.store_bars(Warehouse.temporary(spark), Inputs(spark, data_dir).table("daily_bars"))
 
 
 CTAS_PARTITIONED_CLUSTERED_SQL = f"SELECT DISTINCT * FROM ({_BARS})"
@@ -68,7 +68,7 @@ CTAS_PARTITIONED_CLUSTERED_SQL = f"SELECT DISTINCT * FROM ({_BARS})"
 
 def ctas_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored instruments from a Parquet snapshot of their external CSV table."""
-    return refresh.load_instruments(Warehouse.temporary(spark), inputs.read_instruments(spark, data_dir).distinct())
+    return refresh.load_instruments(Warehouse.temporary(spark), Inputs(spark, data_dir).instruments().distinct())
 
 
 CTAS_MATERIALIZE_SQL = f"SELECT DISTINCT * FROM ({_INSTRUMENTS})"
@@ -86,7 +86,8 @@ TABLE_SCAN_SQL = "SELECT * FROM daily_bars"
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ratios per country, asked in SQL of the views that the return job leaves for analysts."""
-    refresh.expose_returns(read_input(spark, data_dir, "daily_bars"), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    refresh.expose_returns(data.table("daily_bars"), data.instruments())
     return spark.sql(
         f"""
         SELECT country, count(*) AS day_count, avg(intraday) AS mean_intraday, avg(overnight) AS mean_overnight
@@ -105,8 +106,9 @@ FROM return_rows LEFT JOIN names USING (ticker) GROUP BY country"""
 
 def overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return table as it reads after being replaced as a whole."""
-    rows = returns.return_table(inputs.read_bars(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    rows = returns.return_table(data.bars(), data.instruments())
     return Warehouse.temporary(spark).table(specs.RETURNS).replace(to_published(rows))
 
 
-OVERWRITE_SINK_SQL = f"{WITH_STORED} {inputs.RETURN_TABLE}"
+OVERWRITE_SINK_SQL = f"{WITH_STORED} {RETURN_TABLE}"

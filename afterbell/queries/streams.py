@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.queries import inputs
-from afterbell.queries.inputs import CURRENT_BARS
+from afterbell.queries.inputs import Inputs
+from afterbell.queries.shared_sql import CURRENT_BARS, IS_COMPLETE, VALUES, returns_sql
 from afterbell.sources.warehouse import Warehouse
 from afterbell.streaming import market, monitoring
 from afterbell.streaming.landing import replay
 
-_WITH_CURRENT = f"WITH {inputs.returns_sql(CURRENT_BARS)}"
+_WITH_CURRENT = f"WITH {returns_sql(CURRENT_BARS)}"
 
 
 def _replayed(
@@ -28,7 +28,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, market.start_bar_upserts).table(market.LIVE_BARS).read()
 
 
-STREAM_BAR_UPSERTS_SQL = f"SELECT ticker, trade_date, {inputs.VALUES}, run_id, fetched_at FROM ({CURRENT_BARS})"
+STREAM_BAR_UPSERTS_SQL = f"SELECT ticker, trade_date, {VALUES}, run_id, fetched_at FROM ({CURRENT_BARS})"
 
 
 def stream_running_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ WHERE trade_date - previous_date <= 7 AND open_price > 0 AND previous_close > 0
 
 def stream_country_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many instruments rose and fell during each country's sessions, with corrections counted once."""
-    start = partial(market.start_country_breadth, instruments=inputs.read_instruments(spark, data_dir))
+    start = partial(market.start_country_breadth, instruments=Inputs(spark, data_dir).instruments())
     return market.read_breadth(_replayed(spark, data_dir, start))
 
 
@@ -72,7 +72,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FEED_HEALTH_SQL = f"""
 SELECT date_trunc('hour', fetched_at) AS window_start, count(*) AS landed_rows,
        count(DISTINCT (run_id, ticker, trade_date)) AS distinct_rows,
-       count(DISTINCT (run_id, ticker, trade_date)) FILTER (NOT {inputs.IS_COMPLETE}) AS incomplete_rows,
+       count(DISTINCT (run_id, ticker, trade_date)) FILTER (NOT {IS_COMPLETE}) AS incomplete_rows,
        count(DISTINCT run_id) AS run_count
 FROM quote_feed GROUP BY ALL"""
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.analytics import summaries
-from afterbell.queries import inputs
-from afterbell.queries.inputs import HISTORY, WITH_STORED, snapped_sql
+from afterbell.queries.inputs import Inputs
+from afterbell.queries.shared_sql import WITH_STORED, snapped_sql
 
 _WITH_GAPS = f"""{WITH_STORED},
 gaps AS (SELECT *, {snapped_sql("overnight_cumul - intraday_cumul", 1e-9)} AS gap FROM finals)"""
@@ -12,7 +12,7 @@ gaps AS (SELECT *, {snapped_sql("overnight_cumul - intraday_cumul", 1e-9)} AS ga
 
 def average_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's mean intraday and overnight ratio."""
-    return summaries.average_returns(inputs.read_return_rows(spark, data_dir))
+    return summaries.average_returns(Inputs(spark, data_dir).return_rows())
 
 
 AVERAGE_RETURNS_SQL = f"""{WITH_STORED}
@@ -22,7 +22,7 @@ FROM return_rows GROUP BY ticker"""
 
 def positive_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each instrument's days, nights, and both together, did not lose."""
-    return summaries.gain_shares(inputs.read_return_rows(spark, data_dir))
+    return summaries.gain_shares(Inputs(spark, data_dir).return_rows())
 
 
 POSITIVE_DAY_SHARE_SQL = f"""{WITH_STORED}
@@ -34,7 +34,8 @@ FROM return_rows GROUP BY ticker"""
 
 def period_cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one unit became in each instrument when held only by day, and only by night."""
-    return summaries.period_totals(inputs.read_return_rows(spark, data_dir), inputs.read_instruments(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return summaries.period_totals(data.return_rows(), data.instruments())
 
 
 PERIOD_CUMULATIVE_RETURNS_SQL = f"""{WITH_STORED}
@@ -44,7 +45,7 @@ FROM finals LEFT JOIN names USING (ticker)"""
 
 def return_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each instrument's nights beat its days, and which instruments break the pattern."""
-    return summaries.divergence(inputs.read_return_rows(spark, data_dir))
+    return summaries.divergence(Inputs(spark, data_dir).return_rows())
 
 
 RETURN_DIVERGENCE_SQL = f"""{_WITH_GAPS}
@@ -53,7 +54,8 @@ SELECT ticker, intraday_cumul, overnight_cumul, gap, gap <= 0 AS is_exception FR
 
 def regional_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the pattern holds in every region: mean final values and the number of exceptions."""
-    return summaries.compare_regions(inputs.read_return_rows(spark, data_dir), inputs.read_places(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return summaries.compare_regions(data.return_rows(), data.places())
 
 
 REGIONAL_COMPARISON_SQL = f"""{_WITH_GAPS}
@@ -64,7 +66,8 @@ FROM gaps LEFT JOIN places USING (ticker) GROUP BY region_name"""
 
 def top_divergence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten strongest and ten weakest cases of the pattern."""
-    return summaries.extreme_gaps(inputs.read_return_rows(spark, data_dir), inputs.read_places(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return summaries.extreme_gaps(data.return_rows(), data.places())
 
 
 TOP_DIVERGENCE_BY_REGION_SQL = f"""{_WITH_GAPS},
@@ -77,7 +80,7 @@ FROM sides QUALIFY place <= 10"""
 
 def reconcile_compounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cross-check: day times night must give the whole price change, unless bad prices were skipped."""
-    return summaries.reconcile(inputs.read_bars(spark, data_dir))
+    return summaries.reconcile(Inputs(spark, data_dir).bars())
 
 
 RECONCILE_COMPOUNDING_SQL = f"""{WITH_STORED},
@@ -90,23 +93,27 @@ SELECT ticker, intraday_cumul * overnight_cumul AS compounded, price_change, bad
 FROM finals JOIN spans USING (ticker)"""
 
 
-def dividend_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much overnight growth each instrument seems to lose only because dividends come off at the open."""
-    return summaries.dividend_effect(inputs.read_bars(spark, data_dir, also=["adj_close"]))
+def overnight_premium_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each country's equity premium is earned at night, against how much of its risk is borne then."""
+    data = Inputs(spark, data_dir)
+    return summaries.premium_shares(data.usable_days(), data.instruments())
 
 
-DIVIDEND_ADJUSTED_RETURNS_SQL = f"""{WITH_STORED}
-SELECT ticker, count(*) AS day_count, product(overnight) AS raw_overnight_cumul,
-       product(open_price * adj_close / close_price / previous_adjusted) AS adjusted_overnight_cumul,
-       adjusted_overnight_cumul / raw_overnight_cumul AS dividend_factor
-FROM (SELECT *, lag(adj_close) OVER ({HISTORY}) AS previous_adjusted FROM ratios)
-WHERE open_price > 0 AND close_price > 0 AND adj_close > 0 AND previous_close > 0 AND previous_adjusted > 0
-GROUP BY ticker"""
+OVERNIGHT_PREMIUM_SHARE_SQL = f"""{WITH_STORED}
+SELECT country, count(*) AS day_count, 252 * avg(ln(intraday)) AS intraday_premium,
+       252 * avg(ln(overnight)) AS overnight_premium,
+       CASE WHEN var_pop(ln(intraday)) + var_pop(ln(overnight)) > 1e-18
+            THEN 1 - var_pop(ln(intraday)) / (var_pop(ln(intraday)) + var_pop(ln(overnight)))
+       END AS night_share_of_variance,
+       CASE WHEN intraday_premium + overnight_premium > 1e-9
+            THEN overnight_premium / (intraday_premium + overnight_premium)
+       END AS night_share_of_premium
+FROM days JOIN countries USING (ticker) GROUP BY country"""
 
 
 def returns_after_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the overnight strategy still beats buy-and-hold at several levels of trading cost."""
-    return summaries.growth_after_costs(inputs.read_usable_days(spark, data_dir))
+    return summaries.growth_after_costs(Inputs(spark, data_dir).usable_days())
 
 
 RETURNS_AFTER_COSTS_SQL = f"""{WITH_STORED},

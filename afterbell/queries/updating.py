@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from afterbell.functions.dates import parse_month
 from afterbell.operators import returns
 from afterbell.plans import publishing, specs, updates
-from afterbell.queries import inputs
+from afterbell.queries.inputs import Inputs
+from afterbell.queries.shared_sql import ANSWERS, CURRENT_BARS, HISTORY, LATEST_FIRST, RETURN_TABLE, VALUES, WITH_STORED, returns_sql
 from afterbell.schemas import to_published
-from afterbell.sources.landed import read_input
 from afterbell.sources.warehouse import Warehouse
 
 NEW_MONTH = "2024-12"
@@ -19,18 +19,18 @@ DASHBOARD_END_MONTH = "2024-07"
 
 def _with_stored_bars(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    updates.store_bars(warehouse, read_input(spark, data_dir, "daily_bars"))
+    updates.store_bars(warehouse, Inputs(spark, data_dir).table("daily_bars"))
     return warehouse
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored bars, and mark each bar as inserted, updated or unchanged."""
-    return updates.merge_quotes(_with_stored_bars(spark, data_dir), inputs.read_quotes(spark, data_dir))
+    return updates.merge_quotes(_with_stored_bars(spark, data_dir), Inputs(spark, data_dir).quotes())
 
 
 UPSERT_BARS_SQL = f"""
-WITH stored AS (SELECT DISTINCT ticker, trade_date, struct_pack({inputs.VALUES}) AS old_bar FROM daily_bars),
-fresh AS (SELECT ticker, trade_date, struct_pack({inputs.VALUES}) AS new_bar FROM ({inputs.CURRENT_BARS}))
+WITH stored AS (SELECT DISTINCT ticker, trade_date, struct_pack({VALUES}) AS old_bar FROM daily_bars),
+fresh AS (SELECT ticker, trade_date, struct_pack({VALUES}) AS new_bar FROM ({CURRENT_BARS}))
 SELECT ticker, trade_date, unnest(coalesce(new_bar, old_bar)),
        CASE WHEN old_bar IS NULL THEN 'inserted' WHEN new_bar <> old_bar THEN 'updated' ELSE 'unchanged' END AS merge_action
 FROM stored FULL JOIN fresh USING (ticker, trade_date)"""
@@ -38,16 +38,17 @@ FROM stored FULL JOIN fresh USING (ticker, trade_date)"""
 
 def upsert_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest readable provider answers into the stored instruments. A gap never erases a known value."""
+    data = Inputs(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    updates.store_instruments(warehouse, inputs.read_instruments(spark, data_dir))
-    return updates.merge_records(warehouse, *inputs.read_metadata(spark, data_dir))
+    updates.store_instruments(warehouse, data.instruments())
+    return updates.merge_records(warehouse, data.records(), data.fallback())
 
 
 UPSERT_INSTRUMENTS_SQL = f"""
 WITH stored AS (SELECT DISTINCT *, true AS was_stored FROM instruments),
 fresh AS (
-    SELECT * FROM ({inputs.ANSWERS}) WHERE readable
-    QUALIFY row_number() OVER (PARTITION BY ticker {inputs.LATEST_FIRST}) = 1),
+    SELECT * FROM ({ANSWERS}) WHERE readable
+    QUALIFY row_number() OVER (PARTITION BY ticker {LATEST_FIRST}) = 1),
 merged AS (
     SELECT ticker, was_stored, stored.short_name AS old_name, stored.country AS old_country,
            coalesce(nullif(fresh.short_name, ''), stored.short_name) AS short_name,
@@ -62,40 +63,41 @@ FROM merged"""
 
 def append_monthly_returns(spark: SparkSession, data_dir: str, new_month: str = NEW_MONTH) -> DataFrame:
     """Build the return table up to a month, then add that month on top and return the added rows."""
+    data = Inputs(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    bars, instruments = read_input(spark, data_dir, "daily_bars"), inputs.read_instruments(spark, data_dir)
+    bars, instruments = data.table("daily_bars"), data.instruments()
     earlier = returns.distinct_bars(bars.where(F.col("trade_date") < parse_month(new_month)))
     warehouse.table(specs.RETURNS).replace(to_published(returns.return_table(earlier, instruments)))
     return updates.append_returns(warehouse, bars, instruments, new_month)
 
 
-APPEND_MONTHLY_RETURNS_SQL = f"{inputs.WITH_STORED} {inputs.RETURN_TABLE} WHERE trade_date >= DATE '{NEW_MONTH}-01'"
+APPEND_MONTHLY_RETURNS_SQL = f"{WITH_STORED} {RETURN_TABLE} WHERE trade_date >= DATE '{NEW_MONTH}-01'"
 
 
 def restate_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the provider's corrections to existing bars, and list the daily ratios that they change."""
-    return updates.apply_corrections(_with_stored_bars(spark, data_dir), inputs.read_quotes(spark, data_dir))
+    return updates.apply_corrections(_with_stored_bars(spark, data_dir), Inputs(spark, data_dir).quotes())
 
 
-RESTATE_RETURNS_SQL = f"""{inputs.WITH_STORED},
+RESTATE_RETURNS_SQL = f"""{WITH_STORED},
 corrected AS (
     SELECT ticker, trade_date, intraday AS old_intraday, overnight AS old_overnight,
            coalesce(fresh.open_price, ratios.open_price) AS open_price,
            coalesce(fresh.close_price, ratios.close_price) AS close_price
-    FROM ratios LEFT JOIN ({inputs.CURRENT_BARS}) fresh USING (ticker, trade_date))
+    FROM ratios LEFT JOIN ({CURRENT_BARS}) fresh USING (ticker, trade_date))
 SELECT ticker, trade_date, old_intraday, close_price / nullif(open_price, 0) AS new_intraday, old_overnight,
-       open_price / nullif(lag(close_price) OVER ({inputs.HISTORY}), 0) AS new_overnight
+       open_price / nullif(lag(close_price) OVER ({HISTORY}), 0) AS new_overnight
 FROM corrected
 QUALIFY old_intraday IS DISTINCT FROM new_intraday OR old_overnight IS DISTINCT FROM new_overnight"""
 
 
 def instrument_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every name and country that a ticker has had, as numbered versions with validity periods."""
-    return publishing.publish_history(Warehouse.temporary(spark), read_input(spark, data_dir, "instrument_records"))
+    return publishing.publish_history(Warehouse.temporary(spark), Inputs(spark, data_dir).records())
 
 
 INSTRUMENT_HISTORY_SQL = f"""
-WITH named AS (SELECT * REPLACE (nullif(country, '') AS country) FROM ({inputs.ANSWERS}) WHERE short_name <> ''),
+WITH named AS (SELECT * REPLACE (nullif(country, '') AS country) FROM ({ANSWERS}) WHERE short_name <> ''),
 marked AS (
     SELECT *, short_name IS DISTINCT FROM lag(short_name) OVER w OR country IS DISTINCT FROM lag(country) OVER w AS is_new
     FROM named WINDOW w AS (PARTITION BY ticker ORDER BY fetched_at, run_id)),
@@ -108,11 +110,12 @@ FROM numbered GROUP BY ticker, version_no, short_name, country"""
 
 def publish_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one cumulative value per ticker, month and component, which is all that the dashboard's charts need."""
-    bars, instruments = inputs.read_bars(spark, data_dir), inputs.read_instruments(spark, data_dir)
+    data = Inputs(spark, data_dir)
+    bars, instruments = data.bars(), data.instruments()
     return publishing.publish_extract(Warehouse.temporary(spark), bars, instruments)
 
 
-PUBLISH_DASHBOARD_EXTRACT_SQL = f"""{inputs.WITH_STORED}
+PUBLISH_DASHBOARD_EXTRACT_SQL = f"""{WITH_STORED}
 SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS month_start, component, short_name, country,
        trade_date AS as_of_date,
        product(ratio) FILTER (ratio > 0) OVER (PARTITION BY ticker, component ORDER BY trade_date) AS cumulative
@@ -128,7 +131,7 @@ def dashboard_window_returns(
     end_month: str = DASHBOARD_END_MONTH,
 ) -> DataFrame:
     """Answer the dashboard's country and month filter from the bar table, compounding from the start of the range."""
-    instruments = inputs.read_instruments(spark, data_dir)
+    instruments = Inputs(spark, data_dir).instruments()
     return publishing.window_returns(_with_stored_bars(spark, data_dir), instruments, country, start_month, end_month)
 
 
@@ -137,4 +140,4 @@ SELECT DISTINCT * FROM daily_bars
 WHERE trade_date >= DATE '{DASHBOARD_START_MONTH}-01' AND trade_date < DATE '{DASHBOARD_END_MONTH}-01'
   AND ticker IN (SELECT ticker FROM instruments WHERE country = '{DASHBOARD_COUNTRY}')"""
 DASHBOARD_WINDOW_RETURNS_SQL = f"""
-WITH {inputs.returns_sql(_WINDOW_BARS)} SELECT ticker, trade_date, intraday_cumul, overnight_cumul FROM compounded"""
+WITH {returns_sql(_WINDOW_BARS)} SELECT ticker, trade_date, intraday_cumul, overnight_cumul FROM compounded"""

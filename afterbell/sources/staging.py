@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from afterbell.sources.scratch import broadcast_if_small, snapshot
+
 # Spark's defaults trim spaces, escape with backslashes and end a record at any line break.
 _DIALECT = {
     "header": "true",
@@ -43,3 +46,27 @@ def detect_schema(spark: SparkSession, folder: str, text_columns: Sequence[str]
 def register_csv(spark: SparkSession, table: str, folder: str, schema: StructType) -> DataFrame:
     """Make the files of a folder readable as an external table."""
     return spark.catalog.createTable(table, path=folder, source="csv", schema=schema, **_READ_OPTIONS)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Text files that others staged, one per folder `run_id=<number>`, as rows of `run_id`, `line_no` and `line_text`.
+
+    A large file is still read by many tasks. Each numbers its own part, and only the
+    sizes of the parts are brought together to turn that into line numbers.
+    """
+    part = ["run_id", "part_start"]
+    lines = snapshot(
+        spark.read.schema("value string, run_id bigint")
+        .text(folder)
+        .select(
+            "run_id",
+            F.col("_metadata.file_block_start").alias("part_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    parts = lines.groupBy(*part).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("size").over(Window.partitionBy("run_id").orderBy("part_start"))
+    shifts = broadcast_if_small(parts.select(*part, (last_line_no - F.col("last_serial")).alias("shift")))
+    line_no = (F.col("serial") + F.col("shift")).cast("int")
+    return lines.join(shifts, part).select("run_id", line_no.alias("line_no"), "line_text")

@@ -9,12 +9,13 @@ import itertools
 import numpy as np
 import pandas as pd
 
-from afterbell.queries import inputs
+from afterbell.queries.inputs import TEST_FROM_YEAR
+from afterbell.queries.shared_sql import IS_COMPLETE, WITH_STORED
 from tests.comparing import run_sql
 
 
 def usable_days(data_dir) -> pd.DataFrame:
-    sql = f"""{inputs.WITH_STORED}
+    sql = f"""{WITH_STORED}
     SELECT ticker, trade_date, country, region_name, intraday, overnight, ln(intraday) AS log_intraday,
            ln(overnight) AS log_overnight, log_overnight - log_intraday AS advantage
     FROM days LEFT JOIN countries USING (ticker) LEFT JOIN places USING (ticker) ORDER BY ticker, trade_date"""
@@ -31,7 +32,7 @@ def assert_day_counts(result: pd.DataFrame, days: pd.DataFrame) -> None:
 
 def approx_active_tickers(result: pd.DataFrame, data_dir) -> None:
     sql = f"""
-    WITH clean AS (SELECT *, CAST(date_trunc('month', trade_date) AS DATE) AS month_start FROM quote_feed WHERE {inputs.IS_COMPLETE})
+    WITH clean AS (SELECT *, CAST(date_trunc('month', trade_date) AS DATE) AS month_start FROM quote_feed WHERE {IS_COMPLETE})
     SELECT month_start, count(*) AS row_count, count(DISTINCT ticker) AS ticker_estimate,
            count(DISTINCT (ticker, trade_date)) AS bar_estimate,
            (SELECT count(DISTINCT ticker) FROM clean earlier WHERE earlier.month_start <= clean.month_start) AS tickers_so_far
@@ -143,7 +144,7 @@ def predict_overnight_direction(result: pd.DataFrame, data_dir) -> None:
     days["last_day"], days["last_night"] = (history[f"log_{p}"].shift().clip(-0.05, 0.05) for p in ("intraday", "overnight"))
     days["share"] = history["label"].transform(lambda labels: labels.rolling(20).mean().shift())
     examples = days.dropna(subset="share")
-    is_test = examples["trade_date"].dt.year >= inputs.TEST_FROM_YEAR
+    is_test = examples["trade_date"].dt.year >= TEST_FROM_YEAR
     train, test, features = examples[~is_test], examples[is_test], ["one", "last_day", "last_night", "share"]
 
     result = result.sort_values(["ticker", "trade_date"])

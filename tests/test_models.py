@@ -6,7 +6,7 @@ import pytest
 
 from afterbell.analytics import feed_quality, risk
 from afterbell.models import clusters, factors, prediction, regimes, variance
-from afterbell.queries.inputs import read_usable_days
+from afterbell.queries.inputs import Inputs
 from tests import brute_force
 from tests.helpers import days_from_logs
 
@@ -116,6 +116,6 @@ def test_regimes_find_planted_stress_despite_a_split_and_invent_none(spark, tabl
 
 
 def test_clusters_do_not_depend_on_partitioning(spark, awkward_data):
-    days = read_usable_days(spark, awkward_data)
+    days = Inputs(spark, awkward_data).usable_days()
     first, second = (sorted(clusters.cluster_tickers(rows).collect()) for rows in (days, days.repartition(5)))
     assert first == second

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from afterbell.operators import returns
-from afterbell.queries import catalog, inputs
+from afterbell.queries import catalog
+from afterbell.queries.inputs import Inputs
 from tests.helpers import executed_plan
 
 QUERIES = catalog()
@@ -20,7 +21,8 @@ def no_broadcasts(spark):
 
 
 def shuffles(plan: str) -> list[str]:
-    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange (\w+partitioning\(.*?, \d+\)|SinglePartition)", plan)]
+    """How each shuffle of a plan partitions its rows, from the top down."""
+    return re.findall(r"Exchange (\w+(?:\(.*?, \d+\))?)", re.sub(r"#\d+L?", "", plan))
 
 
 @pytest.mark.parametrize(
@@ -44,21 +46,23 @@ def test_reports_per_ticker_shuffle_once_and_stay_in_the_jvm(spark, awkward_data
     assert "Python" not in plan and "Pandas" not in plan
 
 
-def test_the_return_table_reads_four_columns_and_does_not_move_bars_again_for_the_join(spark, awkward_data, no_broadcasts):
-    plan = executed_plan(returns.return_table(inputs.read_bars(spark, awkward_data), inputs.read_instruments(spark, awkward_data)))
+def test_the_return_table_reads_four_columns_and_moves_bars_once(spark, awkward_data, no_broadcasts):
+    data = Inputs(spark, awkward_data)
+    plan = executed_plan(returns.return_table(data.bars(), data.instruments()))
     assert "ReadSchema: struct<ticker:string,trade_date:date,open_price:double,close_price:double>" in plan
-    assert shuffles(plan.split("daily_bars")[0] if "daily_bars" in plan else plan.split("FileScan")[0]) == ["hashpartitioning(ticker, 4)"]
+    above_the_bar_scan = plan.split("FileScan")[0]
+    assert "SortMergeJoin" in plan and shuffles(above_the_bar_scan) == ["hashpartitioning(ticker, 4)"]
 
 
 def test_a_ticker_filter_reaches_the_scan_through_the_windows(spark, awkward_data):
-    rows = returns.with_cumulatives(inputs.read_return_rows(spark, awkward_data)).where("ticker = 'P1'")
+    rows = returns.with_cumulatives(Inputs(spark, awkward_data).return_rows()).where("ticker = 'P1'")
     assert "EqualTo(ticker,P1)" in executed_plan(rows)
 
 
 def test_the_feed_is_reduced_before_it_is_shuffled_by_its_hot_key(spark, awkward_data, no_broadcasts):
     plan = executed_plan(QUERIES["clean_bars"](spark, awkward_data))
     assert plan.index("LeftSemi") < plan.index("partial_max") < plan.index("FileScan")
-    assert "GreaterThanOrEqual(trade_date,2020-01-01)" in plan or "(trade_date" in plan.split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(trade_date,2020-01-01)" in plan
 
 
 def test_rankings_are_trimmed_before_the_shuffle(spark, awkward_data):

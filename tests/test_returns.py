@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from afterbell.analytics import summaries
+from afterbell.analytics import corporate_actions, summaries
 from afterbell.operators import returns
 from tests.helpers import bar, close_to, day, rows_of
 
@@ -82,6 +82,20 @@ def test_regions_weigh_their_instruments_equally(spark, rows):
     )
 
 
+def test_a_lasting_jump_is_a_split_and_a_wrong_price_is_not(table_of):
+    prices = {
+        "SPLIT": [(90, 90), (30.3, 31), (31, 31), (310, 300)],
+        "WRONG CLOSE": [(90, 90), (90, 45), (90, 90), (90, 90)],
+        "WRONG OPEN": [(90, 90), (180, 90), (90, 90), (90, 90)],
+        "CRASH": [(90, 90), (60, 60), (60, 60), (60, 60)],
+    }
+    rows = [bar(name, f"2020-01-0{n}", *pair) for name, pairs in prices.items() for n, pair in enumerate(pairs, 1)]
+    splits = corporate_actions.split_days(table_of("daily_bars", rows))
+    assert rows_of(splits, "ticker", "trade_date", "new_shares", "adjusted_overnight") == close_to(
+        [("SPLIT", day("2020-01-02"), 3.0, 1.01), ("SPLIT", day("2020-01-04"), 0.1, 1.0)]
+    )
+
+
 PRICE = st.floats(0.01, 1e5)
 
 

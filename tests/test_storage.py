@@ -61,6 +61,19 @@ def test_dropping_an_external_table_is_repeatable_and_keeps_its_files(spark, war
     assert rows_of(staging.read_csv(spark, folder, rows.schema)) == STORED
 
 
+def test_lines_of_staged_files_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+    files = {7: ["Ticker,Name,Country", "", *(f"T{n}, é {n} ," for n in range(300))], 5_000_000_000: ["only"]}
+    for run_id, lines in files.items():
+        (tmp_path / f"run_id={run_id}").mkdir()
+        (tmp_path / f"run_id={run_id}" / "staged.csv").write_bytes("\r\n".join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = rows_of(staging.read_lines(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(run_id, *line) for run_id, lines in files.items() for line in enumerate(lines, 1)]
+
+
 @pytest.mark.parametrize("name", ["a; DROP TABLE b", "../up", "", "a.b"])
 def test_only_plain_names_are_accepted(warehouse, name):
     with pytest.raises(ValueError, match="identifier"):
