@@ -66,7 +66,8 @@ def returns_by_volume(bars: DataFrame, places: DataFrame) -> DataFrame:
     """Mean ratios per region after a day of heavy, normal or light trading. Bars need `volume`."""
     order = returns.in_date_order()
     scaled, usual = VOLUME_BARS * F.col("last_volume"), F.col("usual_volume")
-    band = F.when(scaled >= HEAVY_VOLUME * usual, "heavy").when(scaled < LIGHT_VOLUME * usual, "light").otherwise("normal")
+    is_heavy, is_light = scaled >= HEAVY_VOLUME * usual, scaled < LIGHT_VOLUME * usual
+    band = F.when(is_heavy, "heavy").when(is_light, "light").otherwise("normal")
     days = (
         returns.daily_ratios(bars)
         .withColumns(

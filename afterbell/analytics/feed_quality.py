@@ -76,7 +76,9 @@ def restated_closes(quotes: DataFrame) -> DataFrame:
 def request_coverage(requests: DataFrame, quotes: DataFrame, records: DataFrame) -> DataFrame:
     """For runs that delivered anything: each ticker asked for or delivered, and what landed for it."""
     key = ["run_id", "ticker"]
-    landed = quotes.groupBy(*key).agg(count_dates().alias("date_count"), count_dates(is_complete()).alias("complete_count"))
+    landed = quotes.groupBy(*key).agg(
+        count_dates().alias("date_count"), count_dates(is_complete()).alias("complete_count")
+    )
     served = requests.join(quotes.select("run_id").distinct(), "run_id", "left_semi")
     asked = tickers_per_run(served).select(*key, F.lit(True).alias("asked"))
     described = records.select(*key, F.lit(True).alias("has_record")).distinct()

@@ -68,12 +68,18 @@ def break_dates(days: DataFrame, min_days: int = 60, min_side: int = MIN_OBSERVA
 def benchmark_betas(days: DataFrame, benchmark: str) -> DataFrame:
     """Each other ticker's regression on the benchmark's log return of the same date, per component."""
     is_benchmark = F.col("ticker") == benchmark
-    market = days.where(is_benchmark).select("trade_date", *(F.col(f"log_{p}").alias(f"market_{p}") for p in COMPONENTS))
+    market = days.where(is_benchmark).select(
+        "trade_date", *(F.col(f"log_{p}").alias(f"market_{p}") for p in COMPONENTS)
+    )
 
     def fit(part: str) -> list[Column]:
         beta = slope(f"log_{part}", f"market_{part}")
         alpha = F.avg(f"log_{part}") - beta * F.avg(f"market_{part}")
-        return [F.count("*").alias("pair_count"), beta.alias("beta"), (TRADING_DAYS_PER_YEAR * alpha).alias("annual_alpha")]
+        return [
+            F.count("*").alias("pair_count"),
+            beta.alias("beta"),
+            (TRADING_DAYS_PER_YEAR * alpha).alias("annual_alpha"),
+        ]
 
     # One ticker has at most one row per date, which bounds the broadcast.
     pairs = days.where(~is_benchmark).join(F.broadcast(market), "trade_date")
@@ -132,7 +138,9 @@ def country_correlations(days: DataFrame, instruments: DataFrame) -> DataFrame:
         .groupBy("trade_date", "country")
         .agg(*(F.avg(f"log_{part}").alias(part) for part in COMPONENTS))
     )
-    first, second = (daily.toDF("trade_date", *(f"{name}_{side}" for name in ("country", *COMPONENTS))) for side in "ab")
+    first, second = (
+        daily.toDF("trade_date", *(f"{name}_{side}" for name in ("country", *COMPONENTS))) for side in "ab"
+    )
     return (
         first.join(second, "trade_date")
         .where(F.col("country_a") < F.col("country_b"))

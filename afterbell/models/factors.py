@@ -18,7 +18,11 @@ def overnight_loadings(days: DataFrame, max_dense_dates: int = MAX_DENSE_DATES)
     """
     history, night = Window.partitionBy("ticker"), F.col("log_overnight")
     described = days.withColumns(
-        {"size": F.count("*").over(history), "mean": F.avg(night).over(history), "spread": F.stddev(night).over(history)}
+        {
+            "size": F.count("*").over(history),
+            "mean": F.avg(night).over(history),
+            "spread": F.stddev(night).over(history),
+        }
     )
     varying = described.where((F.col("size") >= MIN_DAYS) & (F.col("spread") >= 1e-9))
     panel = Panel(varying.select(*BAR_KEY, ((night - F.col("mean")) / F.col("spread")).alias("value")))
@@ -53,7 +57,10 @@ def two_way_effects(days: DataFrame, max_dense_dates: int = MAX_DENSE_DATES) ->
         effects -= np.average(effects, weights=panel.counts)
 
     dates = panel.per_date(day_count=panel.counts, effect=effects).select(
-        F.lit("date").alias("effect_kind"), F.date_from_unix_date("day").cast("string").alias("member"), "day_count", "effect"
+        F.lit("date").alias("effect_kind"),
+        F.date_from_unix_date("day").cast("string").alias("member"),
+        "day_count",
+        "effect",
     )
     tickers = (
         panel.with_per_date(effect=effects)

@@ -1,5 +1,7 @@
 """Models that learn from the years before a cut-off and are judged on the years from it on."""
 
+from itertools import combinations_with_replacement
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -54,11 +56,39 @@ def predict_direction(days: DataFrame, test_from_year: int) -> DataFrame:
 
 
 def _moments() -> Column:
-    """The means and covariances that determine both a two-variable fit and its error."""
+    """The means and covariances that determine both a two-variable fit and its error, as one struct."""
     names = ("night", "day", "target")
-    means = (F.avg(name).alias(name) for name in names)
-    covariances = (F.covar_pop(a, b).alias(f"{a}_{b}") for index, a in enumerate(names) for b in names[index:])
-    return F.struct(F.count("*").alias("count"), (varies("night") & varies("day")).alias("varies"), *means, *covariances)
+    return F.struct(
+        F.count("*").alias("size"),
+        (varies("night") & varies("day")).alias("varies"),
+        *(F.avg(name).alias(name) for name in names),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(names, 2)),
+    )
+
+
+def _with_coefficients(periods: DataFrame) -> DataFrame:
+    """Solve the normal equations of the `train` moments, where they have one solution."""
+    train = F.col("train")
+    determinant = train.night_night * train.day_day - train.night_day**2
+    is_unique = train.varies & (determinant > 1e-12 * train.night_night * train.day_day)
+    night = (train.day_day * train.night_target - train.night_day * train.day_target) / determinant
+    day = (train.night_night * train.day_target - train.night_day * train.night_target) / determinant
+    return periods.where((train.size >= MIN_TRAINING_EXAMPLES) & is_unique).withColumns(
+        {"intercept": train.target - night * train.night - day * train.day, "night_slope": night, "day_slope": day}
+    )
+
+
+def _test_error() -> Column:
+    """The root mean squared error of the coefficients, from the `test` moments."""
+    test, night, day = F.col("test"), F.col("night_slope"), F.col("day_slope")
+    bias = test.target - F.col("intercept") - night * test.night - day * test.day
+    variance = (
+        test.target_target
+        + night * (night * test.night_night - 2 * test.night_target)
+        + day * (day * test.day_day - 2 * test.day_target)
+        + 2 * night * day * test.night_day
+    )
+    return F.sqrt(F.abs(variance + bias**2))
 
 
 def intraday_regressions(days: DataFrame, places: DataFrame, test_from_year: int) -> DataFrame:
@@ -68,49 +98,25 @@ def intraday_regressions(days: DataFrame, places: DataFrame, test_from_year: int
     """
     examples = days.select(
         "ticker",
-        (F.year("trade_date") >= test_from_year).alias("is_test"),
+        F.when(F.year("trade_date") >= test_from_year, "test").otherwise("train").alias("period"),
         F.col("log_overnight").alias("night"),
         F.lag("log_intraday").over(returns.in_date_order()).alias("day"),
         F.col("log_intraday").alias("target"),
     ).dropna()
     periods = (
         with_region(examples, places)
-        .groupBy("region_name", "is_test")
+        .groupBy("region_name", "period")
         .agg(_moments().alias("moments"))
         .groupBy("region_name")
-        .agg(
-            F.first(F.when(~F.col("is_test"), F.col("moments")), ignorenulls=True).alias("train"),
-            F.first(F.when(F.col("is_test"), F.col("moments")), ignorenulls=True).alias("test"),
-        )
-    )
-
-    train, test = F.col("train"), F.col("test")
-    night, day = F.col("night_slope"), F.col("day_slope")
-    determinant = train.night_night * train.day_day - train.night_day**2
-    is_unique = train.varies & (determinant > 1e-12 * train.night_night * train.day_day)
-    bias = test.target - F.col("intercept") - night * test.night - day * test.day
-    error_variance = (
-        test.target_target
-        + night * (night * test.night_night - 2 * test.night_target)
-        + day * (day * test.day_day - 2 * test.day_target)
-        + 2 * night * day * test.night_day
+        .pivot("period", ["train", "test"])
+        .agg(F.first("moments"))
     )
-    return (
-        periods.where((train["count"] >= MIN_TRAINING_EXAMPLES) & is_unique)
-        .withColumns(
-            {
-                "night_slope": (train.day_day * train.night_target - train.night_day * train.day_target) / determinant,
-                "day_slope": (train.night_night * train.day_target - train.night_day * train.night_target) / determinant,
-            }
-        )
-        .withColumn("intercept", train.target - night * train.night - day * train.day)
-        .select(
-            "region_name",
-            train["count"].alias("train_count"),
-            F.zeroifnull(test["count"]).alias("test_count"),
-            "intercept",
-            night,
-            day,
-            F.sqrt(F.abs(error_variance + bias**2)).alias("test_rmse"),
-        )
+    return _with_coefficients(periods).select(
+        "region_name",
+        F.col("train.size").alias("train_count"),
+        F.zeroifnull("test.size").alias("test_count"),
+        "intercept",
+        "night_slope",
+        "day_slope",
+        _test_error().alias("test_rmse"),
     )

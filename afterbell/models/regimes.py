@@ -83,7 +83,9 @@ def _surprise(part: str) -> Column:
     own = F.zeroifnull(F.try_divide(F.sum(F.col(f"{part}_spread") * others).over(country), F.sum(others).over(country)))
     total = F.var_pop(part).over(country)
     common = F.greatest(total - own * F.avg(1 / F.col("ticker_count")).over(country), total / 10)
-    return F.zeroifnull(F.try_divide(F.col(part) - F.avg(part).over(country), F.sqrt(common + own / F.col("ticker_count"))))
+    return F.zeroifnull(
+        F.try_divide(F.col(part) - F.avg(part).over(country), F.sqrt(common + own / F.col("ticker_count")))
+    )
 
 
 def daily_regimes(days: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -78,7 +78,11 @@ def bootstrap_intervals(days: DataFrame, places: DataFrame) -> DataFrame:
     Instruments move together, so whole dates are resampled. A region is first reduced to one
     value per date; the seed is fixed, so a rerun gives the same interval.
     """
-    daily = with_region(days, places).groupBy("region_name", "trade_date").agg(F.avg(returns.advantage()).alias("advantage"))
+    daily = (
+        with_region(days, places)
+        .groupBy("region_name", "trade_date")
+        .agg(F.avg(returns.advantage()).alias("advantage"))
+    )
     intervals = daily.groupBy("region_name").applyInPandas(
         _resample, "region_name string, date_count bigint, mean_difference double, ci_low double, ci_high double"
     )

@@ -68,6 +68,5 @@ def forecast_variance(days: DataFrame) -> DataFrame:
     )
     scaled = F.transform("squares", lambda value: value / F.col("variance"))
     fit = F.pandas_udf(_fit_each, "alpha double, beta double, next_variance double")
-    return histories.withColumn("fit", fit(scaled)).select(
-        "ticker", "day_count", "fit.alpha", "fit.beta", (F.col("fit.next_variance") * F.col("variance")).alias("next_variance")
-    )
+    forecast = (F.col("fit.next_variance") * F.col("variance")).alias("next_variance")
+    return histories.withColumn("fit", fit(scaled)).select("ticker", "day_count", "fit.alpha", "fit.beta", forecast)

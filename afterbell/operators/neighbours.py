@@ -111,7 +111,8 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95, part
     twin_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     kept = snapshot(points.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1))
     twins = kept.where(F.col("twin_no") <= count).select(F.col("id").alias("peer"), "vector")
-    surplus = points.join(kept, "id", "left_anti").join(twins, "vector").select("id", "peer", F.lit(1.0).alias("similarity"))
+    left_out = points.join(kept, "id", "left_anti")
+    surplus = left_out.join(twins, "vector").select("id", "peer", F.lit(1.0).alias("similarity"))
 
     searched = kept.select("id", "vector")
     size = searched.count()

@@ -37,7 +37,7 @@ def restated_ratios(stored: DataFrame, corrections: DataFrame) -> DataFrame:
         .join(corrections.select(*BAR_KEY, prices.alias("new")), list(BAR_KEY), "left")
         .withColumn("new", F.coalesce("new", "old"))
     )
-    ratios = {f"{version}_intraday": intraday_ratio(f"{version}.open_price", f"{version}.close_price") for version in VERSIONS}
+    ratios = {f"{v}_intraday": intraday_ratio(f"{v}.open_price", f"{v}.close_price") for v in VERSIONS}
     for version in VERSIONS:
         previous_close = F.lag(f"{version}.close_price").over(returns.in_date_order())
         ratios[f"{version}_overnight"] = overnight_ratio(f"{version}.open_price", previous_close)

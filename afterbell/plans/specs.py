@@ -23,7 +23,9 @@ RUN_RETURNS = TableSpec(
 )
 
 # Staged files may repeat a line any number of times; the line number spreads the copies over writers.
-STAGED_BARS = TableSpec("staged_bars", f"run_id bigint, {_BAR}, line_no int", (*PUBLISHED_KEY, "run_id", "line_no"), "Date")
+STAGED_BARS = TableSpec(
+    "staged_bars", f"run_id bigint, {_BAR}, line_no int", (*PUBLISHED_KEY, "run_id", "line_no"), "Date"
+)
 STAGED_INSTRUMENTS = TableSpec("staged_instruments", f"run_id bigint, {_INSTRUMENT}")
 _REJECT = "run_id bigint, line_no int, line_text string, reason string"
 REJECTED_BAR_LINES = TableSpec("rejected_bar_lines", _REJECT)

@@ -7,7 +7,20 @@ from afterbell.functions.dates import MonthRange
 from afterbell.operators import instruments, quotes
 from afterbell.operators.requests import with_date_bounds
 from afterbell.queries.inputs import END_MONTH, START_MONTH, Inputs
-from afterbell.queries.shared_sql import ANSWERS, DESCRIBED_TICKERS, FILLED_STACKS, IN_MONTHS, IS_COMPLETE, LATEST_ANSWERS, LATEST_FIRST, REQUESTED_BARS, REQUESTED_TICKERS, UNPIVOTED_FRAMES, VALUES, month_sql
+from afterbell.queries.shared_sql import (
+    ANSWERS,
+    DESCRIBED_TICKERS,
+    FILLED_STACKS,
+    IN_MONTHS,
+    IS_COMPLETE,
+    LATEST_ANSWERS,
+    LATEST_FIRST,
+    REQUESTED_BARS,
+    REQUESTED_TICKERS,
+    UNPIVOTED_FRAMES,
+    VALUES,
+    month_sql,
+)
 
 
 def month_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +54,11 @@ def filter_month_range(
 FILTER_MONTH_RANGE_SQL = f"SELECT * FROM quote_feed WHERE {IN_MONTHS}"
 
 
-def scan_quotes(spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH) -> DataFrame:
+def scan_quotes(
+    spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH
+) -> DataFrame:
     """The raw quotes that a refresh starts from: requested tickers within the months."""
-    return quotes.for_tickers(filter_month_range(spark, data_dir, start_month, end_month), Inputs(spark, data_dir).tickers())
+    return quotes.in_months(filter_tickers(spark, data_dir), MonthRange.parse(start_month, end_month))
 
 
 SCAN_QUOTES_SQL = f"{FILTER_TICKERS_SQL} AND {IN_MONTHS}"
@@ -57,7 +72,9 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 DROP_INCOMPLETE_SQL = f"SELECT * FROM quote_feed WHERE {IS_COMPLETE}"
 
 
-def clean_bars(spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH) -> DataFrame:
+def clean_bars(
+    spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH
+) -> DataFrame:
     """The bars that a refresh would store, without storing them."""
     data = Inputs(spark, data_dir)
     months = MonthRange.parse(start_month, end_month)

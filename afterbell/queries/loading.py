@@ -9,7 +9,20 @@ from afterbell.operators.quotes import complete_quotes, unpivot_frames
 from afterbell.operators.requests import check_requests
 from afterbell.plans import refresh, specs, staged_loads, updates
 from afterbell.queries.inputs import END_MONTH, START_MONTH, Inputs
-from afterbell.queries.shared_sql import DESCRIBED_TICKERS, FILLED_STACKS, IS_COMPLETE, LATEST_FIRST, PUBLISHED_VALUES, REQUESTED_BARS, RETURN_TABLE, UNPIVOTED_FRAMES, VALUES, WITH_STORED, month_sql, returns_sql
+from afterbell.queries.shared_sql import (
+    DESCRIBED_TICKERS,
+    FILLED_STACKS,
+    IS_COMPLETE,
+    LATEST_FIRST,
+    PUBLISHED_VALUES,
+    REQUESTED_BARS,
+    RETURN_TABLE,
+    UNPIVOTED_FRAMES,
+    VALUES,
+    WITH_STORED,
+    month_sql,
+    returns_sql,
+)
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
 from afterbell.sources.landed import input_path
 from afterbell.sources.staging import read_csv
@@ -114,7 +127,8 @@ def _fields_sql(table: str, bare_field: str) -> str:
     field = f'("(?:[^"]|"")*"|{bare_field}),'
     return f"""
 SELECT run_id, line_no, line_text,
-       [if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw) FOR raw IN regexp_extract_all(line_text || ',', '{field}', 1)] AS fields
+       [if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw)
+           FOR raw IN regexp_extract_all(line_text || ',', '{field}', 1)] AS fields
 FROM {table} WHERE regexp_full_match(line_text || ',', '(?:{field})+')"""
 
 
@@ -122,16 +136,19 @@ LOAD_STAGED_BAR_CSV_SQL = f"""
 WITH lines AS ({_fields_sql("bar_csv_lines", '(?:[^",][^,]*)?')}),
 headers AS (
     SELECT run_id, fields AS header FROM lines
-    WHERE line_no = 1 AND list_sort(fields) = ['Adj Close', 'Close', 'Date', 'High', 'Low', 'Open', 'Ticker', 'Volume']),
+    WHERE line_no = 1
+      AND list_sort(fields) = ['Adj Close', 'Close', 'Date', 'High', 'Low', 'Open', 'Ticker', 'Volume']),
 named AS (
     SELECT run_id, fields[list_position(header, 'Ticker')] AS ticker, fields[list_position(header, 'Date')] AS day,
-           [fields[list_position(header, name)] FOR name IN ['Adj Close', 'Close', 'High', 'Low', 'Open', 'Volume']] AS texts
+           [fields[list_position(header, name)] FOR name IN ['Adj Close', 'Close', 'High', 'Low', 'Open', 'Volume']]
+               AS texts
     FROM lines JOIN headers USING (run_id) WHERE line_no <> 1 AND len(fields) = 8),
 typed AS (
     SELECT run_id, ticker, try_cast(day AS DATE) AS trade_date, [try_cast(text AS DOUBLE) FOR text IN texts] AS numbers
     FROM named
     WHERE ticker <> '' AND regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-      AND list_bool_and([regexp_full_match(text, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') FOR text IN texts]))
+      AND list_bool_and([regexp_full_match(text, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+          FOR text IN texts]))
 SELECT run_id, ticker AS Ticker, trade_date AS "Date", numbers[1] AS Adj_Close, numbers[2] AS "Close",
        numbers[3] AS High, numbers[4] AS Low, numbers[5] AS "Open", numbers[6] AS Volume
 FROM typed WHERE year(trade_date) > 0 AND list_bool_and([coalesce(isfinite(number), false) FOR number IN numbers])"""

@@ -33,7 +33,8 @@ def overnight_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 OVERNIGHT_MOMENTUM_SQL = f"""{_WITH_MONTHS},
 ranked AS (
     SELECT later.*, count(*) OVER (PARTITION BY later.month_start) AS size,
-           row_number() OVER (PARTITION BY later.month_start ORDER BY round(earlier.overnight_growth, 9), later.ticker) AS place
+           row_number() OVER (PARTITION BY later.month_start ORDER BY round(earlier.overnight_growth, 9), later.ticker)
+               AS place
     FROM months later
     JOIN months earlier ON earlier.ticker = later.ticker AND earlier.month_start + INTERVAL 1 MONTH = later.month_start)
 SELECT month_start, CAST(5 * (place - 1) // size + 1 AS INT) AS quintile, count(*) AS ticker_count,
@@ -49,7 +50,8 @@ def yearly_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 YEARLY_PERSISTENCE_SQL = f"""{WITH_STORED},
 years AS (
-    SELECT ticker, CAST(year(trade_date) AS INT) AS trade_year, round(product(overnight) - product(intraday), 9) > 0 AS won
+    SELECT ticker, CAST(year(trade_date) AS INT) AS trade_year,
+           round(product(overnight) - product(intraday), 9) > 0 AS won
     FROM days GROUP BY ALL)
 SELECT region_name, trade_year, count(*) AS ticker_count, count(*) FILTER (won) AS winner_count,
        count(*) FILTER (won_before) AS prior_winner_count, count(*) FILTER (won_before AND won) AS repeat_winner_count
@@ -67,7 +69,9 @@ def country_cumulative_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNTRY_CUMULATIVE_CURVES_SQL = f"""{WITH_STORED}
 SELECT *, product(mean_intraday) OVER w AS intraday_cumul, product(mean_overnight) OVER w AS overnight_cumul
-FROM (SELECT country, trade_date, count(*) AS ticker_count, {_MEANS} FROM days JOIN countries USING (ticker) GROUP BY ALL)
+FROM (
+    SELECT country, trade_date, count(*) AS ticker_count, {_MEANS}
+    FROM days JOIN countries USING (ticker) GROUP BY ALL)
 WINDOW w AS (PARTITION BY country ORDER BY trade_date)"""
 
 
@@ -105,8 +109,8 @@ def market_condition_returns(spark: SparkSession, data_dir: str, benchmark: str
 
 MARKET_CONDITION_RETURNS_SQL = f"""{WITH_STORED},
 trend AS (
-    SELECT trade_date AS known_on,
-           if(round(close_price - avg(close_price) OVER (ORDER BY trade_date ROWS 62 PRECEDING), 6) < 0, 'falling', 'rising') AS market_state
+    SELECT trade_date AS known_on, avg(close_price) OVER (ORDER BY trade_date ROWS 62 PRECEDING) AS moving_average,
+           if(round(close_price - moving_average, 6) < 0, 'falling', 'rising') AS market_state
     FROM bars WHERE ticker = '{BENCHMARK}')
 SELECT region_name, market_state, count(*) AS day_count, {_MEANS}
 FROM days ASOF JOIN trend ON trade_date > known_on LEFT JOIN places USING (ticker) GROUP BY ALL"""
@@ -124,7 +128,8 @@ volumes AS (
            sum(volume) OVER ({HISTORY} ROWS BETWEEN 21 PRECEDING AND 2 PRECEDING) AS usual
     FROM bars)
 SELECT region_name,
-       CASE WHEN 20 * latest >= 1.5 * usual THEN 'heavy' WHEN 20 * latest < 0.5 * usual THEN 'light' ELSE 'normal' END AS volume_band,
+       CASE WHEN 20 * latest >= 1.5 * usual THEN 'heavy' WHEN 20 * latest < 0.5 * usual THEN 'light'
+            ELSE 'normal' END AS volume_band,
        count(*) AS day_count, {_MEANS}
 FROM days JOIN volumes USING (ticker, trade_date) LEFT JOIN places USING (ticker)
 WHERE oldest IS NOT NULL AND latest > 0 AND usual > 0 GROUP BY ALL"""

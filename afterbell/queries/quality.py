@@ -17,7 +17,8 @@ def audit_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUDIT_WAREHOUSE_KEYS_SQL = """
-WITH stored AS (SELECT ticker, count(*) AS bar_rows, count(DISTINCT trade_date) AS dates FROM daily_bars GROUP BY ticker)
+WITH stored AS (
+    SELECT ticker, count(*) AS bar_rows, count(DISTINCT trade_date) AS dates FROM daily_bars GROUP BY ticker)
 SELECT ticker, 'repeated_bars' AS problem, bar_rows - dates AS row_count FROM stored WHERE bar_rows > dates
 UNION ALL SELECT ticker, 'repeated_instrument', count(*) - 1 FROM instruments GROUP BY ticker HAVING count(*) > 1
 UNION ALL SELECT ticker, 'no_instrument', dates FROM stored ANTI JOIN instruments USING (ticker)
@@ -54,7 +55,8 @@ traded AS (SELECT country, trade_date AS open_on, count(*) AS tickers FROM locat
 open_days AS (
     SELECT country, open_on FROM traded JOIN listings USING (country) WHERE open_on BETWEEN since AND until
     GROUP BY country, open_on, tickers HAVING 2 * tickers >= count(*))
-SELECT ticker, previous_date AS last_bar_date, trade_date AS next_bar_date, country, CAST(count(*) AS INT) AS missed_days
+SELECT ticker, previous_date AS last_bar_date, trade_date AS next_bar_date, country,
+       CAST(count(*) AS INT) AS missed_days
 FROM located JOIN open_days USING (country) WHERE open_on > previous_date AND open_on < trade_date GROUP BY ALL"""
 
 
@@ -89,7 +91,8 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_COMPLETENESS_SQL = f"""
-SELECT ticker, CAST(sum(copies) AS BIGINT) AS landed_rows, count(*) AS distinct_rows, count(DISTINCT run_id) AS run_count,
+SELECT ticker, CAST(sum(copies) AS BIGINT) AS landed_rows, count(*) AS distinct_rows,
+       count(DISTINCT run_id) AS run_count,
        count(*) FILTER (coalesce(isnan(open_price), true)) AS missing_open,
        count(*) FILTER (coalesce(isnan(close_price), true)) AS missing_close,
        count(*) FILTER (coalesce(isnan(volume), true)) AS missing_volume,
@@ -122,15 +125,18 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REQUEST_COVERAGE_SQL = f"""
 WITH landed AS (
-    SELECT run_id, ticker, count(DISTINCT trade_date) AS dates, count(DISTINCT trade_date) FILTER ({IS_COMPLETE}) AS complete
+    SELECT run_id, ticker, count(DISTINCT trade_date) AS dates,
+           count(DISTINCT trade_date) FILTER ({IS_COMPLETE}) AS complete
     FROM quote_feed GROUP BY ALL),
 asked AS (
-    SELECT DISTINCT run_id, unnest(tickers) AS ticker, true AS was_asked FROM run_requests SEMI JOIN landed USING (run_id)),
+    SELECT DISTINCT run_id, unnest(tickers) AS ticker, true AS was_asked FROM run_requests
+    SEMI JOIN landed USING (run_id)),
 described AS (SELECT DISTINCT run_id, ticker, true AS was_described FROM instrument_records)
 SELECT run_id, ticker, coalesce(dates, 0) AS date_count, coalesce(complete, 0) AS complete_count,
        was_described IS NOT NULL AS has_record,
        CASE WHEN was_asked IS NULL THEN 'not_requested' WHEN complete_count = 0 THEN 'no_quotes' ELSE 'ok' END AS status
-FROM landed FULL JOIN asked USING (run_id, ticker) LEFT JOIN described USING (run_id, ticker) WHERE ticker IS NOT NULL"""
+FROM landed FULL JOIN asked USING (run_id, ticker) LEFT JOIN described USING (run_id, ticker)
+WHERE ticker IS NOT NULL"""
 
 
 def country_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from afterbell.analytics import relations
 from afterbell.queries.inputs import BENCHMARK, Inputs
 from afterbell.queries.shared_sql import HISTORY, WITH_STORED, correlation_sql, snapped_sql
 
-_WITH_ADVANTAGES = f"{WITH_STORED}, advantages AS (SELECT ticker, trade_date, ln(overnight) - ln(intraday) AS d FROM days)"
+_WITH_ADVANTAGES = f"""{WITH_STORED},
+advantages AS (SELECT ticker, trade_date, ln(overnight) - ln(intraday) AS d FROM days)"""
 
 
 def divergence_significance(spark: SparkSession, data_dir: str) -> DataFrame:

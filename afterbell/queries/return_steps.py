@@ -39,7 +39,8 @@ INTRADAY_RETURN_SQL = f"{WITH_STORED} SELECT ticker, trade_date, open_price, clo
 
 def overnight_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's open over the close before it."""
-    return returns.daily_ratios(Inputs(spark, data_dir).bars()).select(*BAR_KEY, "previous_close", "open_price", "overnight")
+    ratios = returns.daily_ratios(Inputs(spark, data_dir).bars())
+    return ratios.select(*BAR_KEY, "previous_close", "open_price", "overnight")
 
 
 OVERNIGHT_RETURN_SQL = f"{WITH_STORED} SELECT ticker, trade_date, previous_close, open_price, overnight FROM ratios"
@@ -82,7 +83,8 @@ FROM return_rows"""
 
 def cumulative_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's daily curve of holding from open to close only."""
-    return returns.with_cumulatives(Inputs(spark, data_dir).return_rows()).select(*BAR_KEY, "intraday", "intraday_cumul")
+    curves = returns.with_cumulatives(Inputs(spark, data_dir).return_rows())
+    return curves.select(*BAR_KEY, "intraday", "intraday_cumul")
 
 
 CUMULATIVE_INTRADAY_SQL = f"{WITH_STORED} SELECT ticker, trade_date, intraday, intraday_cumul FROM compounded"
@@ -90,7 +92,8 @@ CUMULATIVE_INTRADAY_SQL = f"{WITH_STORED} SELECT ticker, trade_date, intraday, i
 
 def cumulative_overnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's daily curve of holding from close to open only."""
-    return returns.with_cumulatives(Inputs(spark, data_dir).return_rows()).select(*BAR_KEY, "overnight", "overnight_cumul")
+    curves = returns.with_cumulatives(Inputs(spark, data_dir).return_rows())
+    return curves.select(*BAR_KEY, "overnight", "overnight_cumul")
 
 
 CUMULATIVE_OVERNIGHT_SQL = f"{WITH_STORED} SELECT ticker, trade_date, overnight, overnight_cumul FROM compounded"

@@ -28,12 +28,14 @@ def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EWMA_VOLATILITY_SQL = f"""{WITH_STORED.replace("WITH", "WITH RECURSIVE", 1)},
 numbered AS MATERIALIZED (
-    SELECT ticker, trade_date, row_number() OVER ({HISTORY}) AS n, ln(intraday) ** 2 AS by_day, ln(overnight) ** 2 AS by_night
+    SELECT ticker, trade_date, row_number() OVER ({HISTORY}) AS n, ln(intraday) ** 2 AS by_day,
+           ln(overnight) ** 2 AS by_night
     FROM days),
 smoothed AS (
     SELECT * FROM numbered WHERE n = 1
     UNION ALL
-    SELECT new.ticker, new.trade_date, new.n, 0.94 * old.by_day + 0.06 * new.by_day, 0.94 * old.by_night + 0.06 * new.by_night
+    SELECT new.ticker, new.trade_date, new.n, 0.94 * old.by_day + 0.06 * new.by_day,
+           0.94 * old.by_night + 0.06 * new.by_night
     FROM smoothed old JOIN numbered new ON new.ticker = old.ticker AND new.n = old.n + 1)
 SELECT ticker, trade_date, sqrt(252 * by_day) AS intraday_vol, sqrt(252 * by_night) AS overnight_vol FROM smoothed"""
 

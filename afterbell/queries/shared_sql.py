@@ -59,15 +59,18 @@ CURRENT_BARS = f"""
 SELECT * FROM quote_feed WHERE {IS_COMPLETE}
 QUALIFY row_number() OVER (PARTITION BY ticker, trade_date {LATEST_FIRST}) = 1"""
 
-REQUESTED_TICKERS = "SELECT DISTINCT ticker FROM (SELECT unnest(tickers) AS ticker FROM run_requests) WHERE ticker <> ''"
+REQUESTED_TICKERS = """
+SELECT DISTINCT ticker FROM (SELECT unnest(tickers) AS ticker FROM run_requests) WHERE ticker <> ''"""
 
 REQUESTED_BARS = f"SELECT * FROM ({CURRENT_BARS}) WHERE ticker IN ({REQUESTED_TICKERS}) AND {IN_MONTHS}"
 
 ANSWERS = """
 SELECT ticker, fetched_at, run_id, info ->> 'shortName' AS short_name, info ->> 'country' AS country,
        info IS NOT NULL AS readable
-FROM (SELECT DISTINCT *, CASE WHEN json_valid(info_json) AND regexp_matches(info_json, '^\\s*\\{') THEN info_json END AS info
-      FROM instrument_records)"""
+FROM (
+    SELECT DISTINCT *,
+           CASE WHEN json_valid(info_json) AND regexp_matches(info_json, '^\\s*\\{') THEN info_json END AS info
+    FROM instrument_records)"""
 
 LATEST_ANSWERS = f"SELECT * FROM ({ANSWERS}) QUALIFY row_number() OVER (PARTITION BY ticker {LATEST_FIRST}) = 1"
 

@@ -12,7 +12,8 @@ from afterbell.sources.landed import input_path
 from afterbell.sources.warehouse import Warehouse
 
 _BARS = f'SELECT ticker AS Ticker, trade_date AS "Date", {PUBLISHED_VALUES} FROM daily_bars'
-_INSTRUMENTS = "SELECT ticker AS Ticker, nullif(short_name, '') AS Name, nullif(country, '') AS Country FROM instruments"
+_INSTRUMENTS = """
+SELECT ticker AS Ticker, nullif(short_name, '') AS Name, nullif(country, '') AS Country FROM instruments"""
 
 
 def _published_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ CSV_EXTERNAL_INFERRED_SQL = _BARS
 
 def csv_external_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged instruments through an external table with declared columns and a required ticker."""
-    staged = refresh.stage_as_external(Warehouse.temporary(spark), specs.INSTRUMENTS, Inputs(spark, data_dir).instruments())
+    instruments = Inputs(spark, data_dir).instruments()
+    staged = refresh.stage_as_external(Warehouse.temporary(spark), specs.INSTRUMENTS, instruments)
     refresh.require_tickers(staged)
     return staged
 

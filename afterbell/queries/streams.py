@@ -48,7 +48,8 @@ def stream_overnight_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_OVERNIGHT_ALERTS_SQL = f"""{_WITH_CURRENT}
 SELECT ticker, trade_date, previous_date, overnight, if(overnight > 1, 'up', 'down') AS direction
 FROM ratios
-WHERE trade_date - previous_date <= 7 AND open_price > 0 AND previous_close > 0 AND (overnight >= 1.05 OR overnight <= 0.95)"""
+WHERE trade_date - previous_date <= 7 AND open_price > 0 AND previous_close > 0
+  AND (overnight >= 1.05 OR overnight <= 0.95)"""
 
 
 def stream_country_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +87,6 @@ def stream_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LATE_RUNS_SQL = """
 SELECT run_id, min(fetched_at) AS first_fetched_at,
        CAST(floor((epoch_us(first_fetched_at) - epoch_us(requested_at)) / 1e6) AS BIGINT) AS delay_seconds,
-       CASE WHEN delay_seconds IS NULL THEN 'no_feed' WHEN delay_seconds <= 1800 THEN 'on_time' ELSE 'late' END AS status
+       CASE WHEN delay_seconds IS NULL THEN 'no_feed' WHEN delay_seconds <= 1800 THEN 'on_time'
+            ELSE 'late' END AS status
 FROM run_requests LEFT JOIN quote_feed USING (run_id) GROUP BY run_id, requested_at"""

@@ -72,10 +72,9 @@ def top_divergence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_DIVERGENCE_BY_REGION_SQL = f"""{_WITH_GAPS},
 sides AS (SELECT *, unnest(['top', 'bottom']) AS side FROM gaps LEFT JOIN places USING (ticker) WHERE gap IS NOT NULL)
-SELECT region_name, side,
-       CAST(row_number() OVER (PARTITION BY region_name, side ORDER BY round(gap, 9) * if(side = 'top', -1, 1), ticker) AS INT) AS place,
-       ticker, gap
-FROM sides QUALIFY place <= 10"""
+SELECT region_name, side, CAST(row_number() OVER ranking AS INT) AS place, ticker, gap
+FROM sides WINDOW ranking AS (PARTITION BY region_name, side ORDER BY round(gap, 9) * if(side = 'top', -1, 1), ticker)
+QUALIFY place <= 10"""
 
 
 def reconcile_compounding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,16 @@ from afterbell.functions.dates import parse_month
 from afterbell.operators import returns
 from afterbell.plans import publishing, specs, updates
 from afterbell.queries.inputs import Inputs
-from afterbell.queries.shared_sql import ANSWERS, CURRENT_BARS, HISTORY, LATEST_FIRST, RETURN_TABLE, VALUES, WITH_STORED, returns_sql
+from afterbell.queries.shared_sql import (
+    ANSWERS,
+    CURRENT_BARS,
+    HISTORY,
+    LATEST_FIRST,
+    RETURN_TABLE,
+    VALUES,
+    WITH_STORED,
+    returns_sql,
+)
 from afterbell.schemas import to_published
 from afterbell.sources.warehouse import Warehouse
 
@@ -32,7 +41,8 @@ UPSERT_BARS_SQL = f"""
 WITH stored AS (SELECT DISTINCT ticker, trade_date, struct_pack({VALUES}) AS old_bar FROM daily_bars),
 fresh AS (SELECT ticker, trade_date, struct_pack({VALUES}) AS new_bar FROM ({CURRENT_BARS}))
 SELECT ticker, trade_date, unnest(coalesce(new_bar, old_bar)),
-       CASE WHEN old_bar IS NULL THEN 'inserted' WHEN new_bar <> old_bar THEN 'updated' ELSE 'unchanged' END AS merge_action
+       CASE WHEN old_bar IS NULL THEN 'inserted' WHEN new_bar <> old_bar THEN 'updated'
+            ELSE 'unchanged' END AS merge_action
 FROM stored FULL JOIN fresh USING (ticker, trade_date)"""
 
 
@@ -99,10 +109,12 @@ def instrument_history(spark: SparkSession, data_dir: str) -> DataFrame:
 INSTRUMENT_HISTORY_SQL = f"""
 WITH named AS (SELECT * REPLACE (nullif(country, '') AS country) FROM ({ANSWERS}) WHERE short_name <> ''),
 marked AS (
-    SELECT *, short_name IS DISTINCT FROM lag(short_name) OVER w OR country IS DISTINCT FROM lag(country) OVER w AS is_new
+    SELECT *, short_name IS DISTINCT FROM lag(short_name) OVER w
+              OR country IS DISTINCT FROM lag(country) OVER w AS is_new
     FROM named WINDOW w AS (PARTITION BY ticker ORDER BY fetched_at, run_id)),
 numbered AS (
-    SELECT *, CAST(count_if(is_new) OVER (PARTITION BY ticker ORDER BY fetched_at, run_id) AS INT) AS version_no FROM marked)
+    SELECT *, CAST(count_if(is_new) OVER (PARTITION BY ticker ORDER BY fetched_at, run_id) AS INT) AS version_no
+    FROM marked)
 SELECT ticker, version_no, short_name, country, min(fetched_at) AS valid_from,
        lead(min(fetched_at)) OVER (PARTITION BY ticker ORDER BY version_no) AS valid_to, count(*) AS record_count
 FROM numbered GROUP BY ticker, version_no, short_name, country"""

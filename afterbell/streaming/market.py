@@ -39,7 +39,8 @@ ALERTS = TableSpec(
 _EXACT_SUM = "decimal(38, 15)"
 BREADTH = TableSpec(
     "country_breadth",
-    f"country string, trade_date date, ticker_count bigint, up_count bigint, intraday_sum {_EXACT_SUM}, batch_id bigint",
+    f"country string, trade_date date, ticker_count bigint, up_count bigint, intraday_sum {_EXACT_SUM}, "
+    "batch_id bigint",
     ("country", "trade_date"),
     "trade_date",
 )

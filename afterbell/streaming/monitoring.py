@@ -80,7 +80,9 @@ def run_delays(requests: DataFrame, quotes: DataFrame) -> DataFrame:
         .agg(F.min("requested_at").alias("requested_at"), F.min("fetched_at").alias("first_fetched_at"))
         .where(F.col("requested_at").isNotNull())
         .withColumn("delay_seconds", F.floor(micros / 1_000_000))
-        .withColumn("status", F.when(delay.isNull(), "no_feed").when(delay <= ON_TIME_SECONDS, "on_time").otherwise("late"))
+        .withColumn(
+            "status", F.when(delay.isNull(), "no_feed").when(delay <= ON_TIME_SECONDS, "on_time").otherwise("late")
+        )
     )
 
 

@@ -38,13 +38,17 @@ def _renamed(rows: list[list], ticker: str) -> list[list]:
 
 def _bars(random: np.random.Generator) -> list[list]:
     benchmark = _series(random, BENCHMARK, CALENDAR[30:300] + CALENDAR[312:640])
-    plain = [_series(random, f"P{n}", [day for day in CALENDAR[20 * n : 670] if random.random() > 0.03]) for n in range(9)]
+    plain = [
+        _series(random, f"P{n}", [day for day in CALENDAR[20 * n : 670] if random.random() > 0.03]) for n in range(9)
+    ]
 
     broken = _series(random, "0005", CALENDAR[100:670])
     for index, column, value in [(0, 5, 0.0), (9, 2, 0.0), (40, 5, 0.0), (41, 5, -3.0), (42, 2, -3.1), (42, 5, -3.2)]:
         broken[index][column] = value
     broken[60][3], broken[70][7], broken[80][6] = 1.0, -5.0, 0.0
-    split = [[*row[:2], *(value / (4 if row[1] > CALENDAR[400] else 1) for value in row[2:7]), row[7]] for row in plain[0]]
+    split = [
+        [*row[:2], *(value / (4 if row[1] > CALENDAR[400] else 1) for value in row[2:7]), row[7]] for row in plain[0]
+    ]
     stale = _series(random, "STALE ", CALENDAR[350:670])
     for before, row in zip(stale, stale[1:]):
         row[2] = before[5]
@@ -102,7 +106,8 @@ def _feed(random: np.random.Generator, bars: list[list]) -> tuple[list[list], li
                 quote = [run_id, *row, fetched]
                 if random.random() < 0.15:
                     column = random.integers(3, 9)
-                    quote[column] = [None, NAN, 0.0, -1.0, quote[column] * 1.06, quote[column] * 0.9][random.integers(6)]
+                    faults = [None, NAN, 0.0, -1.0, quote[column] * 1.06, quote[column] * 0.9]
+                    quote[column] = faults[random.integers(len(faults))]
                 quotes += [quote] * random.choice([0, 1, 1, 1, 1, 3])
     return requests, quotes
 
@@ -134,7 +139,12 @@ def _records(requests: list[list]) -> list[list]:
 
 
 def _lines(files: list[list[str | None]]) -> list[list]:
-    return [[run, number, text] for run, lines in enumerate(files) for number, text in enumerate(lines, 1) if text is not None]
+    return [
+        [run, number, text]
+        for run, lines in enumerate(files)
+        for number, text in enumerate(lines, 1)
+        if text is not None
+    ]
 
 
 def _bar_lines() -> list[list]:
@@ -152,7 +162,10 @@ def _bar_lines() -> list[list]:
             ("2024-02-29", "0000-01-01"),
             ("2024-02-29", "2024-02-29T00:00"),
             ("2024-02-29", '"1500-03-01"'),
-            *(("-4", text) for text in ["", " 4", "4d", "nan", "Infinity", "1e999", "0x10", '"1,000"', '"4"', "٤", "."]),
+            *(
+                ("-4", text)
+                for text in ["", " 4", "4d", "nan", "Infinity", "1e999", "0x10", '"1,000"', '"4"', "٤", "."]
+            ),
         ]
     ]
     return _lines(
@@ -185,7 +198,14 @@ def _instrument_lines() -> list[list]:
         "Ticker,Name,Country",
         "007, padded  name ,Côte",
     ]
-    return _lines([["Ticker,Name,Country", *body], ["Ticker,Country,Name", *body], ['"Ticker",Name,Country', *body], [None, *body]])
+    return _lines(
+        [
+            ["Ticker,Name,Country", *body],
+            ["Ticker,Country,Name", *body],
+            ['"Ticker",Name,Country', *body],
+            [None, *body],
+        ]
+    )
 
 
 def tables() -> dict[str, list[list]]:
@@ -201,7 +221,10 @@ def tables() -> dict[str, list[list]]:
         "instruments": [
             *([f"P{n}", f"Plain {n}", country] for n, country in enumerate(countries)),
             *[["0005", ' Odd, "name" \\', "Zhenlu"], ["FLAT", None, "Flatland"], ["STEADY", "", "Steadia"]] * 2,
-            *([ticker, ticker, "Veloria"] for ticker in ("STALE ", "SLEEPER", "SUNDAY", "SOLO", "NEVER", "NO BARS", "p1")),
+            *(
+                [ticker, ticker, "Veloria"]
+                for ticker in ("STALE ", "SLEEPER", "SUNDAY", "SOLO", "NEVER", "NO BARS", "p1")
+            ),
         ],
         "market_regions": [
             ["Veloria", "North", "developed"],

@@ -32,10 +32,12 @@ def assert_day_counts(result: pd.DataFrame, days: pd.DataFrame) -> None:
 
 def approx_active_tickers(result: pd.DataFrame, data_dir) -> None:
     sql = f"""
-    WITH clean AS (SELECT *, CAST(date_trunc('month', trade_date) AS DATE) AS month_start FROM quote_feed WHERE {IS_COMPLETE})
+    WITH clean AS (
+        SELECT *, CAST(date_trunc('month', trade_date) AS DATE) AS month_start FROM quote_feed WHERE {IS_COMPLETE})
     SELECT month_start, count(*) AS row_count, count(DISTINCT ticker) AS ticker_estimate,
            count(DISTINCT (ticker, trade_date)) AS bar_estimate,
-           (SELECT count(DISTINCT ticker) FROM clean earlier WHERE earlier.month_start <= clean.month_start) AS tickers_so_far
+           (SELECT count(DISTINCT ticker) FROM clean earlier WHERE earlier.month_start <= clean.month_start)
+               AS tickers_so_far
     FROM clean GROUP BY month_start ORDER BY month_start"""
     exact, result = run_sql(data_dir, sql).to_pandas(), result.sort_values("month_start", ignore_index=True)
     pd.testing.assert_frame_equal(result[["month_start", "row_count"]], exact[["month_start", "row_count"]])
@@ -55,7 +57,8 @@ def approx_return_quantiles(result: pd.DataFrame, data_dir) -> None:
 
 
 def bootstrap_divergence(result: pd.DataFrame, data_dir) -> None:
-    daily = usable_days(data_dir).fillna({"region_name": "?"}).groupby(["region_name", "trade_date"])["advantage"].mean()
+    days = usable_days(data_dir).fillna({"region_name": "?"})
+    daily = days.groupby(["region_name", "trade_date"])["advantage"].mean()
     regions = {name: values.to_numpy() for name, values in daily.groupby("region_name") if len(values) >= 20}
     result = result.fillna({"region_name": "?"})
     assert sorted(result["region_name"]) == sorted(regions)
@@ -108,7 +111,8 @@ def neighbour_recall(found: pd.DataFrame, vectors: pd.DataFrame, count: int) ->
 
 def similar_instruments(result: pd.DataFrame, data_dir) -> None:
     days = long_histories(usable_days(data_dir), 60)
-    profiles = days.groupby(["ticker", days["trade_date"].dt.to_period("M")])["log_overnight"].sum().unstack(fill_value=0.0)
+    months = days["trade_date"].dt.to_period("M")
+    profiles = days.groupby(["ticker", months])["log_overnight"].sum().unstack(fill_value=0.0)
     assert neighbour_recall(result, profiles[np.linalg.norm(profiles, axis=1) > 1e-9], 5) >= 0.9
 
 
@@ -141,7 +145,9 @@ def log_loss(labels: pd.Series, probabilities: np.ndarray) -> float:
 def predict_overnight_direction(result: pd.DataFrame, data_dir) -> None:
     days = usable_days(data_dir).assign(label=lambda rows: (rows["overnight"] >= 1).astype(int), one=1.0)
     history = days.groupby("ticker")
-    days["last_day"], days["last_night"] = (history[f"log_{p}"].shift().clip(-0.05, 0.05) for p in ("intraday", "overnight"))
+    days["last_day"], days["last_night"] = (
+        history[f"log_{p}"].shift().clip(-0.05, 0.05) for p in ("intraday", "overnight")
+    )
     days["share"] = history["label"].transform(lambda labels: labels.rolling(20).mean().shift())
     examples = days.dropna(subset="share")
     is_test = examples["trade_date"].dt.year >= TEST_FROM_YEAR
@@ -216,8 +222,8 @@ def forecast_overnight_variance(result: pd.DataFrame, data_dir) -> None:
 def learn_market_regimes(result: pd.DataFrame, data_dir) -> None:
     dates = usable_days(data_dir).groupby("country")["trade_date"].nunique()
     assert result.groupby("country")["day_count"].sum().to_dict() == dates.to_dict()
-    volatility = result.pivot(index="country", columns="regime", values="annual_vol").reindex(columns=["calm", "stressed"])
-    assert not (volatility["stressed"] <= volatility["calm"]).any()
+    volatility = result.pivot(index="country", columns="regime", values="annual_vol")
+    assert (volatility.reindex(columns=["calm", "stressed"]).dropna().eval("calm < stressed")).all()
 
 
 def market_regime_spells(result: pd.DataFrame, data_dir) -> None:

@@ -9,7 +9,9 @@ from afterbell.session import build_session
 from afterbell.sources.warehouse import Warehouse
 from tests import awkward_market
 
-settings.register_profile("spark", max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

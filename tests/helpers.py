@@ -32,7 +32,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def close_to(rows: list[tuple]) -> list[tuple]:
     """Expected rows whose floats may be off by rounding error."""
-    return [tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row) for row in rows]
+    return [
+        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row) for row in rows
+    ]
 
 
 def days_from_logs(spark: SparkSession, logs: dict[str, tuple], first: str = "2020-01-01") -> DataFrame:

@@ -29,7 +29,9 @@ def test_tickers_must_not_be_one_string(table_of):
 
 
 def test_months_are_half_open_and_have_no_look_back(table_of):
-    feed = table_of("quote_feed", [quote(1, "A", on, 1, 2) for on in ("2020-01-31", "2020-02-01", "2020-02-03", "2020-03-01")])
+    feed = table_of(
+        "quote_feed", [quote(1, "A", on, 1, 2) for on in ("2020-01-31", "2020-02-01", "2020-02-03", "2020-03-01")]
+    )
     bars = quotes.requested_bars(feed, ["A", "A", "a", "", None], MonthRange.parse("2020-02", "2020-03"))
     assert rows_of(bars, "trade_date") == [(day("2020-02-01"),), (day("2020-02-03"),)]
     assert rows_of(returns.return_rows(bars), "trade_date") == [(day("2020-02-03"),)]

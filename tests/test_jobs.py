@@ -86,8 +86,14 @@ def test_a_missing_ticker_leaves_the_instrument_table_as_it_was(warehouse, table
 
 def test_merging_the_same_quotes_again_changes_and_writes_nothing(warehouse, table_of):
     updates.store_bars(warehouse, table_of("daily_bars", [bar("A", on, 1, 2) for on in DATES[:3]] * 2))
-    feed = [quote(1, "A", DATES[0], 9, 9, volume=None), quote(1, "A", DATES[1], 1, 2), *(quote(1, "A", on, 1, 3) for on in DATES[2:])]
-    merged = rows_of(updates.merge_quotes(warehouse, table_of("quote_feed", feed)), "trade_date", "close_price", "merge_action")
+    feed = [
+        quote(1, "A", DATES[0], 9, 9, volume=None),
+        quote(1, "A", DATES[1], 1, 2),
+        *(quote(1, "A", on, 1, 3) for on in DATES[2:]),
+    ]
+    merged = rows_of(
+        updates.merge_quotes(warehouse, table_of("quote_feed", feed)), "trade_date", "close_price", "merge_action"
+    )
     assert [row[1:] for row in merged] == [(2.0, "unchanged"), (2.0, "unchanged"), (3.0, "updated"), (3.0, "inserted")]
 
     files = sorted(warehouse.read("bars").inputFiles())
@@ -147,7 +153,9 @@ def test_serving_a_run_again_replaces_only_its_own_rows(warehouse, table_of):
         ("instrument_csv_lines", staged_loads.load_instrument_files, "rejected_instrument_lines", 1),
     ],
 )
-def test_every_staged_line_is_loaded_or_set_aside(spark, warehouse, awkward_data, table, load, rejects, accepted_headers):
+def test_every_staged_line_is_loaded_or_set_aside(
+    spark, warehouse, awkward_data, table, load, rejects, accepted_headers
+):
     lines = read_input(spark, awkward_data, table)
     loaded, aside = load(warehouse, lines), warehouse.read(rejects)
     assert loaded.count() + aside.count() + accepted_headers == lines.count()
@@ -156,5 +164,7 @@ def test_every_staged_line_is_loaded_or_set_aside(spark, warehouse, awkward_data
 
 def test_quarantine_keeps_the_whole_bar_once(warehouse, table_of):
     impossible = bar("A", DATES[0], -1, 2, volume=-1.0)
-    publishing.quarantine_bars(warehouse, table_of("daily_bars", [impossible, impossible, bar("A", DATES[1], 1, 1, volume=0.0)]))
+    publishing.quarantine_bars(
+        warehouse, table_of("daily_bars", [impossible, impossible, bar("A", DATES[1], 1, 1, volume=0.0)])
+    )
     assert rows_of(warehouse.read("quarantined_bars")) == [(*impossible, ["non_positive_price", "negative_volume"])]

@@ -31,7 +31,9 @@ def test_forward_fill_carries_values_over_empty_blocks_but_not_over_groups(spark
     groups = {1: [None, None, 5, *[None] * 20, 7, 8, None], 2: [None] * 9, 3: [4, None]}
     rows = [(group, 2 * n - 7, value) for group, values in groups.items() for n, value in enumerate(values)]
     filled = forward_fill(spark.createDataFrame(rows[::-1], "g int, n int, v int"), "v", ["g"], "n", block_rows=5)
-    expected = [v for values in groups.values() for v in accumulate(values, lambda old, new: old if new is None else new)]
+    expected = [
+        v for values in groups.values() for v in accumulate(values, lambda old, new: old if new is None else new)
+    ]
     assert [row[2] for row in rows_of(filled)] == expected
 
 
@@ -40,7 +42,9 @@ def test_a_hot_group_is_numbered_across_many_blocks(spark):
     rows = [(group, n, None if n % 7 == 0 else -n) for group, size in sizes.items() for n in range(size)]
     frame = spark.createDataFrame(random.Random(0).sample(rows, len(rows)), "g string, n int, v int")
     found = rows_of(in_sequence(frame, ["g"], ["n"], carry=["v"], blocks=13))
-    assert found == [(*row, row[1] + 1, sizes[row[0]], rows[at - 1][2:] if row[1] else None) for at, row in enumerate(rows)]
+    assert found == [
+        (*row, row[1] + 1, sizes[row[0]], rows[at - 1][2:] if row[1] else None) for at, row in enumerate(rows)
+    ]
 
 
 def test_order_statistics_are_exact_with_ties_and_outliers(spark):
@@ -51,7 +55,9 @@ def test_order_statistics_are_exact_with_ties_and_outliers(spark):
         "wild": np.append(1 + generator.random(300) * 1e-9, [1e12, 1e-12]),
         "single": np.array([3.0]),
     }
-    values = snapshot(spark.createDataFrame([(name, float(v)) for name, pool in pools.items() for v in pool], ["g", "value"]))
+    values = snapshot(
+        spark.createDataFrame([(name, float(v)) for name, pool in pools.items() for v in pool], ["g", "value"])
+    )
     ranks = {0: lambda size: F.lit(1), 1: lambda size: F.ceil(size / 3), 2: lambda size: size}
     assert rows_of(order_statistics(values, ["g"], ranks, bins=16), "g", "label", "value", "bottom_sum") == close_to(
         [
@@ -60,13 +66,18 @@ def test_order_statistics_are_exact_with_ties_and_outliers(spark):
             for label, rank in enumerate([1, -(-len(pool) // 3), len(pool)])
         ]
     )
-    assert rows_of(exact_medians(values, ["g"])) == [(name, len(pool), np.median(pool)) for name, pool in sorted(pools.items())]
+    assert rows_of(exact_medians(values, ["g"])) == [
+        (name, len(pool), np.median(pool)) for name, pool in sorted(pools.items())
+    ]
 
 
 def test_components_of_a_long_chain_and_of_random_edges(spark):
     generator = random.Random(1)
     chain = generator.sample(range(150), 150)
-    edges = [*zip(chain, chain[1:]), *((generator.randrange(200, 300), generator.randrange(200, 300)) for _ in range(70))]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((generator.randrange(200, 300), generator.randrange(200, 300)) for _ in range(70)),
+    ]
     labels = smallest_connected(range(300), edges)
     found = connected_components(spark.createDataFrame([*edges, (500, 500)], "a int, b int"))
     assert rows_of(found) == [(node, root) for node, root in labels.items() if node != root]
@@ -77,7 +88,11 @@ def test_ticker_groups_are_exact_when_coincidences_are_common(table_of, variants
     generator = random.Random(variants)
     closes = {f"T{n:02}": [generator.randrange(variants) for _ in range(12)] for n in range(40)}
     closes |= {f"copy{n}": closes["T39"] for n in range(10)}
-    bars = [bar(name, day("2020-01-01") + timedelta(n), 0.5, 1 + c) for name, row in closes.items() for n, c in enumerate(row)]
+    bars = [
+        bar(name, day("2020-01-01") + timedelta(n), 0.5, 1 + c)
+        for name, row in closes.items()
+        for n, c in enumerate(row)
+    ]
     links = [(a, b) for a, b in combinations(closes, 2) if sum(x == y for x, y in zip(closes[a], closes[b])) >= 5]
     labels = smallest_connected(closes, links)
     assert rows_of(ticker_groups(table_of("daily_bars", bars * 2), min_shared=5)) == sorted(

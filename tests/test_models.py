@@ -29,9 +29,15 @@ def test_rolling_volatility_stays_exact_after_a_wild_day(spark):
 
 
 def test_sketches_stay_close_and_ignore_repeats_beyond_their_exact_range(spark):
-    prices = (f"1d AS {name}" for name in ("open_price", "high_price", "low_price", "close_price", "adj_close", "volume"))
-    quotes = spark.range(120_000).selectExpr("string(id div 2) AS ticker", "date'2020-01-01' + int(id % 2) AS trade_date", *prices)
-    once, twice = (feed_quality.monthly_coverage(rows).first() for rows in (quotes, quotes.union(quotes).repartition(7)))
+    prices = (
+        f"1d AS {name}" for name in ("open_price", "high_price", "low_price", "close_price", "adj_close", "volume")
+    )
+    quotes = spark.range(120_000).selectExpr(
+        "string(id div 2) AS ticker", "date'2020-01-01' + int(id % 2) AS trade_date", *prices
+    )
+    once, twice = (
+        feed_quality.monthly_coverage(rows).first() for rows in (quotes, quotes.union(quotes).repartition(7))
+    )
     assert once[2:] == twice[2:] and once[2:] == pytest.approx((60_000, 120_000, 60_000), rel=0.03)
 
 
@@ -51,7 +57,11 @@ def test_panel_models_agree_when_the_date_matrix_is_too_large_to_hold(spark):
 def test_two_way_effects_on_lifetimes_that_barely_overlap(spark, tmp_path, monkeypatch):
     random = np.random.default_rng(0)
     chain = pd.DataFrame(
-        [(f"T{n}", pd.Timestamp("2020-01-01") + pd.Timedelta(days=n + step + 5 * (n > 150))) for n in range(300) for step in (0, 1)],
+        [
+            (f"T{n}", pd.Timestamp("2020-01-01") + pd.Timedelta(days=n + step + 5 * (n > 150)))
+            for n in range(300)
+            for step in (0, 1)
+        ],
         columns=["ticker", "trade_date"],
     ).assign(log_intraday=0.0, log_overnight=random.normal(0, 0.02, 600))
     days = spark.createDataFrame(chain.assign(trade_date=chain["trade_date"].dt.date))
@@ -77,7 +87,9 @@ def test_clusters_find_small_planted_types_among_more_tickers_than_the_summary_h
         for n in range(count)
     }
     found = clusters.cluster_tickers(days_from_logs(spark, logs)).toPandas()
-    points = pd.DataFrame({name: [f(part) for part in parts for f in (np.mean, np.std)] for name, parts in logs.items()}).T
+    points = pd.DataFrame(
+        {name: [f(part) for part in parts for f in (np.mean, np.std)] for name, parts in logs.items()}
+    ).T
     points = ((points - points.mean()) / points.std(ddof=0)).loc[found["ticker"]].to_numpy()
     planted = found["ticker"].str.split().str[0].to_numpy()
     assert brute_force.scatter(points, found["cluster_no"].to_numpy()) <= brute_force.scatter(points, planted) + 1e-9

@@ -66,4 +66,6 @@ def test_the_feed_is_reduced_before_it_is_shuffled_by_its_hot_key(spark, awkward
 
 
 def test_rankings_are_trimmed_before_the_shuffle(spark, awkward_data):
-    assert re.search(r"WindowGroupLimit.*10, Partial", executed_plan(QUERIES["top_divergence_by_region"](spark, awkward_data)))
+    assert re.search(
+        r"WindowGroupLimit.*10, Partial", executed_plan(QUERIES["top_divergence_by_region"](spark, awkward_data))
+    )

@@ -8,7 +8,9 @@ from tests.comparing import assert_same_table, run_sql
 
 QUERIES = catalog()
 # These collect summaries or iterate, so they take other paths when there is nothing to work on.
-NEED_CARE_WHEN_EMPTY = sorted({*CHECKS, "full_refresh", "upsert_bars", "tail_risk", "link_renamed_tickers", "stream_late_runs"})
+NEED_CARE_WHEN_EMPTY = sorted(
+    {*CHECKS, "full_refresh", "upsert_bars", "tail_risk", "link_renamed_tickers", "stream_late_runs"}
+)
 
 
 def check(spark, name, data_dir) -> int:

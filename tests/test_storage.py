@@ -33,8 +33,15 @@ def data_files(table: Table) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
 
 
-@given(st.lists(st.tuples(st.text(min_size=1), st.none() | st.floats(allow_nan=False, allow_infinity=False)), max_size=40))
-@example([(text, 1e-320) for text in ['a,"b"', " a  b ", " ", "\\", '\\"', "#", "a\r\nb\rc\n", "\0", "\ufeffx", "name", "null"]])
+@given(
+    st.lists(st.tuples(st.text(min_size=1), st.none() | st.floats(allow_nan=False, allow_infinity=False)), max_size=40)
+)
+@example(
+    [
+        (text, 1e-320)
+        for text in ['a,"b"', " a  b ", " ", "\\", '\\"', "#", "a\r\nb\rc\n", "\0", "\ufeffx", "name", "null"]
+    ]
+)
 def test_any_text_and_number_survives_staging(spark, warehouse, rows):
     frame = spark.createDataFrame(rows, "name string, number double")
     assert rows_of(warehouse.expose("rows", warehouse.stage("rows", frame), frame.schema)) == rows_of(frame)
@@ -92,14 +99,18 @@ def test_replacing_leaves_no_stale_partition_whatever_the_session_says(spark, wa
 
 
 def test_files_hold_sorted_ranges_of_tickers(spark, warehouse):
-    rows = spark.range(4000).selectExpr("string(pmod(hash(id), 500)) AS ticker", "date'2020-01-01' AS on", "1d AS price")
+    rows = spark.range(4000).selectExpr(
+        "string(pmod(hash(id), 500)) AS ticker", "date'2020-01-01' AS on", "1d AS price"
+    )
     table = warehouse.table(PRICES)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         table.replace(rows)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = [pq.read_table(f"{table.path.removeprefix('file:')}/{name}")["ticker"].to_pylist() for name in data_files(table)]
+    files = [
+        pq.read_table(f"{table.path.removeprefix('file:')}/{name}")["ticker"].to_pylist() for name in data_files(table)
+    ]
     tickers = [ticker for file in sorted(files) for ticker in file]
     assert len(files) > 1 and tickers == sorted(tickers)
 
@@ -156,7 +167,9 @@ def test_a_merge_that_fails_early_changes_nothing(warehouse, prices):
     table = warehouse.table(PRICES)
     table.replace(prices(STORED))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.merge(prices(STORED), lambda stored: stored.withColumn("price", F.raise_error(F.lit("stop")).cast("double")))
+        table.merge(
+            prices(STORED), lambda stored: stored.withColumn("price", F.raise_error(F.lit("stop")).cast("double"))
+        )
     assert rows_of(table.read()) == STORED
 
 

@@ -57,8 +57,13 @@ def deliver(warehouse, feed, monkeypatch):
 
 def test_an_older_or_incomplete_download_never_replaces_a_bar(warehouse, deliver):
     deliver(market.start_bar_upserts, [quote(5, "A", MON, 1, 5), quote(5, "A", WED, 1, 5)])
-    deliver(market.start_bar_upserts, [quote(2, "A", MON, 1, 2), quote(8, "A", MON, 1, 8, volume=None), quote(7, "A", WED, 1, 7)], fail=True)
-    assert rows_of(warehouse.read("live_bars"), "trade_date", "close_price", "run_id") == [(day(MON), 5.0, 5), (day(WED), 7.0, 7)]
+    deliver(
+        market.start_bar_upserts,
+        [quote(2, "A", MON, 1, 2), quote(8, "A", MON, 1, 8, volume=None), quote(7, "A", WED, 1, 7)],
+        fail=True,
+    )
+    stored = rows_of(warehouse.read("live_bars"), "trade_date", "close_price", "run_id")
+    assert stored == [(day(MON), 5.0, 5), (day(WED), 7.0, 7)]
 
 
 def test_running_returns_follow_a_back_fill_and_drop_a_ticker_that_loses_its_returns(warehouse, deliver):
@@ -78,17 +83,26 @@ def test_alerts_are_withdrawn_by_a_correction_and_by_a_bar_in_between(warehouse,
 
 
 def test_breadth_counts_a_corrected_bar_once_even_in_a_replayed_batch(warehouse, deliver, table_of):
-    start = partial(market.start_country_breadth, instruments=table_of("instruments", [["A", None, "Peru"], ["B", None, "Peru"]] * 2))
+    start = partial(
+        market.start_country_breadth,
+        instruments=table_of("instruments", [["A", None, "Peru"], ["B", None, "Peru"]] * 2),
+    )
     deliver(start, [quote(1, "A", MON, 1e-9, 1e3), quote(1, "B", MON, 10, 10), quote(1, "B", WED, 1, 2)], fail=True)
     deliver(start, [quote(2, "A", MON, 10, 5), quote(2, "B", WED, 0, 2), quote(2, "UNKNOWN", MON, 1, 3)], fail=True)
-    assert rows_of(market.read_breadth(warehouse)) == [(None, day(MON), 1, 1, 0, 3.0), ("Peru", day(MON), 2, 1, 1, 0.75)]
+    assert rows_of(market.read_breadth(warehouse)) == [
+        (None, day(MON), 1, 1, 0, 3.0),
+        ("Peru", day(MON), 2, 1, 1, 0.75),
+    ]
 
 
 def test_feed_health_sees_copies_across_batches_but_not_a_replayed_batch(warehouse, deliver):
     whole, holed = quote(1, "A", MON, 1, 2), quote(59, "A", MON, 1, 2, volume=None)
     deliver(monitoring.start_feed_health, [whole, whole, holed])
     deliver(monitoring.start_feed_health, [whole, holed, quote(60, "A", MON, 1, 2)], fail=True)
-    assert rows_of(warehouse.table(monitoring.FEED_HEALTH).read()) == [(NOON, 5, 2, 1, 2), (NOON + timedelta(hours=1), 1, 1, 0, 1)]
+    assert rows_of(warehouse.table(monitoring.FEED_HEALTH).read()) == [
+        (NOON, 5, 2, 1, 2),
+        (NOON + timedelta(hours=1), 1, 1, 0, 1),
+    ]
 
 
 def test_a_running_job_reports_runs_whichever_stream_comes_first(spark, warehouse, feed, tmp_path):

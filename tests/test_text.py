@@ -21,7 +21,10 @@ def evaluate(spark, texts, expression) -> list:
 FIELD = st.text(st.sampled_from(list('ab ,"\\#\té😀\u2028')), max_size=6)
 
 
-@given(st.lists(st.lists(FIELD, min_size=2, max_size=5), min_size=20, max_size=40), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(
+    st.lists(st.lists(FIELD, min_size=2, max_size=5), min_size=20, max_size=40),
+    st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+)
 def test_fields_written_by_another_csv_writer_come_back(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)
@@ -59,7 +62,10 @@ def test_only_one_complete_json_object_is_readable(spark):
 
 
 def test_only_top_level_keys_in_the_exact_case_count(spark):
-    texts = [' {"Name": "no", "in": {"name": "no", "name": "twice"}}\n', json.dumps({"pad": "x" * 100_000, "name": "é😀"})]
+    texts = [
+        ' {"Name": "no", "in": {"name": "no", "name": "twice"}}\n',
+        json.dumps({"pad": "x" * 100_000, "name": "é😀"}),
+    ]
     assert [tuple(found) for found in evaluate(spark, texts, json_strings("text", ["name"]))] == [(None,), ("é😀",)]
 
 
@@ -76,5 +82,6 @@ def test_each_bar_line_is_good_or_has_its_reason(table_of):
     header = "Date,Ticker,Open,High,Low,Close,Adj Close,Volume"
     lines = [[1, number, text] for number, text in enumerate([header, *reasons], 1)]
     judged = judge_bar_lines(table_of("bar_csv_lines", [*lines, [2, 1, header.lower()], [2, 2, next(iter(reasons))]]))
-    assert [row[2] for row in rows_of(judged, "run_id", "line_no", "reason")] == [*reasons.values(), "bad_header", "bad_header"]
+    found = [row[2] for row in rows_of(judged, "run_id", "line_no", "reason")]
+    assert found == [*reasons.values(), "bad_header", "bad_header"]
     assert rows_of(judged.where("reason IS NULL"), "ticker", "open_price", "adj_close") == [("007", 1.0, 5.0)]
