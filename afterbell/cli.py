@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from afterbell.plans import refresh, updates
-from afterbell.plans.specs import BARS, INSTRUMENTS
 from afterbell.queries import catalog
 from afterbell.queries.inputs import Inputs
-from afterbell.schemas import from_published
 from afterbell.session import build_session
 from afterbell.sources.tables import GRAINS, Layout
 from afterbell.sources.warehouse import Warehouse
@@ -39,9 +37,7 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     data, warehouse = Inputs(spark, options.data_dir), _warehouse(spark, options)
     updates.merge_quotes(warehouse, data.quotes())
     updates.merge_records(warehouse, data.records(), data.fallback())
-    bars, instruments = (from_published(warehouse.table(spec).read()) for spec in (BARS, INSTRUMENTS))
-    added = updates.append_returns(warehouse, bars, instruments, options.since_month)
-    print(f"the return table has {added.count()} rows from {options.since_month} on")
+    refresh.build_returns(warehouse, has_repeats=False)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,8 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--refresh-id", help="give the same id again to resume a stopped refresh")
     rebuild.set_defaults(run=_refresh)
 
-    update = commands.add_parser("update", parents=[target], help="merge what has landed and append its returns")
-    update.add_argument("--since-month", required=True, metavar="YYYY-MM", help="the first month without returns")
+    update = commands.add_parser("update", parents=[target], help="merge what has landed and rebuild the returns")
     update.set_defaults(run=_update)
 
     query = commands.add_parser("query", parents=[data], help="run a ready-made query")

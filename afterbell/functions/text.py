@@ -13,7 +13,7 @@ _FIELD = rf'{_QUOTED_FIELD}|(?!")[^,]*+'
 _FIELD_WITHOUT_STRAY_QUOTES = rf'{_QUOTED_FIELD}|[^,"]*+'
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def _unquote(field: Column) -> Column:
@@ -56,13 +56,14 @@ def json_strings(text: ColumnOrName, keys: Sequence[str]) -> Column:
     text is parsed as the first item of a list, which must go on with a seal made from the text.
     """
     text = as_column(text)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{key}` string" for key in keys)
-    items = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    fields = ", ".join(f"`{key}` string" for key in (*keys, "_seal"))
+    parsed = F.from_json(sealed, f"items array<struct<{fields}>>, fault string", _STRICT_JSON)
 
-    def first_if_sealed(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_seal"] == seal.cast("string"), F.get(parsed, 0).dropFields("_seal"))
+    def first_if_sound(result: Column) -> Column:
+        is_sound = result["fault"].isNull() & (F.get(result["items"], 1)["_seal"] == seal)
+        return F.when(is_sound, F.get(result["items"], 0).dropFields("_seal"))
 
-    # Passing the list through a lambda has it parsed once, however often it is looked at.
-    return F.transform(F.array(items), first_if_sealed)[0]
+    # Passing the result through a lambda has it parsed once, however often it is looked at.
+    return F.transform(F.array(parsed), first_if_sound)[0]

@@ -36,42 +36,46 @@ def _cell(width: Column | float) -> Column:
     return F.xxhash64(*(F.round(F.col(name) / width) for name in FEATURES))
 
 
-def _totals(points: DataFrame, group: Column, *more: Column) -> np.ndarray:
-    """Per group its feature means, its size and further aggregates, in a repeatable order."""
-    measures = [*(F.avg(name) for name in FEATURES), F.count("*"), *more]
-    rows = points.groupBy(group.alias("group")).agg(*measures).collect()
-    return np.array([row[1:] for row in sorted(rows)])
+def _means(points: DataFrame, group: Column, error: Column) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each group's feature means and size, in a repeatable order, and the total of `error`."""
+    groups = points.groupBy(group.alias("group")).agg(
+        F.count("*").alias("size"), F.sum(error).alias("error"), *(F.avg(name).alias(name) for name in FEATURES)
+    )
+    found = groups.toArrow().sort_by("group").to_pandas()
+    return found[list(FEATURES)].to_numpy(), found["size"].to_numpy(float), found["error"].sum()
 
 
-def _summary(points: DataFrame) -> np.ndarray:
-    """The occupied cells of the finest grid that has few enough of them; none if there is no point."""
+def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of the occupied cells of the finest grid that has few enough of them."""
     widths = points.withColumn("width", F.explode(F.lit(_CELL_WIDTHS)))
-    sizes = widths.groupBy("width").agg(F.approx_count_distinct(_cell(F.col("width"))).alias("cells"))
-    width = sizes.where(F.col("cells") <= SUMMARY_CELLS).agg(F.min("width")).first()[0]
-    return _totals(points, _cell(width or 1.0))
+    grids = widths.groupBy("width").agg(F.approx_count_distinct(_cell(F.col("width"))).alias("cells"))
+    width = grids.where(F.col("cells") <= SUMMARY_CELLS).agg(F.min("width")).first()[0]
+    return _means(points, _cell(width or _CELL_WIDTHS[-1]), F.lit(0.0))[:2]
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
+
+
+def _fit_once(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Weighted k-means from one k-means++ start. Fewer centres come back if there are fewer points."""
+    centres, odds = points[:0], weights
+    while len(centres) < count and odds.sum() > 0:
+        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+        odds = weights * _squared_distances(points, centres).min(axis=1)
+    for _ in range(_MAX_PASSES):
+        nearest = _squared_distances(points, centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return centres
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Weighted k-means from many k-means++ starts. Fewer centres come back if there are fewer points."""
+def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def from_one_start() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < count and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            shares = (nearest == np.unique(nearest)[:, None]) * weights
-            previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    return min((from_one_start() for _ in range(STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    fits = (_fit_once(points, weights, count, random) for _ in range(STARTS))
+    return min(fits, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
 
 
 def _nearest(centres: np.ndarray) -> tuple[Column, Column]:
@@ -82,6 +86,17 @@ def _nearest(centres: np.ndarray) -> tuple[Column, Column]:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int"), F.array_min(distances)
 
 
+def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """K-means passes over all points, until one gains less than a thousandth of the error."""
+    for _ in range(_MAX_PASSES):
+        means, sizes, error = _means(points, *_nearest(centres))
+        gain = sizes @ _squared_distances(means, centres).min(axis=1)
+        centres = means
+        if gain <= 1e-3 * error + 1e-12:
+            break
+    return centres
+
+
 def cluster_tickers(days: DataFrame, count: int = 4) -> DataFrame:
     """Each ticker with a long enough history and its `cluster_no`, which rises with overnight risk."""
     profiles = days.groupBy("ticker").agg(
@@ -90,16 +105,9 @@ def cluster_tickers(days: DataFrame, count: int = 4) -> DataFrame:
         *(F.stddev(f"log_{part}").alias(f"{part}_spread") for part in COMPONENTS),
     )
     points = _standardised(snapshot(profiles.where(F.col("day_count") >= MIN_DAYS)))
-    summary = _summary(points)
-    centres = best_centres(summary[:, :-1], summary[:, -1], count) if len(summary) else np.zeros((1, len(FEATURES)))
-
-    for _ in range(_MAX_PASSES if len(summary) else 0):
-        cluster, distance = _nearest(centres)
-        totals = _totals(points, cluster, F.sum(distance))
-        means, sizes, errors = totals[:, :-2], totals[:, -2], totals[:, -1]
-        gain = sizes @ ((means[:, None, :] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = means
-        if gain <= 1e-3 * errors.sum() + 1e-12:
-            break
+    cells, sizes = _summary(points)
+    if len(cells) == 0:
+        return points.select("ticker", "day_count", F.lit(0).alias("cluster_no"))
+    centres = _refine(points, _best_start(cells, sizes, count))
     by_risk = centres[np.argsort(centres[:, FEATURES.index("overnight_spread")], kind="stable")]
     return points.select("ticker", "day_count", _nearest(by_risk)[0].alias("cluster_no"))

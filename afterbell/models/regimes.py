@@ -19,8 +19,10 @@ MIN_DATES = 60
 # Splits and bad prints are limited twice: per instrument as log returns, per country in standard deviations.
 LARGEST_MOVE = 0.1
 LARGEST_SURPRISE = 4.5
-# Made-up transition counts that favour spells of weeks over single odd days.
+# Prior transition counts, which favour spells of weeks over single odd days.
 _PRIOR_TRANSITIONS = np.array([[50.0, 1.0], [1.0, 50.0]])
+# Where the two states start, relative to the variance of the whole series.
+_FIRST_VARIANCES = (0.7, 2.0)
 _MAX_STEPS = 100
 
 
@@ -34,6 +36,20 @@ def _running_products(matrices: np.ndarray) -> np.ndarray:
     return matrices
 
 
+def _forward_backward(squares: np.ndarray, variances: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, float]:
+    """Per date, the probability of each pair of yesterday's and today's state; and the log likelihood."""
+    log_density = -0.5 * (np.log(variances).sum(axis=1) + squares @ (1 / variances).T)
+    peak = log_density.max(axis=1, keepdims=True)
+    # steps[t, i, j] weighs going from state i to state j and then seeing the moves of date t.
+    steps = transitions * np.exp(log_density - peak)[:, None, :]
+    given_past = _running_products(steps).sum(axis=1)
+    given_past /= given_past.sum(axis=1, keepdims=True)
+    future = _running_products(steps[::-1].transpose(0, 2, 1)).sum(axis=1)[::-1]
+    reached = np.vstack([[0.5, 0.5], given_past[:-1]])[:, :, None] * steps
+    pairs = reached * np.vstack([future[1:], [1.0, 1.0]])[:, None, :]
+    return pairs / pairs.sum(axis=(1, 2), keepdims=True), np.log(reached.sum(axis=(1, 2))).sum() + peak.sum()
+
+
 def stress_probabilities(moves: np.ndarray) -> np.ndarray:
     """The probability of the stressed state on each date, by Baum-Welch on rows of standardised moves.
 
@@ -41,26 +57,15 @@ def stress_probabilities(moves: np.ndarray) -> np.ndarray:
     """
     squares = np.minimum(moves**2, LARGEST_SURPRISE**2) + 1e-6
     overall = squares.mean(axis=0)
-    variances = np.outer([0.7, 2.0], overall)
-    transitions = _PRIOR_TRANSITIONS / _PRIOR_TRANSITIONS.sum(axis=1, keepdims=True)
-    likelihood = -np.inf
+    variances, counts, likelihood = np.outer(_FIRST_VARIANCES, overall), _PRIOR_TRANSITIONS, -np.inf
     for _ in range(_MAX_STEPS):
-        log_density = -0.5 * (np.log(variances).sum(axis=1) + squares @ (1 / variances).T)
-        peak = log_density.max(axis=1, keepdims=True)
-        steps = transitions * np.exp(log_density - peak)[:, None, :]
-        forward = _running_products(steps).sum(axis=1)
-        forward /= forward.sum(axis=1, keepdims=True)
-        backward = _running_products(steps[::-1].transpose(0, 2, 1)).sum(axis=1)[::-1]
-        reached = np.vstack([[0.5, 0.5], forward[:-1]])[:, :, None] * steps
-        pairs = reached * np.vstack([backward[1:], [1.0, 1.0]])[:, None, :]
-        pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+        previous = likelihood
+        pairs, likelihood = _forward_backward(squares, variances, counts / counts.sum(axis=1, keepdims=True))
         states = pairs.sum(axis=1)
-
-        previous, likelihood = likelihood, np.log(reached.sum(axis=(1, 2))).sum() + peak.sum()
         if abs(likelihood - previous) < 1e-3:
             break
         counts = pairs.sum(axis=0) + _PRIOR_TRANSITIONS
-        transitions = counts / counts.sum(axis=1, keepdims=True)
+        # One average day is added to each state, so that neither can shrink onto a few flat days.
         variances = (states.T @ squares + overall) / (states.sum(axis=0)[:, None] + 1)
 
     one_state = -0.5 * len(squares) * (np.log(overall) + 1).sum()

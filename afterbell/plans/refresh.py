@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.dates import MonthRange
+from afterbell.functions.text import blank_to_null
 from afterbell.operators import returns
 from afterbell.operators.instruments import describe_tickers
 from afterbell.operators.quotes import requested_bars
 from afterbell.operators.requests import ticker_table
 from afterbell.plans.specs import BARS, INSTRUMENTS, RETURNS
-from afterbell.schemas import from_published, to_published
+from afterbell.schemas import BAR_KEY, from_published, to_published
 from afterbell.sources.tables import Table, TableSpec
 from afterbell.sources.warehouse import Warehouse
 
@@ -24,7 +25,7 @@ DAILY_RETURNS_VIEW = "daily_returns"
 
 def require_tickers(rows: DataFrame) -> None:
     """Spark's CSV reader ignores NOT NULL, so the key is checked by hand."""
-    if not rows.where(F.col("Ticker").isNull()).isEmpty():
+    if not rows.where(blank_to_null("Ticker").isNull()).isEmpty():
         raise ValueError("a staged row has no Ticker; the stored table was left as it is")
 
 
@@ -58,16 +59,12 @@ def ingest_instruments(
 
 
 def expose_returns(bars: DataFrame, instruments: DataFrame, has_repeats: bool = True) -> DataFrame:
-    """Name both inputs and the daily returns as SQL views, and compound the latter."""
-    spark = bars.sparkSession
-    bars.createOrReplaceTempView(BARS_VIEW)
-    instruments.createOrReplaceTempView(INSTRUMENTS_VIEW)
-    unique = spark.table(BARS_VIEW).select("ticker", "trade_date", *returns.RETURN_PRICES)
-    if has_repeats:
-        unique = returns.distinct_bars(unique)
-    returns.daily_ratios(unique).createOrReplaceTempView(DAILY_RETURNS_VIEW)
-    compounded = returns.with_cumulatives(spark.table(DAILY_RETURNS_VIEW).where(returns.is_return_row()))
-    return returns.finish_returns(compounded, spark.table(INSTRUMENTS_VIEW))
+    """The return table. Both inputs and the daily returns are left behind as views, to be queried in SQL."""
+    prices = returns.distinct_bars(bars) if has_repeats else bars.select(*BAR_KEY, *returns.RETURN_PRICES)
+    daily = returns.daily_ratios(prices)
+    for name, rows in {BARS_VIEW: bars, INSTRUMENTS_VIEW: instruments, DAILY_RETURNS_VIEW: daily}.items():
+        rows.createOrReplaceTempView(name)
+    return returns.finish_returns(returns.with_cumulatives(daily.where(returns.is_return_row())), instruments)
 
 
 def build_returns(

@@ -12,8 +12,7 @@ from afterbell.sources.landed import input_path
 from afterbell.sources.warehouse import Warehouse
 
 _BARS = f'SELECT ticker AS Ticker, trade_date AS "Date", {PUBLISHED_VALUES} FROM daily_bars'
-_INSTRUMENTS = """
-SELECT ticker AS Ticker, nullif(short_name, '') AS Name, nullif(country, '') AS Country FROM instruments"""
+_INSTRUMENTS = "SELECT ticker AS Ticker, short_name AS Name, country AS Country FROM instruments"
 
 
 def _published_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV staging files that keep every value exactly, and external tables over them."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,16 +9,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from afterbell.sources.scratch import broadcast_if_small, snapshot
 
-# Spark's defaults trim spaces, escape with backslashes and end a record at any line break.
+# Spark's defaults trim spaces, escape with backslashes, swallow NUL and end a record at any line break.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# With `enforceSchema` off, a header that differs from the schema is an error, not a silent column swap.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+_READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    # A header that differs from the schema is an error, not a silent swap of columns.
+    "enforceSchema": "false",
+    # An empty field is null anyway. Naming a text that never occurs keeps a quoted "" an empty string.
+    "nullValue": uuid.uuid4().hex,
+}
 # A file whose values may hold line breaks is read by one task, so files are kept short.
 _ROWS_PER_FILE = 2_000_000
 
@@ -28,7 +37,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read staged files back. An empty string comes back as null."""
+    """Read staged files back, without registering a table."""
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
 
 

@@ -1,13 +1,32 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, have a stream start with a state partition per core unless the session chose a number.
+
+    Every batch commits every state partition, and adaptive execution cannot merge the default 200.
+    """
+    if spark.conf.get(_PARTITIONS, None) or not spark.sparkContext.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 def start_job(
     warehouse: Warehouse,
@@ -31,11 +50,12 @@ def start_job(
             batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.queryName(warehouse.qualified(target.name))
         .option("checkpointLocation", warehouse.folder("checkpoints", target.name))
         .outputMode("update")
         .trigger(**trigger)
         .foreachBatch(apply_cached if stateful else apply)
-        .start()
     )
+    with _fitting_partitions(stream.sparkSession):
+        return writer.start()

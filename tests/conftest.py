@@ -10,7 +10,7 @@ from afterbell.sources.warehouse import Warehouse
 from tests import awkward_market
 
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=5, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 
@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
             # Not UTC, and with clock changes, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,6 +4,8 @@ import pytest
 
 from afterbell.cli import main
 from afterbell.queries import catalog
+from afterbell.queries.shared_sql import CURRENT_BARS, returns_sql
+from tests.comparing import assert_same_table, run_sql
 from tests.helpers import close_to, rows_of
 
 
@@ -21,7 +23,7 @@ def test_a_query_is_written_whole_and_never_over_existing_files(spark, awkward_d
         main(command, spark)
 
 
-def test_a_refresh_followed_by_a_monthly_update(spark, awkward_data, warehouse, capsys):
+def test_a_refresh_followed_by_an_update(spark, awkward_data, warehouse, capsys):
     where = ["--data-dir", str(awkward_data), "--warehouse", warehouse.location, "--namespace", warehouse.namespace]
     where += ["--grain", "month", "--shards", "2"]
     for _ in range(2):
@@ -31,5 +33,8 @@ def test_a_refresh_followed_by_a_monthly_update(spark, awkward_data, warehouse,
         "built: nothing, this refresh had finished",
     ]
     assert warehouse.read("returns").where("Date >= '2025-01-01'").isEmpty()
-    main(["update", *where, "--since-month", "2025-01"], spark)
-    assert not warehouse.read("returns").where("Date >= '2025-01-01'").isEmpty()
+    main(["update", *where], spark)
+    whole_feed = run_sql(awkward_data, f"WITH {returns_sql(CURRENT_BARS)} SELECT overnight_cumul FROM compounded")
+    assert_same_table(
+        warehouse.read("returns").selectExpr("OvernigtReturnCumul AS overnight_cumul").toArrow(), whole_feed
+    )

@@ -1,5 +1,7 @@
 """Every query against its SQL or, where it has none, against a brute-force solution."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from afterbell.queries import catalog, plain_sql
@@ -7,38 +9,42 @@ from tests.brute_force import CHECKS
 from tests.comparing import assert_same_table, run_sql
 
 QUERIES = catalog()
-# These collect summaries or iterate, so they take other paths when there is nothing to work on.
-NEED_CARE_WHEN_EMPTY = sorted(
-    {*CHECKS, "full_refresh", "upsert_bars", "tail_risk", "link_renamed_tickers", "stream_late_runs"}
-)
-
-
-def check(spark, name, data_dir) -> int:
-    result = QUERIES[name](spark, str(data_dir)).toArrow()
+# Column types cannot be detected from files without rows.
+NEEDS_ROWS = {"csv_external_inferred"}
+CASES = [
+    *(pytest.param("awkward_data", name) for name in QUERIES),
+    *(pytest.param("sample_data", name, marks=pytest.mark.sample) for name in QUERIES),
+    *(pytest.param("empty_data", name) for name in QUERIES if name not in NEEDS_ROWS),
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of all selected cases, as futures. One small query leaves most cores idle, so four run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark.newSession(), str(data_dir)).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.originalname == test_query.__name__]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query(results, request, data, name):
+    result, data_dir = results.pop((data, name)).result(), request.getfixturevalue(data)
+    assert (result.num_rows == 0) == (data == "empty_data")
     if name in CHECKS:
         CHECKS[name](result.to_pandas(), data_dir)
     else:
         assert_same_table(result, run_sql(data_dir, plain_sql(QUERIES[name])))
-    return result.num_rows
 
 
 def test_every_query_is_described_and_has_one_way_of_being_checked():
     for name, query in QUERIES.items():
         assert query.__doc__, name
         assert (plain_sql(query) is None) == (name in CHECKS), name
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_awkward_market(spark, awkward_data, name):
-    assert check(spark, name, awkward_data) > 0
-
-
-@pytest.mark.sample
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_data(spark, sample_data, name):
-    assert check(spark, name, sample_data) > 0
-
-
-@pytest.mark.parametrize("name", NEED_CARE_WHEN_EMPTY)
-def test_on_empty_tables(spark, empty_data, name):
-    assert check(spark, name, empty_data) == 0

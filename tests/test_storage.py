@@ -33,15 +33,11 @@ def data_files(table: Table) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
 
 
-@given(
-    st.lists(st.tuples(st.text(min_size=1), st.none() | st.floats(allow_nan=False, allow_infinity=False)), max_size=40)
-)
-@example(
-    [
-        (text, 1e-320)
-        for text in ['a,"b"', " a  b ", " ", "\\", '\\"', "#", "a\r\nb\rc\n", "\0", "\ufeffx", "name", "null"]
-    ]
-)
+TRICKY_TEXTS = ['a,"b"', " a  b ", " ", "", None, "\\", '\\"', "#", "a\r\nb\rc\n", '"\0', "\ufeffx", "name", "null"]
+
+
+@given(st.lists(st.tuples(st.text(), st.none() | st.floats(allow_nan=False, allow_infinity=False)), max_size=40))
+@example([(text, number) for text in TRICKY_TEXTS for number in (1e-320, None)])
 def test_any_text_and_number_survives_staging(spark, warehouse, rows):
     frame = spark.createDataFrame(rows, "name string, number double")
     assert rows_of(warehouse.expose("rows", warehouse.stage("rows", frame), frame.schema)) == rows_of(frame)
@@ -181,15 +177,26 @@ def test_a_new_catalog_finds_the_table_but_not_under_another_layout(spark, wareh
             Warehouse(spark, warehouse.namespace, warehouse.location, layout).table(PRICES).upsert(prices(STORED), KEY)
 
 
-def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
-    named = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
-    assert all(named in path for path in scratch.snapshot(spark.range(3)).inputFiles())
+def cluster_session(settings: dict) -> SimpleNamespace:
+    """A stand-in for a session on a cluster, which the tests cannot start."""
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(
-        conf=SimpleNamespace(get=lambda key, default: default),
-        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
-    )
+def test_a_cluster_must_name_its_shared_folder():
+    assert scratch.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(cluster_session({}))
+
+
+def test_scratch_data_lies_in_the_shared_folder(spark):
+    folder = scratch.shared_folder(spark).split(":")[-1].strip("/")
+    assert all(folder in path for path in scratch.snapshot(spark.range(3)).inputFiles())
+
+
+def test_only_a_side_that_measures_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1000)
+    small, large = (
+        executed_plan(spark.range(9).join(scratch.broadcast_if_small(spark.range(n)), "id")) for n in (9, 999)
+    )
+    assert "BroadcastHashJoin" in small and "Broadcast" not in large

@@ -55,6 +55,7 @@ def test_only_one_complete_json_object_is_readable(spark):
         '{"name": "a"},{"_seal": "1"}]',
         "{'name': 'a'}",
         '{"name": "a",}',
+        '{"name": "raw tab, no closing quote\t, "x": {}}',
         '{"name": "a", "x": NaN}',
         '{"name": "a", "x": "bad \\q escape"}',
     ]
