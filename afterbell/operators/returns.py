@@ -106,7 +106,7 @@ def return_table(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 def final_values(rows: DataFrame) -> DataFrame:
     """Per ticker, the span of its return rows and what each component compounded to."""
     return rows.groupBy("ticker").agg(
-        F.count("*").alias("day_count"),
+        F.count("trade_date").alias("day_count"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         *(compound(part).alias(f"{part}_cumul") for part in COMPONENTS),

@@ -8,10 +8,11 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
-        resolved = self._jvm.org.apache.hadoop.fs.Path(path)
+        resolved = self._path_class(path)
         return resolved.getFileSystem(self._conf), resolved
 
     def absolute(self, path: str) -> str:
@@ -29,9 +30,17 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
-    def data_names(self, folder: str) -> list[str]:
-        """The entries that Spark does not take for hidden."""
-        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
+    def any_data_name(self, folder: str) -> str | None:
+        """Some entry of a folder that Spark does not take for hidden. A large folder is not listed to its end."""
+        system, resolved = self._resolve(folder)
+        if not system.exists(resolved):
+            return None
+        entries = system.listStatusIterator(resolved)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        return None
 
     def make_folder(self, folder: str) -> None:
         system, resolved = self._resolve(folder)

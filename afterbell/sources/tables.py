@@ -179,12 +179,12 @@ class Table:
     def _check_layout(self) -> None:
         folder = self.path
         for expected in [*self._partitions, None]:
-            names = self._files.data_names(folder)
-            if not names:
+            name = self._files.any_data_name(folder)
+            if name is None:
                 return
-            if (names[0].partition("=")[0] if "=" in names[0] else None) != expected:
+            if (name.partition("=")[0] if "=" in name else None) != expected:
                 raise ValueError(f"{self.name} is not partitioned by {list(self._partitions)}; replace it first")
-            folder = f"{folder}/{names[0]}"
+            folder = f"{folder}/{name}"
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders that rows belong in. The calendar and the shard count bound their number."""
@@ -195,7 +195,7 @@ class Table:
         return sorted(row[0] for row in found.select(F.concat_ws("/", *parts)).collect())
 
     def _stored(self, folders: Sequence[str]) -> list[str]:
-        return [folder for folder in folders if self._files.data_names(f"{self.path}/{folder}")]
+        return [folder for folder in folders if self._files.any_data_name(f"{self.path}/{folder}")]
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))

@@ -11,7 +11,7 @@ from afterbell.schemas import BAR_KEY, BAR_VALUE_TYPES
 from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
 from afterbell.streaming.history import bar_revisions, revised_histories
-from afterbell.streaming.runner import start_job
+from afterbell.streaming.runner import cached, start_job
 
 ALERT_BELOW = 0.95
 ALERT_ABOVE = 1.05
@@ -35,13 +35,14 @@ ALERTS = TableSpec(
     BAR_KEY,
     "trade_date",
 )
+BREADTH_KEY = ("country", "trade_date")
 # Ratios are summed as decimals, so taking a corrected bar out again leaves no rounding error behind.
 _EXACT_SUM = "decimal(38, 15)"
 BREADTH = TableSpec(
     "country_breadth",
     f"country string, trade_date date, ticker_count bigint, up_count bigint, intraday_sum {_EXACT_SUM}, "
     "batch_id bigint",
-    ("country", "trade_date"),
+    BREADTH_KEY,
     "trade_date",
 )
 
@@ -61,10 +62,12 @@ def start_running_returns(warehouse: Warehouse, quotes: DataFrame, interval: str
     table = warehouse.table(RUNNING_RETURNS)
 
     def apply(histories: DataFrame, _: int) -> None:
-        totals = returns.final_values(returns.with_ratios(histories).where(returns.is_return_row()))
-        table.upsert(totals, ["ticker"], replacing=histories.select("ticker").distinct())
+        # Other rows are blanked and not dropped, so that a ticker which has lost its returns still shows up.
+        blanked = {name: F.when(returns.is_return_row(), F.col(name)) for name in ("trade_date", "intraday")}
+        with cached(returns.final_values(returns.with_ratios(histories).withColumns(blanked))) as totals:
+            table.upsert(totals.where(F.col("day_count") > 0), ["ticker"], replacing=totals)
 
-    return start_job(warehouse, RUNNING_RETURNS, revised_histories(quotes), apply, interval, stateful=True)
+    return start_job(warehouse, RUNNING_RETURNS, revised_histories(quotes), apply, interval)
 
 
 def overnight_alerts(bars: DataFrame) -> DataFrame:
@@ -83,10 +86,36 @@ def start_overnight_alerts(warehouse: Warehouse, quotes: DataFrame, interval: st
     """Keep the table of standing alerts. One that a correction or a late bar undoes is deleted."""
     table = warehouse.table(ALERTS)
 
-    def apply(changes: DataFrame, _: int) -> None:
-        table.upsert(changes.where(F.col("weight") > 0), BAR_KEY, replacing=changes)
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch) as changes:
+            table.upsert(changes.where(F.col("weight") > 0), BAR_KEY, replacing=changes)
+
+    return start_job(warehouse, ALERTS, overnight_alerts(bar_revisions(quotes)), apply, interval)
+
+
+def _breadth_changes(revisions: DataFrame, instruments: DataFrame) -> DataFrame:
+    """What retracted and new bars take from and add to each country and date."""
+    weight = F.col("weight")
+    return (
+        with_country(returns.with_ratios(revisions), instruments, "left")
+        .groupBy(*BREADTH_KEY)
+        .agg(
+            F.sum(weight).alias("ticker_count"),
+            F.sum(F.when(F.col("close_price") >= F.col("open_price"), weight).otherwise(0)).alias("up_count"),
+            F.sum((weight * F.col("intraday")).try_cast(_EXACT_SUM)).alias("intraday_sum"),
+        )
+    )
+
 
-    return start_job(warehouse, ALERTS, overnight_alerts(bar_revisions(quotes)), apply, interval, stateful=True)
+def _add_once(stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's changes to the stored sums, except to rows whose `batch_id` shows that they have them."""
+    is_stored, is_replay = F.col("batch_id").isNotNull(), F.max("batch_id") >= batch_id
+    sums = (
+        F.when(is_replay, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
+        for name in changes.drop(*BREADTH_KEY).columns
+    )
+    both = stored.unionByName(changes, allowMissingColumns=True)
+    return both.groupBy(*BREADTH_KEY).agg(*sums, F.lit(batch_id).cast("long").alias("batch_id"))
 
 
 def start_country_breadth(
@@ -94,32 +123,13 @@ def start_country_breadth(
 ) -> StreamingQuery:
     """Keep counts of rising instruments per country and date. `instruments` must not change during the job's life."""
     table = warehouse.table(BREADTH)
-    key, weight = ("country", "trade_date"), F.col("weight")
-    changes = {
-        "ticker_count": weight.cast("long"),
-        "up_count": F.when(F.col("close_price") >= F.col("open_price"), weight).otherwise(0).cast("long"),
-        "intraday_sum": (weight * F.col("intraday")).try_cast(_EXACT_SUM),
-    }
 
     def apply(revisions: DataFrame, batch_id: int) -> None:
-        deltas = with_country(returns.with_ratios(revisions), instruments, "left").select(
-            *key, *(change.alias(name) for name, change in changes.items())
-        )
-
-        def add(stored: DataFrame) -> DataFrame:
-            # A row that carries this batch's number already includes it: the batch is being replayed.
-            is_stored, is_applied = F.col("batch_id").isNotNull(), F.max("batch_id") >= batch_id
-            totals = (
-                F.when(is_applied, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-                for name in changes
-            )
-            both = stored.unionByName(deltas, allowMissingColumns=True)
-            return both.groupBy(*key).agg(*totals, F.lit(batch_id).cast("long").alias("batch_id"))
-
-        table.merge(deltas, add)
+        with cached(_breadth_changes(revisions, instruments)) as changes:
+            table.merge(changes, lambda stored: _add_once(stored, changes, batch_id))
 
     priced = bar_revisions(quotes).where(F.least("open_price", "close_price") > 0)
-    return start_job(warehouse, BREADTH, priced, apply, interval, stateful=True)
+    return start_job(warehouse, BREADTH, priced, apply, interval)
 
 
 def read_breadth(warehouse: Warehouse) -> DataFrame:

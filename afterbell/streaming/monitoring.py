@@ -8,7 +8,7 @@ from afterbell.functions.dates import count_dates, epoch_micros
 from afterbell.operators.quotes import is_complete
 from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
-from afterbell.streaming.runner import start_job
+from afterbell.streaming.runner import cached, start_job
 
 ON_TIME_SECONDS = 1800
 
@@ -16,7 +16,11 @@ DELIVERY = ("window_start", "run_id", "ticker")
 COUNTS = ("landed_rows", "distinct_rows", "incomplete_rows")
 _COUNT_TYPES = ", ".join(f"{name} bigint" for name in COUNTS)
 
-DELIVERIES = TableSpec("feed_deliveries", f"window_start timestamp_ntz, run_id bigint, ticker string, {_COUNT_TYPES}")
+DELIVERIES = TableSpec(
+    "feed_deliveries",
+    f"window_start timestamp_ntz, run_id bigint, ticker string, {_COUNT_TYPES}",
+    date_column="window_start",
+)
 FEED_HEALTH = TableSpec(
     "feed_health", f"window_start timestamp_ntz, {_COUNT_TYPES}, run_count bigint", date_column="window_start"
 )
@@ -53,15 +57,17 @@ def start_feed_health(warehouse: Warehouse, quotes: DataFrame, interval: str | N
     """Keep hourly counts of landed, distinct and incomplete quotes, recounting only the hours that a batch touches."""
     log, health = warehouse.table(DELIVERIES), warehouse.table(FEED_HEALTH)
 
-    def apply(changed: DataFrame, _: int) -> None:
-        log.append(changed)
-        # A batch covers a short span of time, so literal bounds let the scan skip most of the log's files.
-        span = changed.agg(F.min("window_start").cast("string"), F.max("window_start").cast("string")).first()
-        nearby = log.read().where(F.col("window_start").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))
-        touched = nearby.join(changed.select("window_start").distinct(), "window_start", "left_semi")
-        health.upsert(hourly_health(touched), ["window_start"], replacing=changed)
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch) as changed:
+            log.append(changed)
+            hours = changed.select("window_start").distinct()
+            # A batch covers a short span of time, so literal bounds let the scan skip most of the log's files.
+            span = hours.agg(F.min("window_start").cast("string"), F.max("window_start").cast("string")).first()
+            is_near = F.col("window_start").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+            touched = log.read_near(hours).where(is_near).join(hours, "window_start", "left_semi")
+            health.upsert(hourly_health(touched), ["window_start"], replacing=hours)
 
-    return start_job(warehouse, FEED_HEALTH, count_deliveries(quotes), apply, interval, stateful=True)
+    return start_job(warehouse, FEED_HEALTH, count_deliveries(quotes), apply, interval)
 
 
 def run_delays(requests: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -92,7 +98,8 @@ def start_run_delays(
     """Keep the table of run delays as either stream advances."""
     table = warehouse.table(RUN_DELAYS)
 
-    def apply(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, ["run_id"])
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch) as changed:
+            table.upsert(changed, ["run_id"])
 
-    return start_job(warehouse, RUN_DELAYS, run_delays(requests, quotes), apply, interval, stateful=True)
+    return start_job(warehouse, RUN_DELAYS, run_delays(requests, quotes), apply, interval)

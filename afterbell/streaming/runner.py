@@ -28,34 +28,34 @@ def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_PARTITIONS)
 
 
+@contextmanager
+def cached(changes: DataFrame) -> Iterator[DataFrame]:
+    """Hold what a batch comes to while it is written. Reading the batch itself again would update its state again."""
+    changes.persist()
+    try:
+        yield changes
+    finally:
+        changes.unpersist()
+
+
 def start_job(
     warehouse: Warehouse,
     target: TableSpec,
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
     interval: str | None,
-    stateful: bool = False,
 ) -> StreamingQuery:
     """Hand each batch of a stream, with its number, to `apply`.
 
-    Without an `interval` such as "1 minute", the job takes in what has landed and stops. The
-    batch of a stateful stream is cached, so that its state is updated once however often it is read.
+    Without an `interval` such as "1 minute", the job takes in what has landed and stops.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.queryName(warehouse.qualified(target.name))
         .option("checkpointLocation", warehouse.folder("checkpoints", target.name))
         .outputMode("update")
         .trigger(**trigger)
-        .foreachBatch(apply_cached if stateful else apply)
+        .foreachBatch(apply)
     )
     with _fitting_partitions(stream.sparkSession):
         return writer.start()

@@ -77,6 +77,7 @@ def test_lines_of_staged_files_keep_their_numbers_when_a_file_is_split(spark, tm
     assert found == [(run_id, *line) for run_id, lines in files.items() for line in enumerate(lines, 1)]
 
 
+# Made-up attacks, which must never reach SQL or a path.
 @pytest.mark.parametrize("name", ["a; DROP TABLE b", "../up", "", "a.b"])
 def test_only_plain_names_are_accepted(warehouse, name):
     with pytest.raises(ValueError, match="identifier"):
