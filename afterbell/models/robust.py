@@ -17,7 +17,6 @@ MIN_OBSERVATIONS = 20
 HUBER_LIMIT = 2
 HUBER_TOLERANCE = 1e-10
 RESAMPLES = 8000
-_RESAMPLES_AT_ONCE = 500
 
 
 def _huber_step(pools: DataFrame, state: DataFrame) -> DataFrame:
@@ -65,8 +64,8 @@ def robust_ratios(days: DataFrame, instruments: DataFrame) -> DataFrame:
 def _resample(daily: pd.DataFrame) -> pd.DataFrame:
     values = daily.sort_values("trade_date")["advantage"].to_numpy()
     random = np.random.default_rng(0)
-    draws = (random.choice(values, (_RESAMPLES_AT_ONCE, len(values))) for _ in range(RESAMPLES // _RESAMPLES_AT_ONCE))
-    low, high = np.percentile(np.concatenate([draw.mean(axis=1) for draw in draws]), [2.5, 97.5])
+    means = [values[random.integers(len(values), size=len(values))].mean() for _ in range(RESAMPLES)]
+    low, high = np.percentile(means, [2.5, 97.5])
     return daily.iloc[:1][["region_name"]].assign(
         date_count=len(values), mean_difference=values.mean(), ci_low=low, ci_high=high
     )

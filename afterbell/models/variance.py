@@ -31,6 +31,12 @@ def _discounted_sums(shocks: np.ndarray, betas: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _losses(squares: np.ndarray, alphas: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Twice the negative log likelihood of each alpha, under the beta that gave `sums`."""
+    variances = 1 + np.outer(alphas, sums[:-1])
+    return (np.log(variances) + squares / variances).sum(axis=1)
+
+
 def fit_garch(squares: np.ndarray) -> tuple[float, float, float]:
     """Alpha, beta and the next variance for squared returns that have been scaled to a mean of 1."""
     ranges = np.array([_LOG_DECAY_RANGE, _LOG_SHARE_RANGE])
@@ -39,13 +45,14 @@ def fit_garch(squares: np.ndarray) -> tuple[float, float, float]:
         log_decays, log_shares = (np.linspace(low, high, points) for low, high in box)
         betas = np.minimum(1 - np.exp(log_decays), MAX_PERSISTENCE)
         alphas = (MAX_PERSISTENCE - betas)[:, None] * np.exp(log_shares) * (1 - 1e-12)
-        variances = 1 + alphas[:, :, None] * _discounted_sums(squares - 1, betas)[:, None, :]
-        fitted = variances[:, :, :-1]
-        row, column = np.unravel_index((np.log(fitted) + squares / fitted).sum(axis=2).argmin(), alphas.shape)
+        sums = _discounted_sums(squares - 1, betas)
+        losses = [_losses(squares, *of_beta) for of_beta in zip(alphas, sums)]
+        row, column = np.unravel_index(np.argmin(losses), alphas.shape)
+        # The next grid covers the cells around the best point.
         best, step = np.array([log_decays[row], log_shares[column]]), (box[:, 1] - box[:, 0]) / (points - 1)
         box = np.clip(np.column_stack([best - step, best + step]), ranges[:, :1], ranges[:, 1:])
         points = _ZOOM_GRID
-    return alphas[row, column], betas[row], variances[row, column, -1]
+    return alphas[row, column], betas[row], 1 + alphas[row, column] * sums[row, -1]
 
 
 def _fit_each(histories: pd.Series) -> pd.DataFrame:

@@ -107,12 +107,13 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95, part
             {"id": ids.repeat(positions.shape[1]), "peer": ids[positions.ravel()], "similarity": scores.ravel()}
         )
 
-    # Of identical vectors a few are enough to search: the rest have those as their exact neighbours.
-    twin_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    # Of vectors that differ by rounding error at most, a few are enough to search. They are the neighbours of the rest.
+    points = points.withColumn("shape", F.transform("vector", lambda entry: F.floor(entry * 1e10 + 0.5)))
+    twin_no = F.row_number().over(Window.partitionBy("shape").orderBy("id"))
     kept = snapshot(points.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1))
-    twins = kept.where(F.col("twin_no") <= count).select(F.col("id").alias("peer"), "vector")
+    twins = kept.where(F.col("twin_no") <= count).select(F.col("id").alias("peer"), "shape")
     left_out = points.join(kept, "id", "left_anti")
-    surplus = left_out.join(twins, "vector").select("id", "peer", F.lit(1.0).alias("similarity"))
+    surplus = left_out.join(twins, "shape").select("id", "peer", F.lit(1.0).alias("similarity"))
 
     searched = kept.select("id", "vector")
     size = searched.count()

@@ -1,7 +1,8 @@
 """Linear algebra on a matrix with a row per ticker and a column per date.
 
 Tickers are unbounded and stay on the executors. Dates are bounded by the calendar, so problems are
-reduced to the date-by-date matrix XᵀX, and only vectors over dates ever leave the cluster.
+reduced to the date-by-date matrix XᵀX. Spark does the work that grows with the tickers; what is
+collected, that matrix or its product with a vector, depends on the number of dates alone.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +21,20 @@ type Multiply = Callable[[np.ndarray], np.ndarray]
 
 # Up to this many dates XᵀX is at most 128 MB and is built in one pass. Beyond, each product is a pass.
 MAX_DENSE_DATES = 4096
-_TICKERS_PER_BLOCK = 512
+_CELLS_PER_BLOCK = 1 << 21
+
+
+def _dense_blocks(batches: Iterator[pd.DataFrame], days: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of `days` and `values` as consecutive slices of the matrix, with zeros on the other days."""
+    height = max(1, _CELLS_PER_BLOCK // len(days))
+    for batch in batches:
+        for start in range(0, len(batch), height):
+            part = batch.iloc[start : start + height]
+            rows = np.repeat(np.arange(len(part)), part["days"].map(len))
+            columns = np.searchsorted(days, np.concatenate(part["days"].to_numpy()))
+            block = np.zeros((len(part), len(days)))
+            block[rows, columns] = np.concatenate(part["values"].to_numpy())
+            yield block
 
 
 class Panel:
@@ -63,18 +77,10 @@ class Panel:
         days = self.days
 
         def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = None
-            for batch in batches:
-                for start in range(0, len(batch), _TICKERS_PER_BLOCK):
-                    part = batch.iloc[start : start + _TICKERS_PER_BLOCK]
-                    block = np.zeros((len(part), len(days)))
-                    row = np.repeat(np.arange(len(part)), part["days"].map(len))
-                    block[row, np.searchsorted(days, np.concatenate(part["days"].values))] = np.concatenate(
-                        part["values"].values
-                    )
-                    product = (block.T if left is None else left @ block.T) @ block
-                    total = product if total is None else np.add(total, product, out=total)
-            if total is not None:
+            total = 0
+            for block in _dense_blocks(batches, days):
+                total += (block.T if left is None else left @ block.T) @ block
+            if np.ndim(total):
                 yield pd.DataFrame({"row": range(len(total)), "sums": list(total)})
 
         sums = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))

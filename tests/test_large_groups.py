@@ -105,9 +105,9 @@ def points_of(spark, vectors: pd.DataFrame):
     return snapshot(spark.createDataFrame(list(zip(vectors.index, unit.tolist())), "id string, vector array<double>"))
 
 
-def test_neighbours_with_split_cells_and_a_third_of_all_vectors_identical(spark):
+def test_neighbours_with_split_cells_and_a_third_of_all_vectors_alike(spark):
     vectors = np.random.default_rng(0).normal(size=(1500, 12))
-    vectors[1000:] = vectors[0]
+    vectors[1000:] = np.outer(np.arange(1, 501), vectors[0])
     vectors = pd.DataFrame(vectors, index=[f"v{n}" for n in range(len(vectors))])
     found = nearest_neighbours(points_of(spark, vectors), 5, part_size=40).toPandas()
     assert neighbour_recall(found, vectors, 5) >= 0.93
