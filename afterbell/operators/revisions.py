@@ -9,7 +9,8 @@ from afterbell.functions.ratios import intraday_ratio, overnight_ratio
 from afterbell.operators import returns
 from afterbell.operators.quotes import complete_quotes
 from afterbell.operators.requests import tickers_per_run, with_date_bounds
-from afterbell.schemas import BAR_KEY, BAR_VALUES, COMPONENTS
+from afterbell.schemas import BAR_KEY, BAR_VALUES, COMPONENTS, DOWNLOAD_ORDER
+from afterbell.sources.scratch import broadcast_if_small
 
 VERSIONS = ("old", "new")
 
@@ -25,6 +26,17 @@ def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def newer_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming bars that are new or come from a later download than the stored ones; the latter are `is_update`."""
+    download, before = F.struct(*DOWNLOAD_ORDER), F.col("before")
+    known = stored.select(*BAR_KEY, download.alias("before"))
+    return (
+        incoming.join(known, list(BAR_KEY), "left")
+        .where(before.isNull() | (download > before))
+        .select(*incoming.columns, before.isNotNull().alias("is_update"))
+    )
+
+
 def restated_ratios(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """The bars whose ratios change when corrections are applied, with the old and the new ratios.
 
@@ -32,7 +44,7 @@ def restated_ratios(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     prices = F.struct(*returns.RETURN_PRICES)
     both = (
-        stored.join(corrections.select("ticker").distinct(), "ticker", "left_semi")
+        stored.join(broadcast_if_small(corrections.select("ticker").distinct()), "ticker", "left_semi")
         .select(*BAR_KEY, prices.alias("old"))
         .join(corrections.select(*BAR_KEY, prices.alias("new")), list(BAR_KEY), "left")
         .withColumn("new", F.coalesce("new", "old"))

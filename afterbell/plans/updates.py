@@ -36,11 +36,11 @@ def _with_actions(table: Table, changes: DataFrame, key: list[str]) -> DataFrame
 def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Merge landed quotes into the bar table; return all its bars with what the merge did to each.
 
-    Only partitions with a real change are rewritten, so merging the same quotes again writes no bar.
+    Only partitions in which a stored bar changes are rewritten, and merging the same quotes again writes no bar.
     """
     bars = warehouse.table(specs.BARS)
     changes = warehouse.table(specs.BAR_CHANGES).replace(_feed_changes(bars, quotes))
-    bars.upsert(to_published(changes), specs.PUBLISHED_KEY)
+    bars.apply_changes(to_published(changes), specs.PUBLISHED_KEY, is_update=F.col("merge_action") == "updated")
     return _with_actions(bars, changes, list(BAR_KEY)).select(*BAR_KEY, *BAR_VALUES, "merge_action")
 
 
@@ -51,7 +51,7 @@ def apply_corrections(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     corrections = warehouse.table(specs.BAR_CHANGES).replace(updates)
     restated = revisions.restated_ratios(from_published(bars.read()), corrections)
     report = warehouse.table(specs.RESTATED_RETURNS).replace(restated)
-    bars.upsert(to_published(corrections), specs.PUBLISHED_KEY)
+    bars.apply_changes(to_published(corrections), specs.PUBLISHED_KEY, is_update=F.lit(True))
     return report
 
 

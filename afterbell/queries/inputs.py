@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.operators import returns
 from afterbell.operators.instruments import ticker_regions
 from afterbell.operators.requests import requested_tickers
-from afterbell.sources.landed import read_input
+from afterbell.sources.files import Files
+from afterbell.sources.landed import input_path, read_input
+from afterbell.sources.tables import Layout
+from afterbell.sources.warehouse import Warehouse
 
 START_MONTH = "2020-01"
 END_MONTH = "2025-01"
@@ -16,7 +19,7 @@ TEST_FROM_YEAR = 2024
 
 
 class Inputs:
-    """The tables of a data folder, and the forms of them that queries start from. Nothing is computed here."""
+    """The tables of a data folder, and the forms of them that queries start from."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -25,6 +28,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
+    def warehouse_for(self, name: str) -> Warehouse:
+        """A temporary warehouse whose partitions suit a table as large as the named one."""
+        size = Files(self._spark).size(input_path(self._data_dir, name))
+        return Warehouse.temporary(self._spark, Layout.fitting(size))
+
     def lines(self, name: str) -> DataFrame:
         """Staged lines, on all cores. They compress so well that a file can hold too much parsing for its tasks."""
         lines, cores = self.table(name), self._spark.sparkContext.defaultParallelism

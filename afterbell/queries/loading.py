@@ -38,7 +38,8 @@ def full_refresh(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Rebuild bars, instruments and returns, by default of every requested ticker, and read the return table."""
-    data, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    data = Inputs(spark, data_dir)
+    warehouse = warehouse or data.warehouse_for("quote_feed")
     wanted = data.tickers() if tickers is None else tickers
     refresh.refresh(warehouse, data.quotes(), data.records(), data.fallback(), wanted, start_month, end_month)
     return warehouse.table(specs.RETURNS).read()
@@ -52,7 +53,8 @@ def resume_stopped_refresh(
     spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH
 ) -> DataFrame:
     """Refresh in two attempts, the first ending after the bar table, and count what each instrument got."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("quote_feed")
     arguments = (warehouse, data.quotes(), data.records(), data.fallback(), data.tickers(), start_month, end_month)
     refresh.refresh(*arguments, refresh_id="resumed", stop_after=specs.BARS.name)
     refresh.refresh(*arguments, refresh_id="resumed")
@@ -75,7 +77,7 @@ def ingest_price_history(
     """Load the latest complete quote of each requested ticker and date into the bar table, by way of CSV."""
     data = Inputs(spark, data_dir)
     wanted = data.tickers() if tickers is None else tickers
-    return refresh.ingest_prices(Warehouse.temporary(spark), data.quotes(), wanted, start_month, end_month)
+    return refresh.ingest_prices(data.warehouse_for("quote_feed"), data.quotes(), wanted, start_month, end_month)
 
 
 INGEST_PRICE_HISTORY_SQL = f"""
@@ -212,8 +214,7 @@ FROM bounded"""
 def returns_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all triggers in one job: each run's returns come from its own download, tickers and months."""
     data = Inputs(spark, data_dir)
-    requests = data.requests()
-    return updates.serve_runs(Warehouse.temporary(spark), requests, data.quotes())
+    return updates.serve_runs(data.warehouse_for("quote_feed"), data.requests(), data.quotes())
 
 
 _RUN_BARS = f"""

@@ -18,7 +18,7 @@ _WITH_CURRENT = f"WITH {returns_sql(CURRENT_BARS)}"
 def _replayed(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], tables: Sequence[str] = ("quote_feed",)
 ) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Inputs(spark, data_dir).warehouse_for("quote_feed")
     replay(spark, data_dir, tables, partial(start, warehouse))
     return warehouse
 

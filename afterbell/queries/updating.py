@@ -27,8 +27,9 @@ DASHBOARD_END_MONTH = "2024-07"
 
 
 def _with_stored_bars(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    updates.store_bars(warehouse, Inputs(spark, data_dir).table("daily_bars"))
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("daily_bars")
+    updates.store_bars(warehouse, data.table("daily_bars"))
     return warehouse
 
 

@@ -23,6 +23,11 @@ class Files:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder, sorted; none if the folder is missing."""
         system, resolved = self._resolve(folder)

@@ -1,8 +1,9 @@
 """Partitioned, clustered Parquet tables that can be replaced, extended and merged into."""
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,8 +12,12 @@ from pyspark.sql.types import StructType
 
 from afterbell.functions.dates import MonthRange
 from afterbell.sources.files import Files
+from afterbell.sources.scratch import broadcast_if_small
 
 GRAINS = ("year", "month", "day")
+PARTITION_BYTES = 4 << 30
+
+type Revision = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,13 @@ class Layout:
         if self.shards < 1:
             raise ValueError("there must be at least one shard")
 
+    @classmethod
+    def fitting(cls, table_bytes: int, years: int = 5) -> "Layout":
+        """The coarsest layout whose partitions stay within `PARTITION_BYTES`, for a table spread over some years."""
+        if table_bytes <= years * PARTITION_BYTES:
+            return cls("year")
+        return cls("month", math.ceil(table_bytes / (12 * years * PARTITION_BYTES)))
+
     @property
     def period_column(self) -> str:
         return f"{self.grain}_partition"
@@ -132,10 +144,24 @@ class Table:
         `replacing` may widen the keys to delete beyond those of `rows`.
         """
         replacing = rows if replacing is None else replacing
-        added = rows.select(*self.schema.names)
-        self.merge(replacing, lambda stored: stored.join(replacing, list(key), "left_anti").unionByName(added))
+        self.merge(replacing, self._swapping(replacing, rows, key))
+
+    def apply_changes(self, changes: DataFrame, key: Sequence[str], is_update: Column) -> None:
+        """An upsert for large tables, given which `changes` replace a stored row. The key must fix the partition.
 
-    def merge(self, touching: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        Only partitions with such a change are rewritten. The others get their new rows as further
+        files, so back-filling a ticker does not rewrite all of history. After a stop, work out
+        the changes anew. They are read several times, so they should be stored or cached.
+        """
+        self.open()
+        updates = broadcast_if_small(changes.where(is_update).select(*key))
+        rewritten = self._folders_of(updates)
+        is_rewritten = self._folder_name(self._partitions).isin(rewritten)
+        self._rewrite(rewritten, self._swapping(updates, changes.where(is_rewritten), key))
+        if not changes.where(~is_rewritten).isEmpty():
+            self.append(changes.where(~is_rewritten))
+
+    def merge(self, touching: DataFrame, revise: Revision) -> None:
         """Rewrite the partitions that the rows of `touching` fall into, and no others.
 
         `revise` maps their stored rows to their new rows. The new rows go to a journal
@@ -143,10 +169,15 @@ class Table:
         the table finishes the swap.
         """
         self.open()
-        touched = self._folders_of(touching)
-        if not touched:
+        self._rewrite(self._folders_of(touching), revise)
+
+    def _swapping(self, outdated: DataFrame, added: DataFrame, key: Sequence[str]) -> Revision:
+        return lambda stored: stored.join(outdated, list(key), "left_anti").unionByName(added.select(*stored.columns))
+
+    def _rewrite(self, folders: Sequence[str], revise: Revision) -> None:
+        if not folders:
             return
-        stored = self._stored(touched)
+        stored = self._stored(folders)
         revised = self._distributed(revise(self._read_folders(stored)))
         if not stored:
             self._swap_in(revised)
@@ -186,13 +217,17 @@ class Table:
                 raise ValueError(f"{self.name} is not partitioned by {list(self._partitions)}; replace it first")
             folder = f"{folder}/{name}"
 
+    @staticmethod
+    def _folder_name(values: Mapping[str, Column]) -> Column:
+        """The path below the table's folder for some partition values; empty if there are none."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()))
+
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders that rows belong in. The calendar and the shard count bound their number."""
         if not self._partitions:
             return [] if rows.isEmpty() else [""]
         found = rows.select(*(value.alias(name) for name, value in self._partitions.items())).distinct()
-        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partitions)
-        return sorted(row[0] for row in found.select(F.concat_ws("/", *parts)).collect())
+        return sorted(row[0] for row in found.select(self._folder_name({n: found[n] for n in found.columns})).collect())
 
     def _stored(self, folders: Sequence[str]) -> list[str]:
         return [folder for folder in folders if self._files.any_data_name(f"{self.path}/{folder}")]

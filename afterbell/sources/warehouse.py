@@ -31,9 +31,9 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :location", args={"location": self.location})
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, layout: Layout | None = None) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, kept until the application ends."""
-        return cls(spark, f"afterbell_{uuid.uuid4().hex[:12]}", new_folder(spark))
+        return cls(spark, f"afterbell_{uuid.uuid4().hex[:12]}", new_folder(spark), layout)
 
     def qualified(self, name: str) -> str:
         return f"{self.namespace}.{_checked(name)}"

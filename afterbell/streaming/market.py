@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from afterbell.operators import returns
 from afterbell.operators.instruments import with_country
 from afterbell.operators.quotes import complete_quotes, current_bars
+from afterbell.operators.revisions import newer_bars
 from afterbell.schemas import BAR_KEY, BAR_VALUE_TYPES
 from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
@@ -52,7 +53,8 @@ def start_bar_upserts(warehouse: Warehouse, quotes: DataFrame, interval: str | N
     table = warehouse.table(LIVE_BARS)
 
     def apply(batch: DataFrame, _: int) -> None:
-        table.merge(batch, lambda stored: current_bars(stored.unionByName(batch)))
+        with cached(newer_bars(table.read_near(batch), current_bars(batch))) as changes:
+            table.apply_changes(changes, BAR_KEY, F.col("is_update"))
 
     return start_job(warehouse, LIVE_BARS, complete_quotes(quotes), apply, interval)
 

@@ -135,6 +135,22 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse
     assert before & data_files(table) == {name for name in before if "=2021" not in name}
 
 
+@pytest.mark.parametrize("layout", [Layout(), Layout("month", shards=3)])
+def test_a_back_fill_adds_files_and_only_an_update_rewrites_its_partition(spark, warehouse, prices, layout):
+    table = Warehouse(spark, warehouse.namespace, warehouse.location, layout).table(PRICES)
+    table.replace(prices(STORED))
+    before = data_files(table)
+    changes = [("B", day("2022-05-01"), 9.0), *(("NEW", day(f"{year}-05-01"), 4.0) for year in range(2019, 2023))]
+    table.apply_changes(prices(changes), KEY, is_update=F.col("ticker") == "B")
+    assert rows_of(table.read()) == [*STORED[:2], *changes]
+    assert before & data_files(table) == {name for name in before if "=2022" not in name}
+
+
+def test_layouts_grow_finer_with_the_table():
+    sizes = (1 << 20, 100 << 30, 100 << 40)
+    assert [Layout.fitting(size) for size in sizes] == [Layout("year"), Layout("month"), Layout("month", shards=427)]
+
+
 def test_deleting_its_last_row_empties_a_partition(warehouse, prices):
     table = warehouse.table(PRICES)
     table.replace(prices(STORED))

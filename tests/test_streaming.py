@@ -38,17 +38,17 @@ def feed(spark, tmp_path):
 @pytest.fixture
 def deliver(warehouse, feed, monkeypatch):
     """Lands quotes and runs a job. With `fail`, its first attempt dies after writing, so the batch is replayed."""
-    merge = Table.merge
+    rewrite = Table._rewrite
 
-    def merge_and_die(*arguments):
-        merge(*arguments)
+    def rewrite_and_die(*arguments):
+        rewrite(*arguments)
         raise InterruptedError
 
     def run(start, rows, fail=False):
         feed.add(rows)
         if fail:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Table, "merge", merge_and_die)
+                patch.setattr(Table, "_rewrite", rewrite_and_die)
                 start(warehouse, feed.stream()).awaitTermination()
         start(warehouse, feed.stream()).awaitTermination()
 
@@ -57,13 +57,14 @@ def deliver(warehouse, feed, monkeypatch):
 
 def test_an_older_or_incomplete_download_never_replaces_a_bar(warehouse, deliver):
     deliver(market.start_bar_upserts, [quote(5, "A", MON, 1, 5), quote(5, "A", WED, 1, 5)])
+    back_fill = quote(3, "A", TUE, 1, 3)
     deliver(
         market.start_bar_upserts,
-        [quote(2, "A", MON, 1, 2), quote(8, "A", MON, 1, 8, volume=None), quote(7, "A", WED, 1, 7)],
+        [quote(2, "A", MON, 1, 2), quote(8, "A", MON, 1, 8, volume=None), quote(7, "A", WED, 1, 7), back_fill],
         fail=True,
     )
     stored = rows_of(warehouse.read("live_bars"), "trade_date", "close_price", "run_id")
-    assert stored == [(day(MON), 5.0, 5), (day(WED), 7.0, 7)]
+    assert stored == [(day(MON), 5.0, 5), (day(TUE), 3.0, 3), (day(WED), 7.0, 7)]
 
 
 def test_running_returns_follow_a_back_fill_and_drop_a_ticker_that_loses_its_returns(warehouse, deliver):
