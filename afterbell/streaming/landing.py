@@ -48,3 +48,4 @@ def replay(
             if files.exists(waiting):
                 files.move(waiting, f"{folder}/landed/{table}/{delivery}")
         start(*(read_landing(spark, f"{folder}/landed/{table}", table) for table in tables)).awaitTermination()
+    files.remove(folder)

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 
 from afterbell.analytics import feed_quality, risk
-from afterbell.models import clusters, factors, prediction, regimes, variance
+from afterbell.models import clusters, factors, prediction, regimes, robust, variance
 from afterbell.queries.inputs import Inputs
 from tests import brute_force
-from tests.helpers import days_from_logs
+from tests.helpers import close_to, days_from_logs, rows_of
 
 
 def test_ewma_counts_a_history_far_longer_than_its_weights_could_span(spark):
@@ -127,7 +127,8 @@ def test_regimes_find_planted_stress_despite_a_split_and_invent_none(spark, tabl
     assert set(labels["Steady"]) == {"calm"} and set(labels["Young"]) == {"unknown"}
 
 
-def test_clusters_do_not_depend_on_partitioning(spark, awkward_data):
-    days = Inputs(spark, awkward_data).usable_days()
-    first, second = (sorted(clusters.cluster_tickers(rows).collect()) for rows in (days, days.repartition(5)))
-    assert first == second
+def test_randomised_methods_give_the_same_answer_however_the_rows_are_spread(spark, awkward_data):
+    data = Inputs(spark, awkward_data)
+    days = data.usable_days()
+    for method in (clusters.cluster_tickers, lambda rows: robust.bootstrap_intervals(rows, data.places())):
+        assert rows_of(method(days)) == close_to(rows_of(method(days.repartition(5))))

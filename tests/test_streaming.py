@@ -123,3 +123,13 @@ def test_a_running_job_reports_runs_whichever_stream_comes_first(spark, warehous
         assert statuses() == [(1, 1800, "on_time"), (2, 1860, "late")]
     finally:
         job.stop()
+
+
+def test_a_local_stream_gets_a_state_partition_per_core_and_leaves_the_session_as_it_was(spark, warehouse, feed):
+    feed.spark = spark.newSession()
+    feed.spark.conf.unset("spark.sql.shuffle.partitions")
+    feed.add([quote(1, "A", MON, 1, 1)])
+    job = monitoring.start_feed_health(warehouse, feed.stream())
+    job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert feed.spark.conf.get("spark.sql.shuffle.partitions", None) is None
