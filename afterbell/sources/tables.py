@@ -130,6 +130,8 @@ class Table:
             self._files.write_text(f"{entry}/settled", "")
         writer = self._writer(self._distributed(rows)).mode("overwrite")
         writer.options(path=self.path, partitionOverwriteMode="static").saveAsTable(self.name)
+        # A stream's batch writes through a session of its own, which leaves this one's file listing stale.
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -151,7 +153,7 @@ class Table:
 
         Only partitions with such a change are rewritten. The others get their new rows as further
         files, so back-filling a ticker does not rewrite all of history. After a stop, work out
-        the changes anew. They are read several times, so they should be stored or cached.
+        the changes anew. They are read while the table changes, so they must be stored elsewhere.
         """
         self.open()
         updates = broadcast_if_small(changes.where(is_update).select(*key))
@@ -171,7 +173,8 @@ class Table:
         self.open()
         self._rewrite(self._folders_of(touching), revise)
 
-    def _swapping(self, outdated: DataFrame, added: DataFrame, key: Sequence[str]) -> Revision:
+    @staticmethod
+    def _swapping(outdated: DataFrame, added: DataFrame, key: Sequence[str]) -> Revision:
         return lambda stored: stored.join(outdated, list(key), "left_anti").unionByName(added.select(*stored.columns))
 
     def _rewrite(self, folders: Sequence[str], revise: Revision) -> None:

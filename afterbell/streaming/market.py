@@ -19,12 +19,10 @@ ALERT_ABOVE = 1.05
 # After a longer break the move is no longer one night's.
 ALERT_MAX_DAYS = 7
 
-LIVE_BARS = TableSpec(
-    "live_bars",
-    f"ticker string, trade_date date, {BAR_VALUE_TYPES}, run_id bigint, fetched_at timestamp_ntz",
-    BAR_KEY,
-    "trade_date",
-)
+_QUOTE = f"ticker string, trade_date date, {BAR_VALUE_TYPES}, run_id bigint, fetched_at timestamp_ntz"
+LIVE_BARS = TableSpec("live_bars", _QUOTE, BAR_KEY, "trade_date")
+# What the latest batch changed.
+LIVE_BAR_CHANGES = TableSpec("live_bar_changes", f"{_QUOTE}, is_update boolean")
 RUNNING_RETURNS = TableSpec(
     "running_returns",
     "ticker string, day_count bigint, last_date date, intraday_cumul double, overnight_cumul double",
@@ -50,11 +48,11 @@ BREADTH = TableSpec(
 
 def start_bar_upserts(warehouse: Warehouse, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the latest complete quote of every bar. The stored download time decides, not the order of arrival."""
-    table = warehouse.table(LIVE_BARS)
+    table, log = warehouse.table(LIVE_BARS), warehouse.table(LIVE_BAR_CHANGES)
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(newer_bars(table.read_near(batch), current_bars(batch))) as changes:
-            table.apply_changes(changes, BAR_KEY, F.col("is_update"))
+        changes = log.replace(newer_bars(table.read_near(batch), current_bars(batch)))
+        table.apply_changes(changes, BAR_KEY, F.col("is_update"))
 
     return start_job(warehouse, LIVE_BARS, complete_quotes(quotes), apply, interval)
 

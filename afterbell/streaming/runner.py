@@ -30,7 +30,7 @@ def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(changes: DataFrame) -> Iterator[DataFrame]:
-    """Hold what a batch comes to while it is written, so that it is worked out, and any state updated, once."""
+    """Hold what a batch comes to while it is written, so that its state is updated once and not per read."""
     changes.persist()
     try:
         yield changes
