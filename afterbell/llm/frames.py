@@ -17,7 +17,7 @@ from afterbell.sources.scratch import new_folder
 
 BATCH_BYTES = 4 << 20
 
-type Columns = Mapping[str, np.ndarray | pa.Array | list]
+Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
 class Workspace:

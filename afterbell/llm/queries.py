@@ -1,17 +1,42 @@
 """Each operator with its production parameters, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.llm import mixing, packing, repetition, tokens
+from afterbell.llm import (
+    extraction,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repetition,
+    search,
+    substrings,
+    tokens,
+    toxicity,
+)
 
 SOURCE_WEIGHTS = (3, 1, 2)
+# For each label, the modulus and remainder of the id's checksum that mark the documents kept out of training.
+HELD_OUT = {"quality": (5, 0), "toxic": (4, 2)}
+QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def held_out(label: str) -> Column:
+    """A document without an id has no label to learn from, and counts as held out."""
+    modulus, remainder = HELD_OUT[label]
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % modulus == remainder, F.lit(True))
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out(label)).select("doc_id", F.col(label).alias("label"))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = tokens.cut_into_pieces(read_table(spark, data_dir, "documents"))
@@ -31,3 +56,48 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = repetition.check_repetition(read_table(spark, data_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return checked.select("doc_id", *counts, "base_failed", "kept", "covered_fraction", "longest_repeat")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without its site's template."""
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states most clearly, if any, and every place where it states one."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "dice", F.size("matches").alias("n_matches"), "matches")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out("toxic").alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(documents, training_labels(spark, data_dir, "quality"))
+    scored = quality.score_quality(documents, model)
+    return scored.select("doc_id", held_out("quality").alias("held_out"), "score", "predicted", "key_passage")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the ten other embeddings with the highest inner product."""
+    vectors = search.integer_vectors(read_table(spark, data_dir, "embeddings"))
+    return search.top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, with a hash of what remains."""
+    cleaned = substrings.remove_repeated_substrings(read_table(spark, data_dir, "documents"))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
