@@ -3,10 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from afterbell.plans import refresh, updates
+from afterbell.operators.quotes import for_tickers
+from afterbell.plans import refresh, schedule, specs, staged_loads, updates
 from afterbell.queries import catalog
 from afterbell.queries.inputs import Inputs
 from afterbell.session import build_session
@@ -19,25 +21,28 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    data = Inputs(spark, options.data_dir)
+    data, warehouse = Inputs(spark, options.data_dir), _warehouse(spark, options)
+    tickers = options.tickers or data.tickers()
+    months = options.start_month, options.end_month
     built = refresh.refresh(
-        _warehouse(spark, options),
-        data.quotes(),
-        data.records(),
-        data.fallback(),
-        options.tickers or data.tickers(),
-        options.start_month,
-        options.end_month,
-        options.refresh_id,
+        warehouse, data.quotes(), data.records(), data.fallback(), tickers, *months, options.refresh_id
     )
+    schedule.prepare_updates(warehouse, tickers, options.start_month)
     print(f"built: {', '.join(built) or 'nothing, this refresh had finished'}")
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     data, warehouse = Inputs(spark, options.data_dir), _warehouse(spark, options)
-    updates.merge_quotes(warehouse, data.quotes())
-    updates.merge_records(warehouse, data.records(), data.fallback())
-    refresh.build_returns(warehouse, has_repeats=False)
+    records = for_tickers(data.records(), schedule.selected_tickers(warehouse))
+    updates.merge_records(warehouse, records, data.fallback())
+    schedule.update(warehouse, data.quotes(), options.at or datetime.now(UTC).replace(tzinfo=None), specs.RETURNS)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    staged_loads.refresh_from_files(warehouse, options.bar_files, options.instrument_files)
+    for spec in (specs.REJECTED_BAR_LINES, specs.REJECTED_INSTRUMENT_LINES):
+        print(f"{spec.name}: {warehouse.read(spec.name).count()}")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,7 +56,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
-    target = argparse.ArgumentParser(add_help=False, parents=[data])
+    target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="the folder for tables and staging files")
     target.add_argument("--namespace", default="market", help="the catalog database of the tables")
     target.add_argument("--grain", choices=GRAINS, default=Layout.grain, help="the period that a partition covers")
@@ -61,16 +66,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=None)
 
-    rebuild = commands.add_parser("refresh", parents=[target], help="rebuild bars, instruments and returns")
+    rebuild = commands.add_parser("refresh", parents=[data, target], help="rebuild bars, instruments and returns")
     rebuild.add_argument("--start-month", required=True, metavar="YYYY-MM")
     rebuild.add_argument("--end-month", required=True, metavar="YYYY-MM", help="the first month to leave out")
     rebuild.add_argument("--tickers", nargs="+", help="by default, every ticker that any run asked for")
     rebuild.add_argument("--refresh-id", help="give the same id again to resume a stopped refresh")
     rebuild.set_defaults(run=_refresh)
 
-    update = commands.add_parser("update", parents=[target], help="merge what has landed and rebuild the returns")
+    update = commands.add_parser("update", parents=[data, target], help="bring the last refresh's tickers up to date")
+    update.add_argument("--at", type=datetime.fromisoformat, help="the time of the job in UTC; by default now")
     update.set_defaults(run=_update)
 
+    load = commands.add_parser("load", parents=[target], help="rebuild the tables from staged CSV files")
+    load.add_argument("--bar-files", required=True, help="a folder with one folder run_id=<number> per file")
+    load.add_argument("--instrument-files", required=True, help="a folder of the same form")
+    load.set_defaults(run=_load)
+
     query = commands.add_parser("query", parents=[data], help="run a ready-made query")
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; by default it is previewed")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from afterbell.functions import ColumnOrName, as_column
 
+EARLIEST_DAY = date(1600, 1, 1)
 _MONTH = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
 
 

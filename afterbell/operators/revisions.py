@@ -1,11 +1,9 @@
 """What new and corrected quotes do to stored bars and to the returns computed from them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.ratios import intraday_ratio, overnight_ratio
+from afterbell.functions.ratios import compound, intraday_ratio, overnight_ratio
 from afterbell.operators import returns
 from afterbell.operators.quotes import complete_quotes
 from afterbell.operators.requests import tickers_per_run, with_date_bounds
@@ -57,26 +55,28 @@ def restated_ratios(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     return both.withColumns(ratios).where(~(same_day & same_night)).select(*BAR_KEY, *ratios)
 
 
-def continue_returns(stored_returns: DataFrame, bars: DataFrame, since: date) -> DataFrame:
-    """The compounded return rows from `since` on, carried on from the stored rows before it.
+def carry_on(bars: DataFrame, month_ends: DataFrame | None = None) -> DataFrame:
+    """Every bar with its ratios and cumulative values, continuing from the last of each ticker's `month_ends`.
 
-    The past is reduced to one close and two products per ticker, and is never sorted or shuffled.
+    Those must lie before its bars. The past is thus one close and two products per ticker, and is never sorted.
     """
-    is_past = F.col("trade_date") < since
-
-    def last_before(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-        values = (F.max_by(source, "trade_date").alias(name) for name, source in columns.items())
-        return rows.where(is_past).groupBy("ticker").agg(*values)
-
-    needed = ("trade_date", *returns.RETURN_PRICES)
-    opening = last_before(bars, {name: name for name in needed})
-    carried = last_before(stored_returns, {f"{part}_carried": f"{part}_cumul" for part in COMPONENTS})
-    recent = returns.distinct_bars(opening.unionByName(bars.where(~is_past).select("ticker", *needed)))
-    rows = returns.with_cumulatives(returns.return_rows(recent)).join(carried, "ticker", "left")
-    for part in COMPONENTS:
-        past, new = F.col(f"{part}_carried"), F.col(f"{part}_cumul")
-        rows = rows.withColumn(f"{part}_cumul", F.coalesce(past * new, past, new))
-    return rows
+    rows = bars.select(*BAR_KEY, *returns.RETURN_PRICES)
+    carried = {f"{part}_cumul": F.lit(None).cast("double") for part in COMPONENTS}
+    rows = rows.withColumns({**carried, "is_carried": F.lit(False)})
+    if month_ends is not None:
+        last = month_ends.groupBy("ticker").agg(F.max(F.struct("trade_date", "close_price", *carried)).alias("last"))
+        opening = last.select("ticker", "last.*", F.lit(True).alias("is_carried"))
+        rows = rows.unionByName(opening, allowMissingColumns=True)
+    factors = {part: F.when(returns.is_return_row(), F.col(part)).otherwise(F.col(f"{part}_cumul")) for part in COMPONENTS}
+    compounded = {f"{part}_cumul": compound(factor, returns.to_date()) for part, factor in factors.items()}
+    return returns.daily_ratios(rows).withColumns(compounded).where(~F.col("is_carried")).drop("is_carried")
+
+
+def month_ends(compounded: DataFrame) -> DataFrame:
+    """Where each ticker stood after its last bar of each month, from the result of `carry_on`."""
+    last = F.max(F.struct("trade_date", "close_price", *(f"{part}_cumul" for part in COMPONENTS)))
+    months = compounded.groupBy("ticker", F.trunc("trade_date", "month").alias("month_start"))
+    return months.agg(last.alias("last")).select("ticker", "month_start", "last.*")
 
 
 def run_returns(requests: DataFrame, quotes: DataFrame) -> DataFrame:

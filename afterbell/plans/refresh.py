@@ -58,12 +58,19 @@ def ingest_instruments(
     return load_instruments(warehouse, describe_tickers(tickers, records, fallback))
 
 
-def expose_returns(bars: DataFrame, instruments: DataFrame, has_repeats: bool = True) -> DataFrame:
+def view_name(warehouse: Warehouse, view: str) -> str:
+    """A session's views have no namespace, so their names begin with that of their warehouse."""
+    return f"{warehouse.namespace}_{view}"
+
+
+def expose_returns(
+    warehouse: Warehouse, bars: DataFrame, instruments: DataFrame, has_repeats: bool = True
+) -> DataFrame:
     """The return table. Both inputs and the daily returns are left behind as views, to be queried in SQL."""
     prices = returns.distinct_bars(bars) if has_repeats else bars.select(*BAR_KEY, *returns.RETURN_PRICES)
     daily = returns.daily_ratios(prices)
     for name, rows in {BARS_VIEW: bars, INSTRUMENTS_VIEW: instruments, DAILY_RETURNS_VIEW: daily}.items():
-        rows.createOrReplaceTempView(name)
+        rows.createOrReplaceTempView(view_name(warehouse, name))
     return returns.finish_returns(returns.with_cumulatives(daily.where(returns.is_return_row())), instruments)
 
 
@@ -80,7 +87,7 @@ def build_returns(
     """
     bars, instruments = (from_published(warehouse.read(name)) for name in (bar_table, instrument_table))
     table = warehouse.table(dataclasses.replace(RETURNS, name=output_table))
-    return table.replace(to_published(expose_returns(bars, instruments, has_repeats)))
+    return table.replace(to_published(expose_returns(warehouse, bars, instruments, has_repeats)))
 
 
 def _receipt(table: Table) -> str:
@@ -88,6 +95,10 @@ def _receipt(table: Table) -> str:
     return f"{table.path}/_finished_by"
 
 
+def _finished_by(warehouse: Warehouse, table: Table) -> str | None:
+    return warehouse.files.read_text(_receipt(table)) if table.exists() else None
+
+
 def refresh(
     warehouse: Warehouse,
     quotes: DataFrame,
@@ -118,7 +129,7 @@ def refresh(
     files, built = warehouse.files, []
     for spec, build in stages.items():
         table = warehouse.table(spec)
-        if files.read_text(_receipt(table)) == label:
+        if _finished_by(warehouse, table) == label:
             table.open()
         else:
             for outdated in (table, warehouse.table(RETURNS)):
@@ -135,7 +146,7 @@ def refresh(
 def refresh_report(warehouse: Warehouse) -> DataFrame:
     """Check that a refresh has finished all three tables, and count what they hold for each instrument."""
     tables = [warehouse.table(spec) for spec in (BARS, INSTRUMENTS, RETURNS)]
-    if missing := [table.name for table in tables if not warehouse.files.read_text(_receipt(table))]:
+    if missing := [table.name for table in tables if not _finished_by(warehouse, table)]:
         raise RuntimeError(f"no refresh has finished {', '.join(missing)}")
     bars, instruments, stored_returns = (from_published(table.read()) for table in tables)
     spans = bars.groupBy("ticker").agg(

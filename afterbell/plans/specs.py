@@ -14,7 +14,18 @@ _RETURN = "Date date, IntradReturn double, OvernigtReturn double, IntradReturnCu
 BARS = TableSpec("bars", _BAR, PUBLISHED_KEY, "Date")
 INSTRUMENTS = TableSpec("instruments", _INSTRUMENT, ("Ticker",))
 # Returns leave their windows grouped by ticker and in date order, and are stored that way without another shuffle.
-RETURNS = TableSpec("returns", f"{_INSTRUMENT}, {_RETURN}, IntradReturnPositive int, OvernigtReturnPositive int")
+RETURNS = TableSpec(
+    "returns", f"{_INSTRUMENT}, {_RETURN}, IntradReturnPositive int, OvernigtReturnPositive int", date_column="Date"
+)
+DATED_RETURNS = TableSpec("dated_returns", f"Ticker string, {_RETURN}, revised_on date", date_column="Date")
+# What a refresh selected, and where each ticker stood after its last bar of each month. Updates start from these.
+SELECTION = TableSpec("selection", "ticker string, start_date date")
+MONTH_ENDS = TableSpec(
+    "month_ends",
+    "ticker string, month_start date, trade_date date, close_price double, intraday_cumul double, "
+    "overnight_cumul double",
+    date_column="month_start",
+)
 RUN_RETURNS = TableSpec(
     "run_returns",
     f"run_id bigint, Ticker string, {_RETURN}, requested_at timestamp_ntz",

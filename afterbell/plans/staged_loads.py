@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from afterbell.operators.staged_lines import judge_bar_lines, judge_instrument_lines
 from afterbell.plans import specs
-from afterbell.plans.refresh import load_instruments, stage_as_external
+from afterbell.plans.refresh import build_returns, load_instruments, stage_as_external
+from afterbell.schemas import BAR_KEY, to_published
 from afterbell.sources.scratch import snapshot
+from afterbell.sources.staging import read_lines
 from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
 
@@ -33,3 +35,26 @@ def load_instrument_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the table of staged instruments by the good lines of instrument files."""
     good = _set_aside(warehouse, judge_instrument_lines(lines), specs.REJECTED_INSTRUMENT_LINES)
     return load_instruments(warehouse, good, specs.STAGED_INSTRUMENTS)
+
+
+def _last_lines(good: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the last line of the highest run. An aggregate, so repeats collapse before the shuffle."""
+    values = good.drop(*key, "run_id", "line_no", "line_text", "reason").columns
+    last = good.groupBy(*key).agg(F.max(F.struct("run_id", "line_no", *values)).alias("last"))
+    return to_published(last.select(*key, "last.*"))
+
+
+def refresh_from_files(warehouse: Warehouse, bar_folder: str, instrument_folder: str) -> DataFrame:
+    """Rebuild the bar, instrument and return tables from two folders of CSV files, and read the return table.
+
+    Each run's file lies in a folder `run_id=<number>`. The files are only read. Rejected lines are stored with
+    their run, their line number and a reason; all lines of a file with a wrong header are rejected.
+    """
+    spark = warehouse.spark
+    bars = _set_aside(warehouse, judge_bar_lines(read_lines(spark, bar_folder)), specs.REJECTED_BAR_LINES)
+    named = _set_aside(
+        warehouse, judge_instrument_lines(read_lines(spark, instrument_folder)), specs.REJECTED_INSTRUMENT_LINES
+    )
+    warehouse.table(specs.BARS).replace(_last_lines(bars, list(BAR_KEY)))
+    warehouse.table(specs.INSTRUMENTS).replace(_last_lines(named, ["ticker"]))
+    return build_returns(warehouse, has_repeats=False)

@@ -1,15 +1,18 @@
 """Keeping the warehouse current between full refreshes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.dates import parse_month
+from afterbell.functions.dates import EARLIEST_DAY, MonthRange, parse_month
 from afterbell.operators import revisions
 from afterbell.operators.instruments import instrument_changes
 from afterbell.operators.quotes import current_bars
-from afterbell.operators.returns import finish_returns
+from afterbell.operators.returns import distinct_bars, finish_returns, is_return_row
 from afterbell.plans import specs
 from afterbell.schemas import BAR_KEY, BAR_VALUES, from_published, to_published
+from afterbell.sources.scratch import snapshot
 from afterbell.sources.tables import Table
 from afterbell.sources.warehouse import Warehouse
 
@@ -64,17 +67,28 @@ def merge_records(warehouse: Warehouse, records: DataFrame, fallback: DataFrame)
     return _with_actions(instruments, changes, ["ticker"])
 
 
+def store_returns(warehouse: Warehouse, bars: DataFrame, instruments: DataFrame) -> None:
+    """Start the return table from bars without repeats, together with the month ends that it is extended from."""
+    compounded = revisions.carry_on(bars)
+    rows = finish_returns(compounded.where(is_return_row()), instruments)
+    warehouse.table(specs.RETURNS).replace(to_published(rows))
+    warehouse.table(specs.MONTH_ENDS).replace(revisions.month_ends(compounded))
+
+
 def append_returns(warehouse: Warehouse, bars: DataFrame, instruments: DataFrame, since_month: str) -> DataFrame:
-    """Extend the return table by the bars from a month on, and return its rows from that month on.
+    """Extend the tables of `store_returns` by the bars from a month on, and return the rows from that month on.
 
-    The table must be complete up to that month. Rows that are already there are not added again.
+    They must be complete up to that month. No earlier bar or return is read, and rows that are already there
+    are not added again.
     """
-    since = parse_month(since_month)
-    table = warehouse.table(specs.RETURNS)
-    stored = from_published(table.read())
-    rows = finish_returns(revisions.continue_returns(stored, bars, since), instruments)
-    table.append(to_published(rows.join(stored.where(F.col("trade_date") >= since), list(BAR_KEY), "left_anti")))
-    return table.read().where(F.col("Date") >= since)
+    recent = MonthRange(parse_month(since_month), date.max)
+    table, ends = warehouse.table(specs.RETURNS), warehouse.table(specs.MONTH_ENDS)
+    past = ends.read(MonthRange(EARLIEST_DAY, recent.start))
+    compounded = snapshot(revisions.carry_on(distinct_bars(bars.where(recent.contains("trade_date"))), past))
+    rows = finish_returns(compounded.where(is_return_row()), instruments)
+    table.append(to_published(rows.join(from_published(table.read(recent)), list(BAR_KEY), "left_anti")))
+    ends.upsert(revisions.month_ends(compounded), ["ticker", "month_start"])
+    return table.read(recent)
 
 
 def serve_runs(warehouse: Warehouse, requests: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from afterbell.queries.shared_sql import (
 )
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
 from afterbell.sources.landed import input_path
-from afterbell.sources.staging import read_csv
+from afterbell.sources.staging import read_csv, write_lines
 from afterbell.sources.warehouse import Warehouse
 
 
@@ -134,26 +134,29 @@ SELECT run_id, line_no, line_text,
 FROM {table} WHERE regexp_full_match(line_text || ',', '(?:{field})+')"""
 
 
-LOAD_STAGED_BAR_CSV_SQL = f"""
+_GOOD_BAR_LINES = f"""
 WITH lines AS ({_fields_sql("bar_csv_lines", '(?:[^",][^,]*)?')}),
 headers AS (
     SELECT run_id, fields AS header FROM lines
     WHERE line_no = 1
       AND list_sort(fields) = ['Adj Close', 'Close', 'Date', 'High', 'Low', 'Open', 'Ticker', 'Volume']),
 named AS (
-    SELECT run_id, fields[list_position(header, 'Ticker')] AS ticker, fields[list_position(header, 'Date')] AS day,
+    SELECT run_id, line_no, fields[list_position(header, 'Ticker')] AS ticker,
+           fields[list_position(header, 'Date')] AS day,
            [fields[list_position(header, name)] FOR name IN ['Adj Close', 'Close', 'High', 'Low', 'Open', 'Volume']]
                AS texts
     FROM lines JOIN headers USING (run_id) WHERE line_no <> 1 AND len(fields) = 8),
 typed AS (
-    SELECT run_id, ticker, try_cast(day AS DATE) AS trade_date, [try_cast(text AS DOUBLE) FOR text IN texts] AS numbers
+    SELECT run_id, line_no, ticker, try_cast(day AS DATE) AS trade_date,
+           [try_cast(text AS DOUBLE) FOR text IN texts] AS numbers
     FROM named
     WHERE ticker <> '' AND regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
       AND list_bool_and([regexp_full_match(text, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
           FOR text IN texts]))
-SELECT run_id, ticker AS Ticker, trade_date AS "Date", numbers[1] AS Adj_Close, numbers[2] AS "Close",
+SELECT run_id, line_no, ticker AS Ticker, trade_date AS "Date", numbers[1] AS Adj_Close, numbers[2] AS "Close",
        numbers[3] AS High, numbers[4] AS Low, numbers[5] AS "Open", numbers[6] AS Volume
 FROM typed WHERE year(trade_date) > 0 AND list_bool_and([coalesce(isfinite(number), false) FOR number IN numbers])"""
+LOAD_STAGED_BAR_CSV_SQL = f"SELECT * EXCLUDE (line_no) FROM ({_GOOD_BAR_LINES})"
 
 
 def consolidate_landed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,12 +186,34 @@ def load_staged_instrument_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_loads.load_instrument_files(Warehouse.temporary(spark), lines)
 
 
-LOAD_STAGED_INSTRUMENT_CSV_SQL = f"""
+_GOOD_INSTRUMENT_LINES = f"""
 WITH lines AS ({_fields_sql("instrument_csv_lines", '[^",]*')})
-SELECT run_id, fields[1] AS Ticker, nullif(fields[2], '') AS Name, nullif(fields[3], '') AS Country
+SELECT run_id, line_no, fields[1] AS Ticker, nullif(fields[2], '') AS Name, nullif(fields[3], '') AS Country
 FROM lines
 WHERE line_no <> 1 AND len(fields) = 3 AND fields[1] <> ''
   AND run_id IN (SELECT run_id FROM lines WHERE line_no = 1 AND line_text = 'Ticker,Name,Country')"""
+LOAD_STAGED_INSTRUMENT_CSV_SQL = f"SELECT * EXCLUDE (line_no) FROM ({_GOOD_INSTRUMENT_LINES})"
+
+
+def refresh_from_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the staged lines as files, rebuild all three tables from those files alone, and read the return table."""
+    data, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    folders = {name: warehouse.folder("landing", name) for name in ("bar_csv_lines", "instrument_csv_lines")}
+    for name, folder in folders.items():
+        write_lines(data.table(name), folder)
+    return staged_loads.refresh_from_files(warehouse, *folders.values())
+
+
+_LAST_LINE = "ORDER BY run_id DESC, line_no DESC"
+_LAST_BARS = f"""
+SELECT Ticker AS ticker, "Date" AS trade_date, "Open" AS open_price, "Close" AS close_price
+FROM ({_GOOD_BAR_LINES}) QUALIFY row_number() OVER (PARTITION BY Ticker, "Date" {_LAST_LINE}) = 1"""
+REFRESH_FROM_STAGED_FILES_SQL = f"""
+WITH {returns_sql(_LAST_BARS)},
+names AS (
+    SELECT Ticker AS ticker, Name AS short_name, Country AS country
+    FROM ({_GOOD_INSTRUMENT_LINES}) QUALIFY row_number() OVER (PARTITION BY Ticker {_LAST_LINE}) = 1)
+{RETURN_TABLE}"""
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,13 +87,14 @@ TABLE_SCAN_SQL = "SELECT * FROM daily_bars"
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ratios per country, asked in SQL of the views that the return job leaves for analysts."""
-    data = Inputs(spark, data_dir)
-    refresh.expose_returns(data.table("daily_bars"), data.instruments())
+    data, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    refresh.expose_returns(warehouse, data.table("daily_bars"), data.instruments())
+    daily, names = (refresh.view_name(warehouse, v) for v in (refresh.DAILY_RETURNS_VIEW, refresh.INSTRUMENTS_VIEW))
     return spark.sql(
         f"""
         SELECT country, count(*) AS day_count, avg(intraday) AS mean_intraday, avg(overnight) AS mean_overnight
-        FROM {refresh.DAILY_RETURNS_VIEW}
-        LEFT JOIN (SELECT DISTINCT ticker, country FROM {refresh.INSTRUMENTS_VIEW}) USING (ticker)
+        FROM {daily}
+        LEFT JOIN (SELECT DISTINCT ticker, country FROM {names}) USING (ticker)
         WHERE overnight IS NOT NULL
         GROUP BY country
         """
@@ -106,10 +107,10 @@ FROM return_rows LEFT JOIN names USING (ticker) GROUP BY country"""
 
 
 def overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The return table as it reads after being replaced as a whole."""
-    data = Inputs(spark, data_dir)
-    rows = returns.return_table(data.bars(), data.instruments())
-    return Warehouse.temporary(spark).table(specs.RETURNS).replace(to_published(rows))
+    """The return table as it reads after it has replaced the one that ended with 2020."""
+    data, table = Inputs(spark, data_dir), Warehouse.temporary(spark).table(specs.RETURNS)
+    table.replace(to_published(returns.return_table(data.bars().where("year(trade_date) <= 2020"), data.instruments())))
+    return table.replace(to_published(returns.return_table(data.bars(), data.instruments())))
 
 
 OVERWRITE_SINK_SQL = f"{WITH_STORED} {RETURN_TABLE}"

@@ -1,26 +1,31 @@
 """Updating stored tables in place, and serving the dashboard from them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.functions.dates import parse_month
 from afterbell.operators import returns
-from afterbell.plans import publishing, specs, updates
-from afterbell.queries.inputs import Inputs
+from afterbell.operators.requests import requested_tickers
+from afterbell.plans import publishing, schedule, specs, updates
+from afterbell.queries.inputs import START_MONTH, Inputs
 from afterbell.queries.shared_sql import (
     ANSWERS,
     CURRENT_BARS,
     HISTORY,
+    IS_COMPLETE,
     LATEST_FIRST,
     RETURN_TABLE,
     VALUES,
     WITH_STORED,
     returns_sql,
 )
-from afterbell.schemas import to_published
 from afterbell.sources.warehouse import Warehouse
 
 NEW_MONTH = "2024-12"
+# A refresh, and then two updates.
+JOB_TIMES = tuple(datetime(2025, month, 2, 6) for month in (2, 3, 4))
 DASHBOARD_COUNTRY = "Veloria"
 DASHBOARD_START_MONTH = "2022-07"
 DASHBOARD_END_MONTH = "2024-07"
@@ -78,7 +83,7 @@ def append_monthly_returns(spark: SparkSession, data_dir: str, new_month: str =
     warehouse = Warehouse.temporary(spark)
     bars, instruments = data.table("daily_bars"), data.instruments()
     earlier = returns.distinct_bars(bars.where(F.col("trade_date") < parse_month(new_month)))
-    warehouse.table(specs.RETURNS).replace(to_published(returns.return_table(earlier, instruments)))
+    updates.store_returns(warehouse, earlier, instruments)
     return updates.append_returns(warehouse, bars, instruments, new_month)
 
 
@@ -154,3 +159,33 @@ WHERE trade_date >= DATE '{DASHBOARD_START_MONTH}-01' AND trade_date < DATE '{DA
   AND ticker IN (SELECT ticker FROM instruments WHERE country = '{DASHBOARD_COUNTRY}')"""
 DASHBOARD_WINDOW_RETURNS_SQL = f"""
 WITH {returns_sql(_WINDOW_BARS)} SELECT ticker, trade_date, intraday_cumul, overnight_cumul FROM compounded"""
+
+
+def run_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh once and update twice, a month apart; the returns then, each with the day that it was last revised."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("quote_feed")
+    asked = data.requests().where(F.col("requested_at") < F.lit(JOB_TIMES[0].isoformat()).cast("timestamp_ntz"))
+    schedule.start(warehouse, data.quotes(), requested_tickers(asked), START_MONTH, JOB_TIMES[0])
+    for moment in JOB_TIMES[1:]:
+        schedule.update(warehouse, data.quotes(), moment)
+    return warehouse.table(specs.DATED_RETURNS).read()
+
+
+_JOB_BARS = f"""
+SELECT job, quote_feed.* FROM quote_feed
+JOIN (SELECT unnest([{", ".join(f"TIMESTAMP '{moment}'" for moment in JOB_TIMES)}]) AS job)
+  ON fetched_at < job AND trade_date < date_trunc('month', job)
+WHERE {IS_COMPLETE} AND trade_date >= DATE '{START_MONTH}-01' AND ticker <> ''
+  AND ticker IN (SELECT unnest(tickers) FROM run_requests WHERE requested_at < TIMESTAMP '{JOB_TIMES[0]}')
+QUALIFY row_number() OVER (PARTITION BY job, ticker, trade_date {LATEST_FIRST}) = 1"""
+RUN_MONTHLY_UPDATES_SQL = f"""
+WITH {returns_sql(_JOB_BARS, "job, ticker")},
+compared AS (
+    SELECT *, (lag(job) OVER w + INTERVAL 1 MONTH, lag(intraday) OVER w, lag(overnight) OVER w)
+              IS DISTINCT FROM (job, intraday, overnight) AS is_revised
+    FROM compounded WINDOW w AS (PARTITION BY ticker, trade_date ORDER BY job))
+SELECT ticker AS Ticker, trade_date AS "Date", intraday AS IntradReturn, overnight AS OvernigtReturn,
+       intraday_cumul AS IntradReturnCumul, overnight_cumul AS OvernigtReturnCumul,
+       CAST(max(job) FILTER (is_revised) OVER (PARTITION BY ticker, trade_date) AS DATE) AS revised_on
+FROM compared QUALIFY job = TIMESTAMP '{JOB_TIMES[-1]}'"""

@@ -57,6 +57,12 @@ def register_csv(spark: SparkSession, table: str, folder: str, schema: StructTyp
     return spark.catalog.createTable(table, path=folder, source="csv", schema=schema, **_READ_OPTIONS)
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Turn rows of `run_id`, `line_no` and `line_text` into a new folder of files, as `read_lines` takes them."""
+    in_order = lines.repartition("run_id").sortWithinPartitions("run_id", "line_no")
+    in_order.select("run_id", "line_text").write.partitionBy("run_id").text(folder)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text files that others staged, one per folder `run_id=<number>`, as rows of `run_id`, `line_no` and `line_text`.
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ PARTITION_BYTES = 4 << 30
 
 type Revision = Callable[[DataFrame], DataFrame]
 
+# The versions that this process wrote. Only their files are ever deleted.
+_own_versions: set[str] = set()
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -27,6 +31,7 @@ class TableSpec:
     A table is partitioned by the periods of `date_column` and, if the layout asks for it, by hash
     shards of the first `cluster_by` column. Within a partition each file holds one sorted range of
     `cluster_by`, so a filter on it skips most files, and a large partition has many writers.
+    Without `cluster_by`, each task writes the rows that it has, and there is no shuffle.
     """
 
     name: str
@@ -74,41 +79,83 @@ class Layout:
 
 
 class Table:
-    """A catalog table over a folder of its own.
+    """A name in the catalog for the latest finished version of some rows.
+
+    Each replacement is a new folder below `root` with a catalog table of its own, and the name is a view
+    that is switched to it in one step. Readers therefore find a whole version at every moment.
 
-    The folder is the truth: a session whose catalog does not know the table registers it on
-    first use. One job at a time may use a table that is being written to.
+    The folders are the truth: a session whose catalog is behind catches up on first use. One job at a
+    time may write. Superseded files of earlier runs are left for the storage's expiry rules.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, spec: TableSpec, layout: Layout):
+    def __init__(self, spark: SparkSession, name: str, root: str, spec: TableSpec, layout: Layout):
         self.spark = spark
         self.name = name
-        self.path = path
         self.schema = StructType.fromDDL(spec.columns)
+        self._root = root
         self._spec = spec
         self._layout = layout
         self._partitions = layout.partitions(spec)
         self._files = Files(spark)
-        self._journal = f"{path}.journal"
+        self._exposed = None
+
+    @property
+    def path(self) -> str:
+        """The folder of the current version."""
+        return f"{self._root}/{self._versions()[-1]}"
 
     def exists(self) -> bool:
-        return self._files.exists(self.path)
+        return bool(self._versions())
 
     def open(self) -> None:
         """Finish any merge that was cut short, and register the table, as an empty one if it has no files."""
+        if not self.exists():
+            version = self._next_version()
+            self._files.make_folder(f"{self._root}/{version}")
+            self._commit(version)
         self._check_layout()
-        if not self.spark.catalog.tableExists(self.name):
-            self._files.make_folder(self.path)
-            columns = self._no_rows().withColumns(self._partitions).schema.toDDL()
-            partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning} LOCATION :path", {"path": self.path}
-            )
-            self._refresh()
+        self._expose(self._versions()[-1])
         for entry in self._unsettled_entries():
             self._apply(entry)
             self._files.write_text(f"{entry}/settled", "")
 
+    def _versions(self) -> list[str]:
+        return self._files.names(f"{self._root}/finished")
+
+    def _next_version(self) -> str:
+        number = int(self._versions()[-1].partition("_")[0]) + 1 if self.exists() else 1
+        return f"{number:09}_{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, version: str) -> None:
+        self._files.write_text(f"{self._root}/finished/{version}", "")
+        _own_versions.add(f"{self._root}/{version}")
+
+    def _stored_name(self, version: str) -> str:
+        return f"{self.name}_{version}"
+
+    def _expose(self, version: str) -> None:
+        """Point the name at a version."""
+        if self._exposed == version:
+            return
+        catalog, stored = self.spark.catalog, self._stored_name(version)
+        if not catalog.tableExists(stored):
+            columns = self._no_rows().withColumns(self._partitions).schema.toDDL()
+            partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
+            location = {"path": f"{self._root}/{version}"}
+            self.spark.sql(f"CREATE TABLE {stored} ({columns}) USING parquet {partitioning} LOCATION :path", location)
+            self._refresh()
+        # Replacing a view drops it first; altering it does not.
+        verb = "ALTER" if catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM {stored}")
+        self._exposed = version
+
+    def _retire(self, version: str) -> None:
+        if (folder := f"{self._root}/{version}") in _own_versions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._stored_name(version)}")
+            self._files.remove(f"{self._root}/finished/{version}")
+            self._files.remove(folder)
+            _own_versions.remove(folder)
+
     def read(self, months: MonthRange | None = None) -> DataFrame:
         """All rows, or those of a month range, for which only the overlapping partitions are opened."""
         self.open()
@@ -125,13 +172,21 @@ class Table:
         return self._read_folders(self._stored(self._folders_of(rows)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and read it back."""
-        for entry in self._unsettled_entries():
-            self._files.write_text(f"{entry}/settled", "")
-        writer = self._writer(self._distributed(rows)).mode("overwrite")
-        writer.options(path=self.path, partitionOverwriteMode="static").saveAsTable(self.name)
-        # A stream's batch writes through a session of its own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(self.name)
+        """Make `rows` the whole table, and read it back. If that fails, the table stays as it was.
+
+        `rows` may come from the table itself. The version before stays readable for queries that are under way.
+        """
+        version = self._next_version()
+        folder = f"{self._root}/{version}"
+        try:
+            self._writer(self._distributed(rows)).option("path", folder).saveAsTable(self._stored_name(version))
+        except Exception:
+            self._files.remove(folder)
+            raise
+        self._commit(version)
+        self._expose(version)
+        for outdated in self._versions()[:-2]:
+            self._retire(outdated)
         return self.spark.table(self.name).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -148,26 +203,30 @@ class Table:
         replacing = rows if replacing is None else replacing
         self.merge(replacing, self._swapping(replacing, rows, key))
 
-    def apply_changes(self, changes: DataFrame, key: Sequence[str], is_update: Column) -> None:
+    def apply_changes(
+        self, changes: DataFrame, key: Sequence[str], is_update: Column, is_deletion: Column | None = None
+    ) -> None:
         """An upsert for large tables, given which `changes` replace a stored row. The key must fix the partition.
 
         Only partitions with such a change are rewritten. The others get their new rows as further
         files, so back-filling a ticker does not rewrite all of history. After a stop, work out
         the changes anew. They are read while the table changes, so they must be stored elsewhere.
+        An update that `is_deletion` only takes the stored row away.
         """
         self.open()
         updates = broadcast_if_small(changes.where(is_update).select(*key))
         rewritten = self._folders_of(updates)
         is_rewritten = self._folder_name(self._partitions).isin(rewritten)
-        self._rewrite(rewritten, self._swapping(updates, changes.where(is_rewritten), key))
-        if not changes.where(~is_rewritten).isEmpty():
-            self.append(changes.where(~is_rewritten))
+        added = changes if is_deletion is None else changes.where(~is_deletion)
+        self._rewrite(rewritten, self._swapping(updates, added.where(is_rewritten), key))
+        if not added.where(~is_rewritten).isEmpty():
+            self.append(added.where(~is_rewritten))
 
     def merge(self, touching: DataFrame, revise: Revision) -> None:
         """Rewrite the partitions that the rows of `touching` fall into, and no others.
 
-        `revise` maps their stored rows to their new rows. The new rows go to a journal
-        first, so a stop while partitions are being swapped loses nothing: the next use of
+        `revise` maps their stored rows to their new rows. These are written once, beside the table,
+        and then renamed into place. A stop between two renames loses nothing: the next use of
         the table finishes the swap.
         """
         self.open()
@@ -180,35 +239,43 @@ class Table:
     def _rewrite(self, folders: Sequence[str], revise: Revision) -> None:
         if not folders:
             return
-        stored = self._stored(folders)
-        revised = self._distributed(revise(self._read_folders(stored)))
-        if not stored:
-            self._swap_in(revised)
-            self._refresh()
+        revised = revise(self._read_folders(self._stored(folders)))
+        if not self._partitions:
+            self.replace(revised)
             return
-        entry = f"{self._journal}/{uuid.uuid4().hex}"
-        self._writer(revised).save(f"{entry}/rows")
-        self._files.write_text(f"{entry}/draft", json.dumps(stored))
+        entry = f"{self.path}.journal/{uuid.uuid4().hex}"
+        self._writer(self._distributed(revised)).save(f"{entry}/rows")
+        for folder in folders:
+            self._files.make_folder(f"{entry}/rows/{folder}")
+        self._files.write_text(f"{entry}/draft", json.dumps(folders))
         self._files.move(f"{entry}/draft", f"{entry}/ready")
         self._apply(entry)
         self._files.remove(f"{entry}/ready")
-        self._files.remove(entry)
+        if self.path in _own_versions:
+            self._files.remove(entry)
 
     def _unsettled_entries(self) -> list[str]:
         """The journal entries that were written completely but may not have reached the table."""
-        entries = (f"{self._journal}/{name}" for name in self._files.names(self._journal))
+        journal = f"{self.path}.journal"
+        entries = (f"{journal}/{name}" for name in self._files.names(journal))
         return [e for e in entries if self._files.exists(f"{e}/ready") and not self._files.exists(f"{e}/settled")]
 
     def _apply(self, entry: str) -> None:
-        """Copy a journal entry into the table. Doing so twice is harmless."""
-        self._swap_in(self.spark.read.schema(self.schema).parquet(f"{entry}/rows").withColumns(self._partitions))
-        for folder in json.loads(self._files.read_text(f"{entry}/ready")):
-            if not self._files.exists(f"{entry}/rows/{folder}"):
-                self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        self._refresh()
-
-    def _swap_in(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        """Move the partitions of a journal entry into the table. Doing so twice is harmless."""
+        path, folders = self.path, json.loads(self._files.read_text(f"{entry}/ready"))
+        for number, folder in enumerate(folders):
+            if self._files.exists(f"{entry}/rows/{folder}"):
+                self._swap_in(f"{entry}/rows/{folder}", f"{path}/{folder}", f"{entry}/superseded_{number}")
+        specs = (re.sub("=([^/]*)", r"='\1'", folder).replace("/", ", ") for folder in folders)
+        stored = self._stored_name(self._versions()[-1])
+        self.spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {' '.join(f'PARTITION ({spec})' for spec in specs)}")
+        self.spark.catalog.refreshTable(stored)
+
+    def _swap_in(self, new: str, target: str, aside: str) -> None:
+        if self._files.exists(target):
+            self._files.move(target, aside)
+        self._files.make_folder(target.rpartition("/")[0])
+        self._files.move(new, target)
 
     def _check_layout(self) -> None:
         folder = self.path
@@ -233,7 +300,8 @@ class Table:
         return sorted(row[0] for row in found.select(self._folder_name({n: found[n] for n in found.columns})).collect())
 
     def _stored(self, folders: Sequence[str]) -> list[str]:
-        return [folder for folder in folders if self._files.any_data_name(f"{self.path}/{folder}")]
+        path = self.path
+        return [folder for folder in folders if self._files.any_data_name(f"{path}/{folder}")]
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
@@ -241,14 +309,13 @@ class Table:
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        path = self.path
+        return self.spark.read.schema(self.schema).parquet(*(f"{path}/{folder}" for folder in folders))
 
     def _distributed(self, rows: DataFrame) -> DataFrame:
         """Rows with their partition columns, spread over tasks as they are to be spread over files."""
         rows = rows.withColumns(self._partitions)
-        if self._spec.cluster_by:
-            return rows.repartitionByRange(*self._partitions, *self._spec.cluster_by)
-        return rows.hint("rebalance", *self._partitions) if self._partitions else rows
+        return rows.repartitionByRange(*self._partitions, *self._spec.cluster_by) if self._spec.cluster_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._spec.cluster_by:
@@ -257,6 +324,7 @@ class Table:
         return writer.partitionBy(*self._partitions) if self._partitions else writer
 
     def _refresh(self) -> None:
+        stored = self._stored_name(self._versions()[-1])
         if self._partitions:
-            self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
+            self.spark.catalog.recoverPartitions(stored)
+        self.spark.catalog.refreshTable(stored)

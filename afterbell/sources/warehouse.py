@@ -49,8 +49,10 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def drop(self, name: str) -> None:
-        """Take a table out of the catalog if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        """Take a name out of the catalog if it is there."""
+        catalog, name = self.spark.catalog, self.qualified(name)
+        if catalog.tableExists(name):
+            self.spark.sql(f"DROP {'VIEW' if catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
 
     def attach(self, name: str, path: str, schema: str) -> None:
         """Register Parquet data that lies elsewhere, without copying it."""

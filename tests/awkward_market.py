@@ -17,6 +17,8 @@ NAN = float("nan")
 CALENDAR = [day for day in (date(2022, 6, 1) + timedelta(n) for n in range(1000)) if day.weekday() < 5]
 # Around the night on which New York's clocks go forward, which zoneless timestamps must not notice.
 FIRST_REQUEST = datetime(2025, 3, 9, 1, 40)
+# Runs of January and February, for the monthly jobs.
+DAYS_EARLY = {10: 40, 11: 40, 12: 10, 13: 10}
 
 
 def _series(random: np.random.Generator, ticker: str, days: list[date]) -> list[list]:
@@ -97,7 +99,7 @@ def _feed(random: np.random.Generator, bars: list[list]) -> tuple[list[list], li
     requests, quotes = [], []
     for run, (start, end) in enumerate(months):
         run_id, asked = (run - 2) * 3_000_000_000, [str(name) for name in random.choice(tickers[:-1], 4)]
-        requested = FIRST_REQUEST + timedelta(minutes=17 * (run // 2))
+        requested = FIRST_REQUEST + timedelta(minutes=17 * (run // 2), days=-DAYS_EARLY.get(run, 0))
         fetched = requested + timedelta(seconds=[-0.5, 1800.999, 1801, 1801, 90_000][run % 5])
         if run != 9:
             requests.append([run_id, requested, odd_lists.get(run, asked), start, end])

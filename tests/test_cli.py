@@ -4,7 +4,7 @@ import pytest
 
 from afterbell.cli import main
 from afterbell.queries import catalog
-from afterbell.queries.shared_sql import CURRENT_BARS, returns_sql
+from afterbell.queries.shared_sql import CURRENT_BARS, REQUESTED_TICKERS, returns_sql
 from tests.comparing import assert_same_table, run_sql
 from tests.helpers import close_to, rows_of
 
@@ -33,8 +33,25 @@ def test_a_refresh_followed_by_an_update(spark, awkward_data, warehouse, capsys)
         "built: nothing, this refresh had finished",
     ]
     assert warehouse.read("returns").where("Date >= '2025-01-01'").isEmpty()
-    main(["update", *where], spark)
-    whole_feed = run_sql(awkward_data, f"WITH {returns_sql(CURRENT_BARS)} SELECT overnight_cumul FROM compounded")
-    assert_same_table(
-        warehouse.read("returns").selectExpr("OvernigtReturnCumul AS overnight_cumul").toArrow(), whole_feed
-    )
+    main(["update", *where, "--at", "2030-01-02T06:00"], spark)
+    selected = f"SELECT * FROM ({CURRENT_BARS}) WHERE ticker IN ({REQUESTED_TICKERS}) AND trade_date >= '2020-01-01'"
+    expected = run_sql(awkward_data, f"WITH {returns_sql(selected)} SELECT overnight_cumul FROM compounded")
+    assert_same_table(warehouse.read("returns").selectExpr("OvernigtReturnCumul AS overnight_cumul").toArrow(), expected)
+
+
+def test_a_folder_of_csv_files_loads_with_its_rejects(spark, warehouse, tmp_path, capsys):
+    header = "Ticker,Date,Adj Close,Close,High,Low,Open,Volume"
+    files = {
+        "bars/run_id=1": [header, "A,2024-01-02,1,10,1,1,10,5", "A,2024-01-03,1,99,1,1,99,5", "A,2024-01-04,n/a"],
+        "bars/run_id=2": [header, "A,2024-01-03,1,15,1,1,12,5"],
+        "bars/run_id=3": ["no header", "A,2024-01-03,1,77,1,1,77,5"],
+        "instruments/run_id=1": ["Ticker,Name,Country", 'A,"Acme, Inc ",'],
+    }
+    for folder, lines in files.items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "staged.csv").write_text("\n".join(lines))
+    folders = ["--bar-files", str(tmp_path / "bars"), "--instrument-files", str(tmp_path / "instruments")]
+    main(["load", "--warehouse", warehouse.location, "--namespace", warehouse.namespace, *folders], spark)
+    assert capsys.readouterr().out.splitlines() == ["rejected_bar_lines: 3", "rejected_instrument_lines: 0"]
+    stored = rows_of(warehouse.read("returns"), "Name", "Country", "IntradReturn", "OvernigtReturn")
+    assert stored == [("Acme, Inc ", None, 1.25, 1.2)]

@@ -39,7 +39,7 @@ def test_a_narrower_refresh_leaves_nothing_of_the_one_before(warehouse, run_refr
     assert rows_of(refresh.refresh_report(warehouse)) == [("007", 3, 2, day("2024-01-02"), day("2024-02-01"))]
     assert rows_of(warehouse.read("returns"), "Ticker", "Name", "Country") == [("007", "Seven ", "Peru")] * 2
     assert warehouse.read("bars_external").count() == 3
-    assert warehouse.spark.table(refresh.DAILY_RETURNS_VIEW).count() == 3
+    assert warehouse.spark.table(refresh.view_name(warehouse, refresh.DAILY_RETURNS_VIEW)).count() == 3
 
 
 def test_a_stopped_refresh_resumes_in_a_new_catalog_and_redoes_only_what_is_unfinished(
@@ -130,7 +130,8 @@ def test_appending_month_by_month_equals_a_rebuild_and_rewrites_no_file(spark, w
         return to_published(returns.return_table(returns.distinct_bars(rows), instruments))
 
     table = warehouse.table(specs.RETURNS)
-    old_files = set(table.replace(rebuilt(bars.where("trade_date < '2024-11-01'"))).inputFiles())
+    updates.store_returns(warehouse, returns.distinct_bars(bars.where("trade_date < '2024-11-01'")), instruments)
+    old_files = set(table.read().inputFiles())
     updates.append_returns(warehouse, bars.where("trade_date < '2024-12-01'"), instruments, "2024-11")
     for _ in range(2):
         updates.append_returns(warehouse, bars, instruments, "2024-12")

@@ -163,8 +163,8 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(warehouse, prices, mo
     table.replace(prices(STORED))
     added = ("C", day("2021-06-01"), 4.0)
 
-    def stop_with_the_old_partition_gone(self, rows):
-        prices([]).write.mode("overwrite").parquet(f"{self.path}/year_partition=2021-01-01")
+    def stop_with_the_old_partition_gone(self, new, target, aside):
+        warehouse.files.move(target, aside)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -176,6 +176,36 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(warehouse, prices, mo
     assert rows_of(table.read()) == STORED, "a finished recovery must not be applied again"
 
 
+def test_a_failed_replacement_leaves_the_old_table_and_a_reader_keeps_its_version(spark, warehouse, prices):
+    table = warehouse.table(PRICES)
+    reader = table.replace(prices(STORED))
+    spoiled = F.when(F.year("on") == 2022, F.raise_error(F.lit("stop"))).otherwise(9.0)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.replace(prices(STORED).withColumn("price", spoiled))
+    assert rows_of(warehouse.read("prices").select(*KEY, "price")) == rows_of(warehouse.table(PRICES).read()) == STORED
+    assert rows_of(table.replace(table.read().where("ticker = 'B'"))) == STORED[1:]
+    assert rows_of(reader) == STORED
+
+
+def test_only_versions_of_this_run_are_deleted(warehouse, prices, monkeypatch):
+    table, folders = warehouse.table(PRICES), []
+    for run in range(4):
+        table.replace(prices(STORED))
+        folders.append(table.path)
+        if run == 0:
+            monkeypatch.setattr("afterbell.sources.tables._own_versions", set())
+    assert [warehouse.files.exists(folder) for folder in folders] == [True, False, True, True]
+
+
+def test_a_correction_writes_its_partition_once(spark, warehouse, prices, monkeypatch):
+    table = Warehouse(spark, warehouse.namespace, warehouse.location, Layout(shards=4)).table(PRICES)
+    table.replace(prices(STORED))
+    written, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda self, rows: written.append(rows.count()) or writer(self, rows))
+    table.apply_changes(prices([("B", day("2021-05-01"), 9.0)]), KEY, is_update=F.lit(True))
+    assert written == [1]
+
+
 def test_a_merge_that_fails_early_changes_nothing(warehouse, prices):
     table = warehouse.table(PRICES)
     table.replace(prices(STORED))
