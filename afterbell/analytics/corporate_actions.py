@@ -3,7 +3,9 @@
 They all take effect between two sessions, so left alone they are booked as overnight returns.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.ratios import compound
@@ -11,9 +13,15 @@ from afterbell.operators import returns
 from afterbell.schemas import BAR_KEY
 
 SMALLEST_DIVIDEND_YIELD = 0.002
-# In log terms: how far a jump may be from a whole factor, and how large the sessions around it may be.
-SPLIT_TOLERANCE = 0.1
-LARGEST_ORDINARY_SESSION = 0.2
+# The usual ratios of splits and reverse splits.
+SPLIT_FACTORS = (1.5, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+# In log terms: the largest move that is ordinary, and how far a jump may always be from its factor.
+LARGEST_ORDINARY_MOVE = 0.2
+LEAST_SPLIT_TOLERANCE = 0.02
+TYPICAL_NIGHTS_OF_TOLERANCE = 6
+LONGEST_SPLIT_BREAK_DAYS = 7
+# Of the closes on either side of a split, all but one must stay at that side's level.
+LEVEL_BARS = 5
 
 
 def ex_dividend_days(bars: DataFrame) -> DataFrame:
@@ -47,19 +55,42 @@ def dividend_effect(bars: DataFrame) -> DataFrame:
     )
 
 
+def factor_margins() -> dict[float, float]:
+    """For each factor, a quarter of the log distance to its closest neighbour, so that most jumps match none."""
+    logs = [0, *map(math.log, SPLIT_FACTORS), math.inf]
+    return {
+        factor: min(own - lower, upper - own) / 4
+        for factor, lower, own, upper in zip(SPLIT_FACTORS, logs, logs[1:], logs[2:])
+    }
+
+
+def _holds_level(level: str, offsets: range) -> Column:
+    closes = (F.lead("close_price", offset).over(returns.in_date_order()) for offset in offsets)
+    near = (F.when(F.abs(F.ln(F.try_divide(close, level))) < LARGEST_ORDINARY_MOVE, 1).otherwise(0) for close in closes)
+    return sum(near) >= LEVEL_BARS - 1
+
+
 def with_splits(bars: DataFrame) -> DataFrame:
     """Every bar with its ratios and, where a split took effect at its open, the `new_shares` per old share.
 
-    A split is a night in which the price is multiplied or divided by about a whole number. A wrong
-    open or close makes such a jump too, but the session next to it then jumps back.
+    A split is one night's jump by a usual factor, give or take what the ticker moves in a night anyway, between
+    two levels that both hold for several bars. A wrong price jumps back, a crash seldom hits a factor, and
+    over a long break anything can happen. A split in the first or last few bars cannot be confirmed.
     """
-    jump = F.ln("overnight")
-    factor = F.round(F.exp(F.abs(jump)))
-    is_ordinary = F.abs(F.ln("intraday")) < LARGEST_ORDINARY_SESSION
-    is_lasting = is_ordinary & F.lag(is_ordinary).over(returns.in_date_order())
-    is_whole = (factor >= 2) & (F.abs(F.abs(jump) - F.ln(factor)) <= SPLIT_TOLERANCE)
-    new_shares = F.when(is_lasting & is_whole, F.when(jump < 0, factor).otherwise(1 / factor))
-    return returns.daily_ratios(bars).withColumn("new_shares", new_shares)
+    size = F.abs(F.ln("overnight"))
+    typical = F.avg(F.when(size < LARGEST_ORDINARY_MOVE, size)).over(Window.partitionBy("ticker"))
+    tolerance = F.greatest(TYPICAL_NIGHTS_OF_TOLERANCE * typical, F.lit(LEAST_SPLIT_TOLERANCE))
+    matches = (
+        F.when(F.abs(size - math.log(factor)) <= F.least("tolerance", F.lit(margin)), float(factor))
+        for factor, margin in factor_margins().items()
+    )
+    factor = F.coalesce(*matches)
+    is_lasting = _holds_level("previous_close", range(-LEVEL_BARS, 0)) & _holds_level("open_price", range(LEVEL_BARS))
+    is_one_night = F.datediff("trade_date", "previous_date") <= LONGEST_SPLIT_BREAK_DAYS
+    is_jump = F.col("is_lasting") & is_one_night & (size >= LARGEST_ORDINARY_MOVE)
+    new_shares = F.when(is_jump, F.when(F.col("overnight") < 1, factor).otherwise(1 / factor))
+    measured = returns.daily_ratios(bars).withColumns({"tolerance": tolerance, "is_lasting": is_lasting})
+    return measured.withColumn("new_shares", new_shares).drop("tolerance", "is_lasting")
 
 
 def split_days(bars: DataFrame) -> DataFrame:

@@ -35,19 +35,25 @@ GROUP BY ticker"""
 
 
 def unadjusted_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nights in which a price jumped by a whole factor and stayed there: splits that pass for returns."""
+    """Nights in which a price jumped by a usual factor and stayed there: splits that pass for returns."""
     return corporate_actions.split_days(Inputs(spark, data_dir).bars())
 
 
+_FACTORS = ", ".join(f"({factor}e0, {margin}::DOUBLE)" for factor, margin in corporate_actions.factor_margins().items())
 _WITH_SPLITS = f"""{WITH_STORED},
 jumps AS (
-    SELECT *, lag(intraday) OVER ({HISTORY}) AS last_session,
-           CASE WHEN overnight > 0 THEN greatest(overnight, 1 / overnight) END AS size
+    SELECT *, CASE WHEN overnight > 0 THEN abs(ln(overnight)) END AS size,
+           list(close_price) OVER ({HISTORY} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS closes_before,
+           list(close_price) OVER ({HISTORY} ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS closes_after
     FROM ratios),
+tolerances AS (SELECT ticker, greatest(0.02, 6 * avg(size) FILTER (size < 0.2)) AS tolerance FROM jumps GROUP BY ticker),
 splits AS (
-    SELECT ticker, trade_date, if(overnight < 1, round(size), 1 / round(size)) AS new_shares, overnight FROM jumps
-    WHERE round(size) >= 2 AND size / round(size) BETWEEN exp(-0.1) AND exp(0.1)
-      AND intraday BETWEEN exp(-0.2) AND exp(0.2) AND last_session BETWEEN exp(-0.2) AND exp(0.2))"""
+    SELECT ticker, trade_date, if(overnight < 1, factor, 1 / factor) AS new_shares, overnight
+    FROM jumps JOIN tolerances USING (ticker)
+    JOIN (VALUES {_FACTORS}) factors(factor, margin) ON abs(size - ln(factor)) <= least(tolerance, margin)
+    WHERE trade_date - previous_date <= 7
+      AND len([price FOR price IN closes_before IF price / previous_close BETWEEN exp(-0.2) AND exp(0.2)]) >= 4
+      AND len([price FOR price IN closes_after IF price / open_price BETWEEN exp(-0.2) AND exp(0.2)]) >= 4)"""
 UNADJUSTED_SPLITS_SQL = f"{_WITH_SPLITS} SELECT *, overnight * new_shares AS adjusted_overnight FROM splits"
 
 
