@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.analytics import distributions, risk
+from afterbell.analytics import backtest, distributions, risk
 from afterbell.queries.inputs import Inputs
 from afterbell.queries.shared_sql import HISTORY, WITH_STORED, snapped_sql
 
@@ -118,3 +118,32 @@ FROM bins"""
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven quantiles of all instruments' ratios per year and component, right to 0.02 percent in rank."""
     return distributions.yearly_quantiles(Inputs(spark, data_dir).usable_days())
+
+
+def backtest_overnight_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding only overnight earned after costs, with the instruments picked each month without hindsight."""
+    return backtest.overnight_portfolio(Inputs(spark, data_dir).bars())
+
+
+BACKTEST_OVERNIGHT_PORTFOLIO_SQL = f"""{WITH_STORED},
+nights AS (
+    SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS traded, overnight * 0.9998 AS net
+    FROM ratios WHERE open_price > 0 AND previous_close > 0),
+months AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(trade_date)), max(trade_date), INTERVAL 1 MONTH)) AS DATE)
+        AS month_start
+    FROM bars),
+picks AS (
+    SELECT ticker, month_start FROM months JOIN nights ON traded < month_start AND traded >= month_start - INTERVAL 1 YEAR
+    GROUP BY ALL HAVING count(*) >= 60 AND round(avg(ln(net)), 9) > 0),
+stakes AS (
+    SELECT picks.*, coalesce(product(net), 1) AS stake
+    FROM picks LEFT JOIN nights ON nights.ticker = picks.ticker AND traded = month_start GROUP BY ALL),
+held AS (
+    SELECT months.month_start, count(stake) AS pick_count, count(stake) - count(earlier.ticker) AS entry_count,
+           coalesce(avg(stake), 1) AS growth
+    FROM months LEFT JOIN stakes ON stakes.month_start = months.month_start
+    LEFT JOIN picks earlier ON earlier.ticker = stakes.ticker AND earlier.month_start = stakes.month_start - INTERVAL 1 MONTH
+    GROUP BY ALL)
+SELECT *, greatest(1, max(capital) OVER (ORDER BY month_start)) AS peak_capital
+FROM (SELECT *, product(growth) OVER (ORDER BY month_start) AS capital FROM held)"""
