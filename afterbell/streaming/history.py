@@ -1,8 +1,9 @@
 """Each ticker's current bars as streaming state.
 
 A late or corrected bar changes the return of the bar after it, which may have arrived long ago. Spark's
-state store therefore keeps each ticker's opens and closes, one entry per date, and a batch loads only
-the tickers that it touches. Python only slots bars in; returns are computed by the batch expressions.
+state store therefore keeps opens and closes by ticker and period, one entry per date, and a batch loads
+only the periods that it touches, however long the history is. Python only slots bars in; returns are
+computed by the batch expressions.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,13 +11,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from afterbell.functions.dates import epoch_micros
 from afterbell.operators.quotes import complete_quotes
 
+PERIOD_DAYS = 512
+
 _PRICES = [("open_price", "<f8"), ("close_price", "<f8")]
 _BAR = np.dtype([("day", "<i4"), ("fetched", "<i8"), ("run_id", "<i8"), *_PRICES])
 _STEP = np.dtype([("day", "<i4"), *_PRICES, ("previous_day", "<f8"), ("previous_close", "<f8")])
@@ -35,18 +38,25 @@ def _latest(bars: np.ndarray) -> np.ndarray:
     return bars[np.append(bars["day"][1:] != bars["day"][:-1], True)]
 
 
+def period_of(day: Column) -> Column:
+    """The number of the period that holds a day, given as days since 1970."""
+    return F.floor(day / PERIOD_DAYS).cast("int")
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each chunk of quotes to one row per ticker before the shuffle, so that no ticker is hot after it."""
+    """Reduce each chunk of quotes to one row per ticker and period before the shuffle, so that none is hot after it."""
 
     def per_ticker(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         quotes = pa.concat_batches(chunk)
-        tickers = quotes["ticker"].dictionary_encode()
-        codes = tickers.indices.to_numpy()
+        tickers, periods = (quotes[name].dictionary_encode() for name in ("ticker", "period"))
+        pairs = tickers.indices.to_numpy().astype(np.int64) * len(periods.dictionary) + periods.indices.to_numpy()
+        _, firsts, codes = np.unique(pairs, return_index=True, return_inverse=True)
         bars = np.empty(len(quotes), _BAR)
         for name in _BAR.names:
             bars[name] = quotes[name].to_numpy()
         groups = np.split(bars[np.argsort(codes)], np.bincount(codes).cumsum()[:-1])
-        return pa.record_batch({"ticker": tickers.dictionary, "bars": [_latest(group).tobytes() for group in groups]})
+        keys = quotes.select(["ticker", "period"]).take(firsts)
+        return keys.append_column("bars", pa.array([_latest(group).tobytes() for group in groups]))
 
     chunk = []
     for batch in batches:
@@ -74,16 +84,20 @@ def _differences(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.
     return before[~is_kept], np.delete(after, counterparts[is_kept])
 
 
-def _track(quotes: DataFrame, report: Report) -> DataFrame:
-    """Keep the histories. `report` maps a ticker's steps before and after a batch to those to retract and to add."""
+def _track(quotes: DataFrame, report: Report, lookback_days: int = 0) -> DataFrame:
+    """Keep the histories. `report` maps a period's steps before and after a batch to those to retract and to add.
+
+    A period also keeps the bars of the `lookback_days` before it, so that its first bar can have a previous one.
+    """
 
-    def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(key: tuple[str, int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = after = np.frombuffer(state.get[0] if state.exists else b"", _BAR)
         for batch in batches:
             after = _latest(np.frombuffer(b"".join([after.tobytes(), *batch["bars"]]), _BAR))
         if after.tobytes() != before.tobytes():
             state.update((after.tobytes(),))
-            retracted, added = report(_steps(before), _steps(after))
+            reported = report(_steps(before), _steps(after))
+            retracted, added = (steps[steps["day"] >= key[1] * PERIOD_DAYS] for steps in reported)
             steps = np.concatenate([retracted, added])
             weights = np.repeat(np.int32([-1, 1]), [len(retracted), len(added)])
             yield pd.DataFrame({"ticker": key[0], **{name: steps[name] for name in _STEP.names}, "weight": weights})
@@ -96,9 +110,11 @@ def _track(quotes: DataFrame, report: Report) -> DataFrame:
         "open_price",
         "close_price",
     )
+    periods = F.sequence(period_of(F.col("day")), period_of(F.col("day") + lookback_days))
     tracked = (
-        numeric.mapInArrow(_pack, "ticker string, bars binary")
-        .groupBy("ticker")
+        numeric.withColumn("period", F.explode(periods))
+        .mapInArrow(_pack, "ticker string, period int, bars binary")
+        .groupBy("ticker", "period")
         .applyInPandasWithState(update, _OUTPUT, "bars binary", "update", GroupStateTimeout.NoTimeout)
     )
     return tracked.select(
@@ -112,14 +128,15 @@ def _track(quotes: DataFrame, report: Report) -> DataFrame:
     )
 
 
-def bar_revisions(quotes: DataFrame) -> DataFrame:
+def bar_revisions(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     """A change log of current bars, each with its `previous_date` and `previous_close`.
 
-    A row that a batch makes obsolete comes once more with `weight` -1; new rows have +1.
+    A row that a batch makes obsolete comes once more with `weight` -1; new rows have +1. The previous bar
+    may be missing if it is more than `lookback_days` old.
     """
-    return _track(quotes, _differences)
+    return _track(quotes, _differences, lookback_days)
 
 
-def revised_histories(quotes: DataFrame) -> DataFrame:
-    """All current bars, with `previous_date` and `previous_close`, of the tickers that a batch changes."""
+def revised_periods(quotes: DataFrame) -> DataFrame:
+    """All current bars of each period of a ticker that a batch changes, with the previous bar within the period."""
     return _track(quotes, lambda before, after: (before[:0], after)).drop("weight")

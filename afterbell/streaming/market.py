@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from afterbell.functions.ratios import compound
 from afterbell.operators import returns
 from afterbell.operators.instruments import with_country
 from afterbell.operators.quotes import complete_quotes, current_bars
 from afterbell.operators.revisions import newer_bars
-from afterbell.schemas import BAR_KEY, BAR_VALUE_TYPES
+from afterbell.schemas import BAR_KEY, BAR_VALUE_TYPES, COMPONENTS
 from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
-from afterbell.streaming.history import bar_revisions, revised_histories
+from afterbell.streaming.history import PERIOD_DAYS, bar_revisions, period_of, revised_periods
 from afterbell.streaming.runner import cached, start_job
 
 ALERT_BELOW = 0.95
@@ -28,6 +29,13 @@ RUNNING_RETURNS = TableSpec(
     "ticker string, day_count bigint, last_date date, intraday_cumul double, overnight_cumul double",
     ("ticker",),
 )
+# Each period of a ticker as its first bar, its last close, and what the return rows after that first bar come to.
+RUNNING_PERIODS = TableSpec(
+    "running_periods",
+    "ticker string, period_start date, trade_date date, open_price double, close_price double, last_close double, "
+    "day_count bigint, last_date date, intraday_cumul double, overnight_cumul double",
+    date_column="period_start",
+)
 ALERTS = TableSpec(
     "overnight_alerts",
     "ticker string, trade_date date, previous_date date, overnight double, direction string",
@@ -36,11 +44,13 @@ ALERTS = TableSpec(
 )
 BREADTH_KEY = ("country", "trade_date")
 # Ratios are summed as decimals, so taking a corrected bar out again leaves no rounding error behind.
+# The absurd ratios that such a sum could not hold are counted and summed apart.
 _EXACT_SUM = "decimal(38, 15)"
+_OUTSIZED_RATIO = 1e13
 BREADTH = TableSpec(
     "country_breadth",
     f"country string, trade_date date, ticker_count bigint, up_count bigint, intraday_sum {_EXACT_SUM}, "
-    "batch_id bigint",
+    "outsized_count bigint, outsized_sum double, batch_id bigint",
     BREADTH_KEY,
     "trade_date",
 )
@@ -57,17 +67,47 @@ def start_bar_upserts(warehouse: Warehouse, quotes: DataFrame, interval: str | N
     return start_job(warehouse, LIVE_BARS, complete_quotes(quotes), apply, interval)
 
 
+def _period_summaries(bars: DataFrame) -> DataFrame:
+    start = F.date_from_unix_date(period_of(F.unix_date("trade_date")) * PERIOD_DAYS).alias("period_start")
+    counted = {name: F.when(returns.is_return_row(), F.col(name)) for name in ("trade_date", *COMPONENTS)}
+    periods = returns.with_ratios(bars).groupBy("ticker", start)
+    return periods.agg(
+        F.min("trade_date").alias("trade_date"),
+        *(F.min_by(price, "trade_date").alias(price) for price in returns.RETURN_PRICES),
+        F.max_by("close_price", "trade_date").alias("last_close"),
+        F.count(counted["trade_date"]).alias("day_count"),
+        F.max(counted["trade_date"]).alias("last_date"),
+        *(compound(counted[part]).alias(f"{part}_cumul") for part in COMPONENTS),
+    )
+
+
+def _running_totals(periods: DataFrame) -> DataFrame:
+    """Chain each ticker's periods: the first bar of one follows the last close of the one before."""
+    firsts = returns.with_ratios(periods.withColumn("previous_close", F.lag("last_close").over(returns.in_date_order())))
+    first = {name: F.when(returns.is_return_row(), F.col(name)) for name in ("trade_date", *COMPONENTS)}
+
+    def chained(part: str):
+        opening, rest = compound(first[part]), compound(f"{part}_cumul")
+        return F.coalesce(opening * rest, opening, rest).alias(f"{part}_cumul")
+
+    return firsts.groupBy("ticker").agg(
+        (F.sum("day_count") + F.count(first["trade_date"])).alias("day_count"),
+        F.max(F.greatest("last_date", first["trade_date"])).alias("last_date"),
+        *map(chained, COMPONENTS),
+    )
+
+
 def start_running_returns(warehouse: Warehouse, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each ticker's compounded returns, recomputing only the tickers that a batch changes."""
-    table = warehouse.table(RUNNING_RETURNS)
+    """Keep each ticker's compounded returns. A batch recomputes only the periods that it changes."""
+    table, periods = warehouse.table(RUNNING_RETURNS), warehouse.table(RUNNING_PERIODS)
 
-    def apply(histories: DataFrame, _: int) -> None:
-        # Other rows are blanked and not dropped, so that a ticker which has lost its returns still shows up.
-        blanked = {name: F.when(returns.is_return_row(), F.col(name)) for name in ("trade_date", "intraday")}
-        with cached(returns.final_values(returns.with_ratios(histories).withColumns(blanked))) as totals:
-            table.upsert(totals.where(F.col("day_count") > 0), ["ticker"], replacing=totals)
+    def apply(bars: DataFrame, _: int) -> None:
+        with cached(_period_summaries(bars)) as revised:
+            periods.upsert(revised, ["ticker", "period_start"])
+            totals = _running_totals(periods.read().join(revised, "ticker", "left_semi"))
+            table.upsert(totals.where(F.col("day_count") > 0), ["ticker"], replacing=revised)
 
-    return start_job(warehouse, RUNNING_RETURNS, revised_histories(quotes), apply, interval)
+    return start_job(warehouse, RUNNING_RETURNS, revised_periods(quotes), apply, interval)
 
 
 def overnight_alerts(bars: DataFrame) -> DataFrame:
@@ -90,19 +130,22 @@ def start_overnight_alerts(warehouse: Warehouse, quotes: DataFrame, interval: st
         with cached(batch) as changes:
             table.upsert(changes.where(F.col("weight") > 0), BAR_KEY, replacing=changes)
 
-    return start_job(warehouse, ALERTS, overnight_alerts(bar_revisions(quotes)), apply, interval)
+    return start_job(warehouse, ALERTS, overnight_alerts(bar_revisions(quotes, ALERT_MAX_DAYS)), apply, interval)
 
 
 def _breadth_changes(revisions: DataFrame, instruments: DataFrame) -> DataFrame:
     """What retracted and new bars take from and add to each country and date."""
-    weight = F.col("weight")
+    weight, is_outsized = F.col("weight"), F.col("intraday") >= _OUTSIZED_RATIO
+    weighted = weight * F.col("intraday")
     return (
         with_country(returns.with_ratios(revisions), instruments, "left")
         .groupBy(*BREADTH_KEY)
         .agg(
             F.sum(weight).alias("ticker_count"),
             F.sum(F.when(F.col("close_price") >= F.col("open_price"), weight).otherwise(0)).alias("up_count"),
-            F.sum((weight * F.col("intraday")).try_cast(_EXACT_SUM)).alias("intraday_sum"),
+            F.sum(F.when(is_outsized, 0).otherwise(weighted).cast(_EXACT_SUM)).alias("intraday_sum"),
+            F.sum(F.when(is_outsized, weight).otherwise(0)).alias("outsized_count"),
+            F.sum(F.when(is_outsized, weighted).otherwise(0)).alias("outsized_sum"),
         )
     )
 
@@ -135,6 +178,7 @@ def start_country_breadth(
 def read_breadth(warehouse: Warehouse) -> DataFrame:
     """The current breadth, without dates from which corrections have removed every bar."""
     count = F.col("ticker_count")
+    outsized = F.when(F.col("outsized_count") > 0, F.col("outsized_sum")).otherwise(0)
     return (
         warehouse.table(BREADTH)
         .read()
@@ -145,6 +189,6 @@ def read_breadth(warehouse: Warehouse) -> DataFrame:
             count,
             "up_count",
             (count - F.col("up_count")).alias("down_count"),
-            (F.col("intraday_sum").cast("double") / count).alias("mean_intraday"),
+            ((F.col("intraday_sum").cast("double") + outsized) / count).alias("mean_intraday"),
         )
     )

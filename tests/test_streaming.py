@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from afterbell.sources.tables import Table
 from afterbell.streaming import market, monitoring
+from afterbell.streaming.history import PERIOD_DAYS
 from afterbell.streaming.landing import read_landing
 from tests.awkward_market import arrow_table
 from tests.helpers import NOON, close_to, day, quote, rows_of
@@ -96,6 +97,33 @@ def test_breadth_counts_a_corrected_bar_once_even_in_a_replayed_batch(warehouse,
     ]
 
 
+def test_an_absurd_ratio_counts_in_the_mean_and_leaves_no_trace_when_corrected(warehouse, deliver, table_of):
+    start = partial(market.start_country_breadth, instruments=table_of("instruments", []))
+    deliver(start, [quote(1, "A", MON, 1e-20, 1e10), quote(1, "B", MON, 10, 20)])
+    assert rows_of(market.read_breadth(warehouse), "mean_intraday") == close_to([(5e29,)])
+    deliver(start, [quote(2, "A", MON, 10, 10)])
+    assert rows_of(market.read_breadth(warehouse), "mean_intraday") == [(1.5,)]
+
+
+def test_a_new_bar_on_a_long_history_touches_one_period(warehouse, feed):
+    days = [day("1970-01-01") + timedelta(n) for n in range(0, 20 * PERIOD_DAYS + 6, 2)]
+    for run_id, landed in enumerate([days[:-1], days[-1:]]):
+        feed.add([quote(run_id, "A", on, 1000, 1001) for on in landed])
+        job = market.start_running_returns(warehouse, feed.stream())
+        job.awaitTermination()
+    state = job.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (21, 1)
+    nights = len(days) - 1
+    expected = [("A", nights, days[-1], 1.001**nights, 1.001**-nights)]
+    assert rows_of(warehouse.table(market.RUNNING_RETURNS).read()) == close_to(expected)
+
+
+def test_an_alert_reaches_back_into_the_period_before(warehouse, deliver):
+    first = day("1970-01-01") + timedelta(39 * PERIOD_DAYS)
+    deliver(market.start_overnight_alerts, [quote(1, "A", first, 110, 110), quote(1, "A", first - timedelta(7), 1, 100)])
+    assert rows_of(warehouse.table(market.ALERTS).read()) == [("A", first, first - timedelta(7), 1.1, "up")]
+
+
 def test_feed_health_sees_copies_across_batches_but_not_a_replayed_batch(warehouse, deliver):
     whole, holed = quote(1, "A", MON, 1, 2), quote(59, "A", MON, 1, 2, volume=None)
     deliver(monitoring.start_feed_health, [whole, whole, holed])
