@@ -5,6 +5,8 @@ ends well short of its best. Many starts are therefore tried on a grid summary o
 the best one is refined on all instruments.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +96,8 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         centres = means
         if gain <= 1e-3 * error + 1e-12:
             break
+    else:
+        warnings.warn(f"the clusters were still moving after {_MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return centres
 
 

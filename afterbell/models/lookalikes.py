@@ -1,6 +1,6 @@
 """Instruments that move alike, and tickers that are the very same instrument."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.operators.components import connected_components
@@ -33,9 +33,10 @@ def monthly_profiles(days: DataFrame) -> DataFrame:
     return sparse.select(F.col("ticker").alias("id"), vector.alias("vector"))
 
 
-def similar_tickers(days: DataFrame, count: int = 5) -> DataFrame:
+def similar_tickers(days: DataFrame, count: int = 5, recall: float = 0.9) -> DataFrame:
     """For each ticker, the peers whose monthly overnight returns have the highest cosine similarity."""
-    return nearest_neighbours(monthly_profiles(days), count).toDF("ticker", "peer_ticker", "similarity")
+    peers = nearest_neighbours(monthly_profiles(days), count, recall)
+    return peers.toDF("ticker", "peer_ticker", "similarity")
 
 
 def _shared_bars(bars: DataFrame) -> DataFrame:
@@ -97,8 +98,9 @@ def _linked(histories: DataFrame, min_shared: int) -> DataFrame:
     groups = histories.select(F.col("ticker").alias("node"), F.col("ticker").alias("root")).limit(0)
     leaders_per_bar = 1
     while not (holdings := checkpoint(_unsettled(holdings, groups))).isEmpty():
-        turn = F.row_number().over(Window.partitionBy("bar").orderBy("share", "ticker"))
-        leaders = holdings.withColumn("turn", turn).where(F.col("turn") <= leaders_per_bar)
+        # One leader per lane is an aggregate, so the holders of a common bar never meet in one task.
+        lanes = holdings.groupBy("bar", F.pmod(F.xxhash64("ticker"), F.lit(leaders_per_bar)))
+        leaders = lanes.agg(F.min(F.struct("share", "ticker", "group")).alias("leader")).select("bar", "leader.*")
         groups = connected_components(_links(holdings, leaders, histories, min_shared).union(groups))
         holdings = holdings.join(leaders.hint("merge"), ["bar", "ticker"], "left_anti")
         leaders_per_bar *= 4
@@ -111,7 +113,7 @@ def ticker_groups(bars: DataFrame, min_shared: int = MIN_SHARED_BARS) -> DataFra
     The result is exact, yet the holders of a bar are not all paired up. Only a bar's leaders are
     compared with its other holders; then they step back, and the bar is done as soon as the remaining
     holders are in one group. A crowd of copies is thus settled by its first leader. Bars that stay
-    unsettled get four times as many leaders in each further pass, taken from their smallest groups.
+    unsettled get up to four times as many leaders in each further pass, taken from their smallest groups.
     """
     linked = _linked(_histories(bars, min_shared), min_shared).toDF("ticker", "root")
     tickers = bars.select("ticker").distinct().join(linked, "ticker", "left")

@@ -5,6 +5,8 @@ in the variance of the country's overnight and intraday moves, not in their mean
 mean returns between the regimes is not circular.
 """
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -67,6 +69,8 @@ def stress_probabilities(moves: np.ndarray) -> np.ndarray:
         counts = pairs.sum(axis=0) + _PRIOR_TRANSITIONS
         # One average day is added to each state, so that neither can shrink onto a few flat days.
         variances = (states.T @ squares + overall) / (states.sum(axis=0)[:, None] + 1)
+    else:
+        warnings.warn(f"the regimes were still changing after {_MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
 
     one_state = -0.5 * len(squares) * (np.log(overall) + 1).sum()
     extra_parameters = squares.shape[1] + 2

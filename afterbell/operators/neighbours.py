@@ -1,8 +1,8 @@
 """Nearest neighbours among unit vectors, without comparing every pair.
 
-K-means divides the vectors into cells, each vector joins its few closest cells, and vectors are
-compared only where they share a cell. How many cells each must join is not guessed: it is measured
-on a sample of vectors whose true neighbours are found by one exact pass.
+K-means divides the vectors into cells, whose number grows with the root of theirs. Each vector is stored in
+its closest cell and searches its few closest ones. How many is not guessed: it is measured on as many vectors,
+with true neighbours from one exact pass, as it takes to promise the recall.
 """
 
 import math
@@ -10,19 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.sources.scratch import checkpoint, snapshot
+from afterbell.sources.scratch import broadcast_if_small, snapshot
 
-# These two bound everything that is collected or broadcast.
-MAX_CELLS = 4096
-SAMPLE_SIZE = 512
-# A cell with more vectors is searched in tiles, each of which pairs two parts of about this size.
+CELLS_PER_ROOT = 4
+# By Hoeffding's inequality, recall on such a sample is more than the margin too high with at most this risk.
+RECALL_MARGIN, RECALL_RISK = 0.03, 0.05
+SAMPLE_SIZE = math.ceil(math.log(1 / RECALL_RISK) / (2 * RECALL_MARGIN**2))
+# A cell with more members or searchers is searched in tiles, each of which pairs two parts of about this size.
 PART_SIZE = 10_000
+TILE = ("cell", "searchers_part", "members_part")
 _CHUNK = 256
 
 
@@ -44,7 +45,7 @@ def _keep_best(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _cell_centres(points: DataFrame, size: int) -> np.ndarray:
-    cells = min(MAX_CELLS, max(2, math.isqrt(size)))
+    cells = max(2, min(size // 2, CELLS_PER_ROOT * math.isqrt(size)))
     model = KMeans(k=cells, initMode="random", maxIter=3, seed=1, solver="row").fit(
         points.select(array_to_vector(F.col("vector")).alias("features"))
     )
@@ -52,8 +53,8 @@ def _cell_centres(points: DataFrame, size: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _cells_per_vector(points: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """The fewest cells per vector with which the share `recall` of sampled true neighbours meet."""
+def _cells_to_search(points: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
+    """The fewest cells per vector with which a share of at least `recall` of all true neighbours is found."""
     sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE_SIZE).collect()
     ids, vectors = np.array([row.id for row in sample], object), np.array([row.vector for row in sample])
 
@@ -66,46 +67,51 @@ def _cells_per_vector(points: DataFrame, centres: np.ndarray, count: int, recall
     found = points.mapInPandas(exact_search, "id string, peer string, similarity double, vector array<double>")
     truth = _keep_best(found, count).toPandas()
     vector_of = dict(zip(ids, vectors))
-    own_ranks, peer_ranks = (
-        np.argsort(np.argsort(-np.stack(side) @ centres.T, axis=1), axis=1)
-        for side in (truth["id"].map(vector_of), truth["vector"])
-    )
-    needed = np.maximum(own_ranks, peer_ranks).min(axis=1) + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    asking = np.stack(truth["id"].map(vector_of))
+    homes = _best(np.stack(truth["vector"]), centres, 1)[0]
+    needed = [(centres @ vector >= centres[home] @ vector - 1e-12).sum() for vector, home in zip(asking, homes)]
+    return int(np.quantile(needed, min(1, recall + RECALL_MARGIN), method="higher"))
 
 
-def _in_tiles(points: DataFrame, centres: Broadcast, cells_each: int, part_size: int) -> DataFrame:
-    """Copy each vector into the tiles of its cells. Any two vectors of a cell share a tile."""
+def in_tiles(points: DataFrame, count: int, recall: float, part_size: int = PART_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The searchers and the members of each `TILE`. Every searcher of a cell meets every member in one tile."""
+    centres = _cell_centres(points, points.count())
+    cells_each = _cells_to_search(points, centres, count, recall)
+    shared = points.sparkSession.sparkContext.broadcast(centres)
 
     @F.pandas_udf("array<int>")
     def closest_cells(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(_best(np.stack(vectors), centres.value, cells_each)[0].astype(np.int32)))
-
-    placed = checkpoint(points.withColumn("cells", closest_cells("vector")))
-    members = placed.select("id", "vector", F.explode("cells").alias("cell"))
-    parts = members.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias("parts"))
-    own, other = F.pmod(F.xxhash64("id"), F.col("parts")), F.col("other")
-    return (
-        members.join(F.broadcast(parts), "cell")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where((own != other) | (F.col("parts") == 1))
-        .select("cell", F.least(own, other).alias("first"), F.greatest(own, other).alias("second"), "id", "vector")
-    )
+        cells, scores = _best(np.stack(vectors), shared.value, cells_each)
+        return pd.Series(list(np.take_along_axis(cells, np.argsort(-scores, axis=1), axis=1).astype(np.int32)))
+
+    placed = snapshot(points.withColumn("cells", closest_cells("vector")))
+    visits = placed.select("id", "vector", F.posexplode("cells").alias("turn", "cell"))
+    is_member = F.col("turn") == 0
+    sizes = visits.groupBy("cell").agg(F.count("*").alias("searchers"), F.count_if(is_member).alias("members"))
+    visits = visits.join(broadcast_if_small(sizes.where(F.col("members") > 0)), "cell")
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.ceil(F.col(name) / part_size) for name in (own, other))
+        parts = F.pmod(F.xxhash64("id"), own_parts), F.explode(F.sequence(F.lit(0), other_parts - 1))
+        tiled = rows.select("id", "vector", "cell", parts[0].alias("own"), parts[1].alias("other"))
+        return tiled.toDF("id", "vector", "cell", f"{own}_part", f"{other}_part")
+
+    return side(visits, "searchers", "members"), side(visits.where(is_member), "members", "searchers")
 
 
 def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95, part_size: int = PART_SIZE) -> DataFrame:
     """For each `id` with its unit `vector`, up to `count` rows of `peer` and exact cosine `similarity`.
 
-    About the share `recall` of them are true nearest neighbours. `points` is read several
+    At least the share `recall` of them are true nearest neighbours. `points` is read several
     times, so it should be a stored table.
     """
 
-    def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        vectors, ids = np.stack(tile["vector"]), tile["id"].to_numpy()
-        positions, scores = _best(vectors, vectors, count + 1)
-        return pd.DataFrame(
-            {"id": ids.repeat(positions.shape[1]), "peer": ids[positions.ravel()], "similarity": scores.ravel()}
-        )
+    def search_tile(searchers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if searchers.empty or members.empty:
+            return pd.DataFrame()
+        positions, scores = _best(np.stack(searchers["vector"]), np.stack(members["vector"]), count + 1)
+        ids, peers = searchers["id"].to_numpy().repeat(positions.shape[1]), members["id"].to_numpy()[positions.ravel()]
+        return pd.DataFrame({"id": ids, "peer": peers, "similarity": np.minimum(scores.ravel(), 1.0)})
 
     # Of vectors that differ by rounding error at most, a few are enough to search. They are the neighbours of the rest.
     points = points.withColumn("shape", F.transform("vector", lambda entry: F.floor(entry * 1e10 + 0.5)))
@@ -116,12 +122,8 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95, part
     surplus = left_out.join(twins, "shape").select("id", "peer", F.lit(1.0).alias("similarity"))
 
     searched = kept.select("id", "vector")
-    size = searched.count()
-    if size < 2:
+    if searched.count() < 2:
         return surplus
-    centres = _cell_centres(searched, size)
-    cells_each = _cells_per_vector(searched, centres, count, recall)
-    tiles = _in_tiles(searched, points.sparkSession.sparkContext.broadcast(centres), cells_each, part_size)
-    found = tiles.groupBy("cell", "first", "second").applyInPandas(search_tile, surplus.schema)
-    distinct = found.groupBy("id", "peer").agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
-    return _keep_best(distinct, count).unionByName(surplus)
+    searchers, members = in_tiles(searched, count, recall, part_size)
+    found = searchers.groupBy(*TILE).cogroup(members.groupBy(*TILE)).applyInPandas(search_tile, surplus.schema)
+    return _keep_best(found, count).unionByName(surplus)

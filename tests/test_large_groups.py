@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from afterbell.models.lookalikes import ticker_groups
 from afterbell.operators.components import connected_components
-from afterbell.operators.neighbours import nearest_neighbours
+from afterbell.operators.neighbours import TILE, in_tiles, nearest_neighbours
 from afterbell.operators.ordered import forward_fill, in_sequence
 from afterbell.operators.selection import exact_medians, order_statistics
 from afterbell.sources.scratch import snapshot
@@ -113,6 +113,15 @@ def test_neighbours_with_split_cells_and_a_third_of_all_vectors_alike(spark):
     assert neighbour_recall(found, vectors, 5) >= 0.93
 
 
+def test_the_share_of_compared_pairs_falls_as_unclustered_vectors_grow_in_number(spark):
+    shares = []
+    for size in (1000, 8000):
+        vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(size, 24)), index=[f"v{n}" for n in range(size)])
+        sides = [side.groupBy(*TILE).count().toDF(*TILE, name) for side, name in zip(in_tiles(points_of(spark, vectors), 5, 0.85), "ab")]
+        shares.append(sides[0].join(sides[1], list(TILE)).selectExpr("sum(a * b)").first()[0] / size**2)
+    assert shares[1] < 0.15 and shares[1] < 0.7 * shares[0] < 0.25
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_neighbours_among_fewer_vectors_than_were_asked_for(spark, size):
     vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(size, 4)), index=list("abc")[:size])
