@@ -82,11 +82,11 @@ class TemplateIndex:
             if last - first < threshold / (2 - threshold) * self._sizes[0]:
                 continue
             scored = [
-                (*self.best(bigrams[start:end], threshold), start, end)
+                (*self.best(bigrams[start:end], threshold), start, end, len(distinct(bigrams[start:end])))
                 for start, end in set(_passages(hits[first:last], words))
             ]
             origin = words.edges[text[first]]
-            for dice, name, start, end in _apart([one for one in scored if one[0] >= threshold and one[1]]):
+            for dice, name, start, end, _ in _apart([one for one in scored if one[0] >= threshold and one[1]]):
                 span = words.starts[start] - origin, words.starts[end] + lengths[words.ids[end]] - origin
                 found[text[first]].append((name, dice, *map(int, span)))
         return {"matches": found}
@@ -107,9 +107,9 @@ def _passages(hits: np.ndarray, words: Words) -> Iterator[tuple[int, int]]:
 
 
 def _apart(matches: list[tuple]) -> list[tuple]:
-    """Of overlapping matches the one that explains most bigrams, in order of position."""
+    """Of overlapping matches the one that explains most distinct bigrams, in order of position."""
     taken, chosen = set(), []
-    for match in sorted(matches, key=lambda one: (-(one[0] ** 2) * (one[3] - one[2]), one[2], one[3])):
+    for match in sorted(matches, key=lambda one: (-(one[0] ** 2) * one[4], one[2], one[3])):
         if taken.isdisjoint(span := range(match[2], match[3] + 1)):
             taken.update(span)
             chosen.append(match)

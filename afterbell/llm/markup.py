@@ -23,7 +23,7 @@ INLINE = set(
     "sub sup time tt u var wbr".split()
 )
 NEVER_TEXT = set("aside audio button canvas dialog footer form head label menu nav object select svg template video".split())
-CLOSED_BY_SIBLING = set("dd dt li option p td th tr".split())
+CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 # Words of class names, ids and roles that announce page furniture, and those that announce readers' comments.
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo "
@@ -110,7 +110,10 @@ def text_blocks(html: str) -> list[Block]:
         if closing:
             close(element)
         elif element not in VOID and not attributes.endswith("/"):
-            if element in CLOSED_BY_SIBLING and stack[-1][0] == element or element in ("a", "p"):
+            # A paragraph holds no blocks, so one that opens ends it.
+            if element not in INLINE and element not in NEVER_TEXT:
+                close("p")
+            if element in CLOSED_BY_SIBLING and stack[-1][0] == element or element == "a":
                 close(element)
             zone = _zone(element, attributes, stack[-1][1])
             if zone != stack[-1][1]:
