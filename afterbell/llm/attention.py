@@ -25,7 +25,9 @@ def _forward(weights: dict, instances: np.ndarray, bounds: np.ndarray) -> dict:
     attention /= np.add.reduceat(attention, firsts)[bag]
     pooled = np.add.reduceat(attention[:, None] * encoded, firsts)
     score = sigmoid(pooled @ weights["output"] + weights["output_bias"])
-    return {"encoded": encoded, "content": content, "gate": gate, "attention": attention, "pooled": pooled, "score": score}
+    return {
+        "encoded": encoded, "content": content, "gate": gate, "attention": attention, "pooled": pooled, "score": score
+    }
 
 
 def gradients(weights: dict, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> dict:
@@ -76,7 +78,9 @@ class AttentionPool:
         mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
         for step in range(1, steps + 1):
             bags = random.integers(len(labels), size=BAGS_PER_STEP)
-            slopes = gradients(weights, instances[ranges(bounds[bags], sizes[bags])], bounds_of(sizes[bags]), labels[bags])
+            slopes = gradients(
+                weights, instances[ranges(bounds[bags], sizes[bags])], bounds_of(sizes[bags]), labels[bags]
+            )
             rate = LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, slope in slopes.items():
                 slope = slope + WEIGHT_DECAY * weights[name]

@@ -24,7 +24,9 @@ class BoostedTrees:
         """Newton steps on the logistic loss, with splits chosen from histograms."""
         cuts = np.stack([_cuts(column) for column in rows.T])
         width = rows.shape[1] * BINS
-        cells = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)]) + np.arange(0, width, BINS)[:, None]
+        cells = np.stack(
+            [np.searchsorted(own, column) for own, column in zip(cuts, rows.T)]
+        ) + np.arange(0, width, BINS)[:, None]
         base = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
         margins, splits, leaves = np.full(len(labels), base), np.zeros((trees, depth), int), []
         for tree in range(trees):

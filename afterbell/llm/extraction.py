@@ -74,7 +74,9 @@ def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> Columns:
     words = Words(blocks)
     elements = batch["elements"].flatten().dictionary_encode()
     kinds = len(words.vocabulary) + len(elements.dictionary)
-    tokens = np.insert(words.ids.astype(np.int64), words.bounds[:-1], len(words.vocabulary) + as_numpy(elements.indices))
+    tokens = np.insert(
+        words.ids.astype(np.int64), words.bounds[:-1], len(words.vocabulary) + as_numpy(elements.indices)
+    )
     block_tokens = bounds_of(words.counts + 1)
     block, shard = owners(block_tokens), np.unique(as_numpy(batch["shard"]), return_inverse=True)[1]
     tokens += shard[page[block]] * kinds

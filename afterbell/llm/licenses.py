@@ -93,7 +93,7 @@ class TemplateIndex:
 
 
 def _passages(hits: np.ndarray, words: Words) -> Iterator[tuple[int, int]]:
-    """The first and last word of a run of template bigrams, and of its paragraphs, lines, sentences and unbroken parts."""
+    """The first and last word of a run of hits, and of its paragraphs, lines, sentences and unbroken parts."""
     yield int(hits[0]), int(hits[-1]) + 1
     opening, closing = words.starts[hits], words.starts[hits + 1]
     raw = words.data[opening[0] : closing[-1]].tobytes()
@@ -132,5 +132,7 @@ def scan_licenses(
     """
     index = TemplateIndex(templates)
     scanned = describe_texts(documents, lambda texts: index.scan(texts, threshold), f"matches array<{MATCH}>", keep)
-    best = F.array_max(F.transform("matches", lambda match: F.struct(match.dice.alias("dice"), match.license.alias("name"))))
+    best = F.array_max(
+        F.transform("matches", lambda match: F.struct(match.dice.alias("dice"), match.license.alias("name")))
+    )
     return scanned.withColumns({"license": best["name"], "dice": F.coalesce(best["dice"], F.lit(0.0))})

@@ -22,7 +22,9 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
-NEVER_TEXT = set("aside audio button canvas dialog footer form head label menu nav object select svg template video".split())
+NEVER_TEXT = set(
+    "aside audio button canvas dialog footer form head label menu nav object select svg template video".split()
+)
 CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 # Words of class names, ids and roles that announce page furniture, and those that announce readers' comments.
 FURNITURE_WORDS = set(

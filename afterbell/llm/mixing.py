@@ -91,7 +91,9 @@ def plan_mixture(draws: DataFrame, weights: DataFrame, share: float = 1.5, max_e
     budget = F.col("target") - F.col("epochs") * F.col("source_size")
     chosen = summed.join(broadcast_if_small(targets), "_source").where(F.col("so_far") - F.col("size") / 2 <= budget)
     cutoffs = chosen.groupBy("_source").agg(F.max("key").alias("cutoff"))
-    return targets.join(cutoffs, "_source", "left").select("_source.source", "source_size", "target", "epochs", "cutoff")
+    return targets.join(cutoffs, "_source", "left").select(
+        "_source.source", "source_size", "target", "epochs", "cutoff"
+    )
 
 
 def mix_sources(

@@ -74,11 +74,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _spokes(members: DataFrame) -> DataFrame:
-    """Each member with its bucket's centre: the node with most company over all bands, which the others resemble most."""
+    """Each member with its bucket's centre: the node with most company over all bands, and so the most typical."""
     company = members.groupBy("node").agg(F.sum("members").alias("company"))
     best = F.max(F.struct("company", "node", "n_shingles")).alias("best")
     centres = members.join(company, "node").groupBy("bucket").agg(best)
-    centres = centres.select("bucket", F.col("best.node").alias("centre"), F.col("best.n_shingles").alias("centre_size"))
+    centres = centres.select(
+        "bucket", F.col("best.node").alias("centre"), F.col("best.n_shingles").alias("centre_size")
+    )
     return members.join(centres, "bucket").where(F.col("node") != F.col("centre"))
 
 
@@ -165,7 +167,9 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     """
     groups = _groups(_identified(documents.select("doc_id", "text")), rule)
     kept = F.col("row_key") == F.col("first")
-    return groups.select("row_key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), kept.alias("kept"))
+    return groups.select(
+        "row_key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(

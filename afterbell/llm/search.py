@@ -48,7 +48,7 @@ def _distances(vectors: np.ndarray, pivot: np.ndarray) -> np.ndarray:
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
-    """The origin, which gives the Cauchy-Schwarz bound, and then each time the vector farthest from all pivots so far."""
+    """The origin, which gives the Cauchy-Schwarz bound, then each time the vector farthest from all so far."""
     pivots, nearest = [np.zeros(sample.shape[1], np.int64)], np.full(len(sample), np.inf)
     while len(pivots) < min(count, len(sample) + 1):
         nearest = np.minimum(nearest, _distances(sample, pivots[-1]))
@@ -129,8 +129,12 @@ def top_k_inner_products(
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     cell = ["query_block", "vector_block"]
-    asking = _with_pivot_table(queries, chosen).select("*", own(query_blocks).alias(cell[0]), every(vector_blocks).alias(cell[1]))
-    held = _with_pivot_table(vectors, chosen).select("*", every(query_blocks).alias(cell[0]), own(vector_blocks).alias(cell[1]))
+    asking = _with_pivot_table(queries, chosen).select(
+        "*", own(query_blocks).alias(cell[0]), every(vector_blocks).alias(cell[1])
+    )
+    held = _with_pivot_table(vectors, chosen).select(
+        "*", every(query_blocks).alias(cell[0]), own(vector_blocks).alias(cell[1])
+    )
     hits = asking.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(
         lambda left, right: _search_block(left, right, k, width, len(chosen)), "query_id long, vec_id long, score long"
     )

@@ -78,7 +78,9 @@ class Lexicon:
 
     def strength_of(self, plain: pa.Array) -> np.ndarray:
         known = np.append(self.strengths, 0)
-        return np.max([known[as_numpy(pc.index_in(terms, self.terms).fill_null(-1))] for terms in _terms(plain)], axis=0)
+        return np.max(
+            [known[as_numpy(pc.index_in(terms, self.terms).fill_null(-1))] for terms in _terms(plain)], axis=0
+        )
 
 
 def _within(marked: np.ndarray, others: np.ndarray, reach: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,17 +127,26 @@ def _mentions(batch: pa.RecordBatch) -> Columns:
     terms = pa.concat_arrays(_terms(plain)).dictionary_encode()
     of_word, kinds = as_numpy(terms.indices).reshape(len(STEM_LENGTHS) + 1, -1).T, max(len(terms.dictionary), 1)
     new = np.diff(of_word, axis=1, prepend=-1) != 0
-    pairs, counts = np.unique((owners(words.bounds)[:, None] * kinds + of_word[words.ids])[new[words.ids]], return_counts=True)
+    pairs, counts = np.unique(
+        (owners(words.bounds)[:, None] * kinds + of_word[words.ids])[new[words.ids]], return_counts=True
+    )
     cell = as_numpy(batch["cell"]).astype(np.int64)[pairs // kinds]
-    totals = np.bincount(pairs % kinds * 2 * FOLDS + cell, np.minimum(counts, MENTIONS_PER_TEXT), len(terms.dictionary) * 2 * FOLDS)
-    return {"term": terms.dictionary, **{f"cell_{cell}": totals[cell :: 2 * FOLDS].astype(np.int32) for cell in range(2 * FOLDS)}}
+    totals = np.bincount(
+        pairs % kinds * 2 * FOLDS + cell, np.minimum(counts, MENTIONS_PER_TEXT), len(terms.dictionary) * 2 * FOLDS
+    )
+    return {
+        "term": terms.dictionary,
+        **{f"cell_{cell}": totals[cell :: 2 * FOLDS].astype(np.int32) for cell in range(2 * FOLDS)},
+    }
 
 
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """One lexicon without each fold, and last the one from all examples."""
     cells = [f"cell_{cell}" for cell in range(2 * FOLDS)]
     given = examples.select("text", (F.col("label") * FOLDS + F.col("fold")).alias("cell"))
-    counted = map_batches(given, _mentions, ", ".join(["term string", *(f"{cell} int" for cell in cells)]), batch_bytes=1 << 20)
+    counted = map_batches(
+        given, _mentions, ", ".join(["term string", *(f"{cell} int" for cell in cells)]), batch_bytes=1 << 20
+    )
     summed = counted.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
     clean, toxic = sum(map(F.col, cells[:FOLDS])), sum(map(F.col, cells[FOLDS:]))
     likely = summed.where((toxic > MENTIONS_PER_TEXT) & (2 * toxic > clean))

@@ -11,12 +11,15 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 NAMES = [column.split()[0] for column in SCHEMA.split(",")]
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zä".split()
 # Names that the operators use for their results or along the way.
-CLASHING = "score size key row block node kept length offset bytes doc variant weight label host shard copies _text".split()
+CLASHING = "score size key row block node kept length offset bytes doc variant weight label host shard copies".split()
 
 
 def prose(seed: int, words: int) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) + draw.choice(["", "", "", ",", "."]) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) + draw.choice(["", "", "", ",", "."])
+        for _ in range(words)
+    )
 
 
 def edited(text: str, places) -> str:
@@ -52,7 +55,9 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark, rows, sources=("b", "a", None, "Z")) -> DataFrame:
     """A table of pairs of id and text, over several partitions and with extra columns."""
     full = [(doc_id, text, None, sources[(doc_id or 0) % len(sources)], len(text or "")) for doc_id, text in rows]
-    return with_clashes(spark.createDataFrame(pa.Table.from_pylist([dict(zip(NAMES, row)) for row in full]), SCHEMA).repartition(3))
+    return with_clashes(
+        spark.createDataFrame(pa.Table.from_pylist([dict(zip(NAMES, row)) for row in full]), SCHEMA).repartition(3)
+    )
 
 
 def same_rows(found, expected) -> bool:

@@ -41,7 +41,15 @@ def scores_of(scored):
 def test_attention_finds_the_bad_passage_of_unseen_documents(spark):
     rows = [(seed, prose(seed, 20 + 2 * seed) if seed % 4 else spoiled(seed)) for seed in range(300)]
     table = documents(spark, rows + odd_rows())
-    model = quality.fit_quality(table, labels_of(spark, [(seed, int(seed % 4 > 0)) for seed in range(0, 300, 3)] + [(4, 0), (8, 0)] + [(seed, 0) for seed in range(16, 100, 4)]))
+    model = quality.fit_quality(
+        table,
+        labels_of(
+            spark,
+            [(seed, int(seed % 4 > 0)) for seed in range(0, 300, 3)] + [(4, 0), (8, 0)] + [
+                (seed, 0) for seed in range(16, 100, 4)
+            ],
+        ),
+    )
     found = scores_of(quality.score_quality(table, model))
     unseen = [seed for seed in range(100, 300) if seed % 3]
     assert np.mean([found[seed].predicted == (seed % 4 > 0) for seed in unseen]) >= 0.97
@@ -60,7 +68,9 @@ def test_attention_gradients_are_the_slopes_of_the_loss():
 
     for name, slope in attention.gradients(weights, instances, bounds, labels).items():
         nudge = 1e-6 * draw.normal(size=slope.shape)
-        assert loss({name: weights[name] + nudge}) - loss({name: weights[name] - nudge}) == pytest.approx(2 * (slope * nudge).sum(), rel=1e-4)
+        assert loss({name: weights[name] + nudge}) - loss({name: weights[name] - nudge}) == pytest.approx(
+            2 * (slope * nudge).sum(), rel=1e-4
+        )
 
 
 def test_learned_stems_catch_unseen_and_disguised_insults(spark):
@@ -74,7 +84,9 @@ def test_learned_stems_catch_unseen_and_disguised_insults(spark):
 
 
 def test_disguises_are_undone_and_noticed():
-    plain, disguised = toxicity.plain_spelling(pa.array(["1d10t!", "i.d.i.o.t", "Looooser,", "worthless", "2024", "***"]))
+    plain, disguised = toxicity.plain_spelling(
+        pa.array(["1d10t!", "i.d.i.o.t", "Looooser,", "worthless", "2024", "***"])
+    )
     assert plain.to_pylist() == ["idiot", "idiot", "loser", "worthless", "2024", ""]
     assert disguised.tolist() == [True, True, True, False, False, False]
 

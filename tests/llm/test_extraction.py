@@ -18,7 +18,8 @@ def extracted(spark, rows):
 
 def site(host, first_id, pages):
     """Pages whose markup gives nothing away, and what should be left of them."""
-    frame = f"<div>{prose(first_id, 12)}</div><div>Home</div><div>News</div><div>%s</div><div>{prose(first_id + 1, 9)}</div>"
+    blocks = prose(first_id, 12), "Home", "News", "%s", prose(first_id + 1, 9)
+    frame = "".join(f"<div>{block}</div>" for block in blocks)
     texts = {first_id + page: prose(first_id + page + 2, 25) for page in range(pages)}
     return [(page_id, f"https://{host}/{page_id}", frame % text) for page_id, text in texts.items()], texts
 
@@ -54,6 +55,8 @@ def test_inside_articles_only_text_on_most_pages_goes(spark):
     assert {row.page_id: row.text for row in extracted(spark, rows)} == bodies
 
 
-@pytest.mark.parametrize("html", ["<" * 20_000, "<a " * 20_000, "<div>" * 20_000 + "x", '<p a="' * 20_000, "<!--" * 20_000])
+@pytest.mark.parametrize(
+    "html", ["<" * 20_000, "<a " * 20_000, "<div>" * 20_000 + "x", '<p a="' * 20_000, "<!--" * 20_000]
+)
 def test_broken_markup_is_read_in_linear_time(html):
     assert len(markup.text_blocks(html)) <= 1

@@ -28,7 +28,9 @@ def test_notices_are_found_anywhere_and_score_as_against_all_templates(spark):
         9: ("Released under the MIT License. Released under the MIT License.", ["MIT", "MIT"]),
     }
     texts = {doc_id: f"{prose(doc_id, 3000)}\n{notice} {prose(0, 30)}" for doc_id, (notice, _) in planted.items()}
-    found = scan_licenses(documents(spark, [*texts.items(), (20, "All rights"), (21, "reserved"), *odd_rows()])).collect()
+    found = scan_licenses(
+        documents(spark, [*texts.items(), (20, "All rights"), (21, "reserved"), *odd_rows()])
+    ).collect()
     assert len(found) == len(texts) + 2 + len(odd_rows())
     for row in found:
         assert [match.license for match in row.matches] == planted.get(row.doc_id, ("", []))[1], row.doc_id

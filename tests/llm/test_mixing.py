@@ -46,7 +46,9 @@ def test_sources_get_their_targets_by_epochs_and_then_by_key(spark):
 def test_quality_raises_the_odds_and_a_source_without_weight_gets_nothing(spark):
     table = documents(spark, [(number, "word") for number in range(4000)], sources=("a", "a", "a", "b"))
     quality = F.when(F.col("doc_id") % 4 == 0, 4.0).when(F.col("doc_id") % 4 == 1, 1.0)
-    mixed = mixing.mix_sources(table, spark.createDataFrame([("a", 1.0)], "source string, weight double"), quality, share=0.05)
+    mixed = mixing.mix_sources(
+        table, spark.createDataFrame([("a", 1.0)], "source string, weight double"), quality, share=0.05
+    )
     taken = dict(mixed.groupBy(F.col("doc_id") % 4).sum("taken").collect())
     assert taken[0] + taken[1] == 200 and 2.5 < taken[0] / taken[1] < 6 and taken[2] == taken[3] == 0
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()

@@ -58,7 +58,9 @@ def test_links_between_spokes_are_found_when_the_centre_misses_them(spark):
 
 
 def test_densified_signatures_estimate_similarity_even_for_small_sets():
-    texts = [" ".join(f"{seed}w{number}" for number in range(start, start + 10)) for seed in range(200) for start in (0, 2)]
+    texts = [
+        " ".join(f"{seed}w{number}" for number in range(start, start + 10)) for seed in range(200) for start in (0, 2)
+    ]
     signed = minhash.signatures(*minhash.shingle_sets(pa.array(texts), 5), 128)
     assert (signed != minhash.EMPTY).all()
     assert abs((signed[::2] == signed[1::2]).mean() - 4 / 8) < 0.02

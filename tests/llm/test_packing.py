@@ -43,7 +43,9 @@ def test_sequences_give_back_every_document(spark, name):
     path, window = str(Path(os.environ["TOKENIZER_DIR"], name)), 256
     rows = [*((seed, prose(seed, 3 + seed)) for seed in range(80)), (100, "Aİ ΣΑΣ é <|endoftext|>x"), *odd_rows()]
     packed = packing.pack_pieces(tokens.cut_into_pieces(documents(spark, rows), window, tokenizer_path=path), window)
-    pieces, sequences = packed.collect(), {row.sequence_id: row for row in packing.assemble_sequences(packed, window).collect()}
+    pieces, sequences = packed.collect(), {
+        row.sequence_id: row for row in packing.assemble_sequences(packed, window).collect()
+    }
 
     expected, tokenizer = Counter(), Tokenizer.from_file(path)
     for doc_id, text in rows:
@@ -57,7 +59,9 @@ def test_sequences_give_back_every_document(spark, name):
         found[piece.doc_id, piece.start, piece.doc_tokens, *ids.tolist()] += 1
     assert found == expected
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= window
-    assert all(len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else window) for row in sequences.values())
+    assert all(
+        len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else window) for row in sequences.values()
+    )
 
 
 def test_a_piece_that_cannot_fit_is_an_error(spark):

@@ -40,7 +40,9 @@ def test_measures_and_verdicts_are_those_of_brute_force(spark):
     found = check_repetition(documents(spark, rows)).collect()
     assert same_rows(found, [brute_force(*row) for row in rows])
     verdicts = {row.doc_id: (row.base_failed, row.kept) for row in found}
-    assert [verdicts[doc_id] for doc_id in (1, 2, 3, 7)] == [(False, True), (True, False), (False, False), (False, False)]
+    assert [verdicts[doc_id] for doc_id in (1, 2, 3, 7)] == [
+        (False, True), (True, False), (False, False), (False, False)
+    ]
 
 
 def test_rules_can_be_set_and_results_replace_kept_columns_of_their_name(spark):

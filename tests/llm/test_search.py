@@ -11,22 +11,33 @@ from tests.llm.corpus import same_rows, with_clashes
 def test_results_are_those_of_scoring_every_row(spark, count, block_rows):
     draw = np.random.default_rng(0)
     vectors = (draw.normal(size=(count, 4)) * draw.uniform(0.1, 3, (count, 1))).astype(np.float32).tolist()
-    usable = [*enumerate(vectors), *((1000 + copy, vectors[0]) for copy in range(count // 20)), (2000, []), (2001, [-0.0001, 2.0])]
-    unusable = [(3000, None), (3001, [1.0, None]), (3002, [math.nan]), (3003, [-math.inf]), (3004, [3e38]), (None, [9.0])]
+    usable = [
+        *enumerate(vectors),
+        *((1000 + copy, vectors[0]) for copy in range(count // 20)),
+        (2000, []),
+        (2001, [-0.0001, 2.0]),
+    ]
+    unusable = [
+        (3000, None), (3001, [1.0, None]), (3002, [math.nan]), (3003, [-math.inf]), (3004, [3e38]), (None, [9.0])
+    ]
     table = with_clashes(spark.createDataFrame([*usable, usable[1], *unusable], "vec_id long, embedding array<float>"))
     whole = search.integer_vectors(table)
     found = search.top_k_inner_products(whole.where("vec_id % 5 = 0"), whole, block_rows=block_rows).collect()
 
     exact, expected = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in usable}, []
     for query in (vec_id for vec_id in exact if vec_id % 5 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(exact[query], exact[other])), other) for other in exact if other != query)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(exact[query], exact[other])), other) for other in exact if other != query
+        )
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(scores[:10], 1)]
     assert same_rows(found, expected)
 
 
 def test_pivots_spare_most_candidates_of_clustered_vectors():
     draw = np.random.default_rng(0)
-    vectors = (1000 * draw.normal(size=(30, 64))[draw.integers(30, size=6000)] + draw.normal(0, 50, (6000, 64))).astype(int)
+    vectors = (
+        1000 * draw.normal(size=(30, 64))[draw.integers(30, size=6000)] + draw.normal(0, 50, (6000, 64))
+    ).astype(int)
     table = np.column_stack([search._distances(vectors, pivot) for pivot in search._far_apart(vectors[:500], 32)])
     bounds = search._score_bounds(table[:5], table)
     assert (bounds >= vectors[:5] @ vectors.T).all()

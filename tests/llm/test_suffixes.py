@@ -23,7 +23,9 @@ def test_order_and_common_prefixes_are_those_of_sorting(texts, shortest):
     data, bounds = raw_bytes(pa.array(texts))
     array, suffixes = SuffixArray(data, room_left(bounds)), suffixes_of(texts)
     assert [suffixes[start] for start in array.order] == sorted(suffixes)
-    pairs = [(a, b, len(os.path.commonprefix([suffixes[a], suffixes[b]]))) for a, b in zip(array.order, array.order[1:])]
+    pairs = [
+        (a, b, len(os.path.commonprefix([suffixes[a], suffixes[b]]))) for a, b in zip(array.order, array.order[1:])
+    ]
     assert list(zip(*array.repeats(shortest))) == [pair for pair in pairs if pair[2] >= shortest]
 
 
