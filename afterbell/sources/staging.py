@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from afterbell.sources.files import Files
 from afterbell.sources.scratch import broadcast_if_small, snapshot
 
 # Spark's defaults trim spaces, escape with backslashes, swallow NUL and end a record at any line break.
@@ -69,6 +70,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is still read by many tasks. Each numbers its own part, and only the
     sizes of the parts are brought together to turn that into line numbers.
     """
+    if Files(spark).exists(folder) and not Files(spark).any_data_name(folder):
+        return spark.createDataFrame([], "run_id bigint, line_no int, line_text string")
     part = ["run_id", "part_start"]
     lines = snapshot(
         spark.read.schema("value string, run_id bigint")
