@@ -67,7 +67,9 @@ def carry_on(bars: DataFrame, month_ends: DataFrame | None = None) -> DataFrame:
         last = month_ends.groupBy("ticker").agg(F.max(F.struct("trade_date", "close_price", *carried)).alias("last"))
         opening = last.select("ticker", "last.*", F.lit(True).alias("is_carried"))
         rows = rows.unionByName(opening, allowMissingColumns=True)
-    factors = {part: F.when(returns.is_return_row(), F.col(part)).otherwise(F.col(f"{part}_cumul")) for part in COMPONENTS}
+    factors = {
+        part: F.when(returns.is_return_row(), F.col(part)).otherwise(F.col(f"{part}_cumul")) for part in COMPONENTS
+    }
     compounded = {f"{part}_cumul": compound(factor, returns.to_date()) for part, factor in factors.items()}
     return returns.daily_ratios(rows).withColumns(compounded).where(~F.col("is_carried")).drop("is_carried")
 

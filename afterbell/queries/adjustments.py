@@ -46,7 +46,8 @@ jumps AS (
            list(close_price) OVER ({HISTORY} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS closes_before,
            list(close_price) OVER ({HISTORY} ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS closes_after
     FROM ratios),
-tolerances AS (SELECT ticker, greatest(0.02, 6 * avg(size) FILTER (size < 0.2)) AS tolerance FROM jumps GROUP BY ticker),
+tolerances AS (
+    SELECT ticker, greatest(0.02, 6 * avg(size) FILTER (size < 0.2)) AS tolerance FROM jumps GROUP BY ticker),
 splits AS (
     SELECT ticker, trade_date, if(overnight < 1, factor, 1 / factor) AS new_shares, overnight
     FROM jumps JOIN tolerances USING (ticker)

@@ -130,11 +130,12 @@ nights AS (
     SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS traded, overnight * 0.9998 AS net
     FROM ratios WHERE open_price > 0 AND previous_close > 0),
 months AS (
-    SELECT CAST(unnest(generate_series(date_trunc('month', min(trade_date)), max(trade_date), INTERVAL 1 MONTH)) AS DATE)
+    SELECT unnest(generate_series(date_trunc('month', min(trade_date)), max(trade_date), INTERVAL 1 MONTH))::DATE
         AS month_start
     FROM bars),
 picks AS (
-    SELECT ticker, month_start FROM months JOIN nights ON traded < month_start AND traded >= month_start - INTERVAL 1 YEAR
+    SELECT ticker, month_start FROM months
+    JOIN nights ON traded < month_start AND traded >= month_start - INTERVAL 1 YEAR
     GROUP BY ALL HAVING count(*) >= 60 AND round(avg(ln(net)), 9) > 0),
 stakes AS (
     SELECT picks.*, coalesce(product(net), 1) AS stake
@@ -143,7 +144,8 @@ held AS (
     SELECT months.month_start, count(stake) AS pick_count, count(stake) - count(earlier.ticker) AS entry_count,
            coalesce(avg(stake), 1) AS growth
     FROM months LEFT JOIN stakes ON stakes.month_start = months.month_start
-    LEFT JOIN picks earlier ON earlier.ticker = stakes.ticker AND earlier.month_start = stakes.month_start - INTERVAL 1 MONTH
+    LEFT JOIN picks earlier
+        ON earlier.ticker = stakes.ticker AND earlier.month_start = stakes.month_start - INTERVAL 1 MONTH
     GROUP BY ALL)
 SELECT *, greatest(1, max(capital) OVER (ORDER BY month_start)) AS peak_capital
 FROM (SELECT *, product(growth) OVER (ORDER BY month_start) AS capital FROM held)"""

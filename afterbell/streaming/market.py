@@ -83,7 +83,9 @@ def _period_summaries(bars: DataFrame) -> DataFrame:
 
 def _running_totals(periods: DataFrame) -> DataFrame:
     """Chain each ticker's periods: the first bar of one follows the last close of the one before."""
-    firsts = returns.with_ratios(periods.withColumn("previous_close", F.lag("last_close").over(returns.in_date_order())))
+    firsts = returns.with_ratios(
+        periods.withColumn("previous_close", F.lag("last_close").over(returns.in_date_order()))
+    )
     first = {name: F.when(returns.is_return_row(), F.col(name)) for name in ("trade_date", *COMPONENTS)}
 
     def chained(part: str):

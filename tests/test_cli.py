@@ -36,7 +36,9 @@ def test_a_refresh_followed_by_an_update(spark, awkward_data, warehouse, capsys)
     main(["update", *where, "--at", "2030-01-02T06:00"], spark)
     selected = f"SELECT * FROM ({CURRENT_BARS}) WHERE ticker IN ({REQUESTED_TICKERS}) AND trade_date >= '2020-01-01'"
     expected = run_sql(awkward_data, f"WITH {returns_sql(selected)} SELECT overnight_cumul FROM compounded")
-    assert_same_table(warehouse.read("returns").selectExpr("OvernigtReturnCumul AS overnight_cumul").toArrow(), expected)
+    assert_same_table(
+        warehouse.read("returns").selectExpr("OvernigtReturnCumul AS overnight_cumul").toArrow(), expected
+    )
 
 
 def test_a_folder_of_csv_files_loads_with_its_rejects(spark, warehouse, tmp_path, capsys):

@@ -117,7 +117,10 @@ def test_the_share_of_compared_pairs_falls_as_unclustered_vectors_grow_in_number
     shares = []
     for size in (1000, 8000):
         vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(size, 24)), index=[f"v{n}" for n in range(size)])
-        sides = [side.groupBy(*TILE).count().toDF(*TILE, name) for side, name in zip(in_tiles(points_of(spark, vectors), 5, 0.85), "ab")]
+        sides = [
+            side.groupBy(*TILE).count().toDF(*TILE, name)
+            for side, name in zip(in_tiles(points_of(spark, vectors), 5, 0.85), "ab")
+        ]
         shares.append(sides[0].join(sides[1], list(TILE)).selectExpr("sum(a * b)").first()[0] / size**2)
     assert shares[1] < 0.15 and shares[1] < 0.7 * shares[0] < 0.25
 

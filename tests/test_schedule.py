@@ -16,12 +16,21 @@ LATER = (UPDATE - timedelta(1) - NOON) / timedelta(minutes=1)
 def test_an_update_keeps_the_selection_and_opens_no_partition_of_earlier_years(warehouse, table_of):
     dates = ["2019-12-30", "2023-05-02", "2023-05-03", "2024-12-30", "2025-01-02", "2025-01-03"]
     first = [quote(1, name, on, 10, 20) for name in ("A", "B", "UNASKED") for on in dates]
-    landed = [("A", "2025-02-03", 40, 20), ("A", "2025-03-01", 1, 1), ("B", "2025-01-02", 10, 0), ("UNASKED", "2025-02-03", 1, 1)]
+    landed = [
+        ("A", "2025-02-03", 40, 20),
+        ("A", "2025-03-01", 1, 1),
+        ("B", "2025-01-02", 10, 0),
+        ("UNASKED", "2025-02-03", 1, 1),
+    ]
     second = [quote(2, *values, minutes=LATER) for values in landed]
     schedule.start(warehouse, table_of("quote_feed", first + second), ["A", "B"], "2020-01", REFRESH)
 
     tables = [warehouse.table(spec) for spec in (specs.BARS, specs.DATED_RETURNS)]
-    earlier = {file: file.read_bytes() for t in tables for file in Path(t.path.removeprefix("file:")).glob("*=202[34]*/*.parquet")}
+    earlier = {
+        file: file.read_bytes()
+        for t in tables
+        for file in Path(t.path.removeprefix("file:")).glob("*=202[34]*/*.parquet")
+    }
     for file in earlier:
         file.write_text("spoiled on purpose, so that opening it fails")
     for _ in range(2):
@@ -54,7 +63,9 @@ def test_the_backtest_picks_on_the_past_alone(table_of):
         "YOUNG": {"01-03": 100, "01-04": 200, "02-01": 300, "03-01": 150},
         "FLAT": {"01-02": 100, "01-03": 100, "01-04": 100, "05-01": 100},
     }
-    bars = table_of("daily_bars", [bar(name, f"2024-{on}", price, 100) for name in opens for on, price in opens[name].items()])
+    bars = table_of(
+        "daily_bars", [bar(name, f"2024-{on}", price, 100) for name in opens for on, price in opens[name].items()]
+    )
     assert rows_of(overnight_portfolio(bars, cost_factor=1.0, lookback_months=2, least_nights=2)) == close_to(
         [
             (day("2024-01-01"), 0, 0, 1.0, 1.0, 1.0),

@@ -46,5 +46,7 @@ def test_growth_without_splits_keeps_real_losses(table_of):
     columns = "ticker", "split_count", "adjusted_overnight_cumul", "changes_winner"
     found = {row[0]: row[1:] for row in rows_of(split_effect(bars_of(table_of)), *columns)}
     assert [found[name] for name in ("two for one", "reverse", "three for two", "crash", "spike", "after a break")] == (
-        close_to([(1, 1.01, True), (1, 1.0, True), (1, 1.0, False), (0, 0.183, False), (0, 1.0, False), (0, 2.0, False)])
+        close_to(
+            [(1, 1.01, True), (1, 1.0, True), (1, 1.0, False), (0, 0.183, False), (0, 1.0, False), (0, 2.0, False)]
+        )
     )

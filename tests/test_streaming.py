@@ -120,7 +120,9 @@ def test_a_new_bar_on_a_long_history_touches_one_period(warehouse, feed):
 
 def test_an_alert_reaches_back_into_the_period_before(warehouse, deliver):
     first = day("1970-01-01") + timedelta(39 * PERIOD_DAYS)
-    deliver(market.start_overnight_alerts, [quote(1, "A", first, 110, 110), quote(1, "A", first - timedelta(7), 1, 100)])
+    deliver(
+        market.start_overnight_alerts, [quote(1, "A", first, 110, 110), quote(1, "A", first - timedelta(7), 1, 100)]
+    )
     assert rows_of(warehouse.table(market.ALERTS).read()) == [("A", first, first - timedelta(7), 1.1, "up")]
 
 
