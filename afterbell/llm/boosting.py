@@ -8,6 +8,7 @@ from afterbell.llm.training import sigmoid
 
 BINS = 32
 RIDGE = 1.0
+FEATURE_SHARE = 0.4
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,11 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3):
-        """Newton steps on the logistic loss, with splits chosen from histograms."""
+        """Newton steps on the logistic loss, with splits chosen from histograms.
+
+        Each split is offered a random share of the features, so that the verdict does not hang on a single one.
+        """
+        random = np.random.default_rng(0)
         cuts = np.stack([_cuts(column) for column in rows.T])
         width = rows.shape[1] * BINS
         cells = np.stack(
@@ -39,7 +44,9 @@ class BoostedTrees:
                     for values in (slope, curve)
                 )
                 above = (slopes[..., -1:] - slopes) ** 2 / (curves[..., -1:] - curves + RIDGE)
-                splits[tree, level] = split = (slopes**2 / (curves + RIDGE) + above).sum(axis=0).argmax()
+                gains = (slopes**2 / (curves + RIDGE) + above).sum(axis=0)
+                offered = random.permutation(len(cells)) < FEATURE_SHARE * len(cells)
+                splits[tree, level] = split = (gains * offered[:, None]).argmax()
                 node = 2 * node + (cells[split // BINS] > split)
             leaves.append(rate * np.bincount(node, slope, 1 << depth) / (np.bincount(node, curve, 1 << depth) + RIDGE))
             margins += leaves[-1][node]
@@ -68,7 +75,8 @@ class Isotonic:
     rates: np.ndarray
 
     @classmethod
-    def fit(cls, margins: np.ndarray, labels: np.ndarray):
+    def fit(cls, margins: np.ndarray, labels: np.ndarray, prior_examples: float = 0):
+        """Each step may be drawn towards the margins' own logistic curve, which steadies those with few examples."""
         values, which, counts = np.unique(margins, return_inverse=True, return_counts=True)
         pools = []
         for value, positives, count in zip(values, np.bincount(which, labels), counts):
@@ -78,7 +86,9 @@ class Isotonic:
                 positives, count = positives + more_positives, count + more
             pools.append((low, value, positives, count))
         pools = np.array(pools)
-        return cls(pools[:, :2].ravel(), np.repeat(pools[:, 2] / pools[:, 3], 2))
+        ends, positives, counts = pools[:, :2], pools[:, 2:3], pools[:, 3:]
+        rates = (positives + prior_examples * sigmoid(ends)) / (counts + prior_examples)
+        return cls(ends.ravel(), np.maximum.accumulate(rates.ravel()))
 
     def __call__(self, margins: np.ndarray) -> np.ndarray:
         return np.interp(margins, self.margins, self.rates)

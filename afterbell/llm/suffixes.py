@@ -8,7 +8,7 @@ from afterbell.llm.arrays import run_heads, run_starts
 class SuffixArray:
     """The suffixes of sequences laid end to end, in sorted order. A suffix stops where its sequence does.
 
-    `keys[i]` orders the first `width` symbols of suffix i, and `room[i]` is its length. Each round sorts only
+    `keys[i]` orders the first `width` symbols of suffix i, and `room[i]` is its length. Each pass sorts only
     the suffixes that are still tied. With a `depth`, sorting stops once that many symbols have been compared.
 
     `order` is the suffix array. `ranks[i]` is the place in it of the first suffix that ties with suffix i.

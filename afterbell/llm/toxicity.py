@@ -14,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import as_numpy, binary_array, bounds_of, list_array, owners, raw_bytes, reduced, sums
+from afterbell.llm.arrays import (
+    as_numpy,
+    binary_array,
+    bounds_of,
+    distinct,
+    list_array,
+    owners,
+    raw_bytes,
+    reduced,
+    sums,
+)
 from afterbell.llm.boosting import BoostedTrees, Isotonic
 from afterbell.llm.frames import Columns, Workspace, describe_texts, map_batches
 from afterbell.llm.training import labelled_examples, sigmoid, with_verdict
@@ -32,11 +42,11 @@ DISGUISED = r"\pL[\d@$!*._]+\pL|^[\d@$]\pL\pL|\pL\pL[\d$]$"
 MARKS = "\"'()*,-./:;?[]_{}#%&|<>"
 
 STEM_LENGTHS = (3, 4, 5, 6)
-MENTIONS_PER_TEXT = 3
+LEAST_MENTIONS, MENTIONS_PER_TEXT = 4, 8
 STRENGTHS = (0.45, 0.65, 0.85)
 NEARBY_WORDS, PASSAGE_WORDS = 4, 50
 FOLDS = 5
-RAW_SHARE = 0.01
+RAW_SHARE, PRIOR_EXAMPLES = 0.01, 2
 
 
 def plain_spelling(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -70,10 +80,10 @@ class Lexicon:
 
     @classmethod
     def from_counts(cls, terms: pa.Array, toxic: np.ndarray, clean: np.ndarray):
-        """The lower end of Wilson's interval, for terms with more toxic mentions than one text can give."""
+        """The lower end of Wilson's interval, for terms with enough toxic mentions."""
         mentions, z = np.maximum(toxic + clean, 1), 2.0
         strengths = (toxic + z * z / 2 - z * np.sqrt(toxic * clean / mentions + z * z / 4)) / (mentions + z * z)
-        telling = (toxic > MENTIONS_PER_TEXT) & (strengths >= STRENGTHS[0])
+        telling = (toxic >= LEAST_MENTIONS) & (strengths >= STRENGTHS[0])
         return cls(terms.filter(telling), strengths[telling])
 
     def strength_of(self, plain: pa.Array) -> np.ndarray:
@@ -121,15 +131,18 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
 
 
 def _mentions(batch: pa.RecordBatch) -> Columns:
-    """Each term's mentions per `cell`, which numbers the combinations of fold and label."""
+    """Each term's mentions per `cell`, which numbers the combinations of fold and label.
+
+    A text mentions a term once for each distinct word that has it. A stem that is used with many endings
+    thus stands out from a rare word that happens to be repeated.
+    """
     words = Words(batch["text"])
-    plain, _ = plain_spelling(words.vocabulary)
-    terms = pa.concat_arrays(_terms(plain)).dictionary_encode()
+    plain = plain_spelling(words.vocabulary)[0].dictionary_encode()
+    terms = pa.concat_arrays(_terms(plain.dictionary)).dictionary_encode()
     of_word, kinds = as_numpy(terms.indices).reshape(len(STEM_LENGTHS) + 1, -1).T, max(len(terms.dictionary), 1)
+    text, word = np.divmod(distinct(owners(words.bounds) * kinds + as_numpy(plain.indices)[words.ids]), kinds)
     new = np.diff(of_word, axis=1, prepend=-1) != 0
-    pairs, counts = np.unique(
-        (owners(words.bounds)[:, None] * kinds + of_word[words.ids])[new[words.ids]], return_counts=True
-    )
+    pairs, counts = np.unique((text[:, None] * kinds + of_word[word])[new[word]], return_counts=True)
     cell = as_numpy(batch["cell"]).astype(np.int64)[pairs // kinds]
     totals = np.bincount(
         pairs % kinds * 2 * FOLDS + cell, np.minimum(counts, MENTIONS_PER_TEXT), len(terms.dictionary) * 2 * FOLDS
@@ -149,7 +162,7 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     )
     summed = counted.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
     clean, toxic = sum(map(F.col, cells[:FOLDS])), sum(map(F.col, cells[FOLDS:]))
-    likely = summed.where((toxic > MENTIONS_PER_TEXT) & (2 * toxic > clean))
+    likely = summed.where((toxic >= LEAST_MENTIONS) & (2 * toxic > clean))
     table = likely.orderBy((toxic - clean).desc(), "term").limit(max_terms).toArrow()
     terms = table["term"].combine_chunks().cast(pa.large_string())
     clean, toxic = np.stack([as_numpy(table[cell]) for cell in cells]).reshape(2, FOLDS, len(terms))
@@ -208,7 +221,7 @@ def fit_toxicity(
         seen = unseen if unseen.all() else ~unseen
         forests.append(BoostedTrees.fit(features[seen], known[seen]))
         unseen_margins[unseen] = forests[-1].margins(features[unseen])
-    return ToxicityModel(lexicons[-1], forests, Isotonic.fit(unseen_margins, known))
+    return ToxicityModel(lexicons[-1], forests, Isotonic.fit(unseen_margins, known, PRIOR_EXAMPLES))
 
 
 def score_toxicity(
