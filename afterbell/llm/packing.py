@@ -152,9 +152,7 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 4, length_cl
     """
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     serial = F.xxhash64(F.monotonically_increasing_id())
-    stored = store(
-        pieces.select(F.struct(*map(pieces.__getitem__, names)).alias("piece"), "length", serial.alias("serial"))
-    )
+    stored = store(pieces.select(F.struct(*names).alias("piece"), "length", serial.alias("serial")))
     checked = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     histogram = np.zeros(window + 1, np.int64)
     for length, count in stored.groupBy(checked).count().collect():

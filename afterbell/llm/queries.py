@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give each core a task; its texts take far longer than its scan."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def held_out(label: str) -> Column:
     """A document without an id has no label to learn from, and counts as held out."""
     modulus, remainder = HELD_OUT[label]
@@ -39,7 +45,7 @@ def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = tokens.cut_into_pieces(read_table(spark, data_dir, "documents"))
+    pieces = tokens.cut_into_pieces(on_all_cores(read_table(spark, data_dir, "documents")))
     return packing.pack_pieces(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     )
@@ -53,7 +59,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, and whether it passes the rules on them."""
-    checked = repetition.check_repetition(read_table(spark, data_dir, "documents"))
+    checked = repetition.check_repetition(on_all_cores(read_table(spark, data_dir, "documents")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return checked.select("doc_id", *counts, "base_failed", "kept", "covered_fraction", "longest_repeat")
 
@@ -65,7 +71,7 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document states most clearly, if any, and every place where it states one."""
-    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = licenses.scan_licenses(on_all_cores(read_table(spark, data_dir, "documents")))
     return scanned.select("doc_id", "license", "dice", F.size("matches").alias("n_matches"), "matches")
 
 
@@ -73,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from three quarters of the labels."""
     documents = read_table(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
-    scored = toxicity.score_toxicity(documents, model)
+    scored = toxicity.score_toxicity(on_all_cores(documents), model)
     return scored.select("doc_id", held_out("toxic").alias("held_out"), "score", "predicted")
 
 
@@ -81,7 +87,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from four fifths of the labels."""
     documents = read_table(spark, data_dir, "documents")
     model = quality.fit_quality(documents, training_labels(spark, data_dir, "quality"))
-    scored = quality.score_quality(documents, model)
+    scored = quality.score_quality(on_all_cores(documents), model)
     return scored.select("doc_id", held_out("quality").alias("held_out"), "score", "predicted", "key_passage")
 
 

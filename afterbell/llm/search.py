@@ -8,7 +8,7 @@ bound on their inner product. Candidates are scored in the order of that bound u
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import as_numpy, bounds_of, list_array, owners, ranges
@@ -105,6 +105,14 @@ def _search_block(asking: pa.Table, held: pa.Table, k: int, width: int, pivots:
     return pa.Table.from_arrays(list(np.concatenate(hits, axis=1)), schema=HITS)
 
 
+def _own_block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
 def top_k_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int = 10, pivots: int = 32, block_rows: int = 8_192
 ) -> DataFrame:
@@ -122,20 +130,13 @@ def top_k_inner_products(
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()["vector"]
     chosen = _far_apart(_matrix(sample, width), pivots)
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    def placed(side: DataFrame, query_block: Column, vector_block: Column) -> GroupedData:
+        cell = query_block.alias("query_block"), vector_block.alias("vector_block")
+        return _with_pivot_table(side, chosen).select("*", *cell).groupBy("query_block", "vector_block")
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    cell = ["query_block", "vector_block"]
-    asking = _with_pivot_table(queries, chosen).select(
-        "*", own(query_blocks).alias(cell[0]), every(vector_blocks).alias(cell[1])
-    )
-    held = _with_pivot_table(vectors, chosen).select(
-        "*", every(query_blocks).alias(cell[0]), own(vector_blocks).alias(cell[1])
-    )
-    hits = asking.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(
+    asking = placed(queries, _own_block(query_blocks), _every_block(vector_blocks))
+    held = placed(vectors, _every_block(query_blocks), _own_block(vector_blocks))
+    hits = asking.cogroup(held).applyInArrow(
         lambda left, right: _search_block(left, right, k, width, len(chosen)), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -14,10 +14,9 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int
     id or of one text disagree, 1 wins. Where an id has several texts, the first in byte order stands for it.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    known = known.join(documents.select("doc_id"), "doc_id", "semi").groupBy("doc_id").agg(
-        F.max("label").alias("label")
-    )
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = known.join(documents.select("doc_id"), "doc_id", "semi")
+    agreed = present.groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     by_id = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return by_id.groupBy("text").agg(F.max("label").alias("label"))
