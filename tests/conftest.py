@@ -39,6 +39,11 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def larger_sample_data() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> Path:
     return awkward_market.write_market(tmp_path_factory.mktemp("awkward"), awkward_market.tables())

@@ -11,9 +11,11 @@ from tests.comparing import assert_same_table, run_sql
 QUERIES = catalog()
 # Column types cannot be detected from files without rows.
 NEEDS_ROWS = {"csv_external_inferred"}
+# Splits are too rare for the smaller sample to hold one.
+SAMPLES = dict.fromkeys(["unadjusted_splits", "split_adjusted_returns"], "larger_sample_data")
 CASES = [
     *(pytest.param("awkward_data", name) for name in QUERIES),
-    *(pytest.param("sample_data", name, marks=pytest.mark.sample) for name in QUERIES),
+    *(pytest.param(SAMPLES.get(name, "sample_data"), name, marks=pytest.mark.sample) for name in QUERIES),
     *(pytest.param("empty_data", name) for name in QUERIES if name not in NEEDS_ROWS),
 ]
 
