@@ -15,7 +15,8 @@ from afterbell.llm.arrays import as_numpy, run_bounds, run_starts
 from afterbell.sources.files import Files
 from afterbell.sources.scratch import new_folder
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -65,13 +66,31 @@ def _batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about `limit` bytes in `column`; a larger row comes alone."""
-    sizes = as_numpy(pc.binary_length(batch[column]))
-    large = sizes > limit
-    bounds = run_bounds(run_starts(np.cumsum(sizes, dtype=np.int64) // limit, large))
+    sizes = as_numpy(pc.binary_length(batch[column]).fill_null(0))
+    total = int(sizes.sum()) + 1
+    bounds = run_bounds(
+        run_starts(np.cumsum(sizes, dtype=np.int64) * max(1, round(total / limit)) // total, sizes > limit)
+    )
     for start, end in zip(bounds, bounds[1:]):
         yield batch.slice(start, end - start)
 
 
+def _map_in_arrow(rows: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
+    """`mapInArrow` for long texts: small transfers unless the session chose a size, and memory given back after a task.
+
+    Python workers outlive their tasks, and would otherwise each hold on to the most that they ever needed.
+    """
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+    def run_and_release(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
@@ -88,7 +107,7 @@ def map_batches(
             for part in _slices(batch, sized_by, batch_bytes):
                 yield _batch_of(work(part), arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return _map_in_arrow(rows, run, schema)
 
 
 def with_kept(rows: DataFrame, keep: Sequence[str], schema: str) -> StructType:
@@ -104,10 +123,10 @@ def describe_texts(
     """For each row, the columns `keep` and the columns that `describe` derives from its text."""
 
     def work(batch):
-        return {**{name: batch[name] for name in keep}, **describe(batch["_text"])}
+        return {**{name: batch[name] for name in keep}, **describe(batch[column].fill_null(""))}
 
-    given = rows.select(*keep, whole_text(column).alias("_text"))
-    return map_batches(given, work, with_kept(rows, keep, schema), "_text")
+    given = rows.select(*(name for name in keep if name != column), F.make_valid_utf8(column).alias(column))
+    return map_batches(given, work, with_kept(rows, keep, schema), column)
 
 
 def map_groups(
@@ -132,7 +151,7 @@ def map_groups(
         if pending:
             yield _batch_of(work(pa.concat_batches(pending)), arrow_schema)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return _map_in_arrow(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
 def in_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -46,7 +46,7 @@ SORTED_BYTES = 1 << 20
 DOCUMENT = ["doc", "variant"]
 SPAN = "doc long, variant long, start int, windows int"
 STRETCH = f"{SPAN}, seed long, digest long"
-CLEANED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+CLEANED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,7 +61,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _stretches(data: np.ndarray, bounds: np.ndarray, width: int, hot: np.ndarray) -> np.ndarray:
     """Rows of position, number of windows, seed and digest, which together hold every window of the texts."""
     seed_bytes, chunk = max(1, 2 * width // 5), (1 << CHUNK_BITS) - width
-    rolling, places, low_bits = RollingHash(1 << CHUNK_BITS), np.arange(1 << CHUNK_BITS, dtype=np.uint64), np.uint64(CHUNK_BITS)
+    rolling, places, low_bits = RollingHash(1 << CHUNK_BITS), np.arange(
+        1 << CHUNK_BITS, dtype=np.uint64
+    ), np.uint64(CHUNK_BITS)
     whole = np.ones(len(data), bool)
     tails = np.minimum(np.diff(bounds), width - 1)
     whole[ranges(bounds[1:] - tails, tails)] = False
@@ -176,10 +178,15 @@ def _compare_windows(batch: pa.RecordBatch, width: int) -> Columns:
     later = places > earliest[kinds]
     runs = run_bounds(run_starts(later, row))
     heads, lengths = runs[:-1][later[runs[:-1]]], np.diff(runs)[later[runs[:-1]]]
-    return {"doc": docs[row[heads]], "variant": variants[row[heads]], "start": places[heads] & 0xFFFFFFFF, "windows": lengths}
+    return {
+        "doc": docs[row[heads]],
+        "variant": variants[row[heads]],
+        "start": places[heads] & 0xFFFFFFFF,
+        "windows": lengths,
+    }
 
 
-def _cut(batch: pa.RecordBatch, width: int) -> Columns:
+def _cut(batch: pa.RecordBatch, width: int, as_text: bool) -> Columns:
     data, bounds = raw_bytes(batch["bytes"])
     row = as_numpy(batch["repeats"].value_parent_indices())
     starts, windows = map(as_numpy, batch["repeats"].flatten().flatten())
@@ -191,21 +198,24 @@ def _cut(batch: pa.RecordBatch, width: int) -> Columns:
     stays[ranges(starts - row, ends - starts)] = False
     removed = sums(ends - starts, span_bounds)
     spans = pa.StructArray.from_arrays([pa.array(starts - apart[row]), pa.array(ends - apart[row])], ["start", "end"])
+    kept = binary_array(data[stays], bounds - bounds_of(removed))
     return {
         **dict(zip((field.name for field in batch["row"].type), batch["row"].flatten())),
         "n_bytes": np.diff(bounds),
         "n_removed": removed,
         "spans": list_array(spans, span_bounds),
-        "kept": binary_array(data[stays], bounds - bounds_of(removed)),
+        "kept": [text.decode(errors="ignore") for text in kept.to_pylist()] if as_text else kept,
     }
 
 
-def remove_repeated_substrings(documents: DataFrame, width: int = 100, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def remove_repeated_substrings(
+    documents: DataFrame, width: int = 100, keep: Sequence[str] = ("doc_id",), as_text: bool = False
+) -> DataFrame:
     """Remove each byte of `text` that lies in `width` bytes which also start earlier, by `doc_id` and then by offset.
 
-    Returns `keep`, `n_bytes`, `n_removed`, the maximal removed `spans`, and the remaining UTF-8 bytes as `kept`;
-    a span may end inside a character. Matches are judged on the input and never cross documents. Whole stretches
-    are compared by two 64-bit hashes, and everything else byte by byte.
+    Returns `keep`, `n_bytes`, `n_removed`, the maximal removed `spans`, and the remaining UTF-8 bytes as `kept`.
+    A span may end inside a character; `as_text` makes `kept` a string without such remnants. Matches are judged on
+    the input and never cross documents. Whole stretches are compared by two 64-bit hashes, all else byte by byte.
 
     A null or empty text has no bytes, and a very long one is hashed in overlapping chunks. Null ids come last.
     Different texts under one id are ordered by their hash. Rows equal in id and text are one document: neither
@@ -215,7 +225,9 @@ def remove_repeated_substrings(documents: DataFrame, width: int = 100, keep: Seq
     ids_repeat = not documents.groupBy(doc).count().where(F.col("count") > 1).isEmpty()
     variant = F.xxhash64("text") if ids_repeat else F.xxhash64(doc) % 2
     text_bytes = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = documents.select(doc, F.coalesce(variant, F.lit(0)).alias("variant"), text_bytes.alias("bytes"), F.struct(*keep).alias("row"))
+    texts = documents.select(
+        doc, F.coalesce(variant, F.lit(0)).alias("variant"), text_bytes.alias("bytes"), F.struct(*keep).alias("row")
+    )
 
     hot = documents.sparkSession.sparkContext.broadcast(_hot_seeds(texts.drop("row"), width))
     with Workspace(documents.sparkSession) as work:
@@ -225,21 +237,17 @@ def remove_repeated_substrings(documents: DataFrame, width: int = 100, keep: Seq
         findings = store(compared.union(stretches.where(settled).drop("digest")))
 
     # Both joins take the same columns of the texts, so that one shuffle serves them.
-    wanted = findings.where(~settled).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "windows", "seed")).alias("wanted"))
-    contested = map_batches(texts.join(wanted, DOCUMENT), lambda batch: _fetch(batch, width), f"{SPAN}, seed long, bytes binary", "bytes", SORTED_BYTES)
+    wanted = findings.where(~settled).groupBy(*DOCUMENT).agg(
+        F.collect_list(F.struct("start", "windows", "seed")).alias("wanted")
+    )
+    contested = map_batches(
+        texts.join(wanted, DOCUMENT), lambda batch: _fetch(
+            batch, width
+        ), f"{SPAN}, seed long, bytes binary", "bytes", SORTED_BYTES
+    )
     repeats = map_groups(contested, "seed", lambda batch: _compare_windows(batch, width), SPAN, SORTED_BYTES)
     repeats = repeats.union(findings.where(settled).drop("seed"))
     per_document = repeats.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
     located = texts.join(per_document, DOCUMENT, "left")
-    return map_batches(located, lambda batch: _cut(batch, width), with_kept(documents, keep, CLEANED), "bytes")
-
-
-def remaining_text(cleaned: DataFrame) -> DataFrame:
-    """The result of `remove_repeated_substrings` with `kept` as a `text`. Remnants of cut characters are left out."""
-
-    def decode(batch):
-        texts = [kept.decode(errors="ignore") for kept in batch["kept"].to_pylist()]
-        return {**{name: batch[name] for name in batch.schema.names}, "text": texts}
-
-    others = [name for name in cleaned.columns if name != "kept"]
-    return map_batches(cleaned, decode, with_kept(cleaned, others, "text string"), "kept")
+    schema = with_kept(documents, keep, f"{CLEANED}, kept {'string' if as_text else 'binary'}")
+    return map_batches(located, lambda batch: _cut(batch, width, as_text), schema, "bytes")

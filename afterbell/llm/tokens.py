@@ -16,6 +16,7 @@ from afterbell.llm.words import Words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 2_000_000
 WORDS_PER_CALL = 10_000
+ENCODED_BYTES = 4 << 20
 
 
 class Encoder:
@@ -100,4 +101,4 @@ def cut_into_pieces(
         }
 
     schema = with_kept(documents, ["doc_id"], "start long, length long, doc_tokens long, ids binary")
-    return map_batches(documents.select("doc_id", whole_text()), cut, schema)
+    return map_batches(documents.select("doc_id", whole_text()), cut, schema, batch_bytes=ENCODED_BYTES)

@@ -28,8 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that came earlier. A document goes if that leaves nothing; null becomes empty."""
-    cleaned = substrings.remove_repeated_substrings(docs, keep=("doc_id", "lang", "source"))
-    remaining = substrings.remaining_text(cleaned).where((F.col("text") != "") | (F.col("n_bytes") == 0))
+    cleaned = substrings.remove_repeated_substrings(docs, keep=("doc_id", "lang", "source"), as_text=True)
+    remaining = cleaned.withColumnRenamed("kept", "text").where((F.col("text") != "") | (F.col("n_bytes") == 0))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

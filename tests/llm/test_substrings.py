@@ -60,5 +60,5 @@ def test_splitting_common_seeds_changes_nothing(spark, monkeypatch):
 
 def test_remnants_of_a_cut_character_leave_the_text(spark):
     table = documents(spark, [(1, "abcdä"), (2, "xabcdöy")])
-    texts = substrings.remaining_text(substrings.remove_repeated_substrings(table, 5)).select("doc_id", "text")
+    texts = substrings.remove_repeated_substrings(table, 5, as_text=True).select("doc_id", "kept")
     assert same_rows(texts.collect(), [(1, "abcdä"), (2, "xy")])
