@@ -11,13 +11,19 @@ from afterbell.schemas import BAR_KEY, BAR_VALUES
 from afterbell.sources.scratch import broadcast_if_small
 
 
+def download_times(downloads: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each run's `fetched_at`: when it downloaded or, if that was not recorded, when it was requested."""
+    known = downloads.distinct().join(requests.select("run_id", "requested_at"), "run_id", "full")
+    return known.select("run_id", F.coalesce("fetched_at", "requested_at").alias("fetched_at"))
+
+
 def consolidate(
-    feed: DataFrame, frames: DataFrame, stacked: DataFrame, lines: DataFrame, requests: DataFrame
+    feed: DataFrame, frames: DataFrame, stacked: DataFrame, lines: DataFrame, times: DataFrame
 ) -> DataFrame:
     """The latest complete quote of each bar among all four forms, and the form that it `landed_as`.
 
-    Only the feed records when it was downloaded. The other forms take the time of their run's
-    request; without a request they lose to every quote that has a time.
+    Only the feed records when it was downloaded. The other forms take their run's entry in
+    `times`, from `download_times`; without one they lose to every quote that has a time.
     """
     untimed = {
         "wide": complete_quotes(unpivot_frames(frames)),
@@ -26,8 +32,7 @@ def consolidate(
     }
     columns = ("run_id", *BAR_KEY, *BAR_VALUES)
     labelled = (rows.select(*columns, F.lit(form).alias("landed_as")) for form, rows in untimed.items())
-    times = broadcast_if_small(requests.select("run_id", F.col("requested_at").alias("fetched_at")))
-    timed = reduce(DataFrame.unionByName, labelled).join(times, "run_id", "left")
+    timed = reduce(DataFrame.unionByName, labelled).join(broadcast_if_small(times), "run_id", "left")
     quotes = complete_quotes(feed).withColumn("landed_as", F.lit("feed")).unionByName(timed)
     latest = latest_download(quotes, BAR_KEY, ["landed_as", *BAR_VALUES])
     return latest.select(*BAR_KEY, *BAR_VALUES, "run_id", "fetched_at", "landed_as")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.operators.consolidation import consolidate
+from afterbell.operators.consolidation import consolidate, download_times
 from afterbell.operators.quotes import complete_quotes, unpivot_frames
 from afterbell.operators.requests import check_requests
 from afterbell.plans import refresh, specs, staged_loads, updates
@@ -163,7 +163,7 @@ def consolidate_landed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest complete quote of each bar, whether it landed as feed rows, wide, stacked or as CSV."""
     data = Inputs(spark, data_dir)
     forms = (data.quotes(), data.table("quote_frames"), data.table("stacked_quotes"), data.lines("bar_csv_lines"))
-    return consolidate(*forms, data.requests())
+    return consolidate(*forms, download_times(data.table("run_downloads"), data.requests()))
 
 
 CONSOLIDATE_LANDED_QUOTES_SQL = f"""
@@ -174,7 +174,8 @@ WITH untimed AS (
     FROM ({LOAD_STAGED_BAR_CSV_SQL})),
 landed AS (
     SELECT *, 'feed' AS landed_as FROM quote_feed
-    UNION ALL BY NAME SELECT untimed.*, requested_at AS fetched_at FROM untimed LEFT JOIN run_requests USING (run_id))
+    UNION ALL BY NAME SELECT untimed.*, coalesce(fetched_at, requested_at) AS fetched_at
+    FROM untimed LEFT JOIN run_requests USING (run_id) LEFT JOIN (SELECT DISTINCT * FROM run_downloads) USING (run_id))
 SELECT ticker, trade_date, {VALUES}, run_id, fetched_at, landed_as
 FROM landed WHERE trade_date IS NOT NULL AND {IS_COMPLETE}
 QUALIFY row_number() OVER (PARTITION BY ticker, trade_date {LATEST_FIRST}, (landed_as, {VALUES}) DESC) = 1"""

@@ -30,6 +30,7 @@ INPUT_TABLES = {
     "run_requests": (
         "run_id bigint, requested_at timestamp_ntz, tickers array<string>, start_month string, end_month string"
     ),
+    "run_downloads": "run_id bigint, fetched_at timestamp_ntz",
     "quote_feed": f"run_id bigint, ticker string, trade_date date, {BAR_VALUE_TYPES}, fetched_at timestamp_ntz",
     "quote_frames": f"run_id bigint, trade_date date, tickers array<string>, {_VALUE_LIST_TYPES}",
     "stacked_quotes": f"run_id bigint, row_no int, trade_date date, ticker string, {BAR_VALUE_TYPES}",

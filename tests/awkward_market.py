@@ -219,6 +219,7 @@ def tables() -> dict[str, list[list]]:
     stack = [[None, "ORPHAN"], [CALENDAR[1], ""], [None, "A"], [None, "B"], [CALENDAR[0], ""], [None, "A"]]
     countries = ["Veloria", "Veloria", "Veloria", "Zhenlu", "Zhenlu", "Veloria ", None, "Pell Atoll"]
     return {
+        "run_downloads": [[1, FIRST_REQUEST + timedelta(days=2)]] * 2,
         "daily_bars": [bars[index] for index in random.permutation(len(bars))],
         "instruments": [
             *([f"P{n}", f"Plain {n}", country] for n, country in enumerate(countries)),

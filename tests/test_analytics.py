@@ -7,7 +7,7 @@ import pytest
 
 from afterbell.analytics import bar_quality, conditions, corporate_actions, distributions, periods, relations, summaries
 from afterbell.operators import returns
-from afterbell.operators.consolidation import consolidate
+from afterbell.operators.consolidation import consolidate, download_times
 from tests.helpers import NOON, bar, close_to, day, days_from_logs, quote, rows_of
 
 
@@ -113,11 +113,22 @@ def test_a_spliced_history_takes_the_smallest_ticker_where_two_overlap(spark, ta
     )
 
 
-def test_a_staged_quote_is_timed_by_its_request_and_loses_without_one(table_of):
-    feed = table_of("quote_feed", [quote(1, name, "2024-01-02", 1, 1) for name in "AB"])
+def test_a_staged_quote_is_timed_by_its_download_or_request_and_loses_without_either(table_of):
+    feed = table_of("quote_feed", [quote(1, name, "2024-01-02", 1, 1) for name in "ABD"])
     header = "Ticker,Date,Adj Close,Close,High,Low,Open,Volume"
-    files = {2: [header, "A,2024-01-02,2,2,2,2,2,2"], 3: [header, *(f"{name},2024-01-02,3,3,3,3,3,3" for name in "BC")]}
-    lines = table_of("bar_csv_lines", [[run, *line] for run, texts in files.items() for line in enumerate(texts, 1)])
-    requests = table_of("run_requests", [[2, NOON + timedelta(hours=1), None, None, None]])
-    found = consolidate(feed, table_of("quote_frames", []), table_of("stacked_quotes", []), lines, requests)
-    assert rows_of(found, "ticker", "close_price", "landed_as") == [("A", 2, "csv"), ("B", 1, "feed"), ("C", 3, "csv")]
+    files = {2: "A", 3: "BC", 4: "D"}
+    lines = [
+        [run, *line]
+        for run, tickers in files.items()
+        for line in enumerate([header, *(f"{ticker},2024-01-02{f',{run}' * 6}" for ticker in tickers)], 1)
+    ]
+    earlier, later = NOON - timedelta(hours=1), NOON + timedelta(hours=1)
+    requests = table_of("run_requests", [[2, later, None, None, None], [4, earlier, None, None, None]])
+    times = download_times(table_of("run_downloads", [[4, later]] * 2), requests)
+    others = table_of("quote_frames", []), table_of("stacked_quotes", []), table_of("bar_csv_lines", lines)
+    assert rows_of(consolidate(feed, *others, times), "ticker", "close_price", "landed_as") == [
+        ("A", 2, "csv"),
+        ("B", 1, "feed"),
+        ("C", 3, "csv"),
+        ("D", 4, "csv"),
+    ]
