@@ -19,6 +19,8 @@ from afterbell.llm.frames import Columns, Workspace, describe_texts, store
 from afterbell.operators.components import connected_components
 from afterbell.sources.scratch import broadcast_if_small
 
+BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,14 +106,17 @@ def _across_groups(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _contenders(disputed: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The disputed spokes that could still link to another group, each with its `reach`.
+    """The disputed spokes that could still link to another group, each with its `reach` and `bitmap`.
 
     The reach counts a node's shingles that any disputed node of another group has, so no overlap can exceed it.
-    This rules out the crowds that share a passage but have enough text of their own.
+    This rules out the crowds that share a passage but have enough text of their own. Each such shingle also flips
+    one bit of the bitmap, so two nodes differ in at least as many shingles as bits (Sandes et al., 2020).
     """
     nodes = disputed.select("node", "root").distinct().join(sets, "node")
     shingles = nodes.select("node", "root", F.explode("shingles").alias("shingle"))
-    reach = _across_groups(shingles, "shingle").groupBy("node").agg(F.count("*").alias("reach"))
+    word, bit = F.pmod("shingle", F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, int(shiftrightunsigned(shingle, 58)))")
+    bitmap = F.array(*(F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(BITMAP_WORDS)))
+    reach = _across_groups(shingles, "shingle").groupBy("node").agg(F.count("*").alias("reach"), bitmap.alias("bitmap"))
     return disputed.join(reach, "node").where(100 * F.col("reach") >= rule.percent * F.col("n_shingles"))
 
 
@@ -120,11 +125,12 @@ def _further_stars(contenders: DataFrame, rule: Similarity) -> DataFrame:
     groups = contenders.groupBy("bucket", "root").count()
     largest = groups.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     outsiders = contenders.join(largest, "bucket").where(F.col("root") != F.col("largest"))
-    centres = outsiders.selectExpr(
-        "bucket", "largest", "node centre", "root centre_root", "n_shingles centre_size", "reach centre_reach"
-    )
-    once = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("centre_root"))
-    possible = rule.links(F.least("reach", "centre_reach"), F.col("n_shingles"), F.col("centre_size"))
+    described = ("root", "n_shingles", "reach", "bitmap")
+    centres = outsiders.select("bucket", "largest", F.col("node").alias("centre"), F.struct(*described).alias("other"))
+    once = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("other.root"))
+    differing = sum(F.bit_count(F.col("bitmap")[n].bitwiseXOR(F.col("other.bitmap")[n])) for n in range(BITMAP_WORDS))
+    overlap = F.least("reach", "other.reach", (F.col("reach") + F.col("other.reach") - differing) / 2)
+    possible = rule.links(overlap, F.col("n_shingles"), F.col("other.n_shingles"))
     return contenders.join(centres, "bucket").where(once & possible)
 
 

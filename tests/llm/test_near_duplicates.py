@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,17 @@ def test_links_between_spokes_are_found_when_the_centre_misses_them(spark):
     assert same_rows([row[:3] for row in found], components(rows, lambda a, b: buckets[a] == buckets[b]))
 
 
+def test_a_crowd_of_variants_around_the_threshold_is_grouped_exactly(spark):
+    draw, base = random.Random(0), prose(1, 150).split(" ")
+    rows = []
+    for number in range(150):
+        places = draw.sample(range(0, 150, 3), 2 + number % 3)
+        rows.append((number, " ".join(f"own{number}" if n in places else word for n, word in enumerate(base))))
+    expected = components(rows)
+    assert 10 < len({component for _, _, component in expected}) < 100
+    assert same_rows([row[:3] for row in near_duplicate_groups(documents(spark, rows)).collect()], expected)
+
+
 def test_densified_signatures_estimate_similarity_even_for_small_sets():
     texts = [
         " ".join(f"{seed}w{number}" for number in range(start, start + 10)) for seed in range(200) for start in (0, 2)
