@@ -69,13 +69,21 @@ def _shingle_sets(documents: DataFrame, wanted: DataFrame, rule: Similarity) ->
     return describe_texts(texts, shingle, "shingles array<long>", ["node"])
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str, work: Workspace) -> DataFrame:
+    """Join rows to an aggregate by their own key.
+
+    Spark splits a hot key over tasks only if both sides come straight from a shuffle, so the aggregate is stored.
+    """
+    return rows.join(work.store(summary), key)
+
+
+def _shared_buckets(nodes: DataFrame, work: Workspace) -> DataFrame:
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
-    return members.join(sizes.where(F.col("members") > 1), "bucket")
+    return _with_summary(members, sizes.where(F.col("members") > 1), "bucket", work)
 
 
-def _spokes(members: DataFrame) -> DataFrame:
+def _spokes(members: DataFrame, work: Workspace) -> DataFrame:
     """Each member with its bucket's centre: the node with most company over all bands, and so the most typical."""
     company = members.groupBy("node").agg(F.sum("members").alias("company"))
     best = F.max(F.struct("company", "node", "n_shingles")).alias("best")
@@ -83,7 +91,7 @@ def _spokes(members: DataFrame) -> DataFrame:
     centres = centres.select(
         "bucket", F.col("best.node").alias("centre"), F.col("best.n_shingles").alias("centre_size")
     )
-    return members.join(centres, "bucket").where(F.col("node") != F.col("centre"))
+    return _with_summary(members, centres, "bucket", work).where(F.col("node") != F.col("centre"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -99,13 +107,13 @@ def _in_groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _across_groups(rows: DataFrame, key: str) -> DataFrame:
+def _across_groups(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
     """The rows whose `key` occurs in more than one group."""
     spread = rows.groupBy(key).agg((F.min("root") != F.max("root")).alias("spread"))
-    return rows.join(spread.where("spread").select(key), key)
+    return _with_summary(rows, spread.where("spread").select(key), key, work)
 
 
-def _contenders(disputed: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _contenders(disputed: DataFrame, sets: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
     """The disputed spokes that could still link to another group, each with its `reach` and `bitmap`.
 
     The reach counts a node's shingles that any disputed node of another group has, so no overlap can exceed it.
@@ -116,15 +124,17 @@ def _contenders(disputed: DataFrame, sets: DataFrame, rule: Similarity) -> DataF
     shingles = nodes.select("node", "root", F.explode("shingles").alias("shingle"))
     word, bit = F.pmod("shingle", F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, int(shiftrightunsigned(shingle, 58)))")
     bitmap = F.array(*(F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(BITMAP_WORDS)))
-    reach = _across_groups(shingles, "shingle").groupBy("node").agg(F.count("*").alias("reach"), bitmap.alias("bitmap"))
+    crossing = _across_groups(shingles, "shingle", work)
+    reach = crossing.groupBy("node").agg(F.count("*").alias("reach"), bitmap.alias("bitmap"))
     return disputed.join(reach, "node").where(100 * F.col("reach") >= rule.percent * F.col("n_shingles"))
 
 
-def _further_stars(contenders: DataFrame, rule: Similarity) -> DataFrame:
+def _further_stars(contenders: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
     """Each contender outside its bucket's largest group as a centre for the contenders of other groups."""
     groups = contenders.groupBy("bucket", "root").count()
     largest = groups.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    outsiders = contenders.join(largest, "bucket").where(F.col("root") != F.col("largest"))
+    ranked = _with_summary(contenders, largest, "bucket", work)
+    outsiders = work.store(ranked.where(F.col("root") != F.col("largest")))
     described = ("root", "n_shingles", "reach", "bitmap")
     centres = outsiders.select("bucket", "largest", F.col("node").alias("centre"), F.struct(*described).alias("other"))
     once = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("other.root"))
@@ -135,18 +145,18 @@ def _further_stars(contenders: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _linked_roots(documents: DataFrame, nodes: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
-    members = work.store(_shared_buckets(nodes))
+    members = work.store(_shared_buckets(nodes, work))
     sets = work.store(_shingle_sets(documents, nodes.join(members, "node", "semi").select("row_key", "node"), rule))
-    spokes = work.store(_spokes(members))
+    spokes = work.store(_spokes(members, work))
     sizes = F.col("n_shingles"), F.col("centre_size")
     roots = connected_components(_confirmed(spokes.where(rule.links(F.least(*sizes), *sizes)), sets, rule))
 
     spokes = _in_groups(spokes.where(F.col("members") > 2).select("bucket", "node", "n_shingles"), roots)
-    disputed = work.store(_across_groups(spokes, "bucket"))
+    disputed = work.store(_across_groups(spokes, "bucket", work))
     if disputed.isEmpty():
         return roots
-    contenders = work.store(_contenders(disputed, sets, rule))
-    links = work.store(_confirmed(_further_stars(contenders, rule), sets, rule))
+    contenders = work.store(_contenders(disputed, sets, rule, work))
+    links = work.store(_confirmed(_further_stars(contenders, rule, work), sets, rule))
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
 
@@ -158,7 +168,8 @@ def _groups(documents: DataFrame, rule: Similarity) -> DataFrame:
         equal = work.store(worded.groupBy(*whole_set).agg(F.min("node").alias("node"), F.min("row_key").alias("first")))
         roots = _linked_roots(documents, worded.join(equal, "node", "semi"), rule, work)
         equal = _in_groups(equal, roots)
-        firsts = equal.drop("first").join(equal.groupBy("root").agg(F.min("first").alias("first")), "root")
+        leading = equal.groupBy("root").agg(F.min("first").alias("first"))
+        firsts = _with_summary(equal.drop("first"), leading, "root", work)
         grouped = worded.join(firsts, whole_set).select("row_key", "n_shingles", "first")
         wordless = sketches.where(F.col("n_shingles") == 0).select("row_key", "n_shingles", "row_key")
         return store(grouped.union(wordless))
