@@ -40,7 +40,7 @@ def similar_tickers(days: DataFrame, count: int = 5, recall: float = 0.9) -> Dat
 
 
 def _shared_bars(bars: DataFrame) -> DataFrame:
-    """Who holds each `bar` that several tickers have, and how many `holders` it has.
+    """Who holds each `bar` that several tickers have, how many `holders` it has, and their 64-bit hash as `crowd`.
 
     A bar without a range is left out: halted instruments repeat round prices by chance.
     """
@@ -48,40 +48,72 @@ def _shared_bars(bars: DataFrame) -> DataFrame:
     repeated = ranged.groupBy(*SAME_BAR).count().where(F.col("count") > 1)
     numbered = broadcast_if_small(repeated.select(*SAME_BAR, F.monotonically_increasing_id().alias("bar")))
     holdings = checkpoint(ranged.distinct().join(numbered, list(SAME_BAR)).select("ticker", "bar"))
-    holders = holdings.groupBy("bar").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    return holdings.join(holders, "bar")
+    crowds = holdings.groupBy("bar").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("ticker")).alias("crowd"))
+    return holdings.join(crowds.where(F.col("holders") > 1), "bar")
 
 
 def _histories(bars: DataFrame, min_shared: int) -> DataFrame:
-    """The tickers with enough shared bars, each with the list of those `bars`, the rarest first.
+    """The tickers with enough shared bars, each with those `bars` and its `crowds`, the smallest crowd first.
 
-    A ticker has at most one bar per date, so the calendar bounds its list.
+    Two linked tickers must also meet outside their most common bars, that is, in one of their first `rare` crowds.
+    A ticker has at most one bar per date, so the calendar bounds its lists.
     """
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "bar")))["bar"]
-    histories = _shared_bars(bars).groupBy("ticker").agg(rarest_first.alias("bars"))
-    return snapshot(histories.where(F.size("bars") >= min_shared))
+    held = F.sort_array(F.collect_list(F.struct("holders", "crowd", "bar"))).alias("held")
+    histories = _shared_bars(bars).groupBy("ticker").agg(held).where(F.size("held") >= min_shared)
+    rare = F.array_distinct(F.slice("held.crowd", 1, F.size("held") - min_shared + 1))
+    return snapshot(
+        histories.select(
+            "ticker",
+            F.col("held.bar").alias("bars"),
+            F.array_distinct("held.crowd").alias("crowds"),
+            F.size(rare).alias("rare"),
+        )
+    )
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of crowds that are not yet all in one `group`, with that group's `share` of the crowd."""
+    grouped = members.join(groups.withColumnRenamed("node", "ticker"), "ticker", "left").select(
+        "crowd", "ticker", "later", F.coalesce("root", "ticker").alias("group")
+    )
+    shares = grouped.groupBy("crowd", "group").agg(F.count("*").alias("share"))
+    mixed = shares.groupBy("crowd").count().where(F.col("count") > 1)
+    unsettled = grouped.join(shares.hint("merge"), ["crowd", "group"]).join(mixed.hint("merge"), "crowd", "left_semi")
+    return checkpoint(unsettled)
 
 
-def _unsettled(holdings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The holdings of bars whose holders are not yet all in one `group`, with that group's `share` of the holders."""
-    grouped = holdings.join(groups.withColumnRenamed("node", "ticker"), "ticker", "left").select(
-        "bar", "ticker", F.coalesce("root", "ticker").alias("group")
+def _subdivided(members: DataFrame, histories: DataFrame) -> DataFrame:
+    """Divide crowds by the `later` crowds of their members, where that makes fewer rows than comparing them would.
+
+    A crowd that its first leader did not settle has too few bars for a link. Two members that meet there for the
+    first time, and link, therefore meet again in a later crowd.
+    """
+    outsiders = F.count("*") - F.max("share")
+    costs = members.groupBy("crowd").agg((outsiders > F.avg("later")).alias("divides"))
+    members = members.join(checkpoint(costs).hint("merge"), "crowd")
+    later_crowds = F.slice("crowds", F.size("crowds") - F.col("later") + 1, F.col("later"))
+    parts = (
+        members.where("divides")
+        .join(histories.select("ticker", "crowds").hint("merge"), "ticker")
+        .select("crowd", "ticker", F.explode(later_crowds).alias("second"))
+        .select(F.xxhash64("crowd", "second").alias("crowd"), "ticker", F.lit(0).alias("later"))
     )
-    shares = grouped.groupBy("bar", "group").agg(F.count("*").alias("share"))
-    mixed = shares.groupBy("bar").count().where(F.col("count") > 1)
-    return grouped.join(shares.hint("merge"), ["bar", "group"]).join(mixed.hint("merge"), "bar", "left_semi")
+    return parts.unionByName(members.where(~F.col("divides")).select(*parts.columns))
+
 
+def _candidates(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each `leader` with each `ticker` of another group in its crowd."""
+    leading = leaders.select("crowd", F.col("ticker").alias("leader"), F.col("group").alias("leader_group"))
+    met = members.join(leading.hint("merge"), "crowd").where(F.col("group") != F.col("leader_group"))
+    return met.select("ticker", "leader").distinct()
 
-def _links(holdings: DataFrame, leaders: DataFrame, histories: DataFrame, min_shared: int) -> DataFrame:
-    """Compare each leader with the other groups' holders of its bar, on their whole lists of shared bars."""
-    leading = leaders.select("bar", F.col("ticker").alias("leader"), F.col("group").alias("leader_group"))
+
+def _links(candidates: DataFrame, histories: DataFrame, min_shared: int) -> DataFrame:
+    """The candidates that have enough in common on their whole lists of shared bars."""
+    lists = histories.select("ticker", "bars")
     return (
-        holdings.join(leading.hint("merge"), "bar")
-        .where(F.col("group") != F.col("leader_group"))
-        .select("ticker", "leader")
-        .distinct()
-        .join(histories.hint("merge"), "ticker")
-        .join(histories.toDF("leader", "leader_bars").hint("merge"), "leader")
+        candidates.join(lists.hint("merge"), "ticker")
+        .join(lists.toDF("leader", "leader_bars").hint("merge"), "leader")
         .where(F.size(F.array_intersect("bars", "leader_bars")) >= min_shared)
         .select("ticker", "leader")
     )
@@ -92,28 +124,31 @@ def _linked(histories: DataFrame, min_shared: int) -> DataFrame:
 
     Copied histories compress so well that Spark would take them for small, hence the merge hints.
     """
-    # Two linked tickers must also meet outside their most common bars, so mass coincidences cost no comparison.
-    rare_bars = F.slice("bars", 1, F.size("bars") - min_shared + 1)
-    holdings = histories.select("ticker", F.explode(rare_bars).alias("bar"))
     groups = histories.select(F.col("ticker").alias("node"), F.col("ticker").alias("root")).limit(0)
-    leaders_per_bar = 1
-    while not (holdings := checkpoint(_unsettled(holdings, groups))).isEmpty():
-        # One leader per lane is an aggregate, so the holders of a common bar never meet in one task.
-        lanes = holdings.groupBy("bar", F.pmod(F.xxhash64("ticker"), F.lit(leaders_per_bar)))
-        leaders = lanes.agg(F.min(F.struct("share", "ticker", "group")).alias("leader")).select("bar", "leader.*")
-        groups = connected_components(_links(holdings, leaders, histories, min_shared).union(groups))
-        holdings = holdings.join(leaders.hint("merge"), ["bar", "ticker"], "left_anti")
-        leaders_per_bar *= 4
+    rare_crowds = F.posexplode(F.slice("crowds", 1, F.col("rare"))).alias("place", "crowd")
+    members = histories.select("ticker", F.size("crowds").alias("crowd_count"), rare_crowds)
+    members = _unsettled(members.withColumn("later", F.col("crowd_count") - F.col("place") - 1), groups)
+    leaders_per_crowd = 1
+    while not members.isEmpty():
+        # One leader per lane is an aggregate, so the members of a large crowd never meet in one task.
+        lanes = members.groupBy("crowd", F.pmod(F.xxhash64("ticker"), F.lit(leaders_per_crowd)))
+        leaders = lanes.agg(F.min(F.struct("share", "ticker", "group")).alias("leader")).select("crowd", "leader.*")
+        groups = connected_components(_links(_candidates(members, leaders), histories, min_shared).union(groups))
+        members = _unsettled(members.join(leaders.hint("merge"), ["crowd", "ticker"], "left_anti"), groups)
+        if leaders_per_crowd == 1 and not members.isEmpty():
+            members = _unsettled(_subdivided(members, histories), groups)
+        leaders_per_crowd *= 4
     return groups
 
 
 def ticker_groups(bars: DataFrame, min_shared: int = MIN_SHARED_BARS) -> DataFrame:
     """Group tickers that share identical bars, directly or through a chain. Bars may hold repeats.
 
-    The result is exact, yet the holders of a bar are not all paired up. Only a bar's leaders are
-    compared with its other holders; then they step back, and the bar is done as soon as the remaining
-    holders are in one group. A crowd of copies is thus settled by its first leader. Bars that stay
-    unsettled get up to four times as many leaders in each further pass, taken from their smallest groups.
+    The result is exact, yet the holders of a bar, its crowd, are not all paired up. Bars with the same holders
+    make one crowd. Only a crowd's leaders are compared with its other members; then they step back, and the
+    crowd is done as soon as the rest are in one group. A crowd of copies is thus settled by its first leader.
+    A crowd of strangers falls apart into those who also share a second crowd. What stays unsettled gets up to
+    four times as many leaders in each further pass, taken from its smallest groups.
     """
     linked = _linked(_histories(bars, min_shared), min_shared).toDF("ticker", "root")
     tickers = bars.select("ticker").distinct().join(linked, "ticker", "left")

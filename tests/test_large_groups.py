@@ -2,13 +2,14 @@
 
 import random
 from datetime import timedelta
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from afterbell.models import lookalikes
 from afterbell.models.lookalikes import ticker_groups
 from afterbell.operators.components import connected_components
 from afterbell.operators.neighbours import TILE, in_tiles, nearest_neighbours
@@ -100,6 +101,28 @@ def test_ticker_groups_are_exact_when_coincidences_are_common(table_of, variants
     )
 
 
+def test_crowds_that_share_too_few_bars_cost_about_one_comparison_per_ticker(table_of, monkeypatch):
+    # Tickers on a grid have nine bars in common with their row and nine with their column. Only twins link.
+    cells = {f"T{row:02}.{column:02}": (row, column) for row, column in product(range(50), repeat=2)}
+    twins = ["T17.23", "T31.08", "T49.49"]
+    cells |= {f"{name} twin": cells[name] for name in twins}
+    bars = [
+        bar(name, day("2020-01-01") + timedelta(n), 0.5, 1 + cell[n // 9])
+        for name, cell in cells.items()
+        for n in range(18)
+    ]
+    candidates, compared = lookalikes._candidates, []
+
+    def counted(members, leaders):
+        compared.append(candidates(members, leaders).count())
+        return candidates(members, leaders)
+
+    monkeypatch.setattr(lookalikes, "_candidates", counted)
+    found = ticker_groups(table_of("daily_bars", bars)).where("group_size > 1")
+    assert rows_of(found) == [(ticker, name, 2) for name in twins for ticker in (name, f"{name} twin")]
+    assert sum(compared) < 2 * len(cells)
+
+
 def points_of(spark, vectors: pd.DataFrame):
     unit = vectors.to_numpy() / np.linalg.norm(vectors, axis=1, keepdims=True)
     return snapshot(spark.createDataFrame(list(zip(vectors.index, unit.tolist())), "id string, vector array<double>"))
