@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.operators import returns
-from afterbell.operators.panel import MAX_DENSE_DATES, Panel, leading_eigenvector, solve
+from afterbell.operators.panel import Panel, leading_eigenvector, solve
 from afterbell.schemas import BAR_KEY
 
 MIN_DAYS = 20
 
 
-def overnight_loadings(days: DataFrame, max_dense_dates: int = MAX_DENSE_DATES) -> DataFrame:
+def overnight_loadings(days: DataFrame) -> DataFrame:
     """Each ticker's `loading` on the first principal component of standardised overnight log returns.
 
     A date without a bar counts as an average night. Loadings have unit length and a sum that is not negative.
@@ -29,7 +29,7 @@ def overnight_loadings(days: DataFrame, max_dense_dates: int = MAX_DENSE_DATES)
 
     weights = np.zeros(0)
     if len(panel.days):
-        multiply = panel.gram(max_dense_dates=max_dense_dates)
+        multiply = panel.gram()
         factor = leading_eigenvector(multiply, len(panel.days))
         # The loadings are X·factor, so their length and their sum are known before they are computed.
         sign = -1.0 if panel.deviations @ factor < 0 else 1.0
@@ -41,7 +41,7 @@ def overnight_loadings(days: DataFrame, max_dense_dates: int = MAX_DENSE_DATES)
     )
 
 
-def two_way_effects(days: DataFrame, max_dense_dates: int = MAX_DENSE_DATES) -> DataFrame:
+def two_way_effects(days: DataFrame) -> DataFrame:
     """Fit the overnight advantage as a ticker effect plus a date effect, by least squares.
 
     A ticker's effect is its mean less the mean effect of its dates. Substituting that leaves one
@@ -52,7 +52,7 @@ def two_way_effects(days: DataFrame, max_dense_dates: int = MAX_DENSE_DATES) ->
     effects = np.zeros(0)
     if len(panel.days):
         size = F.size("entries")
-        shared = panel.gram(F.array_repeat(1 / F.sqrt(size), size), max_dense_dates)
+        shared = panel.gram(F.array_repeat(1 / F.sqrt(size), size))
         effects = solve(lambda vector: panel.counts * vector - shared(vector), panel.deviations, panel.counts)
         effects -= np.average(effects, weights=panel.counts)
 

@@ -1,17 +1,14 @@
 """Linear algebra on a matrix with a row per ticker and a column per date.
 
 Tickers are unbounded and stay on the executors. Dates are bounded by the calendar, so problems are
-reduced to the date-by-date matrix XᵀX. Spark does the work that grows with the tickers; what is
-collected, that matrix or its product with a vector, depends on the number of dates alone.
+reduced to products of the date-by-date matrix XᵀX with a vector. That matrix is never formed: each
+product is one pass over the stored rows, and only a vector over the dates is collected.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +16,24 @@ from afterbell.sources.scratch import snapshot
 
 type Multiply = Callable[[np.ndarray], np.ndarray]
 
-# Up to this many dates XᵀX is at most 128 MB and is built in one pass. Beyond, each product is a pass.
-MAX_DENSE_DATES = 4096
 _CELLS_PER_BLOCK = 1 << 21
 
 
-def _dense_blocks(batches: Iterator[pd.DataFrame], days: np.ndarray) -> Iterator[np.ndarray]:
-    """Rows of `days` and `values` as consecutive slices of the matrix, with zeros on the other days."""
+def _gram_product(rows: DataFrame, days: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Xᵀ(X · vector) for rows of `days` and `values`. Each task multiplies its tickers out and Spark adds them up."""
     height = max(1, _CELLS_PER_BLOCK // len(days))
-    for batch in batches:
-        for start in range(0, len(batch), height):
-            part = batch.iloc[start : start + height]
-            rows = np.repeat(np.arange(len(part)), part["days"].map(len))
-            columns = np.searchsorted(days, np.concatenate(part["days"].to_numpy()))
-            block = np.zeros((len(part), len(days)))
-            block[rows, columns] = np.concatenate(part["values"].to_numpy())
-            yield block
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(days))
+        for block in (batch.slice(start, height) for batch in batches for start in range(0, len(batch), height)):
+            row = np.repeat(np.arange(len(block)), block["days"].value_lengths().to_numpy())
+            column = np.searchsorted(days, block["days"].flatten().to_numpy())
+            values = block["values"].flatten().to_numpy()
+            total += np.bincount(column, values * np.bincount(row, values * vector[column])[row], len(days))
+        yield pa.record_batch({"day": days, "part": total})
+
+    added = rows.mapInArrow(multiply, "day int, part double").groupBy("day").agg(F.sum("part").alias("total"))
+    return added.toArrow().sort_by("day")["total"].to_numpy()
 
 
 class Panel:
@@ -62,30 +61,11 @@ class Panel:
         """Every `ticker` and `value`, with the entries that the vectors have on its date."""
         return self._cells.join(F.broadcast(self.per_date(**vectors)), "day")
 
-    def gram(self, values: Column | None = None, max_dense_dates: int = MAX_DENSE_DATES) -> Multiply:
+    def gram(self, values: Column | None = None) -> Multiply:
         """A function that multiplies a vector by XᵀX. `values` may restate a ticker's list of `entries.value`."""
-        rows = self._rows.select(
-            F.col("entries.day").alias("days"), (F.col("entries.value") if values is None else values).alias("values")
-        ).coalesce(self._spark.sparkContext.defaultParallelism)
-        if len(self.days) <= max_dense_dates:
-            matrix = self._product(rows, None)
-            return lambda vector: matrix @ vector
-        return lambda vector: self._product(rows, vector[None, :])[0]
-
-    def _product(self, rows: DataFrame, left: np.ndarray | None) -> np.ndarray:
-        """left · XᵀX, or XᵀX itself. Each task multiplies its tickers out and Spark adds up the results."""
-        days = self.days
-
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = 0
-            for block in _dense_blocks(batches, days):
-                total += (block.T if left is None else left @ block.T) @ block
-            if np.ndim(total):
-                yield pd.DataFrame({"row": range(len(total)), "sums": list(total)})
-
-        sums = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
-        added = rows.mapInPandas(multiply, "row int, sums array<double>").groupBy("row").agg(sums.alias("sums"))
-        return added.toArrow().sort_by("row")["sums"].combine_chunks().flatten().to_numpy().reshape(-1, len(days))
+        values = F.col("entries.value") if values is None else values
+        rows = self._rows.select(F.col("entries.day").alias("days"), values.alias("values"))
+        return lambda vector: _gram_product(rows, self.days, vector)
 
 
 def leading_eigenvector(multiply: Multiply, size: int, tolerance: float = 1e-7) -> np.ndarray:

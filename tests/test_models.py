@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from afterbell.analytics import feed_quality, risk
 from afterbell.models import clusters, factors, prediction, regimes, robust, variance
+from afterbell.operators import panel, returns
 from afterbell.queries.inputs import Inputs
 from tests import brute_force
 from tests.helpers import close_to, days_from_logs, rows_of
@@ -41,17 +43,25 @@ def test_sketches_stay_close_and_ignore_repeats_beyond_their_exact_range(spark):
     assert once[2:] == twice[2:] and once[2:] == pytest.approx((60_000, 120_000, 60_000), rel=0.03)
 
 
-def test_panel_models_agree_when_the_date_matrix_is_too_large_to_hold(spark):
+def test_panel_models_agree_with_dense_algebra_when_tickers_come_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(panel, "_CELLS_PER_BLOCK", 60)
     random = np.random.default_rng(0)
     shared = random.normal(size=30)
     logs = {f"T{n}": (random.normal(size=30 - n), n * shared[: 30 - n] + random.normal(size=30 - n)) for n in range(6)}
     days = days_from_logs(spark, logs)
-    for model in (factors.overnight_loadings, factors.two_way_effects):
-        dense, in_passes = (model(days, limit).toPandas() for limit in (100, 0))
-        order = list(dense.columns[:-1])
-        pd.testing.assert_frame_equal(
-            dense.sort_values(order, ignore_index=True), in_passes.sort_values(order, ignore_index=True), atol=1e-8
-        )
+
+    standardised = np.zeros((6, 30))
+    for row, (_, nights) in zip(standardised, logs.values()):
+        row[: len(nights)] = (nights - nights.mean()) / nights.std(ddof=1)
+    first = np.linalg.svd(standardised)[0][:, 0]
+    loadings = factors.overnight_loadings(days).toPandas().sort_values("ticker")
+    np.testing.assert_allclose(loadings["loading"], first * np.sign(first.sum()), atol=1e-6)
+
+    cells = days.select(F.col("trade_date").cast("string"), "ticker", returns.advantage().alias("value")).toPandas()
+    design = pd.get_dummies(cells[["ticker", "trade_date"]], prefix="", prefix_sep="", dtype=float)
+    effects = factors.two_way_effects(days).toPandas().set_index("member")["effect"]
+    best = np.linalg.lstsq(design, cells["value"])[0]
+    np.testing.assert_allclose(design @ effects[design.columns], design @ best, atol=1e-8)
 
 
 def test_two_way_effects_on_lifetimes_that_barely_overlap(spark, tmp_path, monkeypatch):
