@@ -48,9 +48,31 @@ have received a copy of the {name} along with this program."""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY
+OF ANY KIND, either express or implied. See the License for the specific language governing rights and limitations
+under the License."""
+
+_GNU_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version {version} or any later version published by the Free Software Foundation; with no
+Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section
+entitled "GNU Free Documentation License"."""
+
+_ARTISTIC = """The intent of this document is to state the conditions under which a Package may be copied, such that the
+Copyright Holder maintains some semblance of artistic control over the development of the package, while giving the
+users of the package the right to use and distribute the Package in a more-or-less customary fashion, plus the right to
+make reasonable modifications."""
+
+_CC0_WAIVER = """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby
+overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's
+Copyright and Related Rights and associated claims and causes of action"""
+
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -80,16 +102,23 @@ _NAMES = [
 ]
 _GRANTS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
-# Pairs of an SPDX identifier and a wording. "Proprietary" stands for a reservation of all rights.
+# Stands for a reservation of all rights, which by custom also heads texts that go on to grant some.
+RESERVATION = "Proprietary"
+
+# Pairs of an SPDX identifier and a wording.
 TEMPLATES = (
     ("MIT", _MIT),
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD.format(third_clause="")),
     ("BSD-3-Clause", _BSD.format(third_clause=_NO_ENDORSEMENT)),
     ("Apache-2.0", _APACHE),
+    ("MPL-1.1", _OLD_MOZILLA),
     ("MPL-2.0", _MOZILLA),
+    ("Artistic-1.0", _ARTISTIC),
+    ("CC0-1.0", _CC0_WAIVER),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("Proprietary", "All rights reserved."),
+    (RESERVATION, "All rights reserved."),
+    *((f"GFDL-{version}", _GNU_DOCUMENTATION.format(version=version)) for version in ("1.1", "1.2", "1.3")),
     *((key, _GNU.format(name=name, version=version)) for key, (name, version) in _GNU_LICENSES.items()),
     *((key, f"{grant} {name}.") for key, name in _NAMES for grant in _GRANTS),
     *((key, f"SPDX-License-Identifier: {key}") for key in dict(_NAMES)),

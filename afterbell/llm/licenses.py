@@ -11,12 +11,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import as_numpy, distinct, run_bounds, run_starts
 from afterbell.llm.frames import Columns, describe_texts
-from afterbell.llm.license_templates import TEMPLATES
+from afterbell.llm.license_templates import RESERVATION, TEMPLATES
 from afterbell.llm.words import WHITE_SPACE, Words
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -126,13 +126,17 @@ def scan_licenses(
 
     `templates` are pairs of a name and a wording. Returns `keep`; `matches`, each with `license`, `dice` of at least
     `threshold`, and its span in UTF-8 bytes; and the best match's `license` and `dice`, the last by name if tied.
+    Any grant is a better match than a reservation of all rights.
 
     A text without a match, null and empty ones included, has a null `license` and a `dice` of 0. Rows are judged
     alone, so repeated rows get equal results and null ids pass through.
     """
     index = TemplateIndex(templates)
     scanned = describe_texts(documents, lambda texts: index.scan(texts, threshold), f"matches array<{MATCH}>", keep)
-    best = F.array_max(
-        F.transform("matches", lambda match: F.struct(match.dice.alias("dice"), match.license.alias("name")))
-    )
+
+    def merit(match: Column) -> Column:
+        grants = match.license != RESERVATION
+        return F.struct(grants.alias("grants"), match.dice.alias("dice"), match.license.alias("name"))
+
+    best = F.array_max(F.transform("matches", merit))
     return scanned.withColumns({"license": best["name"], "dice": F.coalesce(best["dice"], F.lit(0.0))})

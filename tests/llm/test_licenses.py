@@ -1,4 +1,5 @@
 import re
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +8,14 @@ from afterbell.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, odd_rows, prose
 
 LONG = dict(reversed(TEMPLATES))
+# The whole licence texts that Debian systems carry, and what each is.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+}
 
 
 def bigrams(text):
@@ -34,13 +43,26 @@ def test_notices_are_found_anywhere_and_score_as_against_all_templates(spark):
     assert len(found) == len(texts) + 2 + len(odd_rows())
     for row in found:
         assert [match.license for match in row.matches] == planted.get(row.doc_id, ("", []))[1], row.doc_id
-        assert (row.dice, row.license) == max(((match.dice, match.license) for match in row.matches), default=(0, None))
+        grants = [match for match in row.matches if match.license != "Proprietary"] or row.matches
+        assert (row.dice, row.license) == max(((match.dice, match.license) for match in grants), default=(0, None))
         for match in row.matches:
             own = bigrams(texts[row.doc_id].encode()[match.start : match.end].decode())
             best = max(2 * len(own & bigrams(text)) / (len(own) + len(bigrams(text))) for _, text in TEMPLATES)
             assert match.dice == pytest.approx(best)
 
 
+def test_a_grant_outranks_the_reservation_that_heads_it(spark):
+    heading = f"Copyright 2020 Example Ltd. All rights reserved.\n{prose(1, 20)}\n"
+    table = documents(spark, [(1, heading + LONG["MIT"].replace("merge, ", "")), (2, heading)])
+    assert dict(scan_licenses(table).select("doc_id", "license").collect()) == {1: "MIT", 2: "Proprietary"}
+
+
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in SYSTEM_LICENSES), reason="needs Debian's texts")
+def test_whole_licence_texts_are_named(spark):
+    table = documents(spark, list(enumerate((SYSTEM_TEXTS / name).read_text() for name in SYSTEM_LICENSES)))
+    assert [row.license for row in sorted(scan_licenses(table).collect())] == list(SYSTEM_LICENSES.values())
+
+
 def test_a_passage_equally_close_to_two_licences_names_neither(spark):
     templates = [("A", "you may copy this text under rule one"), ("B", "you may copy this text under rule two")]
     table = documents(spark, [(1, "You may copy this text under rule"), (2, "you may copy this text under rule two")])
