@@ -46,6 +46,7 @@ SORTED_BYTES = 1 << 20
 DOCUMENT = ["doc", "variant"]
 SPAN = "doc long, variant long, start int, windows int"
 STRETCH = f"{SPAN}, seed long, digest long"
+FETCHED = f"{SPAN}, seed long, bytes binary"
 CLEANED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
@@ -61,9 +62,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _stretches(data: np.ndarray, bounds: np.ndarray, width: int, hot: np.ndarray) -> np.ndarray:
     """Rows of position, number of windows, seed and digest, which together hold every window of the texts."""
     seed_bytes, chunk = max(1, 2 * width // 5), (1 << CHUNK_BITS) - width
-    rolling, places, low_bits = RollingHash(1 << CHUNK_BITS), np.arange(
-        1 << CHUNK_BITS, dtype=np.uint64
-    ), np.uint64(CHUNK_BITS)
+    rolling = RollingHash(1 << CHUNK_BITS)
+    places, low_bits = np.arange(1 << CHUNK_BITS, dtype=np.uint64), np.uint64(CHUNK_BITS)
     whole = np.ones(len(data), bool)
     tails = np.minimum(np.diff(bounds), width - 1)
     whole[ranges(bounds[1:] - tails, tails)] = False
@@ -237,14 +237,9 @@ def remove_repeated_substrings(
         findings = store(compared.union(stretches.where(settled).drop("digest")))
 
     # Both joins take the same columns of the texts, so that one shuffle serves them.
-    wanted = findings.where(~settled).groupBy(*DOCUMENT).agg(
-        F.collect_list(F.struct("start", "windows", "seed")).alias("wanted")
-    )
-    contested = map_batches(
-        texts.join(wanted, DOCUMENT), lambda batch: _fetch(
-            batch, width
-        ), f"{SPAN}, seed long, bytes binary", "bytes", SORTED_BYTES
-    )
+    to_fetch = F.collect_list(F.struct("start", "windows", "seed")).alias("wanted")
+    wanted = texts.join(findings.where(~settled).groupBy(*DOCUMENT).agg(to_fetch), DOCUMENT)
+    contested = map_batches(wanted, lambda batch: _fetch(batch, width), FETCHED, "bytes", SORTED_BYTES)
     repeats = map_groups(contested, "seed", lambda batch: _compare_windows(batch, width), SPAN, SORTED_BYTES)
     repeats = repeats.union(findings.where(settled).drop("seed"))
     per_document = repeats.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))

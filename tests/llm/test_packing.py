@@ -43,9 +43,8 @@ def test_sequences_give_back_every_document(spark, name):
     path, window = str(Path(os.environ["TOKENIZER_DIR"], name)), 256
     rows = [*((seed, prose(seed, 3 + seed)) for seed in range(80)), (100, "Aİ ΣΑΣ é <|endoftext|>x"), *odd_rows()]
     packed = packing.pack_pieces(tokens.cut_into_pieces(documents(spark, rows), window, tokenizer_path=path), window)
-    pieces, sequences = packed.collect(), {
-        row.sequence_id: row for row in packing.assemble_sequences(packed, window).collect()
-    }
+    pieces = packed.collect()
+    sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, window).collect()}
 
     expected, tokenizer = Counter(), Tokenizer.from_file(path)
     for doc_id, text in rows:
