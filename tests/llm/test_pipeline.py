@@ -55,9 +55,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(clean | copies | sharing) <= set(ids["quality"]) and set(junk).isdisjoint(ids["quality"])
     assert set(ids["quality"]) - set(ids["near_duplicates"]) == set(copies) and ids["near_duplicates"][9005] == 1
     texts = {row.doc_id: row.text for row in after["repeated_passages"]}
-    assert texts[400] == sharing[400] and texts[401].strip() == prose(401, 90) and all(
-        texts[n] == clean[n] for n in clean
-    )
+    assert texts[400] == sharing[400] and texts[401].strip() == prose(401, 90)
+    assert all(texts[n] == clean[n] for n in clean)
     assert all(row.n_chars == len(row.text) for row in after["repeated_passages"])
     assert set(ids["mixing"]) <= set(texts) and {ids["mixing"][doc_id] for doc_id in clean} <= {0, 1, 2}
     assert ids["mixing"] != ids["repeated_passages"]
