@@ -121,7 +121,8 @@ FROM ({UNPIVOTED_FRAMES}) WHERE {IS_COMPLETE}"""
 
 def load_staged_bar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed lines of staged bar files into a typed table; the rest go to a table of rejects."""
-    return staged_loads.load_bar_files(Warehouse.temporary(spark), Inputs(spark, data_dir).lines("bar_csv_lines"))
+    data = Inputs(spark, data_dir)
+    return staged_loads.load_bar_files(data.warehouse_for("bar_csv_lines"), data.lines("bar_csv_lines"))
 
 
 def _fields_sql(table: str, bare_field: str) -> str:
