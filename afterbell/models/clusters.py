@@ -1,14 +1,15 @@
 """Types of instruments, by k-means on the reward and risk of their nights and days.
 
 A few instruments with unadjusted splits lie far from the rest, and k-means from a single start often
-ends well short of its best. Many starts are therefore tried on a grid summary of bounded size, and
-the best one is refined on all instruments.
+ends well short of its best. Many starts therefore share each pass over all instruments, and the worse
+half of them drops out after it. Only their centres leave the cluster.
 """
 
+import json
 import warnings
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.stats import varies
@@ -17,11 +18,10 @@ from afterbell.sources.scratch import snapshot
 
 MIN_DAYS = 60
 FEATURES = tuple(f"{part}_{measure}" for part in COMPONENTS for measure in ("mean", "spread"))
-# The summary aims at this many cells; counting them is approximate to a few percent.
-SUMMARY_CELLS = 512
-STARTS = 60
-_CELL_WIDTHS = [2.0**exponent for exponent in range(-20, 21)]
+STARTS = 64
 _MAX_PASSES = 50
+# Equal histories can lie this far apart, squared, when their sums were taken in different orders.
+_ROUNDING = 1e-12
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
@@ -34,71 +34,61 @@ def _standardised(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _cell(width: Column | float) -> Column:
-    return F.xxhash64(*(F.round(F.col(name) / width) for name in FEATURES))
+def _assigned(points: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Each point once per `start`, with that start's nearest centre `cluster_no` and the squared distance `error`.
 
-
-def _means(points: DataFrame, group: Column, error: Column) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each group's feature means and size, in a repeatable order, and the total of `error`."""
-    groups = points.groupBy(group.alias("group")).agg(
-        F.count("*").alias("size"), F.sum(error).alias("error"), *(F.avg(name).alias(name) for name in FEATURES)
+    `starts` is indexed by start, centre and feature.
+    """
+    centres = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
+    distances = F.transform("centres", lambda at: sum((F.col(name) - at[n]) ** 2 for n, name in enumerate(FEATURES)))
+    return (
+        points.select("*", F.posexplode(centres).alias("start", "centres"))
+        .withColumn("distances", distances)
+        .withColumn("error", F.array_min("distances"))
+        .withColumn("cluster_no", (F.array_position("distances", F.col("error")) - 1).cast("int"))
     )
-    found = groups.toArrow().sort_by("group").to_pandas()
-    return found[list(FEATURES)].to_numpy(), found["size"].to_numpy(float), found["error"].sum()
-
-
-def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the occupied cells of the finest grid that has few enough of them."""
-    widths = points.withColumn("width", F.explode(F.lit(_CELL_WIDTHS)))
-    grids = widths.groupBy("width").agg(F.approx_count_distinct(_cell(F.col("width"))).alias("cells"))
-    width = grids.where(F.col("cells") <= SUMMARY_CELLS).agg(F.min("width")).first()[0]
-    return _means(points, _cell(width or _CELL_WIDTHS[-1]), F.lit(0.0))[:2]
-
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
 
+def _seeded(points: DataFrame, count: int) -> np.ndarray:
+    """`STARTS` k-means++ starts, with fewer centres than `count` if there are fewer distinct points.
 
-def _fit_once(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted k-means from one k-means++ start. Fewer centres come back if there are fewer points."""
-    centres, odds = points[:0], weights
-    while len(centres) < count and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
+    Each point waits an exponential time at the rate of its error, so the first to arrive is a draw by error.
+    The times come from hashes, and do not depend on how the points are partitioned.
+    """
+    starts = np.zeros((STARTS, 0, len(FEATURES)))
+    for step in range(count):
+        uniform = (F.pmod(F.xxhash64("ticker", "start", F.lit(step)), F.lit(1 << 52)) + 1) / (1 << 52)
+        rate = F.coalesce("error", F.lit(1.0))
+        first = F.min_by(F.array(*FEATURES), -F.log(uniform) / rate)
+        drawn = _assigned(points, starts).where(rate > _ROUNDING).groupBy("start").agg(first).collect()
+        if len(drawn) < STARTS:
             break
-    return centres
-
+        starts = np.concatenate([starts, [[centre] for _, centre in sorted(drawn)]], axis=1)
+    return starts
 
-def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    fits = (_fit_once(points, weights, count, random) for _ in range(STARTS))
-    return min(fits, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
 
-
-def _nearest(centres: np.ndarray) -> tuple[Column, Column]:
-    """The number of the nearest centre and the squared distance to it."""
-    distances = F.array(
-        *(sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre)) for centre in centres.tolist())
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int"), F.array_min(distances)
+def _moved(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One k-means pass: each start's new centres, its error about them, and how much lower that is than before."""
+    groups = _assigned(points, starts).groupBy("start", "cluster_no")
+    moved, errors, gains = starts.copy(), np.zeros(len(starts)), np.zeros(len(starts))
+    for start, cluster, size, error, *mean in groups.agg(F.count("*"), F.sum("error"), *map(F.avg, FEATURES)).collect():
+        moved[start, cluster] = mean
+        errors[start] += error
+        gains[start] += size * ((starts[start, cluster] - mean) ** 2).sum()
+    return moved, errors - gains, gains
 
 
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """K-means passes over all points, until one gains less than a thousandth of the error."""
+def _best_centres(points: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """K-means passes, until no start that is left gains a thousandth of its error."""
     for _ in range(_MAX_PASSES):
-        means, sizes, error = _means(points, *_nearest(centres))
-        gain = sizes @ _squared_distances(means, centres).min(axis=1)
-        centres = means
-        if gain <= 1e-3 * error + 1e-12:
+        moved, errors, gains = _moved(points, starts)
+        better = np.argsort(errors, kind="stable")[: max(1, len(starts) // 2)]
+        starts = moved[better]
+        if (gains <= 1e-3 * errors + _ROUNDING)[better].all():
             break
     else:
         warnings.warn(f"the clusters were still moving after {_MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
-    return centres
+    return starts[0]
 
 
 def cluster_tickers(days: DataFrame, count: int = 4) -> DataFrame:
@@ -109,9 +99,9 @@ def cluster_tickers(days: DataFrame, count: int = 4) -> DataFrame:
         *(F.stddev(f"log_{part}").alias(f"{part}_spread") for part in COMPONENTS),
     )
     points = _standardised(snapshot(profiles.where(F.col("day_count") >= MIN_DAYS)))
-    cells, sizes = _summary(points)
-    if len(cells) == 0:
+    starts = _seeded(points, count)
+    if starts.size == 0:
         return points.select("ticker", "day_count", F.lit(0).alias("cluster_no"))
-    centres = _refine(points, _best_start(cells, sizes, count))
+    centres = _best_centres(points, starts)
     by_risk = centres[np.argsort(centres[:, FEATURES.index("overnight_spread")], kind="stable")]
-    return points.select("ticker", "day_count", _nearest(by_risk)[0].alias("cluster_no"))
+    return _assigned(points, by_risk[None]).select("ticker", "day_count", "cluster_no")

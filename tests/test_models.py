@@ -88,7 +88,22 @@ def test_garch_recovers_the_parameters_of_a_simulated_series():
     assert (alpha, beta) == pytest.approx((0.1, 0.85), abs=0.02)
 
 
-def test_clusters_find_small_planted_types_among_more_tickers_than_the_summary_holds(spark):
+def test_clusters_of_fewer_distinct_tickers_than_types_are_numbered_by_overnight_risk(spark):
+    calm = np.random.default_rng(0).normal(0, 0.01, (2, 60))
+    days = days_from_logs(spark, {"wild": tuple(9 * calm), "calm": tuple(calm), "calm twin": tuple(calm)})
+    found = {row.ticker: row.cluster_no for row in clusters.cluster_tickers(days).collect()}
+    assert found["calm"] == found["calm twin"] < found["wild"]
+
+
+def test_clusters_that_are_still_moving_say_so(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    random = np.random.default_rng(0)
+    days = days_from_logs(spark, {f"T{n}": tuple(random.normal(0, 0.01, (2, 60))) for n in range(40)})
+    with pytest.warns(RuntimeWarning, match="still moving"):
+        clusters.cluster_tickers(days)
+
+
+def test_clusters_find_small_planted_types_among_many_usual_tickers(spark):
     random = np.random.default_rng(0)
     types = {"usual": (0.0, 0.01, 900), "wild": (0.0, 0.2, 30), "rising": (0.1, 0.01, 12), "falling": (-0.1, 0.01, 3)}
     logs = {
