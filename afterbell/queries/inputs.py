@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterbell.operators import returns
 from afterbell.operators.instruments import ticker_regions
@@ -16,6 +17,7 @@ START_MONTH = "2020-01"
 END_MONTH = "2025-01"
 BENCHMARK = "^ZQ100"
 TEST_FROM_YEAR = 2024
+ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 
 
 class Inputs:
@@ -29,9 +31,11 @@ class Inputs:
         return read_input(self._spark, self._data_dir, name)
 
     def warehouse_for(self, name: str) -> Warehouse:
-        """A temporary warehouse whose partitions suit a table as large as the named one."""
-        size = Files(self._spark).size(input_path(self._data_dir, name))
-        return Warehouse.temporary(self._spark, Layout.fitting(size))
+        """A temporary warehouse whose partitions suit a table of the named one's size and dates."""
+        size, rows = Files(self._spark).size(input_path(self._data_dir, name)), self.table(name)
+        if "line_text" in rows.columns:
+            rows = rows.select(F.regexp_substr("line_text", F.lit(ISO_DATE)).try_cast("date").alias("trade_date"))
+        return Warehouse.temporary(self._spark, Layout.fitting(size, rows))
 
     def lines(self, name: str) -> DataFrame:
         """Staged lines, on all cores. They compress so well that a file can hold too much parsing for its tasks."""

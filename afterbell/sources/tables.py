@@ -4,6 +4,7 @@ import json
 import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -54,11 +55,22 @@ class Layout:
             raise ValueError("there must be at least one shard")
 
     @classmethod
-    def fitting(cls, table_bytes: int, years: int = 5) -> "Layout":
-        """The coarsest layout whose partitions stay within `PARTITION_BYTES`, for a table spread over some years."""
-        if table_bytes <= years * PARTITION_BYTES:
+    def fitting(cls, table_bytes: int, rows: DataFrame, date_column: str = "trade_date") -> "Layout":
+        """The coarsest layout whose fullest partition stays within `PARTITION_BYTES`, for `rows` of that size.
+
+        The dates are read only if the table is larger than one partition. Rows without a date are not stored.
+        """
+        if table_bytes <= PARTITION_BYTES:
+            return cls("year")
+        months = rows.groupBy(F.year(date_column), F.month(date_column)).count().collect()
+        row_bytes = table_bytes / max(1, sum(count for _, _, count in months))
+        dated = [(year, count * row_bytes) for year, _, count in months if year is not None]
+        years = Counter()
+        for year, size in dated:
+            years[year] += size
+        if max(years.values(), default=0) <= PARTITION_BYTES:
             return cls("year")
-        return cls("month", math.ceil(table_bytes / (12 * years * PARTITION_BYTES)))
+        return cls("month", math.ceil(max(size for _, size in dated) / PARTITION_BYTES))
 
     @property
     def period_column(self) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterbell.functions.dates import MonthRange
+from afterbell.queries.inputs import Inputs
 from afterbell.sources import scratch, staging
 from afterbell.sources.tables import Layout, Table, TableSpec
 from afterbell.sources.warehouse import Warehouse
@@ -146,9 +147,37 @@ def test_a_back_fill_adds_files_and_only_an_update_rewrites_its_partition(spark,
     assert before & data_files(table) == {name for name in before if "=2022" not in name}
 
 
-def test_layouts_grow_finer_with_the_table():
-    sizes = (1 << 20, 100 << 30, 100 << 40)
-    assert [Layout.fitting(size) for size in sizes] == [Layout("year"), Layout("month"), Layout("month", shards=427)]
+def rows_in_months(spark, months):
+    """One row for each number of months after January 2020."""
+    numbers = spark.createDataFrame([(month,) for month in months], "month int")
+    return numbers.selectExpr("add_months(date '2020-01-01', month) AS trade_date")
+
+
+def test_layouts_grow_finer_with_the_table(spark):
+    rows = rows_in_months(spark, range(60))
+    found = [Layout.fitting(size, rows) for size in (1 << 20, 100 << 30, 100 << 40)]
+    assert found == [Layout("year"), Layout("month"), Layout("month", shards=427)]
+
+
+@pytest.mark.parametrize(
+    "months, layout",
+    [
+        (range(480), Layout("year")),
+        ([*range(60), *[60] * 60], Layout("month", shards=13)),
+        ([None], Layout("year")),
+        ([], Layout("year")),
+    ],
+    ids=["forty years", "half in one month", "no dates", "no rows"],
+)
+def test_the_fullest_period_decides_the_layout(spark, months, layout):
+    assert Layout.fitting(100 << 30, rows_in_months(spark, months)) == layout
+
+
+@pytest.mark.parametrize("name", ["daily_bars", "quote_feed", "bar_csv_lines"])
+def test_the_dates_of_each_form_of_bars_are_found(spark, sample_data, monkeypatch, name):
+    monkeypatch.setattr("afterbell.sources.tables.PARTITION_BYTES", 100)
+    layout = Inputs(spark, sample_data).warehouse_for(name).layout
+    assert layout.grain == "month" and layout.shards > 1
 
 
 def test_deleting_its_last_row_empties_a_partition(warehouse, prices):
