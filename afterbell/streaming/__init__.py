@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as quotes land.
 
-Corrections and back-fills can reach any distance into the past, so no job sets a watermark. Each keeps
-its checkpoint in the warehouse and writes so that a replayed batch changes nothing; any job may be
-stopped at any moment and started again.
+Corrections and back-fills can reach any distance into the past, so no job sets a watermark unasked.
+Each keeps its checkpoint in the warehouse and writes so that a replayed batch changes nothing; any job may
+be stopped at any moment and started again.
 """

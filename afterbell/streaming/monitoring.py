@@ -32,17 +32,24 @@ RUN_DELAYS = TableSpec(
 )
 
 
-def count_deliveries(quotes: DataFrame) -> DataFrame:
+def count_deliveries(quotes: DataFrame, lateness: str | None = None) -> DataFrame:
     """Rows, distinct dates and incomplete dates per hour, run and ticker. Works on streams and on tables.
 
     The dates seen are kept as streaming state, so a copy is recognised however much later it comes.
+    A `lateness` such as "45 days" bounds that state: an hour that lies further behind the newest download
+    is forgotten, its counts are final, and rows that still come for it are ignored.
     """
-    counted = quotes.groupBy(F.window("fetched_at", "1 hour"), "run_id", "ticker").agg(
+    # A watermark needs instants, where the feed has UTC clock times.
+    timed = quotes.withColumn("instant", F.timestamp_micros(epoch_micros("fetched_at")))
+    if lateness:
+        timed = timed.withWatermark("instant", lateness)
+    counted = timed.groupBy(F.window("instant", "1 hour"), "run_id", "ticker").agg(
         F.count("*").alias("landed_rows"),
         count_dates().alias("distinct_rows"),
         count_dates(~is_complete()).alias("incomplete_rows"),
     )
-    return counted.select(F.col("window.start").alias("window_start"), "run_id", "ticker", *COUNTS)
+    start = F.timestamp_add("SECOND", F.unix_seconds("window.start"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return counted.select(start.alias("window_start"), "run_id", "ticker", *COUNTS)
 
 
 def hourly_health(logged: DataFrame) -> DataFrame:
@@ -53,8 +60,13 @@ def hourly_health(logged: DataFrame) -> DataFrame:
     )
 
 
-def start_feed_health(warehouse: Warehouse, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep hourly counts of landed, distinct and incomplete quotes, recounting only the hours that a batch touches."""
+def start_feed_health(
+    warehouse: Warehouse, quotes: DataFrame, interval: str | None = None, lateness: str | None = None
+) -> StreamingQuery:
+    """Keep hourly counts of landed, distinct and incomplete quotes, recounting only the hours that a batch touches.
+
+    No row is too late, unless a `lateness` is given for `count_deliveries`.
+    """
     log, health = warehouse.table(DELIVERIES), warehouse.table(FEED_HEALTH)
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -67,7 +79,7 @@ def start_feed_health(warehouse: Warehouse, quotes: DataFrame, interval: str | N
             touched = log.read_near(hours).where(is_near).join(hours, "window_start", "left_semi")
             health.upsert(hourly_health(touched), ["window_start"], replacing=hours)
 
-    return start_job(warehouse, FEED_HEALTH, count_deliveries(quotes), apply, interval)
+    return start_job(warehouse, FEED_HEALTH, count_deliveries(quotes, lateness), apply, interval)
 
 
 def run_delays(requests: DataFrame, quotes: DataFrame) -> DataFrame:

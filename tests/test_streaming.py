@@ -136,6 +136,22 @@ def test_feed_health_sees_copies_across_batches_but_not_a_replayed_batch(warehou
     ]
 
 
+@pytest.mark.parametrize("lateness, first_hour_rows, state_rows", [(None, 2, 3), ("1 day", 1, 2)])
+def test_feed_health_forgets_old_hours_only_if_asked(warehouse, feed, lateness, first_hour_rows, state_rows):
+    first = quote(1, "A", MON, 1, 2)
+    newest, a_little_late = (quote(run, "A", MON, 1, 2, minutes=60 * hours) for run, hours in ((2, 72), (3, 60)))
+    for rows in ([first], [newest], [first, a_little_late]):
+        feed.add(rows)
+        job = monitoring.start_feed_health(warehouse, feed.stream(), lateness=lateness)
+        job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numRowsTotal == state_rows
+    assert rows_of(warehouse.table(monitoring.FEED_HEALTH).read(), "window_start", "landed_rows") == [
+        (NOON, first_hour_rows),
+        (NOON + timedelta(hours=60), 1),
+        (NOON + timedelta(hours=72), 1),
+    ]
+
+
 def test_a_running_job_reports_runs_whichever_stream_comes_first(spark, warehouse, feed, tmp_path):
     requests = Landing(spark, tmp_path, "run_requests")
     job = monitoring.start_run_delays(warehouse, requests.stream(), feed.stream(), interval="100 milliseconds")
