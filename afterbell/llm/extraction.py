@@ -4,8 +4,12 @@ The token streams of a host's pages are concatenated into one suffix array. An i
 common prefix is a repeated substring, and the distinct pages in the interval tell how widely it is used. Blocks
 that widely used substrings cover are the site's template and go; the unique runs are the page's own text.
 Markup sets how much evidence is needed, which is all there is to go on for a host with a single page.
+
+A host too large for one suffix array is dealt into shards. Their counts are brought together under a 64-bit hash of
+each run, so every page is judged against its whole host.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,15 +20,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm import markup
-from afterbell.llm.arrays import as_numpy, bounds_of, covered, distinct, list_array, owners, reduced, room_left, sums
-from afterbell.llm.frames import Columns, describe_texts, map_groups
+from afterbell.llm.arrays import (
+    as_numpy,
+    bounds_of,
+    covered,
+    distinct,
+    list_array,
+    owners,
+    reduced,
+    room_left,
+    scramble,
+    sums,
+)
+from afterbell.llm.frames import Columns, describe_texts, map_groups, map_groups_with
 from afterbell.llm.suffixes import SuffixArray
-from afterbell.llm.words import Words
+from afterbell.llm.words import Words, string_hashes
 from afterbell.sources.scratch import broadcast_if_small
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-PARSED = "blocks array<string>, elements array<string>, zones array<byte>, linky array<boolean>"
+PARSED = "blocks array<string>, elements array<string>, zones array<byte>, linky array<boolean>, identity long"
 SHARD_PAGES, SHARD_BYTES = 400, 16 << 20
+RUN_BUCKETS = 1 << 16
 MOSTLY = 0.5
 
 
@@ -43,6 +59,13 @@ class TemplateRules:
     share_in_article: float = 0.6
 
 
+def _identity(page: list) -> int:
+    """Copies of a page share this hash and count as one page, or they would make its article look like template."""
+    zone = max([markup.UNMARKED, *(block.zone for block in page)])
+    content = " ".join(block.text for block in page if block.zone == zone)
+    return int.from_bytes(hashlib.blake2b(content.encode(), digest_size=8).digest(), signed=True)
+
+
 def _parse(pages: pa.Array) -> Columns:
     parsed = [markup.text_blocks(html) for html in pages.to_pylist()]
     blocks, bounds = [block for page in parsed for block in page], bounds_of([len(page) for page in parsed])
@@ -52,66 +75,148 @@ def _parse(pages: pa.Array) -> Columns:
         "zones": pa.array([block.zone for block in blocks], pa.int8()),
         "linky": pa.array([block.link_share > MOSTLY for block in blocks], pa.bool_()),
     }
-    return {name: list_array(values, bounds) for name, values in columns.items()}
-
-
-def _pages_per_run(tokens: np.ndarray, bounds: np.ndarray, identity: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the number of distinct pages that hold the run of `length` tokens which starts there."""
-    room = room_left(bounds)
-    interval = SuffixArray(tokens, room, depth=length).ranks.astype(np.int64)
-    held = distinct(interval * len(identity) + identity[owners(bounds)]) // len(identity)
-    return np.bincount(held, minlength=len(tokens))[interval] * (room >= length)
-
-
-def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    blocks, zones, linky = (batch[name].flatten() for name in ("blocks", "zones", "linky"))
-    page_blocks = bounds_of(as_numpy(pc.list_value_length(batch["blocks"])))
-    page, zones, linky = owners(page_blocks), as_numpy(zones), as_numpy(linky)
-    in_content = zones == np.maximum(reduced(np.maximum, zones, page_blocks), markup.UNMARKED)[page]
-    marked = zones > markup.UNMARKED
-
-    # A block's tokens are its element's name and its words. No two shards share a token.
-    words = Words(blocks)
-    elements = batch["elements"].flatten().dictionary_encode()
-    kinds = len(words.vocabulary) + len(elements.dictionary)
-    tokens = np.insert(
-        words.ids.astype(np.int64), words.bounds[:-1], len(words.vocabulary) + as_numpy(elements.indices)
-    )
-    block_tokens = bounds_of(words.counts + 1)
-    block, shard = owners(block_tokens), np.unique(as_numpy(batch["shard"]), return_inverse=True)[1]
-    tokens += shard[page[block]] * kinds
-
-    def joined(chosen):
-        return pc.binary_join(list_array(blocks.filter(chosen), bounds_of(sums(chosen, page_blocks))), " ")
-
-    # Copies of a page count as one page, or they would make its article look like template.
-    identity = as_numpy(joined(in_content).dictionary_encode().indices)
-    pages = np.bincount(distinct(shard * len(shard) + identity) // len(shard))[shard[page]]
-    bar = np.where(
-        marked,
-        np.maximum(rules.pages_in_article, rules.share_in_article * pages),
-        np.maximum(rules.pages, rules.share * pages),
+    lists = {name: list_array(values, bounds) for name, values in columns.items()}
+    return {**lists, "identity": [_identity(page) for page in parsed]}
+
+
+class _Shards:
+    """The parsed pages of whole shards as tokens, and the run of `rules.run_tokens` tokens that starts at each."""
+
+    def __init__(self, batch: pa.RecordBatch, rules: TemplateRules):
+        self._batch, self._rules = batch, rules
+        self._words = words = Words(batch["blocks"].flatten())
+        self._elements = elements = batch["elements"].flatten().dictionary_encode()
+        self._page_blocks = bounds_of(as_numpy(pc.list_value_length(batch["blocks"])))
+        self._block_tokens = bounds_of(words.counts + 1)
+        # A block's tokens are its element's name and its words.
+        self._tokens = np.insert(
+            words.ids.astype(np.int64), words.bounds[:-1], len(words.vocabulary) + as_numpy(elements.indices)
+        )
+        page_tokens = self._block_tokens[self._page_blocks]
+        self._room, self._page = room_left(page_tokens), owners(page_tokens)
+        self._shard = np.unique(as_numpy(batch["shard"]), return_inverse=True)[1]
+        self._identities, self._identity = np.unique(as_numpy(batch["identity"]), return_inverse=True)
+
+    def distinct_pages(self) -> np.ndarray:
+        """For each page, the number of distinct pages in its shard."""
+        size = len(self._identities)
+        return np.bincount(distinct(self._shard * size + self._identity) // size)[self._shard]
+
+    def pages_per_run(self) -> np.ndarray:
+        """For each token, the number of distinct pages in its shard that hold the run which starts there."""
+        length, size = self._rules.run_tokens, len(self._identities)
+        # No two shards share a token.
+        kinds = len(self._words.vocabulary) + len(self._elements.dictionary)
+        tokens = self._tokens + self._shard[self._page] * kinds
+        interval = SuffixArray(tokens, self._room, depth=length).ranks.astype(np.int64)
+        held = distinct(interval * size + self._identity[self._page]) // size
+        return np.bincount(held, minlength=len(tokens))[interval] * (self._room >= length)
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens at which a whole run starts, and a hash of each run that is the same in every shard."""
+        kinds = np.concatenate((string_hashes(self._words.vocabulary), ~string_hashes(self._elements.dictionary)))
+        tokens, starts = scramble(kinds)[self._tokens], np.flatnonzero(self._room >= self._rules.run_tokens)
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(self._rules.run_tokens):
+            hashes = scramble(hashes ^ tokens[starts + step])
+        return starts, hashes.view(np.int64)
+
+    def busy_buckets(self, least: int) -> np.ndarray:
+        """The buckets of the runs that `least` distinct pages or more hold."""
+        starts, hashes = self.runs()
+        return distinct(hashes[self.pages_per_run()[starts] >= least] % RUN_BUCKETS)
+
+    def holders(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a run in one of `buckets` and the identity of a page that holds it."""
+        starts, hashes = self.runs()
+        wanted, size = np.isin(hashes % RUN_BUCKETS, buckets), len(self._identities)
+        runs, run = np.unique(hashes[wanted], return_inverse=True)
+        pairs = distinct(run * size + self._identity[self._page[starts[wanted]]])
+        return runs[pairs // size], self._identities[pairs % size]
+
+    def looked_up(self, runs: np.ndarray, pages: np.ndarray) -> np.ndarray:
+        """`pages_per_run` from the `pages` of each of the sorted `runs`; 0 for any other run."""
+        starts, hashes = self.runs()
+        listed, found = np.isin(hashes, runs), np.zeros(len(self._tokens), np.int64)
+        found[starts[listed]] = pages[np.searchsorted(runs, hashes[listed])]
+        return found
+
+    def extract(self, pages_per_run: np.ndarray, host_pages: np.ndarray) -> Columns:
+        """The main texts, given how many distinct pages of the host hold each run and how many each page's host has."""
+        rules, words, page_blocks, block_tokens = self._rules, self._words, self._page_blocks, self._block_tokens
+        blocks, zones, linky = (self._batch[name].flatten() for name in ("blocks", "zones", "linky"))
+        page, zones, linky = owners(page_blocks), as_numpy(zones), as_numpy(linky)
+        in_content = zones == np.maximum(reduced(np.maximum, zones, page_blocks), markup.UNMARKED)[page]
+        marked = zones > markup.UNMARKED
+        bar = np.where(
+            marked,
+            np.maximum(rules.pages_in_article, rules.share_in_article * host_pages[page]),
+            np.maximum(rules.pages, rules.share * host_pages[page]),
+        )
+        starts = np.flatnonzero(pages_per_run >= bar[owners(block_tokens)])
+        shared = covered(len(pages_per_run), starts, starts + rules.run_tokens)
+        template = sums(shared, block_tokens) > MOSTLY * (words.counts + 1)
+
+        own = in_content & (marked | ~linky)
+        # An article that is mostly template is a version of another page, and so is a page that is nothing else.
+        unique, whole = (sums(words.counts * chosen, page_blocks) for chosen in (own & ~template, own))
+        is_version = unique <= MOSTLY * whole * (sums(marked, page_blocks) > 0)
+        kept = own & (~template | is_version[page])
+        text = pc.binary_join(list_array(blocks.filter(kept), bounds_of(sums(kept, page_blocks))), " ")
+        return {"row": self._batch["row"], "text": text, "template_words": sums(words.counts * template, page_blocks)}
+
+
+def _extract_whole_hosts(parsed: DataFrame, rules: TemplateRules, schema: str) -> DataFrame:
+    def extract(batch):
+        hosts = _Shards(batch, rules)
+        return hosts.extract(hosts.pages_per_run(), hosts.distinct_pages())
+
+    return map_groups(parsed, "shard", extract, schema)
+
+
+def _extract_dealt_hosts(parsed: DataFrame, large: DataFrame, rules: TemplateRules, schema: str) -> DataFrame:
+    """Count pages and runs over all shards of each host, then extract. All passes read the same shuffle of the pages.
+
+    A run that reaches the bar on a host of n shards reaches an nth of it in one of them. Only the hash buckets with
+    such a run are counted, and by the identities of the pages, since copies of a page lie in several shards.
+    """
+
+    def over_shards(hosts, work, schema):
+        parts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return map_groups_with(parsed, parts.withColumn("shard", F.xxhash64("host", "part")), "shard", work, schema)
+
+    def of_host(host, **columns):
+        return {"host": np.full(len(next(iter(columns.values()))), host["host"].as_py()), **columns}
+
+    def identities(batch, host):
+        return of_host(host, identity=distinct(as_numpy(batch["identity"])))
+
+    def busy_buckets(batch, host):
+        return of_host(host, bucket=_Shards(batch, rules).busy_buckets(host["least"].as_py()))
+
+    def holders(batch, host):
+        run, identity = _Shards(batch, rules).holders(as_numpy(host["buckets"].values))
+        return of_host(host, run=run, identity=identity)
+
+    def extract(batch, host):
+        shard, (runs, pages) = _Shards(batch, rules), map(as_numpy, host["common"].values.flatten())
+        return shard.extract(shard.looked_up(runs, pages), np.full(len(batch), host["host_pages"].as_py()))
+
+    pages = F.count_distinct("identity")
+    sizes = over_shards(large, identities, "host long, identity long").groupBy("host").agg(pages.alias("host_pages"))
+    lowest_bar = F.least(
+        F.greatest(F.lit(rules.pages), rules.share * F.col("host_pages")),
+        F.greatest(F.lit(rules.pages_in_article), rules.share_in_article * F.col("host_pages")),
     )
-    starts = np.flatnonzero(_pages_per_run(tokens, block_tokens[page_blocks], identity, rules.run_tokens) >= bar[block])
-    template = sums(covered(len(tokens), starts, starts + rules.run_tokens), block_tokens) > MOSTLY * (words.counts + 1)
-
-    own = in_content & (marked | ~linky)
-    # An article that is mostly template is a version of another page, and so is a page that is nothing else.
-    unique, whole = (sums(words.counts * chosen, page_blocks) for chosen in (own & ~template, own))
-    is_version = unique <= MOSTLY * whole * (sums(marked, page_blocks) > 0)
-    kept = own & (~template | is_version[page])
-    return {"row": batch["row"], "text": joined(kept), "template_words": sums(words.counts * template, page_blocks)}
-
-
-def _in_shards(pages: DataFrame) -> DataFrame:
-    """Pages with their `shard`: the host, or for a large host one of the even parts that it is dealt into."""
-    host = F.regexp_extract(F.lower(F.trim("url")), HOST, 1)
-    page_hash = F.xxhash64("row", "html")
-    pages = pages.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(page_hash))
-    load = F.greatest(F.count("*") / SHARD_PAGES, F.sum(F.octet_length("html")) / SHARD_BYTES)
-    large = pages.groupBy("host").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(page_hash, F.coalesce("parts", F.lit(1)))
-    return pages.join(broadcast_if_small(large), "host", "left").withColumn("shard", F.xxhash64("host", part))
+    hosts = large.join(sizes, "host").withColumn("least", F.ceil(lowest_bar / F.col("parts")))
+    busy = over_shards(hosts, busy_buckets, "host long, bucket long")
+    wanted = large.join(busy.groupBy("host").agg(F.collect_set("bucket").alias("buckets")), "host")
+    held = over_shards(wanted, holders, "host long, run long, identity long")
+    counts = held.groupBy("host", "run").agg(pages.alias("pages")).join(sizes, "host")
+    common = counts.where(F.col("pages") >= lowest_bar).groupBy("host")
+    common = common.agg(F.sort_array(F.collect_list(F.struct("run", "pages"))).alias("common"))
+    judged = hosts.join(common, "host", "left").withColumn("common", F.coalesce("common", F.array()))
+    return over_shards(judged, extract, schema)
 
 
 def extract_main_text(
@@ -120,14 +225,23 @@ def extract_main_text(
     """For each row with `url` and `html`: `keep`, the main `text`, its `n_chars`, and the page's `template_words`.
 
     Blocks are joined in page order by one space. A large host is dealt into shards of about `SHARD_PAGES` pages, each
-    with its own suffix array; a template is on a share of the pages, and so shows in every shard.
+    with its own suffix array. Pages are counted over the whole host, so the shards have no effect on the result.
 
     A null or empty page gives an empty text, and a very long one is read whole. A page whose url is null or has no
     host is compared with no other. Repeated rows each get a result and count as one page; null ids pass through.
     """
     keep = [name for name in keep if name.lower() not in ("text", "n_chars", "template_words")]
+    host, page_hash = F.regexp_extract(F.lower(F.trim("url")), HOST, 1), F.xxhash64("row", "html")
     rows = pages.select(F.struct(*keep).alias("row"), "url", "html")
-    parsed = describe_texts(_in_shards(rows), _parse, PARSED, ["row", "shard"], "html")
+    rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(page_hash))
+    load = F.greatest(F.count("*") / SHARD_PAGES, F.sum(F.octet_length("html")) / SHARD_BYTES)
+    large = broadcast_if_small(rows.groupBy("host").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1))
+
+    def parsed(chosen, shard):
+        return describe_texts(chosen.withColumn("shard", shard), _parse, PARSED, ["row", "shard"], "html")
+
+    whole = parsed(rows.join(large, "host", "anti"), F.col("host"))
+    dealt = parsed(rows.join(large, "host"), F.xxhash64("host", F.pmod(page_hash, "parts")))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, template_words long"
-    extracted = map_groups(parsed, "shard", lambda batch: _extract(batch, rules), schema)
+    extracted = _extract_whole_hosts(whole, rules, schema).union(_extract_dealt_hosts(dealt, large, rules, schema))
     return extracted.select("row.*", "text", F.length("text").cast("long").alias("n_chars"), "template_words")

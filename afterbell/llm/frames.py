@@ -154,6 +154,24 @@ def map_groups(
     return _map_in_arrow(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
+def map_groups_with(
+    rows: DataFrame, facts: DataFrame, key: str, work: Callable[[pa.RecordBatch, pa.StructScalar], Columns], schema: str
+) -> DataFrame:
+    """Apply `work` to each group of `rows` and the one row of `facts` with its `key`. Either alone gives nothing.
+
+    A call for each group, so that the facts travel once and not with every row. The caller bounds the groups' size.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group, known):
+        if not (len(group) and len(known)):
+            return arrow_schema.empty_table()
+        columns = work(pa.concat_batches(group.to_batches()), known.to_struct_array()[0])
+        return pa.Table.from_batches([_batch_of(columns, arrow_schema)])
+
+    return rows.repartition(key).groupBy(key).cogroup(facts.groupBy(key)).applyInArrow(run, schema)
+
+
 def in_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Rows with the `block` column that `running_totals` needs, for an order whose distribution is not known."""
     return store(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))

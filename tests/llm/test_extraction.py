@@ -48,6 +48,32 @@ def test_what_the_pages_of_a_host_share_goes(spark, monkeypatch, shard_pages):
     assert {row.page_id: row.text for row in extracted(spark, [*large, *small, elsewhere])} == expected
 
 
+@pytest.mark.parametrize(
+    "setting, size", [("SHARD_PAGES", 400), ("SHARD_PAGES", 60), ("SHARD_PAGES", 7), ("SHARD_BYTES", 2000)]
+)
+def test_the_size_of_shards_changes_no_text(spark, monkeypatch, setting, size):
+    monkeypatch.setattr(extraction, setting, size)
+    at_bar, under_bar, plea, quote = (prose(seed, 12) for seed in range(4))
+    rows, expected = [], {}
+
+    def add(host, html, text):
+        expected[len(rows)] = text
+        rows.append((len(rows), f"https://{host}/{len(rows)}", html))
+
+    # Of 100 distinct pages, 5 reach the bar and 4 do not, however often one of them was fetched with another menu.
+    for page in [*range(100), *[5] * 80]:
+        body, shared = prose(page + 10, 30), at_bar if page < 5 else under_bar if page < 9 else ""
+        html = f"<nav>{prose(len(rows) + 1000, 3)}</nav><div>{body}</div><div>{shared}</div>"
+        add("plain.example", html, f"{body} {shared}" if shared == under_bar else body)
+    # Of 20 articles, 12 reach the bar and 11 do not.
+    for page in range(20):
+        body = prose(page + 200, 40) + f" {quote}" * (page < 11)
+        add("articles.example", f"<article><p>{body}<p>{plea * (page >= 8)}</article>", body)
+    for html in (None, "") * 10:
+        add("empty.example", html, "")
+    assert same_rows(extracted(spark, rows), [(page_id, text, len(text)) for page_id, text in expected.items()])
+
+
 def test_inside_articles_only_text_on_most_pages_goes(spark):
     plea, quote = prose(1, 10), prose(2, 20)
     bodies = {page: f"{prose(page + 10, 40)} {quote}" if page < 3 else prose(page + 10, 40) for page in range(10)}
