@@ -1,9 +1,12 @@
 """Licence detection by the Dice coefficient between the word bigrams of a passage and those of a template.
 
 A notice is a small part of its document, so passages are compared rather than whole texts: every run of words in
-which template bigrams follow each other closely, and the lines and paragraphs within such a run.
+which template bigrams follow each other closely, and the lines and paragraphs within such a run. An insertion,
+such as a long holder name, ends a run, so passages also reach from one run into later ones, as far as a set of their
+size can still match a template.
 """
 
+import bisect
 import re
 import string
 from collections.abc import Iterator, Sequence
@@ -14,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import as_numpy, distinct, run_bounds, run_starts
+from afterbell.llm.arrays import as_numpy, distinct, owners, ranges, run_bounds, run_starts, sums
 from afterbell.llm.frames import Columns, describe_texts
 from afterbell.llm.license_templates import RESERVATION, TEMPLATES
 from afterbell.llm.words import WHITE_SPACE, Words
@@ -78,19 +81,91 @@ class TemplateIndex:
         hits, text = hits[real], text[real]
         runs = run_bounds(run_starts(text) | (np.diff(hits, prepend=0) > LONGEST_GAP))
         lengths, found = as_numpy(pc.binary_length(words.vocabulary)), [[] for _ in texts]
-        for first, last in zip(runs.tolist(), runs[1:].tolist()):
-            if last - first < threshold / (2 - threshold) * self._sizes[0]:
-                continue
-            scored = [
-                (*self.best(bigrams[start:end], threshold), start, end, len(distinct(bigrams[start:end])))
-                for start, end in set(_passages(hits[first:last], words))
-            ]
-            origin = words.edges[text[first]]
-            for dice, name, start, end, _ in _apart([one for one in scored if one[0] >= threshold and one[1]]):
+        for chain in self._chains(bigrams, hits, text, runs, threshold):
+            passages = [set(_passages(hits[first:last], words)) for first, last in zip(chain, chain[1:])]
+            matches = [match for own in passages for match in self._within(bigrams, own, threshold)]
+            if len(passages) > 1:
+                matches = _best_together([*matches, *self._across(bigrams, passages, threshold)])
+            origin = words.edges[text[chain[0]]]
+            for dice, name, start, end, _ in matches:
                 span = words.starts[start] - origin, words.starts[end] + lengths[words.ids[end]] - origin
-                found[text[first]].append((name, dice, *map(int, span)))
+                found[text[chain[0]]].append((name, dice, *map(int, span)))
         return {"matches": found}
 
+    def _chains(
+        self, bigrams: np.ndarray, hits: np.ndarray, text: np.ndarray, runs: np.ndarray, threshold: float
+    ) -> Iterator[list[int]]:
+        """The bounds of neighbouring runs that a match might span, for each such chain with enough hits for one.
+
+        A match that shares s bigrams with its template has at most s (2 / threshold - 2) others. So it cannot cross
+        a gap with more distinct bigrams than that, where s is bounded by the hits of the chain and by the templates.
+        """
+        if not len(hits):
+            return
+        slack, sizes = (2 / threshold - 2) * (1 + 1e-12), np.diff(runs)
+        opens, gap_sizes = run_starts(text[runs[:-1]]), np.zeros(len(sizes), np.int64)
+        gap_starts = hits[runs[:-1][~opens] - 1] + 1
+        gaps = np.append(0, np.cumsum(hits[runs[:-1][~opens]] - gap_starts))
+        inside = _previous(bigrams[ranges(gap_starts, np.diff(gaps))])
+        gap_sizes[~opens] = sums(inside < gaps[owners(gaps)], gaps)
+        while True:
+            chains = run_bounds(opens)
+            totals = sums(sizes, chains)
+            too_wide = ~opens & (gap_sizes > slack * np.minimum(totals, self._sizes[-1])[owners(chains)])
+            if not too_wide.any():
+                break
+            opens |= too_wide
+        for chain in np.flatnonzero(totals >= threshold / (2 - threshold) * self._sizes[0]):
+            yield runs[chains[chain] : chains[chain + 1] + 1].tolist()
+
+    def _within(self, bigrams: np.ndarray, passages: set[tuple[int, int]], threshold: float) -> list[tuple]:
+        """The matches among the passages of one run."""
+        scored = [
+            (*self.best(bigrams[start:end], threshold), start, end, len(distinct(bigrams[start:end])))
+            for start, end in passages
+        ]
+        return _apart([one for one in scored if one[0] >= threshold and one[1]])
+
+    def _across(self, bigrams: np.ndarray, passages: list[set[tuple[int, int]]], threshold: float) -> Iterator[tuple]:
+        """The matches from the start of a passage to the end of one in a later run. Only shared bigrams earn merit.
+
+        Going backwards, `firsts` holds where each distinct bigram first occurs from the start on, up to the size at
+        which no template can match. That bounds the work for a start, even in a text that repeats itself.
+        """
+        ratio = threshold / (2 - threshold) * (1 - 1e-12)
+        largest, origin = int(self._sizes[-1] / ratio), min(passages[0])[0]
+        ends = distinct(np.array([end for own in passages for _, end in own])) - origin
+        bigrams = bigrams[origin : origin + ends[-1]]
+        places = np.searchsorted(self._known, bigrams).clip(max=len(self._known) - 1)
+        known, previous = self._known[places] == bigrams, _previous(bigrams)
+        firsts, reached = np.zeros(0, np.int64), len(bigrams)
+        for own in reversed(passages):
+            run_end = max(end for _, end in own) - origin
+            for start in sorted({start - origin for start, _ in own}, reverse=True):
+                firsts = np.concatenate((np.arange(start, reached), firsts))
+                firsts, reached = firsts[previous[firsts] < start][: largest + 1], start
+                hits = firsts[known[firsts]]
+                stops = distinct(ends[np.searchsorted(ends, hits[hits >= run_end], "right")])
+                sizes, counts = np.searchsorted(firsts, stops), np.searchsorted(hits, stops)
+                possible = (sizes <= largest) & (counts >= ratio * sizes)
+                if not possible.any():
+                    continue
+                stops, sizes = stops[possible], sizes[possible]
+                shared = self._holds[:, places[hits]].cumsum(axis=1)[:, counts[possible] - 1]
+                scores = 2 * shared / (self._sizes[:, None] + sizes)
+                for stop in np.flatnonzero(scores.max(axis=0) >= threshold):
+                    dice, template = float(scores[:, stop].max()), scores[:, stop].argmax()
+                    if len(names := {self._names[one] for one in np.flatnonzero(scores[:, stop] == dice)}) == 1:
+                        yield dice, names.pop(), origin + start, origin + int(stops[stop]), int(shared[template, stop])
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """For each value, where it last occurred before, or -1."""
+    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    repeats = np.flatnonzero(~run_starts(values[order]))
+    previous[order[repeats]] = order[repeats - 1]
+    return previous
+
 
 def _passages(hits: np.ndarray, words: Words) -> Iterator[tuple[int, int]]:
     """The first and last word of a run of hits, and of its paragraphs, lines, sentences and unbroken parts."""
@@ -106,16 +181,33 @@ def _passages(hits: np.ndarray, words: Words) -> Iterator[tuple[int, int]]:
             yield from zip(inner[opens].tolist(), (inner[np.roll(opens, -1)] + 1).tolist())
 
 
+def _merit(match: tuple) -> float:
+    return match[0] ** 2 * match[4]
+
+
 def _apart(matches: list[tuple]) -> list[tuple]:
     """Of overlapping matches the one that explains most distinct bigrams, in order of position."""
     taken, chosen = set(), []
-    for match in sorted(matches, key=lambda one: (-(one[0] ** 2) * one[4], one[2], one[3])):
+    for match in sorted(matches, key=lambda one: (-_merit(one), one[2], one[3])):
         if taken.isdisjoint(span := range(match[2], match[3] + 1)):
             taken.update(span)
             chosen.append(match)
     return sorted(chosen, key=lambda one: one[2])
 
 
+def _best_together(matches: list[tuple]) -> list[tuple]:
+    """The matches apart that explain most in sum, in order, so that one across runs does not swallow two licences."""
+    matches = sorted(matches, key=lambda one: (one[3], -one[2]))
+    ends, totals, chosen = [match[3] for match in matches], [0.0], []
+    for match in matches:
+        totals.append(max(totals[-1], totals[bisect.bisect_left(ends, match[2])] + _merit(match)))
+    count = len(matches)
+    while count := bisect.bisect_left(totals, totals[count]):
+        chosen.append(matches[count - 1])
+        count = bisect.bisect_left(ends, chosen[-1][2])
+    return chosen[::-1]
+
+
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,

@@ -51,6 +51,35 @@ def test_notices_are_found_anywhere_and_score_as_against_all_templates(spark):
             assert match.dice == pytest.approx(best)
 
 
+def dice_of(passage, name):
+    own, template = bigrams(passage), bigrams(LONG[name])
+    return 2 * len(own & template) / (len(own) + len(template))
+
+
+def test_a_long_holder_name_does_not_hide_a_licence(spark):
+    def held(name, holder="Example Valley National Research Laboratory, U.S. Dept. for Made-Up Energy"):
+        return re.sub("THE COPYRIGHT HOLDERS?|the copyright holder|THE AUTHORS?", holder, LONG[name])
+
+    planted = [
+        [("BSD-3-Clause", held("BSD-3-Clause"))],
+        [("BSD-2-Clause", held("BSD-2-Clause"))],
+        [("BSD-3-Clause", held("BSD-3-Clause", prose(1, 45).replace("ä", "a")))],
+        [("BSD-2-Clause", held("BSD-2-Clause", "la " * 500))],
+        [("MIT", LONG["MIT"]), ("BSD-2-Clause", held("BSD-2-Clause")), ("ISC", held("ISC"))],
+        [("BSD-2-Clause", held("BSD-2-Clause"))] * 3,
+        [("MIT", LONG["MIT"].replace("merge, ", "") + f"\n{prose(2, 9)}")] * 2,
+    ]
+    texts = ["\n\n".join([prose(3, 50), *(notice for _, notice in own), prose(4, 50)]) for own in planted]
+    halves = held("BSD-2-Clause", prose(5, 300)), *LONG["BSD-2-Clause"].split("THE COPYRIGHT HOLDERS")
+    found = sorted(scan_licenses(documents(spark, list(enumerate([*texts, *halves])))).collect())
+    assert [row.license for row in found[len(texts) :]] == [None] * 3
+    for row, text, own in zip(found, texts, planted):
+        assert [match.license for match in row.matches] == [name for name, _ in own], row.doc_id
+        for match, (name, notice) in zip(row.matches, own):
+            assert match.dice == pytest.approx(dice_of(text.encode()[match.start : match.end].decode(), name))
+            assert match.dice >= dice_of(notice, name) - 1e-9
+
+
 def test_a_grant_outranks_the_reservation_that_heads_it(spark):
     heading = f"Copyright 2020 Example Ltd. All rights reserved.\n{prose(1, 20)}\n"
     table = documents(spark, [(1, heading + LONG["MIT"].replace("merge, ", "")), (2, heading)])
