@@ -21,7 +21,8 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     room = room_left(words.bounds)
     shingles = hashes.copy()
     for step in range(1, size):
-        shingles[:-step] = shingles[:-step] * ODD_FACTOR + hashes[step:] * (room[:-step] > step)
+        shingles *= ODD_FACTOR
+        shingles[:-step] += hashes[step:] * (room[:-step] > step)
     opens = room >= size
     opens[words.bounds[:-1][words.counts > 0]] = True
     shingles, bounds = scramble(shingles[opens]), bounds_of(sums(opens, words.bounds))

@@ -82,3 +82,18 @@ def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(2, text), (2, text), (5, edited(text, {50})), (None, text), (6, None), (None, "alone")]
     assert same_rows(drop_near_duplicates(documents(spark, rows)).collect(), [(2, text), (6, None), (None, "alone")])
+
+
+def test_a_short_text_hashes_alike_wherever_it_stands_in_a_batch():
+    def sets(*texts):
+        hashes, bounds = minhash.shingle_sets(pa.array(texts), 5)
+        return [own.tolist() for own in np.split(hashes, bounds[1:-1])]
+
+    other = prose(1, 20)
+    for text in (prose(2, words) for words in range(1, 7)):
+        assert sets(text, other)[0] == sets(other, text)[1] == sets(other, text, "end")[1] == sets(text)[0]
+
+
+def test_copies_of_a_short_text_are_one_group(spark):
+    rows = list(enumerate(["Thanks"] * 9))
+    assert {row.component_id for row in near_duplicate_groups(documents(spark, rows)).collect()} == {0}
