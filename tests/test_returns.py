@@ -84,15 +84,15 @@ def test_regions_weigh_their_instruments_equally(spark, rows):
 
 def test_a_lasting_jump_is_a_split_and_a_wrong_price_is_not(table_of):
     prices = {
-        "SPLIT": [(90, 90), (30.3, 31), (31, 31), (310, 300)],
-        "WRONG CLOSE": [(90, 90), (90, 45), (90, 90), (90, 90)],
-        "WRONG OPEN": [(90, 90), (180, 90), (90, 90), (90, 90)],
-        "CRASH": [(90, 90), (60, 60), (60, 60), (60, 60)],
+        "SPLIT": [*[(90, 90)] * 5, (30.3, 31), *[(31, 31)] * 4, (310, 300), *[(300, 300)] * 4],
+        "WRONG CLOSE": [*[(90, 90)] * 5, (90, 45), *[(90, 90)] * 5],
+        "WRONG OPEN": [*[(90, 90)] * 5, (180, 90), *[(90, 90)] * 5],
+        "CRASH": [*[(90, 90)] * 5, *[(52, 52)] * 5],
     }
-    rows = [bar(name, f"2020-01-0{n}", *pair) for name, pairs in prices.items() for n, pair in enumerate(pairs, 1)]
+    rows = [bar(name, f"2020-01-{n:02}", *pair) for name, pairs in prices.items() for n, pair in enumerate(pairs, 1)]
     splits = corporate_actions.split_days(table_of("daily_bars", rows))
     assert rows_of(splits, "ticker", "trade_date", "new_shares", "adjusted_overnight") == close_to(
-        [("SPLIT", day("2020-01-02"), 3.0, 1.01), ("SPLIT", day("2020-01-04"), 0.1, 1.0)]
+        [("SPLIT", day("2020-01-06"), 3.0, 1.01), ("SPLIT", day("2020-01-11"), 0.1, 1.0)]
     )
 
 
