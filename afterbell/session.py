@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every column expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Rows can be long, and both the JVM and a Python worker hold each batch that passes between them.
+    TRANSFER_SETTING: str(8 << 20),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state holds every ticker's history, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

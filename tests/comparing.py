@@ -1,5 +1,6 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -12,9 +13,9 @@ from afterbell.schemas import INPUT_TABLES
 TOLERANCE = {"rtol": 1e-9, "atol": 1e-11}
 
 
-def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
+def run_sql(data_dir: Path | str, sql: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
