@@ -4,51 +4,72 @@ import numpy as np
 
 from afterbell.llm.arrays import run_heads, run_starts
 
+COMPARED_AT_ONCE = 1 << 18
+
 
 class SuffixArray:
     """The suffixes of sequences laid end to end, in sorted order. A suffix stops where its sequence does.
 
     `keys[i]` orders the first `width` symbols of suffix i, and `room[i]` is its length. Each pass sorts only
     the suffixes that are still tied. With a `depth`, sorting stops once that many symbols have been compared.
+    Memory is a fixed number of integers per symbol, however long the repeats are.
 
     `order` is the suffix array. `ranks[i]` is the place in it of the first suffix that ties with suffix i.
     """
 
     def __init__(self, keys: np.ndarray, room: np.ndarray, width: int = 1, depth: int | None = None):
         size = len(keys)
-        self.order, self.ranks = np.arange(size), np.zeros(size, np.int32)
-        self._room, self._levels = room, []
-        places, tied = np.arange(size), np.arange(size)
+        self._symbols, self._room = keys, room.astype(np.int32)
+        self.ranks = np.zeros(size, np.int32)
+        places = tied = np.arange(size, dtype=np.int32)
         while len(tied):
             sorting = np.argsort(keys)
             tied, opens = tied[sorting], run_starts(keys[sorting])
-            self.order[places] = tied
-            self.ranks = self.ranks.copy()
             self.ranks[tied] = places[run_heads(opens)]
-            self._levels.append((width, self.ranks))
             if depth is not None and width >= depth:
                 break
             step = width if depth is None else min(width, depth - width)
-            unsettled = ~(opens & np.roll(opens, -1)) & (room[tied] >= width)
+            unsettled = ~(opens & np.roll(opens, -1)) & (self._room[tied] >= width)
             places, tied = places[unsettled], tied[unsettled]
-            following = np.where(room[tied] > step, self.ranks[np.minimum(tied + step, size - 1)] + 1, 0)
-            keys = self.ranks[tied].astype(np.int64) * (size + 1) + following
+            keys = self.ranks[tied].astype(np.int64) * (size + 1)
+            keys += np.where(self._room[tied] > step, self.ranks.take(tied + step, mode="clip") + 1, 0)
             width += step
 
-    def repeats(self, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entries of the LCP array that reach `shortest`: both neighbouring suffixes, and their common length.
+    @property
+    def order(self) -> np.ndarray:
+        """Tied suffixes come in the order of their positions."""
+        packed = self.ranks.astype(np.int64) << 32 | np.arange(len(self.ranks))
+        packed.sort()
+        return packed.astype(np.int32)
+
+    def common_prefixes(self) -> tuple[np.ndarray, np.ndarray]:
+        """`order`, and the LCP array: how many symbols each of its suffixes shares with the one before.
 
-        Needs a `width` of 1 and no `depth`.
+        Needs a `width` of 1 and no `depth`. Two neighbours that stay neighbours without their first symbol share
+        one symbol more than they then do, so only the last pair of each such chain is compared symbol by symbol.
+        That makes O(n log n) comparisons in all (Kärkkäinen, Manzini and Puglisi, 2009).
         """
-        left, right = self.order[:-1], self.order[1:]
-        for width, ranks in reversed(self._levels):
-            if width <= shortest:
-                alike = ranks[left] == ranks[right]
-                left, right = left[alike], right[alike]
-                break
-        limit, common = np.minimum(self._room[left], self._room[right]), np.zeros(len(left), np.int64)
-        for width, ranks in reversed(self._levels):
-            alike = ranks.take(left + common, mode="clip") == ranks.take(right + common, mode="clip")
-            common = np.minimum(common + width * alike, limit)
-        long = common >= shortest
-        return left[long], right[long], common[long]
+        symbols, order = self._symbols, self.order
+        before = np.empty_like(order)
+        before[order] = np.roll(order, 1)
+        limit = np.minimum(self._room, self._room[before]) * (symbols == symbols[before])
+        limit[order[:1]] = 0
+        chained = (limit > 1) & (np.roll(before, -1) == before + 1)
+        common, matching, step = np.minimum(limit, 1), np.flatnonzero((limit > 1) & ~chained), 0
+        while len(matching):
+            step = max(1, min(2 * step, COMPARED_AT_ONCE // len(matching)))
+            offsets = common[matching, None] + np.arange(step)
+            left, right = (symbols.take(at[:, None] + offsets, mode="clip") for at in (matching, before[matching]))
+            alike = (left == right) & (offsets < limit[matching, None])
+            throughout = alike.all(axis=1)
+            common[matching] += np.where(throughout, step, alike.argmin(axis=1))
+            matching = matching[throughout]
+        positions = np.arange(len(order), dtype=np.int32)
+        chain_ends = np.minimum.accumulate(np.where(chained, len(order), positions)[::-1])[::-1]
+        return order, (common[chain_ends] + chain_ends - positions)[order]
+
+    def repeats(self, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of the LCP array that reach `shortest`: both neighbouring suffixes, and their common length."""
+        order, common = self.common_prefixes()
+        long = np.flatnonzero(common >= shortest)
+        return order[long - 1], order[long], common[long]
