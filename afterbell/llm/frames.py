@@ -16,7 +16,6 @@ from afterbell.sources.files import Files
 from afterbell.sources.scratch import new_folder
 
 BATCH_BYTES = 2 << 20
-TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -64,24 +63,24 @@ def _batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([fitted(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def _slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about `limit` bytes in `column`; a larger row comes alone."""
-    sizes = as_numpy(pc.binary_length(batch[column]).fill_null(0))
-    total = int(sizes.sum()) + 1
-    bounds = run_bounds(
-        run_starts(np.cumsum(sizes, dtype=np.int64) * max(1, round(total / limit)) // total, sizes > limit)
-    )
-    for start, end in zip(bounds, bounds[1:]):
-        yield batch.slice(start, end - start)
+    for batch in batches:
+        sizes = as_numpy(pc.binary_length(batch[column]).fill_null(0))
+        total = int(sizes.sum()) + 1
+        part = np.cumsum(sizes, dtype=np.int64) * max(1, round(total / limit)) // total
+        bounds = run_bounds(run_starts(part, sizes > limit))
+        for start, end in zip(bounds, bounds[1:]):
+            yield batch.slice(start, end - start)
 
 
-def _map_in_arrow(rows: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
-    """`mapInArrow` for long texts: small transfers unless the session chose a size, and memory given back after a task.
+def map_partitions(rows: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
+    """`mapInArrow` that gives its memory back after a task.
 
     Python workers outlive their tasks, and would otherwise each hold on to the most that they ever needed.
     """
-    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
-        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
     def run_and_release(batches):
         yield from run(batches)
@@ -103,11 +102,10 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        for batch in batches:
-            for part in _slices(batch, sized_by, batch_bytes):
-                yield _batch_of(work(part), arrow_schema)
+        for batch in text_slices(batches, sized_by, batch_bytes):
+            yield _batch_of(work(batch), arrow_schema)
 
-    return _map_in_arrow(rows, run, schema)
+    return map_partitions(rows, run, schema)
 
 
 def with_kept(rows: DataFrame, keep: Sequence[str], schema: str) -> StructType:
@@ -151,7 +149,7 @@ def map_groups(
         if pending:
             yield _batch_of(work(pa.concat_batches(pending)), arrow_schema)
 
-    return _map_in_arrow(rows.repartition(key).sortWithinPartitions(key), run, schema)
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
 def map_groups_with(

@@ -1,11 +1,19 @@
-"""Each operator with its production parameters, applied to the whole tables of a data folder."""
+"""Each operator with its production parameters, applied to the whole tables of a data folder.
+
+Where plain SQL can state a query's result, the constant `<NAME>_SQL` next to it does, in DuckDB's dialect.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.llm import (
+    decontamination,
+    divergence,
     extraction,
     licenses,
+    manifest,
     mixing,
     near_duplicates,
     packing,
@@ -16,6 +24,7 @@ from afterbell.llm import (
     tokens,
     toxicity,
 )
+from afterbell.session import SETTINGS, TRANSFER_SETTING
 
 SOURCE_WEIGHTS = (3, 1, 2)
 # For each label, the modulus and remainder of the id's checksum that mark the documents kept out of training.
@@ -23,7 +32,17 @@ HELD_OUT = {"quality": (5, 0), "toxic": (4, 2)}
 QUERY_EVERY = 100
 
 
+def tune_session(spark: SparkSession) -> None:
+    """Give a session that has not chosen a size the small transfers to Python that `build_session` sets.
+
+    Results are lazy, so the setting has to stay. Only the ready-made jobs call this; no operator changes a session.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, SETTINGS[TRANSFER_SETTING])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    tune_session(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
@@ -107,3 +126,80 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substrings.remove_repeated_substrings(read_table(spark, data_dir, "documents"))
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and a hash of those items' ids."""
+    documents = on_all_cores(read_table(spark, data_dir, "documents"))
+    return decontamination.decontaminate(documents, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _lowered_sql(text: str, pattern: str) -> str:
+    lowered = f"translate(coalesce({text}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"regexp_extract_all({lowered}, '{pattern}')"
+
+
+_WORDS = _lowered_sql("text", r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS (SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT CAST(item_id AS VARCHAR) AS item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+phrases AS (
+    SELECT item_id, size,
+           unnest([array_to_string(words[n : n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)]) AS phrase
+    FROM items WHERE size > 0),
+passages AS (
+    SELECT row_no, size, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([array_to_string(words[n : n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)]) AS phrase
+    FROM texts, (SELECT DISTINCT size FROM phrases)),
+hits AS (
+    SELECT row_no, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM (SELECT *, unnest(range(start, start + size)) AS place FROM passages JOIN phrases USING (size, phrase))
+    GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(item_ids, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (row_no)"""
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the others in its language, and the 200 terms that it overuses."""
+    return divergence.audit_sources(on_all_cores(read_table(spark, data_dir, "documents")))
+
+
+_TERMS = _lowered_sql("text", r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+SOURCE_DIVERGENCE_SQL = f"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text
+    FROM documents),
+used AS (SELECT row_no, lang, source, unnest({_TERMS}) AS term FROM texts),
+kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM used GROUP BY lang, term HAVING count(DISTINCT row_no) >= 3),
+groups AS (SELECT DISTINCT lang, source FROM texts),
+shares AS (
+    SELECT lang, source, term, q, count(row_no) AS uses,
+           1 + 1000000000 * (uses + 1) // sum(uses + 1) OVER (PARTITION BY lang, source) AS p
+    FROM groups JOIN kept USING (lang) LEFT JOIN used USING (lang, source, term) GROUP BY lang, source, term, q),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM groups JOIN (SELECT lang, source AS item FROM groups) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE uses > 0 AND p > q)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value,
+       CAST(row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS INT) AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200"""
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The root hash of all documents, and for each one its leaf, its source's subroot and its proof of inclusion."""
+    return manifest.build_manifest(read_table(spark, data_dir, "documents"))

@@ -21,6 +21,7 @@ def empty_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name, schema in {
         "documents": "doc_id long, text string, lang string, source string, n_chars long",
+        "benchmark": "item_id long, text string",
         "labels": "doc_id long, quality int, toxic int",
         "pages": "page_id long, url string, html string",
         "embeddings": "vec_id long, embedding array<float>",

@@ -13,7 +13,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from afterbell.llm import queries, tokens
-from tests.llm import test_near_duplicates, test_repetition, test_substrings
+from tests.comparing import assert_same_table, run_sql
+from tests.llm import test_manifest, test_near_duplicates, test_repetition, test_substrings
 from tests.llm.corpus import same_rows
 
 pytestmark = pytest.mark.sample
@@ -71,3 +72,20 @@ def test_held_out_labels_are_predicted(spark, larger_sample_data, query, label):
     unseen = query(spark, larger_sample_data).where("held_out").toPandas().merge(labels)
     recall_per_class = (unseen["predicted"] == unseen[label]).groupby(unseen[label]).mean()
     assert len(unseen) > 500 and recall_per_class.min() > 0.85
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.benchmark_contamination, queries.BENCHMARK_CONTAMINATION_SQL),
+        (queries.source_divergence, queries.SOURCE_DIVERGENCE_SQL),
+    ],
+    ids=["contamination", "divergence"],
+)
+def test_queries_agree_with_their_sql(spark, sample_data, query, sql):
+    assert_same_table(query(spark, sample_data).toArrow(), run_sql(sample_data, sql, ["documents", "benchmark"]))
+
+
+def test_the_manifest_of_all_documents(spark, sample_data):
+    expected = test_manifest.brute_force(queries.read_table(spark, sample_data, "documents").collect())
+    assert same_rows(test_manifest.entries(queries.document_manifest(spark, sample_data)), expected)
