@@ -1,12 +1,15 @@
 """Faults in stored bars that would distort the split between night and day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.dates import count_dates
 from afterbell.operators import returns
 from afterbell.operators.instruments import with_country
-from afterbell.schemas import BAR_KEY, PRICES
+from afterbell.schemas import BAR_KEY, PRICES, PUBLISHED_BAR
+from afterbell.sources.rules import Rule
 
 MIN_DAYS = 20
 OUTLIER_SCORE = 10
@@ -31,16 +34,26 @@ def audit_keys(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def impossible_bars(bars: DataFrame) -> DataFrame:
-    """Bars whose values cannot be true, once each, with their `broken_rules`. Bars may hold repeats."""
-    low, high = F.col("low_price"), F.col("high_price")
-    rules = {
-        "non_positive_price": F.least(*PRICES) <= 0,
+def _impossibilities(value: Callable[[str], Column]) -> dict[str, Column]:
+    low, high = value("low_price"), value("high_price")
+    return {
+        "non_positive_price": F.least(*map(value, PRICES)) <= 0,
         "high_below_low": high < low,
-        "open_outside_range": ~F.col("open_price").between(low, high),
-        "close_outside_range": ~F.col("close_price").between(low, high),
-        "negative_volume": F.col("volume") < 0,
+        "open_outside_range": ~value("open_price").between(low, high),
+        "close_outside_range": ~value("close_price").between(low, high),
+        "negative_volume": value("volume") < 0,
     }
+
+
+def plausibility_rules(tolerance: float) -> list[Rule]:
+    """Rules for the bar table: at most this share of its bars may be impossible in any one way."""
+    faults = _impossibilities(lambda name: F.col(PUBLISHED_BAR[name]))
+    return [Rule(name, ~is_broken, tolerance) for name, is_broken in faults.items()]
+
+
+def impossible_bars(bars: DataFrame) -> DataFrame:
+    """Bars whose values cannot be true, once each, with their `broken_rules`. Bars may hold repeats."""
+    rules = _impossibilities(F.col)
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
     return bars.where(F.greatest(*rules.values())).dropDuplicates(list(BAR_KEY)).withColumn("broken_rules", broken)
 

@@ -4,13 +4,14 @@ They all take effect between two sessions, so left alone they are booked as over
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.ratios import compound
 from afterbell.operators import returns
-from afterbell.schemas import BAR_KEY
+from afterbell.schemas import BAR_KEY, BAR_VALUES
 
 SMALLEST_DIVIDEND_YIELD = 0.002
 # The usual ratios of splits and reverse splits.
@@ -118,15 +119,47 @@ def split_effect(bars: DataFrame) -> DataFrame:
     )
 
 
-def spliced_totals(bars: DataFrame, groups: DataFrame) -> DataFrame:
-    """Final values per instrument, over the joined histories of all its tickers.
+def spliced_bars(bars: DataFrame, groups: DataFrame, values: Sequence[str] = returns.RETURN_PRICES) -> DataFrame:
+    """One history per instrument, with its group as `ticker` and each bar's own as `source_ticker`.
 
     `groups` gives each ticker's `group_ticker`. Where histories overlap, the smallest ticker's bar counts.
-    That choice is an aggregate, so a crowd of aliases becomes one bar per date before its history is ordered.
+    That choice is an aggregate, so copies and a crowd of aliases become one bar per date before a history is ordered.
     """
-    chosen = F.min_by(F.struct(*returns.RETURN_PRICES), "ticker")
+    chosen = F.min_by(F.struct(F.col("ticker").alias("source_ticker"), *values), "ticker")
     spliced = bars.join(groups, "ticker").groupBy("group_ticker", "trade_date").agg(chosen.alias("bar"))
-    totals = returns.final_values(
-        returns.return_rows(spliced.select(F.col("group_ticker").alias("ticker"), "trade_date", "bar.*"))
-    )
+    return spliced.select(F.col("group_ticker").alias("ticker"), "trade_date", "bar.*")
+
+
+def spliced_totals(bars: DataFrame, groups: DataFrame) -> DataFrame:
+    """Final values per instrument, over the joined histories of all its tickers."""
+    totals = returns.final_values(returns.return_rows(spliced_bars(bars, groups)))
     return totals.withColumnRenamed("ticker", "group_ticker")
+
+
+def adjusted_bars(bars: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each instrument's joined history in the terms of its last day, so that no split or dividend shows as a move.
+
+    Bars whose open, close or adjusted close is not positive are left out. `split_factor` is what all later splits do
+    to a price, a half for one of two for one, and `dividend_factor` is the bar's adjusted close over its close. Prices
+    are multiplied by both, and the volume is divided by the first. Wrong highs, lows and volumes stay wrong.
+    """
+    history = spliced_bars(bars, groups, BAR_VALUES).where(F.least("open_price", "close_price", "adj_close") > 0)
+    # A frame that ends with the partition would be added up anew for every row, so time runs backwards here.
+    later = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factors = {
+        "split_factor": F.coalesce(F.product(1 / F.col("new_shares")).over(later), F.lit(1.0)),
+        "dividend_factor": F.try_divide("adj_close", "close_price"),
+    }
+    traded = ("open_price", "high_price", "low_price", "close_price")
+    return (
+        with_splits(history)
+        .withColumns(factors)
+        .select(
+            F.col("ticker").alias("group_ticker"),
+            "trade_date",
+            "source_ticker",
+            *((F.col(price) * F.col("split_factor") * F.col("dividend_factor")).alias(price) for price in traded),
+            F.try_divide("volume", "split_factor").alias("volume"),
+            *factors,
+        )
+    )

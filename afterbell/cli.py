@@ -3,39 +3,69 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.analytics.bar_quality import plausibility_rules
 from afterbell.operators.quotes import for_tickers
-from afterbell.plans import refresh, schedule, specs, staged_loads, updates
+from afterbell.plans import deliveries, publishing, refresh, schedule, specs, staged_loads, updates
 from afterbell.queries import catalog
 from afterbell.queries.inputs import Inputs
+from afterbell.schemas import INPUT_TABLES
 from afterbell.session import build_session
-from afterbell.sources.tables import GRAINS, Layout
+from afterbell.sources.endpoints import Endpoint, read_together
+from afterbell.sources.landed import input_path
+from afterbell.sources.layout import GRAINS, Layout
+from afterbell.sources.rules import Rule
 from afterbell.sources.warehouse import Warehouse
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.namespace, options.warehouse, Layout(options.grain, options.shards))
+    layout = Layout(options.grain, options.shards, options.buckets)
+    storage = {table: Endpoint.parse(words) for table, *words in options.store}
+    return Warehouse(spark, options.namespace, options.warehouse, layout, storage)
+
+
+def _quotes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    sources = [*map(Endpoint.parse, options.quotes)] or [Endpoint(path=input_path(options.data_dir, "quote_feed"))]
+    named = {f"{number}": source for number, source in enumerate(sources)}
+    return read_together(spark, named, INPUT_TABLES["quote_feed"], extra=options.extra_columns)
+
+
+def _rules(options: argparse.Namespace) -> list[Rule]:
+    return [] if options.tolerance is None else plausibility_rules(options.tolerance)
+
+
+def _publish(warehouse: Warehouse, targets: Sequence[Endpoint]) -> None:
+    for target in targets:
+        publishing.export_returns(warehouse, target)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     data, warehouse = Inputs(spark, options.data_dir), _warehouse(spark, options)
-    tickers = options.tickers or data.tickers()
+    tickers, targets = options.tickers or data.tickers(), [*map(Endpoint.parse, options.publish)]
+    landed = _quotes(spark, options), data.records(), data.fallback()
     months = options.start_month, options.end_month
-    built = refresh.refresh(
-        warehouse, data.quotes(), data.records(), data.fallback(), tickers, *months, options.refresh_id
-    )
+    built = refresh.refresh(warehouse, *landed, tickers, *months, options.refresh_id, rules=_rules(options))
     schedule.prepare_updates(warehouse, tickers, options.start_month)
+    _publish(warehouse, targets)
     print(f"built: {', '.join(built) or 'nothing, this refresh had finished'}")
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     data, warehouse = Inputs(spark, options.data_dir), _warehouse(spark, options)
+    quotes, targets = _quotes(spark, options), [*map(Endpoint.parse, options.publish)]
     records = for_tickers(data.records(), schedule.selected_tickers(warehouse))
     updates.merge_records(warehouse, records, data.fallback())
-    schedule.update(warehouse, data.quotes(), options.at or datetime.now(UTC).replace(tzinfo=None), specs.RETURNS)
+    at = options.at or datetime.now(UTC).replace(tzinfo=None)
+    schedule.update(warehouse, quotes, at, specs.RETURNS, timedelta(options.late_days))
+    _publish(warehouse, targets)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    bars = deliveries.load_delivery(_warehouse(spark, options), Endpoint.parse(options.bars), _rules(options))
+    print(f"columns: {', '.join(bars.columns)}")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -61,22 +91,42 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--namespace", default="market", help="the catalog database of the tables")
     target.add_argument("--grain", choices=GRAINS, default=Layout.grain, help="the period that a partition covers")
     target.add_argument("--shards", type=int, default=Layout.shards, help="the partitions per period")
+    target.add_argument("--buckets", type=int, default=Layout.buckets, help="buckets by ticker; a multiple of shards")
+    repeatable = {"nargs": "+", "action": "append", "default": []}
+    endpoint = ("FORMAT", "KEY=VALUE")
+    target.add_argument("--store", **repeatable, metavar=("TABLE FORMAT", "KEY=VALUE"), help="how to keep a table")
+    flow = argparse.ArgumentParser(add_help=False, parents=[data, target])
+    flow.add_argument("--quotes", **repeatable, metavar=endpoint, help="where quotes land, if not in the data folder")
+    flow.add_argument("--publish", **repeatable, metavar=endpoint, help="where else the return table goes")
+    flow.add_argument(
+        "--extra-columns",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="look for further columns of the quotes, and keep them in the bar table",
+    )
+    checks = argparse.ArgumentParser(add_help=False)
+    checks.add_argument("--tolerance", type=float, help="refuse the bars if a greater share is impossible in one way")
 
     parser = argparse.ArgumentParser(prog="afterbell")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=None)
 
-    rebuild = commands.add_parser("refresh", parents=[data, target], help="rebuild bars, instruments and returns")
+    rebuild = commands.add_parser("refresh", parents=[flow, checks], help="rebuild bars, instruments and returns")
     rebuild.add_argument("--start-month", required=True, metavar="YYYY-MM")
     rebuild.add_argument("--end-month", required=True, metavar="YYYY-MM", help="the first month to leave out")
     rebuild.add_argument("--tickers", nargs="+", help="by default, every ticker that any run asked for")
     rebuild.add_argument("--refresh-id", help="give the same id again to resume a stopped refresh")
     rebuild.set_defaults(run=_refresh)
 
-    update = commands.add_parser("update", parents=[data, target], help="bring the last refresh's tickers up to date")
+    update = commands.add_parser("update", parents=[flow], help="bring the last refresh's tickers up to date")
     update.add_argument("--at", type=datetime.fromisoformat, help="the time of the job in UTC; by default now")
+    update.add_argument("--late-days", type=int, default=schedule.LATENESS.days, help="how late a download may land")
     update.set_defaults(run=_update)
 
+    deliver = commands.add_parser("deliver", parents=[target, checks], help="merge bars, with any new columns")
+    deliver.add_argument("--bars", required=True, nargs="+", metavar=endpoint, help="for example: csv path=FOLDER")
+    deliver.set_defaults(run=_deliver)
+
     load = commands.add_parser("load", parents=[target], help="rebuild the tables from staged CSV files")
     load.add_argument("--bar-files", required=True, help="a folder with one folder run_id=<number> per file")
     load.add_argument("--instrument-files", required=True, help="a folder of the same form")

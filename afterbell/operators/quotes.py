@@ -6,11 +6,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from afterbell.functions.dates import MonthRange
 from afterbell.operators.ordered import forward_fill
 from afterbell.operators.requests import ticker_table
-from afterbell.schemas import BAR_KEY, BAR_VALUES, DOWNLOAD_ORDER, VALUE_LISTS
+from afterbell.schemas import BAR_KEY, BAR_VALUES, DOWNLOAD_ORDER, VALUE_LISTS, to_published
+
+# A longer list of tickers is joined, and not written into the plan.
+MOST_LISTED_TICKERS = 1_000
 
 
 def is_missing(value: str) -> Column:
@@ -28,7 +32,9 @@ def complete_quotes(quotes: DataFrame, values: Sequence[str] = BAR_VALUES) -> Da
 
 
 def for_tickers(quotes: DataFrame, tickers: DataFrame | Iterable[str]) -> DataFrame:
-    """Keep the rows of the given tickers, matched exactly."""
+    """Keep the rows of the given tickers, matched exactly. A short list is a filter, and reaches the scan."""
+    if isinstance(tickers, list | tuple | set) and len(tickers) <= MOST_LISTED_TICKERS:
+        return quotes.where(F.col("ticker").isin([ticker for ticker in tickers if ticker]))
     return quotes.join(ticker_table(quotes.sparkSession, tickers), "ticker", "left_semi").select(*quotes.columns)
 
 
@@ -50,13 +56,27 @@ def current_bars(quotes: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataF
     return latest_download(complete_quotes(quotes), BAR_KEY, values)
 
 
+def extra_columns(bars: DataFrame) -> StructType:
+    """The columns that a provider sent beyond the key and the six values of a bar, as a table would name them."""
+    names = [name.lower() for name in (*bars.columns, "merge_action")]
+    if clashes := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"the extra columns {clashes} have names that are in use")
+    return to_published(bars.drop(*BAR_KEY, *BAR_VALUES)).schema
+
+
+def whole_bars(quotes: DataFrame) -> DataFrame:
+    """The current bars, each with the extra columns of its winning quote and without that quote's download."""
+    extra = quotes.drop(*BAR_KEY, *BAR_VALUES, *DOWNLOAD_ORDER).columns
+    return current_bars(quotes, [*BAR_VALUES, *extra]).drop(*DOWNLOAD_ORDER)
+
+
 def requested_bars(quotes: DataFrame, tickers: DataFrame | Iterable[str], months: MonthRange) -> DataFrame:
-    """The current bars of some tickers and months.
+    """The whole current bars of some tickers and months.
 
     Tickers are matched after the aggregate, where none is hot any more. Spark moves the
     match down to the scan when the ticker list is small enough to broadcast.
     """
-    return for_tickers(current_bars(in_months(quotes, months)), tickers).select(*BAR_KEY, *BAR_VALUES)
+    return for_tickers(whole_bars(in_months(quotes, months)), tickers)
 
 
 def unpivot_frames(frames: DataFrame) -> DataFrame:

@@ -93,9 +93,9 @@ def with_gain_flags(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"{part}_positive": gain_flag(part) for part in COMPONENTS})
 
 
-def finish_returns(compounded: DataFrame, instruments: DataFrame) -> DataFrame:
+def finish_returns(compounded: DataFrame, instruments: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Flag gains and add name and country. Joining last keeps that text out of the shuffle."""
-    return with_instrument(with_gain_flags(compounded), instruments).select(*PUBLISHED_RETURN)
+    return with_instrument(with_gain_flags(compounded), instruments).select(*PUBLISHED_RETURN, *carry)
 
 
 def return_table(bars: DataFrame, instruments: DataFrame) -> DataFrame:

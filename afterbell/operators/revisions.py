@@ -1,5 +1,7 @@
 """What new and corrected quotes do to stored bars and to the returns computed from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +9,21 @@ from afterbell.functions.ratios import compound, intraday_ratio, overnight_ratio
 from afterbell.operators import returns
 from afterbell.operators.quotes import complete_quotes
 from afterbell.operators.requests import tickers_per_run, with_date_bounds
-from afterbell.schemas import BAR_KEY, BAR_VALUES, COMPONENTS, DOWNLOAD_ORDER
+from afterbell.schemas import BAR_KEY, COMPONENTS, DOWNLOAD_ORDER
 from afterbell.sources.scratch import broadcast_if_small
 
 VERSIONS = ("old", "new")
 
 
 def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming bars that are new ('inserted') or differ from the stored ones ('updated')."""
-    before = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
-    action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
+    """The incoming bars that are new ('inserted') or differ from the stored ones in any column ('updated')."""
+    values = stored.drop(*BAR_KEY).columns
+    before = stored.select(*BAR_KEY, F.struct(*values).alias("_before"))
+    action = F.when(F.col("_before").isNull(), "inserted").otherwise("updated")
     return (
         incoming.join(before, list(BAR_KEY), "left")
-        .where(~F.col("before").eqNullSafe(F.struct(*BAR_VALUES)))
-        .select(*BAR_KEY, *BAR_VALUES, action.alias("merge_action"))
+        .where(~F.col("_before").eqNullSafe(F.struct(*values)))
+        .select(*BAR_KEY, *values, action.alias("merge_action"))
     )
 
 
@@ -55,12 +58,12 @@ def restated_ratios(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     return both.withColumns(ratios).where(~(same_day & same_night)).select(*BAR_KEY, *ratios)
 
 
-def carry_on(bars: DataFrame, month_ends: DataFrame | None = None) -> DataFrame:
+def carry_on(bars: DataFrame, month_ends: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Every bar with its ratios and cumulative values, continuing from the last of each ticker's `month_ends`.
 
     Those must lie before its bars. The past is thus one close and two products per ticker, and is never sorted.
     """
-    rows = bars.select(*BAR_KEY, *returns.RETURN_PRICES)
+    rows = bars.select(*BAR_KEY, *returns.RETURN_PRICES, *keep)
     carried = {f"{part}_cumul": F.lit(None).cast("double") for part in COMPONENTS}
     rows = rows.withColumns({**carried, "is_carried": F.lit(False)})
     if month_ends is not None:

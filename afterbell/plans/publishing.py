@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.analytics.bar_quality import impossible_bars
+from afterbell.analytics.corporate_actions import adjusted_bars
 from afterbell.analytics.periods import month_end_curves
 from afterbell.functions.dates import MonthRange
+from afterbell.models.lookalikes import ticker_groups
 from afterbell.operators import returns
 from afterbell.operators.instruments import instrument_versions, with_instrument
 from afterbell.operators.quotes import for_tickers
 from afterbell.plans import specs
 from afterbell.schemas import BAR_KEY, from_published
+from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.warehouse import Warehouse
 
 
@@ -20,6 +23,16 @@ def publish_extract(warehouse: Warehouse, bars: DataFrame, instruments: DataFram
     return warehouse.table(specs.DASHBOARD_EXTRACT).replace(with_instrument(curves, instruments))
 
 
+def publish_adjusted(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
+    """Replace the table of continuous histories, joined across aliases and adjusted. Bars may hold repeats."""
+    return warehouse.table(specs.ADJUSTED_BARS).replace(adjusted_bars(bars, ticker_groups(bars)))
+
+
+def export_returns(warehouse: Warehouse, target: Endpoint) -> None:
+    """Hand one whole version of the return table to another catalog, a connector or a new folder."""
+    target.write(warehouse.table(specs.RETURNS).read())
+
+
 def window_returns(
     warehouse: Warehouse, instruments: DataFrame, country: str, start_month: str, end_month: str
 ) -> DataFrame:

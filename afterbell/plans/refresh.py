@@ -1,54 +1,65 @@
-"""The full refresh: a price branch and an instrument branch, which meet in the return table."""
+"""The full refresh: a price branch and an instrument branch run side by side, and meet in the return table."""
 
 import dataclasses
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from afterbell.functions.dates import MonthRange
-from afterbell.functions.text import blank_to_null
 from afterbell.operators import returns
 from afterbell.operators.instruments import describe_tickers
-from afterbell.operators.quotes import requested_bars
+from afterbell.operators.quotes import extra_columns, requested_bars
 from afterbell.operators.requests import ticker_table
+from afterbell.plans.branches import run_together
 from afterbell.plans.specs import BARS, INSTRUMENTS, RETURNS
 from afterbell.schemas import BAR_KEY, from_published, to_published
-from afterbell.sources.tables import Table, TableSpec
+from afterbell.sources.columns import storable
+from afterbell.sources.layout import TableSpec
+from afterbell.sources.rules import Rule, required
 from afterbell.sources.warehouse import Warehouse
 
 BARS_VIEW = "market_bars"
 INSTRUMENTS_VIEW = "market_instruments"
 DAILY_RETURNS_VIEW = "daily_returns"
+# The note that says which refresh finished a table.
+RECEIPT = "finished_by"
 
 
-def require_tickers(rows: DataFrame) -> None:
-    """Spark's CSV reader ignores NOT NULL, so the key is checked by hand."""
-    if not rows.where(blank_to_null("Ticker").isNull()).isEmpty():
-        raise ValueError("a staged row has no Ticker; the stored table was left as it is")
-
-
-def stage_as_external(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def stage_as_external(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, extra: StructType = StructType()
+) -> DataFrame:
     """Write rows as the CSV files of a table and read them through its external table."""
-    schema = warehouse.table(spec).schema
+    schema = storable(StructType.fromDDL(spec.columns), extra)
     folder = warehouse.stage(spec.name, to_published(rows).select(*schema.names))
     return warehouse.expose(spec.name, folder, schema)
 
 
 def ingest_prices(
-    warehouse: Warehouse, quotes: DataFrame, tickers: DataFrame | Iterable[str], start_month: str, end_month: str
+    warehouse: Warehouse,
+    quotes: DataFrame,
+    tickers: DataFrame | Iterable[str],
+    start_month: str,
+    end_month: str,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
-    """Replace the bar table by the latest complete quotes of some tickers. The end month is excluded."""
+    """Replace the bar table by the latest complete quotes of some tickers, unless they break `rules`.
+
+    The end month is excluded. Any extra columns of the quotes reach the table too.
+    """
     bars = requested_bars(quotes, tickers, MonthRange.parse(start_month, end_month))
-    return warehouse.table(BARS).replace(stage_as_external(warehouse, BARS, bars))
+    extra = extra_columns(bars)
+    return warehouse.table(BARS).replace(stage_as_external(warehouse, BARS, bars, extra), extra, rules)
 
 
 def load_instruments(warehouse: Warehouse, instruments: DataFrame, spec: TableSpec = INSTRUMENTS) -> DataFrame:
-    """Stage instruments, check their key, and only then replace the table by a snapshot of the files."""
-    staged = stage_as_external(warehouse, spec, instruments)
-    require_tickers(staged)
-    return warehouse.table(spec).replace(staged)
+    """Stage instruments, and replace the table by a snapshot of the files if their key holds. These are read once."""
+    table = warehouse.table(spec)
+    rules = [required("Ticker"), table.unique_key()] if spec.cluster_by else [required("Ticker")]
+    return table.replace(stage_as_external(warehouse, spec, instruments), rules=rules)
 
 
 def ingest_instruments(
@@ -64,14 +75,14 @@ def view_name(warehouse: Warehouse, view: str) -> str:
 
 
 def expose_returns(
-    warehouse: Warehouse, bars: DataFrame, instruments: DataFrame, has_repeats: bool = True
+    warehouse: Warehouse, bars: DataFrame, instruments: DataFrame, has_repeats: bool = True, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The return table. Both inputs and the daily returns are left behind as views, to be queried in SQL."""
-    prices = returns.distinct_bars(bars) if has_repeats else bars.select(*BAR_KEY, *returns.RETURN_PRICES)
-    daily = returns.daily_ratios(prices)
+    values = [*returns.RETURN_PRICES, *carry]
+    daily = returns.daily_ratios(returns.distinct_bars(bars, values) if has_repeats else bars.select(*BAR_KEY, *values))
     for name, rows in {BARS_VIEW: bars, INSTRUMENTS_VIEW: instruments, DAILY_RETURNS_VIEW: daily}.items():
         rows.createOrReplaceTempView(view_name(warehouse, name))
-    return returns.finish_returns(returns.with_cumulatives(daily.where(returns.is_return_row())), instruments)
+    return returns.finish_returns(returns.with_cumulatives(daily.where(returns.is_return_row())), instruments, carry)
 
 
 def build_returns(
@@ -80,23 +91,17 @@ def build_returns(
     bar_table: str = BARS.name,
     instrument_table: str = INSTRUMENTS.name,
     has_repeats: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Replace a return table from the bar and instrument tables of the warehouse's namespace.
 
-    Pass `has_repeats=False` for a bar table with unique keys, such as `ingest_prices` writes.
+    Pass `has_repeats=False` for a bar table with unique keys, such as `ingest_prices` writes. `carry` names extra
+    columns of the bars that their return rows are to have too. Over bucketed tables nothing is shuffled.
     """
     bars, instruments = (from_published(warehouse.read(name)) for name in (bar_table, instrument_table))
     table = warehouse.table(dataclasses.replace(RETURNS, name=output_table))
-    return table.replace(to_published(expose_returns(warehouse, bars, instruments, has_repeats)))
-
-
-def _receipt(table: Table) -> str:
-    """Says which refresh finished a table. It lies among the table's files and goes when they are replaced."""
-    return f"{table.path}/_finished_by"
-
-
-def _finished_by(warehouse: Warehouse, table: Table) -> str | None:
-    return warehouse.files.read_text(_receipt(table)) if table.exists() else None
+    rows = expose_returns(warehouse, bars, instruments, has_repeats, carry)
+    return table.replace(to_published(rows), rows.select(*carry).schema)
 
 
 def refresh(
@@ -109,44 +114,55 @@ def refresh(
     end_month: str,
     refresh_id: str | None = None,
     stop_after: str | None = None,
+    rules: Sequence[Rule] = (),
+    carry: Sequence[str] = (),
 ) -> list[str]:
     """Rebuild the bar, instrument and return tables, and return the names of those that were built.
 
-    Calling again with the same `refresh_id` resumes: tables that this refresh has finished are
-    skipped. A new set of tickers or inputs needs a new id. `stop_after` names the last table to build.
+    Bars and instruments are built at the same time, and one is finished even if the other fails. Calling again with
+    the same `refresh_id` resumes: tables that this refresh has finished are skipped. A new set of tickers or inputs
+    needs a new id. `stop_after` names the last table to build, in the order above.
+
+    `rules` are as for `ingest_prices`, and `carry` as for `build_returns`.
     """
     MonthRange.parse(start_month, end_month)
-    tickers = ticker_table(warehouse.spark, tickers)
+    tickers = ticker_table(warehouse.spark, tickers) if isinstance(tickers, DataFrame | str) else list(tickers)
     stages = {
-        BARS: lambda: ingest_prices(warehouse, quotes, tickers, start_month, end_month),
+        BARS: lambda: ingest_prices(warehouse, quotes, tickers, start_month, end_month, rules),
         INSTRUMENTS: lambda: ingest_instruments(warehouse, records, fallback, tickers),
-        RETURNS: lambda: build_returns(warehouse, has_repeats=False),
+        RETURNS: lambda: build_returns(warehouse, has_repeats=False, carry=carry),
     }
-    if stop_after not in (None, *(spec.name for spec in stages)):
+    names = [spec.name for spec in stages]
+    if stop_after not in (None, *names):
         raise ValueError(f"a refresh has no stage {stop_after!r}")
-
     label = f"{refresh_id or uuid.uuid4().hex} {start_month} {end_month}"
-    files, built = warehouse.files, []
-    for spec, build in stages.items():
-        table = warehouse.table(spec)
-        if _finished_by(warehouse, table) == label:
-            table.open()
-        else:
+
+    def finish(spec: TableSpec) -> None:
+        stages[spec]()
+        warehouse.table(spec).write_note(RECEIPT, label)
+
+    def unfinished(specs: Sequence[TableSpec]) -> dict[str, Callable[[], None]]:
+        """The stages still to do. Before they begin, nothing that they outdate counts as finished any more."""
+        branches = {}
+        for spec in specs:
+            table = warehouse.table(spec)
+            if table.note(RECEIPT) == label:
+                table.open()
+                continue
             for outdated in (table, warehouse.table(RETURNS)):
-                if outdated.exists():
-                    files.write_text(_receipt(outdated), "")
-            build()
-            files.write_text(_receipt(table), label)
-            built.append(spec.name)
-        if spec.name == stop_after:
-            break
-    return built
+                if outdated.note(RECEIPT):
+                    outdated.write_note(RECEIPT, "")
+            branches[spec.name] = partial(finish, spec)
+        return branches
+
+    wanted = list(stages)[: names.index(stop_after or RETURNS.name) + 1]
+    return [name for step in (wanted[:2], wanted[2:]) for name in run_together(warehouse.spark, unfinished(step))]
 
 
 def refresh_report(warehouse: Warehouse) -> DataFrame:
     """Check that a refresh has finished all three tables, and count what they hold for each instrument."""
     tables = [warehouse.table(spec) for spec in (BARS, INSTRUMENTS, RETURNS)]
-    if missing := [table.name for table in tables if not _finished_by(warehouse, table)]:
+    if missing := [table.name for table in tables if not table.note(RECEIPT)]:
         raise RuntimeError(f"no refresh has finished {', '.join(missing)}")
     bars, instruments, stored_returns = (from_published(table.read()) for table in tables)
     spans = bars.groupBy("ticker").agg(

@@ -1,28 +1,36 @@
 """The monthly schedule: one refresh, and then updates that keep to its selection and redo only what changed."""
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.dates import MonthRange, parse_month
 from afterbell.operators import returns, revisions
-from afterbell.operators.quotes import requested_bars
+from afterbell.operators.quotes import extra_columns, requested_bars
 from afterbell.operators.requests import ticker_table
-from afterbell.plans import specs
-from afterbell.schemas import BAR_KEY, COMPONENTS, from_published, to_published
-from afterbell.sources.scratch import broadcast_if_small, snapshot
-from afterbell.sources.tables import Table, TableSpec
+from afterbell.plans import restating, specs, updates
+from afterbell.plans.branches import run_together
+from afterbell.schemas import from_published, to_published
+from afterbell.sources.columns import valueless
+from afterbell.sources.layout import TableSpec
+from afterbell.sources.scratch import snapshot
 from afterbell.sources.warehouse import Warehouse
 
-KEY = list(BAR_KEY)
+# How long after its download a quote may still land.
+LATENESS = timedelta(days=45)
+# The note on the selection that holds the time of the last finished job.
+LAST_JOB = "last_job"
+
+
+def _fetched_before(moment: datetime) -> Column:
+    return F.col("fetched_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def _bars_at(quotes: DataFrame, tickers: DataFrame, start: date, at: datetime) -> DataFrame:
     """The bars of finished months, as they were known at a moment in UTC."""
-    known = quotes.where(F.col("fetched_at") < F.lit(at.isoformat()).cast("timestamp_ntz"))
-    return requested_bars(known, tickers, MonthRange(start, at.date().replace(day=1)))
+    return requested_bars(quotes.where(_fetched_before(at)), tickers, MonthRange(start, at.date().replace(day=1)))
 
 
 def selected_tickers(warehouse: Warehouse) -> DataFrame:
@@ -47,44 +55,44 @@ def start(
     tickers = ticker_table(warehouse.spark, tickers)
     bars = warehouse.table(specs.BARS).replace(to_published(_bars_at(quotes, tickers, parse_month(start_month), at)))
     rows = returns.with_cumulatives(returns.return_rows(from_published(bars)))
-    warehouse.table(specs.DATED_RETURNS).replace(to_published(rows.withColumn("revised_on", F.lit(at.date()))))
-    prepare_updates(warehouse, tickers, start_month)
+    dated = to_published(rows.withColumn("revised_on", F.lit(at.date())))
+    writes = {
+        specs.DATED_RETURNS.name: lambda: warehouse.table(specs.DATED_RETURNS).replace(dated),
+        specs.SELECTION.name: lambda: prepare_updates(warehouse, tickers, start_month),
+    }
+    run_together(warehouse.spark, writes)
+    warehouse.table(specs.SELECTION).write_note(LAST_JOB, at.isoformat())
+
 
+def unseen_quotes(quotes: DataFrame, last_job: datetime, lateness: timedelta) -> DataFrame:
+    """The quotes that a job cannot have taken in: they were fetched too recently, or their month was unfinished.
 
-def _revise_returns(table: Table, stored: DataFrame, fresh: DataFrame, day: date) -> None:
-    """Put `fresh` rows in the place of `stored` ones. A stored row without a fresh one was undone by a correction."""
-    last_revised = F.col("revised_on") if "revised_on" in stored.columns else F.lit(day)
-    before = stored.select(*KEY, F.struct(*COMPONENTS).alias("before"), last_revised.alias("revised_on"))
-    revised_on = F.when(F.col("before") == F.struct(*COMPONENTS), F.col("revised_on")).otherwise(F.lit(day))
-    changes = snapshot(to_published(fresh.join(before, KEY, "full").withColumn("revised_on", revised_on)))
-    table.apply_changes(changes, specs.PUBLISHED_KEY, F.col("before").isNotNull(), F.col("OvernigtReturn").isNull())
+    Of a bar's quotes this drops only the oldest, so the latest of the rest is the latest of all.
+    """
+    return quotes.where(~_fetched_before(last_job - lateness) | (F.col("trade_date") >= last_job.date().replace(day=1)))
 
 
-def update(warehouse: Warehouse, quotes: DataFrame, at: datetime, target: TableSpec = specs.DATED_RETURNS) -> None:
+def update(
+    warehouse: Warehouse,
+    quotes: DataFrame,
+    at: datetime,
+    target: TableSpec = specs.DATED_RETURNS,
+    lateness: timedelta | None = LATENESS,
+) -> None:
     """Bring the bars and the return table `target` up to what a refresh at that moment would give.
 
-    A ticker is recomputed from the end of the month before its earliest new or changed bar, and its rows before
-    that bar stay as they are. Bars are merged last, so an update that stopped midway can simply be repeated.
+    Names and countries become those of the instrument table. Quotes that had landed by the last job are not compared
+    again; that is taken to be so `lateness` after their download. Pass None to compare all, as after a back-fill of
+    old downloads. An update that stopped midway can simply be repeated.
     """
-    selection = selected_tickers(warehouse)
+    selection, record = selected_tickers(warehouse), warehouse.table(specs.SELECTION)
     if not (first := selection.first()):
         return
-    bars, ends, table = (warehouse.table(spec) for spec in (specs.BARS, specs.MONTH_ENDS, target))
-    incoming = snapshot(_bars_at(quotes, selection, first.start_date, at))
-    found = revisions.bar_changes(from_published(bars.read_near(to_published(incoming))), incoming)
-    changes = warehouse.table(specs.BAR_CHANGES).replace(found)
-    if not (earliest := changes.agg(F.trunc(F.min("trade_date"), "month")).first()[0]):
-        return
-    recent = MonthRange(earliest, date.max)
-    since = broadcast_if_small(changes.groupBy("ticker").agg(F.min("trade_date").alias("since")))
-    is_past, is_revised = F.col("trade_date") < F.trunc("since", "month"), F.col("trade_date") >= F.col("since")
-
-    kept = from_published(bars.read(recent)).join(since, "ticker").where(~is_past).join(changes, KEY, "left_anti")
-    current = kept.unionByName(changes, allowMissingColumns=True)
-    compounded = snapshot(revisions.carry_on(current, ends.read().join(since, "ticker").where(is_past)))
-    fresh = compounded.join(since, "ticker").where(is_revised & returns.is_return_row())
-    if "Name" in table.schema.names:
-        fresh = returns.finish_returns(fresh, from_published(warehouse.table(specs.INSTRUMENTS).read()))
-    _revise_returns(table, from_published(table.read(recent)).join(since, "ticker").where(is_revised), fresh, at.date())
-    ends.upsert(revisions.month_ends(compounded), ["ticker", "month_start"])
-    bars.apply_changes(to_published(changes), specs.PUBLISHED_KEY, F.col("merge_action") == "updated")
+    last_job = datetime.fromisoformat(noted) if (noted := record.note(LAST_JOB)) else None
+    if last_job and last_job <= at and lateness is not None:
+        quotes = unseen_quotes(quotes, last_job, lateness)
+    incoming = _bars_at(quotes, selection, first.start_date, at)
+    extra = extra_columns(incoming)
+    updates.merge_changes(warehouse, updates.log_changes(warehouse, snapshot(incoming.drop(*valueless(extra))), extra))
+    restating.catch_up(warehouse, target, at.date())
+    record.write_note(LAST_JOB, at.isoformat())

@@ -1,7 +1,7 @@
 """The tables that the batch jobs maintain."""
 
 from afterbell.schemas import BAR_VALUE_TYPES
-from afterbell.sources.tables import TableSpec
+from afterbell.sources.layout import TableSpec
 
 PUBLISHED_KEY = ("Ticker", "Date")
 
@@ -11,21 +11,30 @@ _BAR = (
 _INSTRUMENT = "Ticker string, Name string, Country string"
 _RETURN = "Date date, IntradReturn double, OvernigtReturn double, IntradReturnCumul double, OvernigtReturnCumul double"
 
-BARS = TableSpec("bars", _BAR, PUBLISHED_KEY, "Date")
-INSTRUMENTS = TableSpec("instruments", _INSTRUMENT, ("Ticker",))
+BARS = TableSpec("bars", _BAR, PUBLISHED_KEY, "Date", series="Ticker")
+INSTRUMENTS = TableSpec("instruments", _INSTRUMENT, ("Ticker",), series="Ticker")
 # Returns leave their windows grouped by ticker and in date order, and are stored that way without another shuffle.
 RETURNS = TableSpec(
-    "returns", f"{_INSTRUMENT}, {_RETURN}, IntradReturnPositive int, OvernigtReturnPositive int", date_column="Date"
+    "returns",
+    f"{_INSTRUMENT}, {_RETURN}, IntradReturnPositive int, OvernigtReturnPositive int",
+    date_column="Date",
+    series="Ticker",
 )
-DATED_RETURNS = TableSpec("dated_returns", f"Ticker string, {_RETURN}, revised_on date", date_column="Date")
-# What a refresh selected, and where each ticker stood after its last bar of each month. Updates start from these.
+DATED_RETURNS = TableSpec(
+    "dated_returns", f"Ticker string, {_RETURN}, revised_on date", date_column="Date", series="Ticker"
+)
+# Updates start from these: what a refresh selected, where each ticker stood after its last bar of each month,
+# the names and countries that the return rows carry, and from when on a ticker's returns lag behind its bars.
 SELECTION = TableSpec("selection", "ticker string, start_date date")
 MONTH_ENDS = TableSpec(
     "month_ends",
     "ticker string, month_start date, trade_date date, close_price double, intraday_cumul double, "
     "overnight_cumul double",
     date_column="month_start",
+    series="ticker",
 )
+RETURN_LABELS = TableSpec("return_labels", _INSTRUMENT)
+STALE_RETURNS = TableSpec("stale_returns", "ticker string, since date")
 RUN_RETURNS = TableSpec(
     "run_returns",
     f"run_id bigint, Ticker string, {_RETURN}, requested_at timestamp_ntz",
@@ -42,7 +51,8 @@ _REJECT = "run_id bigint, line_no int, line_text string, reason string"
 REJECTED_BAR_LINES = TableSpec("rejected_bar_lines", _REJECT)
 REJECTED_INSTRUMENT_LINES = TableSpec("rejected_instrument_lines", _REJECT)
 
-# What the latest merge did.
+# What the latest merge was given, and what it did.
+DELIVERED_BARS = TableSpec("delivered_bars", _BAR, PUBLISHED_KEY, series="Ticker")
 BAR_CHANGES = TableSpec("bar_changes", f"ticker string, trade_date date, {BAR_VALUE_TYPES}, merge_action string")
 INSTRUMENT_CHANGES = TableSpec(
     "instrument_changes", "ticker string, short_name string, country string, merge_action string"
@@ -61,6 +71,13 @@ INSTRUMENT_HISTORY = TableSpec(
 QUARANTINED_BARS = TableSpec(
     "quarantined_bars", f"ticker string, trade_date date, {BAR_VALUE_TYPES}, broken_rules array<string>"
 )
+ADJUSTED_BARS = TableSpec(
+    "adjusted_bars",
+    "group_ticker string, trade_date date, source_ticker string, open_price double, high_price double, "
+    "low_price double, close_price double, volume double, split_factor double, dividend_factor double",
+    date_column="trade_date",
+    series="group_ticker",
+)
 DASHBOARD_EXTRACT = TableSpec(
     "dashboard_extract",
     "ticker string, month_start date, component string, short_name string, country string, as_of_date date, "

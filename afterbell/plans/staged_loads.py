@@ -1,15 +1,19 @@
 """Loading CSV files that others staged. Bad lines are set aside with a reason and fail nothing."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.operators.staged_lines import judge_bar_lines, judge_instrument_lines
 from afterbell.plans import specs
+from afterbell.plans.branches import run_together
 from afterbell.plans.refresh import build_returns, load_instruments, stage_as_external
 from afterbell.schemas import BAR_KEY, to_published
+from afterbell.sources.layout import TableSpec
 from afterbell.sources.scratch import snapshot
 from afterbell.sources.staging import read_lines
-from afterbell.sources.tables import TableSpec
 from afterbell.sources.warehouse import Warehouse
 
 
@@ -50,11 +54,14 @@ def refresh_from_files(warehouse: Warehouse, bar_folder: str, instrument_folder:
     Each run's file lies in a folder `run_id=<number>`. The files are only read. Rejected lines are stored with
     their run, their line number and a reason; all lines of a file with a wrong header are rejected.
     """
-    spark = warehouse.spark
-    bars = _set_aside(warehouse, judge_bar_lines(read_lines(spark, bar_folder)), specs.REJECTED_BAR_LINES)
-    named = _set_aside(
-        warehouse, judge_instrument_lines(read_lines(spark, instrument_folder)), specs.REJECTED_INSTRUMENT_LINES
-    )
-    warehouse.table(specs.BARS).replace(_last_lines(bars, list(BAR_KEY)))
-    warehouse.table(specs.INSTRUMENTS).replace(_last_lines(named, ["ticker"]))
+
+    def load(spec: TableSpec, key: list[str], judge: Callable, folder: str, rejects: TableSpec) -> None:
+        good = _set_aside(warehouse, judge(read_lines(warehouse.spark, folder)), rejects)
+        warehouse.table(spec).replace(_last_lines(good, key))
+
+    branches = {
+        specs.BARS: (list(BAR_KEY), judge_bar_lines, bar_folder, specs.REJECTED_BAR_LINES),
+        specs.INSTRUMENTS: (["ticker"], judge_instrument_lines, instrument_folder, specs.REJECTED_INSTRUMENT_LINES),
+    }
+    run_together(warehouse.spark, {spec.name: partial(load, spec, *how) for spec, how in branches.items()})
     return build_returns(warehouse, has_repeats=False)

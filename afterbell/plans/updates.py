@@ -1,25 +1,30 @@
 """Keeping the warehouse current between full refreshes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from afterbell.functions.dates import EARLIEST_DAY, MonthRange, parse_month
 from afterbell.operators import revisions
 from afterbell.operators.instruments import instrument_changes
-from afterbell.operators.quotes import current_bars
+from afterbell.operators.quotes import extra_columns, whole_bars
 from afterbell.operators.returns import distinct_bars, finish_returns, is_return_row
-from afterbell.plans import specs
+from afterbell.plans import restating, specs
+from afterbell.plans.branches import run_together
 from afterbell.schemas import BAR_KEY, BAR_VALUES, from_published, to_published
-from afterbell.sources.scratch import snapshot
+from afterbell.sources.columns import conformed
+from afterbell.sources.rules import Rule
+from afterbell.sources.scratch import cached, snapshot
 from afterbell.sources.tables import Table
 from afterbell.sources.warehouse import Warehouse
 
 
-def store_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
+def store_bars(warehouse: Warehouse, bars: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """Start the bar table from bars that are already clean but may be repeated."""
-    return warehouse.table(specs.BARS).replace(to_published(bars.dropDuplicates(list(BAR_KEY))))
+    return warehouse.table(specs.BARS).replace(to_published(bars.dropDuplicates(list(BAR_KEY))), rules=rules)
 
 
 def store_instruments(warehouse: Warehouse, instruments: DataFrame) -> DataFrame:
@@ -27,8 +32,29 @@ def store_instruments(warehouse: Warehouse, instruments: DataFrame) -> DataFrame
     return warehouse.table(specs.INSTRUMENTS).replace(to_published(instruments.distinct()))
 
 
-def _feed_changes(bars: Table, quotes: DataFrame) -> DataFrame:
-    return revisions.bar_changes(from_published(bars.read_near(to_published(quotes))), current_bars(quotes))
+def _changes(bars: Table, incoming: DataFrame, extra: StructType, near: DataFrame) -> DataFrame:
+    bars.evolve(extra)
+    incoming = from_published(conformed(to_published(incoming), bars.schema))
+    return revisions.bar_changes(from_published(bars.read_near(to_published(near))), incoming)
+
+
+def log_changes(
+    warehouse: Warehouse, incoming: DataFrame, extra: StructType, near: DataFrame | None = None
+) -> DataFrame:
+    """Store which `incoming` bars are new or differ, after giving the bar table their `extra` columns.
+
+    `near` may give cheaper rows with the same tickers and dates, by which to choose the partitions to compare.
+    """
+    bars = warehouse.table(specs.BARS)
+    found = _changes(bars, incoming, extra, incoming if near is None else near)
+    return warehouse.table(specs.BAR_CHANGES).replace(found, bars.extra_columns())
+
+
+def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply logged changes to the bar table, having noted first which stored returns they outdate."""
+    restating.mark_stale(warehouse, changes.select("ticker", F.col("trade_date").alias("since")))
+    is_update = F.col("merge_action") == "updated"
+    warehouse.table(specs.BARS).apply_changes(to_published(changes), specs.PUBLISHED_KEY, is_update)
 
 
 def _with_actions(table: Table, changes: DataFrame, key: list[str]) -> DataFrame:
@@ -41,20 +67,21 @@ def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 
     Only partitions in which a stored bar changes are rewritten, and merging the same quotes again writes no bar.
     """
-    bars = warehouse.table(specs.BARS)
-    changes = warehouse.table(specs.BAR_CHANGES).replace(_feed_changes(bars, quotes))
-    bars.apply_changes(to_published(changes), specs.PUBLISHED_KEY, is_update=F.col("merge_action") == "updated")
-    return _with_actions(bars, changes, list(BAR_KEY)).select(*BAR_KEY, *BAR_VALUES, "merge_action")
+    incoming = whole_bars(quotes)
+    changes = log_changes(warehouse, incoming, extra_columns(incoming), near=quotes)
+    merge_changes(warehouse, changes)
+    merged = _with_actions(warehouse.table(specs.BARS), changes, list(BAR_KEY))
+    return merged.select(*BAR_KEY, *BAR_VALUES, *merged.drop(*BAR_KEY, *BAR_VALUES).columns)
 
 
 def apply_corrections(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Correct stored bars without adding any, and return the daily ratios that change."""
-    bars = warehouse.table(specs.BARS)
-    updates = _feed_changes(bars, quotes).where(F.col("merge_action") == "updated")
-    corrections = warehouse.table(specs.BAR_CHANGES).replace(updates)
+    bars, incoming = warehouse.table(specs.BARS), whole_bars(quotes)
+    updates = _changes(bars, incoming, extra_columns(incoming), quotes).where(F.col("merge_action") == "updated")
+    corrections = warehouse.table(specs.BAR_CHANGES).replace(updates, bars.extra_columns())
     restated = revisions.restated_ratios(from_published(bars.read()), corrections)
     report = warehouse.table(specs.RESTATED_RETURNS).replace(restated)
-    bars.apply_changes(to_published(corrections), specs.PUBLISHED_KEY, is_update=F.lit(True))
+    merge_changes(warehouse, corrections)
     return report
 
 
@@ -69,10 +96,42 @@ def merge_records(warehouse: Warehouse, records: DataFrame, fallback: DataFrame)
 
 def store_returns(warehouse: Warehouse, bars: DataFrame, instruments: DataFrame) -> None:
     """Start the return table from bars without repeats, together with the month ends that it is extended from."""
-    compounded = revisions.carry_on(bars)
-    rows = finish_returns(compounded.where(is_return_row()), instruments)
-    warehouse.table(specs.RETURNS).replace(to_published(rows))
-    warehouse.table(specs.MONTH_ENDS).replace(revisions.month_ends(compounded))
+    with cached(revisions.carry_on(bars)) as compounded:
+        rows = to_published(finish_returns(compounded.where(is_return_row()), instruments))
+        writes = {
+            specs.RETURNS.name: lambda: warehouse.table(specs.RETURNS).replace(rows),
+            specs.MONTH_ENDS.name: lambda: warehouse.table(specs.MONTH_ENDS).replace(revisions.month_ends(compounded)),
+        }
+        run_together(warehouse.spark, writes)
+
+
+def store_tables(warehouse: Warehouse, bars: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`store_bars` and `store_instruments` at the same time. Returns both tables under their working names."""
+    writes = {
+        specs.BARS.name: lambda: from_published(store_bars(warehouse, bars)),
+        specs.INSTRUMENTS.name: lambda: from_published(store_instruments(warehouse, instruments)),
+    }
+    return tuple(run_together(warehouse.spark, writes).values())
+
+
+def update_tables(warehouse: Warehouse, quotes: DataFrame, records: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Merge quotes and provider answers, and once both are in, make the return table what a rebuild would give.
+
+    Returns that table, with the rows whose name or country this changed marked as `relabelled`. If either merge
+    fails, no return row changes, and the next update makes up for it.
+    """
+    merges = {
+        specs.BARS.name: lambda: merge_quotes(warehouse, quotes),
+        specs.INSTRUMENTS.name: lambda: merge_records(warehouse, records, fallback),
+    }
+    run_together(warehouse.spark, merges)
+    changes = restating.catch_up(warehouse)
+    stored = warehouse.table(specs.RETURNS).read()
+    if changes is None:
+        return stored.withColumn("relabelled", F.lit(False))
+    relabelled = changes.where("relabelled").select(*specs.PUBLISHED_KEY, "relabelled")
+    marked = stored.join(relabelled, list(specs.PUBLISHED_KEY), "left").fillna(False, ["relabelled"])
+    return marked.select(*stored.columns, "relabelled")
 
 
 def append_returns(warehouse: Warehouse, bars: DataFrame, instruments: DataFrame, since_month: str) -> DataFrame:
@@ -86,8 +145,12 @@ def append_returns(warehouse: Warehouse, bars: DataFrame, instruments: DataFrame
     past = ends.read(MonthRange(EARLIEST_DAY, recent.start))
     compounded = snapshot(revisions.carry_on(distinct_bars(bars.where(recent.contains("trade_date"))), past))
     rows = finish_returns(compounded.where(is_return_row()), instruments)
-    table.append(to_published(rows.join(from_published(table.read(recent)), list(BAR_KEY), "left_anti")))
-    ends.upsert(revisions.month_ends(compounded), ["ticker", "month_start"])
+    added = to_published(rows.join(from_published(table.read(recent)), list(BAR_KEY), "left_anti"))
+    writes = {
+        specs.RETURNS.name: lambda: table.append(added),
+        specs.MONTH_ENDS.name: lambda: ends.upsert(revisions.month_ends(compounded), ["ticker", "month_start"]),
+    }
+    run_together(warehouse.spark, writes)
     return table.read(recent)
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.analytics import corporate_actions
 from afterbell.models.lookalikes import ticker_groups
+from afterbell.plans import publishing
 from afterbell.queries.inputs import Inputs
-from afterbell.queries.shared_sql import HISTORY, WITH_STORED, returns_sql
+from afterbell.queries.shared_sql import HISTORY, VALUES, WITH_STORED, returns_sql
 
 
 def ex_dividend_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def unadjusted_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FACTORS = ", ".join(f"({factor}e0, {margin}::DOUBLE)" for factor, margin in corporate_actions.factor_margins().items())
-_WITH_SPLITS = f"""{WITH_STORED},
+_SPLITS = f"""
 jumps AS (
     SELECT *, CASE WHEN overnight > 0 THEN abs(ln(overnight)) END AS size,
            list(close_price) OVER ({HISTORY} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS closes_before,
@@ -55,6 +56,7 @@ splits AS (
     WHERE trade_date - previous_date <= 7
       AND len([price FOR price IN closes_before IF price / previous_close BETWEEN exp(-0.2) AND exp(0.2)]) >= 4
       AND len([price FOR price IN closes_after IF price / open_price BETWEEN exp(-0.2) AND exp(0.2)]) >= 4)"""
+_WITH_SPLITS = f"{WITH_STORED}, {_SPLITS}"
 UNADJUSTED_SPLITS_SQL = f"{_WITH_SPLITS} SELECT *, overnight * new_shares AS adjusted_overnight FROM splits"
 
 
@@ -94,8 +96,28 @@ def spliced_cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SPLICED_BARS = f"""
-SELECT group_ticker AS ticker, trade_date, open_price, close_price
+SELECT group_ticker AS ticker, trade_date, daily_bars.ticker AS source_ticker, {VALUES}
 FROM daily_bars JOIN ({LINK_RENAMED_TICKERS_SQL}) USING (ticker)
 QUALIFY row_number() OVER (PARTITION BY group_ticker, trade_date ORDER BY daily_bars.ticker) = 1"""
 SPLICED_CUMULATIVE_RETURNS_SQL = f"""
 WITH {returns_sql(_SPLICED_BARS)} SELECT ticker AS group_ticker, * EXCLUDE (ticker) FROM finals"""
+
+
+def publish_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one continuous price history per instrument, adjusted backwards for its splits and dividends."""
+    data = Inputs(spark, data_dir)
+    return publishing.publish_adjusted(data.warehouse_for("daily_bars"), data.table("daily_bars"))
+
+
+PUBLISH_ADJUSTED_BARS_SQL = f"""
+WITH {returns_sql(f"SELECT * FROM ({_SPLICED_BARS}) WHERE least(open_price, close_price, adj_close) > 0")}, {_SPLITS},
+factored AS (
+    SELECT *, adj_close / close_price AS dividend_factor,
+           coalesce(1 / product(new_shares) OVER ({HISTORY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
+               AS split_factor,
+           split_factor * dividend_factor AS factor
+    FROM bars LEFT JOIN splits USING (ticker, trade_date))
+SELECT ticker AS group_ticker, trade_date, source_ticker, open_price * factor AS open_price,
+       high_price * factor AS high_price, low_price * factor AS low_price, close_price * factor AS close_price,
+       volume / split_factor AS volume, split_factor, dividend_factor
+FROM factored"""

@@ -1,6 +1,6 @@
 """The inputs and default parameters that the queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from afterbell.operators import returns
 from afterbell.operators.instruments import ticker_regions
 from afterbell.operators.requests import requested_tickers
+from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
 from afterbell.sources.landed import input_path, read_input
-from afterbell.sources.tables import Layout
+from afterbell.sources.layout import Layout
 from afterbell.sources.warehouse import Warehouse
 
 START_MONTH = "2020-01"
@@ -30,12 +31,15 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
-    def warehouse_for(self, name: str) -> Warehouse:
-        """A temporary warehouse whose partitions suit a table of the named one's size and dates."""
+    def warehouse_for(
+        self, name: str, bucketed: bool = False, storage: Mapping[str, Endpoint] | None = None
+    ) -> Warehouse:
+        """A temporary warehouse whose partitions and buckets suit a table of the named one's size and dates."""
         size, rows = Files(self._spark).size(input_path(self._data_dir, name)), self.table(name)
         if "line_text" in rows.columns:
             rows = rows.select(F.regexp_substr("line_text", F.lit(ISO_DATE)).try_cast("date").alias("trade_date"))
-        return Warehouse.temporary(self._spark, Layout.fitting(size, rows))
+        layout, cores = Layout.fitting(size, rows), self._spark.sparkContext.defaultParallelism
+        return Warehouse.temporary(self._spark, layout.bucketed(size, cores) if bucketed else layout, storage)
 
     def lines(self, name: str) -> DataFrame:
         """Staged lines, on all cores. They compress so well that a file can hold too much parsing for its tasks."""

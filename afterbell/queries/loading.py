@@ -1,13 +1,18 @@
 """Filling the warehouse from landed quotes, provider records and staged files."""
 
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from afterbell.analytics.bar_quality import plausibility_rules
 from afterbell.operators.consolidation import consolidate, download_times
 from afterbell.operators.quotes import complete_quotes, unpivot_frames
 from afterbell.operators.requests import check_requests
 from afterbell.plans import refresh, specs, staged_loads, updates
+from afterbell.plans.branches import run_together
 from afterbell.queries.inputs import END_MONTH, START_MONTH, Inputs
 from afterbell.queries.shared_sql import (
     DESCRIBED_TICKERS,
@@ -24,10 +29,14 @@ from afterbell.queries.shared_sql import (
     returns_sql,
 )
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
+from afterbell.sources.endpoints import Endpoint, read_together
 from afterbell.sources.landed import input_path
 from afterbell.sources.staging import read_csv, write_lines
 from afterbell.sources.warehouse import Warehouse
 
+LANDING_FORMATS = {"csv": Endpoint("csv", options={"sep": ";"}), "json": Endpoint("json"), "orc": Endpoint("orc")}
+TABLE_FORMATS = {"bars": Endpoint("orc"), "instruments": Endpoint("orc"), "returns": Endpoint("json")}
+
 
 def full_refresh(
     spark: SparkSession,
@@ -39,7 +48,7 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild bars, instruments and returns, by default of every requested ticker, and read the return table."""
     data = Inputs(spark, data_dir)
-    warehouse = warehouse or data.warehouse_for("quote_feed")
+    warehouse = warehouse or data.warehouse_for("quote_feed", bucketed=True)
     wanted = data.tickers() if tickers is None else tickers
     refresh.refresh(warehouse, data.quotes(), data.records(), data.fallback(), wanted, start_month, end_month)
     return warehouse.table(specs.RETURNS).read()
@@ -49,6 +58,35 @@ _WITH_REFRESH = f"WITH {returns_sql(REQUESTED_BARS)}, names AS ({DESCRIBED_TICKE
 FULL_REFRESH_SQL = f"{_WITH_REFRESH} {RETURN_TABLE}"
 
 
+def refresh_across_formats(
+    spark: SparkSession,
+    data_dir: str,
+    landings: Mapping[str, Endpoint] = LANDING_FORMATS,
+    storage: Mapping[str, Endpoint] = TABLE_FORMATS,
+) -> DataFrame:
+    """Land the runs' quotes in several formats in turn, and refresh from those files into tables of other formats.
+
+    Each return row names the landing of its winning quote. A landing or table without a path gets a temporary one.
+    """
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("quote_feed", bucketed=True, storage=storage)
+    sources, writes = {}, {}
+    for turn, (name, landing) in enumerate(landings.items()):
+        sources[name] = dataclasses.replace(landing, path=landing.path or warehouse.folder("landing", f"turn_{turn}"))
+        writes[name] = partial(sources[name].write, data.quotes().where(F.pmod("run_id", len(landings)) == turn))
+    run_together(spark, writes)
+    quotes = read_together(spark, sources, INPUT_TABLES["quote_feed"], label="source_format")
+    selection = data.tickers(), START_MONTH, END_MONTH
+    refresh.refresh(warehouse, quotes, data.records(), data.fallback(), *selection, carry=["source_format"])
+    return warehouse.table(specs.RETURNS).read()
+
+
+REFRESH_ACROSS_FORMATS_SQL = f"""
+SELECT refreshed.*, {list(LANDING_FORMATS)}[(run_id % 3 + 3) % 3 + 1] AS source_format
+FROM ({FULL_REFRESH_SQL}) refreshed
+JOIN ({REQUESTED_BARS}) winners ON refreshed.Ticker = winners.ticker AND "Date" = trade_date"""
+
+
 def resume_stopped_refresh(
     spark: SparkSession, data_dir: str, start_month: str = START_MONTH, end_month: str = END_MONTH
 ) -> DataFrame:
@@ -107,6 +145,38 @@ def stock_returns(
 STOCK_RETURNS_SQL = f"{WITH_STORED} {RETURN_TABLE}"
 
 
+def returns_from_bucketed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bars and instruments in buckets by ticker, and build the return table from them without a shuffle."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("daily_bars", bucketed=True)
+    updates.store_tables(warehouse, data.table("daily_bars"), data.instruments())
+    return refresh.build_returns(warehouse, has_repeats=False)
+
+
+RETURNS_FROM_BUCKETED_TABLES_SQL = STOCK_RETURNS_SQL
+
+
+def load_checked_bars(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
+    """Store the bars, counting impossible ones during the write; the load is refused beyond a `tolerance`."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("daily_bars")
+    updates.store_bars(warehouse, data.table("daily_bars"), plausibility_rules(tolerance))
+    tally = warehouse.table(specs.BARS).tally()
+    counts = [(fault, tally.rows, count, count / tally.rows) for fault, count in tally.faults.items() if tally.rows]
+    return spark.createDataFrame(counts, "rule_name string, bar_rows long, broken_rows long, broken_share double")
+
+
+LOAD_CHECKED_BARS_SQL = """
+SELECT rule_name, count(*) AS bar_rows, count(*) FILTER (broken) AS broken_rows, broken_rows / bar_rows AS broken_share
+FROM (
+    SELECT least(open_price, high_price, low_price, close_price, adj_close) <= 0 AS non_positive_price,
+           high_price < low_price AS high_below_low, volume < 0 AS negative_volume,
+           open_price NOT BETWEEN low_price AND high_price AS open_outside_range,
+           close_price NOT BETWEEN low_price AND high_price AS close_outside_range
+    FROM (SELECT DISTINCT * FROM daily_bars))
+UNPIVOT (broken FOR rule_name IN (COLUMNS(*))) GROUP BY rule_name"""
+
+
 def clean_wide_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage wide downloads as CSV with one complete bar per run, ticker and date, and read the files back."""
     quotes = complete_quotes(unpivot_frames(Inputs(spark, data_dir).table("quote_frames")))

@@ -9,6 +9,7 @@ from afterbell.queries.shared_sql import PUBLISHED_VALUES, RETURN_TABLE, WITH_ST
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
 from afterbell.sources import staging
 from afterbell.sources.landed import input_path
+from afterbell.sources.rules import with_required
 from afterbell.sources.warehouse import Warehouse
 
 _BARS = f'SELECT ticker AS Ticker, trade_date AS "Date", {PUBLISHED_VALUES} FROM daily_bars'
@@ -42,8 +43,7 @@ def csv_external_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged instruments through an external table with declared columns and a required ticker."""
     instruments = Inputs(spark, data_dir).instruments()
     staged = refresh.stage_as_external(Warehouse.temporary(spark), specs.INSTRUMENTS, instruments)
-    refresh.require_tickers(staged)
-    return staged
+    return with_required(staged, "Ticker")
 
 
 CSV_EXTERNAL_DECLARED_SQL = _INSTRUMENTS

@@ -77,6 +77,21 @@ SELECT ticker, short_name, country,
 FROM merged"""
 
 
+def propagate_instrument_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update bars, instruments and returns in one job, so that a new name or country reaches all of a ticker's rows."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("daily_bars")
+    updates.store_returns(warehouse, *updates.store_tables(warehouse, data.table("daily_bars"), data.instruments()))
+    return updates.update_tables(warehouse, data.quotes(), data.records(), data.fallback())
+
+
+PROPAGATE_INSTRUMENT_CHANGES_SQL = f"""
+SELECT new.*, old.Ticker IS NOT NULL AND (new.Name, new.Country) IS DISTINCT FROM (old.Name, old.Country) AS relabelled
+FROM (WITH {returns_sql(UPSERT_BARS_SQL)}, names AS ({UPSERT_INSTRUMENTS_SQL}) {RETURN_TABLE}) new
+LEFT JOIN ({WITH_STORED} {RETURN_TABLE}) old ON new.Ticker = old.Ticker AND new."Date" = old."Date"
+"""
+
+
 def append_monthly_returns(spark: SparkSession, data_dir: str, new_month: str = NEW_MONTH) -> DataFrame:
     """Build the return table up to a month, then add that month on top and return the added rows."""
     data = Inputs(spark, data_dir)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The branches of a job share the cores, and do not queue behind each other.
+    "spark.scheduler.mode": "FAIR",
     # Recording the call site of every column expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Rows can be long, and both the JVM and a Python worker hold each batch that passes between them.

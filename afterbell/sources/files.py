@@ -47,6 +47,9 @@ class Files:
                 return name
         return None
 
+    def is_empty_folder(self, path: str) -> bool:
+        return self.exists(path) and self.any_data_name(path) is None
+
     def make_folder(self, folder: str) -> None:
         system, resolved = self._resolve(folder)
         system.mkdirs(resolved)
@@ -70,6 +73,18 @@ class Files:
         finally:
             stream.close()
 
+    def _editions(self, folder: str) -> list[str]:
+        return [name for name in self.names(folder) if name.isdigit()]
+
+    def write_latest(self, folder: str, text: str) -> None:
+        """Supersede the text that a folder holds. A stop at any point leaves the whole old or the whole new one."""
+        self.write_text(f"{folder}/draft", text)
+        self.move(f"{folder}/draft", f"{folder}/{len(self._editions(folder)):09}")
+
+    def read_latest(self, folder: str) -> str | None:
+        editions = self._editions(folder)
+        return self.read_text(f"{folder}/{editions[-1]}") if editions else None
+
     def move(self, source: str, target: str) -> None:
         system, resolved = self._resolve(source)
         if not system.rename(resolved, self._resolve(target)[1]):

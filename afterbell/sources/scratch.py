@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,16 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows while several writes read them. They keep their lineage, so a lost block is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _measure(rows: DataFrame, flag: Column) -> tuple[DataFrame, bool]:
     rows = checkpoint(rows)
     size, flagged = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.bool_or(flag)).first()

@@ -1,45 +1,26 @@
 """CSV staging files that keep every value exactly, and external tables over them."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
 from afterbell.sources.scratch import broadcast_if_small, snapshot
 
-# Spark's defaults trim spaces, escape with backslashes, swallow NUL and end a record at any line break.
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    # A header that differs from the schema is an error, not a silent swap of columns.
-    "enforceSchema": "false",
-    # An empty field is null anyway. Naming a text that never occurs keeps a quoted "" an empty string.
-    "nullValue": uuid.uuid4().hex,
-}
-# A file whose values may hold line breaks is read by one task, so files are kept short.
-_ROWS_PER_FILE = 2_000_000
+_CSV = Endpoint("csv")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the CSV files of a staging folder. Each file has a header."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    rows.write.mode("overwrite").options(**_CSV.write_options).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read staged files back, without registering a table."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
+    return spark.read.schema(schema).options(**_CSV.read_options).csv(folder)
 
 
 def detect_schema(spark: SparkSession, folder: str, text_columns: Sequence[str] = ()) -> StructType:
@@ -47,7 +28,7 @@ def detect_schema(spark: SparkSession, folder: str, text_columns: Sequence[str]
 
     Without that, a file of all-digit tickers would lose their leading zeros.
     """
-    detected = spark.read.options(**_READ_OPTIONS, inferSchema="true").csv(folder).schema
+    detected = spark.read.options(**_CSV.read_options, inferSchema="true").csv(folder).schema
     return StructType(
         [StructField(field.name, StringType()) if field.name in text_columns else field for field in detected]
     )
@@ -55,7 +36,7 @@ def detect_schema(spark: SparkSession, folder: str, text_columns: Sequence[str]
 
 def register_csv(spark: SparkSession, table: str, folder: str, schema: StructType) -> DataFrame:
     """Make the files of a folder readable as an external table."""
-    return spark.catalog.createTable(table, path=folder, source="csv", schema=schema, **_READ_OPTIONS)
+    return spark.catalog.createTable(table, path=folder, source="csv", schema=schema, **_CSV.read_options)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -68,9 +49,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text files that others staged, one per folder `run_id=<number>`, as rows of `run_id`, `line_no` and `line_text`.
 
     A large file is still read by many tasks. Each numbers its own part, and only the
-    sizes of the parts are brought together to turn that into line numbers.
+    sizes of the parts are brought together to turn that into line numbers. A run with lines
+    in several files is refused, as nothing tells their order.
     """
-    if Files(spark).exists(folder) and not Files(spark).any_data_name(folder):
+    if Files(spark).is_empty_folder(folder):
         return spark.createDataFrame([], "run_id bigint, line_no int, line_text string")
     part = ["run_id", "part_start"]
     lines = snapshot(
@@ -78,13 +60,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .text(folder)
         .select(
             "run_id",
+            F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("part_start"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    parts = lines.groupBy(*part).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("size").over(Window.partitionBy("run_id").orderBy("part_start"))
-    shifts = broadcast_if_small(parts.select(*part, (last_line_no - F.col("last_serial")).alias("shift")))
+    parts = lines.groupBy(*part, "file").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    so_far = Window.partitionBy("run_id").orderBy("part_start")
+    shift = F.sum("size").over(so_far) - F.col("last_serial")
+    is_mixed = F.min("file").over(so_far) != F.max("file").over(so_far)
+    shifts = broadcast_if_small(parts.select(*part, shift.alias("shift"), is_mixed.alias("is_mixed")))
+    if mixed := shifts.where("is_mixed").first():
+        raise ValueError(f"run {mixed.run_id} has more than one file in {folder}")
     line_no = (F.col("serial") + F.col("shift")).cast("int")
     return lines.join(shifts, part).select("run_id", line_no.alias("line_no"), "line_text")

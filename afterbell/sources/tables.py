@@ -1,93 +1,33 @@
-"""Partitioned, clustered Parquet tables that can be replaced, extended and merged into."""
+"""Partitioned, clustered tables of plain files that can be replaced, extended and merged into."""
 
+import dataclasses
 import json
-import math
 import re
 import uuid
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from afterbell.functions.dates import MonthRange
+from afterbell.sources.columns import conformed, merged, storable
+from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
+from afterbell.sources.layout import Layout, TableSpec
+from afterbell.sources.rules import Rule, Tally, write_checked
 from afterbell.sources.scratch import broadcast_if_small
 
-GRAINS = ("year", "month", "day")
-PARTITION_BYTES = 4 << 30
-
 type Revision = Callable[[DataFrame], DataFrame]
 
+# What a catalog must be told about a version's files, unless the version says otherwise.
+_USUAL_FORM = {"format": "parquet", "buckets": 0, "extra": []}
 # The versions that this process wrote. Only their files are ever deleted.
 _own_versions: set[str] = set()
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """The name and columns of a table, and the columns that it is organised by.
-
-    A table is partitioned by the periods of `date_column` and, if the layout asks for it, by hash
-    shards of the first `cluster_by` column. Within a partition each file holds one sorted range of
-    `cluster_by`, so a filter on it skips most files, and a large partition has many writers.
-    Without `cluster_by`, each task writes the rows that it has, and there is no shuffle.
-    """
-
-    name: str
-    columns: str
-    cluster_by: tuple[str, ...] = ()
-    date_column: str | None = None
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How finely tables are partitioned. A merge rewrites whole partitions, so aim at a few gigabytes each."""
-
-    grain: str = "year"
-    shards: int = 1
-
-    def __post_init__(self):
-        if self.grain not in GRAINS:
-            raise ValueError(f"the grain must be one of {GRAINS}, not {self.grain!r}")
-        if self.shards < 1:
-            raise ValueError("there must be at least one shard")
-
-    @classmethod
-    def fitting(cls, table_bytes: int, rows: DataFrame, date_column: str = "trade_date") -> "Layout":
-        """The coarsest layout whose fullest partition stays within `PARTITION_BYTES`, for `rows` of that size.
-
-        The dates are read only if the table is larger than one partition. Rows without a date are not stored.
-        """
-        if table_bytes <= PARTITION_BYTES:
-            return cls("year")
-        months = rows.groupBy(F.year(date_column), F.month(date_column)).count().collect()
-        row_bytes = table_bytes / max(1, sum(count for _, _, count in months))
-        dated = [(year, count * row_bytes) for year, _, count in months if year is not None]
-        years = Counter()
-        for year, size in dated:
-            years[year] += size
-        if max(years.values(), default=0) <= PARTITION_BYTES:
-            return cls("year")
-        return cls("month", math.ceil(max(size for _, size in dated) / PARTITION_BYTES))
-
-    @property
-    def period_column(self) -> str:
-        return f"{self.grain}_partition"
-
-    def period_of(self, moment: Column) -> Column:
-        day = moment.cast("date")
-        return day if self.grain == "day" else F.trunc(day, self.grain)
-
-    def partitions(self, spec: TableSpec) -> dict[str, Column]:
-        """The partition columns of a table, and how to derive them from a row."""
-        values = {}
-        if spec.date_column:
-            values[self.period_column] = self.period_of(F.col(spec.date_column))
-        if spec.cluster_by and self.shards > 1:
-            values[f"shard_of_{self.shards}"] = F.pmod(F.hash(spec.cluster_by[0]), F.lit(self.shards))
-        return values
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 class Table:
@@ -100,17 +40,30 @@ class Table:
     time may write. Superseded files of earlier runs are left for the storage's expiry rules.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, spec: TableSpec, layout: Layout):
+    def __init__(self, spark: SparkSession, name: str, storage: Endpoint, spec: TableSpec, layout: Layout):
         self.spark = spark
         self.name = name
-        self.schema = StructType.fromDDL(spec.columns)
-        self._root = root
+        self._declared = StructType.fromDDL(spec.columns)
+        self._extra = StructType()
+        self._storage = storage
+        self._root = storage.path
         self._spec = spec
         self._layout = layout
         self._partitions = layout.partitions(spec)
+        self._buckets = layout.buckets if spec.series else 0
         self._files = Files(spark)
         self._exposed = None
 
+    @property
+    def schema(self) -> StructType:
+        """The columns that files hold: the declared ones and, once the table is open, the extra ones with a type."""
+        return storable(self._declared, self._extra)
+
+    def extra_columns(self) -> StructType:
+        """The columns beyond the declared ones. One that has no type yet is void here, and null text to readers."""
+        self.open()
+        return self._extra
+
     @property
     def path(self) -> str:
         """The folder of the current version."""
@@ -124,13 +77,26 @@ class Table:
         if not self.exists():
             version = self._next_version()
             self._files.make_folder(f"{self._root}/{version}")
-            self._commit(version)
-        self._check_layout()
+            self._commit(version, StructType())
+        form = self._stored_form()
+        self._check_layout(form)
+        self._extra = StructType(list(map(StructField.fromJson, form["extra"])))
         self._expose(self._versions()[-1])
         for entry in self._unsettled_entries():
             self._apply(entry)
             self._files.write_text(f"{entry}/settled", "")
 
+    def note(self, name: str) -> str | None:
+        """A short text that lies among the current version's files, and so goes when they are replaced."""
+        return self._files.read_text(f"{self.path}/_{name}") if self.exists() else None
+
+    def write_note(self, name: str, text: str) -> None:
+        self._files.write_text(f"{self.path}/_{name}", text)
+
+    def tally(self) -> Tally | None:
+        """What the rules counted when the table was last replaced, if there were any."""
+        return Tally(**json.loads(text)) if (text := self.note("tally")) else None
+
     def _versions(self) -> list[str]:
         return self._files.names(f"{self._root}/finished")
 
@@ -138,28 +104,59 @@ class Table:
         number = int(self._versions()[-1].partition("_")[0]) + 1 if self.exists() else 1
         return f"{number:09}_{uuid.uuid4().hex[:8]}"
 
-    def _commit(self, version: str) -> None:
+    def _form(self, extra: StructType) -> dict:
+        return {"format": self._storage.format.lower(), "buckets": self._buckets, "extra": extra.jsonValue()["fields"]}
+
+    def _stored_form(self) -> dict:
+        text = self._files.read_latest(f"{self.path}/_form")
+        return json.loads(text) if text else _USUAL_FORM
+
+    def _commit(self, version: str, extra: StructType) -> None:
+        if self._form(extra) != _USUAL_FORM:
+            self._files.write_latest(f"{self._root}/{version}/_form", json.dumps(self._form(extra)))
         self._files.write_text(f"{self._root}/finished/{version}", "")
         _own_versions.add(f"{self._root}/{version}")
 
     def _stored_name(self, version: str) -> str:
         return f"{self.name}_{version}"
 
+    def _bucket_order(self) -> list[str]:
+        return [name for name in (self._spec.series, self._spec.date_column) if name]
+
+    def _register(self, version: str) -> None:
+        stored, options = self._stored_name(version), self._storage.write_options | self._storage.read_options
+        columns = self._no_rows().withColumns(self._partitions).schema.toDDL()
+        statement = f"CREATE TABLE {stored} ({columns}) USING {_quoted(self._storage.format)} LOCATION :path"
+        if options:
+            statement += f" OPTIONS ({', '.join(f'{_quoted(name)} = :v{n}' for n, name in enumerate(options))})"
+        if self._partitions:
+            statement += f" PARTITIONED BY ({', '.join(self._partitions)})"
+        if self._buckets:
+            order = ", ".join(self._bucket_order())
+            statement += f" CLUSTERED BY ({self._spec.series}) SORTED BY ({order}) INTO {self._buckets} BUCKETS"
+        values = {f"v{n}": str(value) for n, value in enumerate(options.values())}
+        self.spark.sql(statement, {"path": f"{self._root}/{version}", **values})
+        self._refresh()
+
     def _expose(self, version: str) -> None:
-        """Point the name at a version."""
-        if self._exposed == version:
+        """Point the name at a version, with all the columns that it has by now."""
+        if self._exposed == (version, self._extra):
             return
         catalog, stored = self.spark.catalog, self._stored_name(version)
         if not catalog.tableExists(stored):
-            columns = self._no_rows().withColumns(self._partitions).schema.toDDL()
-            partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
-            location = {"path": f"{self._root}/{version}"}
-            self.spark.sql(f"CREATE TABLE {stored} ({columns}) USING parquet {partitioning} LOCATION :path", location)
-            self._refresh()
+            self._register(version)
+        elif self._extra:
+            known = self.spark.table(stored).columns
+            if added := StructType([field for field in self.schema if field.name not in known]):
+                self.spark.sql(f"ALTER TABLE {stored} ADD COLUMNS ({added.toDDL()})")
+        shown = [f"{'' if name in self.schema.names else 'string(NULL) AS '}{_quoted(name)}" for name in self._names()]
         # Replacing a view drops it first; altering it does not.
         verb = "ALTER" if catalog.tableExists(self.name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM {stored}")
-        self._exposed = version
+        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {', '.join([*shown, *self._partitions])} FROM {stored}")
+        self._exposed = version, self._extra
+
+    def _names(self) -> list[str]:
+        return self._declared.names + self._extra.names
 
     def _retire(self, version: str) -> None:
         if (folder := f"{self._root}/{version}") in _own_versions:
@@ -168,44 +165,89 @@ class Table:
             self._files.remove(folder)
             _own_versions.remove(folder)
 
-    def read(self, months: MonthRange | None = None) -> DataFrame:
-        """All rows, or those of a month range, for which only the overlapping partitions are opened."""
+    def read(self, months: MonthRange | None = None, partitions: Column | None = None) -> DataFrame:
+        """All rows, or those of a month range or of some `partitions`. Other partitions are not opened."""
         self.open()
         rows = self.spark.table(self.name)
         if months:
             period = F.col(self._layout.period_column)
             overlaps = (period >= self._layout.period_of(F.lit(months.start))) & (period < months.end)
             rows = rows.where(overlaps & months.contains(self._spec.date_column))
-        return rows.select(*self.schema.names)
+        return (rows if partitions is None else rows.where(partitions)).select(*self._names())
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
         self.open()
-        return self._read_folders(self._stored(self._folders_of(rows)))
+        return self._read_folders(self._stored(self._folders_of(rows) if self._partitions else [""]))
+
+    def unique_key(self) -> Rule:
+        """The rule that no two rows agree in `cluster_by`. It shares the shuffle that clusters them."""
+        key = Window.partitionBy(*self._partitions, *self._spec.cluster_by)
+        return Rule(f"the same {' and '.join(self._spec.cluster_by)} as another", F.count("*").over(key) == 1)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and read it back. If that fails, the table stays as it was.
+    def replace(self, rows: DataFrame, extra: StructType = StructType(), rules: Sequence[Rule] = ()) -> DataFrame:
+        """Make `rows` the whole table, and read it back. If that fails or breaks `rules`, the table stays as it was.
 
-        `rows` may come from the table itself. The version before stays readable for queries that are under way.
+        It then has the declared columns and the `extra` ones. `rows` may come from the table itself. The version
+        before stays readable for queries that are under way.
         """
-        version = self._next_version()
-        folder = f"{self._root}/{version}"
+        extra, version = self._admitted(StructType(), extra), self._next_version()
+        folder, stored = f"{self._root}/{version}", self._stored_name(version)
+
+        def write(arranged: DataFrame) -> None:
+            self._writer(arranged).option("path", folder).saveAsTable(stored)
+
         try:
-            self._writer(self._distributed(rows)).option("path", folder).saveAsTable(self._stored_name(version))
+            arranged = self._arranged(rows, extra)
+            if rules:
+                tally = write_checked(arranged, rules, write)
+                self._files.write_text(f"{folder}/_tally", json.dumps(dataclasses.asdict(tally)))
+            else:
+                write(arranged)
         except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {stored}")
             self._files.remove(folder)
             raise
-        self._commit(version)
+        if self._storage.read_options != self._storage.write_options:
+            self.spark.sql(f"DROP TABLE {stored}")
+        self._commit(version, extra)
+        self._extra = extra
         self._expose(version)
         for outdated in self._versions()[:-2]:
             self._retire(outdated)
-        return self.spark.table(self.name).select(*self.schema.names)
+        return self.spark.table(self.name).select(*self._names())
+
+    def evolve(self, delivered: StructType) -> None:
+        """Make room for more extra columns. Stored rows read a new one as null, and no file is touched for it.
+
+        Only if a stored column needs a wider type, or the format knows no names, is the table written anew.
+        """
+        extra = self._admitted(self.extra_columns(), delivered)
+        if extra == self._extra:
+            return
+        is_widened = not set(self.schema) <= set(storable(self._declared, extra))
+        if is_widened or self._storage.is_positional:
+            self.replace(self.read().select(*self.schema.names), extra)
+        else:
+            self._files.write_latest(f"{self.path}/_form", json.dumps(self._form(extra)))
+            self.open()
+
+    def _admitted(self, known: StructType, delivered: StructType) -> StructType:
+        taken = {name.lower() for name in (*self._declared.names, *self._partitions)}
+        if clashes := [name for name in delivered.names if name.lower() in taken]:
+            raise ValueError(f"{self.name} has its own use for the columns {clashes}")
+        return merged(known, delivered)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, leaving the stored ones untouched."""
+        """Add rows as new files, leaving the stored ones untouched. The catalog learns of just their partitions.
+
+        CSV partitions are rewritten instead, as the options under which the catalog reads them do not suit writing.
+        """
         self.open()
-        self._writer(self._distributed(rows)).mode("append").save(self.path)
-        self._refresh()
+        if self._storage.is_positional:
+            self.merge(rows, lambda stored: stored.unionByName(self._fitted(rows, self._extra)))
+        else:
+            self._arranged(rows, self._extra).write.insertInto(self._stored_name(self._versions()[-1]))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
         """Add rows and delete the stored rows with the same key. A key must stay in its partition.
@@ -226,13 +268,15 @@ class Table:
         An update that `is_deletion` only takes the stored row away.
         """
         self.open()
-        updates = broadcast_if_small(changes.where(is_update).select(*key))
-        rewritten = self._folders_of(updates)
-        is_rewritten = self._folder_name(self._partitions).isin(rewritten)
-        added = changes if is_deletion is None else changes.where(~is_deletion)
-        self._rewrite(rewritten, self._swapping(updates, added.where(is_rewritten), key))
-        if not added.where(~is_rewritten).isEmpty():
-            self.append(added.where(~is_rewritten))
+        added = F.lit(True) if is_deletion is None else ~is_deletion
+        folder = self._folder_name(self._partitions)
+        touched = changes.where(is_update | added).groupBy(folder).agg(F.bool_or(is_update)).collect()
+        rewritten = sorted(name for name, has_update in touched if has_update)
+        if rewritten:
+            updates = broadcast_if_small(changes.where(is_update).select(*key))
+            self._rewrite(rewritten, self._swapping(updates, changes.where(added & folder.isin(rewritten)), key))
+        if len(rewritten) < len(touched):
+            self.append(changes.where(added & ~folder.isin(rewritten)))
 
     def merge(self, touching: DataFrame, revise: Revision) -> None:
         """Rewrite the partitions that the rows of `touching` fall into, and no others.
@@ -244,19 +288,24 @@ class Table:
         self.open()
         self._rewrite(self._folders_of(touching), revise)
 
-    @staticmethod
-    def _swapping(outdated: DataFrame, added: DataFrame, key: Sequence[str]) -> Revision:
-        return lambda stored: stored.join(outdated, list(key), "left_anti").unionByName(added.select(*stored.columns))
+    def _swapping(self, outdated: DataFrame, added: DataFrame, key: Sequence[str]) -> Revision:
+        return lambda stored: stored.join(outdated, list(key), "anti").unionByName(self._fitted(added, self._extra))
 
     def _rewrite(self, folders: Sequence[str], revise: Revision) -> None:
         if not folders:
             return
         revised = revise(self._read_folders(self._stored(folders)))
         if not self._partitions:
-            self.replace(revised)
+            self.replace(revised, self._extra)
             return
         entry = f"{self.path}.journal/{uuid.uuid4().hex}"
-        self._writer(self._distributed(revised)).save(f"{entry}/rows")
+        writer = self._writer(self._arranged(revised, self._extra)).option("path", f"{entry}/rows")
+        if self._buckets:
+            # Spark writes buckets only for a table of the catalog. Dropping this one leaves its files.
+            writer.saveAsTable(passing := f"{self.name}_{entry.rpartition('/')[2]}")
+            self.spark.sql(f"DROP TABLE {passing}")
+        else:
+            writer.save()
         for folder in folders:
             self._files.make_folder(f"{entry}/rows/{folder}")
         self._files.write_text(f"{entry}/draft", json.dumps(folders))
@@ -289,7 +338,10 @@ class Table:
         self._files.make_folder(target.rpartition("/")[0])
         self._files.move(new, target)
 
-    def _check_layout(self) -> None:
+    def _check_layout(self, form: dict) -> None:
+        """Reading files as buckets that they are not would give wrong results without any error."""
+        if (form["format"], form["buckets"]) != (self._storage.format.lower(), self._buckets):
+            raise ValueError(f"{self.name} is {form['format']} in {form['buckets']} buckets; say so, or replace it")
         folder = self.path
         for expected in [*self._partitions, None]:
             name = self._files.any_data_name(folder)
@@ -322,17 +374,33 @@ class Table:
         if not folders:
             return self._no_rows()
         path = self.path
-        return self.spark.read.schema(self.schema).parquet(*(f"{path}/{folder}" for folder in folders))
+        return self._storage.reader(self.spark).schema(self.schema).load([f"{path}/{folder}" for folder in folders])
 
-    def _distributed(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition columns, spread over tasks as they are to be spread over files."""
-        rows = rows.withColumns(self._partitions)
-        return rows.repartitionByRange(*self._partitions, *self._spec.cluster_by) if self._spec.cluster_by else rows
+    def _fitted(self, rows: DataFrame, extra: StructType) -> DataFrame:
+        """Rows with exactly the columns that files hold. They need all declared ones; extra ones may be missing."""
+        if not extra:
+            return rows.select(*self._declared.names)
+        given = rows.select(*self._declared.names, *rows.drop(*self._declared.names).columns)
+        return conformed(given, storable(self._declared, extra))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame, extra: StructType) -> DataFrame:
+        """Rows with their partition columns, spread over tasks as they are to be spread over files.
+
+        Spark leaves out the shuffle into buckets for rows that come from the same buckets of another table.
+        """
+        rows = self._fitted(rows, extra).withColumns(self._partitions)
+        order = [*self._partitions, *self._spec.cluster_by]
+        if self._buckets:
+            return rows.repartition(self._buckets, self._spec.series)
         if self._spec.cluster_by:
-            rows = rows.sortWithinPartitions(*self._partitions, *self._spec.cluster_by)
-        writer = rows.select(*self.schema.names, *self._partitions).write.format("parquet")
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Otherwise every task would write a file to every shard.
+        return rows.hint("rebalance", *order) if self._layout.shard_column in order else rows
+
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        writer = arranged.write.format(self._storage.format).options(**self._storage.write_options)
+        if self._buckets:
+            writer = writer.bucketBy(self._buckets, self._spec.series).sortBy(*self._bucket_order())
         return writer.partitionBy(*self._partitions) if self._partitions else writer
 
     def _refresh(self) -> None:

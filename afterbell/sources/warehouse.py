@@ -1,15 +1,19 @@
 """A warehouse: one catalog namespace, and one folder for its tables, staging files and progress."""
 
+import dataclasses
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from afterbell.sources import staging
+from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
+from afterbell.sources.layout import Layout, TableSpec
 from afterbell.sources.scratch import new_folder
-from afterbell.sources.tables import Layout, Table, TableSpec
+from afterbell.sources.tables import Table
 
 
 def _checked(name: str) -> str:
@@ -20,20 +24,35 @@ def _checked(name: str) -> str:
 
 
 class Warehouse:
-    """Every table is external, so dropping it from the catalog leaves its files."""
-
-    def __init__(self, spark: SparkSession, namespace: str, location: str, layout: Layout | None = None):
+    """Every table is external, so dropping it from the catalog leaves its files.
+
+    Tables are Parquet below `location`, unless `storage` gives their name another file format, options or path.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        location: str,
+        layout: Layout | None = None,
+        storage: Mapping[str, Endpoint] | None = None,
+    ):
         self.spark = spark
         self.layout = layout or Layout()
+        self.storage = dict(storage or {})
+        if any(kept.table for kept in self.storage.values()):
+            raise ValueError("warehouse tables are files; publish them to another catalog instead")
         self.namespace = _checked(namespace)
         self.files = Files(spark)
         self.location = self.files.absolute(str(location))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :location", args={"location": self.location})
 
     @classmethod
-    def temporary(cls, spark: SparkSession, layout: Layout | None = None) -> "Warehouse":
+    def temporary(
+        cls, spark: SparkSession, layout: Layout | None = None, storage: Mapping[str, Endpoint] | None = None
+    ) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, kept until the application ends."""
-        return cls(spark, f"afterbell_{uuid.uuid4().hex[:12]}", new_folder(spark), layout)
+        return cls(spark, f"afterbell_{uuid.uuid4().hex[:12]}", new_folder(spark), layout, storage)
 
     def qualified(self, name: str) -> str:
         return f"{self.namespace}.{_checked(name)}"
@@ -42,7 +61,9 @@ class Warehouse:
         return f"{self.location}/{area}/{_checked(name)}"
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.qualified(spec.name), self.folder("tables", spec.name), spec, self.layout)
+        storage = self.storage.get(spec.name, Endpoint())
+        root = self.files.absolute(storage.path) if storage.path else self.folder("tables", spec.name)
+        return Table(self.spark, self.qualified(spec.name), dataclasses.replace(storage, path=root), spec, self.layout)
 
     def read(self, name: str) -> DataFrame:
         """Read any table of the namespace by name."""

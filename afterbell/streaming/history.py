@@ -2,8 +2,8 @@
 
 A late or corrected bar changes the return of the bar after it, which may have arrived long ago. Spark's
 state store therefore keeps opens and closes by ticker and period, one entry per date, and a batch loads
-only the periods that it touches, however long the history is. Python only slots bars in; returns are
-computed by the batch expressions.
+only the periods that it touches, however long the history is. Python slots bars in, and reports what
+changed or one summary of the period.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,13 +23,14 @@ PERIOD_DAYS = 512
 _PRICES = [("open_price", "<f8"), ("close_price", "<f8")]
 _BAR = np.dtype([("day", "<i4"), ("fetched", "<i8"), ("run_id", "<i8"), *_PRICES])
 _STEP = np.dtype([("day", "<i4"), *_PRICES, ("previous_day", "<f8"), ("previous_close", "<f8")])
-_OUTPUT = (
-    "ticker string, day int, open_price double, close_price double, previous_day double, previous_close double, "
-    "weight int"
+_BAR_COLUMNS = "ticker string, day int, open_price double, close_price double"
+_REVISION = f"{_BAR_COLUMNS}, previous_day double, previous_close double, weight int"
+_SUMMARY = (
+    f"{_BAR_COLUMNS}, last_close double, day_count long, last_day double, intraday_cumul double, overnight_cumul double"
 )
 _CHUNK_ROWS = 500_000
 
-type Report = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+type Report = Callable[[int, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
 def _latest(bars: np.ndarray) -> np.ndarray:
@@ -77,15 +78,38 @@ def _steps(bars: np.ndarray) -> np.ndarray:
     return steps
 
 
-def _differences(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The steps that only one side has. No date is ever lost, so each old step has a counterpart."""
+def _differences(first_day: int, before: np.ndarray, after: np.ndarray) -> dict[str, np.ndarray]:
+    """The steps of a period that only one side has. No date is ever lost, so each old step has a counterpart."""
+    before, after = _steps(before), _steps(after)
     counterparts, as_bytes = np.searchsorted(after["day"], before["day"]), f"V{_STEP.itemsize}"
     is_kept = before.view(as_bytes) == after.view(as_bytes)[counterparts]
-    return before[~is_kept], np.delete(after, counterparts[is_kept])
+    retracted, added = before[~is_kept], np.delete(after, counterparts[is_kept])
+    steps, weights = np.concatenate([retracted, added]), np.repeat(np.int32([-1, 1]), [len(retracted), len(added)])
+    own = steps["day"] >= first_day
+    return {**{name: steps[name][own] for name in _STEP.names}, "weight": weights[own]}
 
 
-def _track(quotes: DataFrame, report: Report, lookback_days: int = 0) -> DataFrame:
-    """Keep the histories. `report` maps a period's steps before and after a batch to those to retract and to add.
+def _product_of_ratios(tops: np.ndarray, bottoms: np.ndarray) -> float:
+    """As `ratios.compound`: only positive ratios count, and there is no product without one."""
+    ratios = tops[bottoms != 0] / bottoms[bottoms != 0]
+    return np.exp(np.log(ratios[ratios > 0]).sum()) if (ratios > 0).any() else np.nan
+
+
+def _summary(first_day: int, before: np.ndarray, bars: np.ndarray) -> dict[str, np.ndarray]:
+    has_return = bars["close_price"][:-1] != 0
+    previous, rows = bars[:-1][has_return], bars[1:][has_return]
+    return {
+        **{name: bars[name][:1] for name in ("day", "open_price", "close_price")},
+        "last_close": bars["close_price"][-1],
+        "day_count": len(rows),
+        "last_day": float(rows["day"][-1]) if len(rows) else np.nan,
+        "intraday_cumul": _product_of_ratios(rows["close_price"], rows["open_price"]),
+        "overnight_cumul": _product_of_ratios(rows["open_price"], previous["close_price"]),
+    }
+
+
+def _track(quotes: DataFrame, report: Report, schema: str, lookback_days: int = 0) -> DataFrame:
+    """Keep the histories. `report` maps a period's first day, and its bars before and after a batch, to columns.
 
     A period also keeps the bars of the `lookback_days` before it, so that its first bar can have a previous one.
     """
@@ -96,11 +120,7 @@ def _track(quotes: DataFrame, report: Report, lookback_days: int = 0) -> DataFra
             after = _latest(np.frombuffer(b"".join([after.tobytes(), *batch["bars"]]), _BAR))
         if after.tobytes() != before.tobytes():
             state.update((after.tobytes(),))
-            reported = report(_steps(before), _steps(after))
-            retracted, added = (steps[steps["day"] >= key[1] * PERIOD_DAYS] for steps in reported)
-            steps = np.concatenate([retracted, added])
-            weights = np.repeat(np.int32([-1, 1]), [len(retracted), len(added)])
-            yield pd.DataFrame({"ticker": key[0], **{name: steps[name] for name in _STEP.names}, "weight": weights})
+            yield pd.DataFrame({"ticker": key[0], **report(key[1] * PERIOD_DAYS, before, after)})
 
     numeric = complete_quotes(quotes).select(
         "ticker",
@@ -115,17 +135,13 @@ def _track(quotes: DataFrame, report: Report, lookback_days: int = 0) -> DataFra
         numeric.withColumn("period", F.explode(periods))
         .mapInArrow(_pack, "ticker string, period int, bars binary")
         .groupBy("ticker", "period")
-        .applyInPandasWithState(update, _OUTPUT, "bars binary", "update", GroupStateTimeout.NoTimeout)
-    )
-    return tracked.select(
-        "ticker",
-        F.date_from_unix_date("day").alias("trade_date"),
-        "open_price",
-        "close_price",
-        F.date_from_unix_date(F.col("previous_day").cast("int")).alias("previous_date"),
-        "previous_close",
-        "weight",
+        .applyInPandasWithState(update, schema, "bars binary", "update", GroupStateTimeout.NoTimeout)
     )
+    return _with_date(tracked, "day", "trade_date")
+
+
+def _with_date(rows: DataFrame, day: str, name: str) -> DataFrame:
+    return rows.withColumn(day, F.date_from_unix_date(F.col(day).cast("int"))).withColumnRenamed(day, name)
 
 
 def bar_revisions(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
@@ -134,9 +150,14 @@ def bar_revisions(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     A row that a batch makes obsolete comes once more with `weight` -1; new rows have +1. The previous bar
     may be missing if it is more than `lookback_days` old.
     """
-    return _track(quotes, _differences, lookback_days)
+    return _with_date(_track(quotes, _differences, _REVISION, lookback_days), "previous_day", "previous_date")
 
 
 def revised_periods(quotes: DataFrame) -> DataFrame:
-    """All current bars of each period of a ticker that a batch changes, with the previous bar within the period."""
-    return _track(quotes, lambda before, after: (before[:0], after)).drop("weight")
+    """One row for each period of a ticker that a batch changes, however many bars the period has.
+
+    It holds the `period_start`, the period's first bar, its `last_close`, and what the return rows after that first
+    bar come to.
+    """
+    periods = _with_date(_track(quotes, _summary, _SUMMARY), "last_day", "last_date")
+    return periods.withColumn("period_start", F.date_from_unix_date(period_of(F.unix_date("trade_date")) * PERIOD_DAYS))

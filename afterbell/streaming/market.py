@@ -10,10 +10,11 @@ from afterbell.operators.instruments import with_country
 from afterbell.operators.quotes import complete_quotes, current_bars
 from afterbell.operators.revisions import newer_bars
 from afterbell.schemas import BAR_KEY, BAR_VALUE_TYPES, COMPONENTS
-from afterbell.sources.tables import TableSpec
+from afterbell.sources.layout import TableSpec
+from afterbell.sources.scratch import cached
 from afterbell.sources.warehouse import Warehouse
-from afterbell.streaming.history import PERIOD_DAYS, bar_revisions, period_of, revised_periods
-from afterbell.streaming.runner import cached, start_job
+from afterbell.streaming.history import bar_revisions, revised_periods
+from afterbell.streaming.runner import start_job
 
 ALERT_BELOW = 0.95
 ALERT_ABOVE = 1.05
@@ -27,14 +28,14 @@ LIVE_BAR_CHANGES = TableSpec("live_bar_changes", f"{_QUOTE}, is_update boolean")
 RUNNING_RETURNS = TableSpec(
     "running_returns",
     "ticker string, day_count bigint, last_date date, intraday_cumul double, overnight_cumul double",
-    ("ticker",),
+    series="ticker",
 )
 # Each period of a ticker as its first bar, its last close, and what the return rows after that first bar come to.
 RUNNING_PERIODS = TableSpec(
     "running_periods",
     "ticker string, period_start date, trade_date date, open_price double, close_price double, last_close double, "
     "day_count bigint, last_date date, intraday_cumul double, overnight_cumul double",
-    date_column="period_start",
+    series="ticker",
 )
 ALERTS = TableSpec(
     "overnight_alerts",
@@ -67,20 +68,6 @@ def start_bar_upserts(warehouse: Warehouse, quotes: DataFrame, interval: str | N
     return start_job(warehouse, LIVE_BARS, complete_quotes(quotes), apply, interval)
 
 
-def _period_summaries(bars: DataFrame) -> DataFrame:
-    start = F.date_from_unix_date(period_of(F.unix_date("trade_date")) * PERIOD_DAYS).alias("period_start")
-    counted = {name: F.when(returns.is_return_row(), F.col(name)) for name in ("trade_date", *COMPONENTS)}
-    periods = returns.with_ratios(bars).groupBy("ticker", start)
-    return periods.agg(
-        F.min("trade_date").alias("trade_date"),
-        *(F.min_by(price, "trade_date").alias(price) for price in returns.RETURN_PRICES),
-        F.max_by("close_price", "trade_date").alias("last_close"),
-        F.count(counted["trade_date"]).alias("day_count"),
-        F.max(counted["trade_date"]).alias("last_date"),
-        *(compound(counted[part]).alias(f"{part}_cumul") for part in COMPONENTS),
-    )
-
-
 def _running_totals(periods: DataFrame) -> DataFrame:
     """Chain each ticker's periods: the first bar of one follows the last close of the one before."""
     firsts = returns.with_ratios(
@@ -100,13 +87,13 @@ def _running_totals(periods: DataFrame) -> DataFrame:
 
 
 def start_running_returns(warehouse: Warehouse, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each ticker's compounded returns. A batch recomputes only the periods that it changes."""
+    """Keep each ticker's compounded returns. A batch recomputes only the periods that it changes, in their shards."""
     table, periods = warehouse.table(RUNNING_RETURNS), warehouse.table(RUNNING_PERIODS)
 
-    def apply(bars: DataFrame, _: int) -> None:
-        with cached(_period_summaries(bars)) as revised:
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch) as revised:
             periods.upsert(revised, ["ticker", "period_start"])
-            totals = _running_totals(periods.read().join(revised, "ticker", "left_semi"))
+            totals = _running_totals(periods.read_near(revised).join(revised, "ticker", "left_semi"))
             table.upsert(totals.where(F.col("day_count") > 0), ["ticker"], replacing=revised)
 
     return start_job(warehouse, RUNNING_RETURNS, revised_periods(quotes), apply, interval)

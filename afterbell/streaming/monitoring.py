@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.functions.dates import count_dates, epoch_micros
 from afterbell.operators.quotes import is_complete
-from afterbell.sources.tables import TableSpec
+from afterbell.sources.layout import TableSpec
+from afterbell.sources.scratch import cached
 from afterbell.sources.warehouse import Warehouse
-from afterbell.streaming.runner import cached, start_job
+from afterbell.streaming.runner import start_job
 
 ON_TIME_SECONDS = 1800
 

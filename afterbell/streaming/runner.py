@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.sources.tables import TableSpec
+from afterbell.sources.layout import TableSpec
 from afterbell.sources.warehouse import Warehouse
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -28,16 +28,6 @@ def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_PARTITIONS)
 
 
-@contextmanager
-def cached(changes: DataFrame) -> Iterator[DataFrame]:
-    """Hold what a batch comes to while it is written, so that its state is updated once and not per read."""
-    changes.persist()
-    try:
-        yield changes
-    finally:
-        changes.unpersist()
-
-
 def start_job(
     warehouse: Warehouse,
     target: TableSpec,

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from afterbell.functions.dates import MonthRange
 from afterbell.queries.inputs import Inputs
 from afterbell.sources import scratch, staging
-from afterbell.sources.tables import Layout, Table, TableSpec
+from afterbell.sources.layout import Layout, TableSpec
+from afterbell.sources.tables import Table
 from afterbell.sources.warehouse import Warehouse
 from tests.helpers import day, executed_plan, rows_of
 
@@ -175,7 +176,7 @@ def test_the_fullest_period_decides_the_layout(spark, months, layout):
 
 @pytest.mark.parametrize("name", ["daily_bars", "quote_feed", "bar_csv_lines"])
 def test_the_dates_of_each_form_of_bars_are_found(spark, sample_data, monkeypatch, name):
-    monkeypatch.setattr("afterbell.sources.tables.PARTITION_BYTES", 100)
+    monkeypatch.setattr("afterbell.sources.layout.PARTITION_BYTES", 100)
     layout = Inputs(spark, sample_data).warehouse_for(name).layout
     assert layout.grain == "month" and layout.shards > 1
 
