@@ -153,7 +153,7 @@ def _mentions(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     """One lexicon without each fold, and last the one from all examples."""
     cells = [f"cell_{cell}" for cell in range(2 * FOLDS)]
     given = examples.select("text", (F.col("label") * FOLDS + F.col("fold")).alias("cell"))
@@ -163,7 +163,7 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     summed = counted.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
     clean, toxic = sum(map(F.col, cells[:FOLDS])), sum(map(F.col, cells[FOLDS:]))
     likely = summed.where((toxic >= LEAST_MENTIONS) & (2 * toxic > clean))
-    table = likely.orderBy((toxic - clean).desc(), "term").limit(max_terms).toArrow()
+    table = likely.toArrow()
     terms = table["term"].combine_chunks().cast(pa.large_string())
     clean, toxic = np.stack([as_numpy(table[cell]) for cell in cells]).reshape(2, FOLDS, len(terms))
     others = [np.arange(FOLDS) != fold for fold in range(FOLDS + 1)]
@@ -188,19 +188,17 @@ class ToxicityModel:
         return {"score": (1 - RAW_SHARE) * self.calibration(margins) + RAW_SHARE * sigmoid(margins)}
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `label`; 1 is toxic), as `labelled_examples` reads them.
 
     Spark counts the terms of at most `max_examples` whole documents and derives their features. This process gets
-    at most `max_terms` terms and one short row per example. With one label only, every text scores that label,
-    and with none it scores 0.
+    one short row per example, and all terms that lean towards the toxic ones. With one label only, every text scores
+    that label, and with none it scores 0.
     """
     examples = labelled_examples(documents, labels, max_examples).withColumn("turn", F.xxhash64("text"))
     with Workspace(documents.sparkSession) as work:
         examples = work.store(examples.withColumn("fold", F.pmod("turn", F.lit(FOLDS))))
-        lexicons = _learn_lexicons(examples, max_terms)
+        lexicons = _learn_lexicons(examples)
 
         def describe(batch) -> Columns:
             folds = as_numpy(batch["fold"])
