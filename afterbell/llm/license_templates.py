@@ -105,8 +105,7 @@ _GRANTS = ("Licensed under", "Released under", "Distributed under", "This work i
 # Stands for a reservation of all rights, which by custom also heads texts that go on to grant some.
 RESERVATION = "Proprietary"
 
-# Pairs of an SPDX identifier and a wording.
-TEMPLATES = (
+_WORDINGS = (
     ("MIT", _MIT),
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD.format(third_clause="")),
@@ -121,5 +120,6 @@ TEMPLATES = (
     *((f"GFDL-{version}", _GNU_DOCUMENTATION.format(version=version)) for version in ("1.1", "1.2", "1.3")),
     *((key, _GNU.format(name=name, version=version)) for key, (name, version) in _GNU_LICENSES.items()),
     *((key, f"{grant} {name}.") for key, name in _NAMES for grant in _GRANTS),
-    *((key, f"SPDX-License-Identifier: {key}") for key in dict(_NAMES)),
 )
+# Pairs of an SPDX identifier and a wording.
+TEMPLATES = (*_WORDINGS, *((key, f"SPDX-License-Identifier: {key}") for key in dict(_WORDINGS) if key != RESERVATION))

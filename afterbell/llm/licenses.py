@@ -4,6 +4,9 @@ A notice is a small part of its document, so passages are compared rather than w
 which template bigrams follow each other closely, and the lines and paragraphs within such a run. An insertion,
 such as a long holder name, ends a run, so passages also reach from one run into later ones, as far as a set of their
 size can still match a template.
+
+One digit or one 'not' hardly moves the coefficient, yet changes the meaning. So each match is read once more, for the
+version that it states and for a denial.
 """
 
 import bisect
@@ -26,7 +29,15 @@ SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 TYPOGRAPHIC_MARKS = "‘’“”„«»–—©"
 SPELLINGS = {"licence": "license", "https": "http"}
 LONGEST_GAP = 8
-MATCH = "struct<license: string, dice: double, start: long, end: long>"
+STATEMENT_WORDS, STATEMENT_PARTS = 24, 4
+MATCH = "struct<license: string, dice: double, start: long, end: long, denied: boolean>"
+# A shorter passage is a statement that names a licence; a longer one is a licence's own wording.
+STATEMENT_BYTES, CONTEXT_BYTES = 200, 40
+VERSIONED_NAME = re.compile(r"(.+)-(\d+(?:\.\d+)?)(-Clause)?")
+STATED_VERSION = re.compile(rb"\b(?:version|v)\.?\s*(\d(?:\.\d+)?)\b|\b(\d\.\d+)\b|\b(\d)\Wclause", re.IGNORECASE)
+CLAUSE_END = re.compile(rb"[.!?;:](?:\s|\Z)|\n")
+DENIAL = re.compile(r"(?i)(?:\b(?:not(?! only)|never|neither|nor|no longer)|n(?:'|’)t)(?: +\w+){0,2} +\Z".encode())
+GRANT = re.compile(rb"\b(?:licen[cs]ed|released|distributed|subject|under)\b", re.IGNORECASE)
 
 
 def _normalised(words: pa.Array) -> pa.Array:
@@ -36,6 +47,25 @@ def _normalised(words: pa.Array) -> pa.Array:
     return words
 
 
+def _as_stated(name: str, before: bytes, passage: bytes, after: bytes) -> tuple[str, bool]:
+    """The licence with the version that a passage states, and whether the passage denies that it applies.
+
+    A statement without a version names just the family, such as 'Apache'.
+    """
+    is_statement = len(passage) < STATEMENT_BYTES
+    if versioned := VERSIONED_NAME.fullmatch(name):
+        family, version, suffix = versioned.groups("")
+        stated = STATED_VERSION.search(passage + CLAUSE_END.split(after)[0] if is_statement else passage)
+        # A licence's own wording does not count its clauses, and has other numbers than its version.
+        if stated and (is_statement or stated[1] and not suffix):
+            number = stated[stated.lastindex].decode()
+            name = name if float(number) == float(version) else f"{family}-{number}{suffix}"
+        elif is_statement:
+            name = family
+    grant = GRANT.search(passage) if is_statement else None
+    return name, bool(grant and DENIAL.search(CLAUSE_END.split(before + passage[: grant.start()])[-1]))
+
+
 class TemplateIndex:
     """The bigram sets of templates, sorted by size."""
 
@@ -86,10 +116,13 @@ class TemplateIndex:
             matches = [match for own in passages for match in self._within(bigrams, own, threshold)]
             if len(passages) > 1:
                 matches = _best_together([*matches, *self._across(bigrams, passages, threshold)])
-            origin = words.edges[text[chain[0]]]
-            for dice, name, start, end, _ in matches:
-                span = words.starts[start] - origin, words.starts[end] + lengths[words.ids[end]] - origin
-                found[text[chain[0]]].append((name, dice, *map(int, span)))
+            row = text[chain[0]]
+            origin, own = words.edges[row], words.data[words.edges[row] : words.edges[row + 1]]
+            for dice, name, first, last, _ in matches:
+                start, end = words.starts[first] - origin, words.starts[last] + lengths[words.ids[last]] - origin
+                around = own[max(0, start - CONTEXT_BYTES) : start], own[start:end], own[end : end + CONTEXT_BYTES]
+                name, is_denied = _as_stated(name, *map(bytes, around))
+                found[row].append((name, dice, int(start), int(end), is_denied))
         return {"matches": found}
 
     def _chains(
@@ -168,8 +201,17 @@ def _previous(values: np.ndarray) -> np.ndarray:
 
 
 def _passages(hits: np.ndarray, words: Words) -> Iterator[tuple[int, int]]:
-    """The first and last word of a run of hits, and of its paragraphs, lines, sentences and unbroken parts."""
+    """The first and last word of a run of hits, and of its paragraphs, lines, sentences and unbroken parts.
+
+    A reworded statement amid stray hits is none of these, so short stretches of parts with few gaps count too.
+    """
     yield int(hits[0]), int(hits[-1]) + 1
+    parts, places = run_bounds(run_starts(hits - np.arange(len(hits)))).tolist(), hits.tolist()
+    for reach in range(2, min(len(parts), STATEMENT_PARTS + 1)):
+        for first, last in zip(parts, parts[reach:]):
+            start, end = places[first], places[last - 1] + 1
+            if end - start <= min(STATEMENT_WORDS, 1.5 * (last - first)):
+                yield start, end
     opening, closing = words.starts[hits], words.starts[hits + 1]
     raw = words.data[opening[0] : closing[-1]].tobytes()
     for pattern in (rb"\n\W*\n", rb"\n", rb"\n|[.!?]\s"):
@@ -217,11 +259,13 @@ def scan_licenses(
     """Find the licences in each whole `text`, in one pass without a shuffle. Case, marks and layout are ignored.
 
     `templates` are pairs of a name and a wording. Returns `keep`; `matches`, each with `license`, `dice` of at least
-    `threshold`, and its span in UTF-8 bytes; and the best match's `license` and `dice`, the last by name if tied.
-    Any grant is a better match than a reservation of all rights.
+    `threshold`, its span in UTF-8 bytes, and whether it is `denied`, as in "not licensed under"; and the best other
+    match's `license` and `dice`, the last by name if tied. Any grant is a better match than a reservation of all
+    rights. A name that ends in a version gets the version that the text states.
 
     A text without a match, null and empty ones included, has a null `license` and a `dice` of 0. Rows are judged
-    alone, so repeated rows get equal results and null ids pass through.
+    alone, so repeated rows get equal results and null ids pass through. A very long text is scanned whole, in about
+    ten times its size in memory.
     """
     index = TemplateIndex(templates)
     scanned = describe_texts(documents, lambda texts: index.scan(texts, threshold), f"matches array<{MATCH}>", keep)
@@ -230,5 +274,5 @@ def scan_licenses(
         grants = match.license != RESERVATION
         return F.struct(grants.alias("grants"), match.dice.alias("dice"), match.license.alias("name"))
 
-    best = F.array_max(F.transform("matches", merit))
+    best = F.array_max(F.transform(F.filter("matches", lambda match: ~match.denied), merit))
     return scanned.withColumns({"license": best["name"], "dice": F.coalesce(best["dice"], F.lit(0.0))})

@@ -1,10 +1,12 @@
+import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from afterbell.llm.license_templates import TEMPLATES
-from afterbell.llm.licenses import scan_licenses
+from afterbell.llm.licenses import TemplateIndex, scan_licenses
 from tests.llm.corpus import documents, odd_rows, prose
 
 LONG = dict(reversed(TEMPLATES))
@@ -96,3 +98,48 @@ def test_a_passage_equally_close_to_two_licences_names_neither(spark):
     templates = [("A", "you may copy this text under rule one"), ("B", "you may copy this text under rule two")]
     table = documents(spark, [(1, "You may copy this text under rule"), (2, "you may copy this text under rule two")])
     assert dict(scan_licenses(table, templates).select("doc_id", "license").collect()) == {1: None, 2: "B"}
+
+
+def test_a_licence_is_named_only_as_the_text_states_it(spark):
+    stated = {
+        "This work is licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "This work is licensed under the Apache License, Version 1.1.": "Apache-1.1",
+        "This work is licensed under the Apache License. 3.5 million people use it.": "Apache",
+        LONG["Apache-2.0"].replace("2.0", "1.1"): "Apache-1.1",
+        LONG["BSD-2-Clause"].replace("THE COPYRIGHT HOLDERS", "Example v2.5"): "BSD-2-Clause",
+        "SPDX-License-Identifier: MPL-1.1": "MPL-1.1",
+        "SPDX-License-Identifier: Unlicense": "Unlicense",
+        "This code is not licensed under the MIT License.": None,
+        "This work is not licensed under the GNU Lesser General Public License, version 2.1.": None,
+        "It isn’t being distributed under the ISC License.": None,
+        "No longer licensed under the MIT License.\nAll rights reserved.": "Proprietary",
+        "Do not sell. Licensed under the MIT License.": "MIT",
+        "If not stated otherwise, this work is licensed under the MIT License.": "MIT",
+    }
+    found = sorted(scan_licenses(documents(spark, list(enumerate(stated)))).collect())
+    assert {text: row.license for text, row in zip(stated, found)} == stated
+    assert [(match.license, match.denied) for match in found[8].matches] == [("MIT", True)]
+
+
+def test_no_statement_is_missed_that_trying_every_span_finds():
+    draw, sets = random.Random(0), [(name, bigrams(text)) for name, text in TEMPLATES if len(text) < 200]
+    texts, filler = [], "the code and all its data under any other license was made by us".split()
+    for _, statement in (template for template in TEMPLATES if len(template[1]) < 200):
+        for _ in range(3):
+            words = statement.split()
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 1)] = draw.choices(filler, k=draw.randint(0, 1))
+            texts.append(" ".join([*draw.choices(filler, k=3), *words, *draw.choices(filler, k=3)]))
+
+    def has_a_match(text):
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        for own in (set(zip(words[a:b], words[a + 1 : b])) for b in range(len(words) + 1) for a in range(b)):
+            scores = [(2 * len(own & other) / (len(own) + len(other)), name) for name, other in sets]
+            if (best := max(scores)[0]) >= 0.8 and len({name for dice, name in scores if dice == best}) == 1:
+                return True
+        return False
+
+    found = TemplateIndex(TEMPLATES).scan(pa.array(texts), 0.8)["matches"]
+    expected = list(filter(has_a_match, texts))
+    assert 100 < len(expected) < len(texts) and [text for text, own in zip(texts, found) if own] == expected
