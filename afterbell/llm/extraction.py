@@ -1,82 +1,72 @@
 """The main text of web pages, by finding what the pages of a host have in common.
 
-The token streams of a host's pages are concatenated into one suffix array. An interval of suffixes with a long
-common prefix is a repeated substring, and the distinct pages in the interval tell how widely it is used. Blocks
-that widely used substrings cover are the site's template and go; the unique runs are the page's own text.
-Markup sets how much evidence is needed, which is all there is to go on for a host with a single page.
+The token streams of a host's pages are concatenated into one suffix array. An LCP interval of it is a repeated
+substring, and the distinct pages in the interval tell how widely that is used. Blocks that long, widely used
+substrings cover are the site's template and go; the unique runs are the page's own text. `content` draws the line.
 
 A host too large for one suffix array is dealt into shards. Their counts are brought together under a 64-bit hash of
 each run, so every page is judged against its whole host.
 """
 
 import hashlib
+import itertools
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm import markup
-from afterbell.llm.arrays import (
-    as_numpy,
-    bounds_of,
-    covered,
-    distinct,
-    list_array,
-    owners,
-    reduced,
-    room_left,
-    scramble,
-    sums,
-)
-from afterbell.llm.frames import Columns, describe_texts, map_groups, map_groups_with
+from afterbell.llm.arrays import as_numpy, bounds_of, distinct, list_array, owners, room_left, scramble, sums
+from afterbell.llm.content import MOSTLY, PageJudge, TemplateRules
+from afterbell.llm.frames import Columns, map_batches, map_groups, map_groups_with, store
 from afterbell.llm.suffixes import SuffixArray
 from afterbell.llm.words import Words, string_hashes
 from afterbell.sources.scratch import broadcast_if_small
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-PARSED = "blocks array<string>, elements array<string>, zones array<byte>, linky array<boolean>, identity long"
+PARSED = (
+    "shard long, copies int, identity long, blocks array<string>, elements array<string>, linky array<boolean>, "
+    "boxes array<int>"
+)
 SHARD_PAGES, SHARD_BYTES = 400, 16 << 20
+TASK_BYTES = 16 << 20
 RUN_BUCKETS = 1 << 16
-MOSTLY = 0.5
 
 
-@dataclass(frozen=True)
-class TemplateRules:
-    """A run of `run_tokens` tokens is template if enough of the host's distinct pages have it.
+def _identity(blocks: list[markup.Block], boxes: list[markup.Box], least_words: int) -> int:
+    """Fetches of a page share this hash and count as one page, or they would make its article look like template.
 
-    Enough is a number of pages and a share of them. The bar is higher inside `<article>` and `<main>`,
-    where quotations and syndicated paragraphs repeat too.
+    They may differ in their furniture, and in blocks as short as a date or a counter.
     """
-
-    run_tokens: int = 6
-    pages: int = 2
-    share: float = 0.05
-    pages_in_article: int = 5
-    share_in_article: float = 0.6
-
-
-def _identity(page: list) -> int:
-    """Copies of a page share this hash and count as one page, or they would make its article look like template."""
-    zone = max([markup.UNMARKED, *(block.zone for block in page)])
-    content = " ".join(block.text for block in page if block.zone == zone)
+    counts = np.array([block.text.count(" ") + 1 >= least_words for block in blocks], bool)
+    for kind, start, end in boxes:
+        if kind in (markup.FURNITURE, markup.NAMED):
+            counts[start:end] = False
+    content = "\n".join(block.text for block, own in zip(blocks, counts | ~counts.any()) if own)
     return int.from_bytes(hashlib.blake2b(content.encode(), digest_size=8).digest(), signed=True)
 
 
-def _parse(pages: pa.Array) -> Columns:
-    parsed = [markup.text_blocks(html) for html in pages.to_pylist()]
-    blocks, bounds = [block for page in parsed for block in page], bounds_of([len(page) for page in parsed])
+def _parse(batch: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    """Equal rows would all go to one shard, so they travel as one row with their number of `copies`."""
+    _, firsts, copies = np.unique(as_numpy(batch["row_hash"]), return_index=True, return_counts=True)
+    batch = batch.take(firsts)
+    pages = [markup.read_page(html or "") for html in batch["html"].to_pylist()]
+    blocks, bounds = [block for own, _ in pages for block in own], bounds_of([len(own) for own, _ in pages])
     columns = {
         "blocks": pa.array([block.text for block in blocks], pa.string()),
         "elements": pa.array([block.element for block in blocks], pa.string()),
-        "zones": pa.array([block.zone for block in blocks], pa.int8()),
         "linky": pa.array([block.link_share > MOSTLY for block in blocks], pa.bool_()),
     }
-    lists = {name: list_array(values, bounds) for name, values in columns.items()}
-    return {**lists, "identity": [_identity(page) for page in parsed]}
+    return {
+        **{"row": batch["row"], "shard": batch["shard"], "copies": copies},
+        **{name: list_array(values, bounds) for name, values in columns.items()},
+        "boxes": [[number for box in boxes for number in box] for _, boxes in pages],
+        "identity": [_identity(*page, rules.run_tokens) for page in pages],
+    }
 
 
 class _Shards:
@@ -103,14 +93,18 @@ class _Shards:
         return np.bincount(distinct(self._shard * size + self._identity) // size)[self._shard]
 
     def pages_per_run(self) -> np.ndarray:
-        """For each token, the number of distinct pages in its shard that hold the run which starts there."""
+        """For each token, the most distinct pages of its shard that share a long enough substring from there on.
+
+        Longer repeats are intervals within those of shorter ones, so the outermost long enough interval has most.
+        """
         length, size = self._rules.run_tokens, len(self._identities)
         # No two shards share a token.
         kinds = len(self._words.vocabulary) + len(self._elements.dictionary)
-        tokens = self._tokens + self._shard[self._page] * kinds
-        interval = SuffixArray(tokens, self._room, depth=length).ranks.astype(np.int64)
+        order, common = SuffixArray(self._tokens + self._shard[self._page] * kinds, self._room).common_prefixes()
+        interval = np.empty(len(order), np.int64)
+        interval[order] = np.cumsum(common < length)
         held = distinct(interval * size + self._identity[self._page]) // size
-        return np.bincount(held, minlength=len(tokens))[interval] * (self._room >= length)
+        return np.bincount(held)[interval] * (self._room >= length)
 
     def runs(self) -> tuple[np.ndarray, np.ndarray]:
         """The tokens at which a whole run starts, and a hash of each run that is the same in every shard."""
@@ -141,40 +135,42 @@ class _Shards:
         found[starts[listed]] = pages[np.searchsorted(runs, hashes[listed])]
         return found
 
+    def pages_per_block(self, pages_per_run: np.ndarray) -> np.ndarray:
+        """For each block, the greatest number of pages whose shared substrings cover most of its tokens."""
+        covering, bounds = pages_per_run.copy(), self._block_tokens
+        for step in range(1, self._rules.run_tokens):
+            np.maximum(covering[step:], pages_per_run[:-step], out=covering[step:])
+        ascending = np.sort(owners(bounds) << 40 | covering)
+        return ascending[(bounds[:-1] + bounds[1:] - 1) // 2] & (1 << 40) - 1
+
     def extract(self, pages_per_run: np.ndarray, host_pages: np.ndarray) -> Columns:
         """The main texts, given how many distinct pages of the host hold each run and how many each page's host has."""
-        rules, words, page_blocks, block_tokens = self._rules, self._words, self._page_blocks, self._block_tokens
-        blocks, zones, linky = (self._batch[name].flatten() for name in ("blocks", "zones", "linky"))
-        page, zones, linky = owners(page_blocks), as_numpy(zones), as_numpy(linky)
-        in_content = zones == np.maximum(reduced(np.maximum, zones, page_blocks), markup.UNMARKED)[page]
-        marked = zones > markup.UNMARKED
-        bar = np.where(
-            marked,
-            np.maximum(rules.pages_in_article, rules.share_in_article * host_pages[page]),
-            np.maximum(rules.pages, rules.share * host_pages[page]),
-        )
-        starts = np.flatnonzero(pages_per_run >= bar[owners(block_tokens)])
-        shared = covered(len(pages_per_run), starts, starts + rules.run_tokens)
-        template = sums(shared, block_tokens) > MOSTLY * (words.counts + 1)
-
-        own = in_content & (marked | ~linky)
-        # An article that is mostly template is a version of another page, and so is a page that is nothing else.
-        unique, whole = (sums(words.counts * chosen, page_blocks) for chosen in (own & ~template, own))
-        is_version = unique <= MOSTLY * whole * (sums(marked, page_blocks) > 0)
-        kept = own & (~template | is_version[page])
-        text = pc.binary_join(list_array(blocks.filter(kept), bounds_of(sums(kept, page_blocks))), " ")
-        return {"row": self._batch["row"], "text": text, "template_words": sums(words.counts * template, page_blocks)}
-
-
-def _extract_whole_hosts(parsed: DataFrame, rules: TemplateRules, schema: str) -> DataFrame:
+        rules, batch, words, bounds = self._rules, self._batch, self._words.counts, self._page_blocks
+        holders, linky = self.pages_per_block(pages_per_run), as_numpy(batch["linky"].flatten())
+        loose = as_numpy(pc.is_in(batch["elements"].flatten(), pa.array(markup.CONTAINERS)))
+        # Counts below the bar are not gathered from the shards of a large host, and so are used for no host.
+        holders[holders < np.maximum(rules.pages, rules.share * host_pages)[owners(bounds)]] = 1
+        kept, template = np.zeros((2, len(words)), bool)
+        for own, pages, boxes in zip(map(slice, bounds, bounds[1:]), host_pages, batch["boxes"].to_pylist()):
+            page = PageJudge(words[own], holders[own], linky[own], loose[own], list(itertools.batched(boxes, 3)))
+            kept[own], template[own] = page.judge(pages, rules)
+        text = pc.binary_join(list_array(batch["blocks"].flatten().filter(kept), bounds_of(sums(kept, bounds))), " ")
+        removed = {"template_words": template, "furniture_words": ~kept & ~template}
+        counts = {name: sums(words * blocks, bounds) for name, blocks in removed.items()}
+        return {"row": batch["row"], "copies": batch["copies"], "text": text, **counts}
+
+
+def _extract_whole_hosts(parsed: DataFrame, rules: TemplateRules, schema: str, tasks: int) -> DataFrame:
     def extract(batch):
         hosts = _Shards(batch, rules)
         return hosts.extract(hosts.pages_per_run(), hosts.distinct_pages())
 
-    return map_groups(parsed, "shard", extract, schema)
+    return map_groups(parsed, "shard", extract, schema, tasks=tasks)
 
 
-def _extract_dealt_hosts(parsed: DataFrame, large: DataFrame, rules: TemplateRules, schema: str) -> DataFrame:
+def _extract_dealt_hosts(
+    parsed: DataFrame, large: DataFrame, rules: TemplateRules, schema: str, tasks: int
+) -> DataFrame:
     """Count pages and runs over all shards of each host, then extract. All passes read the same shuffle of the pages.
 
     A run that reaches the bar on a host of n shards reaches an nth of it in one of them. Only the hash buckets with
@@ -183,7 +179,8 @@ def _extract_dealt_hosts(parsed: DataFrame, large: DataFrame, rules: TemplateRul
 
     def over_shards(hosts, work, schema):
         parts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return map_groups_with(parsed, parts.withColumn("shard", F.xxhash64("host", "part")), "shard", work, schema)
+        shards = parts.withColumn("shard", F.xxhash64("host", "part"))
+        return map_groups_with(parsed, shards, "shard", work, schema, tasks)
 
     def of_host(host, **columns):
         return {"host": np.full(len(next(iter(columns.values()))), host["host"].as_py()), **columns}
@@ -204,10 +201,7 @@ def _extract_dealt_hosts(parsed: DataFrame, large: DataFrame, rules: TemplateRul
 
     pages = F.count_distinct("identity")
     sizes = over_shards(large, identities, "host long, identity long").groupBy("host").agg(pages.alias("host_pages"))
-    lowest_bar = F.least(
-        F.greatest(F.lit(rules.pages), rules.share * F.col("host_pages")),
-        F.greatest(F.lit(rules.pages_in_article), rules.share_in_article * F.col("host_pages")),
-    )
+    lowest_bar = F.greatest(F.lit(rules.pages), rules.share * F.col("host_pages"))
     hosts = large.join(sizes, "host").withColumn("least", F.ceil(lowest_bar / F.col("parts")))
     busy = over_shards(hosts, busy_buckets, "host long, bucket long")
     wanted = large.join(busy.groupBy("host").agg(F.collect_set("bucket").alias("buckets")), "host")
@@ -222,26 +216,43 @@ def _extract_dealt_hosts(parsed: DataFrame, large: DataFrame, rules: TemplateRul
 def extract_main_text(
     pages: DataFrame, rules: TemplateRules = TemplateRules(), keep: Sequence[str] = ("page_id", "url")
 ) -> DataFrame:
-    """For each row with `url` and `html`: `keep`, the main `text`, its `n_chars`, and the page's `template_words`.
+    """For each row with `url` and `html`: `keep`, the main `text`, its `n_chars`, and how many words went.
 
+    `template_words` went because the host repeats them, and `furniture_words` on the evidence of their own page.
     Blocks are joined in page order by one space. A large host is dealt into shards of about `SHARD_PAGES` pages, each
     with its own suffix array. Pages are counted over the whole host, so the shards have no effect on the result.
+    There is a task for each `TASK_BYTES` of html, whatever the session's number of partitions.
 
     A null or empty page gives an empty text, and a very long one is read whole. A page whose url is null or has no
     host is compared with no other. Repeated rows each get a result and count as one page; null ids pass through.
     """
-    keep = [name for name in keep if name.lower() not in ("text", "n_chars", "template_words")]
-    host, page_hash = F.regexp_extract(F.lower(F.trim("url")), HOST, 1), F.xxhash64("row", "html")
+    counts = ["template_words", "furniture_words"]
+    keep = [name for name in keep if name.lower() not in ("text", "n_chars", *counts)]
+    host = F.regexp_extract(F.lower(F.trim("url")), HOST, 1)
     rows = pages.select(F.struct(*keep).alias("row"), "url", "html")
-    rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(page_hash))
-    load = F.greatest(F.count("*") / SHARD_PAGES, F.sum(F.octet_length("html")) / SHARD_BYTES)
-    large = broadcast_if_small(rows.groupBy("host").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1))
-
-    def parsed(chosen, shard):
-        return describe_texts(chosen.withColumn("shard", shard), _parse, PARSED, ["row", "shard"], "html")
+    # A hash passes over nulls, so it is told which values are null.
+    row_hash = F.xxhash64("row", "url", "html", *(F.isnull(F.col("row")[name]) for name in keep))
+    rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(row_hash))
+    size = F.zeroifnull(F.sum(F.octet_length("html")))
+    parts = F.ceil(F.greatest(F.count("*") / SHARD_PAGES, size / SHARD_BYTES))
+    hosts = store(rows.groupBy("host").agg(parts.alias("parts"), size.alias("size")))
+    large = broadcast_if_small(hosts.where(F.col("parts") > 1).drop("size"))
+    sizes = dict(hosts.groupBy(F.col("parts") > 1).sum("size").collect())
+    row_type = f"row {rows.schema['row'].dataType.simpleString()}"
+
+    def parsed(chosen: DataFrame, shard: Column) -> DataFrame:
+        html = F.make_valid_utf8("html").alias("html")
+        given = chosen.select("row", shard.alias("shard"), row_hash.alias("row_hash"), html)
+        return map_batches(given, lambda batch: _parse(batch, rules), f"{row_type}, {PARSED}", "html")
+
+    def tasks(is_dealt: bool) -> int:
+        return max(pages.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.get(is_dealt, 0) / TASK_BYTES))
 
     whole = parsed(rows.join(large, "host", "anti"), F.col("host"))
-    dealt = parsed(rows.join(large, "host"), F.xxhash64("host", F.pmod(page_hash, "parts")))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, template_words long"
-    extracted = _extract_whole_hosts(whole, rules, schema).union(_extract_dealt_hosts(dealt, large, rules, schema))
-    return extracted.select("row.*", "text", F.length("text").cast("long").alias("n_chars"), "template_words")
+    dealt = parsed(rows.join(large, "host"), F.xxhash64("host", F.pmod(row_hash, "parts")))
+    schema = f"{row_type}, copies int, text string, template_words long, furniture_words long"
+    extracted = _extract_whole_hosts(whole, rules, schema, tasks(False))
+    if True in sizes:
+        extracted = extracted.union(_extract_dealt_hosts(dealt, large, rules, schema, tasks(True)))
+    repeated = extracted.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("row.*", "text", F.length("text").cast("long").alias("n_chars"), *counts)

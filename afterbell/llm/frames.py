@@ -128,11 +128,17 @@ def describe_texts(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str, batch_bytes: int = BATCH_BYTES
+    rows: DataFrame,
+    key: str,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply `work` to batches of whole groups, sorted by the integer `key`.
 
-    For groups that are too many and too small to be worth a call each. The caller bounds their size.
+    For groups that are too many and too small to be worth a call each. The caller bounds their size, and may
+    choose the number of `tasks`.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -149,11 +155,17 @@ def map_groups(
         if pending:
             yield _batch_of(work(pa.concat_batches(pending)), arrow_schema)
 
-    return map_partitions(rows.repartition(key).sortWithinPartitions(key), run, schema)
+    dealt = rows.repartition(tasks, key) if tasks else rows.repartition(key)
+    return map_partitions(dealt.sortWithinPartitions(key), run, schema)
 
 
 def map_groups_with(
-    rows: DataFrame, facts: DataFrame, key: str, work: Callable[[pa.RecordBatch, pa.StructScalar], Columns], schema: str
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    work: Callable[[pa.RecordBatch, pa.StructScalar], Columns],
+    schema: str,
+    tasks: int,
 ) -> DataFrame:
     """Apply `work` to each group of `rows` and the one row of `facts` with its `key`. Either alone gives nothing.
 
@@ -167,7 +179,8 @@ def map_groups_with(
         columns = work(pa.concat_batches(group.to_batches()), known.to_struct_array()[0])
         return pa.Table.from_batches([_batch_of(columns, arrow_schema)])
 
-    return rows.repartition(key).groupBy(key).cogroup(facts.groupBy(key)).applyInArrow(run, schema)
+    groups, known = (side.repartition(tasks, key).groupBy(key) for side in (rows, facts))
+    return groups.cogroup(known).applyInArrow(run, schema)
 
 
 def in_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""The visible text of an HTML page as blocks, each with what the markup says about it. Broken markup is tolerated."""
+"""The visible text of an HTML page as blocks, and the elements around them as boxes. Broken markup is tolerated."""
 
 import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# The zones of a page. SEALED is furniture within which nothing counts as content, not even an article.
-FURNITURE, UNMARKED, MAIN, ARTICLE, SEALED = range(5)
+# What an element says of its blocks. FURNITURE is so by the HTML standard, NAMED is called so by its site, and
+# SUSPECT has a name that merely mentions furniture. UNSEEN is never shown as text.
+PLAIN, TITLE, MAIN, ARTICLE, SUSPECT, NAMED, FORM, FURNITURE, UNSEEN = range(9)
 
 TAG = re.compile(
     r"<(?:(script|style|title|textarea|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -15,6 +16,9 @@ TAG = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+PAGE_TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
+# A slash at the end of an unquoted value belongs to that value.
+SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
 # Element names of the HTML standard, by how they bear on the text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -22,84 +26,106 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
-NEVER_TEXT = set(
-    "aside audio button canvas dialog footer form head label menu nav object select svg template video".split()
-)
+NEVER_TEXT = set("audio button canvas head label object select svg template video".split())
+KINDS = {
+    **dict.fromkeys(NEVER_TEXT, UNSEEN),
+    **dict.fromkeys("aside dialog footer header menu nav".split(), FURNITURE),
+    **{"form": FORM, "main": MAIN, "article": ARTICLE, "h1": TITLE},
+}
+CONTAINERS = {"", "body", "center", "div", "form", "html"}
 CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
-# Words of class names, ids and roles that announce page furniture, and those that announce readers' comments.
+# Words of class names, ids and roles: those that name furniture, those that sometimes do, those that only say what
+# sort of box it is, and those that name content.
 FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo "
-    "cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "recommended related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo recommended related replies reply respond share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar".split()
+)
+DOUBTFUL_WORDS = {"discussion", "search", "widget"}
+BOX_WORDS = set(
+    "area articles bar block body bottom box buttons container form global inner item items left links list main page "
+    "panel post posts primary reader right section site slot stories text thread top unit user wrap wrapper".split()
 )
-DISCUSSION_WORDS = set("comment comments discussion disqus replies reply respond".split())
-STATE_WORDS = {"has", "no", "with", "without"}
+CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
 
 class Block(NamedTuple):
     text: str
     element: str
-    zone: int
     link_share: float
 
 
-def _announced(attributes: str) -> set[str]:
-    """The words of an element's class names, id and role. A hidden element announces itself as a popup."""
-    words = set()
+class Box(NamedTuple):
+    """An element, as the range of the blocks within it."""
+
+    kind: int
+    start: int
+    end: int
+
+
+def _labels(attributes: str) -> list[set[str]] | None:
+    """The words of each class name, id and role of an element; None if it is hidden."""
+    labels = []
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            for label in value.split():
-                parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)]
-                words.update(parts if STATE_WORDS.isdisjoint(parts) else ())
+            labels += [set(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label))) for label in value.split()]
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
-            words.add("popup")
-    return words
+            return None
+    return labels
+
 
+def _kind(element: str, attributes: str, in_content: bool) -> int:
+    """Within `<main>` or `<article>`, a header is that of the text and not of the site."""
+    kind = PLAIN if element == "header" and in_content else KINDS.get(element, PLAIN)
+    labels = _labels(attributes) if attributes and element not in ("a", "html", "body") else []
+    if labels is None:
+        return UNSEEN
+    telling = FURNITURE_WORDS - {"header"} if labels and in_content else FURNITURE_WORDS
+    if kind in (MAIN, TITLE, FURNITURE, UNSEEN) or not any(own & telling or own & DOUBTFUL_WORDS for own in labels):
+        return MAIN if kind == PLAIN and {"main"} in labels and "role" in attributes else kind
+    is_named = any(own & telling and not own - telling - BOX_WORDS - DOUBTFUL_WORDS for own in labels)
+    if is_named and not any(own and own <= CONTENT_WORDS for own in labels):
+        return NAMED
+    return kind or SUSPECT
 
-def _zone(element: str, attributes: str, outer: int) -> int:
-    if element in ("html", "body") or outer == SEALED:
-        return outer
-    words = _announced(attributes) if attributes and element != "a" else set()
-    if not words.isdisjoint(DISCUSSION_WORDS) or element in NEVER_TEXT - {"form", "head"}:
-        return SEALED
-    if not words.isdisjoint(FURNITURE_WORDS) or element in NEVER_TEXT:
-        return FURNITURE
-    # Sites wrap whole pages in forms and in boxes named after their sidebar, so these may lie within furniture.
-    if element in ("main", "article"):
-        return max(outer, MAIN if element == "main" else ARTICLE)
-    return FURNITURE if outer == UNMARKED and (element == "header" or "header" in words) else outer
 
+def read_page(html: str) -> tuple[list[Block], list[Box]]:
+    """Blocks in page order, with character references decoded and white space collapsed, and the boxes around them.
 
-def text_blocks(html: str) -> list[Block]:
-    """Blocks in page order, with character references decoded and white space collapsed."""
-    blocks, pieces, linked = [], [], 0
-    stack, open_now = [("", UNMARKED)], Counter()
+    An element is a box if it says something of its blocks, or has several. Text that lies loose in a container and is
+    part of the page's title counts as a title.
+    """
+    title = " ".join(unescape(named[1]).split()) if (named := PAGE_TITLE.search(html)) else ""
+    blocks, boxes, pieces, linked = [], [], [], 0
+    # Each open element with its kind, its first block, and the nearest element that is not inline.
+    stack, open_now = [("", PLAIN, 0, "")], Counter()
 
     def end_block():
         nonlocal linked
         if pieces:
             raw = "".join(pieces)
             if text := " ".join(raw.split()):
-                element = next(name for name, _ in reversed(stack) if name not in INLINE)
-                zone = stack[-1][1]
-                blocks.append(Block(text, element, FURNITURE if zone == SEALED else zone, linked / len(raw)))
+                element = "title" if stack[-1][3] in CONTAINERS and text in title else stack[-1][3]
+                blocks.append(Block(text, element, linked / len(raw)))
             pieces.clear()
             linked = 0
 
     def close(element):
         while open_now[element]:
-            name, zone = stack[-1]
-            if zone != stack[-2][1]:
+            if stack[-1][1] not in (PLAIN, UNSEEN):
                 end_block()
-            stack.pop()
+            name, kind, start, _ = stack.pop()
             open_now[name] -= 1
+            if len(blocks) - start > (kind == PLAIN) and boxes[-1:] != [(kind, start, len(blocks))]:
+                boxes.append(Box(kind, start, len(blocks)))
             if name == element:
                 break
 
     parts = TAG.split(html)
     for at in range(0, len(parts), 5):
-        if parts[at]:
+        if parts[at] and stack[-1][1] != UNSEEN:
             pieces.append(unescape(parts[at]))
             linked += len(pieces[-1]) if open_now["a"] else 0
         if at + 1 == len(parts) or not parts[at + 3]:
@@ -111,16 +137,21 @@ def text_blocks(html: str) -> list[Block]:
                 close("head")
         if closing:
             close(element)
-        elif element not in VOID and not attributes.endswith("/"):
+        elif element not in VOID and not SELF_CLOSING.search(attributes[-2:]):
             # A paragraph holds no blocks, so one that opens ends it.
             if element not in INLINE and element not in NEVER_TEXT:
                 close("p")
             if element in CLOSED_BY_SIBLING and stack[-1][0] == element or element == "a":
                 close(element)
-            zone = _zone(element, attributes, stack[-1][1])
-            if zone != stack[-1][1]:
+            _, outer, _, holder = stack[-1]
+            kind = outer if outer == UNSEEN else _kind(element, attributes, open_now["main"] + open_now["article"] > 0)
+            if element in INLINE and kind == SUSPECT:
+                kind = PLAIN
+            if kind not in (PLAIN, UNSEEN):
                 end_block()
-            stack.append((element, zone))
+            stack.append((element, kind, len(blocks), holder if element in INLINE else element))
             open_now[element] += 1
     end_block()
-    return blocks
+    while len(stack) > 1:
+        close(stack[-1][0])
+    return blocks, boxes

@@ -11,13 +11,12 @@ class SuffixArray:
     """The suffixes of sequences laid end to end, in sorted order. A suffix stops where its sequence does.
 
     `keys[i]` orders the first `width` symbols of suffix i, and `room[i]` is its length. Each pass sorts only
-    the suffixes that are still tied. With a `depth`, sorting stops once that many symbols have been compared.
-    Memory is a fixed number of integers per symbol, however long the repeats are.
+    the suffixes that are still tied. Memory is a fixed number of integers per symbol, however long the repeats are.
 
     `order` is the suffix array. `ranks[i]` is the place in it of the first suffix that ties with suffix i.
     """
 
-    def __init__(self, keys: np.ndarray, room: np.ndarray, width: int = 1, depth: int | None = None):
+    def __init__(self, keys: np.ndarray, room: np.ndarray, width: int = 1):
         size = len(keys)
         self._symbols, self._room = keys, room.astype(np.int32)
         self.ranks = np.zeros(size, np.int32)
@@ -26,14 +25,11 @@ class SuffixArray:
             sorting = np.argsort(keys)
             tied, opens = tied[sorting], run_starts(keys[sorting])
             self.ranks[tied] = places[run_heads(opens)]
-            if depth is not None and width >= depth:
-                break
-            step = width if depth is None else min(width, depth - width)
             unsettled = ~(opens & np.roll(opens, -1)) & (self._room[tied] >= width)
             places, tied = places[unsettled], tied[unsettled]
             keys = self.ranks[tied].astype(np.int64) * (size + 1)
-            keys += np.where(self._room[tied] > step, self.ranks.take(tied + step, mode="clip") + 1, 0)
-            width += step
+            keys += np.where(self._room[tied] > width, self.ranks.take(tied + width, mode="clip") + 1, 0)
+            width *= 2
 
     @property
     def order(self) -> np.ndarray:
@@ -45,7 +41,7 @@ class SuffixArray:
     def common_prefixes(self) -> tuple[np.ndarray, np.ndarray]:
         """`order`, and the LCP array: how many symbols each of its suffixes shares with the one before.
 
-        Needs a `width` of 1 and no `depth`. Two neighbours that stay neighbours without their first symbol share
+        Needs a `width` of 1. Two neighbours that stay neighbours without their first symbol share
         one symbol more than they then do, so only the last pair of each such chain is compared symbol by symbol.
         That makes O(n log n) comparisons in all (Kärkkäinen, Manzini and Puglisi, 2009).
         """

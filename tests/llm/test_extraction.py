@@ -1,7 +1,12 @@
+import random
+from collections import defaultdict
+
+import pyarrow as pa
 import pytest
 
 from afterbell.llm import extraction, markup
-from tests.llm.corpus import prose, same_rows, with_clashes
+from afterbell.llm.content import TemplateRules
+from tests.llm.corpus import edited, prose, same_rows, with_clashes
 
 FULL_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>x="</p>"</script>
 <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div id=cookieNotice>Accept</div>
@@ -85,4 +90,68 @@ def test_inside_articles_only_text_on_most_pages_goes(spark):
     "html", ["<" * 20_000, "<a " * 20_000, "<div>" * 20_000 + "x", '<p a="' * 20_000, "<!--" * 20_000]
 )
 def test_broken_markup_is_read_in_linear_time(html):
-    assert len(markup.text_blocks(html)) <= 1
+    assert len(markup.read_page(html)[0]) <= 1
+
+
+def one_host(pages):
+    """The pages as a shard, without Spark."""
+    rows = pa.record_batch({"row": range(len(pages)), "row_hash": range(len(pages)), "html": pages})
+    parsed = extraction._parse(rows.append_column("shard", pa.repeat(0, len(pages))), TemplateRules())
+    return extraction._Shards(pa.record_batch(parsed), TemplateRules())
+
+
+def texts_of(pages):
+    host = one_host(pages)
+    return host.extract(host.pages_per_run(), host.distinct_pages())["text"].to_pylist()
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<article class="post category-social-media"><p>{}<p>{}</article>',
+        '<article class="tag-cookies"><p>{}<p>{}</article><div class="cookie-banner">Accept our cookies</div>',
+        '<div class="page comments-open"><article><p>{}<p>{}</article></div>',
+        "<form><nav>Home</nav><p>{}<p>{}<div class=ad>Buy</div></form>",
+        '<div class="content-sidebar-wrap"><p>{}<p>{}<div class="sidebar">About us</div></div>',
+        '<div class="sidebar"><h1>{}</h1><p>{}</div>',
+        '<article><p>{}<section id="discussion">{}</section></article>',
+        '<article><p>{}<section id="related-work">{}</section><div class="related-news"><a href=/>Next</a></div>',
+        "<main><p>{}<p>{}</main><article>Other story</article>",
+        "<header><nav>Never closed<main><p>{}<p>{}</main>",
+        f'<article><p>{{}}<p>{{}}</article><div id="comments"><article>{prose(9, 900)}</article></div>',
+    ],
+    ids=range(11),
+)
+def test_markup_takes_no_main_text_away(frame):
+    paragraphs = prose(1, 40), prose(2, 30)
+    assert texts_of([frame.format(*paragraphs)]) == [" ".join(paragraphs)]
+
+
+@pytest.mark.parametrize("fetches", [2, 30])
+def test_fetches_that_differ_in_a_counter_are_one_page(fetches):
+    parts = [(prose(1, 60), f"Viewed {count} times") for count in range(fetches)]
+    assert texts_of(["<div>%s</div><div>%s</div>" % own for own in parts]) == list(map(" ".join, parts))
+
+
+def test_near_copies_keep_their_text_and_lose_the_template():
+    story = [prose(seed, 40) for seed in range(6)]
+    bodies = [story, [edited(story[0], {7}), *story[1:5], prose(7, 20)], *([prose(10 + n, 30)] for n in range(8))]
+    pages = ["".join(f"<div>{block}</div>" for block in (prose(50, 12), *body, prose(51, 60))) for body in bodies]
+    assert texts_of(pages) == list(map(" ".join, bodies))
+
+
+def test_intervals_count_the_pages_that_a_search_for_every_substring_finds():
+    draw, phrases = random.Random(0), [prose(seed, 2 + seed).split() for seed in range(8)]
+    pages = [[sum(draw.choices(phrases, k=3), []) for _ in range(3)] for _ in range(14)]
+    streams = [tuple(token for block in page for token in ("<p>", *block)) for page in [*pages, pages[0]]]
+    holders = defaultdict(set)
+    for stream in streams:
+        for start in range(len(stream)):
+            for end in range(start + 6, len(stream) + 1):
+                holders[stream[start:end]].add(stream)
+    expected = [
+        max((len(holders[stream[start:end]]) for end in range(start + 6, len(stream) + 1)), default=0)
+        for stream in streams
+        for start in range(len(stream))
+    ]
+    assert max(expected) > 5 and one_host(list(map(" ".join, streams))).pages_per_run().tolist() == expected

@@ -30,12 +30,11 @@ def test_order_and_common_prefixes_are_those_of_sorting(texts, shortest):
 
 
 @settings(max_examples=200)
-@given(TEXTS, st.integers(1, 9))
-def test_a_depth_ties_suffixes_that_begin_alike(texts, depth):
+@given(TEXTS)
+def test_equal_suffixes_have_the_rank_of_the_first_of_them(texts):
     data, bounds = raw_bytes(pa.array(texts))
-    beginnings = [suffix[:depth] for suffix in suffixes_of(texts)]
-    ranks = SuffixArray(data, room_left(bounds), depth=depth).ranks
-    assert ranks.tolist() == [sorted(beginnings).index(beginning) for beginning in beginnings]
+    suffixes = suffixes_of(texts)
+    assert SuffixArray(data, room_left(bounds)).ranks.tolist() == list(map(sorted(suffixes).index, suffixes))
 
 
 @settings(max_examples=300)
