@@ -3,12 +3,17 @@
 Every vector's distances to some pivots are computed once. By the triangle inequality, the largest difference
 between a query's and a candidate's distances to a pivot is a lower bound on their own distance, and so an upper
 bound on their inner product. Candidates are scored in the order of that bound until none can enter the top k.
+
+The same bound spares the shuffle. The vectors nearest to one pivot form a cell. A query searches its own cell first,
+and then travels only to the cells whose ranges of distances could still beat its kth score.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import as_numpy, bounds_of, list_array, owners, ranges
@@ -16,40 +21,44 @@ from afterbell.llm.frames import store
 
 PIVOT_SAMPLE = 2_048
 QUERIES_AT_ONCE, FIRST_STEP = 16, 64
-# Below this squared length, no inner product leaves the 64-bit integers.
-LONGEST_SQUARED = 2.0**62
-LOWEST = np.iinfo(np.int64).min
-HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+# Doubles hold every whole number below this, and are whole numbers above it.
+EXACT_DOUBLES = 2.0**52
+LONGS = np.iinfo(np.int64)
+PLACED = "vec_id long, vector array<double>, distances array<double>, cell long"
+HITS = "query_id long, vec_id long, score long, overflow long"
 
 
 def integer_vectors(vectors: DataFrame, scale: float = 1024, column: str = "embedding") -> DataFrame:
-    """`vec_id` and `vector`, with each component x as floor(`scale` * x).
+    """`vec_id` and `vector`, with each component x as floor(`scale` * x). A double holds that exactly at any size.
 
-    Rows take no part if the id or the vector is null, if a component is null or not finite, or if the vector is so
-    long that scores would not fit 64 bits. Of several vectors under one id, the greatest stands for it.
+    Rows take no part if the id or the vector is null, or if a component is null or not finite. Of several vectors
+    under one id, the greatest stands for it.
     """
-    scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    squared = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared < LONGEST_SQUARED))
+
+    def floored(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < EXACT_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.forall(column, lambda x: F.abs(x) < float("inf")))
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.max(F.transform(scaled, lambda x: F.floor(x))).alias("vector")
+        F.max(F.transform(column, floored)).alias("vector")
     )
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     lengths, values = as_numpy(pc.list_value_length(lists)), as_numpy(pc.list_flatten(lists))
-    matrix = np.zeros((len(lists), width), values.dtype)
+    matrix = np.zeros((len(lists), width))
     matrix[owners(bounds_of(lengths)), ranges(np.zeros_like(lengths), lengths)] = values
     return matrix
 
 
 def _distances(vectors: np.ndarray, pivot: np.ndarray) -> np.ndarray:
-    return np.linalg.norm((vectors - pivot).astype(float), axis=1)
+    return np.linalg.norm(vectors - pivot, axis=1)
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
     """The origin, which gives the Cauchy-Schwarz bound, then each time the vector farthest from all so far."""
-    pivots, nearest = [np.zeros(sample.shape[1], np.int64)], np.full(len(sample), np.inf)
+    pivots, nearest = [np.zeros(sample.shape[1])], np.full(len(sample), np.inf)
     while len(pivots) < min(count, len(sample) + 1):
         nearest = np.minimum(nearest, _distances(sample, pivots[-1]))
         pivots.append(sample[nearest.argmax()])
@@ -61,56 +70,104 @@ def _with_pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         for batch in batches:
             matrix = _matrix(batch["vector"], pivots.shape[1])
             table = np.column_stack([_distances(matrix, pivot) for pivot in pivots])
-            yield batch.append_column("distances", list_array(table.ravel(), np.arange(len(table) + 1) * len(pivots)))
+            distances = list_array(table.ravel(), np.arange(len(table) + 1) * len(pivots))
+            yield batch.append_column("distances", distances).append_column("cell", pa.array(table.argmin(axis=1)))
 
-    return vectors.mapInArrow(measure, "vec_id long, vector array<long>, distances array<double>")
+    return vectors.mapInArrow(measure, PLACED)
 
 
-def _score_bounds(query_table: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Upper bounds on the inner products, widened beyond any rounding error. The first pivot is the origin."""
-    gap = np.zeros((len(query_table), len(table)))
-    for asked, held in zip(query_table.T, np.ascontiguousarray(table.T)):
-        np.maximum(gap, np.abs(asked[:, None] - held), out=gap)
-    slack = 1 + 1e-9 * max(query_table.max(), table.max()) ** 2
-    return (query_table[:, :1] ** 2 + table[:, 0] ** 2 - gap**2) / 2 + slack
+def _score_bounds(query_table: np.ndarray, nearest: np.ndarray, farthest: np.ndarray | None = None) -> np.ndarray:
+    """Upper bounds on the inner products, widened beyond any rounding error. The first pivot is the origin.
+
+    A candidate is a vector with its distances to the pivots, or a cell with the `nearest` and `farthest` of them.
+    """
+    top, gap = nearest if farthest is None else farthest, np.zeros((len(query_table), len(nearest)))
+    for asked, low, high in zip(query_table.T[:, :, None], np.ascontiguousarray(nearest.T), top.T):
+        np.maximum(gap, np.abs(asked - low) if farthest is None else np.maximum(low - asked, asked - high), out=gap)
+    slack = 1 + 1e-9 * max(query_table.max(), top.max(initial=0)) ** 2
+    return np.nan_to_num((query_table[:, :1] ** 2 + top[:, 0] ** 2 - gap**2) / 2 + slack, nan=np.inf)
+
 
+def _exact_scores(vectors: np.ndarray, query: np.ndarray, is_large: bool) -> np.ndarray:
+    whole = np.frompyfunc(int, 1, 1)
+    return whole(vectors) @ whole(query) if is_large else (vectors @ query).astype(np.int64)
 
-def eliminate(query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The candidates that had to be scored, and their scores. Those with a bound of minus infinity never are."""
-    order = np.argsort(-bounds)[: np.isfinite(bounds).sum()]
-    scores, needed = np.zeros(0, np.int64), len(order)
+
+def eliminate(
+    query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int, is_large: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates that had to be scored, and their scores. Those with a bound of minus infinity never are.
+
+    If a product `is_large` enough for doubles to round it, the scores are Python integers.
+    """
+    order = np.argsort(-bounds)[: np.count_nonzero(bounds > -np.inf)]
+    scores, needed = np.zeros(0, object if is_large else np.int64), len(order)
     while len(scores) < needed:
         chosen = order[len(scores) : min(needed, max(FIRST_STEP, k, 4 * len(scores)))]
-        scores = np.append(scores, vectors[chosen] @ query)
+        scores = np.append(scores, _exact_scores(vectors[chosen], query, is_large))
         if len(scores) >= k:
-            needed = min(needed, np.count_nonzero(bounds >= np.partition(scores, -k)[-k]))
+            needed = min(needed, np.count_nonzero(bounds >= float(np.partition(scores, -k)[-k])))
     return order[: len(scores)], scores
 
 
-def _search_block(asking: pa.Table, held: pa.Table, k: int, width: int, pivots: int) -> pa.Table:
-    if not len(asking) or not len(held):
-        return HITS.empty_table()
-    query_ids, ids = as_numpy(asking["vec_id"]), as_numpy(held["vec_id"])
+def _search_block(asking: pa.Table, held: pa.Table, k: int, pivots: int, width: int) -> pa.Table:
+    """Each query's best `k` that could reach its `bar`. A score beyond 64 bits has its sign as `overflow`."""
+    query_ids, ids, bars = as_numpy(asking["vec_id"]), as_numpy(held["vec_id"]), as_numpy(asking["bar"])
     queries, vectors = _matrix(asking["vector"], width), _matrix(held["vector"], width)
     query_table, table = _matrix(asking["distances"], pivots), _matrix(held["distances"], pivots)
-    hits = []
+    is_large, hits = ~(query_table[:, 0] * table[:, 0].max(initial=0) < EXACT_DOUBLES), [np.zeros((4, 0), np.int64)]
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         for place, bounds in enumerate(_score_bounds(query_table[first : first + QUERIES_AT_ONCE], table), first):
-            bounds[ids == query_ids[place]] = -np.inf
-            scored, scores = eliminate(queries[place], vectors, bounds, k)
-            leading = scores >= (np.partition(scores, -k)[-k] if len(scores) > k else LOWEST)
+            bounds[(ids == query_ids[place]) | (bounds < bars[place])] = -np.inf
+            scored, scores = eliminate(queries[place], vectors, bounds, k, is_large[place])
+            leading = scores >= np.partition(scores, -k)[-k] if len(scores) > k else slice(None)
             found, scores = ids[scored[leading]], scores[leading]
             best = np.lexsort((found, -scores))[:k]
-            hits.append(np.stack([np.full(len(best), query_ids[place]), found[best], scores[best]]))
-    return pa.Table.from_arrays(list(np.concatenate(hits, axis=1)), schema=HITS)
+            fitted = scores[best].clip(LONGS.min, LONGS.max)
+            columns = np.full(len(best), query_ids[place]), found[best], fitted, np.sign(scores[best] - fitted)
+            hits.append(np.array(columns, np.int64))
+    return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score", "overflow"])
+
+
+def _cell_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("cell").count().collect())
+
 
+def _in_tiles(rows: DataFrame, own: Mapping[int, int], other: Mapping[int, int], block_rows: int) -> DataFrame:
+    """Each row in its `own_block` of its cell, once for each `other_block` that the other side has in that cell."""
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    def blocks(sizes: Mapping[int, int]) -> Column:
+        per_cell = [-(-sizes.get(cell, 0) // block_rows) for cell in range(max([0, *own, *other]) + 1)]
+        return F.get(F.lit(per_cell), F.col("cell").cast("int")).cast("long")
 
+    placed = rows.where(blocks(other) > 0).withColumn("own_block", F.pmod(F.xxhash64("vec_id"), blocks(own)))
+    return placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+def _cell_ranges(vectors: DataFrame, pivots: int) -> pa.Table:
+    """Each `cell` with its `size`, and its vectors' `nearest` and `farthest` distance to each pivot."""
+    nearest, farthest = (F.array(*(pick(F.col("distances")[n]) for n in range(pivots))) for pick in (F.min, F.max))
+    ranges = F.count("*").alias("size"), nearest.alias("nearest"), farthest.alias("farthest")
+    return vectors.groupBy("cell").agg(*ranges).toArrow()
+
+
+def _to_other_cells(queries: DataFrame, ranges: pa.Table, pivots: int) -> DataFrame:
+    """Each query once for each `cell` but its own in which a vector might reach its `bar`."""
+    cells, spans = as_numpy(ranges["cell"]), [_matrix(ranges[name], pivots) for name in ("nearest", "farthest")]
+
+    def route(batches):
+        for batch in batches:
+            promising = _score_bounds(_matrix(batch["distances"], pivots), *spans) >= as_numpy(batch["bar"])[:, None]
+            query, cell = np.nonzero(promising & (cells != as_numpy(batch["cell"])[:, None]))
+            yield batch.append_column("cells", list_array(cells[cell], np.searchsorted(query, range(len(batch) + 1))))
+
+    routed = queries.mapInArrow(route, f"{PLACED}, bar double, cells array<long>")
+    return routed.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def top_k_inner_products(
@@ -119,25 +176,32 @@ def top_k_inner_products(
     """For each query, the `k` highest-scoring `vectors` with another id: `query_id`, `rank` from 1, `vec_id`, `score`.
 
     Both tables are as `integer_vectors` gives them. Ties go to the smaller id, a shorter vector is filled with
-    zeros, and a query with fewer than `k` candidates gets them all. Both sides are dealt by id into blocks of about
-    `block_rows`, and each block of queries meets each block of vectors in a task, so neither side is broadcast and
-    equal vectors do not pile up. The pivots come from a sample of `PIVOT_SAMPLE` rows and bear on speed alone.
+    zeros, and a query with fewer than `k` candidates gets them all. Vectors of any length take part; only a score
+    that is among the best and does not fit 64 bits is an error.
+
+    Within a cell, both sides are dealt by id into blocks of about `block_rows`, and each block of its queries meets
+    each block of its vectors in a task, so neither side is broadcast and equal vectors do not pile up. The pivots come
+    from a sample of `PIVOT_SAMPLE` rows and bear on speed alone. Vectors without clusters leave little to rule out.
     """
-    queries, vectors = (store(side.select("vec_id", "vector")) for side in (queries, vectors))
-    sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, vectors)]
-    query_blocks, vector_blocks = (max(1, -(-count // block_rows)) for count, _ in sizes)
-    width = max(1, *(longest or 0 for _, longest in sizes))
+    queries, vectors = (side.select("vec_id", F.col("vector").cast("array<double>")) for side in (queries, vectors))
+    queries, vectors = store(queries), store(vectors)
+    width = queries.union(vectors).agg(F.max(F.size("vector"))).first()[0] or 1
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()["vector"]
     chosen = _far_apart(_matrix(sample, width), pivots)
-
-    def placed(side: DataFrame, query_block: Column, vector_block: Column) -> GroupedData:
-        cell = query_block.alias("query_block"), vector_block.alias("vector_block")
-        return _with_pivot_table(side, chosen).select("*", *cell).groupBy("query_block", "vector_block")
-
-    asking = placed(queries, _own_block(query_blocks), _every_block(vector_blocks))
-    held = placed(vectors, _every_block(query_blocks), _own_block(vector_blocks))
-    hits = asking.cogroup(held).applyInArrow(
-        lambda left, right: _search_block(left, right, k, width, len(chosen)), "query_id long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries, vectors = (store(_with_pivot_table(side, chosen)) for side in (queries, vectors))
+    ranges = _cell_ranges(vectors, len(chosen))
+    held_sizes = dict(zip(ranges["cell"].to_pylist(), ranges["size"].to_pylist()))
+
+    def search(asking: DataFrame) -> DataFrame:
+        sizes = _cell_sizes(asking)
+        left = _in_tiles(asking, sizes, held_sizes, block_rows).groupBy("cell", "own_block", "other_block")
+        right = _in_tiles(vectors, held_sizes, sizes, block_rows).groupBy("cell", "other_block", "own_block")
+        return left.cogroup(right).applyInArrow(lambda one, other: _search_block(one, other, k, *chosen.shape), HITS)
+
+    at_home = store(_best(search(queries.withColumn("bar", F.lit(-np.inf))), k))
+    kth = at_home.where((F.col("rank") == k) & (F.col("overflow") >= 0))
+    barred = queries.join(kth.selectExpr("query_id AS vec_id", "double(score) AS bar"), "vec_id", "left")
+    abroad = search(store(_to_other_cells(barred.fillna(-np.inf, ["bar"]), ranges, len(chosen))))
+    too_large = F.format_string("the score of %d with %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(too_large))
+    return _best(at_home.drop("rank").union(abroad), k).select("query_id", "rank", "vec_id", score.alias("score"))

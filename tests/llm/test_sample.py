@@ -10,11 +10,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from afterbell.llm import queries, tokens
+from afterbell.llm import extraction, queries, tokens
 from tests.comparing import assert_same_table, run_sql
-from tests.llm import test_manifest, test_near_duplicates, test_repetition, test_substrings
+from tests.llm import test_manifest, test_near_duplicates, test_repetition, test_search, test_substrings
 from tests.llm.corpus import same_rows
 
 pytestmark = pytest.mark.sample
@@ -57,10 +58,19 @@ def test_repetition_counts(spark, sample_data, texts):
     assert all(found[row[0]] == test_repetition.brute_force(*row)[:6] for row in texts if len(row[1]) < 700)
 
 
-def test_extraction_gives_the_articles(spark, sample_data):
-    def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+def article(page):
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+
+
+def test_the_articles_are_found_when_no_element_or_class_names_them(spark, larger_sample_data):
+    pages = queries.read_table(spark, larger_sample_data, "pages")
+    plain = F.regexp_replace("html", r"<(/?)(?:article|nav|footer|div|h1)\b[^>]*>", "<$1div>")
+    found = extraction.extract_main_text(pages.withColumn("html", plain))
+    texts = dict(found.select("page_id", "text").collect())
+    assert np.mean([texts[row.page_id] == article(row.html) for row in pages.collect()]) > 0.9
+
 
+def test_extraction_gives_the_articles(spark, sample_data):
     pages = queries.read_table(spark, sample_data, "pages").collect()
     expected = [(row.page_id, row.url, article(row.html), len(article(row.html))) for row in pages]
     assert same_rows([row[:4] for row in queries.extract_pages(spark, sample_data).collect()], expected)
@@ -89,3 +99,8 @@ def test_queries_agree_with_their_sql(spark, sample_data, query, sql):
 def test_the_manifest_of_all_documents(spark, sample_data):
     expected = test_manifest.brute_force(queries.read_table(spark, sample_data, "documents").collect())
     assert same_rows(test_manifest.entries(queries.document_manifest(spark, sample_data)), expected)
+
+
+def test_nearest_embeddings(spark, sample_data):
+    rows = queries.read_table(spark, sample_data, "embeddings").select("vec_id", "embedding").collect()
+    assert same_rows(queries.nearest_embeddings(spark, sample_data).collect(), test_search.brute_force(rows, 100))

@@ -2,11 +2,33 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from afterbell.llm import search
 from tests.llm.corpus import same_rows, with_clashes
 
 
+def brute_force(rows, every, k=10):
+    exact, expected = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in rows}, []
+    width = max(map(len, exact.values()))
+    exact = {vec_id: vector + [0] * (width - len(vector)) for vec_id, vector in exact.items()}
+    for query in (vec_id for vec_id in exact if vec_id % every == 0):
+        scores = sorted((-math.sumprod(exact[query], exact[other]), other) for other in exact if other != query)
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], 1)]
+    return expected
+
+
+def searched(spark, rows, every, **options):
+    whole = search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    return search.top_k_inner_products(whole.where(f"vec_id % {every} = 0"), whole, **options).collect()
+
+
+def clustered(count):
+    draw = np.random.default_rng(0)
+    centres = 1000 * draw.normal(size=(30, 64))
+    return (centres[draw.integers(30, size=count)] + draw.normal(0, 50, (count, 64))).astype(int)
+
+
 @pytest.mark.parametrize(("count", "block_rows"), [(400, 64), (3, 8192)])
 def test_results_are_those_of_scoring_every_row(spark, count, block_rows):
     draw = np.random.default_rng(0)
@@ -16,28 +38,36 @@ def test_results_are_those_of_scoring_every_row(spark, count, block_rows):
         *((1000 + copy, vectors[0]) for copy in range(count // 20)),
         (2000, []),
         (2001, [-0.0001, 2.0]),
+        (2002, [3e6]),
+        (2003, [2.0**37, 1.0]),
     ]
-    unusable = [
-        (3000, None), (3001, [1.0, None]), (3002, [math.nan]), (3003, [-math.inf]), (3004, [3e38]), (None, [9.0])
-    ]
+    unusable = [(3000, None), (3001, [1.0, None]), (3002, [math.nan]), (3003, [-math.inf]), (None, [9.0])]
     table = with_clashes(spark.createDataFrame([*usable, usable[1], *unusable], "vec_id long, embedding array<float>"))
     whole = search.integer_vectors(table)
     found = search.top_k_inner_products(whole.where("vec_id % 5 = 0"), whole, block_rows=block_rows).collect()
+    assert same_rows(found, brute_force(usable, 5))
+
 
-    exact, expected = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in usable}, []
-    for query in (vec_id for vec_id in exact if vec_id % 5 == 0):
-        scores = sorted(
-            (-sum(a * b for a, b in zip(exact[query], exact[other])), other) for other in exact if other != query
-        )
-        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(scores[:10], 1)]
-    assert same_rows(found, expected)
+def test_only_a_reported_score_beyond_64_bits_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0**42, 2.0**120]), (2, [-(2.0**120), 1.0]), (3, [0.5, 2.0**100])]
+    assert same_rows(searched(spark, rows, 5, k=2), brute_force(rows, 5, k=2))
+    with pytest.raises(PySparkException, match="score of 0 with 2 does not fit"):
+        searched(spark, rows, 5, k=3)
+
+
+def test_shuffled_rows_follow_the_size_of_clustered_vectors(spark, monkeypatch):
+    shuffled, in_tiles = [], search._in_tiles
+    monkeypatch.setattr(search, "_in_tiles", lambda *given: shuffled.append(in_tiles(*given)) or shuffled[-1])
+    for count in (750, 3000):
+        shuffled.clear()
+        rows = list(enumerate((clustered(count) / 1024).tolist()))
+        assert same_rows(searched(spark, rows, 5, block_rows=64), brute_force(rows, 5))
+        # If every block of queries met every block of vectors, there would be 5 and 19 rows for each vector.
+        assert sum(side.count() for side in shuffled) < 3 * count
 
 
 def test_pivots_spare_most_candidates_of_clustered_vectors():
-    draw = np.random.default_rng(0)
-    vectors = (
-        1000 * draw.normal(size=(30, 64))[draw.integers(30, size=6000)] + draw.normal(0, 50, (6000, 64))
-    ).astype(int)
+    vectors = clustered(6000)
     table = np.column_stack([search._distances(vectors, pivot) for pivot in search._far_apart(vectors[:500], 32)])
     bounds = search._score_bounds(table[:5], table)
     assert (bounds >= vectors[:5] @ vectors.T).all()
