@@ -3,23 +3,26 @@
 Equal sets become one node first. Each bucket then proposes a star: its members against one centre, so a bucket
 of any size costs one comparison per member. A star can miss a link between two of its spokes. The few buckets
 whose spokes end up in different groups therefore get further stars, around those spokes alone that an exact
-bound cannot rule out. The result is what comparing all pairs of every bucket would give.
+bound cannot rule out. The result is what comparing all pairs of every bucket would give, but those pairs are never
+formed as rows: the bound is evaluated on short bitmaps, in tiles of a fixed size.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm import minhash
-from afterbell.llm.arrays import list_array, scramble, sums
-from afterbell.llm.frames import Columns, Workspace, describe_texts, store
+from afterbell.llm.arrays import as_numpy, list_array, run_bounds, run_starts, scramble, sums
+from afterbell.llm.frames import Columns, Workspace, describe_texts, map_groups, store
 from afterbell.operators.components import connected_components
 from afterbell.sources.scratch import broadcast_if_small
 
 BITMAP_WORDS = 16
+TILE_NODES = 1_024
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class Similarity:
     bands: int = 32
     band_rows: int = 4
 
-    def links(self, overlap: Column, size: Column, other_size: Column) -> Column:
+    def links[Numbers: (Column, np.ndarray)](self, overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
@@ -129,19 +132,64 @@ def _contenders(disputed: DataFrame, sets: DataFrame, rule: Similarity, work: Wo
     return disputed.join(reach, "node").where(100 * F.col("reach") >= rule.percent * F.col("n_shingles"))
 
 
+def _possible_links(batch: pa.RecordBatch, rule: Similarity) -> Columns:
+    """In each tile, the spokes of each centre that the bound leaves: a pair once, however many tiles have it."""
+    nodes, roots, sizes, reach = (as_numpy(batch[name]) for name in ("node", "root", "n_shingles", "reach"))
+    is_centre, is_outsider = as_numpy(batch["is_centre"]), as_numpy(batch["is_outsider"])
+    bitmaps = as_numpy(batch["bitmap"].flatten()).view(np.uint64).reshape(-1, BITMAP_WORDS).T
+    # Two nodes that link differ in no more bits than their slacks add up to.
+    slack = (reach - 2 * rule.percent * sizes // (100 + rule.percent)).astype(np.int32)
+    found, bounds = [], run_bounds(run_starts(as_numpy(batch["tile"])))
+    for rows in map(np.arange, bounds, bounds[1:]):
+        spokes, centres = rows[~is_centre[rows]], rows[is_centre[rows]]
+        differing = np.zeros((len(spokes), len(centres)), np.uint16)
+        for words in bitmaps:
+            differing += np.bitwise_count(words[spokes, None] ^ words[centres])
+        close = np.nonzero(differing <= slack[spokes, None] + slack[centres])
+        spoke, centre = spokes[close[0]], centres[close[1]]
+        unflipped = (reach[spoke] + reach[centre] - differing[close]) // 2
+        possible = rule.links(np.min([reach[spoke], reach[centre], unflipped], axis=0), sizes[spoke], sizes[centre])
+        once = ~is_outsider[spoke] | (roots[spoke] < roots[centre])
+        found.append(np.stack((nodes[spoke], nodes[centre]))[:, possible & once])
+    return dict(zip(("node", "centre"), np.unique(np.concatenate(found, axis=1), axis=1)))
+
+
+def _tiles(contenders: DataFrame, work: Workspace) -> DataFrame:
+    """Each bucket as tiles in which about `TILE_NODES` contenders meet as many centres, so no bucket is a hot key.
+
+    The centres are the outsiders: the contenders outside the bucket's largest group.
+    """
+    largest, total = F.max(F.struct("count", "root")), F.sum("count")
+    grid = (
+        contenders.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            largest["root"].alias("largest"),
+            F.ceil(total / TILE_NODES).alias("spoke_parts"),
+            F.ceil((total - largest["count"]) / TILE_NODES).alias("centre_parts"),
+        )
+    )
+    ranked = _with_summary(contenders, grid.where(F.col("centre_parts") > 0), "bucket", work)
+
+    def seats(is_centre: bool, own_parts: str, other_parts: str) -> Column:
+        def seat(other: Column) -> Column:
+            parts = F.pmod(F.xxhash64("node"), own_parts), other
+            tile = F.xxhash64("bucket", *(parts[::-1] if is_centre else parts))
+            return F.struct(tile.alias("tile"), F.lit(is_centre).alias("is_centre"))
+
+        return F.transform(F.sequence(F.lit(0), F.col(other_parts) - 1), seat)
+
+    as_spoke, as_centre = seats(False, "spoke_parts", "centre_parts"), seats(True, "centre_parts", "spoke_parts")
+    is_outsider = F.col("root") != F.col("largest")
+    seated = F.inline(F.when(is_outsider, F.concat(as_spoke, as_centre)).otherwise(as_spoke))
+    return ranked.select("node", "root", "n_shingles", "reach", "bitmap", is_outsider.alias("is_outsider"), seated)
+
+
 def _further_stars(contenders: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
-    """Each contender outside its bucket's largest group as a centre for the contenders of other groups."""
-    groups = contenders.groupBy("bucket", "root").count()
-    largest = groups.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    ranked = _with_summary(contenders, largest, "bucket", work)
-    outsiders = work.store(ranked.where(F.col("root") != F.col("largest")))
-    described = ("root", "n_shingles", "reach", "bitmap")
-    centres = outsiders.select("bucket", "largest", F.col("node").alias("centre"), F.struct(*described).alias("other"))
-    once = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("other.root"))
-    differing = sum(F.bit_count(F.col("bitmap")[n].bitwiseXOR(F.col("other.bitmap")[n])) for n in range(BITMAP_WORDS))
-    overlap = F.least("reach", "other.reach", (F.col("reach") + F.col("other.reach") - differing) / 2)
-    possible = rule.links(overlap, F.col("n_shingles"), F.col("other.n_shingles"))
-    return contenders.join(centres, "bucket").where(once & possible)
+    """Each outsider of a bucket as a `centre`, with each `node` of another group to which it might link."""
+    tiles = _tiles(contenders, work)
+    return map_groups(tiles, "tile", lambda batch: _possible_links(batch, rule), "node long, centre long")
 
 
 def _linked_roots(documents: DataFrame, nodes: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:

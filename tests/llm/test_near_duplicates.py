@@ -3,8 +3,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from afterbell.llm import minhash
+from afterbell.llm import minhash, near_duplicates
 from afterbell.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, edited, odd_rows, prose, same_rows, words_of
 
@@ -58,7 +59,8 @@ def test_links_between_spokes_are_found_when_the_centre_misses_them(spark):
     assert same_rows([row[:3] for row in found], components(rows, lambda a, b: buckets[a] == buckets[b]))
 
 
-def test_a_crowd_of_variants_around_the_threshold_is_grouped_exactly(spark):
+def test_a_crowd_of_variants_around_the_threshold_is_grouped_exactly(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 16)
     draw, base = random.Random(0), prose(1, 150).split(" ")
     rows = []
     for number in range(150):
@@ -69,6 +71,30 @@ def test_a_crowd_of_variants_around_the_threshold_is_grouped_exactly(spark):
     assert same_rows([row[:3] for row in near_duplicate_groups(documents(spark, rows)).collect()], expected)
 
 
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_pairs_follow_the_documents_and_their_true_links(spark, monkeypatch, count):
+    draw, rows, intact = random.Random(0), [], np.ones((count, 146), np.float32)
+    for number in range(count):
+        places = draw.sample(range(150), 4)
+        rows.append((number, " ".join(f"own{number}at{n}" if n in places else f"word{n}" for n in range(150))))
+        for place in places:
+            intact[number, max(0, place - 4) : place + 1] = 0
+    links, group = np.argwhere(np.triu(175 * (intact @ intact.T) >= 75 * 2 * 146, 1)), np.arange(count)
+    for pair in links:
+        group[group == group[pair].max()] = group[pair].min()
+
+    pairs, confirmed = [], near_duplicates._confirmed
+
+    def counted(candidates, *more):
+        pairs.append(candidates.count())
+        return confirmed(candidates, *more)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    found = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id").collect()
+    assert len(links) and sorted(found) == list(enumerate(group))
+    assert len(pairs) == 2 and sum(pairs) < Similarity.bands * (count + len(links))
+
+
 def test_densified_signatures_estimate_similarity_even_for_small_sets():
     texts = [
         " ".join(f"{seed}w{number}" for number in range(start, start + 10)) for seed in range(200) for start in (0, 2)
