@@ -9,11 +9,13 @@ array is built only where it can tell something, and in independent parts:
 3. What is left are different stretches around one seed. That text is highly repetitive, and prefix-free parsing
    sorts its suffixes, which puts equal windows side by side.
 
-A seed that is found in very many settings, like a stock phrase, would overload its task. A sample names such
-seeds beforehand and their windows travel singly. The sample affects the balance only, never the result.
+A common seed would overload its task, so a sample names such seeds beforehand. The copies of their stretches are
+reduced to the earliest by an aggregate first. If a seed is also found in very many settings, like a stock phrase, its
+windows travel singly. The sample affects the balance only, never the result.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,20 +38,33 @@ from afterbell.llm.arrays import (
 )
 from afterbell.llm.frames import Columns, Workspace, map_batches, map_groups, store, with_kept
 from afterbell.llm.prefix_free import RollingHash, equal_windows
+from afterbell.sources.scratch import broadcast_if_small
 
 CHUNK_BITS = 16
 SAMPLE_SHARE = 0.02
-HOT_SEED_SETTINGS = 100
+# In the sample: the occurrences that make a seed common, and the different stretches that have it split.
+HOT_SEED_OCCURRENCES = HOT_SEED_SETTINGS = 16
 MOST_HOT_SEEDS = 1_000_000
 SORTED_BYTES = 1 << 20
 
 DOCUMENT = ["doc", "variant"]
 SPAN = "doc long, variant long, start int, windows int"
-STRETCH = f"{SPAN}, seed long, digest long"
+STRETCH = f"{SPAN}, seed long, digest long, is_common boolean"
 FETCHED = f"{SPAN}, seed long, bytes binary"
 CLEANED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
+class HotSeeds(NamedTuple):
+    """Sorted seeds: those that occur often, and those of them that occur in many different stretches."""
+
+    common: np.ndarray = np.zeros(0, np.uint64)
+    varied: np.ndarray = np.zeros(0, np.uint64)
+
+
+def _among(seeds: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    return np.searchsorted(listed, seeds, "right") > np.searchsorted(listed, seeds)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     done = 1
     while done < width:
@@ -59,15 +74,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _stretches(data: np.ndarray, bounds: np.ndarray, width: int, hot: np.ndarray) -> np.ndarray:
-    """Rows of position, number of windows, seed and digest, which together hold every window of the texts."""
+def _stretches(data: np.ndarray, bounds: np.ndarray, width: int, hot: HotSeeds) -> np.ndarray:
+    """Rows of position, number of windows, seed, digest and a mark for common seeds. They hold every window."""
     seed_bytes, chunk = max(1, 2 * width // 5), (1 << CHUNK_BITS) - width
     rolling = RollingHash(1 << CHUNK_BITS)
     places, low_bits = np.arange(1 << CHUNK_BITS, dtype=np.uint64), np.uint64(CHUNK_BITS)
     whole = np.ones(len(data), bool)
     tails = np.minimum(np.diff(bounds), width - 1)
     whole[ranges(bounds[1:] - tails, tails)] = False
-    found = [np.zeros((4, 0), np.int64)]
+    found = [np.zeros((5, 0), np.int64)]
     for first in range(0, len(data) - width + 1, chunk):
         prefixes = rolling.prefixes(data[first : first + chunk + width - 1])
         hashes = rolling.of_windows(prefixes, seed_bytes)
@@ -76,12 +91,13 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, width: int, hot: np.ndarray
         inside = whole[first + runs[:-1]]
         starts, windows = runs[:-1][inside], np.diff(runs)[inside]
         seeds = hashes[(least[starts] & places[-1]).astype(np.int64)]
-        split = np.searchsorted(hot, seeds, "right") > np.searchsorted(hot, seeds)
+        split = _among(seeds, hot.varied)
         parts = np.where(split, windows, 1)
+        common = np.repeat(_among(seeds, hot.common), parts)
         starts, windows = ranges(starts, parts), np.repeat(np.where(split, 1, windows), parts)
         digests = rolling.of_spans(prefixes, starts, starts + windows + width - 1)
         seeds = np.where(np.repeat(split, parts), digests, np.repeat(seeds, parts))
-        found.append(np.stack([first + starts, windows, seeds.view(np.int64), digests.view(np.int64)]))
+        found.append(np.stack([first + starts, windows, seeds.view(np.int64), digests.view(np.int64), common]))
     return np.concatenate(found, axis=1)
 
 
@@ -101,12 +117,12 @@ def _shared(keys: np.ndarray) -> np.ndarray:
     return ~(opens & np.roll(opens, -1))
 
 
-def _survey(width: int, hot: Callable[[], np.ndarray]) -> Callable[[pa.RecordBatch], Columns]:
+def _survey(width: int, hot: Callable[[], HotSeeds]) -> Callable[[pa.RecordBatch], Columns]:
     """Each distinct stretch of a batch once; its later copies are settled at once and have no seed."""
 
     def survey(batch):
         data, bounds = raw_bytes(batch["bytes"])
-        positions, windows, seeds, digests = _stretches(data, bounds, width, hot())
+        positions, windows, seeds, digests, common = _stretches(data, bounds, width, hot())
         docs, variants = (as_numpy(batch[name]) for name in DOCUMENT)
         row = np.searchsorted(bounds, positions, "right") - 1
         first, later = np.ones(len(row), bool), np.zeros(len(row), bool)
@@ -126,17 +142,31 @@ def _survey(width: int, hot: Callable[[], np.ndarray]) -> Callable[[pa.RecordBat
             "windows": np.append(windows[first], ends - starts),
             "seed": pa.array(np.append(seeds[first], settled), mask=no_seed),
             "digest": pa.array(np.append(digests[first], settled), mask=no_seed),
+            "is_common": np.append(common[first] == 1, np.zeros(len(settled), bool)),
         }
 
     return survey
 
 
-def _hot_seeds(texts: DataFrame, width: int) -> np.ndarray:
-    survey = _survey(width, lambda: np.zeros(0, np.uint64))
-    sampled = map_batches(texts.sample(SAMPLE_SHARE, seed=0), survey, STRETCH, "bytes").dropna()
-    settings = sampled.groupBy("seed").agg(F.count_distinct("digest").alias("settings"))
-    hot = settings.where(F.col("settings") >= HOT_SEED_SETTINGS).orderBy(F.desc("settings")).limit(MOST_HOT_SEEDS)
-    return np.sort(as_numpy(hot.toArrow()["seed"]).view(np.uint64))
+def _hot_seeds(texts: DataFrame, width: int) -> HotSeeds:
+    """At most `MOST_HOT_SEEDS` seeds. Any other has at most that small a share of all stretches."""
+
+    def stretches(batch):
+        return dict(zip(("seed", "digest"), _stretches(*raw_bytes(batch["bytes"]), width, HotSeeds())[2:]))
+
+    sampled = map_batches(texts.sample(SAMPLE_SHARE, seed=0), stretches, "seed long, digest long", "bytes")
+    counts = sampled.groupBy("seed").agg(F.count("*").alias("found"), F.count_distinct("digest").alias("settings"))
+    hot = counts.where(F.col("found") >= HOT_SEED_OCCURRENCES).orderBy(F.desc("found")).limit(MOST_HOT_SEEDS).toArrow()
+    seeds = as_numpy(hot["seed"]).view(np.uint64)
+    return HotSeeds(np.sort(seeds), np.sort(seeds[as_numpy(hot["settings"]) >= HOT_SEED_SETTINGS]))
+
+
+def _first_copies(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest copy of each stretch, and the spans of all later ones. No task sees all copies of a stretch."""
+    place = F.struct(*DOCUMENT, "start", "windows")
+    earliest = broadcast_if_small(stretches.groupBy("seed", "digest").agg(F.min(place).alias("earliest")))
+    later = stretches.join(earliest, ["seed", "digest"]).where(place > F.col("earliest"))
+    return earliest.select("earliest.*", "seed", "digest"), later.select(*DOCUMENT, "start", "windows")
 
 
 def _compare_stretches(batch: pa.RecordBatch) -> Columns:
@@ -233,8 +263,10 @@ def remove_repeated_substrings(
     with Workspace(documents.sparkSession) as work:
         stretches = work.store(map_batches(texts.drop("row"), _survey(width, lambda: hot.value), STRETCH, "bytes"))
         settled = F.col("seed").isNull()
-        compared = map_groups(stretches.where(~settled), "seed", _compare_stretches, f"{SPAN}, seed long")
-        findings = store(compared.union(stretches.where(settled).drop("digest")))
+        earliest, later = _first_copies(stretches.where("is_common").drop("is_common"))
+        rest = stretches.where(~F.col("is_common")).drop("is_common")
+        compared = map_groups(rest.where(~settled).union(earliest), "seed", _compare_stretches, f"{SPAN}, seed long")
+        findings = store(compared.union(rest.where(settled).drop("digest")).unionByName(later, True))
 
     # Both joins take the same columns of the texts, so that one shuffle serves them.
     to_fetch = F.collect_list(F.struct("start", "windows", "seed")).alias("wanted")

@@ -54,10 +54,26 @@ def test_removal_is_that_of_brute_force(spark, width):
 def test_splitting_common_seeds_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(substrings, "SAMPLE_SHARE", 0.7)
     monkeypatch.setattr(substrings, "HOT_SEED_SETTINGS", 2)
+    monkeypatch.setattr(substrings, "HOT_SEED_OCCURRENCES", 2)
     table = documents(spark, planted())
     assert same_rows(cleaned(table, 100), brute_force(table, 100))
 
 
+def test_a_passage_in_every_document_makes_no_large_group(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SAMPLE_SHARE", 1.0)
+    largest, map_groups = [], substrings.map_groups
+
+    def measured(rows, key, *more):
+        largest.append(rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0)
+        return map_groups(rows, key, *more)
+
+    monkeypatch.setattr(substrings, "map_groups", measured)
+    rows = [(seed, f"{prose(seed + 10, 20)} {prose(2, 55)} {prose(seed + 500, 20)}") for seed in range(200)]
+    table = documents(spark, rows).repartition(24)
+    assert same_rows(cleaned(table, 100), brute_force(table, 100))
+    assert len(largest) == 2 and max(largest) < substrings.HOT_SEED_SETTINGS
+
+
 def test_remnants_of_a_cut_character_leave_the_text(spark):
     table = documents(spark, [(1, "abcdä"), (2, "xabcdöy")])
     texts = substrings.remove_repeated_substrings(table, 5, as_text=True).select("doc_id", "kept")
