@@ -1,5 +1,6 @@
 """The Spark steps that the operators share."""
 
+import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Self
 
@@ -142,9 +143,13 @@ def map_groups(
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def in_steps(batch):
+        step = max(1, len(batch) * batch_bytes // (2 * batch.nbytes + 1))
+        return (batch.slice(start, step) for start in range(0, len(batch), step))
+
     def run(batches):
         pending, size = [], 0
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(in_steps, batches)):
             pending.append(batch)
             size += batch.nbytes
             if size >= batch_bytes:
