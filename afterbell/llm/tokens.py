@@ -16,13 +16,15 @@ from afterbell.llm.words import Words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 2_000_000
 WORDS_PER_CALL = 10_000
-ENCODED_BYTES = 4 << 20
+# Each batch is looked up in the whole cache, so the two keep this proportion.
+BATCH_BYTES_PER_CACHED_WORD = 2
 
 
 class Encoder:
     """A tokenizer. If it drops white space, each distinct word is encoded once and remembered."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
+        self._cached_words = cached_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -52,7 +54,7 @@ class Encoder:
         if not self._by_word:
             encoded = [np.array(self._plain(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-        if len(self._words) > CACHED_WORDS:
+        if len(self._words) > self._cached_words:
             self._forget()
         words = Words(texts)
         # Looking the cache up in the batch hashes the smaller of the two.
@@ -67,7 +69,11 @@ class Encoder:
 
 
 def cut_into_pieces(
-    documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer_path: str | None = None
+    documents: DataFrame,
+    window: int = 4096,
+    end_id: int = 2,
+    tokenizer_path: str | None = None,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Encode each whole `text`, append `end_id`, and cut the ids only where they exceed `window`.
 
@@ -76,7 +82,8 @@ def cut_into_pieces(
     a document of its own, even if it repeats another or has a null id.
 
     `tokenizer_path` names a file of the `tokenizers` library, by default in the folder `TOKENIZER_DIR`.
-    Executors are sent its content and need no copy.
+    Executors are sent its content and need no copy. Each worker remembers the ids of `cached_words` words, which
+    trades memory for time and changes no result.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
@@ -85,7 +92,7 @@ def cut_into_pieces(
         # A Python worker keeps its copy of a broadcast from task to task, and with it the remembered words.
         own = shared.value
         if "encoder" not in own:
-            own["encoder"] = Encoder(own["definition"])
+            own["encoder"] = Encoder(own["definition"], cached_words)
         ids, counts = own["encoder"].encode(batch["text"])
         ids, totals = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
         pieces = -(-totals // window)
@@ -101,4 +108,5 @@ def cut_into_pieces(
         }
 
     schema = with_kept(documents, ["doc_id"], "start long, length long, doc_tokens long, ids binary")
-    return map_batches(documents.select("doc_id", whole_text()), cut, schema, batch_bytes=ENCODED_BYTES)
+    batch_bytes = BATCH_BYTES_PER_CACHED_WORD * cached_words
+    return map_batches(documents.select("doc_id", whole_text()), cut, schema, batch_bytes=batch_bytes)
