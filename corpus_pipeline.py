@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from afterbell.llm import mixing, near_duplicates, packing, quality, substrings, tokens
 from afterbell.llm.frames import store
-from afterbell.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
+from afterbell.llm.queries import SOURCE_WEIGHTS, read_table, training_labels, tune_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Packing shuffles all ids, which fills the heap, so its tokenizers make do with less memory than usual.
+CACHED_WORDS = 600_000
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,11 +25,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Wordless documents are in no group."""
+    tune_session(spark)
     return near_duplicates.drop_near_duplicates(docs, keep=COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that came earlier. A document goes if that leaves nothing; null becomes empty."""
+    tune_session(spark)
     cleaned = substrings.remove_repeated_substrings(docs, keep=("doc_id", "lang", "source"), as_text=True)
     remaining = cleaned.withColumnRenamed("kept", "text").where((F.col("text") != "") | (F.col("n_bytes") == 0))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
@@ -41,7 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids in pieces, each with its sequence and offset, ready for `packing.assemble_sequences`."""
-    pieces = tokens.cut_into_pieces(docs)
+    tune_session(spark)
+    pieces = tokens.cut_into_pieces(docs, cached_words=CACHED_WORDS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
