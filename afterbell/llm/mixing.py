@@ -77,7 +77,8 @@ def plan_mixture(draws: DataFrame, weights: DataFrame, share: float = 1.5, max_e
 
     `draws` has `source`, `size` and `key` per document and is read twice. The targets add up to `share` of all
     sizes, or to as much as `max_epochs` allows. A document is taken if at least half of it fits the budget, so a
-    source misses its target by at most half a document. Equal keys, as of repeated rows, are taken together.
+    source misses its target by at most half a document. Rows with one key, as repeated rows have, count as one
+    document of their joint size.
     """
     draws = _by_source(draws.select("source", "size", "key"))
     sizes = draws.groupBy("_source").agg(F.sum("size").alias("source_size"))
@@ -111,7 +112,8 @@ def mix_sources(
     row: `keep`, `size` in words, `source_size`, `target`, `taken` (words, repeats counted) and `copies`.
 
     Null is a source like any other. A null or empty text has size 0 and takes nothing from the budget, and
-    a very long one is taken whole or not at all. Null ids are allowed, and repeated rows fare alike.
+    a very long one is taken whole or not at all. Null ids are allowed. Rows that are equal in id and text fare alike,
+    so a source can miss its target by half their joint size; copies under ids of their own are drawn one by one.
     """
     keep = [name for name in keep if name.lower() not in MIX_COLUMNS]
     measured = documents.select(

@@ -122,6 +122,6 @@ def score_quality(
 
     Returns `keep`, `score` from 0 to 1, `key_passage` (the one with most attention, from 0; the first if tied) and
     `predicted`, 1 from `threshold` up. Only the text counts, so equal texts score alike and null ids pass through.
-    A null or empty text is scored as one empty passage.
+    A null or empty text is scored as one empty passage. A very long one takes up to 30 times its size in memory.
     """
     return with_verdict(describe_texts(documents, model.score, "score double, key_passage int", keep), threshold)

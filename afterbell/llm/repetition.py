@@ -78,7 +78,7 @@ def check_repetition(
     `base_failed`; `kept`, true if both the base and the span rules hold; `covered_fraction`; `longest_repeat`.
 
     Rows are judged alone, so repeated rows get equal results and null ids pass through. A null or empty text
-    measures 0 throughout and fails the base rules. A very long text is sorted whole, in memory that follows it.
+    measures 0 throughout and fails the base rules. A very long text is sorted whole, in up to 20 times its size.
     """
     measured = describe_texts(documents, lambda texts: _measure(texts, rules.repeat_words), MEASURES, keep)
     n_words = F.col("n_words")

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from afterbell.llm.arrays import as_numpy, binary_array, bounds_of, owners, ranges, sums
 from afterbell.llm.frames import map_batches, whole_text, with_kept
@@ -24,6 +23,9 @@ class Encoder:
     """A tokenizer. If it drops white space, each distinct word is encoded once and remembered."""
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
+        # Only packing needs this library, so the other operators work without it.
+        from tokenizers import Tokenizer
+
         self._cached_words = cached_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()

@@ -55,7 +55,7 @@ def test_the_translate_table_finds_the_terms_of_the_pattern(text):
 def test_the_audit_is_that_of_dense_counts(spark, monkeypatch, sizes):
     for name, size in sizes.items():
         monkeypatch.setattr(divergence, name, size)
-    sources = ["web", "web", "web", "Books", "ä", "😀", "￿", None, ""]
+    sources = ["web", "web", "web", "Books", "ä", "😀", "\uffff", None, ""]
     rows = [("en", sources[n % 9], prose(n, 60) + " Tie tye" * (n % 9 == 3)) for n in range(60)]
     rows += [(None, sources[n % 5], text) for n, (_, text) in enumerate(odd_rows())]
     rows += [("", "web", prose(9005, 60)), ("en", "digits", "1 2 3"), ("en", "silent", None)]

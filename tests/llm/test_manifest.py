@@ -60,7 +60,7 @@ def numbered(spark, sizes):
 @pytest.mark.parametrize(
     ("sizes", "fanout"),
     [
-        ({"hot": 600, "full": 256, "one over": 17, "run": 16, None: 2, "": 1, "😀": 1, "￿": 3}, 16),
+        ({"hot": 600, "full": 256, "one over": 17, "run": 16, None: 2, "": 1, "😀": 1, "\uffff": 3}, 16),
         ({"deep": 70, **dict.fromkeys("abcd", 1)}, 2),
         ({"only": 1}, 16),
     ],

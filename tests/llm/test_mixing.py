@@ -52,3 +52,10 @@ def test_quality_raises_the_odds_and_a_source_without_weight_gets_nothing(spark)
     taken = dict(mixed.groupBy(F.col("doc_id") % 4).sum("taken").collect())
     assert taken[0] + taken[1] == 200 and 2.5 < taken[0] / taken[1] < 6 and taken[2] == taken[3] == 0
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_go_together_and_copies_with_ids_of_their_own_do_not(spark):
+    rows = [(2 * number, "five words in each copy") for number in range(100)] + [(1, "five words in each copy")] * 100
+    table = documents(spark, rows, sources=("copies", "repeats"))
+    mixed = mixing.mix_sources(table, mixing.cyclic_weights(table, [1]), F.lit(1.0), share=1.3, keep=["source"])
+    assert dict(mixed.groupBy("source").sum("taken").collect()) == {"copies": 650, "repeats": 500}

@@ -62,3 +62,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(ids["mixing"]) <= set(texts) and {ids["mixing"][doc_id] for doc_id in clean} <= {0, 1, 2}
     assert ids["mixing"] != ids["repeated_passages"]
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == ids["mixing"]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:], ids=list(dict(corpus_pipeline.STAGES[1:])))
+def test_each_later_stage_takes_odd_rows_directly(spark, empty_folder, name, stage):
+    given = Counter(doc_id for doc_id, _ in odd_rows())
+    rows = stage(spark, documents(spark, odd_rows()), empty_folder).collect()
+    found = Counter(row.doc_id for row in rows if name != "packing" or row.start == 0)
+    if name == "mixing":
+        assert found and found <= given + given
+    else:
+        assert given - found == Counter([9005] * (name == "near_duplicates")) and not found - given

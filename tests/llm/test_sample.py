@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import itertools
 import os
 import re
 import zlib
@@ -13,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from afterbell.llm import extraction, queries, tokens
 from tests.comparing import assert_same_table, run_sql
-from tests.llm import test_manifest, test_near_duplicates, test_repetition, test_search, test_substrings
-from tests.llm.corpus import same_rows
+from tests.llm import test_manifest, test_mixing, test_near_duplicates, test_repetition, test_search, test_substrings
+from tests.llm.corpus import same_rows, words_of
 
 pytestmark = pytest.mark.sample
 
@@ -104,3 +106,27 @@ def test_the_manifest_of_all_documents(spark, sample_data):
 def test_nearest_embeddings(spark, sample_data):
     rows = queries.read_table(spark, sample_data, "embeddings").select("vec_id", "embedding").collect()
     assert same_rows(queries.nearest_embeddings(spark, sample_data).collect(), test_search.brute_force(rows, 100))
+
+
+def test_the_mixture_meets_its_targets(spark, sample_data):
+    documents = pd.read_parquet(sample_data / "documents.parquet")
+    mixed = queries.mix_documents(spark, sample_data).toPandas().merge(documents, validate="1:1")
+    assert len(mixed) == len(documents) and (mixed["size"] == mixed["text"].map(words_of).map(len)).all()
+    sources = mixed.groupby("source")
+    sizes = sources["size"].sum().to_dict()
+    targets = pd.Series(test_mixing.reshared(sizes, dict(zip(sorted(sizes), itertools.cycle([3, 1, 2])))))
+    assert ((sources["taken"].sum() - targets).abs() - sources["size"].max() / 2).max() <= 0
+
+
+def test_licences_are_those_that_the_texts_spell_out(spark, sample_data, texts):
+    spelled = {doc_id for doc_id, text in texts if re.search("(?i)licen[cs]e|all rights reserved", text)}
+    found = queries.document_licenses(spark, sample_data).where("license IS NOT NULL").collect()
+    assert spelled and {row.doc_id for row in found} == spelled
+
+
+def test_the_pipeline_fills_its_sequences_without_gaps(spark, sample_data, texts):
+    pieces = corpus_pipeline.run(spark, str(sample_data)).toPandas().sort_values(["sequence_id", "offset"])
+    ends = pieces.groupby("sequence_id")["length"].cumsum()
+    assert (ends == pieces["offset"] + pieces["length"]).all() and ends.max() <= 4096
+    kept = [text for doc_id, text in texts if doc_id in set(pieces["doc_id"])]
+    assert len(texts) / 2 < len(kept) == len(set(kept)) < len(texts)
