@@ -47,10 +47,10 @@ def _mark_relabelled(warehouse: Warehouse, table: Table) -> None:
     both = from_published(carried).alias("old").join(from_published(instruments).alias("new"), "ticker", "full")
     old, new = (F.struct(*(f"{side}.{name}" for name in DETAILS)) for side in ("old", "new"))
     changed = broadcast_if_small(both.where(old != new).select("ticker"))
-    if has_changes := not changed.isEmpty():
-        ends = warehouse.table(specs.MONTH_ENDS).read().join(changed, "ticker")
+    if reach := warehouse.layout.split_at(changed, "ticker", F.lit(date.max)):
+        ends = warehouse.table(specs.MONTH_ENDS).read(partitions=reach[0]).join(changed, "ticker")
         mark_stale(warehouse, ends.select("ticker", F.col("month_start").alias("since")))
-    if has_changes or not is_known:
+    if reach or not is_known:
         labels.replace(instruments)
         labels.write_note(DESCRIBES, table.path)
 

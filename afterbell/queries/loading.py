@@ -92,7 +92,7 @@ def resume_stopped_refresh(
 ) -> DataFrame:
     """Refresh in two attempts, the first ending after the bar table, and count what each instrument got."""
     data = Inputs(spark, data_dir)
-    warehouse = data.warehouse_for("quote_feed")
+    warehouse = data.warehouse_for("quote_feed", bucketed=True)
     arguments = (warehouse, data.quotes(), data.records(), data.fallback(), data.tickers(), start_month, end_month)
     refresh.refresh(*arguments, refresh_id="resumed", stop_after=specs.BARS.name)
     refresh.refresh(*arguments, refresh_id="resumed")
@@ -115,7 +115,8 @@ def ingest_price_history(
     """Load the latest complete quote of each requested ticker and date into the bar table, by way of CSV."""
     data = Inputs(spark, data_dir)
     wanted = data.tickers() if tickers is None else tickers
-    return refresh.ingest_prices(data.warehouse_for("quote_feed"), data.quotes(), wanted, start_month, end_month)
+    warehouse = data.warehouse_for("quote_feed", bucketed=True)
+    return refresh.ingest_prices(warehouse, data.quotes(), wanted, start_month, end_month)
 
 
 INGEST_PRICE_HISTORY_SQL = f"""

@@ -60,9 +60,9 @@ DROP_TABLE_IF_EXISTS_SQL = _INSTRUMENTS
 
 
 def ctas_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct stored bars from a table that is partitioned by date and clustered by ticker."""
+    """The distinct stored bars from a table that is partitioned by date and clustered in buckets by ticker."""
     data = Inputs(spark, data_dir)
-    return updates.store_bars(data.warehouse_for("daily_bars"), data.table("daily_bars"))
+    return updates.store_bars(data.warehouse_for("daily_bars", bucketed=True), data.table("daily_bars"))
 
 
 CTAS_PARTITIONED_CLUSTERED_SQL = f"SELECT DISTINCT * FROM ({_BARS})"

@@ -36,7 +36,7 @@ _READING = {
         # A header that differs from the schema is an error, not a silent swap of columns.
         "enforceSchema": "false",
         # An empty field is null anyway. Naming a text that never occurs keeps a quoted "" an empty string.
-        "nullValue": "￿null￿",
+        "nullValue": "\uffffnull\uffff",
     },
     "json": {"mode": "FAILFAST"},
 }
@@ -47,8 +47,8 @@ class Endpoint:
     """Files of a `format` at a `path`, a catalog's `table`, or whatever a connector's `options` address.
 
     CSV and JSON get options under which every value survives and a malformed record is an error. The caller's win:
-    `sep` for another separator, `lineSep` for other line ends, and `multiLine=false` to let many tasks read one large
-    CSV file whose values hold no line breaks. Options may hold credentials, and are never shown.
+    `sep` for another separator, say, or `multiLine=false` to let many tasks read one large CSV file whose values hold
+    no line breaks. Options may hold credentials, and are never shown.
     """
 
     format: str | None = "parquet"
@@ -103,7 +103,7 @@ class Endpoint:
         if not self.path:
             rows = spark.read.options(**self.options).table(self.table) if self.table else self.reader(spark).load()
         elif (extra or self.is_positional) and not Files(spark).is_empty_folder(self.path):
-            rows = self.reader(spark).schema(self._found(spark, declared)).load(self.path)
+            rows = self._with_own_columns(spark, declared)
         else:
             return self.reader(spark).schema(declared).load(self.path).select(*declared.names)
 
@@ -117,12 +117,15 @@ class Endpoint:
             rows = rows.withColumns({column.name: _parsed(column) for column in typed})
         return conformed(rows, StructType([*declared, *rows.select(*others.columns).schema]))
 
-    def _found(self, spark: SparkSession, declared: StructType) -> StructType:
-        """The files' own columns, with the declared types where there are any."""
-        types = {column.name.lower(): column.dataType for column in declared}
-        found = self.reader(spark).option("mergeSchema", "true").load(self.path).schema
+    def _with_own_columns(self, spark: SparkSession, declared: StructType) -> DataFrame:
+        """The files with all their columns, of the declared types where there are any."""
+        reader, types = self.reader(spark), {column.name.lower(): column.dataType for column in declared}
+        found = reader.option("mergeSchema", "true").load(self.path).schema
+        if self.is_positional and "".join(found.names).endswith("\r"):
+            found = reader.option("lineSep", "\r\n").load(self.path).schema
         names = (name.lower() for name in plain_names(found.names))
-        return StructType([StructField(own.name, types.get(name, own.dataType)) for own, name in zip(found, names)])
+        columns = [StructField(own.name, types.get(name, own.dataType)) for own, name in zip(found, names)]
+        return reader.schema(StructType(columns)).load(self.path)
 
     def write(self, rows: DataFrame) -> None:
         """Replace what a catalog's table or a connector holds, as atomically as they can; or write a new folder.

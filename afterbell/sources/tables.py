@@ -247,7 +247,9 @@ class Table:
         if self._storage.is_positional:
             self.merge(rows, lambda stored: stored.unionByName(self._fitted(rows, self._extra)))
         else:
-            self._arranged(rows, self._extra).write.insertInto(self._stored_name(self._versions()[-1]))
+            self._arranged(rows, self._extra).write.insertInto(stored := self._stored_name(self._versions()[-1]))
+            # The rows may belong to another session, as a stream's batches do.
+            self.spark.catalog.refreshTable(stored)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
         """Add rows and delete the stored rows with the same key. A key must stay in its partition.

@@ -63,3 +63,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def table_of(spark):
     """Makes a DataFrame with the schema of an input table from a list of rows."""
     return lambda name, rows: spark.createDataFrame(awkward_market.arrow_table(name, rows))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plans as they are once the instrument table has outgrown broadcasting."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -57,3 +57,24 @@ def test_a_folder_of_csv_files_loads_with_its_rejects(spark, warehouse, tmp_path
     assert capsys.readouterr().out.splitlines() == ["rejected_bar_lines: 3", "rejected_instrument_lines: 0"]
     stored = rows_of(warehouse.read("returns"), "Name", "Country", "IntradReturn", "OvernigtReturn")
     assert stored == [("Acme, Inc ", None, 1.25, 1.2)]
+
+
+def test_sources_tables_and_sinks_are_named_on_the_command_line(spark, awkward_data, warehouse, tmp_path, capsys):
+    header = "ticker;trade_date;open_price;close_price;high_price;low_price;adj_close;volume;run_id;fetched_at;Lot Size"
+    lines = [f"007;2024-01-0{n};10;20;20;10;20;5;1;2025-01-15 12:00:00;{n}" for n in (2, 3)]
+    (tmp_path / "quotes.csv").write_text("\n".join([header, *lines]))
+    delivered = ["Ticker,Date,Adj Close,Close,High,Low,Open,Volume,Venue", "B,2024-01-02,1,1,1,2,1,1,X"]
+    (tmp_path / "bars.csv").write_text("\n".join(delivered))
+    where = ["--warehouse", warehouse.location, "--namespace", warehouse.namespace, "--buckets", "2"]
+    where += ["--store", "bars", "orc"]
+    flow = ["--quotes", "csv", f"path={tmp_path}/quotes.csv", "sep=;", "--publish", "json", f"path={tmp_path}/export"]
+    months = ["--start-month", "2024-01", "--end-month", "2024-02"]
+    main(["refresh", "--data-dir", str(awkward_data), *where, *flow, *months, "--tolerance", "0"], spark)
+    assert rows_of(spark.read.json(f"{tmp_path}/export"), "Ticker", "OvernigtReturn") == [("007", 0.5)]
+
+    delivery = ["deliver", *where, "--bars", "csv", f"path={tmp_path}/bars.csv"]
+    with pytest.raises(ValueError, match="1 of 1 rows have high_below_low"):
+        main([*delivery, "--tolerance", "0.5"], spark)
+    main(delivery, spark)
+    assert capsys.readouterr().out.endswith("Volume, Lot_Size, Venue\n")
+    assert rows_of(warehouse.read("bars"), "Lot_Size", "Venue") == [(None, "X"), (2, None), (3, None)]

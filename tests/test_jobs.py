@@ -1,6 +1,7 @@
 """The batch jobs when they are repeated, interrupted or run one after another."""
 
 import json
+import threading
 
 import pytest
 
@@ -69,6 +70,24 @@ def test_a_stopped_refresh_resumes_in_a_new_catalog_and_redoes_only_what_is_unfi
     assert contents(restarted) == resumed
 
 
+@pytest.mark.parametrize("failing", STAGES[:2])
+def test_the_branches_overlap_and_one_is_kept_if_the_other_fails(warehouse, run_refresh, monkeypatch, failing):
+    both_running, stage = threading.Barrier(2, timeout=120), refresh.stage_as_external
+
+    def meet_and_stage(warehouse, spec, *more):
+        both_running.wait()
+        if spec.name == failing:
+            raise InterruptedError
+        return stage(warehouse, spec, *more)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "stage_as_external", meet_and_stage)
+        run_refresh(warehouse, refresh_id="first")
+    assert not warehouse.table(specs.RETURNS).exists()
+    assert run_refresh(warehouse, refresh_id="first") == [failing, "returns"]
+    assert rows_of(refresh.refresh_report(warehouse), "ticker", "return_rows") == [("007", 3), ("B", 3), ("NONE", 0)]
+
+
 def test_bad_parameters_are_refused_before_anything_is_written(warehouse, run_refresh):
     with pytest.raises(ValueError, match="YYYY-MM"):
         run_refresh(warehouse, start="2023-1")

@@ -12,14 +12,6 @@ from tests.helpers import executed_plan
 QUERIES = catalog()
 
 
-@pytest.fixture
-def no_broadcasts(spark):
-    """Plans as they are once the instrument table has outgrown broadcasting."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def shuffles(plan: str) -> list[str]:
     """How each shuffle of a plan partitions its rows, from the top down."""
     return re.findall(r"Exchange (\w+(?:\(.*?, \d+\))?)", re.sub(r"#\d+L?", "", plan))

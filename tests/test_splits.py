@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from afterbell.analytics.corporate_actions import split_days, split_effect
+from afterbell.analytics.corporate_actions import adjusted_bars, split_days, split_effect
 from tests.helpers import bar, close_to, day, rows_of
 
 FIRST = day("2020-01-01")
@@ -50,3 +50,21 @@ def test_growth_without_splits_keeps_real_losses(table_of):
             [(1, 1.01, True), (1, 1.0, True), (1, 1.0, False), (0, 0.183, False), (0, 1.0, False), (0, 2.0, False)]
         )
     )
+
+
+def test_adjusted_bars_run_on_through_a_renaming_a_split_and_a_dividend(spark, table_of):
+    def history(ticker, numbers):
+        rows = [bar(ticker, FIRST + timedelta(n), *[100 if n < 7 else 50] * 2) for n in numbers]
+        return [[*row[:6], row[6] * {0: 0.9, 1: 0}.get(n, 1), row[7]] for n, row in zip(numbers, rows)]
+
+    bars = table_of("daily_bars", (history("OLD", range(9)) + history("RENAMED", range(5, 12)) + history("X", [0])) * 2)
+    groups = spark.createDataFrame([("OLD", "OLD"), ("RENAMED", "OLD"), ("X", "X")], ["ticker", "group_ticker"])
+    shown = "group_ticker", "trade_date", "source_ticker", "close_price", "volume", "split_factor"
+    assert rows_of(adjusted_bars(bars, groups), *shown) == close_to(
+        [
+            ("OLD", FIRST, "OLD", 45.0, 200.0, 0.5),
+            *(("OLD", FIRST + timedelta(n), "OLD", 50.0, 200.0, 0.5) for n in range(2, 7)),
+            *(("OLD", FIRST + timedelta(n), "OLD" if n < 9 else "RENAMED", 50.0, 100.0, 1.0) for n in range(7, 12)),
+            ("X", FIRST, "X", 90.0, 100.0, 1.0),
+        ]
+    )

@@ -79,6 +79,14 @@ def test_lines_of_staged_files_keep_their_numbers_when_a_file_is_split(spark, tm
     assert found == [(run_id, *line) for run_id, lines in files.items() for line in enumerate(lines, 1)]
 
 
+def test_two_files_of_one_run_are_refused(spark, tmp_path):
+    (tmp_path / "run_id=7").mkdir()
+    for name in ("first.csv", "second.csv"):
+        (tmp_path / "run_id=7" / name).write_text("Ticker,Name,Country")
+    with pytest.raises(ValueError, match="run 7 has more than one file"):
+        staging.read_lines(spark, str(tmp_path))
+
+
 # Made-up attacks, which must never reach SQL or a path.
 @pytest.mark.parametrize("name", ["a; DROP TABLE b", "../up", "", "a.b"])
 def test_only_plain_names_are_accepted(warehouse, name):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from afterbell.sources.layout import Layout
 from afterbell.sources.tables import Table
 from afterbell.streaming import market, monitoring
 from afterbell.streaming.history import PERIOD_DAYS
@@ -76,6 +77,18 @@ def test_running_returns_follow_a_back_fill_and_drop_a_ticker_that_loses_its_ret
     assert rows_of(table.read()) == close_to([("A", 2, day(WED), 0.5, 2.0), ("C", 1, day(WED), 2.0, 0.5)])
 
 
+def test_one_changed_ticker_rewrites_one_shard_of_the_running_tables(warehouse, deliver):
+    def files():
+        return {file for name in ("running_returns", "running_periods") for file in warehouse.read(name).inputFiles()}
+
+    warehouse.layout = Layout(shards=3)
+    deliver(market.start_running_returns, [quote(1, name, on, 10, 20) for name in "ABCDEFGH" for on in (MON, TUE)])
+    before = files()
+    deliver(market.start_running_returns, [quote(2, "A", WED, 10, 20)])
+    assert len(before) >= 6 and len({file.split("/")[-2] for file in files() ^ before}) == 1
+    assert rows_of(warehouse.read("running_returns"), "ticker", "day_count") == list(zip("ABCDEFGH", [2] + [1] * 7))
+
+
 def test_alerts_are_withdrawn_by_a_correction_and_by_a_bar_in_between(warehouse, deliver):
     start, table = market.start_overnight_alerts, warehouse.table(market.ALERTS)
     deliver(start, [quote(1, name, on, price, price) for name in "AB" for on, price in ((MON, 100), (WED, 106))])
