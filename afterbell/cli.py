@@ -15,7 +15,7 @@ from afterbell.queries.inputs import Inputs
 from afterbell.schemas import INPUT_TABLES
 from afterbell.session import build_session
 from afterbell.sources.endpoints import Endpoint, read_together
-from afterbell.sources.landed import input_path
+from afterbell.sources.landed import input_source
 from afterbell.sources.layout import GRAINS, Layout
 from afterbell.sources.rules import Rule
 from afterbell.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _quotes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    sources = [*map(Endpoint.parse, options.quotes)] or [Endpoint(path=input_path(options.data_dir, "quote_feed"))]
+    sources = [*map(Endpoint.parse, options.quotes)] or [input_source(spark, options.data_dir, "quote_feed")]
     named = {f"{number}": source for number, source in enumerate(sources)}
     return read_together(spark, named, INPUT_TABLES["quote_feed"], extra=options.extra_columns)
 

@@ -10,7 +10,7 @@ from afterbell.operators.instruments import ticker_regions
 from afterbell.operators.requests import requested_tickers
 from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
-from afterbell.sources.landed import input_path, read_input
+from afterbell.sources.landed import input_source, read_input
 from afterbell.sources.layout import Layout
 from afterbell.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ class Inputs:
         self, name: str, bucketed: bool = False, storage: Mapping[str, Endpoint] | None = None
     ) -> Warehouse:
         """A temporary warehouse whose partitions and buckets suit a table of the named one's size and dates."""
-        size, rows = Files(self._spark).size(input_path(self._data_dir, name)), self.table(name)
+        size, rows = Files(self._spark).size(input_source(self._spark, self._data_dir, name).path), self.table(name)
         if "line_text" in rows.columns:
             rows = rows.select(F.regexp_substr("line_text", F.lit(ISO_DATE)).try_cast("date").alias("trade_date"))
         layout, cores = Layout.fitting(size, rows), self._spark.sparkContext.defaultParallelism

@@ -30,7 +30,7 @@ from afterbell.queries.shared_sql import (
 )
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
 from afterbell.sources.endpoints import Endpoint, read_together
-from afterbell.sources.landed import input_path
+from afterbell.sources.landed import input_source
 from afterbell.sources.staging import read_csv, write_lines
 from afterbell.sources.warehouse import Warehouse
 
@@ -139,7 +139,7 @@ def stock_returns(
     """Write the return table: each stored bar's two ratios, both compounded, with name and country."""
     warehouse = warehouse or Warehouse.temporary(spark)
     for table in ("daily_bars", "instruments"):
-        warehouse.attach(f"input_{table}", input_path(data_dir, table), INPUT_TABLES[table])
+        warehouse.attach(f"input_{table}", input_source(spark, data_dir, table), INPUT_TABLES[table])
     return refresh.build_returns(warehouse, output_table, "input_daily_bars", "input_instruments")
 
 

@@ -8,7 +8,7 @@ from afterbell.queries.inputs import Inputs
 from afterbell.queries.shared_sql import PUBLISHED_VALUES, RETURN_TABLE, WITH_STORED
 from afterbell.schemas import INPUT_TABLES, PUBLISHED_BAR, to_published
 from afterbell.sources import staging
-from afterbell.sources.landed import input_path
+from afterbell.sources.landed import input_source
 from afterbell.sources.rules import with_required
 from afterbell.sources.warehouse import Warehouse
 
@@ -79,7 +79,7 @@ CTAS_MATERIALIZE_SQL = f"SELECT DISTINCT * FROM ({_INSTRUMENTS})"
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars, read through the catalog by namespace and name."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.attach("daily_bars", input_path(data_dir, "daily_bars"), INPUT_TABLES["daily_bars"])
+    warehouse.attach("daily_bars", input_source(spark, data_dir, "daily_bars"), INPUT_TABLES["daily_bars"])
     return warehouse.read("daily_bars")
 
 

@@ -1,14 +1,23 @@
-"""The input tables: one Parquet file or folder each, side by side in a data folder."""
+"""The input tables: one file or folder each, side by side in a data folder, and named after its format."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.schemas import INPUT_TABLES
+from afterbell.sources.endpoints import Endpoint
+from afterbell.sources.files import Files
 
+INPUT_FORMATS = ("parquet", "orc", "json", "csv")
 
-def input_path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+def input_source(spark: SparkSession, data_dir: str, table: str) -> Endpoint:
+    """The first `<table>.<format>` that the folder has."""
+    files = Files(spark)
+    for kind in INPUT_FORMATS:
+        if files.exists(path := f"{str(data_dir).rstrip('/')}/{table}.{kind}"):
+            return Endpoint(kind, path)
+    raise FileNotFoundError(f"{data_dir} has no table {table} as any of {', '.join(INPUT_FORMATS)}")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table under its declared schema, which saves a pass over the file footers."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+    """Read an input table under its declared schema, which saves a pass over the files."""
+    return input_source(spark, data_dir, table).read(spark, INPUT_TABLES[table])

@@ -35,6 +35,10 @@ class TableSpec:
     date_column: str | None = None
     series: str | None = None
 
+    @property
+    def series_order(self) -> list[str]:
+        return [name for name in (self.series, self.date_column) if name]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -105,6 +109,23 @@ class Layout:
             values[self.shard_column] = self.shard_of(spec.series or spec.cluster_by[0])
         return values
 
+    def buckets_of(self, spec: TableSpec) -> int:
+        return self.buckets if spec.series else 0
+
+    def arrange(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Rows with their partition columns, spread over tasks as they are to be spread over files.
+
+        Spark leaves out the shuffle into buckets for rows that come from the same buckets of another table.
+        """
+        partitions = self.partitions(spec)
+        rows, order = rows.withColumns(partitions), [*partitions, *spec.cluster_by]
+        if self.buckets_of(spec):
+            return rows.repartition(self.buckets, spec.series)
+        if spec.cluster_by:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Otherwise every task would write a file to every shard.
+        return rows.hint("rebalance", *order) if self.shard_column in partitions else rows
+
     def split_at(self, starts: DataFrame, series: str, start: Column) -> tuple[Column, Column] | None:
         """Conditions for the partitions that hold the given series up to their `start` dates, and from them on.
 

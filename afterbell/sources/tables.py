@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from afterbell.functions.dates import MonthRange
-from afterbell.sources.columns import conformed, merged, storable
+from afterbell.sources import catalog
+from afterbell.sources.columns import conformed, merged, storable, valueless
 from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
 from afterbell.sources.layout import Layout, TableSpec
@@ -26,14 +27,10 @@ _USUAL_FORM = {"format": "parquet", "buckets": 0, "extra": []}
 _own_versions: set[str] = set()
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 class Table:
     """A name in the catalog for the latest finished version of some rows.
 
-    Each replacement is a new folder below `root` with a catalog table of its own, and the name is a view
+    Each replacement is a new folder below the storage's path with a catalog table of its own, and the name is a view
     that is switched to it in one step. Readers therefore find a whole version at every moment.
 
     The folders are the truth: a session whose catalog is behind catches up on first use. One job at a
@@ -50,7 +47,7 @@ class Table:
         self._spec = spec
         self._layout = layout
         self._partitions = layout.partitions(spec)
-        self._buckets = layout.buckets if spec.series else 0
+        self._buckets = layout.buckets_of(spec)
         self._files = Files(spark)
         self._exposed = None
 
@@ -120,39 +117,18 @@ class Table:
     def _stored_name(self, version: str) -> str:
         return f"{self.name}_{version}"
 
-    def _bucket_order(self) -> list[str]:
-        return [name for name in (self._spec.series, self._spec.date_column) if name]
-
-    def _register(self, version: str) -> None:
-        stored, options = self._stored_name(version), self._storage.write_options | self._storage.read_options
-        columns = self._no_rows().withColumns(self._partitions).schema.toDDL()
-        statement = f"CREATE TABLE {stored} ({columns}) USING {_quoted(self._storage.format)} LOCATION :path"
-        if options:
-            statement += f" OPTIONS ({', '.join(f'{_quoted(name)} = :v{n}' for n, name in enumerate(options))})"
-        if self._partitions:
-            statement += f" PARTITIONED BY ({', '.join(self._partitions)})"
-        if self._buckets:
-            order = ", ".join(self._bucket_order())
-            statement += f" CLUSTERED BY ({self._spec.series}) SORTED BY ({order}) INTO {self._buckets} BUCKETS"
-        values = {f"v{n}": str(value) for n, value in enumerate(options.values())}
-        self.spark.sql(statement, {"path": f"{self._root}/{version}", **values})
-        self._refresh()
-
     def _expose(self, version: str) -> None:
         """Point the name at a version, with all the columns that it has by now."""
         if self._exposed == (version, self._extra):
             return
-        catalog, stored = self.spark.catalog, self._stored_name(version)
-        if not catalog.tableExists(stored):
-            self._register(version)
+        stored = self._stored_name(version)
+        if not self.spark.catalog.tableExists(stored):
+            files = dataclasses.replace(self._storage, path=f"{self._root}/{version}")
+            columns = self._no_rows().withColumns(self._partitions).schema
+            catalog.register(self.spark, stored, files, columns, self._spec, self._layout)
         elif self._extra:
-            known = self.spark.table(stored).columns
-            if added := StructType([field for field in self.schema if field.name not in known]):
-                self.spark.sql(f"ALTER TABLE {stored} ADD COLUMNS ({added.toDDL()})")
-        shown = [f"{'' if name in self.schema.names else 'string(NULL) AS '}{_quoted(name)}" for name in self._names()]
-        # Replacing a view drops it first; altering it does not.
-        verb = "ALTER" if catalog.tableExists(self.name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {', '.join([*shown, *self._partitions])} FROM {stored}")
+            catalog.add_missing_columns(self.spark, stored, self.schema)
+        catalog.point_view(self.spark, self.name, stored, [*self._names(), *self._partitions], valueless(self._extra))
         self._exposed = version, self._extra
 
     def _names(self) -> list[str]:
@@ -386,27 +362,10 @@ class Table:
         return conformed(given, storable(self._declared, extra))
 
     def _arranged(self, rows: DataFrame, extra: StructType) -> DataFrame:
-        """Rows with their partition columns, spread over tasks as they are to be spread over files.
-
-        Spark leaves out the shuffle into buckets for rows that come from the same buckets of another table.
-        """
-        rows = self._fitted(rows, extra).withColumns(self._partitions)
-        order = [*self._partitions, *self._spec.cluster_by]
-        if self._buckets:
-            return rows.repartition(self._buckets, self._spec.series)
-        if self._spec.cluster_by:
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        # Otherwise every task would write a file to every shard.
-        return rows.hint("rebalance", *order) if self._layout.shard_column in order else rows
+        return self._layout.arrange(self._spec, self._fitted(rows, extra))
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
         writer = arranged.write.format(self._storage.format).options(**self._storage.write_options)
         if self._buckets:
-            writer = writer.bucketBy(self._buckets, self._spec.series).sortBy(*self._bucket_order())
+            writer = writer.bucketBy(self._buckets, self._spec.series).sortBy(*self._spec.series_order)
         return writer.partitionBy(*self._partitions) if self._partitions else writer
-
-    def _refresh(self) -> None:
-        stored = self._stored_name(self._versions()[-1])
-        if self._partitions:
-            self.spark.catalog.recoverPartitions(stored)
-        self.spark.catalog.refreshTable(stored)

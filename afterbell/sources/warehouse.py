@@ -75,12 +75,11 @@ class Warehouse:
         if catalog.tableExists(name):
             self.spark.sql(f"DROP {'VIEW' if catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
 
-    def attach(self, name: str, path: str, schema: str) -> None:
-        """Register Parquet data that lies elsewhere, without copying it."""
+    def attach(self, name: str, files: Endpoint, schema: str) -> None:
+        """Register files that lie elsewhere, without copying them. CSV must have its columns in this order."""
         self.drop(name)
-        self.spark.catalog.createTable(
-            self.qualified(name), path=self.files.absolute(path), source="parquet", schema=StructType.fromDDL(schema)
-        )
+        path, columns = self.files.absolute(files.path), StructType.fromDDL(schema)
+        self.spark.catalog.createTable(self.qualified(name), path, files.format, columns, **files.read_options)
 
     def stage(self, name: str, rows: DataFrame) -> str:
         """Replace the CSV files of a staging folder and return the folder."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.schemas import INPUT_TABLES
+from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
 from afterbell.sources.landed import read_input
 from afterbell.sources.scratch import new_folder
@@ -14,14 +15,17 @@ from afterbell.sources.scratch import new_folder
 REPLAY_DELIVERIES = 3
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere below a folder, as a stream with an input table's schema."""
+def read_landing(
+    spark: SparkSession, folder: str | Endpoint, table: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that land anywhere below a folder, by default Parquet, as a stream with an input table's schema."""
+    landing = folder if isinstance(folder, Endpoint) else Endpoint(path=folder)
     reader = spark.readStream.schema(INPUT_TABLES[table]).option("recursiveFileLookup", "true")
     # By default Spark ignores files that are a week older than the newest, as a copied back-fill may be.
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return reader.options(**landing.read_options).load(landing.path, landing.format)
 
 
 def replay(

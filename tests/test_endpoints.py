@@ -13,10 +13,15 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 from afterbell.functions.dates import MonthRange
 from afterbell.operators.quotes import requested_bars
+from afterbell.queries.loading import STOCK_RETURNS_SQL, stock_returns
 from afterbell.schemas import INPUT_TABLES
 from afterbell.sources.endpoints import Endpoint, read_together
+from afterbell.sources.landed import read_input
 from afterbell.sources.layout import Layout, TableSpec
 from afterbell.sources.warehouse import Warehouse
+from afterbell.streaming import market
+from afterbell.streaming.landing import read_landing
+from tests.comparing import assert_same_table, run_sql
 from tests.helpers import day, executed_plan, quote, rows_of
 from tests.test_storage import TRICKY_TEXTS
 
@@ -64,6 +69,21 @@ def test_sources_with_different_columns_are_read_as_one(spark, tmp_path):
     ]
 
 
+def test_a_data_folder_may_hold_its_tables_in_any_format(spark, awkward_data, tmp_path):
+    with pytest.raises(FileNotFoundError, match="daily_bars"):
+        stock_returns(spark, tmp_path)
+    for name, kind in {"daily_bars": "json", "instruments": "csv"}.items():
+        Endpoint(kind, f"{tmp_path}/{name}.{kind}").write(read_input(spark, awkward_data, name))
+    assert_same_table(stock_returns(spark, tmp_path).toArrow(), run_sql(awkward_data, STOCK_RETURNS_SQL))
+
+
+def test_a_stream_reads_landed_csv(spark, warehouse, tmp_path):
+    landing = Endpoint("csv", str(tmp_path / "landing"), FORMATS["csv"])
+    landing.write(spark.createDataFrame([quote(run_id, "007", "2024-01-02", 1, run_id) for run_id in (1, 2)], FEED))
+    market.start_bar_upserts(warehouse, read_landing(spark, landing, "quote_feed")).awaitTermination()
+    assert rows_of(warehouse.read("live_bars"), "ticker", "close_price") == [("007", 2.0)]
+
+
 # Records that were spoiled for the test.
 @pytest.mark.parametrize(("kind", "text"), [("csv", "price\nn/a"), ("json", '{"price": 1')])
 def test_a_malformed_record_is_an_error_and_no_null(spark, tmp_path, kind, text):
