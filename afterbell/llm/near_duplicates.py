@@ -22,7 +22,7 @@ from afterbell.operators.components import connected_components
 from afterbell.sources.scratch import broadcast_if_small
 
 BITMAP_WORDS = 16
-TILE_NODES = 1_024
+TILE_SPOKES, TILE_CENTRES = 256, 1_024
 
 
 @dataclass(frozen=True)
@@ -155,9 +155,9 @@ def _possible_links(batch: pa.RecordBatch, rule: Similarity) -> Columns:
 
 
 def _tiles(contenders: DataFrame, work: Workspace) -> DataFrame:
-    """Each bucket as tiles in which about `TILE_NODES` contenders meet as many centres, so no bucket is a hot key.
+    """Each bucket as tiles in which about `TILE_SPOKES` contenders meet up to `TILE_CENTRES` centres.
 
-    The centres are the outsiders: the contenders outside the bucket's largest group.
+    The centres are the outsiders: the contenders outside the bucket's largest group. There are seldom many.
     """
     largest, total = F.max(F.struct("count", "root")), F.sum("count")
     grid = (
@@ -166,8 +166,8 @@ def _tiles(contenders: DataFrame, work: Workspace) -> DataFrame:
         .groupBy("bucket")
         .agg(
             largest["root"].alias("largest"),
-            F.ceil(total / TILE_NODES).alias("spoke_parts"),
-            F.ceil((total - largest["count"]) / TILE_NODES).alias("centre_parts"),
+            F.ceil(total / TILE_SPOKES).alias("spoke_parts"),
+            F.ceil((total - largest["count"]) / TILE_CENTRES).alias("centre_parts"),
         )
     )
     ranked = _with_summary(contenders, grid.where(F.col("centre_parts") > 0), "bucket", work)

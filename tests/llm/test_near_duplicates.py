@@ -60,7 +60,8 @@ def test_links_between_spokes_are_found_when_the_centre_misses_them(spark):
 
 
 def test_a_crowd_of_variants_around_the_threshold_is_grouped_exactly(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_NODES", 16)
+    monkeypatch.setattr(near_duplicates, "TILE_SPOKES", 8)
+    monkeypatch.setattr(near_duplicates, "TILE_CENTRES", 16)
     draw, base = random.Random(0), prose(1, 150).split(" ")
     rows = []
     for number in range(150):
