@@ -33,7 +33,7 @@ STREAM_BAR_UPSERTS_SQL = f"SELECT ticker, trade_date, {VALUES}, run_id, fetched_
 
 def stream_running_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's compounded returns, kept right through back-fills and corrections."""
-    return _replayed(spark, data_dir, market.start_running_returns).table(market.RUNNING_RETURNS).read()
+    return market.read_running_returns(_replayed(spark, data_dir, market.start_running_returns))
 
 
 STREAM_RUNNING_RETURNS_SQL = f"""{_WITH_CURRENT}

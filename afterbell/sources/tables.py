@@ -337,7 +337,8 @@ class Table:
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders that rows belong in. The calendar and the shard count bound their number."""
         if not self._partitions:
-            return [] if rows.isEmpty() else [""]
+            # Unlike `isEmpty`, this fills a cache with all tasks at once.
+            return [""] * rows.limit(1).count()
         found = rows.select(*(value.alias(name) for name, value in self._partitions.items())).distinct()
         return sorted(row[0] for row in found.select(self._folder_name({n: found[n] for n in found.columns})).collect())
 

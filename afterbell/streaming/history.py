@@ -23,14 +23,11 @@ PERIOD_DAYS = 512
 _PRICES = [("open_price", "<f8"), ("close_price", "<f8")]
 _BAR = np.dtype([("day", "<i4"), ("fetched", "<i8"), ("run_id", "<i8"), *_PRICES])
 _STEP = np.dtype([("day", "<i4"), *_PRICES, ("previous_day", "<f8"), ("previous_close", "<f8")])
-_BAR_COLUMNS = "ticker string, day int, open_price double, close_price double"
-_REVISION = f"{_BAR_COLUMNS}, previous_day double, previous_close double, weight int"
-_SUMMARY = (
-    f"{_BAR_COLUMNS}, last_close double, day_count long, last_day double, intraday_cumul double, overnight_cumul double"
-)
+_REVISION = "day int, open_price double, close_price double, previous_day double, previous_close double, weight int"
+_SUMMARY = "day open_price close_price last_close day_count last_day intraday_cumul overnight_cumul".split()
 _CHUNK_ROWS = 500_000
 
-type Report = Callable[[int, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+type Report = Callable[[int, np.ndarray, np.ndarray], dict[str, np.ndarray | list]]
 
 
 def _latest(bars: np.ndarray) -> np.ndarray:
@@ -95,17 +92,15 @@ def _product_of_ratios(tops: np.ndarray, bottoms: np.ndarray) -> float:
     return np.exp(np.log(ratios[ratios > 0]).sum()) if (ratios > 0).any() else np.nan
 
 
-def _summary(first_day: int, before: np.ndarray, bars: np.ndarray) -> dict[str, np.ndarray]:
+def _summary(first_day: int, before: np.ndarray, bars: np.ndarray) -> dict[str, list]:
+    """The figures of `_SUMMARY` as one list, since each column of so small a result costs more than all its work."""
     has_return = bars["close_price"][:-1] != 0
-    previous, rows = bars[:-1][has_return], bars[1:][has_return]
-    return {
-        **{name: bars[name][:1] for name in ("day", "open_price", "close_price")},
-        "last_close": bars["close_price"][-1],
-        "day_count": len(rows),
-        "last_day": float(rows["day"][-1]) if len(rows) else np.nan,
-        "intraday_cumul": _product_of_ratios(rows["close_price"], rows["open_price"]),
-        "overnight_cumul": _product_of_ratios(rows["open_price"], previous["close_price"]),
-    }
+    first, previous, rows = bars[0], bars[:-1][has_return], bars[1:][has_return]
+    figures = [first["day"], first["open_price"], first["close_price"], bars["close_price"][-1]]
+    figures += [len(rows), rows["day"][-1] if len(rows) else np.nan]
+    figures.append(_product_of_ratios(rows["close_price"], rows["open_price"]))
+    figures.append(_product_of_ratios(rows["open_price"], previous["close_price"]))
+    return {"figures": [[None if np.isnan(figure) else float(figure) for figure in figures]]}
 
 
 def _track(quotes: DataFrame, report: Report, schema: str, lookback_days: int = 0) -> DataFrame:
@@ -131,17 +126,18 @@ def _track(quotes: DataFrame, report: Report, schema: str, lookback_days: int =
         "close_price",
     )
     periods = F.sequence(period_of(F.col("day")), period_of(F.col("day") + lookback_days))
-    tracked = (
+    output = f"ticker string, {schema}"
+    return (
         numeric.withColumn("period", F.explode(periods))
         .mapInArrow(_pack, "ticker string, period int, bars binary")
         .groupBy("ticker", "period")
-        .applyInPandasWithState(update, schema, "bars binary", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(update, output, "bars binary", "update", GroupStateTimeout.NoTimeout)
     )
-    return _with_date(tracked, "day", "trade_date")
 
 
-def _with_date(rows: DataFrame, day: str, name: str) -> DataFrame:
-    return rows.withColumn(day, F.date_from_unix_date(F.col(day).cast("int"))).withColumnRenamed(day, name)
+def _with_dates(rows: DataFrame, **days: str) -> DataFrame:
+    dates = {name: F.date_from_unix_date(F.col(day).cast("int")) for name, day in days.items()}
+    return rows.withColumns(dates).drop(*days.values())
 
 
 def bar_revisions(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
@@ -150,7 +146,8 @@ def bar_revisions(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     A row that a batch makes obsolete comes once more with `weight` -1; new rows have +1. The previous bar
     may be missing if it is more than `lookback_days` old.
     """
-    return _with_date(_track(quotes, _differences, _REVISION, lookback_days), "previous_day", "previous_date")
+    revisions = _track(quotes, _differences, _REVISION, lookback_days)
+    return _with_dates(revisions, trade_date="day", previous_date="previous_day")
 
 
 def revised_periods(quotes: DataFrame) -> DataFrame:
@@ -159,5 +156,8 @@ def revised_periods(quotes: DataFrame) -> DataFrame:
     It holds the `period_start`, the period's first bar, its `last_close`, and what the return rows after that first
     bar come to.
     """
-    periods = _with_date(_track(quotes, _summary, _SUMMARY), "last_day", "last_date")
+    figures = (F.col("figures")[place].alias(name) for place, name in enumerate(_SUMMARY))
+    summaries = _track(quotes, _summary, "figures array<double>").select("ticker", *figures)
+    counted = summaries.withColumn("day_count", F.col("day_count").cast("long"))
+    periods = _with_dates(counted, trade_date="day", last_date="last_day")
     return periods.withColumn("period_start", F.date_from_unix_date(period_of(F.unix_date("trade_date")) * PERIOD_DAYS))

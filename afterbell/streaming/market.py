@@ -1,6 +1,6 @@
 """Live tables of bars, compounded returns, alerts and market breadth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,17 +25,11 @@ _QUOTE = f"ticker string, trade_date date, {BAR_VALUE_TYPES}, run_id bigint, fet
 LIVE_BARS = TableSpec("live_bars", _QUOTE, BAR_KEY, "trade_date")
 # What the latest batch changed.
 LIVE_BAR_CHANGES = TableSpec("live_bar_changes", f"{_QUOTE}, is_update boolean")
-RUNNING_RETURNS = TableSpec(
-    "running_returns",
-    "ticker string, day_count bigint, last_date date, intraday_cumul double, overnight_cumul double",
-    series="ticker",
-)
+_TOTALS = "day_count bigint, last_date date, intraday_cumul double, overnight_cumul double"
 # Each period of a ticker as its first bar, its last close, and what the return rows after that first bar come to.
-RUNNING_PERIODS = TableSpec(
-    "running_periods",
-    "ticker string, period_start date, trade_date date, open_price double, close_price double, last_close double, "
-    "day_count bigint, last_date date, intraday_cumul double, overnight_cumul double",
-    series="ticker",
+_PERIOD = f"period_start date, trade_date date, open_price double, close_price double, last_close double, {_TOTALS}"
+RUNNING_RETURNS = TableSpec(
+    "running_returns", f"ticker string, {_TOTALS}, periods array<struct<{_PERIOD}>>", series="ticker"
 )
 ALERTS = TableSpec(
     "overnight_alerts",
@@ -68,8 +62,12 @@ def start_bar_upserts(warehouse: Warehouse, quotes: DataFrame, interval: str | N
     return start_job(warehouse, LIVE_BARS, complete_quotes(quotes), apply, interval)
 
 
-def _running_totals(periods: DataFrame) -> DataFrame:
-    """Chain each ticker's periods: the first bar of one follows the last close of the one before."""
+def _running_totals(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    """Put `revised` periods in place, and chain each ticker's: the first bar of one follows the last close before."""
+    earlier = stored.select("ticker", F.inline("periods"))
+    both = earlier.withColumn("age", F.lit(1)).unionByName(revised.withColumn("age", F.lit(0)))
+    youngest = F.min("age").over(Window.partitionBy("ticker", "period_start"))
+    periods = both.repartition("ticker").withColumn("youngest", youngest).where("age = youngest")
     firsts = returns.with_ratios(
         periods.withColumn("previous_close", F.lag("last_close").over(returns.in_date_order()))
     )
@@ -83,22 +81,26 @@ def _running_totals(periods: DataFrame) -> DataFrame:
         (F.sum("day_count") + F.count(first["trade_date"])).alias("day_count"),
         F.max(F.greatest("last_date", first["trade_date"])).alias("last_date"),
         *map(chained, COMPONENTS),
+        F.collect_list(F.struct(*earlier.drop("ticker").columns)).alias("periods"),
     )
 
 
 def start_running_returns(warehouse: Warehouse, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each ticker's compounded returns. A batch recomputes only the periods that it changes, in their shards."""
-    table, periods = warehouse.table(RUNNING_RETURNS), warehouse.table(RUNNING_PERIODS)
+    table = warehouse.table(RUNNING_RETURNS)
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(batch) as revised:
-            periods.upsert(revised, ["ticker", "period_start"])
-            totals = _running_totals(periods.read_near(revised).join(revised, "ticker", "left_semi"))
-            table.upsert(totals.where(F.col("day_count") > 0), ["ticker"], replacing=revised)
+            table.merge(revised, lambda stored: _running_totals(stored, revised))
 
     return start_job(warehouse, RUNNING_RETURNS, revised_periods(quotes), apply, interval)
 
 
+def read_running_returns(warehouse: Warehouse) -> DataFrame:
+    """The current totals of the tickers that have a return row."""
+    return warehouse.table(RUNNING_RETURNS).read().where(F.col("day_count") > 0).drop("periods")
+
+
 def overnight_alerts(bars: DataFrame) -> DataFrame:
     """The bars, given with their previous date and close, that opened far from that close, and in which `direction`."""
     overnight = F.col("overnight")

@@ -70,22 +70,22 @@ def test_an_older_or_incomplete_download_never_replaces_a_bar(warehouse, deliver
 
 
 def test_running_returns_follow_a_back_fill_and_drop_a_ticker_that_loses_its_returns(warehouse, deliver):
-    start, table = market.start_running_returns, warehouse.table(market.RUNNING_RETURNS)
+    start, read = market.start_running_returns, partial(market.read_running_returns, warehouse)
     deliver(start, [quote(1, name, on, 10, 20) for name in "ABC" for on in (MON, WED)])
-    assert rows_of(table.read()) == close_to([(name, 1, day(WED), 2.0, 0.5) for name in "ABC"])
+    assert rows_of(read()) == close_to([(name, 1, day(WED), 2.0, 0.5) for name in "ABC"])
     deliver(start, [quote(2, "A", TUE, 40, 10), quote(2, "B", MON, 10, 0), quote(0, "C", WED, 1, 1)], fail=True)
-    assert rows_of(table.read()) == close_to([("A", 2, day(WED), 0.5, 2.0), ("C", 1, day(WED), 2.0, 0.5)])
+    assert rows_of(read()) == close_to([("A", 2, day(WED), 0.5, 2.0), ("C", 1, day(WED), 2.0, 0.5)])
 
 
-def test_one_changed_ticker_rewrites_one_shard_of_the_running_tables(warehouse, deliver):
+def test_one_changed_ticker_rewrites_one_shard_of_the_running_returns(warehouse, deliver):
     def files():
-        return {file for name in ("running_returns", "running_periods") for file in warehouse.read(name).inputFiles()}
+        return set(warehouse.read("running_returns").inputFiles())
 
     warehouse.layout = Layout(shards=3)
     deliver(market.start_running_returns, [quote(1, name, on, 10, 20) for name in "ABCDEFGH" for on in (MON, TUE)])
     before = files()
     deliver(market.start_running_returns, [quote(2, "A", WED, 10, 20)])
-    assert len(before) >= 6 and len({file.split("/")[-2] for file in files() ^ before}) == 1
+    assert len(before) >= 3 and len({file.split("/")[-2] for file in files() ^ before}) == 1
     assert rows_of(warehouse.read("running_returns"), "ticker", "day_count") == list(zip("ABCDEFGH", [2] + [1] * 7))
 
 
@@ -128,7 +128,7 @@ def test_a_new_bar_on_a_long_history_touches_one_period(warehouse, feed):
     assert (state.numRowsTotal, state.numRowsUpdated) == (21, 1)
     nights = len(days) - 1
     expected = [("A", nights, days[-1], 1.001**nights, 1.001**-nights)]
-    assert rows_of(warehouse.table(market.RUNNING_RETURNS).read()) == close_to(expected)
+    assert rows_of(market.read_running_returns(warehouse)) == close_to(expected)
 
 
 def test_an_alert_reaches_back_into_the_period_before(warehouse, deliver):
