@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from afterbell.llm import mixing, near_duplicates, packing, substrings, tokens
+from afterbell.llm import divergence, manifest, mixing, near_duplicates, packing, substrings, tokens
 from tests.llm.corpus import documents, edited, prose, same_rows
 
 OPERATORS = {
@@ -11,6 +11,8 @@ OPERATORS = {
     "substrings": substrings.remove_repeated_substrings,
     "mixing": lambda rows: mixing.mix_sources(rows, mixing.cyclic_weights(rows, (3, 1, 2)), F.lit(1.0)),
     "packing": lambda rows: packing.pack_pieces(tokens.cut_into_pieces(rows, 64), 64),
+    "divergence": divergence.audit_sources,
+    "manifest": manifest.build_manifest,
 }
 
 
