@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from afterbell.operators.quotes import extra_columns
 from afterbell.plans import specs, updates
 from afterbell.schemas import from_published
 from afterbell.sources.endpoints import Endpoint
-from afterbell.sources.rules import Rule, required
+from afterbell.sources.rules import Rule
 from afterbell.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,8 @@ def load_delivery(warehouse: Warehouse, delivery: Endpoint, rules: Sequence[Rule
     extra = extra_columns(from_published(rows))
 
     target = bars if is_first else warehouse.table(specs.DELIVERED_BARS)
-    checked = target.replace(rows, extra, [*map(required, specs.PUBLISHED_KEY), target.unique_key(), *rules])
+    has_key = [Rule(f"no {name}", F.isnotnull(name)) for name in specs.PUBLISHED_KEY]
+    checked = target.replace(rows, extra, [*has_key, target.unique_key(), *rules])
     if not is_first:
         updates.merge_changes(warehouse, updates.log_changes(warehouse, from_published(checked), extra))
     return bars.read()

@@ -74,6 +74,8 @@ def test_a_refused_delivery_adds_neither_rows_nor_columns(warehouse, deliver):
     before = rows_of(deliver(HEADER, *[f"A,2024-05-02,{VALUES}"] * 2))
     with pytest.raises(RuleBroken, match="same Ticker and Date"):
         deliver(f"{HEADER},New", f"B,2024-05-02,{VALUES},1", f"B,2024-05-02,{VALUES},2")
+    with pytest.raises(RuleBroken, match="no Ticker"):
+        deliver(f"{HEADER},New", f",2024-05-02,{VALUES},1")
     with pytest.raises(ValueError, match=r"lacks the columns \['Volume'\]"):
         deliver(HEADER.replace("Volume", "New"), f"B,2024-05-02,{VALUES}")
     with pytest.raises(ValueError, match="in use"):
