@@ -1,8 +1,8 @@
 """Benchmark decontamination: find the passages of test items in training text, and cut them out.
 
 The corpus stays where it is. Each task cuts its documents into shards of bounded size and builds an FM-index of
-each shard's words. All test phrases are searched backwards at once, those that occur are located, and their
-occurrences merge into removal spans. Words are compared exactly; nothing is hashed.
+each shard's words. All test phrases whose words the shard has are searched backwards at once, those that occur are
+located, and their occurrences merge into removal spans. Words are compared exactly; nothing is hashed.
 
 The benchmark travels to the shards in blocks of a measured size. The usual one is a single block, and then the
 job is one pass without a shuffle. Each further block is a further pass, of which only the findings are kept.
@@ -38,6 +38,8 @@ from afterbell.llm.words import Words
 from afterbell.sources.scratch import broadcast_if_small
 
 SHARD_BYTES = 2 << 20
+# A shard with more words than this, such as one very long text, is indexed in overlapping sections.
+SECTION_WORDS = 1 << 19
 BLOCK_BYTES = 8 << 20
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 
@@ -61,7 +63,7 @@ class Phrases:
         room = room_left(words.bounds)
         opens = room >= window
         opens[words.bounds[:-1][words.counts > 0]] = True
-        self.vocabulary, self.words = words.vocabulary, words.ids
+        self.window, self.vocabulary, self.words = window, words.vocabulary, words.ids
         self.starts = np.flatnonzero(opens).astype(np.int32)
         self.lengths = np.minimum(room[opens], window).astype(np.int32)
         self.items = owners(words.bounds)[opens].astype(np.int32)
@@ -83,8 +85,13 @@ class _Shard:
 
     def search(self, phrases: Phrases) -> None:
         words = self._words
-        index = FmIndex(words.ids, words.bounds)
         symbols = as_numpy(pc.index_in(phrases.vocabulary, value_set=words.vocabulary).fill_null(-1))[phrases.words]
+        for start in range(0, len(words.ids), SECTION_WORDS):
+            self._search_section(phrases, symbols, start, start + SECTION_WORDS + phrases.window - 1)
+
+    def _search_section(self, phrases: Phrases, symbols: np.ndarray, first_word: int, end_word: int) -> None:
+        words = self._words
+        index = FmIndex(words.ids[first_word:end_word], distinct(words.bounds.clip(first_word, end_word)) - first_word)
         first_rows, counts = index.search(symbols, phrases.starts, phrases.lengths)
 
         # Equal phrases have the same rows, and are located once however many items have them.
@@ -92,7 +99,7 @@ class _Shard:
         found = found[np.lexsort((phrases.lengths[found], first_rows[found]))]
         copies = run_bounds(run_starts(first_rows[found], phrases.lengths[found]))
         unique = found[copies[:-1]]
-        positions = index.locate(ranges(first_rows[unique], counts[unique]))
+        positions = first_word + index.locate(ranges(first_rows[unique], counts[unique]))
         phrase, document = owners(bounds_of(counts[unique])), np.searchsorted(words.bounds, positions, "right") - 1
         self._add_spans(positions + document, positions + document + phrases.lengths[unique][phrase])
 
@@ -158,7 +165,7 @@ def decontaminate(
     sorted distinct `items` found, by their `item_id` as text, the removed `spans` of UTF-8 bytes, and the `kept` text.
 
     Each row is judged alone, so repeated rows get equal results and null ids pass through. A null text has no words.
-    A text longer than `SHARD_BYTES` is a shard of its own, and takes about 20 times its size in memory. Rows of the
+    A text longer than `SHARD_BYTES` is a shard of its own, and takes up to 10 times its size in memory. Rows of the
     benchmark with one id are one item. An item without an id is removed like any other, but is not listed.
     """
     context = documents.sparkSession.sparkContext

@@ -2,9 +2,12 @@
 
 import numpy as np
 
-from afterbell.llm.arrays import ranges, room_left
+from afterbell.llm.arrays import bounds_of, ranges, room_left
 from afterbell.llm.suffixes import SuffixArray
 
+# So many phrases descend the wavelet tree together, which keeps their state in the processor's cache.
+PHRASES_AT_ONCE = 1 << 13
+
 
 class RankedBits:
     """Packed bits that tell in constant time how many are set before a position."""
@@ -70,7 +73,8 @@ class FmIndex:
         count = len(bounds) - 1
         text = np.insert(symbols.astype(np.int32) + count, bounds[1:], np.arange(count))
         order = _suffix_order(text, bounds + np.arange(count + 1))
-        self._rows = len(text)
+        # The rows of the suffixes that start with each symbol. The end marks come first.
+        self._first_rows = count + bounds_of(np.bincount(symbols))
         self._transform = WaveletTree(np.maximum(text[order - 1] - count + 1, 0))
 
         # The first suffix of a sequence is always sampled, so no walk towards a sample meets an end mark.
@@ -85,16 +89,28 @@ class FmIndex:
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Backward search: for each phrase `symbols[start : start + length]`, its first row and its number of rows.
 
-        A phrase has a row for each occurrence. A symbol must be one of the indexed text, or -1.
+        A phrase has a row for each occurrence. One that is empty, or has a symbol which the text lacks, has none and
+        costs no rank.
         """
-        spans = np.tile(np.int64([[0], [self._rows]]), len(starts))
-        alive, step = np.flatnonzero(lengths > 0), 0
+        occurs = np.append(np.diff(self._first_rows) > 0, False)
+        lacking = bounds_of(~occurs[symbols.clip(-1, len(occurs) - 1)])
+        possible = np.flatnonzero((lacking[starts + lengths] == lacking[starts]) & (lengths > 0))
+        spans = np.zeros((2, len(starts)), np.int64)
+        for first in range(0, len(possible), PHRASES_AT_ONCE):
+            some = possible[first : first + PHRASES_AT_ONCE]
+            spans[:, some] = self._narrowed(symbols, starts[some] + lengths[some], lengths[some])
+        return spans[0], spans[1] - spans[0]
+
+    def _narrowed(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Start from the rows of each phrase's last symbol, and keep those that its earlier symbols lead to."""
+        last = symbols[ends - 1]
+        spans = np.stack((self._first_rows[last], self._first_rows[last + 1]))
+        alive, step = np.flatnonzero(lengths > 1), 1
         while len(alive):
             step += 1
-            symbol = symbols[starts[alive] + lengths[alive] - step]
-            spans[:, alive] = narrowed = self._transform.leaf_places(spans[:, alive], symbol + 1) * (symbol >= 0)
+            spans[:, alive] = narrowed = self._transform.leaf_places(spans[:, alive], symbols[ends[alive] - step] + 1)
             alive = alive[(narrowed[0] < narrowed[1]) & (lengths[alive] > step)]
-        return spans[0], spans[1] - spans[0]
+        return spans
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Where in `symbols` the suffix of each row starts: it is extended to the left until it is a sampled one."""

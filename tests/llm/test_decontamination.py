@@ -3,17 +3,19 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from afterbell.llm import decontamination
+from afterbell.llm import decontamination, fm_index
 from afterbell.llm.arrays import bounds_of
 from afterbell.llm.fm_index import FmIndex, WaveletTree
 from tests.helpers import executed_plan
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, with_clashes
 
 SYMBOLS = st.lists(st.integers(0, 4), max_size=70)
+TEXTS = st.lists(st.sampled_from(["a", "A", "b", "ü", "7", "-"]), max_size=25).map(" ".join)
 
 
 def words_at(text):
@@ -89,6 +91,29 @@ def test_the_result_is_that_of_trying_every_passage(spark, monkeypatch, shard_by
     assert same_rows(cleaned(spark, rows, items), expected)
 
 
+@settings(max_examples=300)
+@given(st.lists(TEXTS, min_size=1, max_size=5), st.lists(TEXTS, min_size=1, max_size=4), *[st.integers(1, 9)] * 2)
+def test_no_passage_is_lost_where_sections_meet(texts, items, section_words, window):
+    items = list(enumerate([*items, texts[-1][3:20], "lacking"]))
+    table = pa.table({"item_id": [str(number) for number, _ in items], "text": [text for _, text in items]})
+    shard = decontamination._Shard(pa.array(texts))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "SECTION_WORDS", section_words)
+        patch.setattr(fm_index, "PHRASES_AT_ONCE", 7)
+        shard.search(decontamination.Phrases(table, window))
+    found = pa.table(shard.cleaned()).to_pylist()
+    for row, text in zip(found, texts, strict=True):
+        row["spans"] = [tuple(span.values()) for span in row["spans"]]
+        assert (None, *row.values()) == brute_force(None, text, items, window)
+
+
+def test_a_phrase_with_a_word_that_the_text_lacks_costs_no_rank(monkeypatch):
+    index = FmIndex(np.array([0, 1, 3, 0, 1]), np.array([0, 5]))
+    monkeypatch.delattr(WaveletTree, "leaf_places")
+    _, counts = index.search(np.array([2, 0, 1, 9, 0, 1, -1, 0, 1]), np.array([0, 3, 6, 1]), np.array([3, 3, 3, 1]))
+    assert counts.tolist() == [0, 0, 0, 2]
+
+
 def test_items_of_one_common_word_and_other_windows(spark):
     rows, items = [(n, prose(n, 200)) for n in range(20)], [*((n, "Ba") for n in range(50)), (70, prose(3, 8))]
     assert same_rows(cleaned(spark, rows, items, window=3), [brute_force(*row, items, 3) for row in rows])

@@ -32,7 +32,7 @@ def words_hit(text):
     ("work", "expected", "times_the_size"),
     [
         (longest_repeat, (COPIES - 1) * WORDS, 20),
-        (words_hit, 12 * COPIES, 20),
+        (words_hit, 12 * COPIES, 10),
         (lambda text: licenses.TemplateIndex(TEMPLATES).scan(text, 0.8)["matches"][0][0][0], "MIT", 10),
         (lambda text: len(quality.passage_features(text)[0]), COPIES * WORDS // 64 + 1, 30),
         (lambda text: divergence.term_counts(text[0].as_py().encode()).total(), COPIES * WORDS + 5, 10),
