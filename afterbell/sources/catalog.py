@@ -1,20 +1,29 @@
-"""The statements by which the session's catalog learns of files that are already written."""
+"""The statements by which the session's catalog learns of files, and switches a name from one table to the next."""
 
+import re
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from typing import TYPE_CHECKING
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.layout import Layout, TableSpec
 
+if TYPE_CHECKING:
+    from afterbell.sources.endpoints import Endpoint
+
+# The comment that tells this library's views from those that somebody wrote by hand.
+VIEW_COMMENT = "The latest finished version of a table that afterbell maintains"
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def register(
-    spark: SparkSession, name: str, files: Endpoint, columns: StructType, spec: TableSpec, layout: Layout
+    spark: SparkSession, name: str, files: "Endpoint", columns: StructType, spec: TableSpec, layout: Layout
 ) -> None:
     """Create an external table with the partitions and buckets of a layout. `columns` include the partitions'."""
     options, partitions = files.write_options | files.read_options, layout.partitions(spec)
@@ -41,4 +50,22 @@ def point_view(spark: SparkSession, view: str, table: str, columns: Sequence[str
     """Make a view show `columns` of a table, in one step. Those that are `empty` are null text, and need not exist."""
     shown = ", ".join(f"string(NULL) AS {_quoted(name)}" if name in empty else _quoted(name) for name in columns)
     # Replacing a view drops it first; altering it does not.
-    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS SELECT {shown} FROM {table}")
+    head = f"ALTER VIEW {view}" if spark.catalog.tableExists(view) else f"CREATE VIEW {view} COMMENT '{VIEW_COMMENT}'"
+    spark.sql(f"{head} AS SELECT {shown} FROM {table}")
+
+
+def can_switch(spark: SparkSession, name: str) -> bool:
+    """Whether a name is free, or is a view that `point_view` made."""
+    return not spark.catalog.tableExists(name) or spark.catalog.getTable(name).description == VIEW_COMMENT
+
+
+def replace_behind_view(rows: DataFrame, target: "Endpoint") -> None:
+    """Replace a table atomically in a catalog that has no statement for it, such as a Hive metastore.
+
+    The rows become a table of their own, named after the target and the time, and the target is a view that is then
+    switched to it. A failed write leaves the view as it was. Earlier versions stay, for readers that are under way.
+    """
+    suffix = f"_{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    version = re.sub("(?=`?$)", suffix, target.table, count=1)
+    rows.write.options(**target.write_options | target.read_options).saveAsTable(version, target.format)
+    point_view(rows.sparkSession, target.table, version, rows.columns)

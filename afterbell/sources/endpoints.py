@@ -4,11 +4,13 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from afterbell.functions.text import blank_to_null
+from afterbell.sources import catalog
 from afterbell.sources.columns import conformed, detect_types, merged, plain_names
 from afterbell.sources.files import Files
 
@@ -130,15 +132,26 @@ class Endpoint:
     def write(self, rows: DataFrame) -> None:
         """Replace what a catalog's table or a connector holds, as atomically as they can; or write a new folder.
 
-        Files that are already at a `path` are never replaced. A warehouse table can be kept there instead.
+        Spark's built-in catalog cannot replace a table, so there the name becomes a view of the latest version. A
+        table or view that somebody else made there is never replaced, and neither are files that are already at a
+        `path`. A warehouse table can be kept at that path instead.
         """
         if self.table:
-            writer = rows.writeTo(self.table).options(**self.options)
-            (writer.using(self.format) if self.format else writer).createOrReplace()
+            self._replace_table(rows)
         else:
             has_path = self.path or "path" in map(str.lower, self.options)
             rows.write.options(**self.write_options).save(self.path, self.format, "error" if has_path else "overwrite")
 
+    def _replace_table(self, rows: DataFrame) -> None:
+        writer = rows.writeTo(self.table).options(**self.options)
+        try:
+            (writer.using(self.format) if self.format else writer).createOrReplace()
+        except AnalysisException as refusal:
+            is_unsupported = refusal.getCondition() == "UNSUPPORTED_FEATURE.TABLE_OPERATION"
+            if not (is_unsupported and catalog.can_switch(rows.sparkSession, self.table)):
+                raise
+            catalog.replace_behind_view(rows, self)
+
 
 def _parsed(column: StructField) -> Column:
     if column.dataType == NullType():

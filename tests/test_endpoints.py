@@ -157,3 +157,30 @@ def test_a_catalog_that_cannot_replace_a_table_keeps_it(spark, warehouse):
     with pytest.raises(AnalysisException, match="REPLACE TABLE AS SELECT"):
         Endpoint(table=name).write(spark.range(2))
     assert spark.table(name).count() == 1
+
+
+def test_a_view_that_somebody_wrote_is_not_taken_over(spark, warehouse):
+    name = warehouse.qualified("by_hand")
+    spark.sql(f"CREATE VIEW {name} AS SELECT 7 AS id")
+    with pytest.raises(AnalysisException, match="REPLACE TABLE AS SELECT"):
+        Endpoint(table=name).write(spark.range(2))
+    assert rows_of(spark.table(name)) == [(7,)]
+
+
+@pytest.mark.parametrize("settings", [[], ["format=orc"], ["format=json"], ["format=csv", "sep=;"]])
+def test_the_built_in_catalog_shows_whole_versions_under_one_name(spark, warehouse, settings):
+    target = Endpoint.parse(["catalog", f"table=spark_catalog.{warehouse.namespace}.`names`", *settings])
+    texts = [*TRICKY_TEXTS, "", None]
+    old = [(f"{number:03}", day("2024-01-02"), text) for number, text in enumerate(texts)]
+    names = spark.createDataFrame(old, NAMES.columns).coalesce(2)
+    target.write(names)
+    under_way = target.read(spark, NAMES.columns)
+
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        target.write(names.withColumn("name", F.expr("if(ticker = '007', raise_error('stop'), name)")))
+    assert rows_of(target.read(spark, NAMES.columns)) == old
+
+    target.write(names.where("ticker = '001'").select("ticker", F.lit(5).alias("lot")))
+    assert rows_of(warehouse.read("names")) == [("001", 5)] and rows_of(under_way) == old
+    kinds = sorted(table.tableType for table in spark.catalog.listTables(warehouse.namespace) if not table.isTemporary)
+    assert kinds == ["MANAGED", "MANAGED", "VIEW"]
