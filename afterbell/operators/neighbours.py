@@ -3,6 +3,9 @@
 K-means divides the vectors into cells, whose number grows with the root of theirs. Each vector is stored in
 its closest cell and searches its few closest ones. How many is not guessed: it is measured on as many vectors,
 with true neighbours from one exact pass, as it takes to promise the recall.
+
+Cells that lie near each other form a block. A vector is shuffled once to each block in which it has cells to search,
+with their list, and only its best peers of the whole block come back.
 """
 
 import math
@@ -21,9 +24,10 @@ CELLS_PER_ROOT = 4
 # By Hoeffding's inequality, recall on such a sample is more than the margin too high with at most this risk.
 RECALL_MARGIN, RECALL_RISK = 0.03, 0.05
 SAMPLE_SIZE = math.ceil(math.log(1 / RECALL_RISK) / (2 * RECALL_MARGIN**2))
-# A cell with more members or searchers is searched in tiles, each of which pairs two parts of about this size.
+# A block with more members or searchers is searched in tiles, each of which pairs two parts of about this size.
 PART_SIZE = 10_000
-TILE = ("cell", "searchers_part", "members_part")
+FEWEST_BLOCKS = 8
+TILE = ("block", "searchers_part", "members_part")
 _CHUNK = 256
 
 
@@ -53,6 +57,17 @@ def _cell_centres(points: DataFrame, size: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
+def _near_ones_together(centres: np.ndarray, block_size: int) -> np.ndarray:
+    """The centres in an order whose runs of `block_size` are compact: halved again and again where they spread most."""
+    if len(centres) <= block_size:
+        return centres
+    offsets = centres - centres.mean(axis=0)
+    widest = np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1]
+    middle = math.ceil(len(centres) / block_size) // 2 * block_size
+    halves = np.split(centres[np.argsort(offsets @ widest, stable=True)], [middle])
+    return np.concatenate([_near_ones_together(half, block_size) for half in halves])
+
+
 def _cells_to_search(points: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     """The fewest cells per vector with which a share of at least `recall` of all true neighbours is found."""
     sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE_SIZE).collect()
@@ -74,29 +89,61 @@ def _cells_to_search(points: DataFrame, centres: np.ndarray, count: int, recall:
 
 
 def in_tiles(points: DataFrame, count: int, recall: float, part_size: int = PART_SIZE) -> tuple[DataFrame, DataFrame]:
-    """The searchers and the members of each `TILE`. Every searcher of a cell meets every member in one tile."""
-    centres = _cell_centres(points, points.count())
+    """The searchers of each `TILE` with the `cells` that they search there, and its members with their `home` cell.
+
+    Every searcher of a block shares one tile with every member.
+    """
+    size = points.count()
+    centres = _cell_centres(points, size)
+    block_size = math.ceil(len(centres) / max(FEWEST_BLOCKS, size / part_size))
+    centres = _near_ones_together(centres, block_size)
     cells_each = _cells_to_search(points, centres, count, recall)
     shared = points.sparkSession.sparkContext.broadcast(centres)
 
-    @F.pandas_udf("array<int>")
-    def closest_cells(vectors: pd.Series) -> pd.Series:
+    @F.pandas_udf("home int, visits array<array<int>>")
+    def route(vectors: pd.Series) -> pd.DataFrame:
         cells, scores = _best(np.stack(vectors), shared.value, cells_each)
-        return pd.Series(list(np.take_along_axis(cells, np.argsort(-scores, axis=1), axis=1).astype(np.int32)))
-
-    placed = snapshot(points.withColumn("cells", closest_cells("vector")))
-    visits = placed.select("id", "vector", F.posexplode("cells").alias("turn", "cell"))
-    is_member = F.col("turn") == 0
-    sizes = visits.groupBy("cell").agg(F.count("*").alias("searchers"), F.count_if(is_member).alias("members"))
-    visits = visits.join(broadcast_if_small(sizes.where(F.col("members") > 0)), "cell")
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        homes = cells[np.arange(len(cells)), scores.argmax(axis=1)]
+        in_order = np.sort(cells).astype(np.int32)
+        visits = [np.split(own, np.flatnonzero(np.diff(own // block_size)) + 1) for own in in_order]
+        return pd.DataFrame({"home": homes, "visits": visits})
+
+    routed = snapshot(points.withColumn("route", route("vector")))
+    visits = routed.select("id", "vector", "route.home", F.explode("route.visits").alias("cells"))
+    visits = visits.withColumn("block", F.floor(F.col("cells")[0] / block_size))
+    is_member = F.floor(F.col("home") / block_size) == F.col("block")
+    sizes = visits.groupBy("block").agg(F.count("*").alias("searchers"), F.count_if(is_member).alias("members"))
+    visits = visits.join(broadcast_if_small(sizes.where(F.col("members") > 0)), "block")
+
+    def side(rows: DataFrame, place: str, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.ceil(F.col(name) / part_size) for name in (own, other))
-        parts = F.pmod(F.xxhash64("id"), own_parts), F.explode(F.sequence(F.lit(0), other_parts - 1))
-        tiled = rows.select("id", "vector", "cell", parts[0].alias("own"), parts[1].alias("other"))
-        return tiled.toDF("id", "vector", "cell", f"{own}_part", f"{other}_part")
-
-    return side(visits, "searchers", "members"), side(visits.where(is_member), "members", "searchers")
+        own_part = F.pmod(F.xxhash64("id"), own_parts).alias(f"{own}_part")
+        other_part = F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part")
+        tiled = rows.select("id", "vector", place, "block", own_part, other_part)
+        # Naming the columns anew keeps those of the two sides apart.
+        return tiled.toDF(*tiled.columns)
+
+    return side(visits, "cells", "searchers", "members"), side(visits.where(is_member), "home", "members", "searchers")
+
+
+def _search_tile(searchers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each searcher's best `count` among the members of its cells."""
+    if searchers.empty or members.empty:
+        return pd.DataFrame()
+    asking, held = np.stack(searchers["vector"]), np.stack(members["vector"])
+    visitors = np.arange(len(asking)).repeat(searchers["cells"].map(len))
+    visits = pd.Series(visitors).groupby(np.concatenate(searchers["cells"].tolist())).indices
+    scores, peers = np.full((len(asking), count), -np.inf), np.zeros((len(asking), count), np.int64)
+    for cell, residents in members.groupby("home").indices.items():
+        if cell in visits:
+            rows = visitors[visits[cell]]
+            positions, products = _best(asking[rows], held[residents], count)
+            so_far = np.hstack((scores[rows], products)), np.hstack((peers[rows], residents[positions]))
+            kept = np.argpartition(so_far[0], -count, axis=1)[:, -count:]
+            scores[rows], peers[rows] = (np.take_along_axis(values, kept, axis=1) for values in so_far)
+    found = scores > -np.inf
+    ids, peer_ids = searchers["id"].to_numpy().repeat(found.sum(axis=1)), members["id"].to_numpy()[peers[found]]
+    return pd.DataFrame({"id": ids, "peer": peer_ids, "similarity": np.minimum(scores[found], 1.0)})
 
 
 def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95, part_size: int = PART_SIZE) -> DataFrame:
@@ -105,14 +152,6 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95, part
     At least the share `recall` of them are true nearest neighbours. `points` is read several
     times, so it should be a stored table.
     """
-
-    def search_tile(searchers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        if searchers.empty or members.empty:
-            return pd.DataFrame()
-        positions, scores = _best(np.stack(searchers["vector"]), np.stack(members["vector"]), count + 1)
-        ids, peers = searchers["id"].to_numpy().repeat(positions.shape[1]), members["id"].to_numpy()[positions.ravel()]
-        return pd.DataFrame({"id": ids, "peer": peers, "similarity": np.minimum(scores.ravel(), 1.0)})
-
     # Of vectors that differ by rounding error at most, a few are enough to search. They are the neighbours of the rest.
     points = points.withColumn("shape", F.transform("vector", lambda entry: F.floor(entry * 1e10 + 0.5)))
     twin_no = F.row_number().over(Window.partitionBy("shape").orderBy("id"))
@@ -125,5 +164,7 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95, part
     if searched.count() < 2:
         return surplus
     searchers, members = in_tiles(searched, count, recall, part_size)
-    found = searchers.groupBy(*TILE).cogroup(members.groupBy(*TILE)).applyInPandas(search_tile, surplus.schema)
+    tiles = searchers.groupBy(*TILE).cogroup(members.groupBy(*TILE))
+    # One more than asked for, as a vector finds itself.
+    found = tiles.applyInPandas(lambda asking, held: _search_tile(asking, held, count + 1), surplus.schema)
     return _keep_best(found, count).unionByName(surplus)

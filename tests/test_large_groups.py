@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from afterbell.models import lookalikes
 from afterbell.models.lookalikes import ticker_groups
+from afterbell.operators import neighbours
 from afterbell.operators.components import connected_components
 from afterbell.operators.neighbours import TILE, in_tiles, nearest_neighbours
 from afterbell.operators.ordered import forward_fill, in_sequence
@@ -136,18 +137,40 @@ def test_neighbours_with_split_cells_and_a_third_of_all_vectors_alike(spark):
     assert neighbour_recall(found, vectors, 5) >= 0.93
 
 
+def compared_pairs(searchers, members) -> int:
+    visits = searchers.selectExpr(*TILE, "explode(cells) AS home")
+    place = [*TILE, "home"]
+    sides = [side.groupBy(*place).count().toDF(*place, name) for side, name in zip((visits, members), "ab")]
+    return sides[0].join(sides[1], place).selectExpr("sum(a * b)").first()[0]
+
+
 def test_the_share_of_compared_pairs_falls_as_unclustered_vectors_grow_in_number(spark):
     shares = []
     for size in (1000, 8000):
         vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(size, 24)), index=[f"v{n}" for n in range(size)])
-        sides = [
-            side.groupBy(*TILE).count().toDF(*TILE, name)
-            for side, name in zip(in_tiles(points_of(spark, vectors), 5, 0.85), "ab")
-        ]
-        shares.append(sides[0].join(sides[1], list(TILE)).selectExpr("sum(a * b)").first()[0] / size**2)
+        shares.append(compared_pairs(*in_tiles(points_of(spark, vectors), 5, 0.85)) / size**2)
     assert shares[1] < 0.15 and shares[1] < 0.7 * shares[0] < 0.25
 
 
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_unrelated_profiles_of_sixty_months_are_shuffled_once_per_block(spark, monkeypatch, size):
+    tiles = []
+    monkeypatch.setattr(neighbours, "in_tiles", lambda *given: tiles.append(in_tiles(*given)) or tiles[0])
+    vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(size, 60)), index=[f"v{n}" for n in range(size)])
+    found = nearest_neighbours(points_of(spark, vectors), 5, recall=0.9).toPandas()
+    searchers, members = tiles[0]
+    assert searchers.count() <= neighbours.FEWEST_BLOCKS * size and members.count() == size
+    assert neighbour_recall(found, vectors, 5) >= 0.9
+
+
+def test_clustered_profiles_stay_in_the_blocks_around_them(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(16, 60)).repeat(250, axis=0) + 0.3 * random.normal(size=(4000, 60))
+    points = points_of(spark, pd.DataFrame(vectors, index=[f"v{n}" for n in range(len(vectors))]))
+    searchers, members = in_tiles(points, 5, 0.9)
+    assert searchers.count() < 3 * len(vectors) and compared_pairs(searchers, members) < 0.07 * len(vectors) ** 2
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_neighbours_among_fewer_vectors_than_were_asked_for(spark, size):
     vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(size, 4)), index=list("abc")[:size])
