@@ -10,18 +10,22 @@ from afterbell.operators import returns
 from afterbell.operators.quotes import complete_quotes
 from afterbell.operators.requests import tickers_per_run, with_date_bounds
 from afterbell.schemas import BAR_KEY, COMPONENTS, DOWNLOAD_ORDER
+from afterbell.sources.matching import look_up
 from afterbell.sources.scratch import broadcast_if_small
 
 VERSIONS = ("old", "new")
 
 
-def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming bars that are new ('inserted') or differ from the stored ones in any column ('updated')."""
+def bar_changes(stored: DataFrame, incoming: DataFrame, buckets: int = 0) -> DataFrame:
+    """The incoming bars that are new ('inserted') or differ from the stored ones in any column ('updated').
+
+    Bars that are stored in `buckets` by ticker are compared where they lie.
+    """
     values = stored.drop(*BAR_KEY).columns
     before = stored.select(*BAR_KEY, F.struct(*values).alias("_before"))
     action = F.when(F.col("_before").isNull(), "inserted").otherwise("updated")
     return (
-        incoming.join(before, list(BAR_KEY), "left")
+        look_up(incoming, before, BAR_KEY, buckets)
         .where(~F.col("_before").eqNullSafe(F.struct(*values)))
         .select(*BAR_KEY, *values, action.alias("merge_action"))
     )

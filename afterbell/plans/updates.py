@@ -16,6 +16,7 @@ from afterbell.plans import restating, specs
 from afterbell.plans.branches import run_together
 from afterbell.schemas import BAR_KEY, BAR_VALUES, from_published, to_published
 from afterbell.sources.columns import conformed
+from afterbell.sources.matching import look_up
 from afterbell.sources.rules import Rule
 from afterbell.sources.scratch import cached, snapshot
 from afterbell.sources.tables import Table
@@ -35,7 +36,7 @@ def store_instruments(warehouse: Warehouse, instruments: DataFrame) -> DataFrame
 def _changes(bars: Table, incoming: DataFrame, extra: StructType, near: DataFrame) -> DataFrame:
     bars.evolve(extra)
     incoming = from_published(conformed(to_published(incoming), bars.schema))
-    return revisions.bar_changes(from_published(bars.read_near(to_published(near))), incoming)
+    return revisions.bar_changes(from_published(bars.read_near(to_published(near))), incoming, bars.buckets)
 
 
 def log_changes(
@@ -58,7 +59,7 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
 
 
 def _with_actions(table: Table, changes: DataFrame, key: list[str]) -> DataFrame:
-    merged = from_published(table.read()).join(changes.select(*key, "merge_action"), key, "left")
+    merged = look_up(from_published(table.read()), changes.select(*key, "merge_action"), key, table.buckets)
     return merged.fillna("unchanged", ["merge_action"])
 
 

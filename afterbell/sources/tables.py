@@ -5,6 +5,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from afterbell.sources.columns import conformed, merged, storable, valueless
 from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.files import Files
 from afterbell.sources.layout import Layout, TableSpec
+from afterbell.sources.matching import swap_rows
 from afterbell.sources.rules import Rule, Tally, write_checked
 from afterbell.sources.scratch import broadcast_if_small
 
@@ -47,7 +49,7 @@ class Table:
         self._spec = spec
         self._layout = layout
         self._partitions = layout.partitions(spec)
-        self._buckets = layout.buckets_of(spec)
+        self.buckets = layout.buckets_of(spec)
         self._files = Files(spark)
         self._exposed = None
 
@@ -102,7 +104,7 @@ class Table:
         return f"{number:09}_{uuid.uuid4().hex[:8]}"
 
     def _form(self, extra: StructType) -> dict:
-        return {"format": self._storage.format.lower(), "buckets": self._buckets, "extra": extra.jsonValue()["fields"]}
+        return {"format": self._storage.format.lower(), "buckets": self.buckets, "extra": extra.jsonValue()["fields"]}
 
     def _stored_form(self) -> dict:
         text = self._files.read_latest(f"{self.path}/_form")
@@ -243,7 +245,7 @@ class Table:
         Only partitions with such a change are rewritten. The others get their new rows as further
         files, so back-filling a ticker does not rewrite all of history. After a stop, work out
         the changes anew. They are read while the table changes, so they must be stored elsewhere.
-        An update that `is_deletion` only takes the stored row away.
+        An update that `is_deletion` only takes the stored row away. In a bucketed table no stored row is shuffled.
         """
         self.open()
         added = F.lit(True) if is_deletion is None else ~is_deletion
@@ -251,7 +253,8 @@ class Table:
         touched = changes.where(is_update | added).groupBy(folder).agg(F.bool_or(is_update)).collect()
         rewritten = sorted(name for name, has_update in touched if has_update)
         if rewritten:
-            updates = broadcast_if_small(changes.where(is_update).select(*key))
+            updates = changes.where(is_update).select(*key)
+            updates = updates if self._buckets_for(key) else broadcast_if_small(updates)
             self._rewrite(rewritten, self._swapping(updates, changes.where(added & folder.isin(rewritten)), key))
         if len(rewritten) < len(touched):
             self.append(changes.where(added & ~folder.isin(rewritten)))
@@ -267,7 +270,11 @@ class Table:
         self._rewrite(self._folders_of(touching), revise)
 
     def _swapping(self, outdated: DataFrame, added: DataFrame, key: Sequence[str]) -> Revision:
-        return lambda stored: stored.join(outdated, list(key), "anti").unionByName(self._fitted(added, self._extra))
+        return lambda stored: swap_rows(stored, outdated, self._fitted(added, self._extra), key, self._buckets_for(key))
+
+    def _buckets_for(self, key: Sequence[str]) -> int:
+        """The table's buckets, if all rows of a key lie in one."""
+        return self.buckets if key[0] == self._spec.series else 0
 
     def _rewrite(self, folders: Sequence[str], revise: Revision) -> None:
         if not folders:
@@ -278,7 +285,7 @@ class Table:
             return
         entry = f"{self.path}.journal/{uuid.uuid4().hex}"
         writer = self._writer(self._arranged(revised, self._extra)).option("path", f"{entry}/rows")
-        if self._buckets:
+        if self.buckets:
             # Spark writes buckets only for a table of the catalog. Dropping this one leaves its files.
             writer.saveAsTable(passing := f"{self.name}_{entry.rpartition('/')[2]}")
             self.spark.sql(f"DROP TABLE {passing}")
@@ -318,7 +325,7 @@ class Table:
 
     def _check_layout(self, form: dict) -> None:
         """Reading files as buckets that they are not would give wrong results without any error."""
-        if (form["format"], form["buckets"]) != (self._storage.format.lower(), self._buckets):
+        if (form["format"], form["buckets"]) != (self._storage.format.lower(), self.buckets):
             raise ValueError(f"{self.name} is {form['format']} in {form['buckets']} buckets; say so, or replace it")
         folder = self.path
         for expected in [*self._partitions, None]:
@@ -352,9 +359,22 @@ class Table:
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows()
+        if self.buckets:
+            # Only the catalog knows that the files are buckets.
+            stored = self.spark.table(self._stored_name(self._versions()[-1]))
+            return stored.where(self._lies_in(folders)).select(*self.schema.names)
         path = self.path
         return self._storage.reader(self.spark).schema(self.schema).load([f"{path}/{folder}" for folder in folders])
 
+    def _lies_in(self, folders: Sequence[str]) -> Column:
+        """The condition for some partitions. Each column's values are listed too, as a metastore prunes by those."""
+        condition = self._folder_name({name: F.col(name) for name in self._partitions}).isin(list(folders))
+        values = [dict(part.split("=") for part in folder.split("/") if part) for folder in folders]
+        for name in self._partitions:
+            parse = int if name == self._layout.shard_column else date.fromisoformat
+            condition &= F.col(name).isin(sorted({parse(own[name]) for own in values}))
+        return condition
+
     def _fitted(self, rows: DataFrame, extra: StructType) -> DataFrame:
         """Rows with exactly the columns that files hold. They need all declared ones; extra ones may be missing."""
         if not extra:
@@ -367,6 +387,6 @@ class Table:
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
         writer = arranged.write.format(self._storage.format).options(**self._storage.write_options)
-        if self._buckets:
-            writer = writer.bucketBy(self._buckets, self._spec.series).sortBy(*self._spec.series_order)
+        if self.buckets:
+            writer = writer.bucketBy(self.buckets, self._spec.series).sortBy(*self._spec.series_order)
         return writer.partitionBy(*self._partitions) if self._partitions else writer

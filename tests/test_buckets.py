@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from afterbell.plans import refresh, specs, updates
 from afterbell.schemas import from_published
 from afterbell.sources.layout import Layout
+from afterbell.sources.matching import look_up, swap_rows
 from afterbell.sources.tables import Table
 from afterbell.sources.warehouse import Warehouse
-from tests.helpers import bar, close_to, executed_plan, quote, rows_of
+from tests.helpers import bar, close_to, day, executed_plan, quote, rows_of
 
 TICKERS = [f"{number:03}" for number in range(12)]
 DATES = ("2024-01-03", "2023-12-28", "2024-01-02")
@@ -60,6 +61,58 @@ def test_merges_keep_each_row_in_its_sorted_bucket(spark, bucketed, table_of):
             Warehouse(spark, bucketed.namespace, bucketed.location, layout).table(specs.BARS).read()
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """The file scans of a physical plan that have an exchange anywhere above them."""
+    scans, exchange_depth = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if exchange_depth is None or depth <= exchange_depth:
+            exchange_depth = depth if "Exchange " in line else None
+        elif "FileScan" in line:
+            scans.append(line)
+    return scans
+
+
+def test_a_merge_shuffles_the_changes_and_no_stored_bar(bucketed, table_of, no_broadcasts, monkeypatch):
+    plans, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda self, rows: plans.append(executed_plan(rows)) or writer(self, rows))
+    before = set(bucketed.table(specs.BARS).read().inputFiles())
+    feed = [quote(1, "007", DATES[0], 1, 2), quote(1, "007", "2024-01-04", 3, 4), quote(1, "007", DATES[2], 10, 20)]
+    merged = updates.merge_quotes(bucketed, table_of("quote_feed", feed))
+
+    comparing, rewriting = plans
+    for plan in (comparing, rewriting, executed_plan(merged)):
+        assert "Bucketed: true" in plan and all(".bar_changes_" in scan for scan in shuffled_scans(plan)), plan
+    assert shuffled_scans(rewriting)
+    assert rows_of(merged.groupBy("merge_action").count()) == [("inserted", 1), ("unchanged", 35), ("updated", 1)]
+
+    after = set(bucketed.table(specs.BARS).read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in before ^ after}) == 1
+    assert len(after) == len(before)
+
+
+def test_a_merge_opens_only_the_partitions_of_its_rows(bucketed):
+    bars = bucketed.table(specs.BARS)
+    shards = dict(bars.read().select(LAYOUT.shard_of("Ticker"), "Ticker").collect())
+    places = [(shards[0], day(DATES[0])), (shards[1], day(DATES[1]))]
+    near = bars.read_near(bucketed.spark.createDataFrame(places, "Ticker string, Date date"))
+    assert rows_of(near.select(LAYOUT.shard_of("Ticker"), F.year("Date")).distinct()) == [(0, 2024), (1, 2023)]
+    assert "DataFilters: []" in executed_plan(near) and "PartitionFilters: []" not in executed_plan(near)
+
+
+@pytest.mark.parametrize("kept", ["true", "n < 0"])
+def test_matching_in_buckets_gives_what_joins_give(spark, kept):
+    keys = [(ticker, n) for ticker in ("A", "a", "", None) for n in (1, 2, None)]
+    rows = spark.createDataFrame([(place, *key) for place, key in enumerate(keys[3:] * 2)], "own int, t string, n int")
+    known = spark.createDataFrame([(*key, None, str(key)) for key in keys[::2]], "t string, n int, x int, y string")
+    for sides in ((rows, known.where(kept)), (rows.where(kept), known)):
+        joined, matched = (look_up(*sides, ["t", "n"], buckets) for buckets in (0, 3))
+        assert matched.dtypes == joined.dtypes and rows_of(matched) == rows_of(joined)
+        stored, outdated, added = sides[0], sides[1].union(sides[1]), rows.where("own < 4")
+        joined, matched = (swap_rows(stored, outdated, added, ["t", "n"], buckets) for buckets in (0, 3))
+        assert matched.dtypes == joined.dtypes and rows_of(matched) == rows_of(joined)
+
+
 def test_buckets_follow_the_size_the_cores_and_the_shards():
     assert Layout().bucketed(1 << 20, cores=8).buckets == 8
     assert Layout("month", 3).bucketed(100 << 30, cores=8) == Layout("month", 3, 201)
