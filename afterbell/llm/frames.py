@@ -1,6 +1,7 @@
 """The Spark steps that the operators share."""
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Self
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from afterbell.llm.arrays import as_numpy, run_bounds, run_starts
 from afterbell.sources.files import Files
+from afterbell.sources.layout import MOST_BUCKETS
 from afterbell.sources.scratch import new_folder
 
 BATCH_BYTES = 2 << 20
@@ -52,6 +54,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def store_in_blocks(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
+    """`store` for wide rows that are to be joined where they lie. Returns them and the number of their buckets.
+
+    The rows of each task become a `block`, in which each has its `place` from 0 by `order`. Blocks are stored in
+    buckets, so a join by `block` shuffles only its other side. Spark knows buckets only through its catalog, where
+    the files therefore have a name until they are opened.
+    """
+    spark, name = rows.sparkSession, f"spark_catalog.default.afterbell_{uuid.uuid4().hex}"
+    buckets = min(max(shuffle_partitions(rows), spark.sparkContext.defaultParallelism), MOST_BUCKETS)
+    writer = rows.withColumn("block", F.spark_partition_id()).write.bucketBy(buckets, "block").sortBy(*order)
+    try:
+        # A place counts within a file, so a block must be a single one.
+        writer.saveAsTable(name, "parquet", path=f"{new_folder(spark)}/rows", compression="zstd", maxRecordsPerFile=0)
+        return spark.table(name).select("*", F.col("_metadata.row_index").alias("place")), buckets
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column without nulls and without invalid UTF-8."""
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column)

@@ -2,7 +2,8 @@
 
 Only the histogram is planned on, and it has one entry per length. The plan is a list of patterns, each a
 way to fill a window and the number of sequences filled that way, so its size depends on the window alone.
-Spark numbers the pieces of each length, and a piece's number tells its place in the plan.
+Spark numbers the pieces of each length, and a piece's number tells its place in the plan. The pieces stay in
+the files that their tasks wrote; only each file's count of each length is shuffled.
 """
 
 from bisect import bisect_left, insort
@@ -11,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.llm.frames import running_totals, shuffle_partitions, store
+from afterbell.llm.frames import store_in_blocks
 
 type Pattern = tuple[Counter, int]
 
@@ -143,16 +144,27 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(dict(zip(SLOT_COLUMNS, np.array(slots, np.int64).reshape(-1, len(SLOT_COLUMNS)).T)))
 
 
+def _numbered(stored: DataFrame, buckets: int) -> DataFrame:
+    """Each piece's `number` from 0 among those of its length: its place in its block, shifted past earlier blocks."""
+    runs = stored.groupBy("block", "length").agg(F.count("*").alias("pieces"), (F.max("place") + 1).alias("end"))
+    turn = Window.partitionBy("length").orderBy(F.xxhash64("block", "length"), "block")
+    runs = runs.withColumn("shift", F.sum("pieces").over(turn) - F.col("end")).repartition(buckets, "block")
+    shifts = runs.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("length", "shift"))).alias("shifts"))
+    number = F.col("place") + F.col("shifts")[F.col("length")]
+    return stored.join(shifts.hint("shuffle_hash"), "block").select("piece", "length", number.alias("number"))
+
+
 def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 4, length_classes: int = 128) -> DataFrame:
     """Give each piece a `sequence_id` and an `offset`, so that sequences are gapless and nearly `window` long.
 
-    All columns of `pieces` are carried along; `length` must lie from 1 to `window`. Pieces are never cut or
-    dropped: repeated rows get a place each, and equal lengths are dealt in a scrambled order, which also spreads
-    a very common length over all tasks.
+    All columns of `pieces` are carried along and never shuffled; `length` must lie from 1 to `window`. Pieces are
+    never cut or dropped: repeated rows get a place each. Equal lengths are dealt task by task, both in a scrambled
+    order, so a very common length is not brought together anywhere.
     """
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     serial = F.xxhash64(F.monotonically_increasing_id())
-    stored = store(pieces.select(F.struct(*names).alias("piece"), "length", serial.alias("serial")))
+    given = pieces.select(F.struct(*names).alias("piece"), "length", serial.alias("serial"))
+    stored, buckets = store_in_blocks(given, "length", "serial")
     checked = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     histogram = np.zeros(window + 1, np.int64)
     for length, count in stored.groupBy(checked).count().collect():
@@ -161,13 +173,10 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 4, length_cl
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram, depth, length_classes)))
 
-    blocks = stored.withColumn("block", F.pmod("serial", F.lit(2 * shuffle_partitions(pieces))))
-    numbered = running_totals(blocks, {"number": F.lit(1)}, ["serial"], ["length"])
-    number = F.col("number") - 1
-    placed = numbered.join(
-        F.broadcast(slots),
-        (F.col("length") == F.col("slot_length")) & (number >= F.col("first_number")) & (number < F.col("end_number")),
-    ).withColumn("place", number - F.col("first_number"))
+    number = F.col("number")
+    is_slot = (F.col("length") == F.col("slot_length")) & number.between(F.col("first_number"), F.col("end_number") - 1)
+    placed = _numbered(stored, buckets).join(F.broadcast(slots), is_slot)
+    placed = placed.withColumn("place", number - F.col("first_number"))
     return placed.select(
         "piece.*",
         F.expr("first_sequence + place div per_sequence").alias("sequence_id"),

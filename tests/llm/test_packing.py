@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from afterbell.llm import packing, tokens
+from tests.helpers import executed_plan
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.test_buckets import shuffled_scans
 
 
 @settings(max_examples=60)
@@ -63,6 +65,23 @@ def test_sequences_give_back_every_document(spark, name):
     )
 
 
+@pytest.mark.parametrize("tasks", [1, 37])
+def test_pieces_are_placed_where_they_lie(spark, no_broadcasts, tasks):
+    # A third of the pieces have one length, and their other columns have names that packing uses itself.
+    columns = ["if(id % 3 = 0, 5, 1 + id * id % 64) AS length", "string(id) AS ids", "7 AS block", "8 AS place"]
+    packed = packing.pack_pieces(spark.range(3000, numPartitions=tasks).selectExpr(*columns), window=64)
+    scans = shuffled_scans(executed_plan(packed))
+    assert scans and not any("ids" in scan.partition("ReadSchema")[2] for scan in scans)
+    assert all(table.isTemporary for table in spark.sql("SHOW TABLES IN default LIKE 'afterbell_*'").collect())
+
+    pieces, filled = packed.collect(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert (piece.offset, piece.block, piece.place) == (filled[piece.sequence_id], 7, 8)
+        filled[piece.sequence_id] += piece.length
+    assert sorted(int(piece.ids) for piece in pieces) == list(range(3000))
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 64
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack_pieces(spark.createDataFrame([(5,), (None,), (4,)], "length long"), window=4)
