@@ -8,7 +8,7 @@ Only the counts that are not zero are ever stored or shuffled. All terms that a
 so those which both of two groups lack enter their divergence as one product.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import as_numpy
+from afterbell.llm.arrays import as_numpy, bounds_of, list_array, run_bounds, run_starts, sums
 from afterbell.llm.frames import map_partitions, store, text_slices, whole_text
 from afterbell.sources.scratch import broadcast_if_small
 
@@ -26,7 +26,7 @@ SCALE = 1_000_000_000
 TERM_BYTES = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)).lower()
 # No text has this term. Each document reports it with a count of 0, so that a group without terms is still seen.
 PRESENT = b""
-TALLIED_TERMS = 400_000
+TALLIED_TERMS = 1_000_000
 TILE_SOURCES, TILE_TERMS = 32, 8_192
 
 GROUP = ["lang", "source"]
@@ -38,36 +38,59 @@ def term_counts(text: bytes) -> Counter:
     return Counter(text.translate(TERM_BYTES).split())
 
 
-def _by_term(groups: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    """Empty the counters into rows of `TALLY`. The two of a group have the same terms in the same order."""
-    parts = []
-    while groups:
-        (lang, source), (counts, documents) = groups.popitem()
-        columns = {"lang": pa.repeat(lang, len(counts)), "term": pa.array(list(counts), pa.string())}
-        columns |= {"source": pa.repeat(source, len(counts)), "count": list(counts.values())}
-        parts.append(pa.table({**columns, "documents": list(documents.values())}))
-    if parts:
-        terms = pa.concat_tables(parts).group_by(["lang", "term"], use_threads=False)
-        listed = terms.aggregate([("source", "list"), ("count", "list"), ("documents", "sum")])
-        yield from listed.rename_columns(["lang", "term", "sources", "counts", "documents"]).to_batches(1 << 15)
+def _counted(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document's group, with its distinct `terms` and their `counts`."""
+    terms, counts, sizes = [], [], []
+    for text in batch["text"].cast(pa.binary()).to_pylist():
+        own = term_counts(text)
+        own[PRESENT] = 0
+        terms += own
+        counts += own.values()
+        sizes.append(len(own))
+    lists = [list_array(values, bounds_of(sizes)) for values in (pa.array(terms, pa.binary()), np.int32(counts))]
+    return pa.record_batch([batch["lang"], batch["source"], *lists], [*GROUP, "terms", "counts"])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, the sum of each one's counts, and their number."""
+    order = np.argsort(keys)
+    bounds = run_bounds(run_starts(keys[order]))
+    return keys[order[bounds[:-1]]], sums(counts[order], bounds), np.diff(bounds)
+
+
+def _by_term(counted: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Add documents up into rows of `TALLY`, as a sparse matrix of terms by groups."""
+    langs, sources = (counted[name].dictionary_encode() for name in GROUP)
+    pairs = np.column_stack((as_numpy(langs.indices), as_numpy(sources.indices)))
+    groups, group = np.unique(pairs, axis=0, return_inverse=True)
+    terms, group = counted["terms"].flatten().dictionary_encode(), group.repeat(counted["terms"].value_lengths())
+    keys, counts, documents = _summed(
+        as_numpy(terms.indices).astype(np.int64) * len(groups) + group, as_numpy(counted["counts"].flatten())
+    )
+    # Groups are sorted by language, so the sources that share a term and a language are neighbours.
+    term, (lang, source) = keys // len(groups), groups[keys % len(groups)].T
+    rows = run_bounds(run_starts(term, lang))
+    columns = {
+        "lang": langs.dictionary.take(lang[rows[:-1]]),
+        "term": terms.dictionary.take(term[rows[:-1]]).cast(pa.string()),
+        "sources": list_array(sources.dictionary.take(source), rows),
+        "counts": list_array(counts, rows),
+        "documents": sums(documents, rows),
+    }
+    return pa.table(columns).to_batches(1 << 15)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's documents, and pass the sums on whenever they hold `TALLIED_TERMS` entries."""
-    groups, entries = defaultdict(lambda: (Counter(), Counter())), 0
+    """Count a task's documents, and pass their sums on whenever they hold `TALLIED_TERMS` counts."""
+    pending, entries = [], 0
     for batch in text_slices(batches):
-        texts = batch["text"].cast(pa.binary()).to_pylist()
-        for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts):
-            own, (counts, documents) = term_counts(text), groups[lang, source]
-            own[PRESENT] = 0
-            entries -= len(counts)
-            counts.update(own)
-            documents.update(own.keys())
-            entries += len(counts)
-            if entries >= TALLIED_TERMS:
-                yield from _by_term(groups)
-                entries = 0
-    yield from _by_term(groups)
+        pending.append(_counted(batch))
+        entries += len(pending[-1]["terms"].values)
+        if entries >= TALLIED_TERMS:
+            counted, pending, entries = pa.concat_batches(pending), [], 0
+            yield from _by_term(counted)
+    if entries:
+        yield from _by_term(pa.concat_batches(pending))
 
 
 def count_terms(documents: DataFrame, min_documents: int = 3) -> DataFrame:

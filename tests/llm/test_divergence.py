@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +52,22 @@ def test_the_translate_table_finds_the_terms_of_the_pattern(text):
     assert divergence.term_counts(text.encode()) == Counter(terms_of(text))
 
 
+@settings(max_examples=100)
+@given(st.lists(st.tuples(st.text("xy", max_size=1), st.text("äb", max_size=2), st.text("aAbé 1"))), st.integers(1, 30))
+def test_a_task_gives_the_same_sums_wherever_it_passes_them_on(rows, limit):
+    table = pa.table([pa.array([row[n] for row in rows], pa.string()) for n in range(3)], ["lang", "source", "text"])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(divergence, "TALLIED_TERMS", limit)
+        tallies = [row for batch in divergence._tally(table.to_batches(2)) for row in batch.to_pylist()]
+    counts, holders = Counter(), Counter()
+    for row in tallies:
+        counts.update({(row["lang"], source, row["term"]): n for source, n in zip(row["sources"], row["counts"])})
+        holders[row["lang"], row["term"]] += row["documents"]
+    assert counts == Counter((lang, source, term.decode()) for lang, source, text in rows for term in terms_of(text))
+    assert holders == Counter((lang, term.decode()) for lang, _, text in rows for term in {b"", *terms_of(text)})
+    assert {key[:2] for key in counts} == {row[:2] for row in rows}
+
+
 @pytest.mark.parametrize("sizes", [{}, {"TALLIED_TERMS": 300, "TILE_SOURCES": 2, "TILE_TERMS": 25}])
 def test_the_audit_is_that_of_dense_counts(spark, monkeypatch, sizes):
     for name, size in sizes.items():
