@@ -1,8 +1,11 @@
 """Where rows come from and go to: files in any format, a table of any catalog, or a connector."""
 
+import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -98,36 +101,65 @@ class Endpoint:
         """The `declared` columns, by name and in any order. Filters on them reach the scan.
 
         With `extra`, all other columns follow, at the price of a pass that finds them: over the footers of Parquet
-        and ORC, or over the text of JSON and CSV. The CSV columns `as_text` stay text whatever they look like.
+        and ORC, or over the text of JSON and CSV. The files may then differ in their columns and, for one more pass
+        over CSV, in their headers. The CSV columns `as_text` stay text whatever they look like.
         A declared column that the data turns out to lack is an error. A folder without files has no rows.
         """
         declared = StructType.fromDDL(declared) if isinstance(declared, str) else declared
         if not self.path:
-            rows = spark.read.options(**self.options).table(self.table) if self.table else self.reader(spark).load()
+            parts = [spark.read.options(**self.options).table(self.table) if self.table else self.reader(spark).load()]
         elif (extra or self.is_positional) and not Files(spark).is_empty_folder(self.path):
-            rows = self._with_own_columns(spark, declared)
+            groups = self._files_by_header(spark) if extra and self.is_positional else [[self.path]]
+            parts = [self._with_own_columns(spark, declared, files) for files in groups]
         else:
             return self.reader(spark).schema(declared).load(self.path).select(*declared.names)
 
-        rows = rows.toDF(*plain_names(rows.columns))
-        present = {name.lower() for name in rows.columns}
-        if missing := [name for name in declared.names if name.lower() not in present]:
-            raise ValueError(f"{self} lacks the columns {missing}")
+        rows = _united([self._plainly_named(part, declared) for part in parts])
         others = rows.drop(*declared.names) if extra else rows.select()
         if self.is_positional:
-            typed = detect_types(others.drop(*as_text))
+            # Spark has already typed the columns that come from the names of folders.
+            typed = detect_types(others.drop(*as_text, *(name for name, kind in others.dtypes if kind != "string")))
             rows = rows.withColumns({column.name: _parsed(column) for column in typed})
         return conformed(rows, StructType([*declared, *rows.select(*others.columns).schema]))
 
-    def _with_own_columns(self, spark: SparkSession, declared: StructType) -> DataFrame:
+    def _plainly_named(self, rows: DataFrame, declared: StructType) -> DataFrame:
+        rows = rows.toDF(*plain_names(rows.columns))
+        present = {name.lower() for name in rows.columns}
+        if missing := [name for name in declared.names if name.lower() not in present]:
+            raise ValueError(f"{self} lacks the columns {missing}")
+        return rows
+
+    def _files_by_header(self, spark: SparkSession) -> list[list[str]]:
+        """The paths for one scan per distinct header. One row per file is collected, as Spark lists them anyway."""
+        lines = spark.read.options(**self.read_options).text(self.path)
+        is_candidate = (F.col("_metadata.file_block_start") == 0) & (F.btrim("value", F.lit(" \r")) != "")
+        if comment := self.options.get("comment"):
+            is_candidate &= ~F.startswith("value", F.lit(comment))
+        lines = lines.where(is_candidate).select(
+            "_metadata.file_path", F.xxhash64("value").alias("line"), F.monotonically_increasing_id().alias("turn")
+        )
+        groups = defaultdict(list)
+        for file, header in sorted(lines.groupBy("file_path").agg(F.min_by("line", "turn")).collect()):
+            # Spark takes every path for a pattern.
+            groups[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+        return list(groups.values()) if len(groups) > 1 else [[self.path]]
+
+    def _with_own_columns(self, spark: SparkSession, declared: StructType, files: list[str]) -> DataFrame:
         """The files with all their columns, of the declared types where there are any."""
-        reader, types = self.reader(spark), {column.name.lower(): column.dataType for column in declared}
-        found = reader.option("mergeSchema", "true").load(self.path).schema
-        if self.is_positional and "".join(found.names).endswith("\r"):
-            found = reader.option("lineSep", "\r\n").load(self.path).schema
+        types = {column.name.lower(): column.dataType for column in declared}
+        options, finding = {}, {"mergeSchema": "true"}
+        if files != [self.path] and Files(spark).exists(self.path):
+            options["basePath"] = self.options.get("basePath", self.path)
+        if self.is_positional and any("\\" in file for file in files):
+            # While it looks for a header that may span lines, Spark ignores the escapes in a path.
+            finding["multiLine"] = "false"
+        found = self.reader(spark).load(files, **options, **finding).schema
+        if self.is_positional and any(name.endswith("\r") for name in found.names):
+            options["lineSep"] = "\r\n"
+            found = self.reader(spark).load(files, **options, **finding).schema
         names = (name.lower() for name in plain_names(found.names))
         columns = [StructField(own.name, types.get(name, own.dataType)) for own, name in zip(found, names)]
-        return reader.schema(StructType(columns)).load(self.path)
+        return self.reader(spark).schema(StructType(columns)).load(files, **options)
 
     def write(self, rows: DataFrame) -> None:
         """Replace what a catalog's table or a connector holds, as atomically as they can; or write a new folder.
@@ -159,6 +191,12 @@ def _parsed(column: StructField) -> Column:
     return F.col(column.name) if column.dataType == StringType() else blank_to_null(column.name).cast(column.dataType)
 
 
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the parts, with all columns that any of them has."""
+    schema = reduce(merged, (part.schema for part in parts))
+    return reduce(DataFrame.union, (conformed(part, schema) for part in parts))
+
+
 def read_together(
     spark: SparkSession, sources: Mapping[str, Endpoint], declared: str, extra: bool = False, label: str | None = None
 ) -> DataFrame:
@@ -166,5 +204,4 @@ def read_together(
     parts = [source.read(spark, declared, extra) for source in sources.values()]
     if label:
         parts = [part.withColumn(label, F.lit(name)) for name, part in zip(sources, parts)]
-    schema = reduce(merged, (part.schema for part in parts))
-    return reduce(DataFrame.union, (conformed(part, schema) for part in parts))
+    return _united(parts)

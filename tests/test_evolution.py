@@ -14,7 +14,7 @@ from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.layout import TableSpec
 from afterbell.sources.rules import RuleBroken
 from afterbell.sources.warehouse import Warehouse
-from tests.helpers import quote, rows_of
+from tests.helpers import day, executed_plan, quote, rows_of
 
 HEADER = "Ticker,Date,Adj Close,Close,High,Low,Open,Volume"
 VALUES = "1,2,2,1,1,100"
@@ -70,6 +70,32 @@ def test_new_columns_reach_the_table_without_a_stored_file_being_touched(spark,
         assert stored == [("007", 100, None, None), ("007", 100, 0.5, None), ("007", 100, None, 12)]
 
 
+def test_a_folder_whose_headers_change_is_one_delivery(spark, warehouse, tmp_path):
+    files = {
+        "landed=2024-05-02/a.csv": f"{HEADER}\n007,2024-05-01,{VALUES}\n",
+        "landed=2024-05-02/empty.csv": "",
+        "landed=2024-05-03/b [1] 50%.csv": f"Stock Splits,{HEADER}\n2,007,2024-05-02,{VALUES}\n",
+        "landed=2024-05-04/c.csv": f"{HEADER},stock splits,Venue\r\n007,2024-05-03,{VALUES},0.5,X\r\n",
+        "landed=2024-05-04/d.csv": f"{HEADER}\nB,2024-05-03,{VALUES}\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_bytes(text.encode())
+    landing = Endpoint("csv", str(tmp_path / "landing"))
+    assert rows_of(load_delivery(warehouse, landing), "Ticker", "landed", "Volume", "Stock_Splits", "Venue") == [
+        ("007", day("2024-05-02"), 100, None, None),
+        ("007", day("2024-05-03"), 100, 2.0, None),
+        ("007", day("2024-05-04"), 100, 0.5, "X"),
+        ("B", day("2024-05-04"), 100, None, None),
+    ]
+    plan = executed_plan(landing.read(spark, specs.BARS.columns, extra=True).where("Ticker = 'B'"))
+    assert plan.count("FileScan csv") == plan.count("EqualTo(Ticker,B)") == 3
+
+    (tmp_path / "landing/landed=2024-05-04/e.csv").write_text(HEADER.replace("Volume", "Lots"))
+    with pytest.raises(ValueError, match=r"lacks the columns \['Volume'\]"):
+        load_delivery(warehouse, landing)
+
+
 def test_a_refused_delivery_adds_neither_rows_nor_columns(warehouse, deliver):
     before = rows_of(deliver(HEADER, *[f"A,2024-05-02,{VALUES}"] * 2))
     with pytest.raises(RuleBroken, match="same Ticker and Date"):
