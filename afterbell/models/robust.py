@@ -9,7 +9,7 @@ from afterbell.analytics.distributions import COUNTRY_POOL, country_pools
 from afterbell.functions.stats import clip
 from afterbell.operators import returns
 from afterbell.operators.instruments import with_region
-from afterbell.operators.selection import exact_medians
+from afterbell.operators.selection import exact_medians, with_state
 from afterbell.sources.scratch import broadcast_if_small, iteration_state
 
 MIN_OBSERVATIONS = 20
@@ -31,7 +31,7 @@ def _huber_step(pools: DataFrame, state: DataFrame) -> DataFrame:
     is_safe = ((newton > low) & (newton < high)) | (F.abs(newton - centre) <= HUBER_TOLERANCE)
     stepped = F.when(pull == 0, centre).when(is_safe, newton).otherwise((low + high) / 2)
     return (
-        pools.join(state, list(COUNTRY_POOL))
+        with_state(pools, state, COUNTRY_POOL)
         .groupBy(*state.columns)
         .agg(F.sum(clip(deviation, -limit, limit)).alias("pull"), F.count_if(F.abs(deviation) < limit).alias("slope"))
         .withColumns({"low": F.when(pull > 0, centre).otherwise(low), "high": F.when(pull < 0, centre).otherwise(high)})
@@ -49,7 +49,7 @@ def robust_ratios(days: DataFrame, instruments: DataFrame) -> DataFrame:
     pools = country_pools(days, instruments, "log_")
     medians = exact_medians(pools, keys).where(F.col("size") >= MIN_OBSERVATIONS)
     medians = broadcast_if_small(medians.select(*keys, F.col("median").alias("centre")))
-    distances = pools.join(medians, keys).withColumn("value", F.abs(F.col("value") - centre))
+    distances = with_state(pools, medians, keys).withColumn("value", F.abs(F.col("value") - centre))
     limit = HUBER_LIMIT * F.col("median")
     state = exact_medians(distances, [*keys, "centre"]).withColumns(
         {"limit": limit, "low": centre - limit, "high": centre + limit, "moved": limit}

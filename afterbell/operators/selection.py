@@ -14,6 +14,16 @@ from afterbell.sources.scratch import iteration_state
 BINS = 8192
 
 
+def with_state(values: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for values that are then aggregated by `keys`, in which Spark may split a hot key in any session.
+
+    Spark leaves a skewed join whole if the next step relies on its partitioning. No step can if the join has a key
+    of its own.
+    """
+    values, state = (side.withColumn("_key", F.hash(*keys)) for side in (values, state))
+    return values.join(state, [*keys, "_key"]).drop("_key")
+
+
 def _narrow(values: DataFrame, keys: Sequence[str], search: DataFrame, bins: int) -> DataFrame:
     """One pass. Of the values from `low` to `high`, of which there are `inside`, keep the bin with the wanted rank."""
     value, low, high, below = F.col("value"), F.col("low"), F.col("high"), F.col("below")
@@ -25,7 +35,7 @@ def _narrow(values: DataFrame, keys: Sequence[str], search: DataFrame, bins: int
     )
     earlier_bins = Window.partitionBy(*keys, "label").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        values.join(search, list(keys))
+        with_state(values, search, keys)
         .where(value.between(low, high))
         .groupBy(*keys, "label", "size", "rank", "below", "sum_below", bin_of_value.alias("bin"))
         .agg(

@@ -15,10 +15,10 @@ from afterbell.operators import neighbours
 from afterbell.operators.components import connected_components
 from afterbell.operators.neighbours import TILE, in_tiles, nearest_neighbours
 from afterbell.operators.ordered import forward_fill, in_sequence
-from afterbell.operators.selection import exact_medians, order_statistics
+from afterbell.operators.selection import exact_medians, order_statistics, with_state
 from afterbell.sources.scratch import snapshot
 from tests.brute_force import neighbour_recall
-from tests.helpers import bar, close_to, day, rows_of
+from tests.helpers import bar, close_to, day, executed_plan, rows_of
 
 
 def smallest_connected(nodes, edges) -> dict:
@@ -175,3 +175,16 @@ def test_clustered_profiles_stay_in_the_blocks_around_them(spark):
 def test_neighbours_among_fewer_vectors_than_were_asked_for(spark, size):
     vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(size, 4)), index=list("abc")[:size])
     assert neighbour_recall(nearest_neighbours(points_of(spark, vectors), 5).toPandas(), vectors, 5) == 1
+
+
+def test_a_hot_key_is_split_before_its_aggregate_without_being_forced(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    values = session.range(100_000, numPartitions=8).selectExpr("if(id < 99000, 0, id % 50) AS key", "id AS value")
+    state = session.range(50).toDF("key").hint("merge")
+    joins = values.join(state, "key"), with_state(values, state, ["key"])
+    plain, split = (joined.groupBy("key").sum("value") for joined in joins)
+    assert "skew=true" in executed_plan(split) and "skew=true" not in executed_plan(plain)
+    assert rows_of(split) == rows_of(plain)
