@@ -1,6 +1,7 @@
 """The command line, for `spark-submit` and schedulers."""
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.analytics.bar_quality import plausibility_rules
 from afterbell.operators.quotes import for_tickers
-from afterbell.plans import deliveries, publishing, refresh, schedule, specs, staged_loads, updates
+from afterbell.plans import deliveries, maintenance, publishing, refresh, schedule, specs, staged_loads, updates
 from afterbell.queries import catalog
 from afterbell.queries.inputs import Inputs
 from afterbell.schemas import INPUT_TABLES
@@ -21,10 +22,13 @@ from afterbell.sources.rules import Rule
 from afterbell.sources.warehouse import Warehouse
 
 
+def _storage(choices: Sequence[Sequence[str]]) -> dict[str, Endpoint]:
+    return {table: Endpoint.parse(words) for table, *words in choices}
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     layout = Layout(options.grain, options.shards, options.buckets)
-    storage = {table: Endpoint.parse(words) for table, *words in options.store}
-    return Warehouse(spark, options.namespace, options.warehouse, layout, storage)
+    return Warehouse(spark, options.namespace, options.warehouse, layout, _storage(options.store))
 
 
 def _quotes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -75,6 +79,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{spec.name}: {warehouse.read(spec.name).count()}")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name, folders in maintenance.compact(_warehouse(spark, options), options.most_writes).items():
+        print(f"{name}: {len(folders)} partitions compacted")
+
+
+def _rearrange(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    chosen = {"grain": options.to_grain, "shards": options.to_shards, "buckets": options.to_buckets}
+    changes = {name: value for name, value in chosen.items() if value is not None}
+    maintenance.rearrange(warehouse, dataclasses.replace(warehouse.layout, **changes), _storage(options.to_store))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = catalog()[options.name](spark, options.data_dir)
     if options.output:
@@ -132,6 +148,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--instrument-files", required=True, help="a folder of the same form")
     load.set_defaults(run=_load)
 
+    compact = commands.add_parser("compact", parents=[target], help="rewrite partitions that many loads have added to")
+    compact.add_argument("--most-writes", type=int, default=maintenance.MOST_WRITES, help="how many loads are fine")
+    compact.set_defaults(run=_compact)
+
+    rearrange = commands.add_parser("rearrange", parents=[target], help="give stored tables another layout or format")
+    rearrange.add_argument("--to-grain", choices=GRAINS)
+    rearrange.add_argument("--to-shards", type=int)
+    rearrange.add_argument("--to-buckets", type=int)
+    rearrange.add_argument("--to-store", **repeatable, metavar=("TABLE FORMAT", "KEY=VALUE"))
+    rearrange.set_defaults(run=_rearrange)
+
     query = commands.add_parser("query", parents=[data], help="run a ready-made query")
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; by default it is previewed")

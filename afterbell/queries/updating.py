@@ -1,14 +1,15 @@
 """Updating stored tables in place, and serving the dashboard from them."""
 
-from datetime import datetime
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.functions.dates import parse_month
+from afterbell.functions.dates import MonthRange, parse_month
 from afterbell.operators import returns
 from afterbell.operators.requests import requested_tickers
-from afterbell.plans import publishing, schedule, specs, updates
+from afterbell.plans import maintenance, publishing, refresh, schedule, specs, updates
 from afterbell.queries.inputs import START_MONTH, Inputs
 from afterbell.queries.shared_sql import (
     ANSWERS,
@@ -21,9 +22,12 @@ from afterbell.queries.shared_sql import (
     WITH_STORED,
     returns_sql,
 )
+from afterbell.schemas import from_published, to_published
+from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.warehouse import Warehouse
 
 NEW_MONTH = "2024-12"
+LOADED_MONTHS = ("2024-11", "2024-12")
 # A refresh, and then two updates.
 JOB_TIMES = tuple(datetime(2025, month, 2, 6) for month in (2, 3, 4))
 DASHBOARD_COUNTRY = "Veloria"
@@ -105,6 +109,35 @@ def append_monthly_returns(spark: SparkSession, data_dir: str, new_month: str =
 APPEND_MONTHLY_RETURNS_SQL = f"{WITH_STORED} {RETURN_TABLE} WHERE trade_date >= DATE '{NEW_MONTH}-01'"
 
 
+def compact_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucketed bar table after its last months came one by one, and their partitions were compacted."""
+    data, starts = Inputs(spark, data_dir), [*map(parse_month, LOADED_MONTHS), date.max]
+    warehouse, bars = data.warehouse_for("daily_bars", bucketed=True), data.table("daily_bars")
+    updates.store_bars(warehouse, bars.where(F.col("trade_date") < starts[0]))
+    table = warehouse.table(specs.BARS)
+    for start, end in pairwise(starts):
+        table.append(to_published(bars.where(MonthRange(start, end).contains("trade_date")).distinct()))
+    maintenance.compact_table(warehouse, specs.BARS, most_writes=1)
+    return from_published(table.read()).select(*bars.columns)
+
+
+COMPACT_MONTHLY_LOADS_SQL = "SELECT DISTINCT * FROM daily_bars"
+
+
+def returns_after_rearranging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move stored bars and instruments into buckets, the bars from Parquet to ORC too, and build the returns there."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse_for("daily_bars")
+    updates.store_tables(warehouse, data.table("daily_bars"), data.instruments())
+    size = warehouse.files.size(warehouse.table(specs.BARS).path)
+    layout = warehouse.layout.bucketed(size, spark.sparkContext.defaultParallelism)
+    rearranged = maintenance.rearrange(warehouse, layout, {specs.BARS.name: Endpoint("orc")})
+    return refresh.build_returns(rearranged, has_repeats=False)
+
+
+RETURNS_AFTER_REARRANGING_SQL = f"{WITH_STORED} {RETURN_TABLE}"
+
+
 def restate_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the provider's corrections to existing bars, and list the daily ratios that they change."""
     return updates.apply_corrections(_with_stored_bars(spark, data_dir), Inputs(spark, data_dir).quotes())

@@ -163,11 +163,17 @@ class Table:
         key = Window.partitionBy(*self._partitions, *self._spec.cluster_by)
         return Rule(f"the same {' and '.join(self._spec.cluster_by)} as another", F.count("*").over(key) == 1)
 
-    def replace(self, rows: DataFrame, extra: StructType = StructType(), rules: Sequence[Rule] = ()) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        extra: StructType = StructType(),
+        rules: Sequence[Rule] = (),
+        notes: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Make `rows` the whole table, and read it back. If that fails or breaks `rules`, the table stays as it was.
 
-        It then has the declared columns and the `extra` ones. `rows` may come from the table itself. The version
-        before stays readable for queries that are under way.
+        It then has the declared columns, the `extra` ones and the `notes`. `rows` may come from the table itself.
+        The version before stays readable for queries that are under way.
         """
         extra, version = self._admitted(StructType(), extra), self._next_version()
         folder, stored = f"{self._root}/{version}", self._stored_name(version)
@@ -182,6 +188,8 @@ class Table:
                 self._files.write_text(f"{folder}/_tally", json.dumps(dataclasses.asdict(tally)))
             else:
                 write(arranged)
+            for name, text in (notes or {}).items():
+                self._files.write_text(f"{folder}/_{name}", text)
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {stored}")
             self._files.remove(folder)
@@ -255,7 +263,7 @@ class Table:
         if rewritten:
             updates = changes.where(is_update).select(*key)
             updates = updates if self._buckets_for(key) else broadcast_if_small(updates)
-            self._rewrite(rewritten, self._swapping(updates, changes.where(added & folder.isin(rewritten)), key))
+            self.rewrite(rewritten, self._swapping(updates, changes.where(added & folder.isin(rewritten)), key))
         if len(rewritten) < len(touched):
             self.append(changes.where(added & ~folder.isin(rewritten)))
 
@@ -267,7 +275,7 @@ class Table:
         the table finishes the swap.
         """
         self.open()
-        self._rewrite(self._folders_of(touching), revise)
+        self.rewrite(self._folders_of(touching), revise)
 
     def _swapping(self, outdated: DataFrame, added: DataFrame, key: Sequence[str]) -> Revision:
         return lambda stored: swap_rows(stored, outdated, self._fitted(added, self._extra), key, self._buckets_for(key))
@@ -276,7 +284,8 @@ class Table:
         """The table's buckets, if all rows of a key lie in one."""
         return self.buckets if key[0] == self._spec.series else 0
 
-    def _rewrite(self, folders: Sequence[str], revise: Revision) -> None:
+    def rewrite(self, folders: Sequence[str], revise: Revision) -> None:
+        """`merge` for partitions that are named by their folders. The table must be open."""
         if not folders:
             return
         revised = revise(self._read_folders(self._stored(folders)))

@@ -40,7 +40,7 @@ def feed(spark, tmp_path):
 @pytest.fixture
 def deliver(warehouse, feed, monkeypatch):
     """Lands quotes and runs a job. With `fail`, its first attempt dies after writing, so the batch is replayed."""
-    rewrite = Table._rewrite
+    rewrite = Table.rewrite
 
     def rewrite_and_die(*arguments):
         rewrite(*arguments)
@@ -50,7 +50,7 @@ def deliver(warehouse, feed, monkeypatch):
         feed.add(rows)
         if fail:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Table, "_rewrite", rewrite_and_die)
+                patch.setattr(Table, "rewrite", rewrite_and_die)
                 start(warehouse, feed.stream()).awaitTermination()
         start(warehouse, feed.stream()).awaitTermination()
 
