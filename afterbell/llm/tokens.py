@@ -1,6 +1,7 @@
 """Texts as token ids, cut into pieces that fit a training window."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from afterbell.llm.arrays import as_numpy, binary_array, bounds_of, owners, ranges, sums
+from afterbell.llm.arrays import as_numpy, binary_array, bounds_of, owners, ranges, raw_bytes, sums
 from afterbell.llm.frames import map_batches, whole_text, with_kept
 from afterbell.llm.words import Words
 
@@ -19,6 +20,20 @@ WORDS_PER_CALL = 10_000
 BATCH_BYTES_PER_CACHED_WORD = 2
 
 
+def _with_plain_words(texts: pa.Array) -> pa.Array:
+    """Texts in which ' Word, ' and ' Word. ' read ' word , ' and ' word . ', so that they have fewer distinct words.
+
+    Only what lies between a space and one of a to z changes, so no accent can combine differently.
+    """
+    data, bounds = raw_bytes(texts)
+    is_small, is_space, inner = data - ord("a") < 26, data == ord(" "), data[1:-1]
+    marks = 1 + np.flatnonzero(is_small[:-2] & ((inner == ord(",")) | (inner == ord("."))) & is_space[2:])
+    capitals = 1 + np.flatnonzero(is_space[:-2] & (inner - ord("A") < 26) & is_small[2:])
+    data = np.insert(data, marks, ord(" "))
+    data[capitals + np.searchsorted(marks, capitals)] += ord("a") - ord("A")
+    return binary_array(data, bounds + np.searchsorted(marks, bounds)).view(pa.large_string())
+
+
 class Encoder:
     """A tokenizer. If it drops white space, each distinct word is encoded once and remembered."""
 
@@ -32,6 +47,9 @@ class Encoder:
         self._tokenizer.no_padding()
         probe = " One  word,\tor\n2 more "
         self._by_word = self._plain(probe) == [token for word in probe.split() for token in self._plain(word)]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._takes_plain_words = self._plain("a Word, Etc. Zqx.") == self._plain("a word , etc . zqx .")
+        self._takes_plain_words &= all(re.fullmatch(r"<\S+>|\[\S+]", token) for token in added)
         self._forget()
 
     def _plain(self, text: str) -> list[int]:
@@ -58,7 +76,7 @@ class Encoder:
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         if len(self._words) > self._cached_words:
             self._forget()
-        words = Words(texts)
+        words = Words(_with_plain_words(texts) if self._takes_plain_words else texts)
         # Looking the cache up in the batch hashes the smaller of the two.
         found = as_numpy(pc.index_in(self._words, value_set=words.vocabulary).fill_null(-1))
         entries = np.full(len(words.vocabulary), -1)

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +41,22 @@ def test_natural_lengths_leave_little_padding():
     assert lengths.sum() / (4096 * sequences) > 0.995
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    definition = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_TOKENIZER).read_text(encoding="utf-8")
+    encoder, tokenizer = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    parts = [*" .,aJZ1Σ\u030c\n", " Word", "word, ", "s. ", "'", "<|endoftext|>", "<|Endoftext|>"]
+
+    @settings(max_examples=500)
+    @given(st.lists(st.lists(st.sampled_from(parts)).map("".join), min_size=1, max_size=4))
+    def agree(texts):
+        ids, counts = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+    assert encoder._takes_plain_words
+    agree()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_every_document(spark, name):
     path, window = str(Path(os.environ["TOKENIZER_DIR"], name)), 256
