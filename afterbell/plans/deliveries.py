@@ -10,6 +10,7 @@ from afterbell.operators.quotes import extra_columns
 from afterbell.plans import specs, updates
 from afterbell.schemas import from_published
 from afterbell.sources.endpoints import Endpoint
+from afterbell.sources.matching import collapse_in_buckets
 from afterbell.sources.rules import Rule
 from afterbell.sources.warehouse import Warehouse
 
@@ -22,17 +23,20 @@ def load_delivery(warehouse: Warehouse, delivery: Endpoint, rules: Sequence[Rule
     that the delivery lacks becomes null there. Loading the same delivery again writes no bar.
 
     Repeated rows count once. A row without a key, two different rows for one key, or a breach of `rules` refuses the
-    whole delivery before the table gains a row or a column.
+    whole delivery before the table gains a row or a column. With buckets, it is compared and merged where the
+    stored bars lie, and none of those is shuffled.
     """
     bars = warehouse.table(specs.BARS)
     is_first = not bars.exists()
     texts = () if is_first else [column.name for column in bars.extra_columns() if column.dataType == StringType()]
-    rows = delivery.read(warehouse.spark, specs.BARS.columns, extra=True, as_text=texts).distinct()
+    delivered = delivery.read(warehouse.spark, specs.BARS.columns, extra=True, as_text=texts)
+    rows = collapse_in_buckets(delivered, "Ticker", bars.buckets, DataFrame.distinct)
     extra = extra_columns(from_published(rows))
 
     target = bars if is_first else warehouse.table(specs.DELIVERED_BARS)
     has_key = [Rule(f"no {name}", F.isnotnull(name)) for name in specs.PUBLISHED_KEY]
     checked = target.replace(rows, extra, [*has_key, target.unique_key(), *rules])
     if not is_first:
-        updates.merge_changes(warehouse, updates.log_changes(warehouse, from_published(checked), extra))
+        log = specs.DELIVERED_CHANGES if bars.buckets else specs.BAR_CHANGES
+        updates.merge_changes(warehouse, updates.log_changes(warehouse, from_published(checked), extra, log=log))
     return bars.read()

@@ -54,6 +54,8 @@ REJECTED_INSTRUMENT_LINES = TableSpec("rejected_instrument_lines", _REJECT)
 # What the latest merge was given, and what it did.
 DELIVERED_BARS = TableSpec("delivered_bars", _BAR, PUBLISHED_KEY, series="Ticker")
 BAR_CHANGES = TableSpec("bar_changes", f"ticker string, trade_date date, {BAR_VALUE_TYPES}, merge_action string")
+# A delivery in buckets is compared and merged there, so what it changes stays in them in between.
+DELIVERED_CHANGES = TableSpec("delivered_changes", BAR_CHANGES.columns, series="ticker")
 INSTRUMENT_CHANGES = TableSpec(
     "instrument_changes", "ticker string, short_name string, country string, merge_action string"
 )

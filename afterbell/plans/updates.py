@@ -16,6 +16,7 @@ from afterbell.plans import restating, specs
 from afterbell.plans.branches import run_together
 from afterbell.schemas import BAR_KEY, BAR_VALUES, from_published, to_published
 from afterbell.sources.columns import conformed
+from afterbell.sources.layout import TableSpec
 from afterbell.sources.matching import look_up
 from afterbell.sources.rules import Rule
 from afterbell.sources.scratch import cached, snapshot
@@ -40,15 +41,19 @@ def _changes(bars: Table, incoming: DataFrame, extra: StructType, near: DataFram
 
 
 def log_changes(
-    warehouse: Warehouse, incoming: DataFrame, extra: StructType, near: DataFrame | None = None
+    warehouse: Warehouse,
+    incoming: DataFrame,
+    extra: StructType,
+    near: DataFrame | None = None,
+    log: TableSpec = specs.BAR_CHANGES,
 ) -> DataFrame:
-    """Store which `incoming` bars are new or differ, after giving the bar table their `extra` columns.
+    """Store in `log` which `incoming` bars are new or differ, after giving the bar table their `extra` columns.
 
     `near` may give cheaper rows with the same tickers and dates, by which to choose the partitions to compare.
     """
     bars = warehouse.table(specs.BARS)
     found = _changes(bars, incoming, extra, incoming if near is None else near)
-    return warehouse.table(specs.BAR_CHANGES).replace(found, bars.extra_columns())
+    return warehouse.table(log).replace(found, bars.extra_columns())
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:

@@ -32,14 +32,23 @@ class Inputs:
         return read_input(self._spark, self._data_dir, name)
 
     def warehouse_for(
-        self, name: str, bucketed: bool = False, storage: Mapping[str, Endpoint] | None = None
+        self,
+        name: str,
+        bucketed: bool = False,
+        storage: Mapping[str, Endpoint] | None = None,
+        merging: Sequence[str] = (),
     ) -> Warehouse:
-        """A temporary warehouse whose partitions and buckets suit a table of the named one's size and dates."""
+        """A temporary warehouse whose partitions and buckets suit a table of the named one's size and dates.
+
+        The buckets also have room for the rows of the tables that a job will be `merging` into it.
+        """
         size, rows = Files(self._spark).size(input_source(self._spark, self._data_dir, name).path), self.table(name)
         if "line_text" in rows.columns:
             rows = rows.select(F.regexp_substr("line_text", F.lit(ISO_DATE)).try_cast("date").alias("trade_date"))
         layout, cores = Layout.fitting(size, rows), self._spark.sparkContext.defaultParallelism
-        return Warehouse.temporary(self._spark, layout.bucketed(size, cores) if bucketed else layout, storage)
+        if bucketed:
+            layout = layout.bucketed_for(sum(self.table(table).count() for table in (name, *merging)), cores)
+        return Warehouse.temporary(self._spark, layout, storage)
 
     def lines(self, name: str) -> DataFrame:
         """Staged lines, on all cores. They compress so well that a file can hold too much parsing for its tasks."""

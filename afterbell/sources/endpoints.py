@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from urllib.parse import unquote
 
@@ -32,6 +32,8 @@ _WRITING = {
     "csv": {**_CSV, **_TIMES, "lineSep": "\n", "maxRecordsPerFile": "2000000"},
     "json": {**_TIMES, "ignoreNullFields": "false"},
 }
+# The codec that every reader of text knows, at its fastest. One task reads such a file, so these are kept short too.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "2000000"}
 _READING = {
     "csv": {
         **_CSV,
@@ -86,6 +88,12 @@ class Endpoint:
     def write_options(self) -> dict[str, str]:
         return self._with_defaults(_WRITING)
 
+    def compressed(self) -> "Endpoint":
+        """This endpoint, writing CSV and JSON gzipped unless its options choose a `compression`, which may be none."""
+        if {"compression", "codec"} & {name.lower() for name in self.options}:
+            return self
+        return replace(self, options=self._with_defaults({"csv": _GZIP, "json": _GZIP}))
+
     @property
     def is_positional(self) -> bool:
         """Whether Spark matches the columns of these files by their order, and not by name."""

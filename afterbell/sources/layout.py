@@ -14,6 +14,8 @@ GRAINS = ("year", "month", "day")
 PARTITION_BYTES = 4 << 30
 # A task reads a whole bucket. By default Spark accepts no more buckets than this.
 BUCKET_BYTES, MOST_BUCKETS = 512 << 20, 100_000
+# What a row takes in a task that sorts, matches and writes its bucket. In a file it takes a thirtieth of that.
+ROW_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,10 @@ class Layout:
         per_shard = min(math.ceil(wanted / self.shards), MOST_BUCKETS // self.shards)
         return dataclasses.replace(self, buckets=per_shard * self.shards)
 
+    def bucketed_for(self, row_count: int, cores: int) -> "Layout":
+        """`bucketed` by what so many rows take in memory, so that a task can sort its bucket without spilling."""
+        return self.bucketed(row_count * ROW_BYTES, cores)
+
     @property
     def period_column(self) -> str:
         return f"{self.grain}_partition"

@@ -5,18 +5,39 @@ sides are dealt into the buckets of the key's first column, which costs nothing
 and each row finds its partners by a window over their union.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# More rows than this are too many for one series: the calendar has fewer days, so most of them are repeats.
+CROWD_ROWS = 100_000
 
-def _matched(one: DataFrame, other: DataFrame, key: Sequence[str], buckets: int, summary: Column) -> DataFrame:
-    """The rows of both sides, each with the aggregate `summary` over all rows of its key as `_match`."""
+
+def collapse_in_buckets(
+    rows: DataFrame, series: str, buckets: int, collapse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`collapse(rows)`, dealt into `buckets` by `series`. Collapsing and dealing share one shuffle.
+
+    `collapse` drops repeats within a series, keeps all columns, and may be applied again to a part of its result.
+    Crowded series are collapsed on their own first, so that no bucket receives all their repeats. One pass over the
+    `series` column finds them, and at most one name per `CROWD_ROWS` rows is collected.
+    """
+    if not buckets:
+        return collapse(rows)
+    if crowded := rows.groupBy(series).count().where(F.col("count") > CROWD_ROWS).collect():
+        is_crowded = F.isnull(series) | F.col(series).isin([name for name, _ in crowded if name is not None])
+        rows = rows.where(~is_crowded).unionByName(collapse(rows.where(is_crowded)))
+    return collapse(rows.repartition(buckets, series))
+
+
+def _matched(sides: Sequence[DataFrame], key: Sequence[str], buckets: int, summary: Column) -> DataFrame:
+    """The rows of all sides, each with the aggregate `summary` over all rows of its key as `_match`."""
     # A union keeps its sides' partitioning only if they name it exactly alike, down to the table. An alias has none.
-    one, other = (side.withColumnRenamed(key[0], "_series").repartition(buckets, "_series") for side in (one, other))
-    both = one.unionByName(other, allowMissingColumns=True)
-    matched = both.withColumn("_match", summary.over(Window.partitionBy("_series", *key[1:])))
+    dealt = (side.withColumnRenamed(key[0], "_series").repartition(buckets, "_series") for side in sides)
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), dealt)
+    matched = united.withColumn("_match", summary.over(Window.partitionBy("_series", *key[1:])))
     return matched.withColumnRenamed("_series", key[0])
 
 
@@ -25,7 +46,7 @@ def look_up(rows: DataFrame, known: DataFrame, key: Sequence[str], buckets: int
     if not buckets:
         return rows.join(known, list(key), "left")
     answers = known.dropna(subset=list(key)).select(*key, F.struct(*known.drop(*key).columns).alias("_answer"))
-    matched = _matched(rows, answers, key, buckets, F.first("_answer", ignorenulls=True))
+    matched = _matched([rows, answers], key, buckets, F.first("_answer", ignorenulls=True))
     return matched.where(F.isnull("_answer")).select(*key, *rows.drop(*key).columns, "_match.*")
 
 
@@ -34,11 +55,11 @@ def swap_rows(
 ) -> DataFrame:
     """The `stored` rows whose `key` is not `outdated`, and the `added` ones.
 
-    If the former lie in `buckets`, so does the result, and only the changes are shuffled.
+    If the former lie in `buckets`, so does the result, and only changes that lie elsewhere are shuffled.
     """
     if not buckets:
         return stored.join(outdated, list(key), "anti").unionByName(added)
     deletions = outdated.dropna(subset=list(key)).select(*key, F.lit(True).alias("_deletes"))
-    changes = added.withColumn("_deletes", F.lit(False)).unionByName(deletions, allowMissingColumns=True)
-    matched = _matched(changes, stored, key, buckets, F.bool_or("_deletes"))
+    sides = [added.withColumn("_deletes", F.lit(False)), deletions, stored]
+    matched = _matched(sides, key, buckets, F.bool_or("_deletes"))
     return matched.where(~F.coalesce("_deletes", "_match", F.lit(False))).select(*key, *stored.drop(*key).columns)

@@ -14,8 +14,8 @@ _CSV = Endpoint("csv")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the CSV files of a staging folder. Each file has a header."""
-    rows.write.mode("overwrite").options(**_CSV.write_options).csv(folder)
+    """Replace the CSV files of a staging folder. Each file has a header, and is gzipped."""
+    rows.write.mode("overwrite").options(**_CSV.compressed().write_options).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
