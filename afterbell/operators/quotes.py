@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from afterbell.functions.dates import MonthRange
 from afterbell.operators.ordered import forward_fill
 from afterbell.operators.requests import ticker_table
 from afterbell.schemas import BAR_KEY, BAR_VALUES, DOWNLOAD_ORDER, VALUE_LISTS, to_published
+from afterbell.sources.matching import collapse_in_buckets
 
 # A longer list of tickers is joined, and not written into the plan.
 MOST_LISTED_TICKERS = 1_000
@@ -64,10 +65,14 @@ def extra_columns(bars: DataFrame) -> StructType:
     return to_published(bars.drop(*BAR_KEY, *BAR_VALUES)).schema
 
 
-def whole_bars(quotes: DataFrame) -> DataFrame:
-    """The current bars, each with the extra columns of its winning quote and without that quote's download."""
+def whole_bars(quotes: DataFrame, buckets: int = 0) -> DataFrame:
+    """The current bars, each with the extra columns of its winning quote and without that quote's download.
+
+    The shuffle that finds them can leave them in `buckets` by ticker, where a merge needs them.
+    """
     extra = quotes.drop(*BAR_KEY, *BAR_VALUES, *DOWNLOAD_ORDER).columns
-    return current_bars(quotes, [*BAR_VALUES, *extra]).drop(*DOWNLOAD_ORDER)
+    latest = partial(current_bars, values=[*BAR_VALUES, *extra])
+    return collapse_in_buckets(quotes, "ticker", buckets, latest).drop(*DOWNLOAD_ORDER)
 
 
 def requested_bars(quotes: DataFrame, tickers: DataFrame | Iterable[str], months: MonthRange) -> DataFrame:

@@ -16,6 +16,7 @@ from afterbell.plans import specs
 from afterbell.plans.branches import run_together
 from afterbell.schemas import BAR_KEY, COMPONENTS, from_published, to_published
 from afterbell.sources.layout import TableSpec
+from afterbell.sources.matching import line_up
 from afterbell.sources.scratch import broadcast_if_small, snapshot
 from afterbell.sources.tables import Table
 from afterbell.sources.warehouse import Warehouse
@@ -55,10 +56,10 @@ def _mark_relabelled(warehouse: Warehouse, table: Table) -> None:
         labels.write_note(DESCRIBES, table.path)
 
 
-def _differences(stored: DataFrame, fresh: DataFrame, day: date | None) -> DataFrame:
+def _differences(stored: DataFrame, fresh: DataFrame, day: date | None, buckets: int) -> DataFrame:
     """`fresh` rows with what was there `before`. A stored row without a fresh one was undone by a correction."""
     before = stored.select(*BAR_KEY, F.struct(*stored.drop(*BAR_KEY).columns).alias("before"))
-    both = fresh.join(before, list(BAR_KEY), "full")
+    both = line_up(fresh, before, BAR_KEY, buckets)
 
     def unchanged(names: tuple[str, ...]) -> Column:
         return F.struct(*(f"before.{name}" for name in names)) == F.struct(*names)
@@ -70,12 +71,20 @@ def _differences(stored: DataFrame, fresh: DataFrame, day: date | None) -> DataF
     return to_published(both.withColumn("was_stored", F.col("before").isNotNull()).drop("before"))
 
 
+def _change_log(warehouse: Warehouse, target: TableSpec, is_labelled: bool) -> Table:
+    """The table for the rows that an update of `target` touches. It has the same buckets, if there are any."""
+    columns = f"{target.columns}, was_stored boolean{', relabelled boolean' if is_labelled else ''}"
+    series = target.series if warehouse.layout.buckets else None
+    return warehouse.table(TableSpec(f"{target.name}_changes", columns, series=series))
+
+
 def catch_up(warehouse: Warehouse, target: TableSpec = specs.RETURNS, day: date | None = None) -> DataFrame | None:
     """Make the return table `target` what a rebuild would give; return the rows that this touched, or None.
 
     A stale ticker is recomputed from the end of the month before its earliest new or changed bar, and its rows before
     that bar stay as they are. Only its own shard is opened, and bars and returns only from that month's period on.
-    If the table says when its rows were revised, those whose ratios change get the `day`.
+    If the table says when its rows were revised, those whose ratios change get the `day`. In buckets, no stored bar or
+    return is shuffled.
     """
     bars, ends, stale, table = map(warehouse.table, (specs.BARS, specs.MONTH_ENDS, specs.STALE_RETURNS, target))
     if not (ends.exists() and table.exists()):
@@ -91,20 +100,24 @@ def catch_up(warehouse: Warehouse, target: TableSpec = specs.RETURNS, day: date
 
     current = from_published(bars.read(partitions=later)).join(since, "ticker").where(~is_past)
     past = ends.read(partitions=earlier).join(since, "ticker").where(is_past)
-    compounded = snapshot(revisions.carry_on(current, past, ["_since", *carry]))
+    compounded = revisions.carry_on(current, past, ["_since", *carry])
     fresh = compounded.where(is_revised & returns.is_return_row())
     if is_labelled:
         fresh = returns.finish_returns(fresh, from_published(warehouse.table(specs.INSTRUMENTS).read()), carry)
     stored = from_published(table.read(partitions=later)).join(since, "ticker").where(is_revised)
 
-    def revise_returns() -> DataFrame:
-        changes = snapshot(_differences(stored, fresh, day))
-        table.apply_changes(changes, specs.PUBLISHED_KEY, F.col("was_stored"), F.col("OvernigtReturn").isNull())
-        return changes
-
-    def revise_month_ends() -> None:
-        ends.upsert(revisions.month_ends(compounded), ["ticker", "month_start"])
-
-    done = run_together(warehouse.spark, {target.name: revise_returns, specs.MONTH_ENDS.name: revise_month_ends})
+    # Both results are stored before either table changes, as both are worked out from the month ends.
+    differences, log = _differences(stored, fresh, day, table.buckets), _change_log(warehouse, target, is_labelled)
+    passes = {
+        target.name: lambda: log.replace(differences, table.extra_columns()),
+        specs.MONTH_ENDS.name: lambda: snapshot(revisions.month_ends(compounded)),
+    }
+    changes, revised_ends = run_together(warehouse.spark, passes).values()
+    was_stored, is_undone = F.col("was_stored"), F.col("OvernigtReturn").isNull()
+    writes = {
+        target.name: lambda: table.apply_changes(changes, specs.PUBLISHED_KEY, was_stored, is_undone),
+        specs.MONTH_ENDS.name: lambda: ends.upsert(revised_ends, ["ticker", "month_start"]),
+    }
+    run_together(warehouse.spark, writes)
     stale.write_note(SETTLED, "")
-    return done[target.name]
+    return changes

@@ -17,7 +17,7 @@ from afterbell.plans.branches import run_together
 from afterbell.schemas import BAR_KEY, BAR_VALUES, from_published, to_published
 from afterbell.sources.columns import conformed
 from afterbell.sources.layout import TableSpec
-from afterbell.sources.matching import look_up
+from afterbell.sources.matching import collapse_in_buckets, look_up
 from afterbell.sources.rules import Rule
 from afterbell.sources.scratch import cached, snapshot
 from afterbell.sources.tables import Table
@@ -26,7 +26,9 @@ from afterbell.sources.warehouse import Warehouse
 
 def store_bars(warehouse: Warehouse, bars: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """Start the bar table from bars that are already clean but may be repeated."""
-    return warehouse.table(specs.BARS).replace(to_published(bars.dropDuplicates(list(BAR_KEY))), rules=rules)
+    table = warehouse.table(specs.BARS)
+    single = collapse_in_buckets(bars, "ticker", table.buckets, lambda rows: rows.dropDuplicates(list(BAR_KEY)))
+    return table.replace(to_published(single), rules=rules)
 
 
 def store_instruments(warehouse: Warehouse, instruments: DataFrame) -> DataFrame:
@@ -73,16 +75,18 @@ def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 
     Only partitions in which a stored bar changes are rewritten, and merging the same quotes again writes no bar.
     """
-    incoming = whole_bars(quotes)
+    bars = warehouse.table(specs.BARS)
+    incoming = whole_bars(quotes, bars.buckets)
     changes = log_changes(warehouse, incoming, extra_columns(incoming), near=quotes)
     merge_changes(warehouse, changes)
-    merged = _with_actions(warehouse.table(specs.BARS), changes, list(BAR_KEY))
+    merged = _with_actions(bars, changes, list(BAR_KEY))
     return merged.select(*BAR_KEY, *BAR_VALUES, *merged.drop(*BAR_KEY, *BAR_VALUES).columns)
 
 
 def apply_corrections(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Correct stored bars without adding any, and return the daily ratios that change."""
-    bars, incoming = warehouse.table(specs.BARS), whole_bars(quotes)
+    bars = warehouse.table(specs.BARS)
+    incoming = whole_bars(quotes, bars.buckets)
     updates = _changes(bars, incoming, extra_columns(incoming), quotes).where(F.col("merge_action") == "updated")
     corrections = warehouse.table(specs.BAR_CHANGES).replace(updates, bars.extra_columns())
     restated = revisions.restated_ratios(from_published(bars.read()), corrections)
@@ -132,11 +136,12 @@ def update_tables(warehouse: Warehouse, quotes: DataFrame, records: DataFrame, f
     }
     run_together(warehouse.spark, merges)
     changes = restating.catch_up(warehouse)
-    stored = warehouse.table(specs.RETURNS).read()
+    table = warehouse.table(specs.RETURNS)
+    stored = table.read()
     if changes is None:
         return stored.withColumn("relabelled", F.lit(False))
     relabelled = changes.where("relabelled").select(*specs.PUBLISHED_KEY, "relabelled")
-    marked = stored.join(relabelled, list(specs.PUBLISHED_KEY), "left").fillna(False, ["relabelled"])
+    marked = look_up(stored, relabelled, specs.PUBLISHED_KEY, table.buckets).fillna(False, ["relabelled"])
     return marked.select(*stored.columns, "relabelled")
 
 

@@ -50,6 +50,17 @@ def look_up(rows: DataFrame, known: DataFrame, key: Sequence[str], buckets: int
     return matched.where(F.isnull("_answer")).select(*key, *rows.drop(*key).columns, "_match.*")
 
 
+def line_up(rows: DataFrame, known: DataFrame, key: Sequence[str], buckets: int = 0) -> DataFrame:
+    """A full join of two sides with one row per `key`, which is never null. A side in `buckets` is not shuffled."""
+    if not buckets:
+        return rows.join(known, list(key), "full")
+    answers = known.select(*key, F.struct(*known.drop(*key).columns).alias("_answer"))
+    matched = _matched([rows, answers], key, buckets, F.first("_answer", ignorenulls=True))
+    is_alone = F.count("*").over(Window.partitionBy(*key)) == 1
+    kept = matched.withColumn("_is_kept", F.isnull("_answer") | is_alone).where("_is_kept")
+    return kept.select(*key, *rows.drop(*key).columns, "_match.*")
+
+
 def swap_rows(
     stored: DataFrame, outdated: DataFrame, added: DataFrame, key: Sequence[str], buckets: int = 0
 ) -> DataFrame:

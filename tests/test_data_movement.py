@@ -1,18 +1,22 @@
 """How much the jobs shuffle, write and hold in one task. All rows are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.plans import updates
 from afterbell.plans.deliveries import load_delivery
 from afterbell.schemas import to_published
-from afterbell.sources import matching
+from afterbell.sources import matching, scratch
 from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.layout import Layout
 from afterbell.sources.tables import Table
-from tests.helpers import bar, rows_of
+from tests.helpers import NOON, bar, day, executed_plan, quote, rows_of
+from tests.test_buckets import shuffled_scans
+from tests.test_restating import assert_equals_a_rebuild
 
 DATES = ("2023-12-28", "2024-01-02", "2024-01-03")
 
@@ -66,3 +70,31 @@ def test_a_crowded_series_is_collapsed_before_it_reaches_its_bucket(spark, monke
 
 def test_buckets_hold_a_bounded_number_of_rows():
     assert [Layout().bucketed_for(rows << 20, cores=12).buckets for rows in (3, 30, 300)] == [12, 30, 300]
+
+
+@pytest.mark.parametrize("broadcast_limit", [scratch.BROADCAST_LIMIT_BYTES, 0])
+def test_an_update_in_buckets_shuffles_no_stored_return(warehouse, table_of, written, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    warehouse.layout = Layout(buckets=3)
+    bars = table_of("daily_bars", [bar(ticker, on, 10, 20) for ticker in "ABC" for on in DATES] * 2)
+    instruments = table_of("instruments", [[ticker, "Old", "Peru"] for ticker in "ABC"])
+    updates.store_returns(warehouse, *updates.store_tables(warehouse, bars, instruments))
+    assert dict(written)["bars"].count("Exchange ") == 1
+    written.clear()
+    feed = table_of("quote_feed", [quote(1, "A", DATES[1], 5, 0), quote(1, "C", "2025-01-02", 1, 2)])
+    records = table_of("instrument_records", [[1, "B", NOON, json.dumps({"shortName": "New"})]])
+    updated = updates.update_tables(warehouse, feed, records, table_of("fallback_countries", []))
+
+    first_plans = dict(reversed(written))
+    assert first_plans["bar_changes"].count("Exchange ") == 1
+    for plan in (first_plans["returns_changes"], first_plans["returns"], executed_plan(updated)):
+        assert not shuffled_scans(plan), plan
+    assert rows_of(updated.where("relabelled"), "Ticker", "Date") == [("B", day(on)) for on in DATES[1:]]
+    assert_equals_a_rebuild(warehouse)
+
+
+def test_lining_up_in_buckets_gives_what_a_full_join_gives(spark):
+    rows = spark.createDataFrame([("A", 1, 5), ("A", 2, None), ("B", 1, 6)], "t string, n int, own int")
+    known = spark.createDataFrame([("A", 2, "x"), ("A", 3, None), ("B", 1, None)], "t string, n int, y string")
+    joined, matched = (matching.line_up(rows, known, ["t", "n"], buckets) for buckets in (0, 3))
+    assert matched.dtypes == joined.dtypes and rows_of(matched) == rows_of(joined) and matched.count() == 4
