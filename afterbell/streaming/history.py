@@ -25,7 +25,7 @@ _BAR = np.dtype([("day", "<i4"), ("fetched", "<i8"), ("run_id", "<i8"), *_PRICES
 _STEP = np.dtype([("day", "<i4"), *_PRICES, ("previous_day", "<f8"), ("previous_close", "<f8")])
 _REVISION = "day int, open_price double, close_price double, previous_day double, previous_close double, weight int"
 _SUMMARY = "day open_price close_price last_close day_count last_day intraday_cumul overnight_cumul".split()
-_CHUNK_ROWS = 500_000
+_CHUNK_ROWS = 50_000
 
 type Report = Callable[[int, np.ndarray, np.ndarray], dict[str, np.ndarray | list]]
 
@@ -48,21 +48,24 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quotes = pa.concat_batches(chunk)
         tickers, periods = (quotes[name].dictionary_encode() for name in ("ticker", "period"))
         pairs = tickers.indices.to_numpy().astype(np.int64) * len(periods.dictionary) + periods.indices.to_numpy()
-        _, firsts, codes = np.unique(pairs, return_index=True, return_inverse=True)
         bars = np.empty(len(quotes), _BAR)
         for name in _BAR.names:
             bars[name] = quotes[name].to_numpy()
-        groups = np.split(bars[np.argsort(codes)], np.bincount(codes).cumsum()[:-1])
-        keys = quotes.select(["ticker", "period"]).take(firsts)
-        return keys.append_column("bars", pa.array([_latest(group).tobytes() for group in groups]))
-
-    chunk = []
+        order = np.lexsort((bars["run_id"], bars["fetched"], bars["day"], pairs))
+        latest = order[np.append((np.diff(pairs[order]) != 0) | (np.diff(bars["day"][order]) != 0), True)]
+        firsts = np.flatnonzero(np.diff(pairs[latest], prepend=-1))
+        offsets = (np.append(firsts, len(latest)) * _BAR.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(bars[latest].tobytes())]
+        keys = quotes.select(["ticker", "period"]).take(latest[firsts])
+        return keys.append_column("bars", pa.Array.from_buffers(pa.binary(), len(firsts), buffers))
+
+    chunk, size = [], 0
     for batch in batches:
         chunk.append(batch)
-        if sum(map(len, chunk)) >= _CHUNK_ROWS:
+        if (size := size + len(batch)) >= _CHUNK_ROWS:
             yield per_ticker(chunk)
-            chunk = []
-    if chunk:
+            chunk, size = [], 0
+    if size:
         yield per_ticker(chunk)
 
 

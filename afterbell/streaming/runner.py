@@ -1,6 +1,6 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +10,38 @@ from afterbell.sources.layout import TableSpec
 from afterbell.sources.warehouse import Warehouse
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_TRANSFER_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Each row that passes to or from Python may bring a whole state along, which Spark's limit in bytes does not count.
+MOST_TRANSFER_ROWS = 500
 
 
-@contextmanager
-def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, have a stream start with a state partition per core unless the session chose a number.
+def _fitting_settings(spark: SparkSession) -> dict[str, int]:
+    """Short batches for Python and, on one machine, a state partition per core unless the session chose a number.
 
     Every batch commits every state partition, and adaptive execution cannot merge the default 200.
     """
-    if spark.conf.get(_PARTITIONS, None) or not spark.sparkContext.master.startswith("local"):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    settings = {}
+    if not 0 < int(spark.conf.get(_TRANSFER_ROWS)) <= MOST_TRANSFER_ROWS:
+        settings[_TRANSFER_ROWS] = MOST_TRANSFER_ROWS
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        settings[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    return settings
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so these hold for it and for nothing that follows."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start_job(
@@ -47,5 +63,5 @@ def start_job(
         .trigger(**trigger)
         .foreachBatch(apply)
     )
-    with _fitting_partitions(stream.sparkSession):
+    with _starting_with(stream.sparkSession, _fitting_settings(stream.sparkSession)):
         return writer.start()
