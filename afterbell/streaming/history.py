@@ -106,6 +106,26 @@ def _summary(first_day: int, before: np.ndarray, bars: np.ndarray) -> dict[str,
     return {"figures": [[None if np.isnan(figure) else float(figure) for figure in figures]]}
 
 
+def _slot_in(
+    report: Report, key: tuple[str, int], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add a batch's bars to the state of a period, and answer with at least one row.
+
+    A worker hands states back only along with rows. Without a filler for the periods that have nothing to report, it
+    would hold all that a repeated download touches.
+    """
+    before = after = np.frombuffer(state.get[0] if state.exists else b"", _BAR)
+    for batch in batches:
+        after = _latest(np.frombuffer(b"".join([after.tobytes(), *batch["bars"]]), _BAR))
+    if after.tobytes() != before.tobytes():
+        state.update((after.tobytes(),))
+        rows = pd.DataFrame({"ticker": key[0], **report(key[1] * PERIOD_DAYS, before, after), "is_filler": False})
+        if len(rows):
+            yield rows
+            return
+    yield pd.DataFrame({"ticker": key[0], **report(after["day"][0], after[:0], after[:1]), "is_filler": True})
+
+
 def _track(quotes: DataFrame, report: Report, schema: str, lookback_days: int = 0) -> DataFrame:
     """Keep the histories. `report` maps a period's first day, and its bars before and after a batch, to columns.
 
@@ -113,12 +133,7 @@ def _track(quotes: DataFrame, report: Report, schema: str, lookback_days: int =
     """
 
     def update(key: tuple[str, int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = np.frombuffer(state.get[0] if state.exists else b"", _BAR)
-        for batch in batches:
-            after = _latest(np.frombuffer(b"".join([after.tobytes(), *batch["bars"]]), _BAR))
-        if after.tobytes() != before.tobytes():
-            state.update((after.tobytes(),))
-            yield pd.DataFrame({"ticker": key[0], **report(key[1] * PERIOD_DAYS, before, after)})
+        return _slot_in(report, key, batches, state)
 
     numeric = complete_quotes(quotes).select(
         "ticker",
@@ -129,12 +144,14 @@ def _track(quotes: DataFrame, report: Report, schema: str, lookback_days: int =
         "close_price",
     )
     periods = F.sequence(period_of(F.col("day")), period_of(F.col("day") + lookback_days))
-    output = f"ticker string, {schema}"
+    output = f"ticker string, {schema}, is_filler boolean"
     return (
         numeric.withColumn("period", F.explode(periods))
         .mapInArrow(_pack, "ticker string, period int, bars binary")
         .groupBy("ticker", "period")
         .applyInPandasWithState(update, output, "bars binary", "update", GroupStateTimeout.NoTimeout)
+        .where(~F.col("is_filler"))
+        .drop("is_filler")
     )
 
 

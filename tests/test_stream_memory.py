@@ -1,12 +1,16 @@
 """What a stream's Python workers hold at a time. All quotes are made up for the tests."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pytest
 
 from afterbell.streaming import history, market
 from afterbell.streaming.runner import start_job
 from tests.helpers import quote
-from tests.test_streaming import MON, Landing
+from tests.test_streaming import MON, TUE, Landing
 
 
 def test_python_gets_a_stream_in_short_batches_and_the_session_stays_as_it_was(spark, warehouse, tmp_path):
@@ -36,3 +40,20 @@ def test_quotes_are_packed_in_short_chunks_and_the_latest_wins():
         "A": latest,
         "B": latest,
     }
+
+
+@pytest.mark.parametrize("fetched", [1, 9])
+def test_a_period_without_news_still_answers_so_that_its_state_is_handed_back(fetched):
+    stored, again = (np.array([(3, moment, 1, 10, 20)], history._BAR).tobytes() for moment in (5, fetched))
+    state = SimpleNamespace(exists=True, get=(stored,), update=lambda value: None)
+    (rows,) = history._slot_in(history._differences, ("A", 0), iter([pd.DataFrame({"bars": [again]})]), state)
+    assert rows["is_filler"].tolist() == [True]
+
+
+def test_a_repeated_download_revises_nothing(spark, warehouse, tmp_path):
+    feed, counts = Landing(spark, tmp_path, "quote_feed"), []
+    for run_id in (5, 9, 1):
+        feed.add([quote(run_id, "A", on, 10, 20) for on in (MON, TUE)])
+    stream = history.bar_revisions(feed.stream())
+    start_job(warehouse, market.ALERTS, stream, lambda batch, _: counts.append(batch.count()), None).awaitTermination()
+    assert counts == [2, 0, 0]
