@@ -21,33 +21,40 @@ SKETCH_BITS = 14
 
 
 def completeness(quotes: DataFrame) -> DataFrame:
-    """Per ticker: repeats, missing values, and dates for which no run delivered a complete row."""
+    """Per ticker: repeats, missing values, and dates for which no run delivered a complete row.
+
+    Sets of dates are the bits of one number per block of 64 days, so a task holds an entry per block and not per quote.
+    """
     faults = {
         "missing_open": is_missing("open_price"),
         "missing_close": is_missing("close_price"),
         "missing_volume": is_missing("volume"),
         "incomplete_rows": ~is_complete(),
     }
+    day, dates = F.unix_date("trade_date"), ("date_count", "lost_dates")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull(day.bitwiseAND(63)))
     per_ticker = (
-        quotes.groupBy(*BAR_KEY, "run_id")
-        .agg(F.count("*").alias("landed_rows"), *(F.first(fault).alias(name) for name, fault in faults.items()))
-        .groupBy(*BAR_KEY)
+        quotes.groupBy("ticker", F.shiftright(day, 6).alias("block"), "run_id")
         .agg(
-            F.sum("landed_rows").alias("landed_rows"),
-            F.count("*").alias("distinct_rows"),
-            *(F.count_if(name).alias(name) for name in faults),
+            F.count("*").alias("landed_rows"),
+            F.bit_or(bit).alias("distinct_rows"),
+            *(F.bit_or(F.when(fault, bit).otherwise(0)).alias(name) for name, fault in faults.items()),
         )
-        .groupBy("ticker")
+        .withColumn("complete_rows", F.col("distinct_rows").bitwiseXOR(F.col("incomplete_rows")))
+        .groupBy("ticker", "block")
         .agg(
-            *(F.sum(name).alias(name) for name in ("landed_rows", "distinct_rows", *faults)),
-            F.count("*").alias("date_count"),
-            F.count_if(F.col("incomplete_rows") == F.col("distinct_rows")).alias("lost_dates"),
+            F.sum("landed_rows").alias("landed_rows"),
+            *(F.sum(F.bit_count(name)).alias(name) for name in ("distinct_rows", *faults)),
+            F.bit_count(F.bit_or("distinct_rows")).alias("date_count"),
+            F.bit_count(F.bit_or("complete_rows")).alias("clean_dates"),
         )
+        .withColumn("lost_dates", F.col("date_count") - F.col("clean_dates"))
+        .groupBy("ticker")
+        .agg(*(F.sum(name).alias(name) for name in ("landed_rows", "distinct_rows", *faults, *dates)))
     )
     runs = quotes.groupBy("ticker").agg(F.count_distinct("run_id").alias("run_count"))
-    return per_ticker.join(runs, "ticker").select(
-        "ticker", "landed_rows", "distinct_rows", "run_count", *faults, "date_count", "lost_dates"
-    )
+    joined = per_ticker.join(runs, "ticker")
+    return joined.select("ticker", "landed_rows", "distinct_rows", "run_count", *faults, *dates)
 
 
 def restated_closes(quotes: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """How much the jobs shuffle, write and hold in one task. All rows are made up for the tests."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.analytics import feed_quality
 from afterbell.plans import updates
 from afterbell.plans.deliveries import load_delivery
 from afterbell.schemas import to_published
@@ -98,3 +100,27 @@ def test_lining_up_in_buckets_gives_what_a_full_join_gives(spark):
     known = spark.createDataFrame([("A", 2, "x"), ("A", 3, None), ("B", 1, None)], "t string, n int, y string")
     joined, matched = (matching.line_up(rows, known, ["t", "n"], buckets) for buckets in (0, 3))
     assert matched.dtypes == joined.dtypes and rows_of(matched) == rows_of(joined) and matched.count() == 4
+
+
+def largest_aggregate(frame: DataFrame) -> int:
+    """The most rows that any hash aggregate put out when the frame was collected, and so had to hold."""
+
+    def sizes(node):
+        if node.nodeName() == "HashAggregate":
+            yield node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from sizes(node.plan())
+        for place in range(node.children().size()):
+            yield from sizes(node.children().apply(place))
+
+    frame.collect()
+    return max(sizes(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_completeness_holds_blocks_of_dates_and_not_quotes(table_of):
+    days = [day("1970-01-01") + timedelta(n) for n in range(-320, 320)]
+    first = [quote(1, "A", on, 1, 2, volume=None if n % 4 == 3 else 1.0) for n, on in enumerate(days)]
+    second = [quote(2, "A", on, 1, 2) for on in days[:40]]
+    report = feed_quality.completeness(table_of("quote_feed", first + second * 2).coalesce(1))
+    assert largest_aggregate(report) == 11
+    assert rows_of(report) == [("A", 720, 680, 2, 0, 0, 160, 160, 640, 150)]
