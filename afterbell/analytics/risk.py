@@ -129,28 +129,34 @@ def drawdowns(days: DataFrame) -> DataFrame:
 
 
 def streaks(rows: DataFrame) -> DataFrame:
-    """The number of runs of 'up' and of 'down' rows per component, and the first of the longest."""
-    so_far = returns.to_date()
-    counts = {f"{part}_ups": F.sum(gain_flag(part)).over(so_far) for part in COMPONENTS}
+    """The number of runs of 'up' and of 'down' rows per component, and the first of the longest.
+
+    Each row learns from the window where its run began, so the aggregate holds four entries a ticker, not one a run.
+    """
+    order, so_far = returns.in_date_order(), returns.to_date()
+    turns = {f"{part}_turns": ~gain_flag(part).eqNullSafe(F.lag(gain_flag(part)).over(order)) for part in COMPONENTS}
+    places = {"row_no": F.row_number().over(order), "follows_no_date": F.isnull(F.lag("trade_date").over(order))}
+    starts = {}
+    for part in COMPONENTS:
+        is_turn = F.col(f"{part}_turns")
+        starts[f"{part}_first_row"] = F.max(F.when(is_turn, F.col("row_no"))).over(so_far)
+        starts[f"{part}_start"] = F.max(F.when(is_turn | F.col("follows_no_date"), F.col("trade_date"))).over(so_far)
 
     def streak(part: str) -> list[Column]:
-        # The number of opposite rows so far stays the same for exactly as long as a streak lasts.
-        is_up, ups = gain_flag(part) == 1, F.col(f"{part}_ups")
         return [
-            F.when(is_up, "up").otherwise("down").alias("direction"),
-            F.when(is_up, F.col("row_count") - ups).otherwise(ups).alias("streak"),
+            F.when(gain_flag(part) == 1, "up").otherwise("down").alias("direction"),
+            (F.col("row_no") - F.col(f"{part}_first_row") + 1).cast("long").alias("days"),
+            F.col(f"{part}_start").alias("start_date"),
         ]
 
-    kind = ("ticker", "component", "direction")
     longest_then_earliest = F.shiftleft("days", 32) - F.unix_date("start_date")
     return (
-        returns.stack_components(rows.withColumns({**counts, "row_count": F.count("*").over(so_far)}), BAR_KEY, streak)
-        .groupBy(*kind, "streak")
-        .agg(F.count("*").alias("days"), F.min("trade_date").alias("start_date"), F.max("trade_date").alias("end_date"))
-        .groupBy(*kind)
+        returns.stack_components(rows.withColumns(turns | places).withColumns(starts), BAR_KEY, streak)
+        .groupBy("ticker", "component", "direction")
         .agg(
-            F.count("*").alias("streak_count"),
+            F.count_if(F.col("days") == 1).alias("streak_count"),
             F.max("days").alias("longest_days"),
-            *(F.max_by(name, longest_then_earliest).alias(name) for name in ("start_date", "end_date")),
+            F.max_by("start_date", longest_then_earliest).alias("start_date"),
+            F.max_by("trade_date", longest_then_earliest).alias("end_date"),
         )
     )

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.analytics import feed_quality
+from afterbell.analytics import feed_quality, risk
+from afterbell.operators import returns
 from afterbell.plans import updates
 from afterbell.plans.deliveries import load_delivery
 from afterbell.schemas import to_published
@@ -124,3 +125,16 @@ def test_completeness_holds_blocks_of_dates_and_not_quotes(table_of):
     report = feed_quality.completeness(table_of("quote_feed", first + second * 2).coalesce(1))
     assert largest_aggregate(report) == 11
     assert rows_of(report) == [("A", 720, 680, 2, 0, 0, 160, 160, 640, 150)]
+
+
+def test_streaks_hold_four_entries_a_ticker_however_many_runs_it_has(table_of):
+    days = [day("2020-01-01") + timedelta(n) for n in range(301)]
+    bars = table_of("daily_bars", [bar("A", on, 10, 20 if n % 3 else 5) for n, on in enumerate(days)])
+    report = risk.streaks(returns.return_rows(bars))
+    assert largest_aggregate(report) == 4
+    assert rows_of(report) == [
+        ("A", "intraday", "down", 100, 1, days[3], days[3]),
+        ("A", "intraday", "up", 100, 2, days[1], days[2]),
+        ("A", "overnight", "down", 100, 2, days[2], days[3]),
+        ("A", "overnight", "up", 100, 1, days[1], days[1]),
+    ]
