@@ -67,12 +67,15 @@ def refresh_across_formats(
     """Land the runs' quotes in several formats in turn, and refresh from those files into tables of other formats.
 
     Each return row names the landing of its winning quote. A landing or table without a path gets a temporary one.
+    CSV and JSON are gzipped, unless their options choose a `compression`.
     """
     data = Inputs(spark, data_dir)
+    storage = {name: table.compressed() for name, table in storage.items()}
     warehouse = data.warehouse_for("quote_feed", bucketed=True, storage=storage)
     sources, writes = {}, {}
     for turn, (name, landing) in enumerate(landings.items()):
-        sources[name] = dataclasses.replace(landing, path=landing.path or warehouse.folder("landing", f"turn_{turn}"))
+        path = landing.path or warehouse.folder("landing", f"turn_{turn}")
+        sources[name] = dataclasses.replace(landing, path=path).compressed()
         writes[name] = partial(sources[name].write, data.quotes().where(F.pmod("run_id", len(landings)) == turn))
     run_together(spark, writes)
     quotes = read_together(spark, sources, INPUT_TABLES["quote_feed"], label="source_format")

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, write and hold in one task. All rows are made up for the tests."""
 
+import gzip
 import json
 from datetime import timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from afterbell.analytics import feed_quality, risk
 from afterbell.operators import returns
 from afterbell.plans import updates
 from afterbell.plans.deliveries import load_delivery
+from afterbell.queries import loading
 from afterbell.schemas import to_published
 from afterbell.sources import matching, scratch
 from afterbell.sources.endpoints import Endpoint
@@ -138,3 +140,17 @@ def test_streaks_hold_four_entries_a_ticker_however_many_runs_it_has(table_of):
         ("A", "overnight", "down", 100, 2, days[2], days[3]),
         ("A", "overnight", "up", 100, 1, days[1], days[1]),
     ]
+
+
+def test_landed_and_stored_text_is_gzipped_unless_the_caller_says_otherwise(spark, awkward_data, tmp_path):
+    landings = {
+        "csv": Endpoint("csv", str(tmp_path / "csv"), {"sep": ";"}),
+        "json": Endpoint("json", str(tmp_path / "json")),
+        "plain": Endpoint("json", str(tmp_path / "plain"), {"Compression": "none"}),
+    }
+    storage = {"returns": Endpoint("json", str(tmp_path / "returns"))}
+    refreshed = loading.refresh_across_formats(spark, awkward_data, landings, storage)
+    endings = {name: {file.suffix for file in data_files(str(tmp_path / name))} for name in (*landings, *storage)}
+    assert endings == {"csv": {".gz"}, "json": {".gz"}, "plain": {".json"}, "returns": {".gz"}}
+    lines = b"".join(gzip.decompress(file.read_bytes()) for file in data_files(storage["returns"].path)).splitlines()
+    assert lines and sorted((json.loads(line)["Ticker"],) for line in lines) == rows_of(refreshed, "Ticker")
