@@ -1,5 +1,6 @@
 """Updating stored tables in place, and serving the dashboard from them."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import pairwise
 
@@ -35,16 +36,17 @@ DASHBOARD_START_MONTH = "2022-07"
 DASHBOARD_END_MONTH = "2024-07"
 
 
-def _with_stored_bars(spark: SparkSession, data_dir: str) -> Warehouse:
+def _with_stored_bars(spark: SparkSession, data_dir: str, merging: Sequence[str] = ()) -> Warehouse:
     data = Inputs(spark, data_dir)
-    warehouse = data.warehouse_for("daily_bars", bucketed=True)
+    warehouse = data.warehouse_for("daily_bars", bucketed=True, merging=merging)
     updates.store_bars(warehouse, data.table("daily_bars"))
     return warehouse
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored bars, and mark each bar as inserted, updated or unchanged."""
-    return updates.merge_quotes(_with_stored_bars(spark, data_dir), Inputs(spark, data_dir).quotes())
+    warehouse = _with_stored_bars(spark, data_dir, merging=["quote_feed"])
+    return updates.merge_quotes(warehouse, Inputs(spark, data_dir).quotes())
 
 
 UPSERT_BARS_SQL = f"""
@@ -128,9 +130,8 @@ def returns_after_rearranging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move stored bars and instruments into buckets, the bars from Parquet to ORC too, and build the returns there."""
     data = Inputs(spark, data_dir)
     warehouse = data.warehouse_for("daily_bars")
-    updates.store_tables(warehouse, data.table("daily_bars"), data.instruments())
-    size = warehouse.files.size(warehouse.table(specs.BARS).path)
-    layout = warehouse.layout.bucketed(size, spark.sparkContext.defaultParallelism)
+    bars, _ = updates.store_tables(warehouse, data.table("daily_bars"), data.instruments())
+    layout = warehouse.layout.bucketed_for(bars.count(), spark.sparkContext.defaultParallelism)
     rearranged = maintenance.rearrange(warehouse, layout, {specs.BARS.name: Endpoint("orc")})
     return refresh.build_returns(rearranged, has_repeats=False)
 
@@ -140,7 +141,8 @@ RETURNS_AFTER_REARRANGING_SQL = f"{WITH_STORED} {RETURN_TABLE}"
 
 def restate_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the provider's corrections to existing bars, and list the daily ratios that they change."""
-    return updates.apply_corrections(_with_stored_bars(spark, data_dir), Inputs(spark, data_dir).quotes())
+    warehouse = _with_stored_bars(spark, data_dir, merging=["quote_feed"])
+    return updates.apply_corrections(warehouse, Inputs(spark, data_dir).quotes())
 
 
 RESTATE_RETURNS_SQL = f"""{WITH_STORED},

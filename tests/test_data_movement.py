@@ -13,12 +13,13 @@ from afterbell.analytics import feed_quality, risk
 from afterbell.operators import returns
 from afterbell.plans import updates
 from afterbell.plans.deliveries import load_delivery
-from afterbell.queries import loading
+from afterbell.queries import loading, updating
 from afterbell.schemas import to_published
-from afterbell.sources import matching, scratch
+from afterbell.sources import layout, matching, scratch
 from afterbell.sources.endpoints import Endpoint
 from afterbell.sources.layout import Layout
 from afterbell.sources.tables import Table
+from tests.awkward_market import write_market
 from tests.helpers import NOON, bar, day, executed_plan, quote, rows_of
 from tests.test_buckets import shuffled_scans
 from tests.test_restating import assert_equals_a_rebuild
@@ -154,3 +155,12 @@ def test_landed_and_stored_text_is_gzipped_unless_the_caller_says_otherwise(spar
     assert endings == {"csv": {".gz"}, "json": {".gz"}, "plain": {".json"}, "returns": {".gz"}}
     lines = b"".join(gzip.decompress(file.read_bytes()) for file in data_files(storage["returns"].path)).splitlines()
     assert lines and sorted((json.loads(line)["Ticker"],) for line in lines) == rows_of(refreshed, "Ticker")
+
+
+def test_the_buckets_of_a_merge_have_room_for_the_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 20 * layout.ROW_BYTES)
+    buckets = spark.sparkContext.defaultParallelism + 3
+    feed = [quote(1, f"T{number}", DATES[0], 1, 2) for number in range(20 * buckets - 1)]
+    data = write_market(tmp_path, {"daily_bars": [bar("A", DATES[0], 1, 2)], "quote_feed": feed})
+    tasks = updating.upsert_bars(spark, data).rdd.glom().map(len).collect()
+    assert len(tasks) == buckets and sum(tasks) == 20 * buckets
