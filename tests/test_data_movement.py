@@ -164,3 +164,11 @@ def test_the_buckets_of_a_merge_have_room_for_the_feed(spark, tmp_path, monkeypa
     data = write_market(tmp_path, {"daily_bars": [bar("A", DATES[0], 1, 2)], "quote_feed": feed})
     tasks = updating.upsert_bars(spark, data).rdd.glom().map(len).collect()
     assert len(tasks) == buckets and sum(tasks) == 20 * buckets
+
+
+def test_monthly_updates_shuffle_no_stored_bar_or_return(spark, awkward_data, written):
+    updating.run_monthly_updates(spark, awkward_data)
+    assert [name for name, _ in written].count("dated_returns_changes") == 2
+    for name, plan in written:
+        if name in ("bars", "bar_changes", "dated_returns", "dated_returns_changes"):
+            assert all("/tables/" not in scan or ".bar_changes_" in scan for scan in shuffled_scans(plan)), plan
